@@ -10,7 +10,7 @@ from tallymill.operators.outline import Outline
 from tallymill.operators.ranking import rank_rows
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 _CUSTOMER = [SOURCE, "cust_name"]
 _BY_MONTH = Outline(["year_period"], _CUSTOMER)
@@ -21,14 +21,14 @@ def payment_discounts(cash_receipts: DataFrame, parties: DataFrame, lookups: Loo
     terms = lookups.table("terms", SOURCE, "code AS default_terms", "label AS terms")
     payers = (
         customers(parties)
-        .join(terms, [SOURCE, "default_terms"], "left")
+        .join(terms, in_source("default_terms"), "left")
         .selectExpr(SOURCE, "party_key AS cust_key", "cust_code", "cust_name", "terms")
     )
     receipt = "year_period ref_num ref_type payment_method payment_date discount_amt".split()
     return (
         cash_receipts.where("discount_amt != 0")
         .selectExpr(SOURCE, "cust_key", *receipt)
-        .join(payers, [SOURCE, "cust_key"], "left")
+        .join(payers, in_source("cust_key"), "left")
         .selectExpr(SOURCE, "cust_code", "cust_name", "terms", *receipt)
     )
 

@@ -12,7 +12,7 @@ from tallymill.ledger.accounts import ACCOUNT_KEYS, real_accounts
 from tallymill.operators.currency import SPOT, with_latest_rate
 from tallymill.policy import USD, Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 # The last day overdue of each bucket. A receivable due today is late; a payable is not.
 RECEIVABLE_BUCKETS = {"DUE_LATER": -31, "DUE_SOON": -1, "LATE_30": 30, "LATE_60": 60, "LATE_90": 90}
@@ -37,7 +37,7 @@ def open_receivables(
     ).drop("due_date")
     return _aged(
         _with_party(items, parties, "CUSTOMER", lookups).join(
-            invoices, [SOURCE, "invoice_num", "ref_type"], "left"
+            invoices, in_source("invoice_num", "ref_type"), "left"
         ),
         lookups,
         as_of,
@@ -73,12 +73,12 @@ def _with_party(items: DataFrame, parties: DataFrame, party_type: str, lookups:
     outside_parties = (
         parties.where(f"party_type = '{party_type}'")
         .selectExpr(SOURCE, "party_key", "party_code", "party_name")
-        .join(excluded, [SOURCE, "party_code"], "left_anti")
+        .join(excluded, in_source("party_code"), "left_anti")
     )
     return (
         items.where("open_amount != 0")
         .join(lookups.joinable(real_accounts(lookups)), ACCOUNT_KEYS, "left_semi")
-        .join(outside_parties, [SOURCE, "party_key"])
+        .join(outside_parties, in_source("party_key"))
     )
 
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.consolidation import statements
-from tallymill.consolidation.fact_table import CubeFactTable
 from tallymill.functions.columns import pick
+from tallymill.ingest import cube
+from tallymill.plans import jobs
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import Warehouse
+from tallymill.sources.archive import open_archive
+from tallymill.sources.tables import InputTables
 
 
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,6 @@ def segment_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_period_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the cube facts, merge the landed period files into them, and summarise the result."""
-    warehouse = Warehouse.open(spark, data_dir)
-    table = CubeFactTable(spark, f"{Target(spark, target).location}/finance/cube_facts")
-    table.replace_periods(warehouse.input("cube_facts"))
-    return table.merge(warehouse.stage_cube_facts)
+    destination = Target(spark, target)
+    destination.cube_facts().replace_periods(InputTables(spark, data_dir).read("cube_facts"))
+    return jobs.merge_cube_periods(open_archive(spark, data_dir).only(cube.FOLDER), destination)

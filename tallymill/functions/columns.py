@@ -1,5 +1,6 @@
 """Building blocks for column expressions: rules, bands, small mappings and sort keys."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -45,13 +46,11 @@ def first_match(rules: Iterable[tuple[ColumnLike, Any]], default: Any = None) ->
     return chain if default is None else chain.otherwise(default)
 
 
-def mapped(key: ColumnLike, values: Mapping[Any, Any], value_type: str) -> Column:
+def mapped(key: ColumnLike, values: Mapping[str, Any], value_type: str) -> Column:
     """Look `key` up in a short mapping; null if it is not there."""
-    pairs = [pair for pair in values.items() if None not in pair]
-    if not pairs:
-        return F.lit(None).cast(value_type)
-    table = F.create_map(*(F.lit(item) for pair in pairs for item in pair))
-    return F.try_element_at(table, as_column(key)).cast(value_type)
+    # As JSON the mapping reaches the JVM in one call, where Spark folds it into a constant.
+    text = json.dumps({name: value for name, value in values.items() if name is not None})
+    return F.try_element_at(F.from_json(F.lit(text), f"map<string,{value_type}>"), as_column(key))
 
 
 def band(value: ColumnLike, upper_bounds: Mapping[str, int], above: str) -> Column:

@@ -165,7 +165,8 @@ def _newest(landing: Landing, source: str, folders: list[str]) -> Snapshot:
         return Snapshot(source, NO_FOLDER)
     for _ in ("year", "month", "day", "hour"):
         below = [(name, folder) for folder in folders for name in _subfolders(landing, folder)]
-        folders = [f"{folder}/{name}" for name, folder in below if name == max(below)[0]]
+        greatest = max((name for name, _ in below), default=None)
+        folders = [f"{folder}/{name}" for name, folder in below if name == greatest]
     files = [
         (name, f"{folder}/{name}")
         for folder in folders

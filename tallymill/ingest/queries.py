@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr, lists
-from tallymill.plans.jobs import STAGED_ERP_TABLES
 from tallymill.plans.storage import RawTables, Target
 from tallymill.policy import Policy
 from tallymill.sources.archive import open_archive, restore_archive
 from tallymill.sources.tables import SOURCE
 from tallymill.staging.cube import FACTS
 from tallymill.staging.spec import UNTOUCHED, TableSpec
+from tallymill.staging.tables import ERP_TABLES
 
 CASH_RECEIPT_FIELDS = """
     system_id cust_key ref_num ref_type payment_date payment_amount discount_amt write_off_remark
@@ -38,7 +38,7 @@ def erp_snapshot_load(spark: SparkSession, data_dir: str, target: str | None = N
 def erp_all_tables_load(
     spark: SparkSession,
     data_dir: str,
-    tables: Sequence[str] = STAGED_ERP_TABLES,
+    tables: Sequence[str] = ERP_TABLES,
     target: str | None = None,
 ) -> DataFrame:
     """The audit of loading `tables`: which file each source gave, and how many rows were stored."""

@@ -1,19 +1,14 @@
 """Raw tables by name, whether they were loaded into a store or are read where they landed."""
 
-from typing import Protocol
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr
+from tallymill.sources.archive import open_archive
 from tallymill.sources.landing import Landing
 
 
-class Tables(Protocol):
-    """Anything that gives tables by name."""
-
-    def read(self, name: str) -> DataFrame: ...
-
-
 class LandedTables:
     """The rows that the loads would store, without storing them."""
 
@@ -26,3 +21,18 @@ class LandedTables:
         if name == hr.TABLE:
             return hr.read_table(self._landing)
         return erp.read_table(self._landing, name)
+
+
+class ArchivedTables:
+    """`LandedTables` over the archive in `data_dir`, which need exist only if a table is read."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def read(self, name: str) -> DataFrame:
+        return self._landed.read(name)
+
+    @cached_property
+    def _landed(self) -> LandedTables:
+        return LandedTables(open_archive(self._spark, self._data_dir))

@@ -14,7 +14,7 @@ from tallymill.operators.joins import allocate, attach
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 PACKAGE = [SOURCE, "prod_pkg_code"]
 # The ERP averages cost per lot, per package at a facility (pool) and per package (pack).
@@ -56,15 +56,15 @@ def inventory_valuation(
     supplier_names = (
         suppliers(parties)
         .where("supplier_code IS NOT NULL")
-        .groupBy(SOURCE, "supplier_code")
+        .groupBy(*in_source("supplier_code"))
         .agg(F.expr("min(supplier_name) AS supplier_name"))
     )
     lots = (
         stock_records.where("record_type = 'LOT'")
         .where(F.col("facility") != policy.placeholder_facility)
         .withColumnRenamed("average_cost", "lot_cost")
-        .join(pools.join(packs, PACKAGE), [*PACKAGE, "facility"])
-        .join(described, [SOURCE, "product_key"])
+        .join(pools.join(packs, in_source("prod_pkg_code")), in_source("prod_pkg_code", "facility"))
+        .join(described, in_source("product_key"))
     )
     lots = with_period_rate(
         attach(lots, supplier_names, [SOURCE, "supplier_code"]),

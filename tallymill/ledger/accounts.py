@@ -7,7 +7,7 @@ from tallymill.functions.columns import derive, first_match, mapped
 from tallymill.functions.text import undashed
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 ACCOUNT_KEYS = [SOURCE, "gl_acct_ptr"]
 MISSING_CENTER = "CC_MISSING"
@@ -29,8 +29,8 @@ def ledger_accounts(lookups: Lookups, policy: Policy) -> DataFrame:
     numbered = derive(split, account_num=f"ifnull(concat({dashed}), number)")
     mapped_accounts = (
         derive(numbered, _digits=undashed("account_num"))
-        .join(_mapping(lookups, "account_map", "group_account"), [SOURCE, "_digits"], "left")
-        .join(_mapping(lookups, "center_map", "own_center"), [SOURCE, "_digits"], "left")
+        .join(_mapping(lookups, "account_map", "group_account"), in_source("_digits"), "left")
+        .join(_mapping(lookups, "center_map", "own_center"), in_source("_digits"), "left")
     )
     sections = lookups.table(
         "account_tree", "code AS group_account", "label AS section", "category AS statement"

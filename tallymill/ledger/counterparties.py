@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, first_match
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 # The remarks that the ERP's modules write, in the order tried: a phrase that marks the kind of
 # remark, in any case, and the pattern that finds the name in it.
@@ -24,6 +24,7 @@ KINDS = {
     "Payment Dt": "Vendor",
 }
 BILLING, PAYABLES = "I/N", "A/P"
+JOURNAL_KEYS = in_source("journal_number", "origin")
 
 
 def journals(doc_headers: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
         f"IF(doc_type = 'INVOICE', '{BILLING}', '{PAYABLES}') AS origin",
     )
     return (
-        documents.join(parties, [SOURCE, "party_type", "party_key"])
-        .groupBy(SOURCE, "origin", "journal_number")
+        documents.join(parties, in_source("party_key", "party_type"))
+        .groupBy(*JOURNAL_KEYS)
         .agg(F.expr("min(party_name) AS party_name"))
     )

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import derive, expressions, one_of
 from tallymill.functions.periods import period_start, year_of
 from tallymill.ledger.accounts import ACCOUNT_KEYS
+from tallymill.ledger.counterparties import JOURNAL_KEYS
 from tallymill.operators.currency import AVERAGE, SPOT, with_period_rate
 from tallymill.policy import USD, Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import SOURCE
 
-JOURNAL_KEYS = [SOURCE, "origin", "journal_number"]
 # Assets, liabilities and equity convert at the closing rate. Statistical accounts hold no money.
 BALANCE_TYPES = ("AS", "LI", "EQ")
 STATISTICAL = "ST"
@@ -22,6 +22,7 @@ LEDGER_COLUMNS = """
     period_start period_end quarter half account_num account_type group_account cost_center
     section center_function signed_amount amount_usd counterparty party_name
 """.split()
+AUDIT_COLUMNS = "division local_currency rate statement counterparty_type remark created_at".split()
 
 
 def posting_side() -> Column:
@@ -87,9 +88,11 @@ def general_ledger(
     return derive(
         postings,
         period_end="last_day(period_start)",
-        quarter="concat('Q', quarter(period_start))",
-        half="concat('H', ceil(quarter(period_start) / 2))",
-    ).selectExpr(*LEDGER_COLUMNS)
+        quarter="concat('Q', (posting_period % 100 + 2) DIV 3)",
+        half="concat('H', (posting_period % 100 + 5) DIV 6)",
+        division=lookups.division(),
+        local_currency=lookups.home_currency(),
+    ).selectExpr(*LEDGER_COLUMNS, *AUDIT_COLUMNS)
 
 
 def trial_balance(postings: DataFrame, year: int) -> DataFrame:

@@ -23,7 +23,8 @@ def general_ledger(
 ) -> DataFrame:
     """Ledger lines in dollars with accounts and counterparties, by default from twelve months back."""
     warehouse = Warehouse.open(spark, data_dir, now)
-    return warehouse.general_ledger if first_period is None else warehouse.ledger_from(first_period)
+    ledger = warehouse.general_ledger if first_period is None else warehouse.ledger_from(first_period)
+    return ledger.drop(*postings.AUDIT_COLUMNS)
 
 
 def trial_balance(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

@@ -1,12 +1,12 @@
 """Flattening of parent and child edges into paths."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import checkpoint
+from tallymill.operators.joins import MAX_BROADCAST_ROWS
+from tallymill.sources.scratch import checkpoint_and_measure
 
 # Joins between two checkpoints. Each pass makes unfinished paths this much plus one times longer.
 HOPS_PER_PASS = 4
@@ -27,17 +27,20 @@ def root_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """
     step = ", ".join(name for name in edges.columns if name not in (*within, "parent_id"))
     paths = edges.selectExpr(*within, "member_id", "parent_id", f"array(struct({step})) AS path")
-    rooted = []
+    few_steps = False
     while True:
-        rooted.append(paths.where("parent_id IS NULL"))
+        above = paths.toDF(*(f"above_{name}" for name in paths.columns))
         climbing = paths.where("parent_id IS NOT NULL")
-        if len(rooted) > 1 and climbing.isEmpty():
-            return reduce(DataFrame.union, rooted).drop("parent_id")
-        known = reduce(DataFrame.union, [*rooted[:-1], paths])
-        above = known.toDF(*(f"above_{name}" for name in known.columns))
         for _ in range(HOPS_PER_PASS):
-            climbing = _climb(climbing, above, within)
-        paths = checkpoint(climbing)
+            climbing = _climb(climbing, F.broadcast(above) if few_steps else above, within)
+        paths, counts = checkpoint_and_measure(
+            paths.where("parent_id IS NULL").union(climbing),
+            unfinished="count(parent_id)",
+            steps="sum(size(path))",
+        )
+        if not counts["unfinished"]:
+            return paths.drop("parent_id")
+        few_steps = counts["steps"] <= MAX_BROADCAST_ROWS
 
 
 def _climb(paths: DataFrame, above: DataFrame, within: Sequence[str]) -> DataFrame:

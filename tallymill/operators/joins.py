@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import checkpoint_and_measure
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -15,8 +15,8 @@ def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
 
     Spark cannot estimate the size of such a table, and would shuffle the facts to find out.
     """
-    dimension = checkpoint(dimension)
-    return F.broadcast(dimension) if dimension.count() <= max_rows else dimension
+    dimension, size = checkpoint_and_measure(dimension, rows="count(*)")
+    return F.broadcast(dimension) if size["rows"] <= max_rows else dimension
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,8 +24,10 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
 
     A null-safe join shuffles an aggregated side afresh instead of reusing its partitions. That
     is what allows adaptive execution to split a hot key of `rows` over many tasks.
+
+    `keys` run from general to specific, and are compared the other way, which sorts faster.
     """
-    renamed = {key: f"_attached_{key}" for key in keys}
+    renamed = {key: f"_attached_{key}" for key in reversed(keys)}
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(same_key), "left")
     return joined.drop(*renamed.values())

@@ -23,17 +23,19 @@ def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column])
     its slice plus the group's rows in earlier slices. Range bounds are sampled, so the sorted rows
     are checkpointed: the counts and the rows must see the same slices.
     """
+    # The hash is redundant, but it settles most comparisons and spreads the groups evenly.
+    hashed = rows.withColumn("_hash", F.xxhash64(*within))
     sliced = derive(
-        rows.orderBy(*within, *order),
+        hashed.orderBy("_hash", *within, *order),
         _slice="spark_partition_id()",
         _row="monotonically_increasing_id()",
     ).transform(checkpoint)
-    run = [*within, "_slice"]
+    run = ["_slice", *within, "_hash"]
     runs = sliced.groupBy(*run).agg(*expressions("count(*) AS _rows", "max(_row) AS _last_row"))
-    last_position = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
+    last_position = F.sum("_rows").over(Window.partitionBy("_hash", *within).orderBy("_slice"))
     shifts = runs.select(*run, (last_position - F.col("_last_row")).alias("_shift"))
     numbered = attach(sliced, shifts, run).withColumn(POSITION, F.expr("_row + _shift"))
-    return numbered.drop("_slice", "_row", "_shift")
+    return numbered.drop("_hash", "_slice", "_row", "_shift")
 
 
 def rank_rows(

@@ -33,4 +33,5 @@ def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _unpack(rows: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(pick.alias("_pick")).selectExpr(*keys, "_pick.*")
+    """Such an aggregate sorts its input, which is fastest with the most specific key first."""
+    return rows.groupBy(*reversed(keys)).agg(pick.alias("_pick")).selectExpr(*keys, "_pick.*")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.concurrency import for_each, side_by_side
 from tallymill.ingest import cube, erp, hr, lists
-from tallymill.ingest.raw import Tables
+from tallymill.ingest.raw import LandedTables
 from tallymill.operators.profile import null_counts, row_counts
 from tallymill.plans.reports import GROUPS, Marts, Report, control_totals, sheet_counts, tables_read
 from tallymill.plans.storage import RawTables, StoredMarts, Target, WarehouseBuild
@@ -19,45 +19,61 @@ from tallymill.policy import Policy
 from tallymill.sources.landing import Landing
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.reports import SHEET
+from tallymill.sources.tables import OverlaidTables, Tables
 from tallymill.staging import erp as erp_staging
+from tallymill.staging.conform import DERIVED_TABLES, ConformedTables
+from tallymill.staging.tables import ERP_TABLES, STAGED, staged
 
-STAGED_ERP_TABLES = ("ARCASH", "CUST_PROD_PRICE", "GL_DATA", "AUDIT_ORDER")
-STAGED_TABLES = (
-    "stage_cash_receipts",
-    "stage_customer_prices",
-    "stage_order_changes",
-    "stage_cube_facts",
-    "period_balances",
-    "international_employees",
-)
 
-
-def build_staging(
-    inputs: Tables, landing: Landing, target: Target, now: datetime, policy: Policy
-) -> DataFrame:
+def build_staging(landing: Landing, target: Target, policy: Policy) -> DataFrame:
     """Load the ERP, cube and HR files and, if all loaded, stage them. Returns each column's nulls."""
     raw = RawTables(target)
     side_by_side(
         target.spark,
-        lambda: erp.load_tables(STAGED_ERP_TABLES, landing, raw.open, expected=policy.sources),
+        lambda: erp.load_tables(ERP_TABLES, landing, raw.open, expected=policy.sources),
         lambda: cube.load_tables(landing, raw.open),
         lambda: hr.load_table(landing, raw.restricted),
     )
-    return null_counts(WarehouseBuild(inputs, raw, now, policy, target=target).build(STAGED_TABLES))
+
+    def store(name: str) -> DataFrame:
+        raw_table, _ = STAGED[name]
+        area = "workforce" if raw_table == hr.TABLE else "staging"
+        return target.area(area).replace(name, staged(name, raw))
+
+    return null_counts(for_each(target.spark, STAGED, store))
 
 
 def stage_erp_tables(tables: Sequence[str], raw: Tables, target: Target) -> DataFrame:
     """Store raw ERP tables with every one of their columns typed. Returns each column's nulls."""
     store = target.area("staging")
     names = [table.lower() for table in tables]
-    staged = for_each(
+    typed = for_each(
         target.spark, names, lambda name: store.replace(name, erp_staging.stage(name, raw.read(name)))
     )
-    return null_counts(staged)
+    return null_counts(typed)
+
+
+def merge_cube_periods(landing: Landing, target: Target) -> DataFrame:
+    """Merge the landed period files into the stored cube facts. Returns totals per period."""
+    return target.cube_facts().merge(staged("stage_cube_facts", LandedTables(landing)))
 
 
-def build_marts(inputs: Tables, raw: Tables, target: Target, now: datetime, policy: Policy) -> DataFrame:
-    """Replace every mart, each after the tables it reads. Returns their row counts."""
+def conform_inputs(raw: Tables, curated: Tables, target: Target) -> Tables:
+    """Store the input tables that derive from raw tables, and return all input tables."""
+    conformed, store = ConformedTables(raw, curated), target.area("conformed")
+    stored = for_each(target.spark, DERIVED_TABLES, lambda name: store.replace(name, conformed.read(name)))
+    return OverlaidTables(stored, curated)
+
+
+def build_marts(
+    inputs: Tables, raw: Tables, target: Target, now: datetime, policy: Policy, *, conform: bool = False
+) -> DataFrame:
+    """Replace every mart, each after the tables it reads. Returns their row counts.
+
+    With `conform`, `inputs` holds only the hand-kept tables and the others are derived from `raw`.
+    """
+    if conform:
+        inputs = conform_inputs(raw, inputs, target)
     return row_counts(WarehouseBuild(inputs, raw, now, policy, target=target).build(MARTS), "mart")
 
 
@@ -92,10 +108,13 @@ def refresh(
     now: datetime,
     policy: Policy,
     file_format: str = "parquet",
+    *,
+    conform: bool = False,
 ) -> DataFrame:
     """Load, build and report for one group. Returns each report's rows and control total.
 
     Each phase starts only if the one before succeeded, so no report mixes old and new rows.
+    `conform` is as in `build_marts`.
     """
     reports = GROUPS[group]
     raw = RawTables(target)
@@ -104,6 +123,8 @@ def refresh(
         lambda: erp.load_tables(erp.landed_tables(landing), landing, raw.open, expected=policy.sources),
         lambda: lists.load_lists(landing, target.area("lists")),
     )
+    if conform:
+        inputs = conform_inputs(raw, inputs, target)
     stored = WarehouseBuild(inputs, raw, now, policy, target=target)
     stored.build(tables_read(reports))
     return control_totals(write_reports(reports, stored, target, file_format))

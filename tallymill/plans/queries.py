@@ -22,8 +22,7 @@ from tallymill.sources.tables import SOURCE, InputTables
 def staging_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Go from landed files to raw and staged tables, and count each staged column's nulls."""
     landing = restore_archive(spark, data_dir, erp.FOLDER, cube.FOLDER, hr.FOLDER)
-    inputs = InputTables(spark, data_dir)
-    return jobs.build_staging(inputs, landing, Target(spark, target), REPORTING_TIME, Policy())
+    return jobs.build_staging(landing, Target(spark, target), Policy())
 
 
 def stage_all_erp_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

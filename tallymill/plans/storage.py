@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.concurrency import for_each
+from tallymill.consolidation.fact_table import CubeFactTable
 from tallymill.ingest import hr
-from tallymill.ingest.raw import Tables
 from tallymill.plans.warehouse import TABLES, Table, Warehouse
 from tallymill.policy import Policy
 from tallymill.sources.reports import ReportFolder
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.store import TableStore
+from tallymill.sources.tables import Tables
 
 # Areas that hold personal data. They share one folder, so that access can be granted on it alone.
 RESTRICTED_AREAS = ("workforce", "raw_workforce")
@@ -34,6 +35,9 @@ class Target:
         parent = f"{self.location}/restricted" if name in RESTRICTED_AREAS else self.location
         return TableStore(self.spark, f"{parent}/{name}")
 
+    def cube_facts(self) -> CubeFactTable:
+        return CubeFactTable(self.spark, f"{self.location}/finance/cube_facts")
+
     def reports(self, file_format: str = "parquet") -> ReportFolder:
         return ReportFolder(self.spark, f"{self.location}/reports", file_format)
 

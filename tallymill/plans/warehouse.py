@@ -7,7 +7,7 @@ that connects them. A `Warehouse` computes a table from the inputs whenever it i
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +16,16 @@ from tallymill.aging import discounts, open_items
 from tallymill.consolidation import dimensions as trees
 from tallymill.consolidation import statements
 from tallymill.functions.periods import period_at
-from tallymill.ingest import cube as cube_files
-from tallymill.ingest import hr as hr_file
-from tallymill.ingest.raw import LandedTables, Tables
+from tallymill.ingest.raw import ArchivedTables
 from tallymill.inventory import movement, stock
 from tallymill.ledger import accounts, counterparties, postings
 from tallymill.masters import dimensions as masters
 from tallymill.policy import Policy
 from tallymill.production import output, spend, windows
 from tallymill.sales import backlog, budget, facts, lines, prices, scorecards
-from tallymill.sources.archive import LandingArchive
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import InputTables
-from tallymill.staging import cube as cube_staging
-from tallymill.staging import erp as erp_staging
-from tallymill.staging import hr as hr_staging
+from tallymill.sources.tables import InputTables, Tables
+from tallymill.staging.tables import staged
 from tallymill.workforce import employees
 
 # The reporting time of the named queries when none is given. Jobs always take their own.
@@ -62,8 +57,8 @@ class Warehouse:
     """The warehouse at one reporting time `now`, a wall-clock time in the sources' zone."""
 
     def __init__(self, inputs: Tables, raw: Tables, now: datetime, policy: Policy | None = None):
-        self.input = inputs.read
-        self.raw = raw.read
+        self.input = cache(inputs.read)
+        self.raw = raw
         self.now = now
         self.as_of = now.date()
         self.policy = policy or Policy()
@@ -72,8 +67,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, **options: Any) -> Self:
         """The warehouse over a folder of input tables, with raw tables from its landing archive."""
-        inputs = InputTables(spark, data_dir)
-        return cls(inputs, ArchivedTables(inputs), now, **options)
+        return cls(InputTables(spark, data_dir), ArchivedTables(spark, data_dir), now, **options)
 
     def table(self, name: str) -> DataFrame:
         return self.provide(TABLES[name])
@@ -92,23 +86,11 @@ class Warehouse:
 
     @step("staging")
     def stage_cash_receipts(self) -> DataFrame:
-        return erp_staging.cash_receipts(self.raw("arcash"))
+        return staged("stage_cash_receipts", self.raw)
 
     @step("staging")
     def stage_customer_prices(self) -> DataFrame:
-        return erp_staging.customer_prices(self.raw("cust_prod_price"))
-
-    @step("staging")
-    def stage_order_changes(self) -> DataFrame:
-        return erp_staging.order_changes(self.raw("audit_order"))
-
-    @step("staging")
-    def period_balances(self) -> DataFrame:
-        return erp_staging.period_balances(self.raw("gl_data"), self.policy)
-
-    @step("staging")
-    def stage_cube_facts(self) -> DataFrame:
-        return cube_staging.stage_facts(self.raw(cube_files.FACTS))
+        return staged("stage_customer_prices", self.raw)
 
     # Masters
 
@@ -343,7 +325,7 @@ class Warehouse:
 
     @step("workforce")
     def international_employees(self) -> DataFrame:
-        return hr_staging.stage_employees(self.raw(hr_file.TABLE))
+        return staged("international_employees", self.raw)
 
     @step("workforce")
     def domestic_employees(self) -> DataFrame:
@@ -356,19 +338,5 @@ class Warehouse:
         )
 
 
-class ArchivedTables:
-    """Raw tables from the landing archive among the inputs, which is opened on first use."""
-
-    def __init__(self, inputs: Tables):
-        self._inputs = inputs
-
-    @cached_property
-    def _landed(self) -> LandedTables:
-        return LandedTables(LandingArchive(self._inputs.read("export_records")))
-
-    def read(self, name: str) -> DataFrame:
-        return self._landed.read(name)
-
-
 TABLES = {name: table for name, table in vars(Warehouse).items() if isinstance(table, Table)}
 MARTS = [name for name, table in TABLES.items() if table.is_mart]

@@ -63,7 +63,6 @@ class Policy:
     calendar_month_sources: tuple[str, ...] = ("CN", "HK")
     first_trade_year: int = 2008
     first_receivable_year: int = 2014
-    first_balance_year: int = 2022
 
     # Widths of the four segments of an account number.
     account_layouts: Mapping[str, tuple[int, int, int, int]] = _mapping(

@@ -16,7 +16,7 @@ from tallymill.policy import Policy
 from tallymill.production.windows import COMPARED, MONTHLY, WITH_VARIANCES, production_windows
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 JOURNAL = [SOURCE, "journal_number"]
 PRODUCT_KEYS = f"""
@@ -66,8 +66,8 @@ def production_volume_cost(
         attach(stock_records.where("record_type = 'RECEIPT'"), absorption, JOURNAL)
         .where("process IS NOT NULL")
         .drop("pack_measure", "measure_um")
-        .join(packagings, [SOURCE, "packaging_code"], "left")
-        .join(product_master, [SOURCE, "product_key"], "left")
+        .join(packagings, in_source("packaging_code"), "left")
+        .join(product_master, in_source("product_key"), "left")
     )
     weighed = derive(receipts, kg=stock_kg(lookups), dry_share=dry_share("dry_pct")).selectExpr(
         *PRODUCT_KEYS,

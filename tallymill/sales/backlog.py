@@ -27,6 +27,7 @@ SUMMARY_DIMENSIONS = ("segment", "sales_rep", "product_division")
 _CUSTOMER, _PRODUCT = [SOURCE, "cust_code"], ["product_code"]
 SUMMARY = Outline(["dimension"], ["member"])
 BY_GROUP = Outline([], ["cust_group"], ["segment"], _CUSTOMER, _PRODUCT)
+_BY_GROUP_WITH_REP = Outline([], ["cust_group"], ["segment"], [*_CUSTOMER, "sales_rep"], _PRODUCT)
 
 Top = Literal["segment", "sales_rep"]
 Order = Literal["variance", "revenue"]
@@ -89,11 +90,12 @@ def backlog_lines(
 def backlog(lines: DataFrame) -> DataFrame:
     """`backlog_lines` with this year's totals of each row's group and customer in its segment."""
     lines = checkpoint(lines)
-    rows = lines
-    for name, keys in (("group_total", ["cust_group"]), ("customer_total", _CUSTOMER)):
-        keys = ["segment", *keys]
-        rows = attach(rows, group_totals(lines, keys, "cy_year", name), keys)
-    return rows
+    group = ["segment", "cust_group"]
+    customer = [*group, *_CUSTOMER]
+    customers = group_totals(lines, customer, "cy_year", "customer_total")
+    groups = group_totals(customers, group, "customer_total", "group_total")
+    rows = attach(lines, attach(customers, groups, group), customer)
+    return rows.selectExpr("* EXCEPT (customer_total)", "customer_total")
 
 
 def of_sources(rows: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -137,18 +139,16 @@ def drilldown(lines: DataFrame) -> DataFrame:
 
     A group shows the sales rep of its largest customer within a segment.
     """
-    nodes = checkpoint(BY_GROUP.subtotals(lines, *sums(AMOUNTS), "min(sales_rep) AS own_rep"))
+    nodes = _BY_GROUP_WITH_REP.subtotals(lines, *sums(AMOUNTS))
+    numbered = BY_GROUP.number_siblings(nodes, _is_catch_all("cust_group"), cents("cy_year").desc())
     group_reps = (
-        nodes.where("level = 3")
+        numbered.where("level = 3")
         .groupBy("cust_group")
-        .agg(F.min_by("own_rep", F.struct(-cents("cy_year"), "own_rep")).alias("sales_rep"))
+        .agg(F.min_by("sales_rep", F.struct(-cents("cy_year"), "sales_rep")).alias("sales_rep"))
     )
-    groups = attach(nodes.where("level = 1"), group_reps, ["cust_group"])
-    others = derive(nodes.where("level != 1"), sales_rep="IF(level = 3, own_rep, NULL)")
-    numbered = BY_GROUP.number_siblings(
-        groups.unionByName(others), _is_catch_all("cust_group"), cents("cy_year").desc()
-    )
-    return numbered.selectExpr("level", *BY_GROUP.keys, "sales_rep", "position", *AMOUNTS)
+    groups = attach(numbered.where("level = 1").drop("sales_rep"), group_reps, ["cust_group"])
+    others = derive(numbered.where("level != 1"), sales_rep="IF(level = 3, sales_rep, NULL)")
+    return groups.unionByName(others).selectExpr("level", *BY_GROUP.keys, "sales_rep", "position", *AMOUNTS)
 
 
 def outline_under(top: Top) -> Outline:

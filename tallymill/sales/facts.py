@@ -14,7 +14,7 @@ from tallymill.operators.measures import period_sums
 from tallymill.policy import Policy
 from tallymill.sales.lines import DESCRIPTION, VALUATION
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 HISTORY_YEARS = 5
 
@@ -36,21 +36,19 @@ def sales_and_orders(
         sales.unionByName(orders).where(f"year_period >= {(as_of.year - HISTORY_YEARS) * 100}"),
         period_date=align_to_period("invoice_date", "year_period"),
         _product="lower(product_code)",
-        _category="lower(category)",
+        category_type=lookups.label("category_type", "lower(category)"),
         _group=loose_name("cust_group"),
     )
     excluded = lookups.table("excluded_order", SOURCE, "doc_num AS order_num")
     overrides = lookups.table("segment_override", "code AS _product", "label AS _override")
-    category_types = lookups.table("category_type", "code AS _category", "label AS category_type")
     teams = lookups.joinable(team_lookup(lookups).withColumnRenamed("cust_group", "_group"))
     described = (
-        lines.join(excluded, [SOURCE, "order_num"], "left_anti")
+        lines.join(excluded, in_source("order_num"), "left_anti")
         .join(overrides, "_product", "left")
-        .join(category_types, "_category", "left")
         .join(teams, "_group", "left")
     )
     segmented = derive(described, reporting_segment="coalesce(_override, segment)")
-    return segmented.drop("_product", "_category", "_group", "_override")
+    return segmented.drop("_product", "_group", "_override")
 
 
 def constant_currency(sales: DataFrame, lookups: Lookups, policy: Policy) -> DataFrame:
@@ -78,7 +76,7 @@ def constant_currency(sales: DataFrame, lookups: Lookups, policy: Policy) -> Dat
         return F.expr(f"IF(budget_rate IS NULL, {usd}, try_divide({local}, budget_rate))")
 
     return derive(
-        lines.join(undelivered, [SOURCE, "doc_num"], "left"),
+        lines.join(undelivered, in_source("doc_num"), "left"),
         revenue_prior=at_prior("local_revenue", "revenue"),
         cogs_prior=at_prior("local_cogs", "cogs_usd"),
         price_per_kg_prior=at_prior("local_price_per_kg", "usd_price_per_kg"),

@@ -17,7 +17,7 @@ from tallymill.masters.dimensions import customers
 from tallymill.operators.currency import AVERAGE, with_latest_rate, with_period_rate
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 OPEN_STATUSES = ("OPEN", "PARTIALLY SHIPPED")
 UNSEGMENTED_INVOICE = "OTHER"
@@ -50,7 +50,7 @@ def weighed_lines(trade_lines: DataFrame, lookups: Lookups) -> DataFrame:
     )
     packagings = derive(packagings, package_factor=lookups.unit_factor("package_um"))
     lines = derive(
-        trade_lines.join(packagings, [SOURCE, "packaging_code"]),
+        trade_lines.join(packagings, in_source("packaging_code")),
         price_factor=lookups.unit_factor("price_um"),
         quantity_factor=lookups.unit_factor("IF(doc_type = 'INVOICE', qty_um, price_um)"),
     )
@@ -102,12 +102,12 @@ class SalesScope:
     def order_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the ORDER `headers`, in the customer's country."""
         orders = headers.where("doc_type = 'ORDER'").selectExpr(
-            *f"{SOURCE} doc_type doc_num party_key ship_date currency remark".split(),
+            *f"{SOURCE} doc_num party_key ship_date currency remark".split(),
             *"created_by created_date created_date_time".split(),
             "doc_num AS order_num",
             "doc_date AS order_date",
         )
-        return self._match(orders, "cust_country")
+        return self._match("ORDER", orders, "cust_country")
 
     def invoice_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the INVOICE `headers` whose order is known, in the country shipped to."""
@@ -115,21 +115,23 @@ class SalesScope:
             SOURCE, "doc_num AS order_num", "doc_date AS order_date"
         )
         invoices = headers.where("doc_type = 'INVOICE'").selectExpr(
-            *f"{SOURCE} doc_type doc_num party_key order_num ref_type year_period".split(),
+            *f"{SOURCE} doc_num party_key order_num ref_type year_period".split(),
             *"currency currency_rate cogs_rate shipto_country".split(),
             "doc_date AS invoice_date",
             "cancelled AS invoice_cancelled",
         )
-        lines = self._match(invoices.join(orders, [SOURCE, "order_num"]), "shipto_country")
+        lines = self._match("INVOICE", invoices.join(orders, in_source("order_num")), "shipto_country")
         return derive(lines, segment=f"ifnull(segment, '{UNSEGMENTED_INVOICE}')")
 
-    def _match(self, documents: DataFrame, country: str) -> DataFrame:
+    def _match(self, doc_type: str, documents: DataFrame, country: str) -> DataFrame:
         """Headers meet their customer before they meet their lines, which are far more rows."""
-        described = documents.join(self._customers, [SOURCE, "party_key"]).join(
-            self._countries.withColumnRenamed("code", country), [SOURCE, country]
+        described = documents.join(self._customers, in_source("party_key")).join(
+            self._countries.withColumnRenamed("code", country), in_source(country)
         )
-        lines = self._lines.join(described, [SOURCE, "doc_type", "doc_num"]).join(
-            self._products, [SOURCE, "product_key"]
+        lines = (
+            self._lines.where(f"doc_type = '{doc_type}'")
+            .join(described, in_source("doc_num"))
+            .join(self._products, in_source("product_key"))
         )
         return derive(lines, division=self._division, segment=self._segment)
 
@@ -193,7 +195,7 @@ def live_order_lines(
     )
     lines = order_lines.where(
         f"NOT cancelled AND NOT closed AND order_date >= DATE '{policy.first_trade_year}-01-01'"
-    ).join(pools, [SOURCE, "prod_pkg_code", "facility"])
+    ).join(pools, in_source("prod_pkg_code", "facility"))
     for name, currency in (("order_rate", "upper(currency)"), ("home_rate", lookups.home_currency())):
         lines = with_latest_rate(lines, lookups, AVERAGE, currency=currency, name=name)
     lines = derive(
@@ -264,9 +266,11 @@ def _segment(rules: Sequence[Row]) -> Column:
 def _fiscal_month(day: str, calendar: Sequence[Row], policy: Policy) -> Column:
     """The earliest fiscal month that holds `day`, else its calendar month."""
     months = [(month.year_period, month.begin_date, month.end_date) for month in calendar]
-    fiscal = [
-        (f"{day} BETWEEN DATE '{begin}' AND DATE '{end}'", period)
+    fiscal = " ".join(
+        f"WHEN {day} BETWEEN DATE '{begin}' AND DATE '{end}' THEN {period}"
         for period, begin, end in sorted(month for month in months if None not in month)
-    ]
-    own_month = month_of(day)
-    return first_match([(one_of(SOURCE, policy.calendar_month_sources), own_month), *fiscal], own_month)
+    )
+    if not fiscal:
+        return month_of(day)
+    uses_calendar = ~one_of(SOURCE, policy.calendar_month_sources)
+    return F.ifnull(F.when(uses_calendar, F.expr(f"CASE {fiscal} END")), month_of(day))

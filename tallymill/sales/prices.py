@@ -9,7 +9,7 @@ from tallymill.functions.columns import derive, mapped
 from tallymill.functions.units import is_each, per_kg
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 COLUMNS = """
     source_database cust_id cust_name product_code product_name prod_pkg_code currency
@@ -46,7 +46,7 @@ def price_book(
     named = (
         derive(current, price_per_kg_usd="try_divide(price_per_kg, budget_rate)")
         .drop("cust_name", "product_name")
-        .join(customer_master.selectExpr(SOURCE, "cust_code AS cust_id", "cust_name"), [SOURCE, "cust_id"], "left")
-        .join(product_master.selectExpr(SOURCE, "product_code", "product_name"), [SOURCE, "product_code"], "left")
+        .join(customer_master.selectExpr(SOURCE, "cust_code AS cust_id", "cust_name"), in_source("cust_id"), "left")
+        .join(product_master.selectExpr(SOURCE, "product_code", "product_name"), in_source("product_code"), "left")
     )
     return named.selectExpr(*COLUMNS)

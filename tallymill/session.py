@@ -1,6 +1,5 @@
 """Session settings that suit these jobs. Results do not depend on any of them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -8,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method above this size, which joins of wide rows can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the planning of wide marts.
@@ -18,4 +19,4 @@ SETTINGS = {
 
 def session_builder(app_name: str = "tallymill") -> SparkSession.Builder:
     """A builder with `SETTINGS`. Master, memory and partitions are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(conf=SparkConf().setAll(SETTINGS.items()))
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import expressions, first_match, one_of
 from tallymill.sources.files import Folder
-from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, text_schema
+from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, LoadRefused, text_schema
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import InputTables
@@ -69,6 +69,8 @@ class LandingArchive(Landing):
         folder = Folder(self.spark, location)
         if folder.children():
             raise FileExistsError(f"{location} is not empty")
+        if escaping := [path for path in self._listing if ".." in path.split("/")]:
+            raise LoadRefused(f"Archived paths lead out of the landing folder: {escaping}")
         files = [entry for path, entry in self._listing.items() if not path.endswith("/")]
         part_counts = [max(1, math.ceil((file.size or 0) / part_bytes)) for file in files]
         written = f"_restored-{uuid.uuid4().hex}"

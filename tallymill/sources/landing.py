@@ -1,6 +1,7 @@
 """The landing zone: CSV files that the ERP, the cube and the HR system export."""
 
 import csv
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tallymill.sources.files import Folder
 
 FILE_PATH = "_file_path"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Spark reads a path as a pattern, so these must be escaped in a file's name.
+_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}]")
 
 
 class LoadRefused(Exception):
@@ -86,7 +89,7 @@ class LandingFolder(Landing):
         frames = [
             self.spark.read.schema(text_schema(export.columns))
             .options(header=True, sep=separator, multiLine=self._multiline)
-            .csv(self._folder.locate(export.path))
+            .csv(self._folder.locate(_GLOB_CHARACTERS.sub(r"\\\g<0>", export.path)))
             .withColumn(FILE_PATH, F.lit(export.path))
             for export in exports
         ]

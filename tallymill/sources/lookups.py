@@ -21,6 +21,7 @@ RULE_LISTS = (
     "sales_division",
     "sales_class",
     "segment_rule",
+    "category_type",
     "stock_category",
     "center_fallback",
 )

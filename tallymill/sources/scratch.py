@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,3 +32,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep its rows where they survive the loss of an executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, and the values of some SQL aggregates over the rows, from the same pass."""
+    observation = Observation()
+    columns = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return checkpoint(frame.observe(observation, *columns)), observation.get

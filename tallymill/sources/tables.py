@@ -4,6 +4,9 @@ Keys, numbers and codes recur across ERP databases, so they match only within on
 `source_database`. Keys may repeat and references may dangle; no job assumes otherwise.
 """
 
+from collections.abc import Mapping
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 SOURCE = "source_database"
@@ -76,6 +79,21 @@ SCHEMAS = {
 }
 
 
+def in_source(*keys: str) -> list[str]:
+    """Join keys that match within a source.
+
+    The source goes last. A sort-merge join compares a prefix of its first key before it compares
+    whole rows, and with five values the source would leave nearly every comparison open.
+    """
+    return [*keys, SOURCE]
+
+
+class Tables(Protocol):
+    """Anything that gives tables by name."""
+
+    def read(self, name: str) -> DataFrame: ...
+
+
 class InputTables:
     """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
 
@@ -85,3 +103,14 @@ class InputTables:
 
     def read(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._location}/{name}.parquet")
+
+
+class OverlaidTables:
+    """The given tables, and those of `others` for any other name."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], others: Tables):
+        self._tables = tables
+        self._others = others
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._others.read(name)

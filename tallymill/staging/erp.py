@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tallymill.functions.columns import derive
 from tallymill.functions.parsing import ERP_PACKED_DATE, Parser, parse_date
 from tallymill.ingest.erp import LINEAGE
-from tallymill.policy import Policy
 from tallymill.sources.tables import SOURCE
 from tallymill.staging.spec import (
     ANY_FLAG,
@@ -34,6 +33,7 @@ from tallymill.staging.spec import (
 )
 
 PERIODS_PER_YEAR = 13
+FIRST_BALANCE_YEAR = 2022
 
 
 def _all(parser: Parser, names: str) -> dict[str, Parser]:
@@ -171,7 +171,7 @@ def order_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def period_balances(raw: DataFrame, policy: Policy) -> DataFrame:
+def period_balances(raw: DataFrame, first_year: int = FIRST_BALANCE_YEAR) -> DataFrame:
     """Debit minus credit per account and year: `per_0` carried forward, then each period."""
     sides = [("debit_fwd", "credit_fwd")]
     sides += [(f"debits_{n}", f"credits_{n}") for n in range(1, PERIODS_PER_YEAR + 1)]
@@ -180,7 +180,7 @@ def period_balances(raw: DataFrame, policy: Policy) -> DataFrame:
         for n, (debit, credit) in enumerate(sides)
     ]
     years = derive(_listed_columns("GL_DATA", raw), fiscal_year="try_cast(gl_year AS int)")
-    kept = years.where(f"fiscal_year = gl_year AND fiscal_year >= {policy.first_balance_year}")
+    kept = years.where(f"fiscal_year = gl_year AND fiscal_year >= {first_year}")
     return kept.selectExpr(SOURCE, "system_id", "gl_acct_ptr", "fiscal_year", *balances)
 
 

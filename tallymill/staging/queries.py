@@ -2,34 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.warehouse import Warehouse
+from tallymill.ingest.raw import ArchivedTables
+from tallymill.staging.tables import staged
 
 
 def stage_cash_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cash receipts; a bad value becomes null and keeps its row."""
-    return Warehouse.open(spark, data_dir).stage_cash_receipts
+    return staged("stage_cash_receipts", ArchivedTables(spark, data_dir))
 
 
 def stage_customer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed customer prices, with their two kinds of flag and three price breaks."""
-    return Warehouse.open(spark, data_dir).stage_customer_prices
+    return staged("stage_customer_prices", ArchivedTables(spark, data_dir))
 
 
 def stage_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order change log."""
-    return Warehouse.open(spark, data_dir).stage_order_changes
+    return staged("stage_order_changes", ArchivedTables(spark, data_dir))
 
 
 def stage_cube_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cube facts; a malformed id, amount or time fails the query."""
-    return Warehouse.open(spark, data_dir).stage_cube_facts
+    return staged("stage_cube_facts", ArchivedTables(spark, data_dir))
 
 
 def period_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's carried-forward balance and 13 period balances per year."""
-    return Warehouse.open(spark, data_dir).period_balances
+    return staged("period_balances", ArchivedTables(spark, data_dir))
 
 
 def international_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed international HR export."""
-    return Warehouse.open(spark, data_dir).international_employees
+    return staged("international_employees", ArchivedTables(spark, data_dir))

@@ -10,7 +10,8 @@ from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
 
 ACTIVE, ON_LEAVE = "A", "L"
-RETIREES = "RETIRE"
+# Retirees, and people without a pay group, are on the system but not on the staff.
+ON_STAFF = "employee_deleted IS NOT TRUE AND pay_group != 'RETIRE'"
 DOMESTIC_BUSINESS_UNIT = "North America"
 
 # Each label of an employee: the list that holds it and the code that finds it.
@@ -37,13 +38,10 @@ def live_records(employments: DataFrame) -> DataFrame:
 
 
 def current_jobs(employments: DataFrame) -> DataFrame:
-    """Each employee's best record: active before on leave before ended, then the newest.
-
-    Retirees, and people without a pay group, are on the system but not on the staff.
-    """
+    """Each employee's best record: active before on leave before ended, then the newest."""
     status = f"CASE status_code WHEN '{ACTIVE}' THEN 2 WHEN '{ON_LEAVE}' THEN 1 ELSE 0 END"
     best = latest_per_key(live_records(employments), ["employee_id"], [status, *_NEWEST])
-    return best.where(f"employee_deleted IS NOT TRUE AND pay_group != '{RETIREES}'")
+    return best.where(ON_STAFF)
 
 
 def domestic_employees(

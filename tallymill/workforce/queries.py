@@ -1,9 +1,12 @@
 """Named queries on staff."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.warehouse import Warehouse
-from tallymill.workforce import employees
+from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
+from tallymill.workforce import employees, payroll
 
 
 def domestic_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,13 @@ def current_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees.current_pay(Warehouse.open(spark, data_dir).input("employments"))
 
 
+def payroll_and_benefit_facts(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, plans: Sequence[payroll.Plan] = ()
+) -> DataFrame:
+    """Accrued base pay and leave per employee and year, and the deductions and benefits of `plans`."""
+    return payroll.payroll_facts(Warehouse.open(spark, data_dir).input("employments"), now.date(), plans)
+
+
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's top manager, depth below them and span of control."""
     staff = employees.current_jobs(Warehouse.open(spark, data_dir).input("employments"))
