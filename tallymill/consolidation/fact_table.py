@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import expressions
 from tallymill.operators.joins import attach
+from tallymill.sources.files import Folder
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.store import overwrite_partitions
 from tallymill.sources.tables import SCHEMAS
@@ -21,6 +22,8 @@ class CubeFactTable:
         self._schema = StructType.fromDDL(SCHEMAS["cube_facts"])
 
     def read(self) -> DataFrame:
+        """The stored facts; none before the first period is stored."""
+        Folder(self._spark, self._location).make_folder("")
         return self._spark.read.schema(self._schema).parquet(self._location)
 
     def replace_periods(self, facts: DataFrame) -> None:

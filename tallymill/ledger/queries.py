@@ -29,5 +29,6 @@ def general_ledger(
 
 def trial_balance(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """This year's ledger by source, group account and month, with a running balance."""
-    this_year = Warehouse.open(spark, data_dir, now).postings_from(now.year * 100)
+    warehouse = Warehouse.open(spark, data_dir, now)
+    this_year = warehouse.postings_from(now.year * 100, warehouse.ledger_accounts)
     return postings.trial_balance(this_year, now.year)

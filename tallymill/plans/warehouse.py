@@ -231,15 +231,10 @@ class Warehouse:
     def journals(self) -> DataFrame:
         return counterparties.journals(self.input("doc_headers"))
 
-    def postings_from(self, first_period: int) -> DataFrame:
-        """Valued journal lines, for tables that need another span of the ledger than its mart."""
+    def postings_from(self, first_period: int, on_accounts: DataFrame) -> DataFrame:
+        """Valued journal lines, for tables that need another part of the ledger than its mart."""
         return postings.valued_postings(
-            self.input("journal_lines"),
-            self.journals,
-            self.ledger_accounts,
-            self.lookups,
-            first_period,
-            self.policy,
+            self.input("journal_lines"), self.journals, on_accounts, self.lookups, first_period, self.policy
         )
 
     def ledger_from(self, first_period: int) -> DataFrame:
@@ -301,7 +296,8 @@ class Warehouse:
 
     @cached_property
     def production_postings(self) -> DataFrame:
-        return self.postings_from(windows.first_period(self.as_of))
+        on_accounts = spend.production_accounts(self.ledger_accounts, self.lookups)
+        return self.postings_from(windows.first_period(self.as_of), on_accounts)
 
     @step("production")
     def absorption_by_journal(self) -> DataFrame:

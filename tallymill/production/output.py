@@ -37,9 +37,7 @@ VOLUME = Outline([SOURCE, "measure"], ["process"])
 def absorption_by_journal(postings: DataFrame, lookups: Lookups) -> DataFrame:
     """Each journal's dollars on absorption accounts, and the process that those accounts name."""
     listed = lookups.table("absorption_account", "code AS account_num", "label AS process")
-    # Spark moves the semi join below the ledger's own joins, so that other lines are never shuffled.
-    lines = postings.join(listed, "account_num", "left_semi").join(listed, "account_num")
-    return lines.groupBy(*JOURNAL).agg(
+    return postings.join(listed, "account_num").groupBy(*JOURNAL).agg(
         *expressions("max(process) AS process", "sum(amount_usd) AS variance_usd", "count(*) AS line_count")
     )
 

@@ -32,6 +32,12 @@ SECTIONS = {
 STATEMENT = Outline([SOURCE, "section"], ["category"], ["cost_type"], ["account_num"])
 
 
+def production_accounts(accounts: DataFrame, lookups: Lookups) -> DataFrame:
+    """The ledger accounts that production tables read, so that other lines drop at the scan."""
+    listed = lookups.entries("process_account", "code").union(lookups.entries("absorption_account", "code"))
+    return accounts.join(lookups.joinable(listed), undashed("account_num") == undashed("code"), "left_semi")
+
+
 def production_opex(postings: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     """Dollars spent per process and account in each window; null where nothing was posted.
 

@@ -269,7 +269,7 @@ def with_lot_details(stock: DataFrame, lots: DataFrame, remarks: DataFrame) -> D
 
 
 def _shaped(name: str, rows: DataFrame, /, **columns: ColumnLike) -> DataFrame:
-    """`rows` in the schema of input table `name`; a column that it lacks or cannot hold is null."""
+    """`rows` in the schema of input table `name`: from `columns`, else by name, else null."""
     named = derive(rows, **columns)
     present = set(named.columns)
     return named.select(

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB's, as bags of rows."""
+"""Looking at results: as bags of rows, against DuckDB, and as plans."""
 
 import math
 from collections.abc import Sequence
@@ -23,10 +23,12 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """`result` has the columns and rows of `sql`. Returns the number of rows compared."""
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+    return len(expected)
 
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
@@ -49,6 +51,11 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     )
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; the final one if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _exact_part(row: Sequence[object]) -> tuple:
     return tuple(float if isinstance(value, float) else value for value in row)
 

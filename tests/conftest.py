@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,3 +29,18 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> str:
     """The folder that holds the sample data sets."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
