@@ -49,7 +49,8 @@ def statement_accounts(account_dimension: DataFrame) -> DataFrame:
     leaves = account_dimension.where(
         f"is_leaf AND statement_type IN ('{BALANCE_SHEET}', '{INCOME_STATEMENT}')"
     ).selectExpr("statement_type", "account_id", "account_code", "bs_section", "id_path")
-    return broadcast_if_small(first_per_key(leaves, ["statement_type", "account_id"], ["id_path"]))
+    order = ["id_path", "account_code", "bs_section"]
+    return broadcast_if_small(first_per_key(leaves, ["statement_type", "account_id"], order))
 
 
 def balance_sheet(facts_usd: DataFrame, accounts: DataFrame) -> DataFrame:

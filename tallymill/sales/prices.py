@@ -43,10 +43,11 @@ def price_book(
         ),
         budget_rate=F.ifnull(mapped("upper(currency)", policy.budget_rates, "double"), F.lit(1.0)),
     )
+    customers = customer_master.selectExpr(SOURCE, "cust_code AS cust_id", "cust_name")
+    products = product_master.selectExpr(SOURCE, "product_code", "product_name")
     named = (
         derive(current, price_per_kg_usd="try_divide(price_per_kg, budget_rate)")
-        .drop("cust_name", "product_name")
-        .join(customer_master.selectExpr(SOURCE, "cust_code AS cust_id", "cust_name"), in_source("cust_id"), "left")
-        .join(product_master.selectExpr(SOURCE, "product_code", "product_name"), in_source("product_code"), "left")
+        .join(customers, in_source("cust_id"), "left")
+        .join(products, in_source("product_code"), "left")
     )
     return named.selectExpr(*COLUMNS)
