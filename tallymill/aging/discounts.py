@@ -24,7 +24,7 @@ def payment_discounts(cash_receipts: DataFrame, parties: DataFrame, lookups: Loo
         .join(terms, in_source("default_terms"), "left")
         .selectExpr(SOURCE, "party_key AS cust_key", "cust_code", "cust_name", "terms")
     )
-    receipt = "year_period ref_num ref_type payment_method payment_date discount_amt".split()
+    receipt = ["year_period", "ref_num", "ref_type", "payment_method", "payment_date", "discount_amt"]
     return (
         cash_receipts.where("discount_amt != 0")
         .selectExpr(SOURCE, "cust_key", *receipt)
@@ -73,7 +73,7 @@ def count_customers(monthly: DataFrame) -> int:
 
 def discount_detail(discounts: DataFrame) -> DataFrame:
     """Each source's discounts, newest period first, with the source's total."""
-    details = "year_period cust_code cust_name terms ref_num payment_date discount_amt".split()
+    details = ["year_period", "cust_code", "cust_name", "terms", "ref_num", "payment_date", "discount_amt"]
     listed = checkpoint(discounts.selectExpr(SOURCE, *details))
     ranked = rank_rows(
         listed, [SOURCE], "year_period", descending=True, totals={"source_total": "discount_amt"}

@@ -19,10 +19,12 @@ RECEIVABLE_BUCKETS = {"DUE_LATER": -31, "DUE_SOON": -1, "LATE_30": 30, "LATE_60"
 PAYABLE_BUCKETS = RECEIVABLE_BUCKETS | {"DUE_SOON": 0}
 OLDEST_BUCKET = "LATE_OVER_90"
 
-COLUMNS = """
-    source_database doc_num ref_type party_code party_name currency due_date days_overdue bucket
-    open_signed open_local rate amount_usd open_usd
-""".split()
+COLUMNS = [
+    "source_database", "doc_num", "ref_type", "party_code", "party_name", "currency", "due_date",
+    "days_overdue", "bucket", "open_signed", "open_local", "rate", "amount_usd", "open_usd",
+]
+# Where an item is booked. A source may keep several companies, named by an account's first segment.
+BOOKING_COLUMNS = ("division", "company", "local_currency", "doc_date")
 
 
 def open_receivables(
@@ -77,7 +79,7 @@ def _with_party(items: DataFrame, parties: DataFrame, party_type: str, lookups:
     )
     return (
         items.where("open_amount != 0")
-        .join(lookups.joinable(real_accounts(lookups)), ACCOUNT_KEYS, "left_semi")
+        .join(lookups.joinable(real_accounts(lookups)), ACCOUNT_KEYS)
         .join(outside_parties, in_source("party_key"))
     )
 
@@ -105,4 +107,7 @@ def _aged(
         open_local="double(open_signed) * currency_rate",
         amount_usd="try_divide(double(amount_signed), rate)",
         open_usd="try_divide(double(open_signed), rate)",
-    ).selectExpr(*COLUMNS)
+        division=lookups.division(),
+        company="left(number, 2)",
+        local_currency=lookups.home_currency(),
+    ).selectExpr(*COLUMNS, *BOOKING_COLUMNS)

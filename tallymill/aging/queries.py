@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.aging import discounts
-from tallymill.aging.open_items import both_ledgers
+from tallymill.aging.open_items import BOOKING_COLUMNS, both_ledgers
 from tallymill.aging.reports import overdue_percentiles
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
@@ -18,12 +18,12 @@ log = logging.getLogger(__name__)
 
 def open_receivables(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Open customer items, aged and valued in local currency and in dollars."""
-    return Warehouse.open(spark, data_dir, now).open_receivables
+    return Warehouse.open(spark, data_dir, now).open_receivables.drop(*BOOKING_COLUMNS)
 
 
 def open_payables(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Open supplier vouchers, aged and valued in local currency and in dollars."""
-    return Warehouse.open(spark, data_dir, now).open_payables
+    return Warehouse.open(spark, data_dir, now).open_payables.drop(*BOOKING_COLUMNS)
 
 
 def aging_summary(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

@@ -47,7 +47,7 @@ def aging_summary(items: DataFrame) -> DataFrame:
 def aging_detail(items: DataFrame) -> DataFrame:
     """Each source's items, most overdue first, with the source's total."""
     group = ["ledger", SOURCE]
-    details = "doc_num party_code party_name due_date days_overdue bucket open_usd".split()
+    details = ["doc_num", "party_code", "party_name", "due_date", "days_overdue", "bucket", "open_usd"]
     listed = checkpoint(items.selectExpr(*group, *details).fillna(0, ["days_overdue", "open_usd"]))
     ranked = rank_rows(
         listed, group, "days_overdue", descending=True, totals={"source_total": "open_usd"}

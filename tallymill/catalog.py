@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = """
-    ingest staging plans masters sales consolidation ledger aging inventory production workforce
-    streaming
-""".split()
+PACKAGES = [
+    "ingest", "staging", "plans", "masters", "sales", "consolidation", "ledger", "aging", "inventory",
+    "production", "workforce", "streaming",
+]
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -62,7 +62,7 @@ def entity_segments(paths: DataFrame, view: str) -> DataFrame:
         "member_id AS entity_id",
         "member_name AS entity_code",
         "get(names, 2) AS segment",
-        *"name_path depth is_leaf id_path".split(),
+        "name_path", "depth", "is_leaf", "id_path",
     )
     return first_per_key(entities, ["entity_id"], ["id_path", "name_path"]).drop("id_path")
 
@@ -73,7 +73,7 @@ def _dimension(paths: DataFrame, tree: str, labels: dict[str, int], levels: int)
     return paths.where(f"dimension_type = '{tree}'").selectExpr(
         f"member_id AS {member}_id",
         f"member_name AS {member}_code",
-        *"depth is_leaf id_path sort_path".split(),
+        "depth", "is_leaf", "id_path", "sort_path",
         *(f"get(names, {depth}) AS {label}" for label, depth in labels.items()),
         *(f"get({part}s, {n}) AS level_{n}_{part}" for n in range(levels) for part in ("id", "name")),
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.consolidation import statements
-from tallymill.functions.columns import pick
 from tallymill.ingest import cube
 from tallymill.plans import jobs
 from tallymill.plans.storage import Target
@@ -34,10 +33,10 @@ def entity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_facts_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cube facts in dollars, with those that lack a rate flagged."""
-    columns = """
-        entity_id scenario_id time_period account_id flow_name data_type_name currency
-        amount amount_usd rate_missing"""
-    return pick(Warehouse.open(spark, data_dir).cube_facts_usd, columns)
+    return Warehouse.open(spark, data_dir).cube_facts_usd.select(
+        "entity_id", "scenario_id", "time_period", "account_id", "flow_name", "data_type_name", "currency",
+        "amount", "amount_usd", "rate_missing",
+    )
 
 
 def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed year-to-date income facts with every dimension, for slicing below the account."""
-    return Warehouse.open(spark, data_dir).income_detail.drop("period_key")
+    return Warehouse.open(spark, data_dir).income_detail
 
 
 def balance_check(spark: SparkSession, data_dir: str) -> DataFrame:

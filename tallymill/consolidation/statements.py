@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions
 from tallymill.functions.numbers import NEGLIGIBLE
-from tallymill.functions.periods import cube_period_key, year_of
-from tallymill.operators.currency import FORECAST, with_period_rate
+from tallymill.functions.periods import CUBE_PERIOD, cube_period_key, cube_period_text, year_of
+from tallymill.operators.currency import FORECAST
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.measures import conditional_sums, sums
 from tallymill.operators.selection import first_per_key
@@ -33,13 +33,11 @@ LINE_KEYS = ("entity_id", "account_id", "scenario_id", "time_period")
 
 def facts_in_usd(cube_facts: DataFrame, lookups: Lookups) -> DataFrame:
     """Facts with `amount_usd`. Without a rate it is null and flagged, never the local amount."""
-    keyed = derive(cube_facts, period_key=cube_period_key("time_period"))
-    rated = with_period_rate(
-        keyed, lookups, FORECAST, currency="currency", period="period_key", name="rate"
-    )
+    rates = lookups.table(FORECAST, "code AS currency", "year_period", "double(factor) AS rate")
+    by_name = rates.select("currency", cube_period_text("year_period").alias("time_period"), "rate")
     return derive(
-        rated,
-        amount_usd="amount * rate",
+        cube_facts.join(by_name, ["time_period", "currency"], "left"),
+        amount_usd=f"IF(currency = '{USD}', amount, amount * rate)",
         rate_missing=f"IF(currency != '{USD}', rate IS NULL, currency != '{USD}')",
     )
 
@@ -66,23 +64,26 @@ def balance_sheet(facts_usd: DataFrame, accounts: DataFrame) -> DataFrame:
             )
         )
         .join(_of_statement(accounts, BALANCE_SHEET), "account_id")
-        .selectExpr(*LINE_KEYS, *"entity_code currency account_code bs_section id_path amount".split())
+        .selectExpr(*LINE_KEYS, "entity_code", "currency", "account_code", "bs_section", "id_path", "amount")
     )
 
 
 def income_detail(facts_usd: DataFrame, accounts: DataFrame) -> DataFrame:
     """Income facts with every dimension, still year to date. Revenue adds and all else subtracts."""
     return _closing_balances(facts_usd, accounts, INCOME_STATEMENT, "inner").selectExpr(
-        *"entity_id entity_name account_id account_code id_path scenario_id time_period".split(),
-        *"period_key district_id cost_center_id ic origin data_type_name currency".split(),
+        "entity_id", "entity_name", "account_id", "account_code", "id_path", "scenario_id", "time_period",
+        "district_id", "cost_center_id", "ic", "origin", "data_type_name", "currency",
         f"IF({IS_REVENUE}, amount_usd, -amount_usd) AS amount",
     )
 
 
 def income_to_date(detail: DataFrame) -> DataFrame:
     """`income_detail` summed per entity, account, scenario and month."""
-    months = detail.where("period_key IS NOT NULL").groupBy(*LINE_KEYS, "period_key", "account_code")
-    return months.agg(F.expr("sum(amount) AS ytd_amount"))
+    totals = detail.groupBy(*LINE_KEYS, "account_code").agg(F.expr("sum(amount) AS ytd_amount"))
+    months = derive(totals, period_key=cube_period_key("time_period"))
+    return months.where(F.col("time_period").rlike(CUBE_PERIOD)).selectExpr(
+        *LINE_KEYS, "period_key", "account_code", "ytd_amount"
+    )
 
 
 def with_period_amount(to_date: DataFrame) -> DataFrame:

@@ -20,11 +20,6 @@ def derive(frame: DataFrame, /, **columns: ColumnLike) -> DataFrame:
     return frame.withColumns({name: as_column(value) for name, value in columns.items()})
 
 
-def pick(frame: DataFrame, names: str) -> DataFrame:
-    """The columns that `names` lists, separated by white space."""
-    return frame.selectExpr(*names.split())
-
-
 def expressions(*texts: str) -> list[Column]:
     """Turn SQL expressions into columns, for the DataFrame methods that take no SQL text."""
     return [F.expr(text) for text in texts]

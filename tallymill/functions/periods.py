@@ -55,20 +55,30 @@ def year_of(period: ColumnLike) -> Column:
 
 def period_start(period: ColumnLike) -> Column:
     """The first day of a period; null for a period that is not a month."""
-    month = as_column(period) % 100
-    return F.when(month.between(1, 12), F.make_date(year_of(period), month, F.lit(1)))
+    return F.when(_is_month(period), _first_day(period))
 
 
 def align_to_period(day: ColumnLike, period: ColumnLike) -> Column:
     """The day of `period` nearest to `day`, so that dates and posting periods agree."""
-    day, start = as_column(day), period_start(period)
-    end = F.last_day(start)
-    return F.when(day < start, start).when(day > end, end).when(day <= end, day)
+    day, start = as_column(day), _first_day(period)
+    return F.when(F.isnotnull(day) & _is_month(period), F.least(F.greatest(day, start), F.last_day(start)))
 
 
 def cube_period_key(time_period: ColumnLike) -> Column:
     """A cube period such as 2026M2 as 202602; null for any other text."""
     text = as_column(time_period)
-    year = F.substring(text, 1, 4).try_cast("int")
-    month = F.substring(text, 6, 2).try_cast("int")
-    return F.when(text.rlike(CUBE_PERIOD), year * 100 + month)
+    key = F.substring(text, 1, 4).try_cast("int") * 100 + F.substring(text, 6, 2).try_cast("int")
+    return F.when(text.rlike(CUBE_PERIOD), key)
+
+
+def cube_period_text(period: ColumnLike) -> Column:
+    """A period such as 202602 as the cube writes it."""
+    return F.concat(year_of(period), F.lit("M"), as_column(period) % 100)
+
+
+def _is_month(period: ColumnLike) -> Column:
+    return (as_column(period) % 100).between(1, 12)
+
+
+def _first_day(period: ColumnLike) -> Column:
+    return F.make_date(year_of(period), as_column(period) % 100, F.lit(1))

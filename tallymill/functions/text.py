@@ -14,7 +14,8 @@ def clean_text(text: ColumnLike, default: str | None = None) -> Column:
 
 def loose_name(name: ColumnLike) -> Column:
     """A name without the case, quotes, tabs and padding that spreadsheets add to it."""
-    return F.lower(F.trim(F.translate(as_column(name), '"\t', "")))
+    unquoted = F.replace(F.replace(as_column(name), F.lit('"')), F.lit("\t"))
+    return F.lower(F.trim(unquoted))
 
 
 def undashed(account: ColumnLike) -> Column:

@@ -17,10 +17,10 @@ from tallymill.staging.cube import FACTS
 from tallymill.staging.spec import UNTOUCHED, TableSpec
 from tallymill.staging.tables import ERP_TABLES
 
-CASH_RECEIPT_FIELDS = """
-    system_id cust_key ref_num ref_type payment_date payment_amount discount_amt write_off_remark
-    payment_method posted_to_gl year_period spare_char_1
-""".split()
+CASH_RECEIPT_FIELDS = [
+    "system_id", "cust_key", "ref_num", "ref_type", "payment_date", "payment_amount", "discount_amt",
+    "write_off_remark", "payment_method", "posted_to_gl", "year_period", "spare_char_1",
+]
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from tallymill.sources.tables import SOURCE
 
 # The ERP module that books each kind of movement.
 MODULES = {"production_kg": "M/G", "purchase_kg": "P/O", "sales_kg": "O/E", "transfer_kg": "I/C"}
-WEIGHTS = "production_kg production_dry_kg purchase_kg sales_kg transfer_kg other_kg net_kg".split()
+WEIGHTS = ["production_kg", "production_dry_kg", "purchase_kg", "sales_kg", "transfer_kg", "other_kg", "net_kg"]
 UNCLASSIFIED = "(unclassified)"
 
 _NAMED_PACKAGE = ["prod_pkg_code", "product_name"]

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.columns import pick
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
@@ -23,8 +22,10 @@ def inventory_movement(spark: SparkSession, data_dir: str, now: datetime = REPOR
 
 def inventory_velocity(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Each lot's share of the last 365 days of sales, and its months on hand."""
-    columns = "source_database prod_pkg_code facility lot_code kg package_sold_kg sold_kg months_on_hand"
-    return pick(Warehouse.open(spark, data_dir, now).inventory_velocity, columns)
+    return Warehouse.open(spark, data_dir, now).inventory_velocity.select(
+        "source_database", "prod_pkg_code", "facility", "lot_code", "kg", "package_sold_kg", "sold_kg",
+        "months_on_hand",
+    )
 
 
 def inventory_by_category(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

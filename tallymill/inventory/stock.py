@@ -85,8 +85,8 @@ def inventory_valuation(
     age_band = F.ifnull(band("days_old", AGE_BANDS, OLDEST_BAND), F.lit(OLDEST_BAND))
     return derive(lots, age_band=age_band).selectExpr(
         *PACKAGE,
-        *"facility lot_code product_name product_class category supplier_name active".split(),
-        *"days_old age_band kg".split(),
+        "facility", "lot_code", "product_name", "product_class", "category", "supplier_name", "active",
+        "days_old", "age_band", "kg",
         "kg * dry_share AS dry_kg",
         *(column for basis in COST_BASES for column in _valued_at(basis)),
     )
@@ -95,7 +95,7 @@ def inventory_valuation(
 def lots_on_hand(valuation: DataFrame) -> DataFrame:
     """The active lots that hold something, which are what the reports show."""
     return valuation.where("active AND kg > 0").selectExpr(
-        *PACKAGE, *"facility lot_code product_class category kg dry_kg".split(), *VALUES
+        *PACKAGE, "facility", "lot_code", "product_class", "category", "kg", "dry_kg", *VALUES
     )
 
 

@@ -45,7 +45,7 @@ def ledger_accounts(lookups: Lookups, policy: Policy) -> DataFrame:
             *ACCOUNT_KEYS,
             "account_type",
             *SEGMENTS,
-            *"account_num group_account cost_center section statement center_function".split(),
+            "account_num", "group_account", "cost_center", "section", "statement", "center_function",
         )
     )
 

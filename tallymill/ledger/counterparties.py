@@ -24,7 +24,7 @@ KINDS = {
     "Payment Dt": "Vendor",
 }
 BILLING, PAYABLES = "I/N", "A/P"
-JOURNAL_KEYS = in_source("journal_number", "origin")
+JOURNAL_KEYS = (SOURCE, "origin", "journal_number")
 
 
 def journals(doc_headers: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def journals(doc_headers: DataFrame) -> DataFrame:
             for phrase, pattern in NAME_PATTERNS.items()
         ),
         counterparty_type=first_match((mentions(phrase), kind) for phrase, kind in KINDS.items()),
-    ).selectExpr(SOURCE, *"origin journal_number year_period counterparty counterparty_type".split())
+    ).selectExpr(SOURCE, "origin", "journal_number", "year_period", "counterparty", "counterparty_type")
 
 
 def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
 
     A journal often posts many documents. One name each keeps them from multiplying its lines.
     """
-    documents = doc_headers.where("doc_type IN ('INVOICE', 'VOUCHER')").selectExpr(
+    posted = doc_headers.where("doc_type IN ('INVOICE', 'VOUCHER') AND journal_number IS NOT NULL")
+    documents = posted.selectExpr(
         SOURCE,
         "journal_number",
         "party_key",
@@ -62,6 +63,6 @@ def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
     )
     return (
         documents.join(parties, in_source("party_key", "party_type"))
-        .groupBy(*JOURNAL_KEYS)
+        .groupBy(*in_source("journal_number", "origin"))
         .agg(F.expr("min(party_name) AS party_name"))
     )

@@ -8,21 +8,23 @@ from tallymill.functions.periods import period_start, year_of
 from tallymill.ledger.accounts import ACCOUNT_KEYS
 from tallymill.ledger.counterparties import JOURNAL_KEYS
 from tallymill.operators.currency import AVERAGE, SPOT, with_period_rate
+from tallymill.operators.joins import attach
 from tallymill.policy import USD, Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_source
 
 # Assets, liabilities and equity convert at the closing rate. Statistical accounts hold no money.
 BALANCE_TYPES = ("AS", "LI", "EQ")
 STATISTICAL = "ST"
 MONEY = "decimal(38,2)"
 
-LEDGER_COLUMNS = """
-    source_database origin journal_number seq_number gl_acct_ptr year_period posting_period
-    period_start period_end quarter half account_num account_type group_account cost_center
-    section center_function signed_amount amount_usd counterparty party_name
-""".split()
-AUDIT_COLUMNS = "division local_currency rate statement counterparty_type remark created_at".split()
+LEDGER_COLUMNS = [
+    "source_database", "origin", "journal_number", "seq_number", "gl_acct_ptr", "year_period",
+    "posting_period", "period_start", "period_end", "quarter", "half", "account_num", "account_type",
+    "group_account", "cost_center", "section", "center_function", "signed_amount", "amount_usd",
+    "counterparty", "party_name",
+]
+AUDIT_COLUMNS = ["division", "local_currency", "rate", "statement", "counterparty_type", "remark", "created_at"]
 
 
 def posting_side() -> Column:
@@ -55,7 +57,7 @@ def valued_postings(
         ),
         fiscal_year=year_of("year_period"),
     ).withColumnRenamed("year_period", "posting_period")
-    postings = lines.join(headers, [*JOURNAL_KEYS, "fiscal_year"], "left")
+    postings = lines.join(headers, in_source("journal_number", "origin", "fiscal_year"), "left")
 
     currency = F.when(one_of(SOURCE, policy.dollar_sources), USD).otherwise(lookups.home_currency())
     for rate in (SPOT, AVERAGE):
@@ -80,7 +82,7 @@ def general_ledger(
     policy: Policy,
 ) -> DataFrame:
     """`valued_postings` with calendar attributes and counterparties, for slicing and audit."""
-    named = journals.join(journal_parties, JOURNAL_KEYS, "left")
+    named = attach(journals, journal_parties, JOURNAL_KEYS)
     postings = derive(
         valued_postings(journal_lines, named, accounts, lookups, first_period, policy),
         period_start=period_start("posting_period"),
@@ -115,7 +117,7 @@ def trial_balance(postings: DataFrame, year: int) -> DataFrame:
     net = F.expr("debit - credit")
     return derive(months, net=net, ytd_net=F.sum(net).over(to_date)).selectExpr(
         *account,
-        *"posting_period line_count unvalued_count".split(),
+        "posting_period", "line_count", "unvalued_count",
         *(f"cast({name} AS {MONEY}) AS {name}" for name in ("debit", "credit", "net", "ytd_net")),
         "net_usd",
     )

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.columns import pick
 from tallymill.masters import dimensions
 from tallymill.masters.segment_model import held_out_accuracy, suggest_segments
 from tallymill.plans.warehouse import Warehouse
@@ -20,10 +19,10 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with the segment from their source's custom-field slot."""
-    columns = """
-        source_database product_key product_code product_name product_class product_division
-        product_segment"""
-    return pick(Warehouse.open(spark, data_dir).product_master, columns)
+    return Warehouse.open(spark, data_dir).product_master.select(
+        "source_database", "product_key", "product_code", "product_name", "product_class",
+        "product_division", "product_segment",
+    )
 
 
 def masters_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

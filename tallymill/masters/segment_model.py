@@ -62,7 +62,7 @@ def _evidence(training: DataFrame, shares: DataFrame) -> DataFrame:
     """How much each feature speaks for each segment that it was seen with, in log odds."""
     seen = training.selectExpr("segment", _FEATURES).groupBy("feature", "segment").count()
     weight = f"cast(log1p(count / ({PRIOR_PRODUCTS} * share)) AS decimal(18,9))"
-    return broadcast_if_small(derive(seen.join(shares, "segment"), weight=weight))
+    return broadcast_if_small(derive(attach(seen, shares, ["segment"]), weight=weight))
 
 
 def _predict(descriptions: DataFrame, evidence: DataFrame) -> DataFrame:

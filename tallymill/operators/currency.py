@@ -1,9 +1,9 @@
 """Exchange rates for rows. Rate lists are keyed by currency and period; the dollar's rate is 1."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnLike, as_column, derive
+from tallymill.functions.columns import ColumnLike, as_column, expressions
 from tallymill.policy import USD
 from tallymill.sources.lookups import Lookups
 
@@ -24,19 +24,20 @@ def with_period_rate(
     name: str,
 ) -> DataFrame:
     """Add the rate of exactly `period`. Without one it is null: no other period stands in."""
+    currency = as_column(currency)
     rates = lookups.joinable(_rates(lookups, rate_list))
-    keyed = derive(rows, _currency=currency, _period=period)
-    return _finish(keyed.join(rates, ["_currency", "_period"], "left"), name)
+    in_period = (currency == F.expr("_currency")) & (as_column(period) == F.expr("_period"))
+    return _with_rate(rows.join(rates, in_period, "left"), currency, name)
 
 
 def with_latest_rate(
     rows: DataFrame, lookups: Lookups, rate_list: str, *, currency: ColumnLike, name: str
 ) -> DataFrame:
     """Add the rate of the currency's own newest period, whatever the date of the row."""
-    series = _rates(lookups, rate_list).groupBy("_currency")
-    rates = lookups.joinable(series.agg(F.expr("max_by(_rate, _period) AS _rate")))
-    keyed = rows.withColumn("_currency", as_column(currency))
-    return _finish(keyed.join(rates, "_currency", "left"), name)
+    currency = as_column(currency)
+    newest = expressions("max(_period) AS _period", "max_by(_rate, _period) AS _rate")
+    rates = lookups.joinable(_rates(lookups, rate_list).groupBy("_currency").agg(*newest))
+    return _with_rate(rows.join(rates, currency == F.expr("_currency"), "left"), currency, name)
 
 
 def _rates(lookups: Lookups, rate_list: str) -> DataFrame:
@@ -44,6 +45,6 @@ def _rates(lookups: Lookups, rate_list: str) -> DataFrame:
     return lookups.entries(rate_list, *columns)
 
 
-def _finish(joined: DataFrame, name: str) -> DataFrame:
-    rate = F.expr(f"IF(_currency = '{USD}', 1, _rate)")
-    return joined.withColumn(name, rate).drop("_currency", "_period", "_rate")
+def _with_rate(joined: DataFrame, currency: Column, name: str) -> DataFrame:
+    rate = F.when(currency == USD, 1.0).otherwise(F.expr("_rate"))
+    return joined.select(F.expr("* EXCEPT (_currency, _period, _rate)"), rate.alias(name))

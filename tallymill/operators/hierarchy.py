@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import MAX_BROADCAST_ROWS
 from tallymill.sources.scratch import checkpoint_and_measure
 
-# Joins between two checkpoints. Each pass makes unfinished paths this much plus one times longer.
+# Joins between two checkpoints. With four, the passes reach 5, 25, 125, ... levels.
 HOPS_PER_PASS = 4
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions
-from tallymill.operators.joins import attach
+from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.sources.scratch import checkpoint
 
 POSITION = "position"
@@ -63,4 +63,4 @@ def rank_rows(
         (F.sum("_rows").over(in_order) - F.expr("_rows - 1")).alias(POSITION),
         *(F.sum(name).over(group).alias(name) for name in totals),
     )
-    return attach(rows, ranks, [*within, by])
+    return attach(rows, broadcast_if_small(ranks), [*within, by])

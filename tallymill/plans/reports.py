@@ -168,6 +168,13 @@ def variance_drilldown(top: backlog.Top = "segment", order: backlog.Order = "var
     )
 
 
+BACKLOG_LISTING = Report(
+    "backlog_listing",
+    ("backlog",),
+    lambda _, rows: rows,
+    _by(*backlog.LISTING_ORDER),
+    control="cy_year",
+)
 REGIONAL_BACKLOG = Report(
     "regional_backlog",
     _BACKLOG,
@@ -317,6 +324,7 @@ GROUPS = {
     ),
     "on_request": (
         OPEN_ORDERS_REPORT,
+        BACKLOG_LISTING,
         REGIONAL_SUMMARY,
         REGIONAL_NEW_ORDERS,
         CLASS_MOVEMENT,

@@ -19,9 +19,9 @@ from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import SOURCE, in_source
 
 JOURNAL = [SOURCE, "journal_number"]
-PRODUCT_KEYS = f"""
-    {SOURCE} process product_code product_name product_segment packaging_code prod_pkg_code
-""".split()
+PRODUCT_KEYS = [
+    SOURCE, "process", "product_code", "product_name", "product_segment", "packaging_code", "prod_pkg_code",
+]
 
 _TOTALS = ("kg", "dry_kg", "variance_usd")
 # Each unit cost as a ratio of two sums. Receipts without a cost still count in the weight.
@@ -69,7 +69,7 @@ def production_volume_cost(
     )
     weighed = derive(receipts, kg=stock_kg(lookups), dry_share=dry_share("dry_pct")).selectExpr(
         *PRODUCT_KEYS,
-        *"journal_number year_period variance_usd kg".split(),
+        "journal_number", "year_period", "variance_usd", "kg",
         "kg * dry_share AS dry_kg",
         "kg * average_cost AS at_average",
         "kg * standard_cost AS at_standard",

@@ -28,6 +28,13 @@ _CUSTOMER, _PRODUCT = [SOURCE, "cust_code"], ["product_code"]
 SUMMARY = Outline(["dimension"], ["member"])
 BY_GROUP = Outline([], ["cust_group"], ["segment"], _CUSTOMER, _PRODUCT)
 _BY_GROUP_WITH_REP = Outline([], ["cust_group"], ["segment"], [*_CUSTOMER, "sales_rep"], _PRODUCT)
+# The flat backlog by segment, and within it the largest groups, customers and products first.
+LISTING_ORDER = [
+    *(f"segment = '{CATCH_ALL}'", "segment"),
+    *(f"cust_group = '{CATCH_ALL}'", "-group_total", "cust_group"),
+    *("-customer_total", *_CUSTOMER),
+    *("-cy_year", *_PRODUCT),
+]
 
 Top = Literal["segment", "sales_rep"]
 Order = Literal["variance", "revenue"]
@@ -76,7 +83,7 @@ def backlog_lines(
     )
     return with_masters(totals, customers_by_code, products_by_code).selectExpr(
         *PLANNING_KEYS,
-        *"cust_name cust_group sales_rep product_name".split(),
+        "cust_name", "cust_group", "sales_rep", "product_name",
         "product_segment AS segment",
         "product_division",
         "no_sales",

@@ -33,7 +33,7 @@ def monthly_budget(budget_lines: DataFrame, policy: Policy) -> DataFrame:
         "budget_year",
         "month_num",
         "make_date(budget_year, month_num, 1) AS month_date",
-        *"cust_code product_code cust_uid product_uid budget_qty budget_rev".split(),
+        "cust_code", "product_code", "cust_uid", "product_uid", "budget_qty", "budget_rev",
         "price AS budget_price",
     )
 

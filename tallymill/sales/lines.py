@@ -25,15 +25,15 @@ NEW_ORDER_SPAN = timedelta(hours=24)
 AUDIT_SPAN = timedelta(days=7)
 
 # What describes a line, and what it is worth, whether it is invoiced or still open.
-DESCRIPTION = """
-    source_database division doc_num seq_num order_num order_date year_period
-    cust_code cust_name cust_group sales_rep country_name
-    product_code product_name prod_pkg_code segment product_segment unified_code category
-""".split()
-VALUATION = """
-    currency kg price_per_kg cost_per_kg local_price_per_kg local_cost_per_kg
-    usd_price_per_kg usd_cost_per_kg local_revenue local_cogs revenue cogs_usd profit
-""".split()
+DESCRIPTION = [
+    "source_database", "division", "doc_num", "seq_num", "order_num", "order_date", "year_period",
+    "cust_code", "cust_name", "cust_group", "sales_rep", "country_name", "product_code", "product_name",
+    "prod_pkg_code", "segment", "product_segment", "unified_code", "category",
+]
+VALUATION = [
+    "currency", "kg", "price_per_kg", "cost_per_kg", "local_price_per_kg", "local_cost_per_kg",
+    "usd_price_per_kg", "usd_cost_per_kg", "local_revenue", "local_cogs", "revenue", "cogs_usd", "profit",
+]
 
 
 def weighed_lines(trade_lines: DataFrame, lookups: Lookups) -> DataFrame:
@@ -102,8 +102,8 @@ class SalesScope:
     def order_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the ORDER `headers`, in the customer's country."""
         orders = headers.where("doc_type = 'ORDER'").selectExpr(
-            *f"{SOURCE} doc_num party_key ship_date currency remark".split(),
-            *"created_by created_date created_date_time".split(),
+            SOURCE, "doc_num", "party_key", "ship_date", "currency", "remark",
+            "created_by", "created_date", "created_date_time",
             "doc_num AS order_num",
             "doc_date AS order_date",
         )
@@ -115,8 +115,8 @@ class SalesScope:
             SOURCE, "doc_num AS order_num", "doc_date AS order_date"
         )
         invoices = headers.where("doc_type = 'INVOICE'").selectExpr(
-            *f"{SOURCE} doc_num party_key order_num ref_type year_period".split(),
-            *"currency currency_rate cogs_rate shipto_country".split(),
+            SOURCE, "doc_num", "party_key", "order_num", "ref_type", "year_period",
+            "currency", "currency_rate", "cogs_rate", "shipto_country",
             "doc_date AS invoice_date",
             "cancelled AS invoice_cancelled",
         )
@@ -178,7 +178,7 @@ def invoiced_lines(invoice_lines: DataFrame, lookups: Lookups, policy: Policy) -
             "local_price_per_kg - local_cost_per_kg", "upper(ref_type)", ["CM"]
         ),
     )
-    own = "invoice_date ref_type shipped_kg dry_kg usd_rate local_profit_per_kg".split()
+    own = ["invoice_date", "ref_type", "shipped_kg", "dry_kg", "usd_rate", "local_profit_per_kg"]
     return lines.selectExpr(*DESCRIPTION, *VALUATION, *own)
 
 
@@ -198,9 +198,10 @@ def live_order_lines(
     ).join(pools, in_source("prod_pkg_code", "facility"))
     for name, currency in (("order_rate", "upper(currency)"), ("home_rate", lookups.home_currency())):
         lines = with_latest_rate(lines, lookups, AVERAGE, currency=currency, name=name)
+    fiscal_month = F.when(~one_of(SOURCE, policy.calendar_month_sources), F.expr("fiscal_month"))
     lines = derive(
-        lines,
-        year_period=_fiscal_month("ship_date", lookups.rules("calendar"), policy),
+        _with_fiscal_month(lines, lookups),
+        year_period=F.ifnull(fiscal_month, month_of("ship_date")),
         usd_price_per_kg="try_divide(price_per_kg, order_rate)",
         cost_per_kg=F.when(
             one_of(SOURCE, policy.standard_cost_sources), F.expr("standard_cost * package_factor")
@@ -212,7 +213,7 @@ def live_order_lines(
         local_cost_per_kg="cost_per_kg",
         usd_cost_per_kg="try_divide(cost_per_kg, home_rate)",
     )
-    own = "ship_date order_status created_by created_date created_date_time remark".split()
+    own = ["ship_date", "order_status", "created_by", "created_date", "created_date_time", "remark"]
     return _extend(lines).selectExpr(*DESCRIPTION, *VALUATION, *own)
 
 
@@ -233,7 +234,7 @@ def created_recently(orders: DataFrame, now: datetime) -> DataFrame:
 def order_audit(live_lines: DataFrame, as_of: date) -> DataFrame:
     """Who entered which live order lines in the last seven days."""
     return live_lines.where(f"created_date >= DATE '{as_of - AUDIT_SPAN}'").selectExpr(
-        *f"{SOURCE} created_by created_date cust_name order_num seq_num revenue kg".split()
+        SOURCE, "created_by", "created_date", "cust_name", "order_num", "seq_num", "revenue", "kg"
     )
 
 
@@ -263,14 +264,15 @@ def _segment(rules: Sequence[Row]) -> Column:
     return first_match((holds(rule), rule.label) for rule in sorted(rules, key=rank)).cast("string")
 
 
-def _fiscal_month(day: str, calendar: Sequence[Row], policy: Policy) -> Column:
-    """The earliest fiscal month that holds `day`, else its calendar month."""
-    months = [(month.year_period, month.begin_date, month.end_date) for month in calendar]
-    fiscal = " ".join(
-        f"WHEN {day} BETWEEN DATE '{begin}' AND DATE '{end}' THEN {period}"
-        for period, begin, end in sorted(month for month in months if None not in month)
+def _with_fiscal_month(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the earliest fiscal month that holds the ship date, if any does.
+
+    Spelling the calendar out day by day turns a range join into a hash join.
+    """
+    days = (
+        lookups.entries("calendar", "year_period", "begin_date", "end_date")
+        .where("begin_date <= end_date")
+        .selectExpr("year_period", "explode(sequence(begin_date, end_date)) AS ship_date")
     )
-    if not fiscal:
-        return month_of(day)
-    uses_calendar = ~one_of(SOURCE, policy.calendar_month_sources)
-    return F.ifnull(F.when(uses_calendar, F.expr(f"CASE {fiscal} END")), month_of(day))
+    calendar = days.groupBy("ship_date").agg(F.expr("min(year_period) AS fiscal_month"))
+    return lines.join(lookups.joinable(calendar), "ship_date", "left")

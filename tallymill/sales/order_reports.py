@@ -30,10 +30,10 @@ def order_audit_report(order_audit: DataFrame) -> DataFrame:
 def open_orders_report(sales: DataFrame) -> DataFrame:
     """All open order lines across sources, most urgent first."""
     lines = sales.where("kind = 'ORDER'").withColumnRenamed("invoice_date", "ship_date")
-    details = f"""
-        {SOURCE} order_num order_date ship_date sales_rep cust_code cust_name
-        product_code product_name
-    """.split()
+    details = [
+        SOURCE, "order_num", "order_date", "ship_date", "sales_rep", "cust_code", "cust_name",
+        "product_code", "product_name",
+    ]
     return _listing(lines, [], details, ["revenue", "kg"], "ship_date")
 
 

@@ -11,10 +11,10 @@ from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import SOURCE, in_source
 
-COLUMNS = """
-    source_database cust_id cust_name product_code product_name prod_pkg_code currency
-    from_date to_date sale_um price price_per_kg price_per_kg_usd
-""".split()
+COLUMNS = [
+    "source_database", "cust_id", "cust_name", "product_code", "product_name", "prod_pkg_code", "currency",
+    "from_date", "to_date", "sale_um", "price", "price_per_kg", "price_per_kg_usd",
+]
 
 
 def price_book(

@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.columns import pick
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
@@ -22,60 +21,64 @@ def trade_line_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight and the price per kilogram of every order and invoice line."""
     warehouse = Warehouse.open(spark, data_dir)
     weighed = lines.weighed_lines(warehouse.input("trade_lines"), warehouse.lookups)
-    return pick(weighed, "source_database doc_type doc_num seq_num prod_pkg_code kg price_per_kg")
+    return weighed.select("source_database", "doc_type", "doc_num", "seq_num", "prod_pkg_code", "kg", "price_per_kg")
 
 
 def scoped_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and invoice lines that sales reporting covers, with customer, product and segment."""
     warehouse = Warehouse.open(spark, data_dir)
     scope, headers = warehouse.sales_scope, warehouse.input("doc_headers")
-    columns = """
-        source_database doc_type doc_num seq_num order_num order_date cust_code cust_name cust_group
-        sales_rep product_code product_name prod_pkg_code country_name division segment"""
-    return pick(scope.invoice_lines(headers), columns).union(pick(scope.order_lines(headers), columns))
+    columns = [
+        "source_database", "doc_type", "doc_num", "seq_num", "order_num", "order_date", "cust_code",
+        "cust_name", "cust_group", "sales_rep", "product_code", "product_name", "prod_pkg_code",
+        "country_name", "division", "segment",
+    ]
+    return scope.invoice_lines(headers).select(columns).union(scope.order_lines(headers).select(columns))
 
 
 def invoiced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice line's weight, revenue, cost and profit, in local currency and in dollars."""
-    columns = """
-        source_database doc_num seq_num order_num year_period invoice_date cust_code product_code
-        segment currency shipped_kg kg dry_kg price_per_kg cost_per_kg usd_rate revenue cogs_usd
-        profit local_revenue local_cogs local_profit_per_kg"""
-    return pick(Warehouse.open(spark, data_dir).invoiced_lines, columns)
+    return Warehouse.open(spark, data_dir).invoiced_lines.select(
+        "source_database", "doc_num", "seq_num", "order_num", "year_period", "invoice_date", "cust_code",
+        "product_code", "segment", "currency", "shipped_kg", "kg", "dry_kg", "price_per_kg", "cost_per_kg",
+        "usd_rate", "revenue", "cogs_usd", "profit", "local_revenue", "local_cogs", "local_profit_per_kg",
+    )
 
 
 def open_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open order lines at the latest rates and warehouse costs, in the month they are to ship."""
-    columns = """
-        source_database order_num seq_num order_date ship_date year_period cust_code product_code
-        segment currency kg price_per_kg cost_per_kg revenue cogs_usd profit local_revenue local_cogs"""
-    return pick(Warehouse.open(spark, data_dir).open_order_lines, columns)
+    return Warehouse.open(spark, data_dir).open_order_lines.select(
+        "source_database", "order_num", "seq_num", "order_date", "ship_date", "year_period", "cust_code",
+        "product_code", "segment", "currency", "kg", "price_per_kg", "cost_per_kg", "revenue", "cogs_usd",
+        "profit", "local_revenue", "local_cogs",
+    )
 
 
 def sales_and_orders(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The central sales fact: invoiced and open lines with segments, product mapping and teams."""
-    columns = """
-        kind source_database doc_num seq_num order_num year_period order_date invoice_date period_date
-        cust_code cust_name cust_group sales_rep product_code product_name prod_pkg_code
-        reporting_segment product_segment unified_code category category_type team focus currency
-        shipped_kg kg revenue cogs_usd profit"""
-    return pick(Warehouse.open(spark, data_dir, now).sales_and_orders, columns)
+    return Warehouse.open(spark, data_dir, now).sales_and_orders.select(
+        "kind", "source_database", "doc_num", "seq_num", "order_num", "year_period", "order_date",
+        "invoice_date", "period_date", "cust_code", "cust_name", "cust_group", "sales_rep", "product_code",
+        "product_name", "prod_pkg_code", "reporting_segment", "product_segment", "unified_code", "category",
+        "category_type", "team", "focus", "currency", "shipped_kg", "kg", "revenue", "cogs_usd", "profit",
+    )
 
 
 def constant_currency(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Sales and orders at last year's rates and at budget rates, with undelivered invoices flagged."""
-    columns = """
-        kind source_database doc_num seq_num year_period currency revenue cogs_usd current_rate
-        prior_rate budget_rate revenue_prior cogs_prior revenue_budget cogs_budget is_delivered"""
-    return pick(Warehouse.open(spark, data_dir, now).constant_currency, columns)
+    return Warehouse.open(spark, data_dir, now).constant_currency.select(
+        "kind", "source_database", "doc_num", "seq_num", "year_period", "currency", "revenue", "cogs_usd",
+        "current_rate", "prior_rate", "budget_rate", "revenue_prior", "cogs_prior", "revenue_budget",
+        "cogs_budget", "is_delivered",
+    )
 
 
 def new_orders(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The open lines of orders created in the last 24 hours."""
-    columns = """
-        source_database order_num seq_num created_ts remark sales_rep cust_code cust_name
-        product_code product_name order_date ship_date revenue kg"""
-    return pick(Warehouse.open(spark, data_dir, now).new_orders, columns)
+    return Warehouse.open(spark, data_dir, now).new_orders.select(
+        "source_database", "order_num", "seq_num", "created_ts", "remark", "sales_rep", "cust_code",
+        "cust_name", "product_code", "product_name", "order_date", "ship_date", "revenue", "kg",
+    )
 
 
 def order_audit(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

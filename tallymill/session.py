@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method above this size, which joins of wide rows can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A build generates far more than the default 100 classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the planning of wide marts.

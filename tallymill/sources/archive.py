@@ -22,7 +22,7 @@ from tallymill.sources.literals import literal_frame
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import InputTables
 
-PART_BYTES = 128 * 1024 * 1024
+MIN_PART_BYTES, MAX_PART_BYTES = 1024 * 1024, 128 * 1024 * 1024
 _CONCURRENT_MOVES = 16
 
 
@@ -55,16 +55,17 @@ class LandingArchive(Landing):
         layout = first_match((one_of("file_path", paths), n) for n, paths in enumerate(layouts.values()))
         records = (
             self._records.where(one_of("file_path", (export.path for export in exports)))
-            .where("record_text IS NOT NULL")
+            .where("record_text != ''")
             .select(F.col("file_path").alias(FILE_PATH), layout.alias("_layout"), fields)
         )
         names = dict.fromkeys(name for columns in layouts for name in columns)
         return records.select(*(_field(name, list(layouts)) for name in names), FILE_PATH)
 
-    def restore(self, location: str, part_bytes: int = PART_BYTES) -> LandingFolder:
+    def restore(self, location: str, part_bytes: int | None = None) -> LandingFolder:
         """Write the archived files back into a new landing folder, to replay a load from them.
 
-        A file above `part_bytes` becomes a folder of parts, so that no task holds all of it.
+        A file above `part_bytes` becomes a folder of parts, so that no task holds all of it. By
+        default parts are sized as Spark sizes the splits of a file, to give every core a share.
         """
         folder = Folder(self.spark, location)
         if folder.children():
@@ -72,26 +73,13 @@ class LandingArchive(Landing):
         if escaping := [path for path in self._listing if ".." in path.split("/")]:
             raise LoadRefused(f"Archived paths lead out of the landing folder: {escaping}")
         files = [entry for path, entry in self._listing.items() if not path.endswith("/")]
+        if part_bytes is None:
+            per_core = sum(file.size or 0 for file in files) // self.spark.sparkContext.defaultParallelism
+            part_bytes = min(max(per_core, MIN_PART_BYTES), MAX_PART_BYTES)
         part_counts = [max(1, math.ceil((file.size or 0) / part_bytes)) for file in files]
         written = f"_restored-{uuid.uuid4().hex}"
         self._write_parts(files, part_counts, folder.locate(written))
-
-        parts = defaultdict(list)
-        for name, is_folder in folder.children(written).items():
-            if is_folder:
-                parts[int(name.removeprefix("part=").partition("-")[0])].append(f"{written}/{name}")
-
-        def place(file_id: int) -> None:
-            path, sources = files[file_id].file_path, parts[file_id]
-            if not sources:
-                folder.make_empty_file(path)
-            for number, source in enumerate(sources):
-                (text_file,) = folder.data_files(source)
-                target = path if len(sources) == 1 else f"{path}/part-{number:05}.csv"
-                folder.move(f"{source}/{text_file}", target)
-
-        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(place, range(len(files))))
+        _move_parts_into_place(folder, written, [file.file_path for file in files])
         for path in self._listing:
             if path.endswith("/"):
                 folder.make_folder(path)
@@ -125,6 +113,7 @@ class LandingArchive(Landing):
     @cached_property
     def _listing(self) -> dict[str, Row]:
         """What listing a folder would tell: one entry per file, with its header and size."""
+        # Picking a text takes a sort, so the records are first reduced to their distinct headers.
         files = self._records.groupBy("file_path", "header_text").agg(
             *expressions("min(record_id) AS first_id", "sum(octet_length(record_text) + 1) AS size")
         )
@@ -157,6 +146,26 @@ def restore_archive(spark: SparkSession, data_dir: str, *folders: str) -> Landin
     return open_archive(spark, data_dir).only(*folders).restore(scratch_folder(spark, "landing"))
 
 
+def _move_parts_into_place(folder: Folder, written: str, paths: list[str]) -> None:
+    """Give what `_write_parts` left in `written` the paths of the archived files."""
+    parts = defaultdict(list)
+    for name, is_folder in folder.children(written).items():
+        if is_folder:
+            file_id = int(name.removeprefix("part=").partition("-")[0])
+            parts[paths[file_id]].append(f"{written}/{name}")
+
+    def place(path: str) -> None:
+        sources = parts.get(path, [])
+        if not sources:
+            folder.make_empty_file(path)
+        for number, source in enumerate(sources):
+            (text_file,) = folder.data_files(source)
+            folder.move(f"{source}/{text_file}", path if len(sources) == 1 else f"{path}/part-{number:05}.csv")
+
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(place, paths))
+
+
 def _field(name: str, layouts: list[tuple[str, ...]]) -> Column:
     """Column `name`, from the position that it has in each record's layout."""
     positions = " ".join(

@@ -17,7 +17,6 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 RULE_LISTS = (
     "source",
     "unit",
-    "calendar",
     "sales_division",
     "sales_class",
     "segment_rule",

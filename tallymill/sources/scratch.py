@@ -11,16 +11,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may fall back on local disk."""
+    """The session's checkpoint folder. Only a local session may fall back on local disk."""
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tallymill-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            folder = tempfile.mkdtemp(prefix="tallymill-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

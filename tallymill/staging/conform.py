@@ -152,10 +152,10 @@ ERP_LISTS: Kinds = {
     ),
 }
 
-DERIVED_TABLES = """
-    doc_headers trade_lines journal_lines parties products stock_records lookups
-    cube_facts hierarchy_edges
-""".split()
+DERIVED_TABLES = [
+    "doc_headers", "trade_lines", "journal_lines", "parties", "products", "stock_records", "lookups",
+    "cube_facts", "hierarchy_edges",
+]
 
 
 class ConformedTables:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tallymill.functions.parsing import HR_DATE, HR_TIME, parse_date
 from tallymill.staging.spec import UNTOUCHED, TableSpec, decimal
 
-_TEXTS = """
-    employee_id first_name last_name business_unit_name company_name legal_entity_country
-    department_name cost_center_code job_level job_title employment_type supervisor_name
-""".split()
+_TEXTS = [
+    "employee_id", "first_name", "last_name", "business_unit_name", "company_name", "legal_entity_country",
+    "department_name", "cost_center_code", "job_level", "job_title", "employment_type", "supervisor_name",
+]
 
 EMPLOYEES = TableSpec(
     {

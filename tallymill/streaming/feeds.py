@@ -35,6 +35,7 @@ def follow_new_orders(
     """Add arriving order headers to the feed, valued against the warehouse's lines and masters.
 
     Each batch is joined as a batch query, where Spark can adapt the joins to its size and skew.
+    The 24 hours end at the warehouse's `now`, so a feed is started anew with each refresh.
     """
 
     def orders(batch: DataFrame) -> DataFrame:

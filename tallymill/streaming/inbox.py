@@ -1,6 +1,7 @@
 """Folders in which rows of an input table arrive as Parquet files."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.sources.files import Folder
 from tallymill.sources.tables import SCHEMAS
 
+_HISTORY = "history"
+
 
 def read_inbox(spark: SparkSession, table: str, location: str, files_per_batch: int) -> DataFrame:
     """The rows that arrive below `location`, as a stream with the declared schema of `table`."""
@@ -16,15 +19,16 @@ def read_inbox(spark: SparkSession, table: str, location: str, files_per_batch:
 
 
 def backfill(rows: DataFrame, table: str, location: str, batches: int) -> DataFrame:
-    """Stream a table's history in several batches, through an inbox at `location`.
+    """Put a table's history into the inbox at `location`, and stream it in about `batches` batches.
 
-    An inbox that was already filled is left as it is, so that a restarted stream finds the files
+    The history appears all at once and only once, so that a restarted stream finds the very files
     that its checkpoint names.
     """
-    spark = rows.sparkSession
-    inbox = Folder(spark, location)
-    if not inbox.exists("_SUCCESS"):
+    inbox = Folder(rows.sparkSession, location)
+    if not inbox.exists(_HISTORY):
+        unfinished = f"_{_HISTORY}-{uuid.uuid4().hex}"
         spread = rows.withColumn("arrival", F.expr(f"pmod(xxhash64(*), {batches})"))
-        spread.write.mode("overwrite").partitionBy("arrival").parquet(location)
-    files = sum(len(inbox.data_files(f"arrival={n}")) for n in range(batches))
-    return read_inbox(spark, table, location, max(1, math.ceil(files / batches)))
+        spread.write.partitionBy("arrival").parquet(inbox.locate(unfinished))
+        inbox.move(unfinished, _HISTORY)
+    files = sum(len(inbox.data_files(f"{_HISTORY}/arrival={n}")) for n in range(batches))
+    return read_inbox(rows.sparkSession, table, location, max(1, math.ceil(files / batches)))

@@ -25,11 +25,12 @@ LABELS = {
 _PERSON = ["concat(first_name, ' ', last_name) AS full_name", "termination_date IS NULL AS is_active"]
 _NEWEST = ["date_in_job", "employment_id"]
 
-DIMENSION_COLUMNS = """
-    employee_source employee_id full_name is_active job_title employment_type company_name
-    business_unit_name department_name location_name legal_entity_country pay_group job_level
-    hire_date termination_date compensation_amount compensation_currency
-""".split()
+DIMENSION_COLUMNS = [
+    "employee_source", "employee_id", "full_name", "is_active", "job_title", "employment_type",
+    "company_name", "business_unit_name", "department_name", "location_name", "legal_entity_country",
+    "pay_group", "job_level", "hire_date", "termination_date", "compensation_amount",
+    "compensation_currency",
+]
 
 
 def live_records(employments: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def domestic_employees(
         "decode(time_code, 'F', 'Full Time', 'P', 'Part Time', 'Unknown') AS employment_type",
         "pay_group",
         *LABELS,
-        *"supervisor_id hire_date date_in_job termination_date".split(),
+        "supervisor_id", "hire_date", "date_in_job", "termination_date",
     )
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tallymill.plans.warehouse import TABLES, Warehouse
+from tallymill.functions.columns import derive
+from tallymill.plans.warehouse import REPORTING_TIME, TABLES, Warehouse
+from tallymill.sources.tables import InputTables, OverlaidTables
 from tests.comparison import plan_of
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -68,3 +70,34 @@ def test_production_drops_other_accounts_before_any_shuffle(warehouse, name, lis
 def test_order_audit_reads_only_the_weeks_headers(warehouse):
     scan = scan_of(plan_of(warehouse.order_audit), "doc_headers")
     assert "GreaterThanOrEqual(created_date,2026-08-07)" in scan
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("invoiced_lines", "doc_headers", "party_key"),
+        ("invoiced_lines", "trade_lines", "product_key"),
+        ("general_ledger", "journal_lines", "journal_number"),
+        ("inventory_valuation", "stock_records", "supplier_code"),
+    ],
+)
+def test_a_hot_key_is_split_over_several_tasks(spark, data_root, configure, name, table, key):
+    # Spark's size thresholds, scaled down to the size of the sample data.
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    inputs = InputTables(spark, f"{data_root}/sf0.1")
+    rows = inputs.read(table).where("source_database = 'US'")
+    commonest = rows.groupBy(key).count().dropna().orderBy("count", key, ascending=False).first()[key]
+    hot = derive(rows, **{key: f"IF(pmod(hash(*), 3) = 0, {commonest!r}, {key})"}).repartition(8)
+    result = Warehouse(OverlaidTables({table: hot}, inputs), inputs, REPORTING_TIME).table(name)
+    assert result.collect()
+    assert re.search(rf"SortMergeJoin\(skew=true\) \[(coalesce\()?{key}#", plan_of(result))

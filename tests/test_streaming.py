@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.sources.literals import literal_frame
+from tallymill.sql_definitions import definition
 from tallymill.streaming import feeds, live_table
 from tallymill.streaming.inbox import read_inbox
+from tallymill.streaming.queries import stream_new_orders
 from tests.building import assert_rows, table, warehouse_of
+from tests.comparison import assert_matches_sql
 from tests.test_finance import EDGES, fact
 
 
@@ -73,3 +76,12 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path):
     for batch_id in (0, 1, 1, 2):
         live.apply(literal_frame(spark, [(batch_id, "a")], "n int, part string"), batch_id, lambda a, b: a.union(b))
     assert_rows(live.read(), "n", [(0,), (1,), (2,)])
+
+
+def test_a_backfill_run_again_adds_nothing(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    abandoned = tmp_path / "live/new_orders/inbox/_history-of-a-stopped-run"
+    spark.read.parquet(f"{data}/doc_headers.parquet").write.parquet(str(abandoned / "arrival=0"))
+    for _ in range(2):
+        feed = stream_new_orders(spark, data, target=str(tmp_path))
+        assert assert_matches_sql(feed, definition("stream_new_orders"), data) > 0
