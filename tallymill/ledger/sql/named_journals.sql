@@ -1,23 +1,21 @@
 -- Journal headers with their period and the counterparty in their remark.
+WITH phrases (name_order, kind_order, phrase, kind, pattern) AS (
+    -- The kinds of remark that the ERP writes, and the pattern that finds the name in each.
+    VALUES
+        (1, 2, 'Supplier ', 'Supplier', 'Supplier\s+(.+)$'),
+        (2, 1, 'Customer:', 'Customer', 'Customer:\s*(.+?),'),
+        (3, 1, 'Cust Name ', 'Customer', 'Cust Name\s+(.+?),\s*Cust ID'),
+        (4, 3, 'Payment Dt', 'Vendor', ',\s*([^,]+),\s*Payment Dt'),
+        (5, 3, 'Voucher #', 'Vendor', '\d{2}/\d{2}/\d{4},\s*(.+?),\s*Reference\s+#')
+),
+journals AS (FROM doc_headers WHERE doc_type = 'JOURNAL'),
+recognised AS (
+    SELECT remark, arg_min(pattern, name_order) AS pattern, arg_min(kind, kind_order) AS kind
+    FROM journals JOIN phrases ON contains(upper(remark), upper(phrase))
+    GROUP BY remark
+)
 SELECT
     source_database, origin, journal_number, year_period,
-    trim(
-        CASE
-            WHEN remark ILIKE '%Supplier %' THEN regexp_extract(remark, 'Supplier\s+(.+)$', 1)
-            WHEN remark ILIKE '%Customer:%' THEN regexp_extract(remark, 'Customer:\s*(.+?),', 1)
-            WHEN remark ILIKE '%Cust Name %'
-                THEN regexp_extract(remark, 'Cust Name\s+(.+?),\s*Cust ID', 1)
-            WHEN remark ILIKE '%Payment Dt%'
-                THEN regexp_extract(remark, ',\s*([^,]+),\s*Payment Dt', 1)
-            WHEN remark ILIKE '%Voucher #%'
-                THEN regexp_extract(remark, '\d{2}/\d{2}/\d{4},\s*(.+?),\s*Reference\s+#', 1)
-        END,
-        ' '
-    ) AS counterparty,
-    CASE
-        WHEN remark ILIKE '%Customer:%' OR remark ILIKE '%Cust Name %' THEN 'Customer'
-        WHEN remark ILIKE '%Supplier %' THEN 'Supplier'
-        WHEN remark ILIKE '%Voucher #%' OR remark ILIKE '%Payment Dt%' THEN 'Vendor'
-    END AS counterparty_type
-FROM doc_headers
-WHERE doc_type = 'JOURNAL'
+    trim(regexp_extract(remark, pattern, 1), ' ') AS counterparty,
+    kind AS counterparty_type
+FROM journals LEFT JOIN recognised USING (remark)

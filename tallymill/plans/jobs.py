@@ -22,6 +22,7 @@ from tallymill.sources.reports import SHEET
 from tallymill.sources.tables import OverlaidTables, Tables
 from tallymill.staging import erp as erp_staging
 from tallymill.staging.conform import DERIVED_TABLES, ConformedTables
+from tallymill.staging.spec import TableSpec
 from tallymill.staging.tables import ERP_TABLES, STAGED, staged
 
 
@@ -44,13 +45,21 @@ def build_staging(landing: Landing, target: Target, policy: Policy) -> DataFrame
 
 
 def stage_erp_tables(tables: Sequence[str], raw: Tables, target: Target) -> DataFrame:
-    """Store raw ERP tables with every one of their columns typed. Returns each column's nulls."""
+    """Store raw ERP tables with every one of their columns typed.
+
+    Returns each column's nulls and, as `rejected_count`, how many of them held text that did not
+    fit the type. A column with nothing but rejects needs an entry in its table's specification.
+    """
     store = target.area("staging")
-    names = [table.lower() for table in tables]
-    typed = for_each(
-        target.spark, names, lambda name: store.replace(name, erp_staging.stage(name, raw.read(name)))
+    texts = {table.lower(): raw.read(table.lower()) for table in tables}
+    typed = for_each(target.spark, texts, lambda name: store.replace(name, erp_staging.stage(name, texts[name])))
+    blanks = null_counts({name: TableSpec().apply(rows) for name, rows in texts.items()})
+    keys = ["table_name", "column_name"]
+    return (
+        null_counts(typed)
+        .join(blanks.selectExpr(*keys, "null_count AS blanks"), keys, "left")
+        .selectExpr("* EXCEPT (blanks)", "null_count - ifnull(blanks, row_count) AS rejected_count")
     )
-    return null_counts(typed)
 
 
 def merge_cube_periods(landing: Landing, target: Target) -> DataFrame:

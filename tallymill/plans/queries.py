@@ -26,7 +26,7 @@ def staging_build(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def stage_all_erp_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type every column of every ERP table that has landed, and count each column's nulls."""
+    """Type every column of every ERP table that has landed, and count nulls and rejects."""
     landing = open_archive(spark, data_dir).only(erp.FOLDER)
     tables = erp.landed_tables(landing)
     return jobs.stage_erp_tables(tables, LandedTables(landing), Target(spark, target))

@@ -105,6 +105,17 @@ class InputTables:
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._location}/{name}.parquet")
 
 
+class CatalogTables:
+    """Input or raw tables in a schema of Spark's catalog, such as one that replication fills."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark = spark
+        self._schema = schema
+
+    def read(self, name: str) -> DataFrame:
+        return self._spark.table(f"{self._schema}.{name}")
+
+
 class OverlaidTables:
     """The given tables, and those of `others` for any other name."""
 

@@ -44,7 +44,7 @@ def _conventions(time: Parser, flag: Parser) -> dict[str, Parser]:
     """The ERP's naming conventions; the first pattern that fits a column decides."""
     return {
         **dict.fromkeys((SOURCE, *LINEAGE), UNTOUCHED),
-        **_all(TEXT, "*cv *_um *_by *_id *_code *_type *_ptr *_currency *remark"),
+        **_all(TEXT, "*cv *_um unit_of_* *_by *_id *_code *_type *_ptr *_currency *remark"),
         **_all(time, "*_date_time"),
         **_all(DATE, "*_date *_date_? date_*"),
         **_all(flag, "active approved cancelled closed on_hold posted_to_* *_attached *_controlled"),

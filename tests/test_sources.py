@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.sources import lookups as lookups_module
 from tallymill.sources.archive import LandingArchive
 from tallymill.sources.landing import Export, LoadRefused
@@ -16,6 +17,7 @@ from tallymill.sources.lookups import Lookups
 from tallymill.sources.reports import ReportFolder
 from tallymill.sources.scratch import shared_folder
 from tallymill.sources.store import TableStore
+from tallymill.sources.tables import CatalogTables
 from tests.building import BASIC_LOOKUPS, assert_rows, table
 from tests.comparison import assert_same_rows, plan_of
 
@@ -142,6 +144,12 @@ def test_lookups_are_broadcast_only_while_stored_small(spark, tmp_path, configur
     assert "Broadcast" not in plan()
 
 
+def test_a_warehouse_can_read_from_the_catalog(spark):
+    table(spark, "budget_lines", [{"budget_year": 2026}]).createOrReplaceGlobalTempView("budget_lines")
+    tables = CatalogTables(spark, "global_temp")
+    assert Warehouse(tables, tables, REPORTING_TIME).monthly_budget.count() == 12
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,6 +42,17 @@ def test_unlisted_columns_are_typed_by_their_names(spark):
     assert staged.first().asDict() == {name: value for name, (_, value) in cases.items()}
 
 
+def test_the_audit_tells_rejected_values_from_blank_ones(spark, tmp_path):
+    export = {"erp/US/AROPEN/2026/08/14/08/AROPEN.csv": "Ref-Num|Amount\na|1\nb| \nc|1,5\n"}
+    landed = LandedTables(land(spark, tmp_path, export))
+    audit = jobs.stage_erp_tables(["AROPEN"], landed, Target(spark, str(tmp_path / "warehouse")))
+    assert_rows(
+        audit.where("null_count > 0"),
+        "column_name row_count null_count rejected_count",
+        [("amount", 3, 2, 1), ("open_amt", 3, 3, 0)],
+    )
+
+
 def test_tables_differ_in_their_times_and_flags(spark):
     row = raw(spark, active="y", created_date_time="2026070108:00:00")
     assert_rows(erp.stage("ORDER_TRL", row), "active created_date_time", [(True, datetime(2026, 7, 1, 8))])
