@@ -27,7 +27,8 @@ def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masters_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned customer or product per code, so that a lookup by code never multiplies rows."""
-    return dimensions.masters_by_code(*Warehouse.open(spark, data_dir).by_code)
+    warehouse = Warehouse.open(spark, data_dir)
+    return dimensions.masters_by_code(warehouse.customers_by_code, warehouse.products_by_code)
 
 
 def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Picking one row per key, or one load of a table.
 
-The picks are aggregates, so each task reduces its share of a hot key to one row before the shuffle.
+Spark plans a filter on the first row of a window as a limit per key that each task applies before
+the shuffle. A hot key therefore reaches its window as at most one row per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column
@@ -13,14 +14,12 @@ from tallymill.functions.columns import ColumnLike, as_column
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Each key's row with the smallest `order` values, nulls last."""
-    columns = [as_column(value) for value in order]
-    nulls_last = [part for column in columns for part in (F.isnull(column), column)]
-    return _unpack(rows, keys, F.min_by(_others(rows, keys), F.struct(*nulls_last)))
+    return _top_row(rows, keys, [as_column(value).asc_nulls_last() for value in order])
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Each key's row with the greatest `order` values, nulls last."""
-    return _unpack(rows, keys, F.max_by(_others(rows, keys), F.struct(*map(as_column, order))))
+    return _top_row(rows, keys, [as_column(value).desc_nulls_last() for value in order])
 
 
 def latest_load(rows: DataFrame, loaded_at: str) -> DataFrame:
@@ -28,10 +27,7 @@ def latest_load(rows: DataFrame, loaded_at: str) -> DataFrame:
     return rows.where(F.col(loaded_at) == rows.agg(F.max(loaded_at)).scalar())
 
 
-def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
-
-
-def _unpack(rows: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
-    """Such an aggregate sorts its input, which is fastest with the most specific key first."""
-    return rows.groupBy(*reversed(keys)).agg(pick.alias("_pick")).selectExpr(*keys, "_pick.*")
+def _top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """`keys` run from general to specific, and are sorted the other way, which is faster."""
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -72,6 +72,9 @@ class WarehouseBuild(Warehouse):
         """Store these tables and all they read, independent ones side by side."""
         return for_each(self._target.spark, names, self.table)
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        return list(self.build(names).values())
+
     def provide(self, table: Table) -> DataFrame:
         with self._locks[table.name]:
             if table.name in self._failures:

@@ -72,6 +72,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.provide(TABLES[name])
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables at once, which lets a build store them side by side."""
+        return [self.table(name) for name in names]
+
     def provide(self, table: Table) -> DataFrame:
         """What reading a table's attribute gives."""
         if table.name not in self._provided:
@@ -102,13 +106,13 @@ class Warehouse:
     def product_master(self) -> DataFrame:
         return masters.product_master(self.input("products"), self.policy)
 
-    @cached_property
-    def by_code(self) -> tuple[DataFrame, DataFrame]:
-        """Customers and products with one row per code."""
-        return (
-            masters.customers_by_code(self.customer_master),
-            masters.products_by_code(self.product_master),
-        )
+    @step("masters")
+    def customers_by_code(self) -> DataFrame:
+        return masters.customers_by_code(self.customer_master)
+
+    @step("masters")
+    def products_by_code(self) -> DataFrame:
+        return masters.products_by_code(self.product_master)
 
     # Sales
 
@@ -138,7 +142,8 @@ class Warehouse:
 
     @mart("sales")
     def sales_and_orders(self) -> DataFrame:
-        return facts.sales_and_orders(self.invoiced_lines, self.open_order_lines, self.lookups, self.as_of)
+        invoiced, on_order = self.tables("invoiced_lines", "open_order_lines")
+        return facts.sales_and_orders(invoiced, on_order, self.lookups, self.as_of)
 
     @mart("sales")
     def constant_currency(self) -> DataFrame:
@@ -150,7 +155,8 @@ class Warehouse:
 
     @step("sales")
     def backlog_lines(self) -> DataFrame:
-        return backlog.backlog_lines(self.sales_and_orders, self.monthly_budget, *self.by_code, self.as_of)
+        reads = self.tables("sales_and_orders", "monthly_budget", "customers_by_code", "products_by_code")
+        return backlog.backlog_lines(*reads, self.as_of)
 
     @mart("sales")
     def backlog(self) -> DataFrame:

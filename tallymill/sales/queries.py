@@ -117,8 +117,8 @@ def monthly_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_orphans(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """This year's budget revenue that matches no customer or no product."""
-    warehouse = Warehouse.open(spark, data_dir, now)
-    return budget.budget_orphans(warehouse.monthly_budget, *warehouse.by_code, warehouse.as_of)
+    reads = Warehouse.open(spark, data_dir).tables("monthly_budget", "customers_by_code", "products_by_code")
+    return budget.budget_orphans(*reads, now.date())
 
 
 def backlog(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

@@ -74,6 +74,8 @@ class LiveTable:
             if not self._folder.exists(mark):
                 stored = self.read().where(F.col(self._partition).isin(touched))
                 merged = merge(stored, changes).selectExpr(*self._schema.names)
+                # Rebalanced, a partition gets few files and a large one still gets several tasks.
+                merged = merged.hint("rebalance", self._partition)
                 merged.write.mode("overwrite").parquet(self._folder.locate("pending"))
                 self._folder.make_empty_file(mark)
             overwrite_partitions(self._read("pending"), self._folder.locate("rows"), self._partition)

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -80,6 +81,11 @@ def test_picks_take_whole_rows_with_nulls_last(spark):
     assert_rows(latest_per_key(frame, ["k"], ["n", "t"]), "k n t", [("a", 2, None), (None, None, "y")])
 
 
+def test_picks_are_made_before_the_shuffle(skewed):
+    plan = plan_of(first_per_key(skewed, ["g"], ["v"]))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
+
+
 def test_latest_load_keeps_all_its_rows(spark):
     loads = literal_frame(spark, [(1, "old"), (2, "new"), (2, "new")], "load int, v string")
     assert_rows(latest_load(loads, "load"), "v", [("new",), ("new",)])

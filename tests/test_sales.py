@@ -2,7 +2,6 @@ from datetime import date, datetime
 
 import pytest
 
-from tallymill.masters.dimensions import masters_by_code
 from tallymill.sales import backlog, lines, scorecards, volume
 from tallymill.sources.literals import literal_frame
 from tests.building import assert_rows, entry, warehouse_of
@@ -202,8 +201,8 @@ def test_a_code_keeps_one_whole_master_row(spark):
         | {"party_name": name, "group_id": group, "sales_rep": rep}
         for name, group, rep in rows
     ]
-    masters = masters_by_code(*warehouse_of(spark, parties=parties).by_code).where("code = 'C1'")
-    assert_rows(masters, "source_database name grouping_1 grouping_2", [("US", "Alpha", "Z", "NEW BUSINESS")])
+    masters = warehouse_of(spark, parties=parties).customers_by_code.where("cust_code = 'C1'")
+    assert_rows(masters, "source_database cust_name cust_group sales_rep", [("US", "Alpha", "Z", "NEW BUSINESS")])
 
 
 def test_trailing_spans_from_a_leap_day():
