@@ -15,10 +15,13 @@ from tallymill.operators.profile import row_counts
 from tallymill.plans import jobs
 from tallymill.plans.reports import GROUPS
 from tallymill.plans.storage import RawTables, Target
+from tallymill.plans.warehouse import Warehouse
 from tallymill.policy import Policy
 from tallymill.session import session_builder
 from tallymill.sources.landing import LandingFolder
 from tallymill.sources.tables import InputTables
+from tallymill.streaming import feeds
+from tallymill.streaming.inbox import read_inbox
 
 SOURCE_TIME_ZONE = "America/New_York"
 PREVIEW_ROWS = 200
@@ -26,6 +29,10 @@ PREVIEW_ROWS = 200
 _ARGUMENTS = {
     "group": {"choices": list(GROUPS), "help": "the report group"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "the named query"},
+    "live_table": {"choices": list(feeds.FOLLOWED_TABLES), "help": "the table to keep current"},
+    "--inbox": {"required": True, "help": "the folder in which new rows arrive as Parquet files"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "how many files a batch takes in at most"},
+    "--every": {"help": "keep running, with a batch per interval such as '1 minute' (default: stop when current)"},
     "--landing": {"required": True, "help": "the folder that holds erp/, cube/, hr/ and lists/"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--target": {"required": True, "help": "the folder of the warehouse"},
@@ -53,6 +60,7 @@ _COMMANDS = {
     "build": ("Build every mart from the input and raw tables", "--data --target --now --conform"),
     "refresh": ("Load, build and report", "group --landing --data --target --now --format --conform"),
     "report": ("Write a group's reports from the stored marts", "group --target --now --format"),
+    "follow": ("Keep a live table current", "live_table --inbox --data --target --now --every --files-per-batch"),
     "query": ("Run a named query", "name --data --now --output"),
 }
 
@@ -108,6 +116,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             )
         case "report":
             return jobs.rerun_reports(GROUPS[args.group], target, now, policy, args.format)
+        case "follow":
+            name = args.live_table
+            arriving = read_inbox(spark, feeds.FOLLOWED_TABLES[name], args.inbox, args.files_per_batch)
+            table, stream = feeds.follow(name, arriving, Warehouse(inputs, raw, now, policy), target, args.every)
+            stream.awaitTermination()
+            return row_counts({name: table.read()}, "table_name")
     raise ValueError(f"Unknown command {args.command}")
 
 

@@ -11,6 +11,8 @@ from tallymill.sources.store import overwrite_partitions
 from tallymill.sources.tables import SCHEMAS
 
 PERIOD = "time_period"
+# A prefixed copy of the period. As a folder name, a blank period would be read back as null.
+_PARTITION = "period_folder"
 
 
 class CubeFactTable:
@@ -24,7 +26,7 @@ class CubeFactTable:
     def read(self) -> DataFrame:
         """The stored facts; none before the first period is stored."""
         Folder(self._spark, self._location).make_folder("")
-        return self._spark.read.schema(self._schema).parquet(self._location)
+        return self._spark.read.schema(self._schema).parquet(self._location).drop(_PARTITION)
 
     def replace_periods(self, facts: DataFrame) -> None:
         """Replace or add the periods that `facts` has. The files of other periods are not touched.
@@ -32,8 +34,8 @@ class CubeFactTable:
         Nothing changes until every fact is computed, so a malformed export changes nothing.
         Rebalancing gives each period few files while still splitting a large one.
         """
-        rows = facts.selectExpr(*self._schema.names).hint("rebalance", PERIOD)
-        overwrite_partitions(rows, self._location, PERIOD)
+        rows = facts.selectExpr(*self._schema.names, f"concat('p', {PERIOD}) AS {_PARTITION}")
+        overwrite_partitions(rows.hint("rebalance", _PARTITION), self._location, _PARTITION)
 
     def merge(self, staged_facts: DataFrame) -> DataFrame:
         """Take in staged period files; return what the table then holds and what befell each period."""

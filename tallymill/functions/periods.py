@@ -28,14 +28,14 @@ def whole_year(year: int) -> tuple[int, int]:
 def calendar_windows(as_of: date, prefix: str, years_back: int = 0) -> PeriodWindows:
     """The month, year to date, quarter, next month and year around `as_of`.
 
-    Year to date runs through the whole current month. December's next month is in the next year.
+    Year to date is all of the year through the current month. December's next month is in the next year.
     """
     month = date(as_of.year - years_back, as_of.month, 1)
     current, following = period_at(month), period_at(month, 1)
     quarter_start = current - (month.month - 1) % 3
     return {
         f"{prefix}_month": (current, current),
-        f"{prefix}_ytd": (month.year * 100 + 1, current),
+        f"{prefix}_ytd": (month.year * 100, current),
         f"{prefix}_qtr": (quarter_start, quarter_start + 2),
         f"{prefix}_next": (following, following),
         f"{prefix}_year": whole_year(month.year),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, pinned
-from tallymill.functions.periods import calendar_windows
+from tallymill.functions.periods import period_at
 from tallymill.functions.text import clean_text
 from tallymill.functions.units import dry_share
 from tallymill.inventory.stock import PACKAGE, stock_kg
@@ -35,7 +35,7 @@ def inventory_movement(
 
     Transactions are summed before they meet their product, so a busy product is one row by then.
     """
-    first, last = calendar_windows(as_of, "cy")["cy_ytd"]
+    first, last = period_at(date(as_of.year, 1, 1)), period_at(as_of)
     moves = derive(
         stock_records.where(
             f"record_type = 'MOVE' AND multiplier != 0 AND year_period BETWEEN {first} AND {last}"

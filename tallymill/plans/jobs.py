@@ -21,7 +21,7 @@ from tallymill.sources.literals import literal_frame
 from tallymill.sources.reports import SHEET
 from tallymill.sources.tables import OverlaidTables, Tables
 from tallymill.staging import erp as erp_staging
-from tallymill.staging.conform import DERIVED_TABLES, ConformedTables
+from tallymill.staging.conform import DERIVED_TABLES, ERP_TABLES_READ, ConformedTables
 from tallymill.staging.spec import TableSpec
 from tallymill.staging.tables import ERP_TABLES, STAGED, staged
 
@@ -127,9 +127,11 @@ def refresh(
     """
     reports = GROUPS[group]
     raw = RawTables(target)
+    # Tables that marts read are named, so that one whose folders have vanished fails the load.
+    tables = sorted({*erp.landed_tables(landing), *ERP_TABLES, *(ERP_TABLES_READ if conform else ())})
     side_by_side(
         target.spark,
-        lambda: erp.load_tables(erp.landed_tables(landing), landing, raw.open, expected=policy.sources),
+        lambda: erp.load_tables(tables, landing, raw.open, expected=policy.sources),
         lambda: lists.load_lists(landing, target.area("lists")),
     )
     if conform:

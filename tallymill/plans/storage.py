@@ -36,7 +36,11 @@ class Target:
         return TableStore(self.spark, f"{parent}/{name}")
 
     def cube_facts(self) -> CubeFactTable:
-        return CubeFactTable(self.spark, f"{self.location}/finance/cube_facts")
+        """The facts that periods are merged into, placed so that `inputs` can serve as input folder."""
+        return CubeFactTable(self.spark, f"{self.location}/inputs/cube_facts.parquet")
+
+    def live_folder(self, name: str) -> str:
+        return f"{self.location}/live/{name}"
 
     def reports(self, file_format: str = "parquet") -> ReportFolder:
         return ReportFolder(self.spark, f"{self.location}/reports", file_format)

@@ -5,8 +5,8 @@ WITH spans AS (
         *,
         unnest(
             [
-                ('cy_month', 202608, 202608), ('cy_qtr', 202607, 202609), ('cy_ytd', 202601, 202608),
-                ('py_month', 202508, 202508), ('py_qtr', 202507, 202509), ('py_ytd', 202501, 202508)
+                ('cy_month', 202608, 202608), ('cy_qtr', 202607, 202609), ('cy_ytd', 202600, 202608),
+                ('py_month', 202508, 202508), ('py_qtr', 202507, 202509), ('py_ytd', 202500, 202508)
             ] || [(printf('m%02d', n), 202600 + n, 202600 + n) FOR n IN range(1, 13)]
         ) AS span
     FROM weighed_receipts

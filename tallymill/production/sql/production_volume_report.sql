@@ -20,10 +20,10 @@ SELECT
     )::INT AS position,
     sum(IF(period = 202608, w, 0)) AS cy_month,
     sum(IF(period BETWEEN 202607 AND 202609, w, 0)) AS cy_qtr,
-    sum(IF(period BETWEEN 202601 AND 202608, w, 0)) AS cy_ytd,
+    sum(IF(period BETWEEN 202600 AND 202608, w, 0)) AS cy_ytd,
     sum(IF(period = 202508, w, 0)) AS py_month,
     sum(IF(period BETWEEN 202507 AND 202509, w, 0)) AS py_qtr,
-    sum(IF(period BETWEEN 202501 AND 202508, w, 0)) AS py_ytd,
+    sum(IF(period BETWEEN 202500 AND 202508, w, 0)) AS py_ytd,
     cy_month - py_month AS var_month, cy_qtr - py_qtr AS var_qtr, cy_ytd - py_ytd AS var_ytd,
     sum(IF(period = 202601, w, 0)) AS m01, sum(IF(period = 202602, w, 0)) AS m02,
     sum(IF(period = 202603, w, 0)) AS m03, sum(IF(period = 202604, w, 0)) AS m04,

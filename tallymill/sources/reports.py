@@ -59,4 +59,5 @@ class ReportFolder:
         writer = ordered.write.format(self._format).options(**self._options).partitionBy(SHEET)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(location)
         reader = self._spark.read.format(self._format).options(**self._options)
-        return reader.schema(ordered.schema).load(location)
+        # Spark reads the folder of a blank value back as null.
+        return reader.schema(ordered.schema).load(location).fillna("", SHEET)

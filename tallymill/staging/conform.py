@@ -152,6 +152,10 @@ ERP_LISTS: Kinds = {
     ),
 }
 
+ERP_TABLES_READ = [
+    *(table for kinds in (DOCUMENTS, TRADE_LINES, PARTIES, STOCK_RECORDS, ERP_LISTS) for table, _ in kinds.values()),
+    "GL_ENTRY_TRAILER", "PRODUCT", "FREE_FIELD_DATA", "LOT", "REMARKS",
+]
 DERIVED_TABLES = [
     "doc_headers", "trade_lines", "journal_lines", "parties", "products", "stock_records", "lookups",
     "cube_facts", "hierarchy_edges",

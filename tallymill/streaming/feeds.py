@@ -13,10 +13,14 @@ from tallymill.consolidation import statements
 from tallymill.functions.columns import derive, expressions
 from tallymill.ledger.postings import MONEY, posting_side
 from tallymill.operators.measures import conditional_sums, sums
+from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import Warehouse
 from tallymill.sources.tables import SOURCE
 from tallymill.streaming.live_table import LiveTable, upsert
 
+# Each live table, and the input table whose arriving rows it follows.
+FOLLOWED_TABLES = {"new_orders": "doc_headers", "ledger_activity": "journal_lines", "income_statement": "cube_facts"}
+
 _ORDER = (SOURCE, "order_num")
 _ACCOUNT_PERIOD = (SOURCE, "gl_acct_ptr", "year_period")
 
@@ -109,6 +113,24 @@ def follow_income_statement(
     return statement.follow(derive(to_date, fiscal_year="int(period_key DIV 100)"), restate, every=every)
 
 
+def follow(
+    name: str, arriving: DataFrame, warehouse: Warehouse, target: Target, every: str | None = None
+) -> tuple[LiveTable, StreamingQuery]:
+    """Start keeping one of `FOLLOWED_TABLES` current below `target`."""
+    spark, location = target.spark, target.live_folder(name)
+    match name:
+        case "new_orders":
+            table = new_order_feed(spark, location)
+            return table, follow_new_orders(arriving, warehouse, table, every)
+        case "ledger_activity":
+            table = ledger_activity(spark, location)
+            return table, follow_ledger_activity(arriving, table, every)
+        case "income_statement":
+            table = live_income_statement(spark, location)
+            return table, follow_income_statement(arriving, warehouse, table, every)
+    raise ValueError(f"There is no live table {name}")
+
+
 def _per_order(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_ORDER).agg(
         *expressions("min(created_ts) AS created_ts"), *sums(["line_count", "revenue", "kg"])

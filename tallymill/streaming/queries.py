@@ -21,32 +21,25 @@ def stream_new_orders(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, target: str | None = None
 ) -> DataFrame:
     """Newly created orders with their open value, kept current as order headers arrive."""
-    warehouse = Warehouse.open(spark, data_dir, now)
-    location = f"{Target(spark, target).location}/live/new_orders"
-    feed = feeds.new_order_feed(spark, location)
-    headers = _arriving(warehouse, "doc_headers", location)
-    feeds.follow_new_orders(headers, warehouse, feed).awaitTermination()
-    return feed.read().selectExpr(SOURCE, f"* EXCEPT ({SOURCE})")
+    feed = _backfilled("new_orders", Warehouse.open(spark, data_dir, now), Target(spark, target))
+    return feed.select(SOURCE, "order_num", "created_ts", "line_count", "revenue", "kg")
 
 
 def stream_ledger_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Debits and credits per account and period, kept current as journal lines arrive."""
-    location = f"{Target(spark, target).location}/live/ledger_activity"
-    activity = feeds.ledger_activity(spark, location)
-    lines = _arriving(Warehouse.open(spark, data_dir), "journal_lines", location)
-    feeds.follow_ledger_activity(lines, activity).awaitTermination()
-    return activity.read().drop("fiscal_year")
+    activity = _backfilled("ledger_activity", Warehouse.open(spark, data_dir), Target(spark, target))
+    return activity.drop("fiscal_year")
 
 
 def stream_income_statement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The income statement, kept current as cube facts arrive in any order."""
-    warehouse = Warehouse.open(spark, data_dir)
-    location = f"{Target(spark, target).location}/live/income_statement"
-    statement = feeds.live_income_statement(spark, location)
-    facts = _arriving(warehouse, "cube_facts", location)
-    feeds.follow_income_statement(facts, warehouse, statement).awaitTermination()
-    return statement.read().selectExpr(*LINE_KEYS, "ytd_amount", "amount")
+    statement = _backfilled("income_statement", Warehouse.open(spark, data_dir), Target(spark, target))
+    return statement.select(*LINE_KEYS, "ytd_amount", "amount")
 
 
-def _arriving(warehouse: Warehouse, table: str, location: str) -> DataFrame:
-    return backfill(warehouse.input(table), table, f"{location}/inbox", BATCHES)
+def _backfilled(name: str, warehouse: Warehouse, target: Target) -> DataFrame:
+    followed = feeds.FOLLOWED_TABLES[name]
+    arriving = backfill(warehouse.input(followed), followed, f"{target.live_folder(name)}/inbox", BATCHES)
+    table, query = feeds.follow(name, arriving, warehouse, target)
+    query.awaitTermination()
+    return table.read()

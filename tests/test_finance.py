@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,33 +13,7 @@ from tallymill.plans import jobs
 from tallymill.plans.storage import Target
 from tallymill.sources.literals import literal_frame
 from tests.building import assert_rows, entry, land, table, warehouse_of
-
-# (member, parent, name): account 6 sits both under Current and directly under Assets.
-ACCOUNT_TREE = [
-    (1, -2, "Root"),
-    (2, 1, "Statements"),
-    (3, 2, "BS"),
-    (4, 3, "Assets"),
-    (5, 4, "Current"),
-    (6, 5, "1000"),
-    (6, 4, "1000"),
-    (7, 3, "Liab_and_Equity"),
-    (8, 7, "2000"),
-    (10, 2, "IS"),
-    (11, 10, "4000"),
-    (12, 10, "5000"),
-]
-EDGES = [
-    {"dimension_type": "Account", "child_id": member, "parent_id": parent, "child_name": name}
-    | {"ingested_at": datetime(2026, 8, 1)}
-    for member, parent, name in ACCOUNT_TREE
-]
-
-
-def fact(account, period, amount, **values):
-    usual = {"entity_id": 1, "scenario_id": 1, "currency": "USD"}
-    usual |= {"flow_name": "EndBalLoad", "data_type_name": "Ledger"}
-    return {"account_id": account, "time_period": period, "amount": float(amount)} | usual | values
+from tests.small_cube import EDGES, fact
 
 
 def test_a_missing_rate_is_flagged_and_never_replaced(spark):
@@ -87,7 +61,7 @@ def test_a_merge_replaces_whole_periods_and_leaves_the_files_of_others(spark, tm
     target = Target(spark, str(tmp_path / "warehouse"))
     stored = [fact(1, "2026M1", 1), fact(1, "2026M2", 2), fact(1, "2026M2", 3, entity_id=2)]
     target.cube_facts().replace_periods(table(spark, "cube_facts", stored))
-    january_files = sorted(tmp_path.rglob("time_period=2026M1/*"))
+    january_files = sorted(tmp_path.rglob("period_folder=p2026M1/*"))
     header = "EntityID,TimePeriod,Amount\n"
     landing = land(spark, tmp_path, {"cube/facts_a.csv": f"{header}1,2026M2,20\n1,2026M2,20\n1,2026M3,30\n"})
 
@@ -97,7 +71,13 @@ def test_a_merge_replaces_whole_periods_and_leaves_the_files_of_others(spark, tm
     with pytest.raises((PySparkException, Py4JJavaError), match="Malformed amount"):
         jobs.merge_cube_periods(land(spark, tmp_path, {"cube/facts_b.csv": f"{header}1,2026M1,n/a\n"}), target)
     assert_rows(target.cube_facts().read(), "amount", [(1.0,), (20.0,), (20.0,), (30.0,)])
-    assert january_files == sorted(tmp_path.rglob("time_period=2026M1/*")) != []
+    assert january_files == sorted(tmp_path.rglob("period_folder=p2026M1/*")) != []
+
+
+def test_stored_periods_keep_their_exact_text(spark, tmp_path):
+    stored, periods = Target(spark, str(tmp_path)).cube_facts(), ["", None, "007", "a/b"]
+    stored.replace_periods(table(spark, "cube_facts", [fact(1, period, 1) for period in periods]))
+    assert_rows(stored.read(), "time_period", [(period,) for period in periods])
 
 
 def test_the_first_merge_needs_no_stored_table(spark, tmp_path):

@@ -130,7 +130,7 @@ def test_strict_parsing_passes_null_and_refuses_junk(check, configure):
 def test_windows_cross_the_year_end():
     assert periods.calendar_windows(date(2025, 12, 15), "py", years_back=1) == {
         "py_month": (202412, 202412),
-        "py_ytd": (202401, 202412),
+        "py_ytd": (202400, 202412),
         "py_qtr": (202410, 202412),
         "py_next": (202501, 202501),
         "py_year": (202400, 202499),

@@ -78,10 +78,11 @@ def test_reports_rerun_from_stored_marts_are_delivered_once(spark, data, tmp_pat
     assert {path.name for path in tmp_path.glob("reports/*/*")} == {"report_date=2026-08-14"}
 
 
-def test_personal_data_is_stored_apart(spark, data, landing, tmp_path):
+def test_a_build_from_loaded_files_stores_personal_data_apart(spark, data, landing, tmp_path):
     profile = cli.run(spark, cli.parse_arguments(f"stage --landing {landing} --target {tmp_path}".split()))
     assert_matches_sql(profile, definition("staging_build"), data)
-    WarehouseBuild.open(spark, data, target=Target(spark, str(tmp_path))).build(["employee_dimension"])
+    build = cli.parse_arguments(f"build --data {data} --target {tmp_path} --now 2026-08-14T15:00".split())
+    assert_matches_sql(cli.run(spark, build), definition("warehouse_build"), data)
     personal = [path.relative_to(tmp_path) for path in tmp_path.rglob("*employee*")]
     assert len(personal) == 3
     assert {path.parts[0] for path in personal} == {"restricted"}
@@ -95,6 +96,13 @@ def test_load_commands_report_the_rows_they_stored(spark, landing, tmp_path, com
     assert audit.agg(F.sum("row_count")).first()[0] > 0
 
 
+def test_the_follow_command_takes_in_an_inbox(spark, data, tmp_path):
+    InputTables(spark, data).read("journal_lines").repartition(2).write.parquet(f"{tmp_path}/inbox")
+    command = f"follow ledger_activity --inbox {tmp_path}/inbox --data {data} --target {tmp_path} --files-per-batch 1"
+    (audit,) = cli.run(spark, cli.parse_arguments(command.split())).collect()
+    assert audit.row_count == len(run_sql(definition("stream_ledger_activity"), data)[1])
+
+
 def test_the_query_command_passes_on_the_reporting_time(spark, data, tmp_path):
     for year in (2026, 2040):
         cli.main(f"query budget_orphans --data {data} --now {year}-08-14 --output {tmp_path}/{year}".split())

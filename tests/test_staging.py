@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from tallymill.ingest.cube import load_tables as load_cube
 from tallymill.ingest.raw import LandedTables
 from tallymill.plans import jobs
-from tallymill.plans.storage import Target
+from tallymill.plans.storage import RawTables, Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
+from tallymill.policy import Policy
 from tallymill.sources.literals import literal_frame
 from tallymill.staging import cube, erp
 from tests.building import BASIC_LOOKUPS, MemoryTables, assert_rows, entry, land
@@ -113,6 +115,8 @@ EXPORTS = {
     "REMARKS": "Remark-type|Remark-key|Remark-data\nLot|88|damp\nLOT|88|sampled",
     "INV_TRANSACT": "Product-key|Module-ID|Amount|Unit-of-meas|Measure|Cost-UM|Inv-mult@1|Year-Period"
     "\n3|O/E|2|E|50|LB|-1|202607",
+    "ARCASH": "Cust-key|Discount-amt|Year-Period\n7|4|202607",
+    **dict.fromkeys(["CUST_PROD_PRICE", "GL_DATA", "AUDIT_ORDER"], "System-ID"),
     "BATCH_REC_HDR": "Product-code|Quantity-manufactured|Qty-manufactured-UM|Posted-journal-number"
     "|Posting-year|Posting-period\nP3|6|KG|12|2026|7",
 }
@@ -124,10 +128,20 @@ CUBE_EXPORTS = {
 }
 
 
-def test_erp_exports_reach_the_marts(spark, tmp_path):
+@pytest.fixture
+def landing(spark, tmp_path):
     files = {f"erp/US/{name}/2026/08/14/08/{name}.csv": text for name, text in EXPORTS.items()}
-    landed = LandedTables(land(spark, tmp_path / "landing", files | CUBE_EXPORTS))
-    curated = MemoryTables(spark, lookups=[*BASIC_LOOKUPS, *_scope(), entry("product_map", "P3", "US", label="U3")])
+    return land(spark, tmp_path / "landing", files | CUBE_EXPORTS)
+
+
+@pytest.fixture
+def curated(spark):
+    scope = [entry("sales_division", "DIRECT"), entry("sales_class", "FIN")]
+    return MemoryTables(spark, lookups=[*BASIC_LOOKUPS, *scope, entry("product_map", "P3", "US", label="U3")])
+
+
+def test_erp_exports_reach_the_marts(spark, tmp_path, landing, curated):
+    landed = LandedTables(landing)
     inputs = jobs.conform_inputs(landed, curated, Target(spark, str(tmp_path / "warehouse")))
     warehouse = Warehouse(inputs, landed, REPORTING_TIME)
 
@@ -156,5 +170,18 @@ def test_erp_exports_reach_the_marts(spark, tmp_path):
     assert_rows(warehouse.entity_dimension, "entity_code is_leaf", [("Group", True)])
 
 
-def _scope():
-    return [entry("sales_division", "DIRECT"), entry("sales_class", "FIN")]
+def test_a_refresh_goes_from_erp_exports_to_reports(spark, tmp_path, landing, curated):
+    target = Target(spark, str(tmp_path / "warehouse"))
+    load_cube(landing, RawTables(target).open)
+    audit = jobs.refresh("weekly", curated, landing, target, REPORTING_TIME, Policy(), conform=True)
+    assert_rows(
+        audit.where("row_count > 0"),
+        "report row_count control_total",
+        [
+            ("volume_matrix", 4, 4 * 50.0),
+            ("open_volume_matrix", 4, 4 * 25.0),
+            ("volume_summary", 2, 75.0),
+            ("discount_matrix", 2, 2 * 4.0),
+            ("discount_detail", 1, 4.0),
+        ],
+    )

@@ -12,7 +12,7 @@ from tallymill.streaming.inbox import read_inbox
 from tallymill.streaming.queries import stream_new_orders
 from tests.building import assert_rows, table, warehouse_of
 from tests.comparison import assert_matches_sql
-from tests.test_finance import EDGES, fact
+from tests.small_cube import EDGES, fact
 
 
 @pytest.fixture
