@@ -47,7 +47,7 @@ def valued_postings(
     """
     money_accounts = lookups.joinable(accounts.where(f"account_type != '{STATISTICAL}'"))
     lines = derive(
-        journal_lines.where(f"year_period >= {first_period}").join(money_accounts, ACCOUNT_KEYS),
+        journal_lines.where(f"year_period >= {first_period}"),
         fiscal_year=year_of("year_period"),
         side=posting_side(),
     )
@@ -57,7 +57,9 @@ def valued_postings(
         ),
         fiscal_year=year_of("year_period"),
     ).withColumnRenamed("year_period", "posting_period")
-    postings = lines.join(headers, in_source("journal_number", "origin", "fiscal_year"), "left")
+    # Accounts are joined after the shuffle, which their labels would make three times as large.
+    with_headers = lines.join(headers, in_source("journal_number", "origin", "fiscal_year"), "left")
+    postings = with_headers.join(money_accounts, ACCOUNT_KEYS)
 
     currency = F.when(one_of(SOURCE, policy.dollar_sources), USD).otherwise(lookups.home_currency())
     for rate in (SPOT, AVERAGE):

@@ -30,5 +30,5 @@ def general_ledger(
 def trial_balance(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """This year's ledger by source, group account and month, with a running balance."""
     warehouse = Warehouse.open(spark, data_dir, now)
-    this_year = warehouse.postings_from(now.year * 100, warehouse.ledger_accounts)
+    this_year = warehouse.postings_from(now.year * 100, warehouse.input("journal_lines"))
     return postings.trial_balance(this_year, now.year)

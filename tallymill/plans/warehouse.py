@@ -237,10 +237,10 @@ class Warehouse:
     def journals(self) -> DataFrame:
         return counterparties.journals(self.input("doc_headers"))
 
-    def postings_from(self, first_period: int, on_accounts: DataFrame) -> DataFrame:
+    def postings_from(self, first_period: int, journal_lines: DataFrame) -> DataFrame:
         """Valued journal lines, for tables that need another part of the ledger than its mart."""
         return postings.valued_postings(
-            self.input("journal_lines"), self.journals, on_accounts, self.lookups, first_period, self.policy
+            journal_lines, self.journals, self.ledger_accounts, self.lookups, first_period, self.policy
         )
 
     def ledger_from(self, first_period: int) -> DataFrame:
@@ -302,8 +302,8 @@ class Warehouse:
 
     @cached_property
     def production_postings(self) -> DataFrame:
-        on_accounts = spend.production_accounts(self.ledger_accounts, self.lookups)
-        return self.postings_from(windows.first_period(self.as_of), on_accounts)
+        journal_lines = spend.production_lines(self.input("journal_lines"), self.ledger_accounts, self.lookups)
+        return self.postings_from(windows.first_period(self.as_of), journal_lines)
 
     @step("production")
     def absorption_by_journal(self) -> DataFrame:

@@ -9,6 +9,7 @@ from tallymill.functions.columns import derive, mapped, one_of
 from tallymill.functions.numbers import cents
 from tallymill.functions.periods import whole_year
 from tallymill.functions.text import undashed
+from tallymill.ledger.accounts import ACCOUNT_KEYS
 from tallymill.operators.measures import period_sums, sums
 from tallymill.operators.outline import Outline
 from tallymill.policy import Policy
@@ -32,10 +33,11 @@ SECTIONS = {
 STATEMENT = Outline([SOURCE, "section"], ["category"], ["cost_type"], ["account_num"])
 
 
-def production_accounts(accounts: DataFrame, lookups: Lookups) -> DataFrame:
-    """The ledger accounts that production tables read, so that other lines drop at the scan."""
+def production_lines(journal_lines: DataFrame, accounts: DataFrame, lookups: Lookups) -> DataFrame:
+    """The journal lines on accounts that production tables read, so that no others are shuffled."""
     listed = lookups.entries("process_account", "code").union(lookups.entries("absorption_account", "code"))
-    return accounts.join(lookups.joinable(listed), undashed("account_num") == undashed("code"), "left_semi")
+    read = accounts.join(lookups.joinable(listed), undashed("account_num") == undashed("code"), "left_semi")
+    return journal_lines.join(lookups.joinable(read), ACCOUNT_KEYS, "left_semi")
 
 
 def production_opex(postings: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ class Lookups:
 
     @cached_property
     def _is_small(self) -> bool:
-        files = self._entries.inputFiles()
+        files = [unquote(uri) for uri in self._entries.inputFiles()]
         sizes = (Folder(self._entries.sparkSession, file).size() for file in files)
         return bool(files) and sum(sizes) <= MAX_BROADCAST_BYTES
 

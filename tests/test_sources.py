@@ -133,10 +133,10 @@ def test_a_report_replaces_only_its_own_date(spark, tmp_path, file_format):
 
 def test_lookups_are_broadcast_only_while_stored_small(spark, tmp_path, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table(spark, "lookups", BASIC_LOOKUPS).write.parquet(str(tmp_path / "lookups"))
+    table(spark, "lookups", BASIC_LOOKUPS).write.parquet(str(tmp_path / "the lookups"))
 
     def plan():
-        units = Lookups(spark.read.parquet(str(tmp_path / "lookups"))).table("unit", "code")
+        units = Lookups(spark.read.parquet(str(tmp_path / "the lookups"))).table("unit", "code")
         return plan_of(spark.range(3).selectExpr("string(id) AS code").join(units, "code"))
 
     assert "BroadcastHashJoin" in plan()
