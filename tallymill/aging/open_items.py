@@ -70,7 +70,7 @@ def both_ledgers(receivables: DataFrame, payables: DataFrame) -> DataFrame:
 
 
 def _with_party(items: DataFrame, parties: DataFrame, party_type: str, lookups: Lookups) -> DataFrame:
-    """Unsettled items on a real account, unless their party is a listed group company."""
+    """Unsettled items on a real account, unless their party is on the exclusion list."""
     excluded = lookups.table(f"excluded_{party_type.lower()}", SOURCE, "code AS party_code")
     outside_parties = (
         parties.where(f"party_type = '{party_type}'")

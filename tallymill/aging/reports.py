@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.aging.open_items import OLDEST_BUCKET, RECEIVABLE_BUCKETS
 from tallymill.functions.columns import derive, expressions, one_of
+from tallymill.functions.numbers import HALF_CENT
 from tallymill.operators.measures import conditional_sums
 from tallymill.operators.outline import Outline
 from tallymill.operators.ranking import rank_rows
@@ -38,7 +39,7 @@ def aging_summary(items: DataFrame) -> DataFrame:
         *conditions,
         "total_usd",
         *(
-            f"IF(round(total_usd, 2) = 0, NULL, ({part}) / total_usd) AS {name}"
+            f"IF(abs(total_usd) < {HALF_CENT}, NULL, ({part}) / total_usd) AS {name}"
             for name, part in parts.items()
         ),
     )

@@ -9,6 +9,7 @@ from tallymill.functions.columns import ColumnLike, as_column, one_of
 
 # Floating-point sums that cancel leave a residue; anything this small stands for zero.
 NEGLIGIBLE = 1e-6
+HALF_CENT = 0.005
 
 
 def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
@@ -18,8 +19,11 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
 
 
 def cents(amount: ColumnLike) -> Column:
-    """An amount to two places, so that the order of a sum's terms cannot decide a ranking."""
-    return F.round(as_column(amount), 2)
+    """An amount to two places, so that the order of a sum's terms cannot decide a ranking.
+
+    The residue goes first, or it would decide the fate of an exact half cent.
+    """
+    return F.round(F.round(as_column(amount), 6), 2)
 
 
 def negated_for(amount: ColumnLike, kind: ColumnLike, kinds: Iterable[str]) -> Column:

@@ -1,6 +1,7 @@
 """Nested subtotals: the rows of a drill-down report, their numbering and their order."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ class Outline:
     are null, so it is the level that tells a subtotal from a key that really is null.
     """
 
-    def __init__(self, *levels: Sequence[str], top_level: int = 0):
-        self._added = dict(enumerate(levels, start=top_level))
+    def __init__(self, *levels: Sequence[str]):
+        self._added = dict(enumerate(levels))
         self.keys = [key for keys in levels for key in keys]
 
     def subtotals(self, rows: DataFrame, *measures: ColumnLike) -> DataFrame:
@@ -63,15 +64,20 @@ class Outline:
         return rows, order
 
     def _with_ancestor_positions(self, nodes: DataFrame) -> DataFrame:
+        """Positions are handed down on keys alone, so that the wide nodes are joined only once."""
         *upper_levels, deepest = [level for level, keys in self._added.items() if keys]
         nodes = checkpoint(nodes)
-        rows = nodes.withColumn(f"_position_{deepest}", F.col(POSITION))
+        lineages, above = [], None
         for level in upper_levels:
-            keys = self._keys_through(level)
-            ancestors = nodes.where(f"level = {level}")
-            positions = ancestors.selectExpr(*keys, f"{POSITION} AS _position_{level}")
-            rows = attach(rows, positions, keys)
-        return rows
+            own = nodes.where(f"level = {level}")
+            own = own.selectExpr(*self._keys_through(level), f"{POSITION} AS _position_{level}")
+            above = own if above is None else attach(own, above, self._keys_through(level - 1))
+            lineages.append(above.withColumn("_anchor", F.lit(level)))
+        anchored = nodes.selectExpr(
+            "*", f"{POSITION} AS _position_{deepest}", f"least(level, {deepest - 1}) AS _anchor"
+        )
+        positions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lineages)
+        return attach(anchored, positions, ["_anchor", *self._keys_through(deepest - 1)])
 
     def _keys_through(self, last_level: int) -> list[str]:
         return [key for level, keys in self._added.items() if level <= last_level for key in keys]

@@ -78,7 +78,7 @@ class Policy:
 
     placeholder_facility: str = "TBD_WHS"
     watched_stock_class: str = "REWORK"
-    # The process that stands for a whole plant, and the sources that book material only there.
+    # The process that stands for a whole plant, and the sources whose material counts only there.
     site_process: str = "SITE"
     site_material_sources: tuple[str, ...] = ("US", "EU")
 

@@ -54,8 +54,8 @@ def production_volume_cost(
     """Weight, absorption variance and unit costs per process and product, in 18 windows each.
 
     A receipt belongs to the process of its journal, and drops if the journal names none. Each
-    receipt carries its journal's whole variance, as the plants read it. With `share_variance`,
-    the receipts of one journal split it by weight instead, so that it adds up to the ledger.
+    receipt carries its journal's whole variance. With `share_variance`, the receipts of one journal
+    split it by weight instead, so that it adds up to the ledger.
     """
     packagings = lookups.table(
         "packaging", SOURCE, "code AS packaging_code", "factor AS pack_measure", "label AS measure_um"
@@ -76,8 +76,8 @@ def production_volume_cost(
     )
     if share_variance:
         whole = absorption.selectExpr(*JOURNAL, "variance_usd AS whole")
-        weighed = checkpoint(weighed.drop("variance_usd"))
-        weighed = allocate(weighed, whole, JOURNAL, amount="whole", weight="kg", name="variance_usd")
+        shared = allocate(checkpoint(weighed), whole, JOURNAL, amount="whole", weight="kg", name="share")
+        weighed = derive(shared, variance_usd="IF(variance_usd IS NULL, NULL, share)")
 
     windows = production_windows(as_of)
     aggregates = []

@@ -69,15 +69,14 @@ def production_opex(postings: DataFrame, lookups: Lookups, as_of: date) -> DataF
 def cost_statement(opex: DataFrame, policy: Policy) -> DataFrame:
     """Each source's material, overhead and absorption, down to cost type and account.
 
-    Some plants book all material on the site and then pass it from process to process. There only
-    the site's counts, or it would count twice.
+    For the policy's `site_material_sources`, material counts only where it is booked on the site.
     """
-    passed_on = (
+    off_site = (
         one_of(SOURCE, policy.site_material_sources)
         & F.expr("category = 'MATERIAL'")
         & ~F.col("process").eqNullSafe(policy.site_process)
     )
-    costs = derive(opex.where(~passed_on), section=mapped("category", SECTIONS, "string"))
+    costs = derive(opex.where(~off_site), section=mapped("category", SECTIONS, "string"))
     nodes = STATEMENT.subtotals(costs.where("section IS NOT NULL"), *sums([*COMPARED, *MONTHLY]))
     return STATEMENT.number_siblings(nodes, cents("cy_ytd").desc()).selectExpr(
         "level", *STATEMENT.keys, "IF(level >= 2, position, NULL) AS position", *WITH_VARIANCES

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, one_of, pinned
-from tallymill.functions.numbers import cents, ratio
+from tallymill.functions.numbers import HALF_CENT, cents, ratio
 from tallymill.functions.periods import calendar_windows, period_at, whole_year
 from tallymill.operators.joins import attach, group_totals
 from tallymill.operators.measures import period_sums, sums
@@ -30,10 +30,10 @@ BY_GROUP = Outline([], ["cust_group"], ["segment"], _CUSTOMER, _PRODUCT)
 _BY_GROUP_WITH_REP = Outline([], ["cust_group"], ["segment"], [*_CUSTOMER, "sales_rep"], _PRODUCT)
 # The flat backlog by segment, and within it the largest groups, customers and products first.
 LISTING_ORDER = [
-    *(f"segment = '{CATCH_ALL}'", "segment"),
-    *(f"cust_group = '{CATCH_ALL}'", "-group_total", "cust_group"),
-    *("-customer_total", *_CUSTOMER),
-    *("-cy_year", *_PRODUCT),
+    f"segment = '{CATCH_ALL}'", "segment",
+    f"cust_group = '{CATCH_ALL}'", "-group_total", "cust_group",
+    "-customer_total", *_CUSTOMER,
+    "-cy_year", *_PRODUCT,
 ]
 
 Top = Literal["segment", "sales_rep"]
@@ -90,7 +90,7 @@ def backlog_lines(
         "no_sales AND no_customer AS no_customer",
         "no_sales AND no_product AS no_product",
         *AMOUNTS,
-        *(f"IF(round({name}, 2) = 0, NULL, {name}) AS {name}" for name in TRENDS),
+        *(f"IF(abs({name}) < {HALF_CENT}, NULL, {name}) AS {name}" for name in TRENDS),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import parsing, periods
 from tallymill.functions.columns import band, first_match, mapped, pinned
-from tallymill.functions.numbers import negated_for, ratio
+from tallymill.functions.numbers import cents, negated_for, ratio
 from tallymill.functions.text import clean_text, global_id, loose_name
 from tallymill.functions.units import dry_share
 from tallymill.sources.literals import literal_frame
@@ -60,6 +60,10 @@ def test_ratio_treats_a_residue_as_zero(check):
     check(ratio("1", "v"), {4.0: 0.25, -4.0: -0.25, 1e-13: None, 0.0: None, None: None}, "double")
 
 
+def test_half_a_cent_goes_up_whatever_its_residue(check):
+    check(cents("v"), {12.345 - 1e-12: 12.35, 12.345 + 1e-12: 12.35, 12.3449: 12.34}, "double")
+
+
 def test_negated_for_keeps_the_sign_of_an_unknown_kind(check):
     check(negated_for("5", "v", ["CM"]), {"CM": -5, "cm": 5, None: 5})
 

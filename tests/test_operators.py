@@ -109,6 +109,13 @@ def test_outline_numbers_siblings_and_lists_parents_first(spark):
     ]
 
 
+def test_without_positions_an_outline_goes_by_its_keys(spark):
+    outline = Outline(["a"], ["b"])
+    rows = literal_frame(spark, [(None, "p", 1), ("x", None, 2), ("x", "q", 4)], "a string, b string, v int")
+    listed, order = outline.depth_first(outline.subtotals(rows, *sums(["v"])))
+    assert listed.orderBy(*order).select("level", "v").collect() == [(0, 6), (1, 4), (1, 2), (0, 1), (1, 1)]
+
+
 def test_no_rows_give_no_grand_total(spark):
     assert Outline([], ["a"]).subtotals(literal_frame(spark, [], "a string, v int"), *sums(["v"])).isEmpty()
 
