@@ -228,7 +228,12 @@ def created_recently(orders: DataFrame, now: datetime) -> DataFrame:
     `now` is a wall-clock time in the zone that the sources write in.
     """
     timed = derive(orders, created_ts=parse_time("trim(created_date_time)", ERP_PACKED_TIME))
-    return timed.where(f"created_ts >= TIMESTAMP_NTZ '{now - NEW_ORDER_SPAN:%Y-%m-%d %H:%M:%S}'")
+    return timed.where(is_new(now))
+
+
+def is_new(now: datetime) -> Column:
+    """Whether an order's `created_ts` is at most 24 hours before `now`."""
+    return F.expr(f"created_ts >= TIMESTAMP_NTZ '{now - NEW_ORDER_SPAN:%Y-%m-%d %H:%M:%S}'")
 
 
 def order_audit(live_lines: DataFrame, as_of: date) -> DataFrame:

@@ -15,6 +15,7 @@ from tallymill.ledger.postings import MONEY, posting_side
 from tallymill.operators.measures import conditional_sums, sums
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import Warehouse
+from tallymill.sales.lines import is_new
 from tallymill.sources.tables import SOURCE
 from tallymill.streaming.live_table import LiveTable, upsert
 
@@ -39,14 +40,15 @@ def follow_new_orders(
     """Add arriving order headers to the feed, valued against the warehouse's lines and masters.
 
     Each batch is joined as a batch query, where Spark can adapt the joins to its size and skew.
-    The 24 hours end at the warehouse's `now`, so a feed is started anew with each refresh.
+    The 24 hours end at the warehouse's `now`. Once the feed is restarted with a later one, a
+    source's older orders drop out when its next order comes in.
     """
 
     def orders(batch: DataFrame) -> DataFrame:
         return _per_order(derive(warehouse.new_order_lines(batch), line_count="bigint(1)"))
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _per_order(stored.unionByName(arrived))
+        return _per_order(stored.where(is_new(warehouse.now)).unionByName(arrived))
 
     return feed.follow(headers.where("doc_type = 'ORDER'"), add, changes=orders, every=every)
 

@@ -1,10 +1,12 @@
 """Live tables fed by hand, with stops at the worst moments."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.plans.warehouse import Warehouse
 from tallymill.sources.literals import literal_frame
 from tallymill.sql_definitions import definition
 from tallymill.streaming import feeds, live_table
@@ -85,3 +87,16 @@ def test_a_backfill_run_again_adds_nothing(spark, data_root, tmp_path):
     for _ in range(2):
         feed = stream_new_orders(spark, data, target=str(tmp_path))
         assert assert_matches_sql(feed, definition("stream_new_orders"), data) > 0
+
+
+def test_a_feed_restarted_later_lets_go_of_old_orders(spark, data_root, tmp_path, arrive):
+    data = f"{data_root}/sf0.001"
+    sample = Warehouse.open(spark, data)
+    with_open_lines = sample.open_order_lines.selectExpr("source_database", "doc_num", "'ORDER' AS doc_type")
+    order = sample.input("doc_headers").join(with_open_lines, with_open_lines.columns).first().asDict()
+    feed = feeds.new_order_feed(spark, str(tmp_path / "feed"))
+    for day in (14, 20):
+        headers = arrive("doc_headers", [order | {"created_date_time": f"202608{day}09:00:00"}])
+        warehouse = Warehouse.open(spark, data, datetime(2026, 8, day, 15))
+        feeds.follow_new_orders(headers, warehouse, feed).awaitTermination()
+        assert_rows(feed.read(), "created_ts", [(datetime(2026, 8, day, 9),)])
