@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from tallymill.sources.scratch import checkpoint_and_measure
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a derived dimension, and mark it for broadcast if it turns out to be small.
+def broadcast_if_small(
+    dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Compute a derived dimension, and mark it for broadcast if it turns out to be small in rows and bytes.
 
     Spark cannot estimate the size of such a table, and would shuffle the facts to find out.
     """
-    dimension, size = checkpoint_and_measure(dimension, rows="count(*)")
-    return F.broadcast(dimension) if size["rows"] <= max_rows else dimension
+    dimension, size = checkpoint_and_measure(
+        dimension, rows="count(*)", bytes="coalesce(sum(octet_length(string(struct(*)))), 0)"
+    )
+    return F.broadcast(dimension) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else dimension
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:

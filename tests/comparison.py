@@ -7,18 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallymill.sources.tables import SCHEMAS
-
 Rows = Sequence[Sequence[object]]
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for `sql` over the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
