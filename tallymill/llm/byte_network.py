@@ -70,10 +70,10 @@ def windows_of(text: bytes) -> np.ndarray:
 
 
 def train_network(
-    texts: Sequence[bytes], classes: np.ndarray, *, filters_per_width: int, steps: int, rate: float = 0.02, seed: int = 0
+    texts: Sequence[bytes], classes: np.ndarray, *, filters_per_width: int, steps: int, rate: float = 0.02
 ) -> ByteNetwork:
     """Fit a network with Adam on windows drawn from `texts`, equally often from each of the `classes` 0, 1, ..."""
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(0)
     class_sizes = np.bincount(classes)
     taps = np.arange(max(WIDTHS) * EMBEDDING_SIZE)[:, None] < np.repeat(WIDTHS, filters_per_width) * EMBEDDING_SIZE
     initial = ByteNetwork(
