@@ -9,6 +9,7 @@ The schedule repeats after one cycle. Only that cycle is worked out slot by slot
 then finds its slot from its place in its source.
 """
 
+from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -64,23 +65,23 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> D
     Null is a source like any other, repeated weights add up, and repeated rows all count. A source
     without a positive weight gets no slots. Every source is spread over all tasks.
     """
-    own = [F.col("row").getField(name).alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    return _schedule(docs, weights, mix).select(*own, *_ADDED)
+    return _schedule(docs, weights, mix).select(*_own_columns(docs, without=_ADDED), *_ADDED)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and sorted as they are to be trained on."""
-    return _schedule(docs, weights, mix).where("selected").orderBy("slot", "offset").select("row.*")
+    return _schedule(docs, weights, mix).where("selected").orderBy("slot", "offset").select(*_own_columns(docs))
 
 
 def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     streams = _streams(weights, mix.max_cycle)
     draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
-    packed = docs.select(F.struct("*").alias("row"), "source", _size(mix).alias("size"), draw.alias("draw"))
+    own = (f"own_{n}" for n in range(len(docs.columns)))
+    drawn = docs.select("*", "source", _size(mix), draw).toDF(*own, "source", "size", "draw")
     # Slices are ranges of the shuffled order, so their number changes the plan but not the result.
     slice_bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = derive(
-        attach(packed, broadcast_if_small(streams.select("source", "stream")), ["source"]),
+        attach(drawn, broadcast_if_small(streams.select("source", "stream")), ["source"]),
         stream=f"coalesce(stream, {_UNLISTED})",
         slice=f"shiftright(draw, {64 - slice_bits})",
     )
@@ -109,6 +110,11 @@ def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     return derive(slotted, selected="coalesce(slot < mix_end, slot IS NOT NULL)")
 
 
+def _own_columns(docs: DataFrame, without: Container[str] = ()) -> list[Column]:
+    """The columns of `docs`, which `_schedule` carries by number so that no name can clash."""
+    return [F.col(f"own_{n}").alias(name) for n, name in enumerate(docs.columns) if name.lower() not in without]
+
+
 def _size(mix: Mix) -> Column:
     return F.greatest(as_column(mix.size).cast("bigint"), F.lit(0))
 
