@@ -23,8 +23,9 @@ COLUMNS = [
     "source_database", "doc_num", "ref_type", "party_code", "party_name", "currency", "due_date",
     "days_overdue", "bucket", "open_signed", "open_local", "rate", "amount_usd", "open_usd",
 ]
-# Where an item is booked. A source may keep several companies, named by an account's first segment.
-BOOKING_COLUMNS = ("division", "company", "local_currency", "doc_date")
+# Where an item is booked and who follows it up. A source may keep several companies, named by an
+# account's first segment.
+BOOKING_COLUMNS = ("division", "company", "local_currency", "doc_date", "sales_rep")
 
 
 def open_receivables(
@@ -74,7 +75,7 @@ def _with_party(items: DataFrame, parties: DataFrame, party_type: str, lookups:
     excluded = lookups.table(f"excluded_{party_type.lower()}", SOURCE, "code AS party_code")
     outside_parties = (
         parties.where(f"party_type = '{party_type}'")
-        .selectExpr(SOURCE, "party_key", "party_code", "party_name")
+        .selectExpr(SOURCE, "party_key", "party_code", "party_name", "sales_rep")
         .join(excluded, in_source("party_code"), "left_anti")
     )
     return (
@@ -102,12 +103,10 @@ def _aged(
         open_signed=negated_for("open_amount", "ref_type", credit_types),
     )
     return derive(
-        signed,
+        lookups.with_source(signed),
         bucket=band("days_overdue", buckets, OLDEST_BUCKET),
         open_local="double(open_signed) * currency_rate",
         amount_usd="try_divide(double(amount_signed), rate)",
         open_usd="try_divide(double(open_signed), rate)",
-        division=lookups.division(),
         company="left(number, 2)",
-        local_currency=lookups.home_currency(),
     ).selectExpr(*COLUMNS, *BOOKING_COLUMNS)

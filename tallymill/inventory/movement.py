@@ -9,7 +9,7 @@ from tallymill.functions.columns import derive, pinned
 from tallymill.functions.periods import period_at
 from tallymill.functions.text import clean_text
 from tallymill.functions.units import dry_share
-from tallymill.inventory.stock import PACKAGE, stock_kg
+from tallymill.inventory.stock import PACKAGE, weighed_stock
 from tallymill.operators.joins import attach
 from tallymill.operators.measures import conditional_sums, sums
 from tallymill.operators.outline import Outline
@@ -36,11 +36,12 @@ def inventory_movement(
     Transactions are summed before they meet their product, so a busy product is one row by then.
     """
     first, last = period_at(date(as_of.year, 1, 1)), period_at(as_of)
+    this_year = stock_records.where(
+        f"record_type = 'MOVE' AND multiplier != 0 AND year_period BETWEEN {first} AND {last}"
+    )
     moves = derive(
-        stock_records.where(
-            f"record_type = 'MOVE' AND multiplier != 0 AND year_period BETWEEN {first} AND {last}"
-        ),
-        weight=F.col("multiplier") * stock_kg(lookups, "ifnull(pack_measure, 1)"),
+        weighed_stock(this_year, lookups, "ifnull(pack_measure, 1)"),
+        weight="multiplier * kg",
         module="ifnull(upper(module_id), '')",
     )
     kinds = {name: f"module = '{module}'" for name, module in MODULES.items()}

@@ -12,7 +12,7 @@ from tallymill.sources.scratch import checkpoint
 
 def inventory_valuation(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Every lot's weight, age and value on three cost bases."""
-    return Warehouse.open(spark, data_dir, now).inventory_valuation
+    return Warehouse.open(spark, data_dir, now).inventory_valuation.drop("lot_remark")
 
 
 def inventory_movement(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import band, derive
@@ -26,15 +26,16 @@ VELOCITY_SPAN = timedelta(days=365)
 VALUES = [f"{basis}_{value}" for basis in COST_BASES for value in ("value", "value_usd")]
 
 
-def stock_kg(lookups: Lookups, package_measure: str = "pack_measure") -> Column:
-    """The weight of a stock record. Stock must not vanish, so an unknown unit counts as kilograms."""
-    return to_kg(
+def weighed_stock(records: DataFrame, lookups: Lookups, package_measure: str = "pack_measure") -> DataFrame:
+    """Add `kg` and `units_per_kg`. Stock must not vanish, so an unknown unit counts as kilograms."""
+    kg = to_kg(
         "quantity",
-        factor=lookups.unit_factor("qty_um", default=1.0),
+        factor="units_per_kg",
         in_packages=is_each("qty_um"),
         package_measure=package_measure,
-        package_factor=lookups.unit_factor("measure_um", default=1.0),
+        package_factor="package_factor",
     )
+    return derive(lookups.with_factors(records, 1.0, units_per_kg="qty_um", package_factor="measure_um"), kg=kg)
 
 
 def inventory_valuation(
@@ -67,19 +68,16 @@ def inventory_valuation(
         .join(described, in_source("product_key"))
     )
     lots = with_period_rate(
-        attach(lots, supplier_names, [SOURCE, "supplier_code"]),
+        lookups.with_source(attach(lots, supplier_names, [SOURCE, "supplier_code"])),
         lookups,
         AVERAGE,
-        currency=lookups.home_currency(),
+        currency="local_currency",
         period=F.lit(period_at(as_of)),
         name="rate",
     )
     lots = derive(
-        lots,
-        kg=stock_kg(lookups),
-        units_per_kg=lookups.unit_factor("qty_um", default=1.0),
+        lookups.with_label(weighed_stock(lots, lookups), "stock_category", "upper(product_class)", "category"),
         dry_share=dry_share("dry_pct"),
-        category=lookups.label("stock_category", "upper(product_class)"),
         days_old=f"datediff(DATE '{as_of}', created_date)",
     )
     age_band = F.ifnull(band("days_old", AGE_BANDS, OLDEST_BAND), F.lit(OLDEST_BAND))
@@ -89,6 +87,7 @@ def inventory_valuation(
         "days_old", "age_band", "kg",
         "kg * dry_share AS dry_kg",
         *(column for basis in COST_BASES for column in _valued_at(basis)),
+        "remark AS lot_remark",
     )
 
 

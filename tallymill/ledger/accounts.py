@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import derive, first_match, mapped
+from tallymill.functions.columns import derive, mapped
 from tallymill.functions.text import undashed
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
@@ -17,7 +17,8 @@ SEGMENTS = ("seg_1", "seg_2", "seg_3", "seg_4")
 def real_accounts(lookups: Lookups) -> DataFrame:
     """Accounts that can be posted to. A number starting with % is a template for others."""
     accounts = lookups.entries(
-        "account", SOURCE, "code AS gl_acct_ptr", "category AS account_type", "trim(label) AS number"
+        "account", SOURCE, "code AS gl_acct_ptr", "category AS account_type", "trim(label) AS number",
+        "detail AS account_description",
     )
     return accounts.where("number != '' AND NOT startswith(number, '%')")
 
@@ -31,14 +32,14 @@ def ledger_accounts(lookups: Lookups, policy: Policy) -> DataFrame:
         derive(numbered, _digits=undashed("account_num"))
         .join(_mapping(lookups, "account_map", "group_account"), in_source("_digits"), "left")
         .join(_mapping(lookups, "center_map", "own_center"), in_source("_digits"), "left")
+        .join(_fallback_centers(lookups), "group_account", "left")
     )
     sections = lookups.table(
         "account_tree", "code AS group_account", "label AS section", "category AS statement"
     )
     functions = lookups.table("center_tree", "code AS cost_center", "label AS center_function")
-    cost_center = F.coalesce("own_center", _fallback_center(lookups), F.lit(MISSING_CENTER))
     return (
-        derive(mapped_accounts, cost_center=cost_center)
+        derive(mapped_accounts, cost_center=f"coalesce(own_center, fallback_center, '{MISSING_CENTER}')")
         .join(sections, "group_account", "left")
         .join(functions, "cost_center", "left")
         .selectExpr(
@@ -46,6 +47,7 @@ def ledger_accounts(lookups: Lookups, policy: Policy) -> DataFrame:
             "account_type",
             *SEGMENTS,
             "account_num", "group_account", "cost_center", "section", "statement", "center_function",
+            "account_description",
         )
     )
 
@@ -69,9 +71,10 @@ def _mapping(lookups: Lookups, list_name: str, name: str) -> DataFrame:
     return lookups.joinable(entries.groupBy(SOURCE, "_digits").agg(F.min("label").alias(name)))
 
 
-def _fallback_center(lookups: Lookups) -> Column:
-    """The cost centre listed for the longest prefix of the group account."""
-    rules = [rule for rule in lookups.rules("center_fallback") if rule.code is not None]
-    longest_first = sorted(rules, key=lambda rule: -len(rule.code))
-    account = F.col("group_account")
-    return first_match((account.startswith(rule.code), rule.label) for rule in longest_first)
+def _fallback_centers(lookups: Lookups) -> DataFrame:
+    """For each group account, the cost centre that is listed for its longest prefix."""
+    group_accounts = lookups.entries("account_map", "label AS group_account")
+    lengths = group_accounts.selectExpr("*", "explode(sequence(0, length(group_account))) AS digits")
+    prefixes = derive(lengths, code="left(group_account, digits)")
+    listed = prefixes.join(lookups.table("center_fallback", "code", "label"), "code")
+    return lookups.joinable(listed.groupBy("group_account").agg(F.max_by("label", "digits").alias("fallback_center")))

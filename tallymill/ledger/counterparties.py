@@ -45,7 +45,7 @@ def journals(doc_headers: DataFrame) -> DataFrame:
             for phrase, pattern in NAME_PATTERNS.items()
         ),
         counterparty_type=first_match((mentions(phrase), kind) for phrase, kind in KINDS.items()),
-    ).selectExpr(SOURCE, "origin", "journal_number", "year_period", "counterparty", "counterparty_type")
+    ).selectExpr(*JOURNAL_KEYS, "year_period", "counterparty", "counterparty_type", "remark AS journal_remark")
 
 
 def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ LEDGER_COLUMNS = [
     "group_account", "cost_center", "section", "center_function", "signed_amount", "amount_usd",
     "counterparty", "party_name",
 ]
-AUDIT_COLUMNS = ["division", "local_currency", "rate", "statement", "counterparty_type", "remark", "created_at"]
+AUDIT_COLUMNS = [
+    "division", "local_currency", "rate", "statement", "counterparty_type", "remark", "created_at",
+    "account_description", "journal_remark",
+]
 
 
 def posting_side() -> Column:
@@ -59,9 +62,9 @@ def valued_postings(
     ).withColumnRenamed("year_period", "posting_period")
     # Accounts are joined after the shuffle, which their labels would make three times as large.
     with_headers = lines.join(headers, in_source("journal_number", "origin", "fiscal_year"), "left")
-    postings = with_headers.join(money_accounts, ACCOUNT_KEYS)
+    postings = lookups.with_source(with_headers.join(money_accounts, ACCOUNT_KEYS))
 
-    currency = F.when(one_of(SOURCE, policy.dollar_sources), USD).otherwise(lookups.home_currency())
+    currency = F.when(one_of(SOURCE, policy.dollar_sources), USD).otherwise(F.col("local_currency"))
     for rate in (SPOT, AVERAGE):
         postings = with_period_rate(
             postings, lookups, rate, currency=currency, period="posting_period", name=rate
@@ -94,8 +97,6 @@ def general_ledger(
         period_end="last_day(period_start)",
         quarter="concat('Q', (posting_period % 100 + 2) DIV 3)",
         half="concat('H', (posting_period % 100 + 5) DIV 6)",
-        division=lookups.division(),
-        local_currency=lookups.home_currency(),
     ).selectExpr(*LEDGER_COLUMNS, *AUDIT_COLUMNS)
 
 

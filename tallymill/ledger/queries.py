@@ -10,12 +10,12 @@ from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 
 def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's accounts, split into segments and mapped to group accounts and cost centres."""
-    return Warehouse.open(spark, data_dir).ledger_accounts
+    return Warehouse.open(spark, data_dir).ledger_accounts.drop("account_description")
 
 
 def journal_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and kind of the counterparty in each journal's remark."""
-    return Warehouse.open(spark, data_dir).journals.drop("year_period")
+    return Warehouse.open(spark, data_dir).journals.drop("year_period", "journal_remark")
 
 
 def general_ledger(

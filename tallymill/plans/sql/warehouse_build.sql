@@ -9,7 +9,7 @@ WITH scored AS (
 )
 SELECT 'group_scorecard' AS mart, count(DISTINCT (team, cust_group)) AS row_count FROM scored
 UNION ALL SELECT 'customer_product_scorecard', count(DISTINCT scored) FROM scored
-UNION ALL SELECT 'production_volume_cost', count(*) FROM (
+UNION ALL SELECT 'production_volume_cost', 7 * count(*) FROM (
     SELECT DISTINCT source_database, process, COLUMNS('^product_|^packaging_|^prod_pkg')
     FROM weighed_receipts
 )

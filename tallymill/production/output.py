@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import derive, expressions, pinned
 from tallymill.functions.numbers import NEGLIGIBLE
 from tallymill.functions.units import dry_share
-from tallymill.inventory.stock import stock_kg
+from tallymill.inventory.stock import weighed_stock
 from tallymill.operators.joins import allocate, attach
 from tallymill.operators.measures import period_sums, sums
 from tallymill.operators.outline import Outline
@@ -51,7 +51,7 @@ def production_volume_cost(
     *,
     share_variance: bool = False,
 ) -> DataFrame:
-    """Weight, absorption variance and unit costs per process and product, in 18 windows each.
+    """Weight, absorption variance and unit costs per process and product: a row per `measure`, in 18 windows.
 
     A receipt belongs to the process of its journal, and drops if the journal names none. Each
     receipt carries its journal's whole variance. With `share_variance`, the receipts of one journal
@@ -67,7 +67,7 @@ def production_volume_cost(
         .join(packagings, in_source("packaging_code"), "left")
         .join(product_master, in_source("product_key"), "left")
     )
-    weighed = derive(receipts, kg=stock_kg(lookups), dry_share=dry_share("dry_pct")).selectExpr(
+    weighed = derive(weighed_stock(receipts, lookups), dry_share=dry_share("dry_pct")).selectExpr(
         *PRODUCT_KEYS,
         "journal_number", "year_period", "variance_usd", "kg",
         "kg * dry_share AS dry_kg",
@@ -84,28 +84,19 @@ def production_volume_cost(
     for value in (*_TOTALS, "at_average", "at_standard"):
         named = {f"{value}_{window}": periods for window, periods in windows.items()}
         aggregates += period_sums(value, "year_period", named, empty=None)
+    measures = {value: [f"{value}_{w}" for w in windows] for value in _TOTALS}
+    for name, (amount, weight) in _RATIOS.items():
+        measures[name] = [f"IF(abs({weight}_{w}) > {NEGLIGIBLE}, {amount}_{w} / {weight}_{w}, NULL)" for w in windows]
+    rows = ", ".join(f"'{name.upper()}', {', '.join(values)}" for name, values in measures.items())
     return weighed.groupBy(*PRODUCT_KEYS).agg(*aggregates).selectExpr(
-        *PRODUCT_KEYS,
-        *(f"{value}_{window}" for value in _TOTALS for window in windows),
-        *(
-            f"IF(abs({weight}_{w}) > {NEGLIGIBLE}, {amount}_{w} / {weight}_{w}, NULL) AS {name}_{w}"
-            for name, (amount, weight) in _RATIOS.items()
-            for w in windows
-        ),
+        *PRODUCT_KEYS, f"stack({len(measures)}, {rows}) AS (measure, {', '.join(windows)})"
     )
 
 
 def volume_report(volume_cost: DataFrame, policy: Policy) -> DataFrame:
     """Each source's kilograms and dry kilograms, then its kilograms by process."""
-    windows = [*COMPARED, *MONTHLY]
-    measures = ", ".join(
-        f"'{weight.upper()}', " + ", ".join(f"{weight}_{window}" for window in windows)
-        for weight in ("kg", "dry_kg")
-    )
-    stacked = volume_cost.selectExpr(
-        SOURCE, "process", f"stack(2, {measures}) AS (measure, {', '.join(windows)})"
-    )
-    nodes = VOLUME.subtotals(stacked, *sums(windows)).where("level = 0 OR measure = 'KG'")
+    weights = volume_cost.where("measure IN ('KG', 'DRY_KG')")
+    nodes = VOLUME.subtotals(weights, *sums([*COMPARED, *MONTHLY])).where("level = 0 OR measure = 'KG'")
     # Processes come from the list of absorption accounts, so a source has only a handful.
     processes = Window.partitionBy(SOURCE, "level").orderBy(
         pinned("process", last=[policy.site_process]), "process"

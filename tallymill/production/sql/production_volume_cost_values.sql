@@ -1,4 +1,4 @@
--- The measures of production_volume_cost, one row each.
+-- The rows of production_volume_cost, one for each window.
 -- Uses: weighed_receipts
 WITH spans AS (
     SELECT
@@ -31,7 +31,8 @@ divisors AS (
 SELECT
     * EXCLUDE (name, kg, dry_kg, variance, average, standard, wet, dry),
     unnest([
-        'kg', 'dry_kg', 'variance_usd', 'avg_cost', 'std_cost', 'variance_per_kg', 'variance_per_dry_kg'
-    ]) || '_' || name AS measure,
+        'KG', 'DRY_KG', 'VARIANCE_USD', 'AVG_COST', 'STD_COST', 'VARIANCE_PER_KG', 'VARIANCE_PER_DRY_KG'
+    ]) AS measure,
+    name AS span,
     unnest([kg, dry_kg, variance, average / wet, standard / wet, variance / wet, variance / dry]) AS value
 FROM divisors

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import derive, mapped
+from tallymill.functions.columns import band, derive, mapped
 from tallymill.functions.periods import align_to_period, calendar_windows
 from tallymill.functions.text import loose_name
 from tallymill.masters.dimensions import team_lookup
@@ -35,15 +35,19 @@ def sales_and_orders(
     lines = derive(
         sales.unionByName(orders).where(f"year_period >= {(as_of.year - HISTORY_YEARS) * 100}"),
         period_date=align_to_period("invoice_date", "year_period"),
+        week="weekofyear(invoice_date)",
+        quarter=band("year_period % 100", {"Q1": 3, "Q2": 6, "Q3": 9}, "Q4"),
+        group_product="concat(cust_group, product_code)",
+        cust_product="concat(cust_name, product_name)",
         _product="lower(product_code)",
-        category_type=lookups.label("category_type", "lower(category)"),
         _group=loose_name("cust_group"),
     )
     excluded = lookups.table("excluded_order", SOURCE, "doc_num AS order_num")
     overrides = lookups.table("segment_override", "code AS _product", "label AS _override")
     teams = lookups.joinable(team_lookup(lookups).withColumnRenamed("cust_group", "_group"))
     described = (
-        lines.join(excluded, in_source("order_num"), "left_anti")
+        lookups.with_label(lines, "category_type", "lower(category)", "category_type")
+        .join(excluded, in_source("order_num"), "left_anti")
         .join(overrides, "_product", "left")
         .join(teams, "_group", "left")
     )

@@ -1,11 +1,8 @@
 """Order and invoice lines: weighed, matched with their masters, and valued in dollars."""
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, first_match, one_of
@@ -15,6 +12,7 @@ from tallymill.functions.periods import month_of
 from tallymill.functions.units import is_each, per_kg, to_kg
 from tallymill.masters.dimensions import customers
 from tallymill.operators.currency import AVERAGE, with_latest_rate, with_period_rate
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import SOURCE, in_source
@@ -34,6 +32,7 @@ VALUATION = [
     "currency", "kg", "price_per_kg", "cost_per_kg", "local_price_per_kg", "local_cost_per_kg",
     "usd_price_per_kg", "usd_cost_per_kg", "local_revenue", "local_cogs", "revenue", "cogs_usd", "profit",
 ]
+_CLASS = in_source("product_class")
 
 
 def weighed_lines(trade_lines: DataFrame, lookups: Lookups) -> DataFrame:
@@ -41,18 +40,18 @@ def weighed_lines(trade_lines: DataFrame, lookups: Lookups) -> DataFrame:
 
     A blank quantity unit counts packages. An order's open quantity is kept in its price unit.
     """
-    packagings = lookups.table(
+    packagings = lookups.entries(
         "packaging",
         SOURCE,
         "code AS packaging_code",
         "double(factor) AS package_measure",
         "label AS package_um",
     )
-    packagings = derive(packagings, package_factor=lookups.unit_factor("package_um"))
-    lines = derive(
+    packagings = lookups.joinable(lookups.with_factors(packagings, package_factor="package_um"))
+    lines = lookups.with_factors(
         trade_lines.join(packagings, in_source("packaging_code")),
-        price_factor=lookups.unit_factor("price_um"),
-        quantity_factor=lookups.unit_factor("IF(doc_type = 'INVOICE', qty_um, price_um)"),
+        price_factor="price_um",
+        quantity_factor="IF(doc_type = 'INVOICE', qty_um, price_um)",
     )
     package = {"package_measure": "package_measure", "package_factor": "package_factor"}
     in_packages = is_each("qty_um") | F.expr("qty_um IS NULL OR trim(qty_um) = ''")
@@ -77,27 +76,21 @@ class SalesScope:
         self, trade_lines: DataFrame, parties: DataFrame, product_master: DataFrame, lookups: Lookups
     ):
         self._lines = weighed_lines(trade_lines, lookups)
-        self._customers = (
-            customers(parties)
-            .where(one_of("upper(cust_division)", lookups.codes("sales_division")))
-            .selectExpr(
-                SOURCE,
-                "party_key",
-                "cust_code",
-                "cust_name",
-                "coalesce(nullif(group_id, ''), cust_name) AS cust_group",
-                "sales_rep",
-                "country AS cust_country",
-                "upper(industry_code) AS industry",
-            )
-        )
-        self._products = (
-            derive(product_master, product_class="upper(product_class)")
-            .where(one_of("product_class", lookups.codes("sales_class")))
+        self._lookups = lookups
+        self._customers = lookups.listed(customers(parties), "sales_division", "upper(cust_division)").selectExpr(
+            SOURCE,
+            "party_key",
+            "cust_code",
+            "cust_name",
+            "coalesce(nullif(group_id, ''), cust_name) AS cust_group",
+            "sales_rep",
+            "country AS cust_country",
+            "upper(industry_code) AS industry",
         )
+        products = derive(product_master, product_class="upper(product_class)")
+        self._products = lookups.listed(products, "sales_class", "product_class")
         self._countries = lookups.table("country", SOURCE, "code", "label AS country_name")
-        self._division = lookups.division()
-        self._segment = _segment(lookups.rules("segment_rule"))
+        self._rules = _segment_rules(products, lookups)
 
     def order_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the ORDER `headers`, in the customer's country."""
@@ -128,12 +121,15 @@ class SalesScope:
         described = documents.join(self._customers, in_source("party_key")).join(
             self._countries.withColumnRenamed("code", country), in_source(country)
         )
+        general_rules = self._rules.where("industry IS NULL").selectExpr(*_CLASS, "rule AS general_rule")
         lines = (
             self._lines.where(f"doc_type = '{doc_type}'")
             .join(described, in_source("doc_num"))
             .join(self._products, in_source("product_key"))
+            .join(general_rules, _CLASS, "left")
+            .join(self._rules, [*_CLASS, "industry"], "left")
         )
-        return derive(lines, division=self._division, segment=self._segment)
+        return derive(self._lookups.with_source(lines), segment="least(rule, general_rule).label")
 
 
 def invoiced_lines(invoice_lines: DataFrame, lookups: Lookups, policy: Policy) -> DataFrame:
@@ -145,7 +141,7 @@ def invoiced_lines(invoice_lines: DataFrame, lookups: Lookups, policy: Policy) -
     live = invoice_lines.where(
         f"NOT invoice_cancelled AND year_period > {policy.first_trade_year * 100}"
     )
-    home = lookups.home_currency()
+    home = F.col("local_currency")
     lines = with_period_rate(
         live, lookups, AVERAGE, currency=home, period="year_period", name="home_rate"
     )
@@ -196,7 +192,7 @@ def live_order_lines(
     lines = order_lines.where(
         f"NOT cancelled AND NOT closed AND order_date >= DATE '{policy.first_trade_year}-01-01'"
     ).join(pools, in_source("prod_pkg_code", "facility"))
-    for name, currency in (("order_rate", "upper(currency)"), ("home_rate", lookups.home_currency())):
+    for name, currency in (("order_rate", "upper(currency)"), ("home_rate", "local_currency")):
         lines = with_latest_rate(lines, lookups, AVERAGE, currency=currency, name=name)
     fiscal_month = F.when(~one_of(SOURCE, policy.calendar_month_sources), F.expr("fiscal_month"))
     lines = derive(
@@ -225,9 +221,11 @@ def open_order_lines(live_lines: DataFrame) -> DataFrame:
 def created_recently(orders: DataFrame, now: datetime) -> DataFrame:
     """The order headers or lines entered in the 24 hours before `now` or since, with `created_ts`.
 
-    `now` is a wall-clock time in the zone that the sources write in.
+    `now` is a wall-clock time in the zone that the sources write in. Packed times sort as text
+    unless they are padded, which gives the scan a bound that loses nothing.
     """
-    timed = derive(orders, created_ts=parse_time("trim(created_date_time)", ERP_PACKED_TIME))
+    bound = f"created_date_time >= '{now - NEW_ORDER_SPAN:%Y%m%d%H}' OR startswith(created_date_time, ' ')"
+    timed = derive(orders.where(bound), created_ts=parse_time("trim(created_date_time)", ERP_PACKED_TIME))
     return timed.where(is_new(now))
 
 
@@ -255,18 +253,21 @@ def _extend(lines: DataFrame) -> DataFrame:
     return derive(amounts, profit="revenue - cogs_usd")
 
 
-def _segment(rules: Sequence[Row]) -> Column:
-    """The label of the first rule whose conditions a line meets; a null condition accepts all."""
-
-    def rank(rule: Row) -> tuple:
-        return rule.code is None, rule.code or "", rule.label is None, rule.label or ""
+def _segment_rules(products: DataFrame, lookups: Lookups) -> DataFrame:
+    """The first `rule` for each source and product class in use, per `industry` that rules name or null for any.
 
-    def holds(rule: Row) -> Column:
-        wanted = {SOURCE: rule[SOURCE], "product_class": rule.category, "industry": rule.detail}
-        tests = [F.expr(name) == value for name, value in wanted.items() if value is not None]
-        return reduce(and_, tests) if tests else F.lit(True)
-
-    return first_match((holds(rule), rule.label) for rule in sorted(rules, key=rank)).cast("string")
+    A rule's null condition accepts everything, so each class looks for rules in four ways.
+    """
+    rules = lookups.table(
+        "segment_rule",
+        f"array({SOURCE}, category) AS conditions",
+        "detail AS industry",
+        "struct(isnull(code), code, isnull(label), label) AS rule",
+    )
+    ways = ", ".join(f"array({one}, {other})" for one in (SOURCE, "NULL") for other in ("product_class", "NULL"))
+    classes = products.select(*_CLASS).distinct().selectExpr("*", f"explode(array({ways})) AS conditions")
+    firsts = classes.join(rules, "conditions").groupBy(*_CLASS, "industry").agg(F.min("rule").alias("rule"))
+    return broadcast_if_small(firsts)
 
 
 def _with_fiscal_month(lines: DataFrame, lookups: Lookups) -> DataFrame:
@@ -280,4 +281,4 @@ def _with_fiscal_month(lines: DataFrame, lookups: Lookups) -> DataFrame:
         .selectExpr("year_period", "explode(sequence(begin_date, end_date)) AS ship_date")
     )
     calendar = days.groupBy("ship_date").agg(F.expr("min(year_period) AS fiscal_month"))
-    return lines.join(lookups.joinable(calendar), "ship_date", "left")
+    return lines.join(broadcast_if_small(calendar), "ship_date", "left")

@@ -30,16 +30,15 @@ def price_book(
     Prices that start in the future are listed too. Dollar prices use budget rates, so that they
     compare with the budget; a currency without one passes through.
     """
-    factor = lookups.unit_factor("sale_um")
     current = derive(
-        prices.where(f"to_date IS NULL OR to_date >= DATE '{as_of}'"),
+        lookups.with_factors(prices.where(f"to_date IS NULL OR to_date >= DATE '{as_of}'"), factor="sale_um"),
         price="breaks_price_1",
         price_per_kg=per_kg(
             "breaks_price_1",
-            factor=factor,
+            factor="factor",
             per_package=is_each("sale_um"),
             package_measure="sale_measure",
-            package_factor=factor,
+            package_factor="factor",
         ),
         budget_rate=F.ifnull(mapped("upper(currency)", policy.budget_rates, "double"), F.lit(1.0)),
     )

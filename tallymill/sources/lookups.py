@@ -1,35 +1,20 @@
 """Access to the curated lists: rates, units, mappings, exclusions and rules."""
 
-from collections import defaultdict
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnLike, as_column, mapped, one_of
+from tallymill.functions.columns import ColumnLike, as_column, derive
 from tallymill.sources.files import Folder
 from tallymill.sources.tables import SOURCE
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
-# Lists of a few entries that act as settings. They are compiled into expressions, which costs no
-# join and lets Spark apply them at the scan. Every other list is joined.
-RULE_LISTS = (
-    "source",
-    "unit",
-    "sales_division",
-    "sales_class",
-    "segment_rule",
-    "category_type",
-    "stock_category",
-    "center_fallback",
-)
-MAX_RULES = 5_000
-
 
 class Lookups:
-    """The lists of a `lookups` table, which has one row per list and key."""
+    """The lists of a `lookups` table, which has one row per list and key. All are joined, however long."""
 
     def __init__(self, entries: DataFrame):
         self._entries = entries
@@ -49,46 +34,31 @@ class Lookups:
         """One list, ready to be joined to a large table."""
         return self.joinable(self.entries(list_name, *columns))
 
-    def rules(self, list_name: str) -> list[Row]:
-        """The entries of one of `RULE_LISTS`."""
-        return self._rules[list_name]
-
-    def codes(self, list_name: str) -> list[str]:
-        """The codes of one of `RULE_LISTS`."""
-        return [rule.code for rule in self.rules(list_name)]
+    def with_label(self, rows: DataFrame, list_name: str, code: ColumnLike, name: str) -> DataFrame:
+        """Add the label that a list has for `code`, under `name`."""
+        return self._with_value(rows, list_name, code, "label", name)
 
-    def label(self, list_name: str, code: ColumnLike) -> Column:
-        """The label of `code` in one of `RULE_LISTS`."""
-        return mapped(code, {rule.code: rule.label for rule in self.rules(list_name)}, "string")
+    def with_factors(self, rows: DataFrame, default: float | None = None, **units: str) -> DataFrame:
+        """Add the units per kilogram of each of `units`, which may be written in any case."""
+        for name, unit in units.items():
+            rows = self._with_value(rows, "unit", f"upper({unit})", "double(factor)", name)
+        return rows if default is None else derive(rows, **{name: F.ifnull(name, F.lit(default)) for name in units})
 
-    def unit_factor(self, unit: ColumnLike, default: float | None = None) -> Column:
-        """Units per kilogram, for a unit written in any case."""
-        units = [rule for rule in self.rules("unit") if rule.factor is not None]
-        factors = {rule.code: float(rule.factor) for rule in units}
-        factor = mapped(F.upper(as_column(unit)), factors, "double")
-        return factor if default is None else F.ifnull(factor, F.lit(default))
+    def with_source(self, rows: DataFrame) -> DataFrame:
+        """Add the `division` that a row's source belongs to, and the `local_currency` of its books."""
+        sources = self.table("source", SOURCE, "label AS division", "category AS local_currency")
+        return rows.join(sources, SOURCE, "left")
 
-    def division(self) -> Column:
-        """The division that a row's source belongs to."""
-        return mapped(SOURCE, {rule[SOURCE]: rule.label for rule in self.rules("source")}, "string")
+    def listed(self, rows: DataFrame, list_name: str, code: ColumnLike) -> DataFrame:
+        """The rows whose `code` is in a list."""
+        return rows.join(self.table(list_name, "code AS _code"), as_column(code) == F.col("_code"), "left_semi")
 
-    def home_currency(self) -> Column:
-        """The currency that a row's source keeps its books in."""
-        currencies = {rule[SOURCE]: rule.category for rule in self.rules("source")}
-        return mapped(SOURCE, currencies, "string")
+    def _with_value(self, rows: DataFrame, list_name: str, code: ColumnLike, value: str, name: str) -> DataFrame:
+        values = self.table(list_name, "code AS _code", f"{value} AS {name}")
+        return rows.join(values, as_column(code) == F.col("_code"), "left").drop("_code")
 
     @cached_property
     def _is_small(self) -> bool:
         files = [unquote(uri) for uri in self._entries.inputFiles()]
         sizes = (Folder(self._entries.sparkSession, file).size() for file in files)
         return bool(files) and sum(sizes) <= MAX_BROADCAST_BYTES
-
-    @cached_property
-    def _rules(self) -> dict[str, list[Row]]:
-        rows = self._entries.where(one_of("list_name", RULE_LISTS)).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"The rule lists {RULE_LISTS} hold more than {MAX_RULES} entries")
-        by_list = defaultdict(list)
-        for row in rows:
-            by_list[row.list_name].append(row)
-        return {name: by_list[name] for name in RULE_LISTS}

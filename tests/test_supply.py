@@ -91,7 +91,7 @@ def test_a_journal_with_two_receipts(spark, share_variance, variance):
         [("EU", 1, "MILL", 80.0), ("EU", 2, None, 7.0)],
         "source_database string, journal_number bigint, process string, variance_usd double",
     )
-    (made,) = production_volume_cost(
+    rows = production_volume_cost(
         warehouse.input("stock_records"),
         warehouse.product_master,
         absorption,
@@ -99,8 +99,9 @@ def test_a_journal_with_two_receipts(spark, share_variance, variance):
         TODAY,
         share_variance=share_variance,
     ).collect()
-    assert len(made) == 7 + 126
-    assert (made.process, made.kg_cy_ytd, made.dry_kg_m08, made.kg_py_ytd) == ("MILL", 40, 10, None)
-    assert (made.avg_cost_cy_month, made.std_cost_cy_qtr, made.std_cost_m07) == (0.5, 4, None)
-    assert made.variance_usd_cy_ytd == variance
-    assert (made.variance_per_kg_m08, made.variance_per_dry_kg_m08) == (variance / 40, variance / 10)
+    made = {row.measure: row for row in rows}
+    assert (len(rows), len(rows[0])) == (7, 8 + 18)
+    assert (made["KG"].process, made["KG"].cy_ytd, made["DRY_KG"].m08, made["KG"].py_ytd) == ("MILL", 40, 10, None)
+    assert (made["AVG_COST"].cy_month, made["STD_COST"].cy_qtr, made["STD_COST"].m07) == (0.5, 4, None)
+    assert made["VARIANCE_USD"].cy_ytd == variance
+    assert (made["VARIANCE_PER_KG"].m08, made["VARIANCE_PER_DRY_KG"].m08) == (variance / 40, variance / 10)
