@@ -20,6 +20,8 @@ HR_DATE = "MM/dd/yyyy"
 HR_TIME = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
+FLOAT_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+WHOLE_TEXT = r"^ *([+-]?\d+)(\.0*)? *\z"
 
 
 class FlagDialect(NamedTuple):
@@ -51,6 +53,17 @@ def parse_whole(text: ColumnLike, integer_type: str = "bigint") -> Column:
     return parse_decimal(text, 19, 0).try_cast(integer_type)
 
 
+def parse_exact_whole(text: ColumnLike, integer_type: str = "bigint") -> Column:
+    """Plain decimal text that is a whole number as written; a fraction, however small, gives null."""
+    return F.regexp_extract(as_column(text), WHOLE_TEXT, 1).try_cast(integer_type)
+
+
+def parse_float(text: ColumnLike) -> Column:
+    """Decimal text with an optional exponent. Spark's own cast would also take NaN, 12d and 0x1p3."""
+    number = F.regexp_substr(as_column(text), F.lit(FLOAT_TEXT)).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def parse_time(text: ColumnLike, layout: str) -> Column:
     """A zoneless time written exactly in `layout`.
 

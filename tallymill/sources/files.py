@@ -4,6 +4,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files whose names start with these.
+HIDDEN_PREFIXES = ("_", ".")
+
 _UTF8 = "UTF-8"
 
 
@@ -11,6 +14,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.location = str(location).rstrip("/")
@@ -39,7 +43,7 @@ class Folder:
         return sorted(
             name
             for name, is_folder in self.children(path).items()
-            if not is_folder and not name.startswith(("_", "."))
+            if not is_folder and not name.startswith(HIDDEN_PREFIXES)
         )
 
     def first_line(self, path: str) -> str:
@@ -66,5 +70,11 @@ class Folder:
         if not self._system.rename(self._path(source), target):
             raise OSError(f"Could not move {self.locate(source)} to {self.locate(destination)}")
 
+    def copy_out(self, path: str, location: str) -> None:
+        """Copy a file or folder to a new location on any file system."""
+        other = Folder(self._spark, location)
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path(path), other._system, other._path(""), False, False, self._system.getConf())
+
     def _path(self, path: str) -> Any:
         return self._path_class(self.locate(path))

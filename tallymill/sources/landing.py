@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill.sources.files import Folder
+from tallymill.sources.files import HIDDEN_PREFIXES, Folder
+from tallymill.sources.scratch import scratch_folder
 
 FILE_PATH = "_file_path"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -89,8 +90,16 @@ class LandingFolder(Landing):
         frames = [
             self.spark.read.schema(text_schema(export.columns))
             .options(header=True, sep=separator, multiLine=self._multiline)
-            .csv(self._folder.locate(_GLOB_CHARACTERS.sub(r"\\\g<0>", export.path)))
+            .csv(self._readable(export.path))
             .withColumn(FILE_PATH, F.lit(export.path))
             for export in exports
         ]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+    def _readable(self, path: str) -> str:
+        """Where Spark can read an export. One that it would pass over as hidden is first copied under another name."""
+        if not path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
+            return self._folder.locate(_GLOB_CHARACTERS.sub(r"\\\g<0>", path))
+        copy = f"{scratch_folder(self.spark, 'export')}/export.csv"
+        self._folder.copy_out(path, copy)
+        return copy

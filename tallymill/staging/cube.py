@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import CUBE_TIME, Parser, parse_time, strictly
+from tallymill.functions.parsing import CUBE_TIME, Parser, parse_float, parse_time, strictly
 from tallymill.functions.text import clean_text
 from tallymill.operators.selection import latest_load
 from tallymill.staging.spec import TEXT, UNTOUCHED, TableSpec
@@ -37,7 +37,7 @@ FACTS = TableSpec(
         "ic": _partner,
         "data_type_name": UNTOUCHED,
         **_strict("bigint", "district_id", "cost_center_id"),
-        **_strict("double", "amount"),
+        "amount": strictly(parse_float, "amount"),
         **_UPDATE_TIME,
         "source_file": UNTOUCHED,
     }
@@ -51,7 +51,7 @@ HIERARCHY = TableSpec(
     conventions={**_strict("int", "dim_id"), **_UPDATE_TIME, "parent_*": TEXT},
     default=UNTOUCHED,
 )
-RATES = TableSpec(_strict("double", "rate"), conventions=_UPDATE_TIME, default=UNTOUCHED)
+RATES = TableSpec({"rate": strictly(parse_float, "rate")}, conventions=_UPDATE_TIME, default=UNTOUCHED)
 
 
 def stage_facts(raw: DataFrame) -> DataFrame:
