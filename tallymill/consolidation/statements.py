@@ -55,6 +55,9 @@ def balance_sheet(facts_usd: DataFrame, accounts: DataFrame) -> DataFrame:
     """Closing balances per entity, account, scenario and period."""
     return (
         _closing_balances(facts_usd, accounts, BALANCE_SHEET, "left_semi")
+        # The greatest of texts takes a sort, so the facts are first summed with their labels as keys.
+        .groupBy(*LINE_KEYS, "entity_name", "currency")
+        .agg(F.sum("amount_usd").alias("amount_usd"))
         .groupBy(*LINE_KEYS)
         .agg(
             *expressions(

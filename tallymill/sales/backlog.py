@@ -146,16 +146,17 @@ def drilldown(lines: DataFrame) -> DataFrame:
 
     A group shows the sales rep of its largest customer within a segment.
     """
-    nodes = _BY_GROUP_WITH_REP.subtotals(lines, *sums(AMOUNTS))
-    numbered = BY_GROUP.number_siblings(nodes, _is_catch_all("cust_group"), cents("cy_year").desc())
+    nodes = checkpoint(_BY_GROUP_WITH_REP.subtotals(lines, *sums(AMOUNTS)))
     group_reps = (
-        numbered.where("level = 3")
+        nodes.where("level = 3")
         .groupBy("cust_group")
         .agg(F.min_by("sales_rep", F.struct(-cents("cy_year"), "sales_rep")).alias("sales_rep"))
     )
-    groups = attach(numbered.where("level = 1").drop("sales_rep"), group_reps, ["cust_group"])
-    others = derive(numbered.where("level != 1"), sales_rep="IF(level = 3, sales_rep, NULL)")
-    return groups.unionByName(others).selectExpr("level", *BY_GROUP.keys, "sales_rep", "position", *AMOUNTS)
+    groups = attach(nodes.where("level = 1").drop("sales_rep"), group_reps, ["cust_group"])
+    others = derive(nodes.where("level != 1"), sales_rep="IF(level = 3, sales_rep, NULL)")
+    order = (_is_catch_all("cust_group"), cents("cy_year").desc())
+    numbered = BY_GROUP.number_siblings(groups.unionByName(others), *order)
+    return numbered.selectExpr("level", *BY_GROUP.keys, "sales_rep", "position", *AMOUNTS)
 
 
 def outline_under(top: Top) -> Outline:
