@@ -20,6 +20,7 @@ from tallymill.policy import Policy
 from tallymill.session import session_builder
 from tallymill.sources.landing import LandingFolder
 from tallymill.sources.tables import InputTables
+from tallymill.staging.erp import StagedErp
 from tallymill.streaming import feeds
 from tallymill.streaming.inbox import read_inbox
 
@@ -40,6 +41,11 @@ _ARGUMENTS = {
         "type": datetime.fromisoformat,
         "help": f"the reporting time, such as 2026-08-14T15:00 (default: now in {SOURCE_TIME_ZONE})",
     },
+    "--policy": {"help": "a TOML file that sets fields of the policy, such as budget_rates"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no field holds a line break, so one large file can be read by many tasks",
+    },
     "--tables": {"nargs": "+", "help": "ERP tables (default: all that have landed)"},
     "--min-sources": {"type": int, "default": 1, "help": "refuse a table with fewer sources"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "the reports' format"},
@@ -49,18 +55,22 @@ _ARGUMENTS = {
     },
     "--output": {"help": "a new folder to write the result to as Parquet, instead of printing it"},
 }
+_LOAD = "--landing --single-line --target"
+_BUILD = "--data --target --now --policy"
 _COMMANDS = {
-    "load-erp": ("Load ERP snapshots into raw tables", "--landing --target --tables --min-sources"),
-    "load-cube": ("Load the cube's facts, trees and rates", "--landing --target"),
-    "load-hr": ("Load the international HR export", "--landing --target"),
-    "load-lists": ("Load the hand-kept lookup files", "--landing --target"),
-    "stage": ("Load the ERP, cube and HR files and store the staged tables", "--landing --target"),
-    "stage-erp": ("Load ERP tables and store them with every column typed", "--landing --target --tables"),
-    "merge-cube": ("Merge landed period files into the stored cube facts", "--landing --target"),
-    "build": ("Build every mart from the input and raw tables", "--data --target --now --conform"),
-    "refresh": ("Load, build and report", "group --landing --data --target --now --format --conform"),
-    "report": ("Write a group's reports from the stored marts", "group --target --now --format"),
-    "follow": ("Keep a live table current", "live_table --inbox --data --target --now --every --files-per-batch"),
+    "load-erp": ("Load ERP snapshots into raw tables", f"{_LOAD} --tables --min-sources --policy"),
+    "load-cube": ("Load the cube's facts, trees and rates", _LOAD),
+    "load-hr": ("Load the international HR export", _LOAD),
+    "load-lists": ("Load the hand-kept lookup files", _LOAD),
+    "stage": ("Load the ERP, cube and HR files and store the staged tables", f"{_LOAD} --policy"),
+    "stage-erp": ("Load ERP tables and store them with every column typed", f"{_LOAD} --data --tables --policy"),
+    "merge-cube": ("Merge landed period files into the stored cube facts", _LOAD),
+    "build": ("Build every mart from the input and raw tables", f"{_BUILD} --conform"),
+    "build-payroll": ("Build the payroll facts and the accrued pay", _BUILD),
+    "refresh": ("Load, build and report", f"group --landing --single-line {_BUILD} --format --conform"),
+    "refresh-marts": ("Load ERP exports and lists, and build the ERP's marts", f"--landing --single-line {_BUILD}"),
+    "report": ("Write a group's reports from the stored marts", "group --target --now --policy --format"),
+    "follow": ("Keep a live table current", f"live_table --inbox {_BUILD} --every --files-per-batch"),
     "query": ("Run a named query", "name --data --now --output"),
 }
 
@@ -76,16 +86,25 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one command, and return its audit or the query's result."""
-    now = getattr(args, "now", None) or datetime.now(ZoneInfo(SOURCE_TIME_ZONE)).replace(tzinfo=None)
+    """Run one command, and return the query's result or the job's audit, which is also stored whole below `audits`."""
     if args.command == "query":
         query = named_queries()[args.name]
         dated = "now" in inspect.signature(query).parameters
-        return query(spark, args.data, now=now) if dated else query(spark, args.data)
+        return query(spark, args.data, now=_now(args)) if dated else query(spark, args.data)
+    target = Target(spark, args.target)
+    name = "-".join(vars(args)[part] for part in ("command", "group", "live_table") if part in args)
+    return target.area("audits").replace(name, _run_job(spark, args, target))
+
 
-    target, policy = Target(spark, args.target), Policy()
+def _now(args: argparse.Namespace) -> datetime:
+    return getattr(args, "now", None) or datetime.now(ZoneInfo(SOURCE_TIME_ZONE)).replace(tzinfo=None)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> DataFrame:
+    now = _now(args)
+    policy = Policy.from_file(args.policy) if getattr(args, "policy", None) else Policy()
     raw = RawTables(target)
-    landing = LandingFolder(spark, args.landing) if "landing" in args else None
+    landing = LandingFolder(spark, args.landing, multiline=not args.single_line) if "landing" in args else None
     inputs = InputTables(spark, args.data) if "data" in args else None
     match args.command:
         case "load-erp":
@@ -105,11 +124,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "stage-erp":
             tables = args.tables or erp.landed_tables(landing)
             erp.load_tables(tables, landing, raw.open, expected=policy.sources)
-            return jobs.stage_erp_tables(tables, raw, target)
+            return jobs.stage_erp_tables(tables, StagedErp(raw, inputs.read("erp_columns")), target)
         case "merge-cube":
             return jobs.merge_cube_periods(landing, target)
         case "build":
             return jobs.build_marts(inputs, raw, target, now, policy, conform=args.conform)
+        case "build-payroll":
+            return jobs.build_marts(inputs, raw, target, now, policy, names=["payroll_facts", "accrued_pay"])
+        case "refresh-marts":
+            return jobs.refresh_marts(inputs, landing, target, now, policy)
         case "refresh":
             return jobs.refresh(
                 args.group, inputs, landing, target, now, policy, args.format, conform=args.conform
@@ -119,7 +142,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "follow":
             name = args.live_table
             arriving = read_inbox(spark, feeds.FOLLOWED_TABLES[name], args.inbox, args.files_per_batch)
-            table, stream = feeds.follow(name, arriving, Warehouse(inputs, raw, now, policy), target, args.every)
+            table, stream = feeds.follow(
+                name, arriving, lambda: Warehouse(inputs, raw, _now(args), policy), target, args.every
+            )
             stream.awaitTermination()
             return row_counts({name: table.read()}, "table_name")
     raise ValueError(f"Unknown command {args.command}")

@@ -6,7 +6,7 @@ Sources run different ERP releases whose columns differ, so columns are matched
 
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,6 +43,27 @@ def column_name(header_name: str) -> str:
     return re.sub(r"\W", "_", header_name.lower())
 
 
+def folder_pattern(table: str) -> str:
+    """A table's folder in every source."""
+    return f"{FOLDER}/*/{table}"
+
+
+def current_paths(paths: DataFrame, *, with_previous: bool = False) -> DataFrame:
+    """Of a listing of `file_path`s, all but those outside each source and table's newest hour folder.
+
+    `with_previous` also keeps the CSV file just before that folder.
+    """
+    parts = derive(paths, part="split(file_path, '/')", is_csv="file_path ILIKE '%.csv'")
+    table = "get(part, 0), upper(get(part, 1)), upper(get(part, 2))"
+    hour = "slice(part, 4, greatest(least(size(part) - 4, 4), 0))"
+    is_newest = f"rank() OVER (PARTITION BY {table} ORDER BY {hour} DESC) = 1"
+    marked = derive(parts, kept=f"part[0] != '{FOLDER}' OR {is_newest}")
+    if with_previous:
+        precedes = f"is_csv AND lead(kept) OVER (PARTITION BY {table}, is_csv ORDER BY file_path)"
+        marked = derive(marked, kept=f"kept OR {precedes}")
+    return marked.where("kept").select("file_path")
+
+
 def landed_tables(landing: Landing) -> list[str]:
     """The tables that any source has a folder for."""
     return sorted({table for _, table, _ in _table_folders(landing)})
@@ -61,6 +82,24 @@ def find_snapshots(landing: Landing, table: str, expected: Iterable[str] = ()) -
     return [_newest(landing, source, folders[source]) for source in sorted(folders)]
 
 
+def previous_snapshot(landing: Landing, snapshot: Snapshot) -> Snapshot:
+    """The CSV file of the same source and table that comes just before a loaded one in path order."""
+
+    def earlier(folder: str) -> Iterator[str]:
+        for name, is_folder in sorted(landing.children(folder).items(), key=_path_order, reverse=True):
+            path = f"{folder}/{name}"
+            if path < snapshot.path and _is_csv(name):
+                yield path
+            elif path < snapshot.path and is_folder:
+                yield from earlier(path)
+
+    own = (snapshot.source, snapshot.path.split("/")[2].upper())
+    path = max(next(earlier(folder), "") for source, table, folder in _table_folders(landing) if (source, table) == own)
+    if not path:
+        return Snapshot(snapshot.source, NO_FILE)
+    return Snapshot(snapshot.source, LOADED, path, landing.header(path, SEPARATOR))
+
+
 def read_snapshots(
     landing: Landing, table: str, snapshots: Sequence[Snapshot], min_sources: int = 1
 ) -> DataFrame:
@@ -146,6 +185,15 @@ def schema_drift(landing: Landing) -> DataFrame:
     )
 
 
+def _is_csv(name: str) -> bool:
+    return name.lower().endswith(".csv")
+
+
+def _path_order(child: tuple[str, bool]) -> str:
+    name, is_folder = child
+    return f"{name}/" if is_folder and not _is_csv(name) else name
+
+
 def _subfolders(landing: Landing, folder: str) -> list[str]:
     return [name for name, is_folder in landing.children(folder).items() if is_folder]
 
@@ -171,7 +219,7 @@ def _newest(landing: Landing, source: str, folders: list[str]) -> Snapshot:
         (name, f"{folder}/{name}")
         for folder in folders
         for name in landing.children(folder)
-        if name.lower().endswith(".csv")
+        if _is_csv(name)
     ]
     if not files:
         return Snapshot(source, NO_FILE)

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.concurrency import for_each
 from tallymill.functions.parsing import Parser, strictly
+from tallymill.operators.currency import AVERAGE, SPOT
 from tallymill.sources.landing import FILE_PATH, Export, Landing
 from tallymill.sources.store import TableStore
 from tallymill.staging.spec import BIGINT, INT, RATE, UNTOUCHED, TableSpec
@@ -21,6 +23,9 @@ NUMERIC_COLUMNS = {
     "rate": RATE,
     "conversion": RATE,
 }
+# The files that marts use: the start of a rate file's name before its currency, and the file of units.
+RATE_FILES = {"exch_rate": AVERAGE, "exch_spot_rate": SPOT}
+UNIT_FILE = "weight_conversion"
 
 
 def landed_lists(landing: Landing) -> list[str]:
@@ -47,3 +52,25 @@ def load_lists(landing: Landing, store: TableStore) -> dict[str, DataFrame]:
         landed_lists(landing),
         lambda name: store.replace(name, read_list(landing, name)),
     )
+
+
+def with_lists(lookups: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """`lookups` in which each loaded file replaces its whole rate series, or the whole list of units.
+
+    So a period that a file lacks has no rate. Of several records for one key, the greatest counts.
+    """
+    for name, records in lists.items():
+        kind, _, currency = name.rpartition("_")
+        if name == UNIT_FILE:
+            replaced = F.col("list_name") == "unit"
+            entries = records.selectExpr("'unit' AS list_name", "upper(weight) AS code", "conversion AS factor")
+        elif kind in RATE_FILES:
+            series = {"list_name": F.lit(RATE_FILES[kind]), "code": F.lit(currency.upper())}
+            replaced = (F.col("list_name") == series["list_name"]) & F.col("code").eqNullSafe(series["code"])
+            entries = records.selectExpr("period AS year_period", "rate AS factor").withColumns(series)
+        else:
+            continue
+        keys = entries.drop("factor").columns
+        greatest = entries.dropna(subset=keys).groupBy(*keys).agg(F.max("factor").alias("factor"))
+        lookups = lookups.where(~replaced).unionByName(greatest, allowMissingColumns=True)
+    return lookups

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr, lists
+from tallymill.ingest.raw import current_files, restore_archive
 from tallymill.plans.storage import RawTables, Target
 from tallymill.policy import Policy
-from tallymill.sources.archive import open_archive, restore_archive
+from tallymill.sources.archive import open_archive
 from tallymill.sources.tables import SOURCE
 from tallymill.staging.cube import FACTS
 from tallymill.staging.spec import UNTOUCHED, TableSpec
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 def erp_snapshot_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The raw cash receipts, loaded from each source's newest snapshot."""
     raw = RawTables(Target(spark, target)).open
-    landing = restore_archive(spark, data_dir, f"{erp.FOLDER}/*/ARCASH")
+    landing = restore_archive(spark, data_dir, erp.folder_pattern("ARCASH"))
     audit = erp.load_table("ARCASH", landing, raw, expected=Policy().sources)
     log.info("ARCASH rows per source: %s", dict(audit.select(SOURCE, "row_count").collect()))
     columns = dict.fromkeys([SOURCE, *CASH_RECEIPT_FIELDS, *erp.LINEAGE], UNTOUCHED)
@@ -69,4 +70,4 @@ def lookup_files_load(spark: SparkSession, data_dir: str, target: str | None = N
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each source's newest export has or lacks compared with the others."""
-    return erp.schema_drift(open_archive(spark, data_dir).only(erp.FOLDER))
+    return erp.schema_drift(current_files(open_archive(spark, data_dir), erp.FOLDER))

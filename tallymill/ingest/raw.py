@@ -1,12 +1,11 @@
 """Raw tables by name, whether they were loaded into a store or are read where they landed."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr
-from tallymill.sources.archive import open_archive
-from tallymill.sources.landing import Landing
+from tallymill.sources.archive import LandingArchive, open_archive
+from tallymill.sources.landing import Landing, LandingFolder
+from tallymill.sources.scratch import scratch_folder
 
 
 class LandedTables:
@@ -31,8 +30,25 @@ class ArchivedTables:
         self._data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        return self._landed.read(name)
+        folders = {**dict.fromkeys(cube.FILE_PATTERNS, cube.FOLDER), hr.TABLE: hr.FOLDER}
+        folder = folders.get(name, erp.folder_pattern(name))
+        return LandedTables(current_files(open_archive(self._spark, self._data_dir), folder)).read(name)
+
+
+def current_files(archive: LandingArchive, *folders: str, with_previous: bool = False) -> LandingArchive:
+    """Some folders of an archive without the stale ERP snapshots, so that history costs a load next to nothing."""
+    chosen = archive.only(*folders)
+    if any(folder.partition("/")[0] == erp.FOLDER for folder in folders):
+        return chosen.of_paths(erp.current_paths(chosen.paths(), with_previous=with_previous))
+    return chosen
+
+
+def restore_current(archive: LandingArchive, *folders: str, with_previous: bool = False) -> LandingFolder:
+    """The `current_files`, restored in a scratch folder."""
+    current = current_files(archive, *folders, with_previous=with_previous)
+    return current.restore(scratch_folder(archive.spark, "landing"))
+
 
-    @cached_property
-    def _landed(self) -> LandedTables:
-        return LandedTables(open_archive(self._spark, self._data_dir))
+def restore_archive(spark: SparkSession, data_dir: str, *folders: str) -> LandingFolder:
+    """`restore_current` on the `export_records` in `data_dir`."""
+    return restore_current(open_archive(spark, data_dir), *folders)

@@ -1,11 +1,20 @@
 """Counts that describe stored tables, for the audit that each job returns."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_AS_NUMBER = {
+    "string": "length({})",
+    "array": "array_size({})",
+    "date": "unix_date({})",
+    "timestamp": "unix_seconds({})",
+    "timestamp_ntz": "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {})",
+}
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `frames`, which have the same columns."""
@@ -33,3 +42,25 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     profiles = stack(profile(table, rows) for table, rows in tables.items())
     return profiles.selectExpr("table_name", "column_name", "row_count", "null_count")
+
+
+def column_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`row_count`, `null_count` and `checksum` of each of `columns` in each group `by`, from one pass.
+
+    A checksum adds up numbers, the lengths of texts and lists, true as 1, and the days of dates or
+    the seconds of times since 1970. It is 0 where there is nothing to add.
+    """
+    types = {name: re.match("[a-z_]+", data_type)[0] for name, data_type in rows.dtypes}
+    figures = ", ".join(
+        f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count(`{name}`) AS null_count, "
+        f"ifnull(sum(double({_AS_NUMBER.get(types[name], '{}').format(f'`{name}`')})), 0) AS checksum)"
+        for name in columns
+    )
+    return rows.groupBy(*by).agg(F.expr(f"array({figures}) AS figures")).select(*by, F.inline("figures"))
+
+
+def totals_by_value(rows: DataFrame, columns: Sequence[str], by: str, amount: str) -> DataFrame:
+    """For each of `columns`, each of its values as text and each `by`: the rows, and their absolute `amount`."""
+    texts = rows.selectExpr(by, f"abs({amount}) AS size", *(f"string({name}) AS {name}" for name in columns))
+    values = texts.unpivot([by, "size"], list(columns), "column_name", "value").groupBy("column_name", by, "value")
+    return values.agg(F.expr("count(*) AS row_count"), F.expr("ifnull(sum(size), 0) AS abs_total"))

@@ -3,28 +3,49 @@
 Each returns an audit that is read from what it wrote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.concurrency import for_each, side_by_side
+from tallymill.functions.columns import derive, one_of
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.ingest.raw import LandedTables
-from tallymill.operators.profile import null_counts, row_counts
+from tallymill.operators.profile import column_profile, null_counts, row_counts, stack, totals_by_value
 from tallymill.plans.reports import GROUPS, Marts, Report, control_totals, sheet_counts, tables_read
 from tallymill.plans.storage import RawTables, StoredMarts, Target, WarehouseBuild
+from tallymill.plans.systems import ERP_LISTS, SystemsBuild
 from tallymill.plans.warehouse import MARTS
 from tallymill.policy import Policy
 from tallymill.sources.landing import Landing
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.reports import SHEET
-from tallymill.sources.tables import OverlaidTables, Tables
-from tallymill.staging import erp as erp_staging
-from tallymill.staging.conform import DERIVED_TABLES, ERP_TABLES_READ, ConformedTables
-from tallymill.staging.spec import TableSpec
+from tallymill.sources.scratch import checkpoint
+from tallymill.sources.tables import SOURCE, SYSTEM, OverlaidTables, Tables
+from tallymill.staging.conform import ALL, ERP_TABLES_READ, FEEDS, KIND_COLUMNS, ConformedErp, conformed_cube
+from tallymill.staging.erp import StagedErp
+from tallymill.staging.spec import TEXT
 from tallymill.staging.tables import ERP_TABLES, STAGED, staged
 
+# The marts that come from the ERP alone, each with the amount that its audits total.
+CONTROL_AMOUNTS = {
+    **dict.fromkeys(["invoiced_lines", "open_order_lines", "sales_and_orders", "new_orders"], "revenue"),
+    "general_ledger": "amount_usd",
+    **dict.fromkeys(["open_receivables", "open_payables"], "open_usd"),
+    "inventory_valuation": "lot_value_usd",
+    "inventory_movement": "net_kg",
+    "production_opex": "cy_ytd",
+    "production_volume_cost": "IF(measure = 'KG', cy_ytd, NULL)",
+}
+DESCRIPTIVE_COLUMNS = {
+    "open_receivables": ["sales_rep"],
+    "general_ledger": ["account_description", "journal_remark"],
+    "inventory_valuation": ["lot_remark"],
+    "sales_and_orders": ["week", "quarter", "group_product", "cust_product"],
+}
+
 
 def build_staging(landing: Landing, target: Target, policy: Policy) -> DataFrame:
     """Load the ERP, cube and HR files and, if all loaded, stage them. Returns each column's nulls."""
@@ -44,22 +65,25 @@ def build_staging(landing: Landing, target: Target, policy: Policy) -> DataFrame
     return null_counts(for_each(target.spark, STAGED, store))
 
 
-def stage_erp_tables(tables: Sequence[str], raw: Tables, target: Target) -> DataFrame:
+def stage_erp_tables(tables: Sequence[str], staged_erp: StagedErp, target: Target) -> DataFrame:
     """Store raw ERP tables with every one of their columns typed.
 
-    Returns each column's nulls and, as `rejected_count`, how many of them held text that did not
-    fit the type. A column with nothing but rejects needs an entry in its table's specification.
+    Returns each column's profile, whether it `is_declared`, and as `rejected_count` how many of
+    its nulls held text that did not fit the type.
     """
-    store = target.area("staging")
-    texts = {table.lower(): raw.read(table.lower()) for table in tables}
-    typed = for_each(target.spark, texts, lambda name: store.replace(name, erp_staging.stage(name, texts[name])))
-    blanks = null_counts({name: TableSpec().apply(rows) for name, rows in texts.items()})
-    keys = ["table_name", "column_name"]
-    return (
-        null_counts(typed)
-        .join(blanks.selectExpr(*keys, "null_count AS blanks"), keys, "left")
-        .selectExpr("* EXCEPT (blanks)", "null_count - ifnull(blanks, row_count) AS rejected_count")
-    )
+
+    def store_and_profile(table: str) -> DataFrame:
+        stored = _store_staged(table, staged_erp, target).drop(SOURCE, *erp.LINEAGE)
+        blanks = null_counts({table: staged_erp.stage(table, TEXT)}).selectExpr("column_name", "null_count AS blanks")
+        profile = column_profile(stored, stored.columns).join(blanks, "column_name")
+        return profile.select(
+            F.lit(table).alias("table_name"),
+            one_of("column_name", (column.column_name for column in staged_erp.declared(table))).alias("is_declared"),
+            F.expr("* EXCEPT (blanks)"),
+            F.expr("greatest(null_count - blanks, 0) AS rejected_count"),
+        ).transform(checkpoint)
+
+    return stack(for_each(target.spark, tables, store_and_profile).values())
 
 
 def merge_cube_periods(landing: Landing, target: Target) -> DataFrame:
@@ -67,23 +91,105 @@ def merge_cube_periods(landing: Landing, target: Target) -> DataFrame:
     return target.cube_facts().merge(staged("stage_cube_facts", LandedTables(landing)))
 
 
-def conform_inputs(raw: Tables, curated: Tables, target: Target) -> Tables:
-    """Store the input tables that derive from raw tables, and return all input tables."""
-    conformed, store = ConformedTables(raw, curated), target.area("conformed")
-    stored = for_each(target.spark, DERIVED_TABLES, lambda name: store.replace(name, conformed.read(name)))
-    return OverlaidTables(stored, curated)
+def conform_erp(staged_erp: StagedErp, target: Target) -> dict[str, DataFrame]:
+    """Replace the conformed ERP tables and lists, and return them. Nothing is written if a mapped header is missing.
+
+    Rows that lack their system or first key go to the table `set_aside`, as JSON with the reason.
+    """
+    conformed, store = ConformedErp(staged_erp), target.area("conformed")
+    judged = for_each(target.spark, FEEDS, conformed.table)
+    tables = {name: rows.where("reason IS NULL").drop("reason") for name, rows in judged.items()}
+    tables[ERP_LISTS] = conformed.lists()
+    set_aside = stack(
+        rows.where("reason IS NOT NULL").selectExpr(f"'{name}' AS table_name", "reason", "to_json(struct(*)) AS record")
+        for name, rows in judged.items()
+    )
+    written = tables | {"set_aside": set_aside}
+    stored = for_each(target.spark, written, lambda name: store.replace(name, written[name]))
+    return {name: stored[name] for name in tables}
+
+
+def conformed_profile(conformed: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column of the conformed ERP tables, profiled per kind of row, source and system."""
+
+    def profile(name: str) -> DataFrame:
+        rows = derive(conformed[name], table_name=F.lit(name), kind=KIND_COLUMNS.get(name, F.lit(ALL)))
+        return column_profile(rows, conformed[name].drop(SYSTEM).columns, ["table_name", "kind", SOURCE, SYSTEM])
+
+    return stack(map(profile, FEEDS))
+
+
+def start_build(
+    inputs: Tables,
+    raw: Tables,
+    target: Target,
+    now: datetime,
+    policy: Policy,
+    *,
+    conform: bool = False,
+    list_files: Mapping[str, DataFrame] | None = None,
+) -> WarehouseBuild:
+    """A build in which the loaded `list_files` replace their lists.
+
+    With `conform`, the ERP's tables are first derived from `raw`, and `inputs` need not hold them.
+    """
+    if list_files:
+        lookups = target.area("conformed").replace("lookups", lists.with_lists(inputs.read("lookups"), list_files))
+        inputs = OverlaidTables({"lookups": lookups}, inputs)
+    if not conform:
+        return WarehouseBuild(inputs, raw, now, policy, target=target)
+    conformed = conform_erp(StagedErp(raw, inputs.read("erp_columns")), target)
+    return SystemsBuild(conformed, inputs, raw, now, policy, target=target)
 
 
 def build_marts(
-    inputs: Tables, raw: Tables, target: Target, now: datetime, policy: Policy, *, conform: bool = False
+    inputs: Tables,
+    raw: Tables,
+    target: Target,
+    now: datetime,
+    policy: Policy,
+    *,
+    conform: bool = False,
+    names: Sequence[str] = tuple(MARTS),
 ) -> DataFrame:
-    """Replace every mart, each after the tables it reads. Returns their row counts.
+    """Replace every mart, or the tables `names`, each after the tables it reads. Returns their row counts.
 
-    With `conform`, `inputs` holds only the hand-kept tables and the others are derived from `raw`.
+    List files that were loaded into `target` take effect. With `conform`, `inputs` holds only the
+    hand-kept tables, and those of the ERP and the cube are derived from `raw`.
     """
     if conform:
-        inputs = conform_inputs(raw, inputs, target)
-    return row_counts(WarehouseBuild(inputs, raw, now, policy, target=target).build(MARTS), "mart")
+        inputs = OverlaidTables(conformed_cube(raw, inputs.read("lookups")), inputs)
+    build = start_build(inputs, raw, target, now, policy, conform=conform, list_files=target.area("lists").read_all())
+    return row_counts(build.build(names), "mart")
+
+
+def refresh_marts(curated: Tables, landing: Landing, target: Target, now: datetime, policy: Policy) -> DataFrame:
+    """Go from landed ERP exports and list files to raw, staged and conformed tables, and on to the ERP's marts.
+
+    Nothing is built unless every load succeeded. Returns each mart's rows and control total per
+    source and system.
+    """
+    raw = RawTables(target)
+    tables, list_files = _load(landing, target, policy, required=ERP_TABLES_READ)
+    staged_erp = StagedErp(raw, curated.read("erp_columns"))
+    for_each(target.spark, tables, lambda table: _store_staged(table, staged_erp, target))
+    marts = start_build(curated, raw, target, now, policy, conform=True, list_files=list_files).build(CONTROL_AMOUNTS)
+    return stack(
+        rows.groupBy(F.lit(name).alias("mart"), SOURCE, SYSTEM).agg(
+            F.expr("count(*) AS row_count"), F.expr(f"ifnull(sum({CONTROL_AMOUNTS[name]}), 0) AS control_total")
+        )
+        for name, rows in marts.items()
+    )
+
+
+def describe_marts(build: WarehouseBuild) -> DataFrame:
+    """Store the marts that have `DESCRIPTIVE_COLUMNS`, and total each by every value of those columns."""
+    return stack(
+        totals_by_value(rows, DESCRIPTIVE_COLUMNS[name], SOURCE, CONTROL_AMOUNTS[name]).select(
+            F.lit(name).alias("mart"), "*"
+        )
+        for name, rows in build.build(DESCRIPTIVE_COLUMNS).items()
+    )
 
 
 def write_reports(
@@ -119,23 +225,34 @@ def refresh(
     file_format: str = "parquet",
     *,
     conform: bool = False,
+    use_lists: bool = True,
 ) -> DataFrame:
     """Load, build and report for one group. Returns each report's rows and control total.
 
     Each phase starts only if the one before succeeded, so no report mixes old and new rows.
-    `conform` is as in `build_marts`.
+    `conform` is as in `start_build`. Without `use_lists`, list files are loaded but take no effect.
     """
     reports = GROUPS[group]
-    raw = RawTables(target)
-    # Tables that marts read are named, so that one whose folders have vanished fails the load.
-    tables = sorted({*erp.landed_tables(landing), *ERP_TABLES, *(ERP_TABLES_READ if conform else ())})
-    side_by_side(
-        target.spark,
-        lambda: erp.load_tables(tables, landing, raw.open, expected=policy.sources),
-        lambda: lists.load_lists(landing, target.area("lists")),
+    _, list_files = _load(landing, target, policy, required=[*ERP_TABLES, *(ERP_TABLES_READ if conform else ())])
+    stored = start_build(
+        inputs, RawTables(target), target, now, policy, conform=conform, list_files=list_files if use_lists else None
     )
-    if conform:
-        inputs = conform_inputs(raw, inputs, target)
-    stored = WarehouseBuild(inputs, raw, now, policy, target=target)
     stored.build(tables_read(reports))
     return control_totals(write_reports(reports, stored, target, file_format))
+
+
+def _load(
+    landing: Landing, target: Target, policy: Policy, required: Sequence[str]
+) -> tuple[list[str], dict[str, DataFrame]]:
+    """Load the ERP tables and the list files. A `required` table whose folders have vanished fails the load."""
+    tables, list_files = sorted({*erp.landed_tables(landing), *required}), {}
+    side_by_side(
+        target.spark,
+        lambda: erp.load_tables(tables, landing, RawTables(target).open, expected=policy.sources),
+        lambda: list_files.update(lists.load_lists(landing, target.area("lists"))),
+    )
+    return tables, list_files
+
+
+def _store_staged(table: str, staged_erp: StagedErp, target: Target) -> DataFrame:
+    return target.area("staging").replace(table.lower(), staged_erp.stage(table))

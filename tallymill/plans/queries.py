@@ -8,15 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr, lists
-from tallymill.ingest.raw import LandedTables
+from tallymill.ingest.raw import ArchivedTables, LandedTables, current_files, restore_archive, restore_current
 from tallymill.plans import jobs
 from tallymill.plans.reports import GROUPS, tables_read
 from tallymill.plans.storage import Target, WarehouseBuild
 from tallymill.plans.warehouse import REPORTING_TIME
 from tallymill.policy import Policy
-from tallymill.sources.archive import open_archive, restore_archive
+from tallymill.sources.archive import open_archive
 from tallymill.sources.reports import SHEET
 from tallymill.sources.tables import SOURCE, InputTables
+from tallymill.staging.conform import ERP_TABLES_READ
+from tallymill.staging.erp import StagedErp
 
 
 def staging_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -26,17 +28,39 @@ def staging_build(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def stage_all_erp_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type every column of every ERP table that has landed, and count nulls and rejects."""
-    landing = open_archive(spark, data_dir).only(erp.FOLDER)
-    tables = erp.landed_tables(landing)
-    return jobs.stage_erp_tables(tables, LandedTables(landing), Target(spark, target))
+    """Type every column of every ERP table that has landed as it is declared, and profile the columns."""
+    landing = current_files(open_archive(spark, data_dir, "export_records", "erp_records"), erp.FOLDER)
+    staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
+    return jobs.stage_erp_tables(erp.landed_tables(landing), staged, Target(spark, target))
+
+
+def conform_erp_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Turn the ERP's exports into the document, line, party, product and stock tables, and profile those."""
+    landing = restore_current(open_archive(spark, data_dir, "erp_records"), *map(erp.folder_pattern, ERP_TABLES_READ))
+    staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
+    return jobs.conformed_profile(jobs.conform_erp(staged, Target(spark, target)))
+
+
+def refresh_from_exports(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, target: str | None = None
+) -> DataFrame:
+    """Go from the ERP's exports and the list files to stored marts, and total those per source and system."""
+    landing = restore_current(open_archive(spark, data_dir, "erp_records"), erp.FOLDER, lists.FOLDER)
+    return jobs.refresh_marts(InputTables(spark, data_dir), landing, Target(spark, target), now, Policy())
+
+
+def mart_descriptions(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, target: str | None = None
+) -> DataFrame:
+    """Store the receivable, ledger, inventory and sales marts, and total each by its descriptive columns."""
+    return jobs.describe_marts(WarehouseBuild.open(spark, data_dir, now, target=Target(spark, target)))
 
 
 def warehouse_build(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, target: str | None = None
 ) -> DataFrame:
     """Store every mart, and count its rows."""
-    raw = LandedTables(open_archive(spark, data_dir))
+    raw = ArchivedTables(spark, data_dir)
     return jobs.build_marts(InputTables(spark, data_dir), raw, Target(spark, target), now, Policy())
 
 
@@ -78,4 +102,4 @@ def report_group_run(
 def _refresh(group: str, spark: SparkSession, data_dir: str, now: datetime, target: str | None) -> DataFrame:
     landing = restore_archive(spark, data_dir, erp.FOLDER, lists.FOLDER)
     inputs = InputTables(spark, data_dir)
-    return jobs.refresh(group, inputs, landing, Target(spark, target), now, Policy())
+    return jobs.refresh(group, inputs, landing, Target(spark, target), now, Policy(), use_lists=False)

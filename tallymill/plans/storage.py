@@ -79,13 +79,19 @@ class WarehouseBuild(Warehouse):
     def tables(self, *names: str) -> list[DataFrame]:
         return list(self.build(names).values())
 
+    def compute(self, table: Table) -> DataFrame:
+        """The rows that are to replace a table."""
+        return table.compute(self)
+
     def provide(self, table: Table) -> DataFrame:
         with self._locks[table.name]:
             if table.name in self._failures:
                 raise self._failures[table.name]
             if table.name not in self._provided:
                 try:
-                    rows = table.compute(self)
+                    rows = self.compute(table)
+                    if table.cluster_by:
+                        rows = rows.repartitionByRange(table.cluster_by)
                     self._provided[table.name] = self._target.area(table.area).replace(table.name, rows)
                 except Exception as failure:
                     log.error("%s was not replaced", table.name)

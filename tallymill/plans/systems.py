@@ -1,0 +1,90 @@
+"""Building the warehouse where a source runs several ERP systems whose keys and numbers overlap."""
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.columns import one_of
+from tallymill.operators.profile import stack
+from tallymill.plans.storage import Target, WarehouseBuild
+from tallymill.plans.warehouse import Table, Warehouse
+from tallymill.policy import Policy
+from tallymill.sources.lookups import Lookups
+from tallymill.sources.tables import SOURCE, SYSTEM, OverlaidTables, Tables, in_source
+from tallymill.staging.conform import FEEDS, LIST_FEEDS
+
+ERP_LISTS = "erp_lists"
+# The tables that match on a system's own keys. All others are built once, from all systems' rows.
+PER_SYSTEM = {
+    "stage_cash_receipts", "customer_master", "product_master", "invoiced_lines", "open_order_lines",
+    "sales_and_orders", "new_orders", "order_audit", "ledger_accounts", "general_ledger", "open_receivables",
+    "open_payables", "payment_discounts", "inventory_valuation", "inventory_velocity", "inventory_movement",
+    "absorption_by_journal", "production_volume_cost", "production_opex",
+}
+
+
+class SystemsBuild(WarehouseBuild):
+    """A build that computes each of `PER_SYSTEM` for every system alone, and stores the rows with `system_id`.
+
+    `conformed` holds the `FEEDS` and `ERP_LISTS`, and `curated` all other inputs. Systems are
+    installations, so there are a handful however large the tables are.
+    """
+
+    def __init__(
+        self,
+        conformed: Mapping[str, DataFrame],
+        curated: Tables,
+        raw: Tables,
+        now: datetime,
+        policy: Policy,
+        *,
+        target: Target,
+    ):
+        super().__init__(curated, raw, now, policy, target=target)
+        found = stack(conformed[name].select(SYSTEM) for name in FEEDS).distinct().collect()
+        systems = sorted(row[SYSTEM] for row in found) or [""]
+        self._systems = {system: _System(self, system, _inputs_of(system, conformed, curated)) for system in systems}
+
+    def compute(self, table: Table) -> DataFrame:
+        if table.name not in PER_SYSTEM:
+            return table.compute(self)
+        return stack(table.compute(own).withColumn(SYSTEM, F.lit(system)) for system, own in self._systems.items())
+
+
+class _System(Warehouse):
+    """What one system's tables see of a build: only that system's rows."""
+
+    def __init__(self, build: SystemsBuild, system: str, inputs: Tables):
+        super().__init__(inputs, _RawOfSystem(build.raw, system), build.now, build.policy)
+        self._build = build
+        self._system = system
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        return [_of_system(rows, self._system) for rows in self._build.tables(*names)]
+
+    def provide(self, table: Table) -> DataFrame:
+        return _of_system(self._build.provide(table), self._system)
+
+
+class _RawOfSystem:
+    def __init__(self, raw: Tables, system: str):
+        self._raw = raw
+        self._system = system
+
+    def read(self, name: str) -> DataFrame:
+        return self._raw.read(name).where(F.trim(SYSTEM) == self._system)
+
+
+def _inputs_of(system: str, conformed: Mapping[str, DataFrame], curated: Tables) -> Tables:
+    """One system's input tables. The hand-kept list `product_map` gives a product's unified code and category."""
+    tables = {name: _of_system(rows, system) for name, rows in conformed.items()}
+    shared = curated.read("lookups").where(~one_of("list_name", LIST_FEEDS))
+    mapping = Lookups(shared).table("product_map", SOURCE, "code AS product_code", "label AS unified_code", "category")
+    products = tables["products"].drop("unified_code", "category").join(mapping, in_source("product_code"), "left")
+    return OverlaidTables(tables | {"products": products, "lookups": shared.unionByName(tables[ERP_LISTS])}, curated)
+
+
+def _of_system(rows: DataFrame, system: str) -> DataFrame:
+    return rows.where(F.col(SYSTEM) == system).drop(SYSTEM)

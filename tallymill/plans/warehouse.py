@@ -26,7 +26,7 @@ from tallymill.sales import backlog, budget, facts, lines, prices, scorecards
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import InputTables, Tables
 from tallymill.staging.tables import staged
-from tallymill.workforce import employees
+from tallymill.workforce import employees, payroll, register
 
 # The reporting time of the named queries when none is given. Jobs always take their own.
 REPORTING_TIME = datetime(2026, 8, 14, 15)
@@ -36,16 +36,20 @@ LEDGER_MONTHS = 12
 class Table:
     """A table of the warehouse: reads as a DataFrame, and knows its name and subject area."""
 
-    def __init__(self, area: str, compute: Callable[["Warehouse"], DataFrame], is_mart: bool):
+    def __init__(self, area: str, compute: Callable[["Warehouse"], DataFrame], is_mart: bool, cluster_by: str = ""):
         self.name, self.area, self.compute, self.is_mart = compute.__name__, area, compute, is_mart
+        self.cluster_by = cluster_by
 
     def __get__(self, warehouse: "Warehouse | None", owner: type) -> Any:
         return self if warehouse is None else warehouse.provide(self)
 
 
-def mart(area: str) -> Callable[[Callable], Table]:
-    """Declare a table that is published to its readers."""
-    return lambda compute: Table(area, compute, is_mart=True)
+def mart(area: str, cluster_by: str = "") -> Callable[[Callable], Table]:
+    """Declare a table that is published to its readers.
+
+    Its files each hold one range of `cluster_by`, so that a reader of a few months skips the rest.
+    """
+    return lambda compute: Table(area, compute, is_mart=True, cluster_by=cluster_by)
 
 
 def step(area: str) -> Callable[[Callable], Table]:
@@ -140,12 +144,12 @@ class Warehouse:
     def open_order_lines(self) -> DataFrame:
         return lines.open_order_lines(self.live_order_lines(self.input("doc_headers")))
 
-    @mart("sales")
+    @mart("sales", cluster_by="year_period")
     def sales_and_orders(self) -> DataFrame:
         invoiced, on_order = self.tables("invoiced_lines", "open_order_lines")
         return facts.sales_and_orders(invoiced, on_order, self.lookups, self.as_of)
 
-    @mart("sales")
+    @mart("sales", cluster_by="year_period")
     def constant_currency(self) -> DataFrame:
         return facts.constant_currency(self.sales_and_orders, self.lookups, self.policy)
 
@@ -168,7 +172,7 @@ class Warehouse:
 
     @mart("sales")
     def customer_product_scorecard(self) -> DataFrame:
-        return scorecards.customer_product_scorecard(self.sales_and_orders, self.as_of)
+        return scorecards.customer_product_scorecard(self.sales_and_orders, self.input("unified_products"), self.as_of)
 
     @mart("sales")
     def new_orders(self) -> DataFrame:
@@ -339,6 +343,14 @@ class Warehouse:
             self.input("employments"), self.international_employees, self.lookups
         )
 
+    @step("workforce")
+    def payroll_facts(self) -> DataFrame:
+        return register.register_facts(self.input("payroll_records"), self.as_of)
+
+    @step("workforce")
+    def accrued_pay(self) -> DataFrame:
+        return payroll.payroll_facts(self.input("employments"), self.as_of, self.policy.pay_plans)
+
 
 TABLES = {name: table for name, table in vars(Warehouse).items() if isinstance(table, Table)}
 MARTS = [name for name, table in TABLES.items() if table.is_mart]

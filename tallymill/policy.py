@@ -1,12 +1,14 @@
 """The company's conventions: which source does what, budget rates, account layouts, report order.
 
 Long lists that people maintain live in the `lookups` table. What is here changes about once a
-year. Pass `Policy(budget_rates=...)` to a `Warehouse` to report under other conventions.
+year. To report under other conventions, pass a `Warehouse` another `Policy`, or one from a file.
 """
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from pathlib import Path
+from typing import Any, Literal, Self
 
 USD = "USD"
 CATCH_ALL = "NEW BUSINESS"
@@ -22,6 +24,16 @@ class CustomField:
     program_in_any_case: bool = False
 
 
+@dataclass(frozen=True)
+class Plan:
+    """A deduction from pay, or a benefit that the employer adds, as a fraction of base pay."""
+
+    code: str
+    fact_type: Literal["DEDUCTION", "BENEFIT"]
+    rate: float
+    full_time_only: bool = False
+
+
 def _mapping(values: Mapping[str, Any]) -> Any:
     return field(default_factory=lambda: dict(values))
 
@@ -84,3 +96,14 @@ class Policy:
 
     leading_segments: tuple[str, ...] = ("COATINGS",)
     region_sources: tuple[str, ...] = ("CN", "HK")
+
+    pay_plans: tuple[Plan, ...] = ()
+
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """The defaults, with the fields that a TOML file sets. A field that does not exist is an error."""
+        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        for name in settings.keys() & {"customer_segment", "product_segment"}:
+            settings[name] = CustomField(**settings[name])
+        settings["pay_plans"] = [Plan(**plan) for plan in settings.get("pay_plans", ())]
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})

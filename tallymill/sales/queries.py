@@ -5,13 +5,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.ingest.erp import folder_pattern
+from tallymill.ingest.raw import LandedTables, restore_current
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.policy import Policy
-from tallymill.sales import budget, facts, lines, reach, volume
+from tallymill.sales import budget, facts, lines, order_book, reach, volume
 from tallymill.sales.backlog import Order, Top
+from tallymill.sources.archive import open_archive
 from tallymill.sources.scratch import checkpoint
+from tallymill.sources.tables import InputTables
+from tallymill.staging.erp import StagedErp
 
 LAST_DECEMBER = date(REPORTING_TIME.year - 1, 12, 15)
 REGION = Policy().region_sources
@@ -218,3 +223,11 @@ def approx_customer_reach(spark: SparkSession, data_dir: str, now: datetime = RE
 
 def _region(spark: SparkSession, data_dir: str, now: datetime, sources: Sequence[str]) -> Warehouse:
     return Warehouse.open(spark, data_dir, now, policy=Policy(region_sources=tuple(sources)))
+
+
+def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines added, removed or changed between each source's last two snapshots."""
+    archive = open_archive(spark, data_dir, "erp_records")
+    landing = restore_current(archive, folder_pattern(order_book.TABLE), with_previous=True)
+    staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
+    return order_book.line_changes(*order_book.last_two_snapshots(landing, staged.declared(order_book.TABLE)))

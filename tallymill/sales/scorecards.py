@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tallymill.functions.columns import expressions
 from tallymill.functions.numbers import NEGLIGIBLE
 from tallymill.functions.periods import period_at
-from tallymill.operators.measures import conditional_sums
+from tallymill.operators.joins import attach
+from tallymill.operators.measures import conditional_sums, sums
 
 UNASSIGNED = "Unassigned"
 MEASURES = {"rev": "revenue", "kg": "shipped_kg", "profit": "profit"}
@@ -27,10 +28,16 @@ def group_scorecard(sales: DataFrame, as_of: date) -> DataFrame:
     return scorecard(sales, ["team", "cust_group"], as_of)
 
 
-def customer_product_scorecard(sales: DataFrame, as_of: date) -> DataFrame:
-    """The scorecard per team, rep, customer and product, with products unified across sources."""
+def customer_product_scorecard(sales: DataFrame, unified_products: DataFrame, as_of: date) -> DataFrame:
+    """The scorecard per team, rep, customer and product, with products unified across sources.
+
+    A unified code that is listed under several spellings shows the greatest.
+    """
     keys = ["team", "sales_rep", "cust_group", "cust_name", "unified_code", "product_segment"]
-    return scorecard(sales, keys, as_of, labels=["product_name", "category", "category_type"])
+    names = unified_products.groupBy("unified_code").agg(*expressions("max(unified_name) AS unified_name"))
+    cards = scorecard(sales, keys, as_of, labels=["category", "category_type"])
+    named = attach(cards, names, ["unified_code"]).fillna(UNASSIGNED, ["unified_name"])
+    return named.selectExpr(*keys, "unified_name", *cards.columns[len(keys) :])
 
 
 def scorecard(
@@ -41,23 +48,27 @@ def scorecard(
     Only the plain windows are summed; growth and margins are derived from those sums.
     """
     spans = trailing_spans(as_of)
-    aggregates = expressions(*(f"ifnull(max({label}), '{UNASSIGNED}') AS {label}" for label in labels))
-    outputs = []
-    for basis, day in DATES.items():
-        conditions = {
-            window: f"{day} >= DATE '{start}' AND {day} < DATE '{end}'"
-            for window, (start, end) in spans.items()
-        }
-        conditions["backlog"] = f"order_date > DATE '{as_of}' AND invoice_date <= DATE '{as_of}'"
-        for measure, value in MEASURES.items():
-            named = {f"{measure}_{basis}_{window}": test for window, test in conditions.items()}
-            aggregates += conditional_sums(value, named)
-        for measure in (*MEASURES, "margin"):
-            outputs += [
-                f"{_value(measure, basis, window)} AS {measure}_{basis}_{window}"
-                for window in (*conditions, *GROWTH)
-            ]
-    totals = sales.fillna(UNASSIGNED, list(keys)).groupBy(*keys).agg(*aggregates)
+    backlog = f"order_date > DATE '{as_of}' AND invoice_date <= DATE '{as_of}'"
+    conditions = {
+        f"{basis}_{window}": f"{day} >= DATE '{start}' AND {day} < DATE '{end}'"
+        for basis, day in DATES.items()
+        for window, (start, end) in spans.items()
+    }
+    aggregates = []
+    for measure, value in MEASURES.items():
+        named = {f"{measure}_{cell}": test for cell, test in (conditions | {"backlog": backlog}).items()}
+        aggregates += conditional_sums(value, named)
+    totals = sales.fillna(UNASSIGNED, list(keys)).groupBy(*keys, *labels).agg(*aggregates)
+    if labels:
+        # The greatest of texts takes a sort, so it is taken over these totals rather than over the lines.
+        greatest = expressions(*(f"ifnull(max({label}), '{UNASSIGNED}') AS {label}" for label in labels))
+        totals = totals.groupBy(*keys).agg(*greatest, *sums(totals.columns[-len(aggregates) :]))
+    outputs = (
+        f"{_value(measure, basis, window)} AS {measure}_{basis}_{window}"
+        for basis in DATES
+        for measure in (*MEASURES, "margin")
+        for window in (*spans, "backlog", *GROWTH)
+    )
     return totals.selectExpr(*keys, *labels, *outputs)
 
 
@@ -90,7 +101,7 @@ def _value(measure: str, basis: str, window: str) -> str:
     if window in GROWTH:
         trailing, last_year = (_value(measure, basis, part) for part in GROWTH[window])
         return f"({trailing} - {last_year})"
-    return f"{measure}_{basis}_{window}"
+    return f"{measure}_backlog" if window == "backlog" else f"{measure}_{basis}_{window}"
 
 
 def _months_before(day: date, months: int) -> date:

@@ -25,13 +25,14 @@ flagged AS (
 weighted AS (
     SELECT
         coalesce(COLUMNS('team|sales_rep|cust_group|cust_name|unified|product_seg'), 'Unassigned'),
-        product_name, category, category_type, basis, revenue, shipped_kg, profit,
+        (SELECT max(unified_name) FROM unified_products u WHERE u.unified_code = flagged.unified_code) AS unified_name,
+        category, category_type, basis, revenue, shipped_kg, profit,
         coalesce(COLUMNS('^in_')::INT, 0)
     FROM flagged
 )
 SELECT
     team, sales_rep, cust_group, cust_name, unified_code, product_segment,
-    coalesce(max(COLUMNS('^product_name|^category')), 'Unassigned'),
+    coalesce(max(COLUMNS('^unified_name|^category')), 'Unassigned'),
     basis || span[3:] AS cell,
     coalesce(sum(revenue * weight), 0) AS rev,
     coalesce(sum(shipped_kg * weight), 0) AS kg,

@@ -10,7 +10,8 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from tallymill.functions.columns import expressions, first_match, one_of
 from tallymill.sources.files import Folder
 from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, LoadRefused, text_schema
 from tallymill.sources.literals import literal_frame
-from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import InputTables
 
 MIN_PART_BYTES, MAX_PART_BYTES = 1024 * 1024, 128 * 1024 * 1024
@@ -34,15 +34,41 @@ class LandingArchive(Landing):
         self._records = records
 
     def only(self, *folders: str) -> "LandingArchive":
-        """The archive of some folders, for a job that reads no others. `*` stands for any name."""
+        """The archive of some folders, for a job that reads no others.
+
+        Below the top folder, which reaches the scan as a filter, case is ignored and `*` is any name.
+        """
         patterns = "|".join(re.escape(folder).replace(r"\*", "[^/]+") for folder in folders)
-        return LandingArchive(self._records.where(F.col("file_path").rlike(f"(?i)^({patterns})/")))
+        path = F.col("file_path")
+        in_top = reduce(or_, (path.startswith(f"{folder.partition('/')[0]}/") for folder in folders))
+        return LandingArchive(self._records.where(in_top & path.rlike(f"(?i)^({patterns})/")))
+
+    def paths(self) -> DataFrame:
+        """Every `file_path`, from that column alone."""
+        return self._records.select("file_path").distinct()
+
+    def of_paths(self, paths: DataFrame) -> "LandingArchive":
+        """The archive of the few `paths` that a job has chosen."""
+        return LandingArchive(self._records.where(one_of("file_path", (row.file_path for row in paths.collect()))))
+
+    def files(self) -> DataFrame:
+        """What listing a folder would tell: each `file_path` with its `header` and `size`."""
+        # Picking a text takes a sort, so the records are first reduced to their distinct headers.
+        files = self._records.groupBy("file_path", "header_text").agg(
+            *expressions("min(record_id) AS first_id", "sum(octet_length(record_text) + 1) AS size")
+        )
+        return files.groupBy("file_path").agg(
+            *expressions(
+                "min_by(header_text, first_id) FILTER (WHERE header_text IS NOT NULL) AS header",
+                "sum(size) AS size",
+            )
+        )
 
     def children(self, folder: str) -> dict[str, bool]:
         return self._tree.get(folder, {})
 
     def header_line(self, path: str) -> str:
-        return self._listing[path].header or ""
+        return self._headers[path] or ""
 
     def read(self, exports: Sequence[Export], separator: str) -> DataFrame:
         layouts = defaultdict(list)
@@ -70,9 +96,10 @@ class LandingArchive(Landing):
         folder = Folder(self.spark, location)
         if folder.children():
             raise FileExistsError(f"{location} is not empty")
-        if escaping := [path for path in self._listing if ".." in path.split("/")]:
+        entries = self.files().collect()
+        if escaping := [entry.file_path for entry in entries if ".." in entry.file_path.split("/")]:
             raise LoadRefused(f"Archived paths lead out of the landing folder: {escaping}")
-        files = [entry for path, entry in self._listing.items() if not path.endswith("/")]
+        files = [entry for entry in entries if not entry.file_path.endswith("/")]
         if part_bytes is None:
             per_core = sum(file.size or 0 for file in files) // self.spark.sparkContext.defaultParallelism
             part_bytes = min(max(per_core, MIN_PART_BYTES), MAX_PART_BYTES)
@@ -80,9 +107,9 @@ class LandingArchive(Landing):
         written = f"_restored-{uuid.uuid4().hex}"
         self._write_parts(files, part_counts, folder.locate(written))
         _move_parts_into_place(folder, written, [file.file_path for file in files])
-        for path in self._listing:
-            if path.endswith("/"):
-                folder.make_folder(path)
+        for entry in entries:
+            if entry.file_path.endswith("/"):
+                folder.make_folder(entry.file_path)
         return LandingFolder(self.spark, location)
 
     def _write_parts(self, files: list[Row], part_counts: list[int], location: str) -> None:
@@ -111,24 +138,13 @@ class LandingArchive(Landing):
         )
 
     @cached_property
-    def _listing(self) -> dict[str, Row]:
-        """What listing a folder would tell: one entry per file, with its header and size."""
-        # Picking a text takes a sort, so the records are first reduced to their distinct headers.
-        files = self._records.groupBy("file_path", "header_text").agg(
-            *expressions("min(record_id) AS first_id", "sum(octet_length(record_text) + 1) AS size")
-        )
-        entries = files.groupBy("file_path").agg(
-            *expressions(
-                "min_by(header_text, first_id) FILTER (WHERE header_text IS NOT NULL) AS header",
-                "sum(size) AS size",
-            )
-        )
-        return {entry.file_path: entry for entry in entries.collect()}
+    def _headers(self) -> dict[str, str | None]:
+        return dict(self.files().select("file_path", "header").collect())
 
     @cached_property
     def _tree(self) -> dict[str, dict[str, bool]]:
         tree = defaultdict(dict)
-        for path in self._listing:
+        for path in self._headers:
             names = path.split("/")
             for depth, name in enumerate(names):
                 if name:
@@ -136,14 +152,9 @@ class LandingArchive(Landing):
         return dict(tree)
 
 
-def open_archive(spark: SparkSession, data_dir: str) -> LandingArchive:
-    """The archive among the input tables in `data_dir`."""
-    return LandingArchive(InputTables(spark, data_dir).read("export_records"))
-
-
-def restore_archive(spark: SparkSession, data_dir: str, *folders: str) -> LandingFolder:
-    """Some folders of the archive in `data_dir`, restored as files in a scratch folder."""
-    return open_archive(spark, data_dir).only(*folders).restore(scratch_folder(spark, "landing"))
+def open_archive(spark: SparkSession, data_dir: str, *tables: str) -> LandingArchive:
+    """The archive that `tables`, by default `export_records`, form among the input tables in `data_dir`."""
+    return LandingArchive(reduce(DataFrame.union, map(InputTables(spark, data_dir).read, tables or ["export_records"])))
 
 
 def _move_parts_into_place(folder: Folder, written: str, paths: list[str]) -> None:

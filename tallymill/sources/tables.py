@@ -10,9 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 SOURCE = "source_database"
+SYSTEM = "system_id"
 MONTHS = range(1, 13)
 
 _CUSTOM_FIELDS = "array<struct<program_id: string, slot: int, data_value: string>>"
+_ARCHIVE = "record_id bigint, file_path string, header_text string, record_text string"
 _BUDGET_MONTHS = ", ".join(f"{kind}_{n} decimal(18,2)" for kind in ("qty", "rev") for n in MONTHS)
 
 SCHEMAS = {
@@ -74,8 +76,20 @@ SCHEMAS = {
         list_name string, source_database string, code string, year_period int, doc_num bigint,
         factor decimal(18,8), label string, category string, detail string, begin_date date,
         end_date date, deleted boolean""",
-    # The archive of landed CSV files, one row per record.
-    "export_records": "record_id bigint, file_path string, header_text string, record_text string",
+    # Pays, their earning and deduction lines, and benefit elections, by record_type.
+    "payroll_records": """
+        record_id bigint, record_type string, employee_id bigint, pay_date date,
+        gross_pay decimal(18,2), tax_amount decimal(18,2), net_pay decimal(18,2), voided boolean,
+        pay_id bigint, line_type string, code string, hours decimal(18,2), amount decimal(18,2),
+        employer_amount decimal(18,2), dependent_id bigint, plan_code string, start_date date,
+        stop_date date, deleted boolean""",
+    # The hand-kept names of the product codes that all sources share.
+    "unified_products": "mapping_id bigint, unified_code string, unified_name string",
+    # The staged name and the type of each declared column of each ERP table.
+    "erp_columns": "table_name string, header_name string, column_name string, data_type string",
+    # Archives of landed CSV files, one row per record. The second holds the ERP's documents, masters and stock.
+    "export_records": _ARCHIVE,
+    "erp_records": _ARCHIVE,
 }
 
 

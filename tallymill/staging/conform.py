@@ -1,284 +1,259 @@
 """From the ERP's and the cube's own tables to the conformed input tables that marts read.
 
 The ERP keeps a table per kind of document and of stock record. Marts read a few stacked tables
-under one set of names instead. A source is taken to hold one ERP system, so its `system_id` is
-not carried along; land a database with several systems as several sources.
+under one set of names instead. One source can run several systems whose keys overlap, so rows
+keep their `system_id`, and records match only within one source and system.
 """
 
 from collections.abc import Mapping
-from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, NumericType, StructType
 
-from tallymill.functions.columns import ColumnLike, derive, one_of
+from tallymill.functions.columns import derive
+from tallymill.functions.parsing import parse_decimal, parse_exact_whole
 from tallymill.functions.periods import cube_period_key
 from tallymill.ingest import cube as cube_files
+from tallymill.ingest.erp import column_name
+from tallymill.operators.currency import FORECAST
 from tallymill.operators.joins import attach
 from tallymill.operators.profile import stack
+from tallymill.operators.selection import first_per_key
 from tallymill.policy import USD
-from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SCHEMAS, SOURCE, Tables, in_source
-from tallymill.staging import cube, erp
+from tallymill.sources.landing import LoadRefused
+from tallymill.sources.tables import SCHEMAS, SOURCE, SYSTEM, Tables
+from tallymill.staging import cube
+from tallymill.staging.erp import Declared, StagedErp, typed
 
 # The cube's rate type that translates the statements.
 STATEMENT_RATE_TYPE = "AverageRate_Fcst"
 
-_POSTING_PERIOD = "posting_year * 100 + posting_period"
-_ENTERED = {"currency": "entered_currency", "currency_rate": "ent_currency_conversion_rate"}
-
-# Per kind of row: its ERP table, and the conformed columns that the ERP names differently.
-Kinds = Mapping[str, tuple[str, Mapping[str, str]]]
-DOCUMENTS: Kinds = {
-    "ORDER": (
-        "ORDER_HDR",
-        {
-            "doc_num": "order_num",
-            "party_key": "cust_key",
-            "doc_date": "order_date",
-            "currency": "order_currency",
-            "remark": "fob_remark",
-        },
-    ),
-    "INVOICE": (
-        "INVOICE_HDR",
-        {
-            "doc_num": "invoice_num",
-            "party_key": "cust_key",
-            "doc_date": "invoice_date",
-            "currency": "invoice_currency",
-            "currency_rate": "invoice_currency_conversion_rate",
-            "cogs_rate": "cogs_currency_conversion_rate",
-        },
-    ),
-    "RECEIVABLE": (
-        "AROPEN",
-        {
-            "doc_num": "ref_num",
-            "invoice_num": "ref_num",
-            "party_key": "cust_key",
-            "doc_date": "ref_date",
-            "open_amount": "open_amt",
-            **_ENTERED,
-        },
-    ),
-    "VOUCHER": (
-        "APINVHDR",
-        {
-            "doc_num": "voucher_number",
-            "ref_type": "voucher_type",
-            "party_key": "supplier_key",
-            "doc_date": "invoice_date",
-            "gl_acct_ptr": "ap_gl_acct_ptr",
-            **_ENTERED,
-        },
-    ),
-    "JOURNAL": (
-        "GL_ENTRY_HEADER",
-        {"doc_num": "journal_number", "doc_date": "transaction_date", "year_period": _POSTING_PERIOD},
-    ),
-}
-TRADE_LINES: Kinds = {
-    "ORDER": (
-        "ORDER_TRL",
-        {"doc_num": "order_num", "quantity": "quantity_open", "facility": "ship_from_warehouse"},
-    ),
-    "INVOICE": (
-        "INVOICE_TRL",
-        {"doc_num": "invoice_num", "quantity": "quantity_shipped", "facility": "ship_from_warehouse"},
-    ),
-}
-PARTIES: Kinds = {
-    "CUSTOMER": (
-        "CUST",
-        {
-            "party_key": "cust_key",
-            "party_code": "cust_code",
-            "party_name": "cust_name",
-            "sales_rep": "default_sales_agent_2",
-        },
-    ),
-    "SUPPLIER": (
-        "SUPPNAME",
-        {"party_key": "supplier_key", "party_code": "supplier_code", "party_name": "supplier_name"},
-    ),
+
+class Feed(NamedTuple):
+    """The ERP table behind one kind of row.
+
+    A column takes the declared column of its own name, if there is one, unless `headers` gives it
+    another header or it is `ignored`.
+    """
+
+    table: str
+    headers: Mapping[str, str]
+    ignored: tuple[str, ...] = ()
+
+
+def _feed(table: str, ignored: tuple[str, ...] = (), **headers: str) -> Feed:
+    return Feed(table, headers, ignored)
+
+
+_POSTED = {"posting_year": "Posting-Year", "posting_period": "Posting-Period"}
+_ENTERED = {"currency": "Entered-Currency", "currency_rate": "Ent-Currency-Conversion-Rate"}
+_LOT = {"lot_code": "Lot-Code", "product_key": "Product-Key", "packaging_code": "Packaging-Code"}
+ALL = "ALL"
+
+# For each conformed table, the feed of each of its kinds of row.
+FEEDS = {
+    "doc_headers": {
+        "ORDER": _feed(
+            "ORDER_HDR", ("order_num",),
+            doc_num="Order-Num", party_key="Cust-Key", doc_date="Order-date", currency="Order-Currency",
+            remark="FOB-Remark",
+        ),
+        "INVOICE": _feed(
+            "INVOICE_HDR", ("invoice_num",),
+            doc_num="Invoice-Num", party_key="Cust-Key", doc_date="Invoice-Date", currency="Invoice-Currency",
+            currency_rate="Invoice-Currency-Conversion-Rate", cogs_rate="COGS-Currency-Conversion-Rate",
+        ),
+        "RECEIVABLE": _feed(
+            "AROPEN",
+            doc_num="Ref-Num", invoice_num="Ref-Num", party_key="Cust-key", doc_date="Ref-date",
+            open_amount="Open-amt", **_ENTERED,
+        ),
+        "VOUCHER": _feed(
+            "APINVHDR",
+            doc_num="Voucher-Number", ref_type="Voucher-Type", party_key="Supplier-Key", doc_date="Invoice-Date",
+            gl_acct_ptr="AP-GL-Acct-Ptr", **_ENTERED, **_POSTED,
+        ),
+        "JOURNAL": _feed(
+            "GL_ENTRY_HEADER",
+            doc_num="Journal-Number", journal_number="Journal-Number", doc_date="Transaction-Date",
+            created_by="Entered-By", **_POSTED,
+        ),
+    },
+    "trade_lines": {
+        "ORDER": _feed("ORDER_TRL", doc_num="Order-Num", facility="Ship-From-Warehouse", quantity="Quantity-Open"),
+        "INVOICE": _feed(
+            "INVOICE_TRL", doc_num="Invoice-Num", facility="Ship-From-Warehouse", quantity="Quantity-Shipped"
+        ),
+    },
+    "journal_lines": {
+        ALL: _feed("GL_ENTRY_TRAILER", year_period="Posting-Year-Period", created_at="Created-Date-Time"),
+    },
+    "parties": {
+        "CUSTOMER": _feed(
+            "CUST",
+            party_key="Cust-key", party_code="Cust-code", party_name="cust-name", sales_rep="Default-sales-agent-2",
+        ),
+        "SUPPLIER": _feed("SUPPNAME", party_key="Supplier-Key", party_code="Supplier-Code", party_name="Supplier-Name"),
+    },
+    "products": {ALL: _feed("PRODUCT", product_key="Product-key", dry_pct="UM-Conversion-Percentage")},
+    "stock_records": {
+        "PACK": _feed("PROD_PKG", ("active",)),
+        "POOL": _feed("WHS_PROD_PKG"),
+        "LOT": _feed(
+            "PROD_PKG_WHS_LOT", ("supplier_code", "average_cost", "created_date", "remark"),
+            quantity="Inv-Amount@1", qty_um="Unit-of-Meas", pack_measure="Weight", measure_um="Weight-UM", **_LOT,
+        ),
+        "MOVE": _feed(
+            "INV_TRANSACT",
+            quantity="Amount", qty_um="Unit-of-Meas", pack_measure="Measure", measure_um="Cost-UM",
+            multiplier="inv-mult@1",
+        ),
+        "RECEIPT": _feed(
+            "BATCH_REC_HDR", ("product_key",),
+            product_code="Product-Code", quantity="Quantity-Manufactured", qty_um="Qty-Manufactured-UM",
+            journal_number="Posted-Journal-Number", **_POSTED,
+        ),
+    },
 }
-STOCK_RECORDS: Kinds = {
-    "PACK": ("PROD_PKG", {}),
-    "POOL": ("WHS_PROD_PKG", {}),
-    "LOT": (
-        "PROD_PKG_WHS_LOT",
-        {
-            "quantity": "inv_amount_1",
-            "qty_um": "unit_of_meas",
-            "pack_measure": "weight",
-            "measure_um": "weight_um",
-            "supplier_code": "supplier_id",
-        },
-    ),
-    "MOVE": (
-        "INV_TRANSACT",
-        {
-            "quantity": "amount",
-            "qty_um": "unit_of_meas",
-            "pack_measure": "measure",
-            "measure_um": "cost_um",
-            "multiplier": "inv_mult_1",
-        },
-    ),
-    "RECEIPT": (
-        "BATCH_REC_HDR",
-        {
-            "quantity": "quantity_manufactured",
-            "qty_um": "qty_manufactured_um",
-            "journal_number": "posted_journal_number",
-            "year_period": _POSTING_PERIOD,
-        },
-    ),
+LIST_FEEDS = {
+    "country": _feed("COUNTRY", code="Country-code", label="Country-name"),
+    "packaging": _feed("PACKAGING", code="Packaging-code", factor="Measure", label="Unit-of-Meas"),
+    "terms": _feed("PAYMENT_TERMS", code="Terms-code", label="Description"),
+    "account": _feed("GL_ACCTS", code="GL-Acct-Ptr", label="GL-Acct", category="Account-Type", detail="Description"),
 }
-ERP_LISTS: Kinds = {
-    "packaging": ("PACKAGING", {"code": "packaging_code", "factor": "measure", "label": "unit_of_meas"}),
-    "country": ("COUNTRY", {"code": "country_code", "label": "country_name"}),
-    "terms": ("PAYMENT_TERMS", {"code": "internal_terms_key", "label": "description"}),
-    "account": (
-        "GL_ACCTS",
-        {
-            "code": "gl_acct_ptr",
-            "label": "gl_acct",
-            "category": "bs_account_type",
-            "detail": "full_description",
-        },
-    ),
+KIND_COLUMNS = {
+    "doc_headers": "doc_type", "trade_lines": "doc_type", "parties": "party_type", "stock_records": "record_type",
+    "lookups": "list_name",
 }
-
 ERP_TABLES_READ = [
-    *(table for kinds in (DOCUMENTS, TRADE_LINES, PARTIES, STOCK_RECORDS, ERP_LISTS) for table, _ in kinds.values()),
-    "GL_ENTRY_TRAILER", "PRODUCT", "FREE_FIELD_DATA", "LOT", "REMARKS",
-]
-DERIVED_TABLES = [
-    "doc_headers", "trade_lines", "journal_lines", "parties", "products", "stock_records", "lookups",
-    "cube_facts", "hierarchy_edges",
+    *(feed.table for kinds in (*FEEDS.values(), LIST_FEEDS) for feed in kinds.values()),
+    "FREE_FIELD_DATA", "LOT", "REMARKS",
 ]
 
 
-class ConformedTables:
-    """The input tables, derived from `raw` tables.
+class ConformedErp:
+    """The conformed tables that derive from the staged ERP tables, each with `system_id`."""
 
-    What no system exports comes from `curated`: the budget, the domestic job records and the
-    hand-kept lookups, whose list `product_map` gives a product's unified code and category.
-    """
+    def __init__(self, staged: StagedErp):
+        self._staged = staged
 
-    def __init__(self, raw: Tables, curated: Tables):
-        self._raw = raw
-        self._curated = curated
-        self._staged = cache(lambda table: erp.stage(table, raw.read(table.lower())))
-
-    def read(self, name: str) -> DataFrame:
-        match name:
-            case "doc_headers":
-                return self._stacked(name, "doc_type", DOCUMENTS)
-            case "trade_lines":
-                return self._stacked(name, "doc_type", TRADE_LINES)
-            case "parties":
-                return self._stacked(name, "party_type", PARTIES)
-            case "stock_records":
-                return self._stacked(name, "record_type", STOCK_RECORDS)
-            case "journal_lines":
-                return _shaped(name, self._staged("GL_ENTRY_TRAILER"), year_period="posting_year_period")
-            case "products":
-                return self._products()
-            case "lookups":
-                return self._lookups()
-            case "cube_facts":
-                return _shaped(name, cube.stage_facts(self._raw.read(cube_files.FACTS)))
-            case "hierarchy_edges":
-                return _shaped(name, cube.stage_hierarchy(self._raw.read(cube_files.HIERARCHY)))
-            case _:
-                return self._curated.read(name)
-
-    def _stacked(self, name: str, kind_column: str, kinds: Kinds) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """One of `FEEDS`, with the `reason` why a row cannot be used: the key that it lacks, or null."""
+        rows = self._stacked(name, FEEDS[name])
+        missing = " ".join(f"WHEN {key} IS NULL THEN 'no {key}'" for key in (SYSTEM, rows.columns[0]))
+        return derive(rows, reason=f"CASE {missing} END")
+
+    def lists(self) -> DataFrame:
+        """The lists that each system keeps for itself. Of several entries for one code, the smallest stays."""
+        entries = self._stacked("lookups", LIST_FEEDS).dropna(subset=[SYSTEM, "code"])
+        return first_per_key(entries, ["list_name", SOURCE, SYSTEM, "code"], ["factor", "label", "category", "detail"])
+
+    def _stacked(self, name: str, feeds: Mapping[str, Feed]) -> DataFrame:
+        schema = StructType.fromDDL(f"{SCHEMAS[name]}, {SYSTEM} string")
         return stack(
-            _shaped(name, self._completed(table), **renames, **{kind_column: F.lit(kind)})
-            for kind, (table, renames) in kinds.items()
+            _shaped(self._rows(feed, schema).withColumn(KIND_COLUMNS.get(name, "kind"), F.lit(kind)), schema)
+            for kind, feed in feeds.items()
         )
 
-    def _completed(self, table: str) -> DataFrame:
-        """A staged table with the columns that the ERP keeps for its rows in other tables."""
-        rows = self._staged(table)
-        match table:
+    def _rows(self, feed: Feed, schema: StructType) -> DataFrame:
+        """A feed's records, with what the ERP keeps for them in other tables."""
+        wanted = set(schema.names) - {SOURCE, *feed.ignored}
+        by_name = {one.column_name: one.header_name for one in self._staged.declared(feed.table)}
+        rows = self._read(feed.table, **{name: by_name[name] for name in wanted & by_name.keys()} | feed.headers)
+        if "posting_year" in feed.headers:
+            year, period = (_converted(rows, name, DecimalType(18, 0)) for name in _POSTED)
+            rows = derive(rows, year_period=year * 100 + period)
+        match feed.table:
             case "CUST":
-                return with_custom_fields(rows, "cust_key", self._staged("FREE_FIELD_DATA"))
+                return self._with_custom_fields(rows, "party_key", program="CUSTFMNT")
+            case "PRODUCT":
+                return self._with_custom_fields(rows, "product_key", program="PRODFMNT")
             case "PROD_PKG_WHS_LOT":
-                return with_lot_details(rows, self._staged("LOT"), self._staged("REMARKS"))
+                return rows.join(self._lots(), [*_LOT, SYSTEM, SOURCE])
             case "BATCH_REC_HDR":
-                keys = self._staged("PRODUCT").select(SOURCE, "product_code", "product_key")
-                return rows.drop("product_key").join(keys, in_source("product_code"), "left")
-            case _:
-                return rows
-
-    def _products(self) -> DataFrame:
-        mapping = Lookups(self._curated.read("lookups")).table(
-            "product_map", SOURCE, "code AS product_code", "label AS unified_code", "category"
+                return attach(rows, self._product_keys(), [SOURCE, SYSTEM, "product_code"])
+        return rows
+
+    def _with_custom_fields(self, master: DataFrame, key: str, program: str) -> DataFrame:
+        """Add `custom_fields` from the ERP's attribute table, whose keys are text such as 000042."""
+        fields = self._read(
+            "FREE_FIELD_DATA", program_id="Program-ID", slot="Sequence-1", data_value="Data-Value", owner="Data-Key"
+        ).where(F.upper("program_id") == program)
+        owned = fields.withColumns(
+            {key: parse_exact_whole("string(owner)"), "slot": _converted(fields, "slot", IntegerType())}
         )
-        products = with_custom_fields(self._staged("PRODUCT"), "product_key", self._staged("FREE_FIELD_DATA"))
-        mapped = products.drop("category").join(mapping, in_source("product_code"), "left")
-        return _shaped("products", mapped, dry_pct="um_conversion_percentage")
+        entries = "sort_array(collect_list(struct(program_id, slot, data_value))) AS custom_fields"
+        per_record = owned.dropna(subset=[key]).groupBy(key, SYSTEM, SOURCE).agg(F.expr(entries))
+        keyed = master.withColumn(key, _converted(master, key, LongType()))
+        return derive(attach(keyed, per_record, [SOURCE, SYSTEM, key]), custom_fields="ifnull(custom_fields, array())")
 
-    def _lookups(self) -> DataFrame:
-        rates = cube.stage_rates(self._raw.read(cube_files.RATES)).where(
-            f"rate_type = '{STATEMENT_RATE_TYPE}' AND destination_currency = '{USD}'"
+    def _lots(self) -> DataFrame:
+        """Each lot record's cost, supplier, creation date and at most one remark."""
+        notes = (
+            self._read("REMARKS", kind="Remark-type", internal_key="Remark-Key", remark="Remark-Data")
+            .where("upper(kind) = 'LOT' AND internal_key IS NOT NULL")
+            .groupBy("internal_key", SYSTEM, SOURCE)
+            .agg(F.min("remark").alias("remark"))
         )
-        forecast = _shaped(
-            "lookups",
-            rates,
-            list_name="'forecast_rate'",
-            code="source_currency",
-            year_period=cube_period_key("time_period"),
-            factor="rate",
+        lots = self._read(
+            "LOT", **_LOT,
+            supplier_code="Supplier-ID", average_cost="average-cost", created_date="Created-date",
+            internal_key="Internal-Key",
         )
-        exported = self._stacked("lookups", "list_name", ERP_LISTS).unionByName(forecast)
-        hand_kept = self._curated.read("lookups").where(~one_of("list_name", [*ERP_LISTS, "forecast_rate"]))
-        return exported.distinct().unionByName(hand_kept)
+        return attach(lots, notes, [SOURCE, SYSTEM, "internal_key"])
 
+    def _product_keys(self) -> DataFrame:
+        """The smallest key of each product code."""
+        products = self._read("PRODUCT", product_code="Product-code", key="Product-key").dropna(subset=["product_code"])
+        smallest = F.min(_converted(products, "key", LongType())).alias("product_key")
+        return products.groupBy("product_code", SYSTEM, SOURCE).agg(smallest)
 
-def with_custom_fields(master: DataFrame, key: str, free_fields: DataFrame) -> DataFrame:
-    """Add `custom_fields` from the ERP's attribute table, whose keys are text such as 000042.
+    def _read(self, table: str, /, **headers: str) -> DataFrame:
+        """The source, the system and the staged values of some headers. One that no source exports is refused."""
+        raw, declared = self._staged.raw(table), self._staged.declared(table)
+        types = {column_name(one.header_name): one.data_type for one in declared}
+        headers[SYSTEM] = next((one.header_name for one in declared if one.column_name == SYSTEM), "System-ID")
+        if missing := sorted({header for header in headers.values() if column_name(header) not in raw.columns}):
+            raise LoadRefused(f"{table}: no source exports {', '.join(missing)}")
+        columns = [Declared(header, name, types.get(column_name(header), "text")) for name, header in headers.items()]
+        return raw.select(SOURCE, *(typed(raw, column) for column in columns))
 
-    Competing values are reduced to the smallest first, so an array has one entry per screen and
-    slot however often the attribute table repeats itself.
-    """
-    slots = (
-        derive(free_fields, **{key: "try_cast(data_key AS bigint)"})
-        .where(f"{key} IS NOT NULL AND data_value IS NOT NULL")
-        .groupBy(key, SOURCE, "program_id", "sequence_1")
-        .agg(F.expr("min(data_value) AS data_value"))
-    )
-    entries = "sort_array(collect_list(struct(program_id, sequence_1 AS slot, data_value)))"
-    per_record = slots.groupBy(key, SOURCE).agg(F.expr(f"{entries} AS custom_fields"))
-    return attach(master, per_record, [SOURCE, key])
 
+def conformed_cube(raw: Tables, lookups: DataFrame) -> dict[str, DataFrame]:
+    """The input tables that derive from the raw cube tables; its rates replace the forecast rates of `lookups`."""
 
-def with_lot_details(stock: DataFrame, lots: DataFrame, remarks: DataFrame) -> DataFrame:
-    """Stock per facility with its lot's cost, supplier, creation date and at most one remark."""
-    notes = (
-        remarks.where("lower(remark_type) = 'lot' AND remark_key IS NOT NULL")
-        .groupBy(F.expr("remark_key AS internal_key"), SOURCE)
-        .agg(F.expr("min(remark_data) AS remark"))
-    )
-    lot = in_source("lot_code", "product_key", "packaging_key")
-    details = ["average_cost", "supplier_id", "created_date", "internal_key"]
-    described = attach(lots.select(*lot, *details), notes, [SOURCE, "internal_key"])
-    return stock.drop(*details, "remark").join(described, lot)
-
-
-def _shaped(name: str, rows: DataFrame, /, **columns: ColumnLike) -> DataFrame:
-    """`rows` in the schema of input table `name`: from `columns`, else by name, else null."""
-    named = derive(rows, **columns)
-    present = set(named.columns)
-    return named.select(
-        *(
-            F.expr(field.name if field.name in present else "NULL").try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(SCHEMAS[name])
-        )
+    def shaped(name: str, rows: DataFrame) -> DataFrame:
+        return _shaped(rows, StructType.fromDDL(SCHEMAS[name]))
+
+    rates = derive(
+        cube.stage_rates(raw.read(cube_files.RATES)).where(
+            f"rate_type = '{STATEMENT_RATE_TYPE}' AND destination_currency = '{USD}'"
+        ),
+        list_name=F.lit(FORECAST),
+        code="source_currency",
+        year_period=cube_period_key("time_period"),
+        factor="rate",
     )
+    return {
+        "cube_facts": shaped("cube_facts", cube.stage_facts(raw.read(cube_files.FACTS))),
+        "hierarchy_edges": shaped("hierarchy_edges", cube.stage_hierarchy(raw.read(cube_files.HIERARCHY))),
+        "lookups": lookups.where(F.col("list_name") != FORECAST).unionByName(shaped("lookups", rates).distinct()),
+    }
+
+
+def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(_converted(rows, field.name, field.dataType).alias(field.name) for field in schema))
+
+
+def _converted(rows: DataFrame, name: str, data_type: DataType) -> Column:
+    """A column at another type, or null if there is none. Numbers are plain decimal text, rounded half up."""
+    if name not in rows.columns:
+        return F.lit(None).cast(data_type)
+    if not isinstance(data_type, NumericType):
+        return F.col(name).try_cast(data_type)
+    exact = data_type if isinstance(data_type, DecimalType) else DecimalType(19, 0)
+    if isinstance(rows.schema[name].dataType, NumericType):
+        return F.col(name).try_cast(exact).try_cast(data_type)
+    return parse_decimal(F.col(name), exact.precision, exact.scale).try_cast(data_type)

@@ -1,17 +1,21 @@
-"""Staging of the 34 ERP tables. A bad value becomes null and never costs its row.
+"""Staging of the ERP tables. A bad value becomes null and never costs its row.
 
-The ERP names its several thousand columns by convention, so most types follow from the name.
-A table's own specification lists only the columns that jobs depend on or that break convention.
+A header's wording says nothing about its type, so types are declared, in the table `erp_columns`.
+The four tables that reports read directly also have a fixed schema here.
 """
 
+import re
 from collections.abc import Mapping
+from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive
-from tallymill.functions.parsing import ERP_PACKED_DATE, Parser, parse_date
-from tallymill.ingest.erp import LINEAGE
-from tallymill.sources.tables import SOURCE
+from tallymill.functions.parsing import ERP_PACKED_DATE, Parser, parse_date, parse_exact_whole
+from tallymill.ingest.erp import LINEAGE, column_name
+from tallymill.sources.tables import SOURCE, Tables
 from tallymill.staging.spec import (
     ANY_FLAG,
     BIGINT,
@@ -20,7 +24,6 @@ from tallymill.staging.spec import (
     MEASURE,
     MONEY,
     PACKED_TIME,
-    RATE,
     TEXT,
     TIME,
     TRUE_FALSE,
@@ -35,123 +38,102 @@ from tallymill.staging.spec import (
 PERIODS_PER_YEAR = 13
 FIRST_BALANCE_YEAR = 2022
 
+# The types that a declaration can name, beside decimal(p,s). Any other word means trimmed text.
+DATA_TYPES = {
+    "raw": UNTOUCHED,
+    "time": TIME,
+    "date": DATE,
+    "packed_time": PACKED_TIME,
+    "flag_true_false": TRUE_FALSE,
+    "flag_yes_no": YES_NO,
+    "flag_any": ANY_FLAG,
+    "flag_true_only": TRUE_OR_ELSE_FALSE,
+}
+
+
+class Declared(NamedTuple):
+    """A declared column: its header as exported, its staged name and its type."""
+
+    header_name: str
+    column_name: str
+    data_type: str
+
+    def parser(self) -> Parser:
+        size = re.fullmatch(r"decimal\((\d+), *(\d+)\)", self.data_type)
+        return decimal(*map(int, size.groups())) if size else DATA_TYPES.get(self.data_type, TEXT)
+
+
+class StagedErp:
+    """The raw ERP tables, typed by their declared columns. Declarations are schema, and so are held in Python."""
+
+    def __init__(self, raw: Tables, erp_columns: DataFrame):
+        self._read = cache(raw.read)
+        self._declared: dict[str, list[Declared]] = {}
+        for table, *column in sorted(erp_columns.select("table_name", *Declared._fields).collect()):
+            self._declared.setdefault(table.upper(), []).append(Declared(*column))
+
+    def declared(self, table: str) -> list[Declared]:
+        return self._declared.get(table.upper(), [])
+
+    def raw(self, table: str) -> DataFrame:
+        return self._read(table.lower())
+
+    def stage(self, table: str, parser: Parser | None = None) -> DataFrame:
+        """Every column of a table, with lineage. Undeclared ones stay trimmed text; `parser` overrides all types."""
+        raw, declared = self.raw(table), self.declared(table)
+        known = {SOURCE, *LINEAGE, *(column_name(column.header_name) for column in declared)}
+        taken = {column.column_name for column in declared}
+        others = [Declared(name, f"{name}_undeclared" if name in taken else name, "text") for name in raw.columns]
+        columns = [*declared, *(column for column in others if column.header_name not in known)]
+        return raw.select(SOURCE, *(typed(raw, column, parser) for column in columns), *LINEAGE)
+
+
+def typed(raw: DataFrame, column: Declared, parser: Parser | None = None) -> Column:
+    """A declared column of a raw table. One that no source exports is read as empty."""
+    name = column_name(column.header_name)
+    text = F.expr(f"`{name}`" if name in raw.columns else "string(NULL)")
+    return (parser or column.parser())(text).alias(column.column_name)
+
 
 def _all(parser: Parser, names: str) -> dict[str, Parser]:
     return dict.fromkeys(names.split(), parser)
 
 
-def _conventions(time: Parser, flag: Parser) -> dict[str, Parser]:
-    """The ERP's naming conventions; the first pattern that fits a column decides."""
-    return {
-        **dict.fromkeys((SOURCE, *LINEAGE), UNTOUCHED),
-        **_all(TEXT, "*cv *_um unit_of_* *_by *_id *_code *_type *_ptr *_currency *remark"),
-        **_all(time, "*_date_time"),
-        **_all(DATE, "*_date *_date_? date_*"),
-        **_all(flag, "active approved cancelled closed on_hold posted_to_* *_attached *_controlled"),
-        **_all(flag, "is_* use_* exclude_* spare_logical_*"),
-        **_all(BIGINT, "cust_key supplier_key product_key packaging_key *journal_number"),
-        **_all(BIGINT, "order_num invoice_num receipt_num voucher_number spare_integer_*"),
-        **_all(INT, "*year_period posting_year posting_period seq_num seq_number *_days days_*"),
-        **_all(RATE, "*_rate"),
-        **_all(MEASURE, "*cost *_price quantity quantity_* *_quantity *_qty *measure *weight"),
-        **_all(MEASURE, "*amount *_amt inv_amount_* *_percent *_percentage spare_decimal_*"),
-    }
-
-
-def _long_form(columns: Mapping[str, Parser] | None = None) -> TableSpec:
-    """A table exported with seven-digit fractions of a second, and TRUE or FALSE."""
-    return TableSpec(columns or {}, _conventions(TIME, TRUE_FALSE))
-
-
-def _packed(columns: Mapping[str, Parser] | None = None) -> TableSpec:
-    """A table exported with packed times, and flags in any spelling."""
-    return TableSpec(columns or {}, _conventions(PACKED_TIME, ANY_FLAG))
-
-
-SPECS = {
-    # Masters
-    "CUST": _long_form(),
-    "SUPPNAME": _packed(),
-    "PRODUCT": _packed({"um_conversion_percentage": decimal(5, 2)}),
-    "PACKAGING": _packed(),
-    "COUNTRY": _long_form(),
-    "PAYMENT_TERMS": _long_form({**numbered("days", 3, INT), **numbered("percent", 3, MEASURE)}),
-    "FREE_FIELD_DATA": _long_form({"sequence_1": INT}),
-    "REMARKS": _long_form(),
-    # Sales
-    "ORDER_HDR": _long_form({"created_date_time": TEXT}),
-    "ORDER_TRL": _packed(),
-    "INVOICE_HDR": _long_form(),
-    "INVOICE_TRL": _long_form({"cogs": MONEY, "created_date_time": TEXT}),
-    "AUDIT_ORDER": _packed(
-        {
-            **_all(TEXT, "table_name field_name unique_string"),
-            "old_value": decimal(8, 0),
-            "update_by": TEXT,
-            "update_date_time": UNTOUCHED,
-        }
-    ),
-    "CUST_PRODUCT": _long_form(),
-    "CUST_PROD_PRICE": _long_form(
-        {
-            **_all(TEXT, "cust_id product_code prod_pkg_code"),
-            "sale_measure": decimal(18, 2),
-            **_all(TEXT, "sale_um currency"),
-            **_all(DATE, "from_date to_date"),
-            "current_price": YES_NO,
-            "active": ANY_FLAG,
-            **numbered("breaks_price", 3, MEASURE),
-        }
-    ),
-    # Receivables and payables
-    "AROPEN": _long_form(_all(MONEY, "amount open_amt")),
-    "ARCASH": _long_form(
-        {
-            "cust_key": BIGINT,
-            **_all(TEXT, "ref_num ref_type"),
-            "payment_date": DATE,
-            **_all(MONEY, "payment_amount discount_amt"),
-            **_all(TEXT, "write_off_remark payment_method"),
-            "posted_to_gl": TRUE_FALSE,
-            "year_period": INT,
-        }
-    ),
-    "APINVHDR": _long_form(_all(MONEY, "amount open_amount")),
-    # General ledger
-    "GL_ACCTS": _long_form({"active": TRUE_OR_ELSE_FALSE}),
-    "GL_DATA": _long_form(
-        {
-            **_all(UNTOUCHED, "system_id gl_acct_ptr"),
-            "gl_year": MEASURE,
-            **_all(decimal(18, 2), "debit_fwd credit_fwd"),
-            **numbered("debits", PERIODS_PER_YEAR, decimal(18, 2)),
-            **numbered("credits", PERIODS_PER_YEAR, decimal(18, 2)),
-        }
-    ),
-    "GL_ENTRY_HEADER": _long_form(),
-    "GL_ENTRY_TRAILER": _long_form({"amount": decimal(18, 2)}),
-    "GL_EXCH_RATE": _long_form(),
-    # Stock
-    "LOT": _long_form(),
-    "PROD_PKG": _long_form(),
-    "WHS_PROD_PKG": _packed(),
-    "PROD_PKG_WHS_LOT": _packed(),
-    "PROD_PKG_WHS_LOT_LOC": _packed(),
-    "INV_TRANSACT": _long_form({"inv_mult_1": MEASURE}),
-    # Production
-    "BATCH_HDR": _long_form(),
-    "BATCH_REC_HDR": _long_form(),
-    "BATCH_REC_OUTPUT": _long_form(),
-    "BATCH_REC_TRL": _long_form(),
-    "BATCH_REC_TRL_WHS_LOT_LOC": _long_form(),
+_FIXED_COLUMNS: Mapping[str, Mapping[str, Parser]] = {
+    "AUDIT_ORDER": {
+        **_all(TEXT, "table_name field_name unique_string"),
+        "old_value": decimal(8, 0),
+        "update_by": TEXT,
+        "update_date_time": UNTOUCHED,
+    },
+    "CUST_PROD_PRICE": {
+        **_all(TEXT, "cust_id product_code prod_pkg_code"),
+        "sale_measure": decimal(18, 2),
+        **_all(TEXT, "sale_um currency"),
+        **_all(DATE, "from_date to_date"),
+        "current_price": YES_NO,
+        "active": ANY_FLAG,
+        **numbered("breaks_price", 3, MEASURE),
+    },
+    "ARCASH": {
+        "cust_key": BIGINT,
+        **_all(TEXT, "ref_num ref_type"),
+        "payment_date": DATE,
+        **_all(MONEY, "payment_amount discount_amt"),
+        **_all(TEXT, "write_off_remark payment_method"),
+        "posted_to_gl": TRUE_FALSE,
+        "year_period": INT,
+    },
+    "GL_DATA": {
+        **_all(UNTOUCHED, "system_id gl_acct_ptr"),
+        "gl_year": partial(parse_exact_whole, integer_type="int"),
+        **_all(decimal(18, 2), "debit_fwd credit_fwd"),
+        **numbered("debits", PERIODS_PER_YEAR, decimal(18, 2)),
+        **numbered("credits", PERIODS_PER_YEAR, decimal(18, 2)),
+    },
 }
 
 
-def stage(table: str, raw: DataFrame) -> DataFrame:
-    """Type every column of a raw ERP table. A table not listed goes by convention alone."""
-    return SPECS.get(table.upper(), _long_form()).apply(raw)
-
-
 def cash_receipts(raw: DataFrame) -> DataFrame:
     """Payments received from customers."""
     return _listed_columns("ARCASH", raw)
@@ -179,11 +161,10 @@ def period_balances(raw: DataFrame, first_year: int = FIRST_BALANCE_YEAR) -> Dat
         f"ifnull({debit}, 0) - ifnull({credit}, 0) AS per_{n}"
         for n, (debit, credit) in enumerate(sides)
     ]
-    years = derive(_listed_columns("GL_DATA", raw), fiscal_year="try_cast(gl_year AS int)")
-    kept = years.where(f"fiscal_year = gl_year AND fiscal_year >= {first_year}")
-    return kept.selectExpr(SOURCE, "system_id", "gl_acct_ptr", "fiscal_year", *balances)
+    kept = _listed_columns("GL_DATA", raw).where(f"gl_year >= {first_year}")
+    return kept.selectExpr(SOURCE, "system_id", "gl_acct_ptr", "gl_year AS fiscal_year", *balances)
 
 
 def _listed_columns(table: str, raw: DataFrame) -> DataFrame:
     """Only the source and the table's own listed columns: a schema that no export can change."""
-    return TableSpec({SOURCE: UNTOUCHED, **SPECS[table].columns}).apply(raw, listed_only=True)
+    return TableSpec({SOURCE: UNTOUCHED, **_FIXED_COLUMNS[table]}).apply(raw, listed_only=True)

@@ -4,9 +4,11 @@ None sets a watermark. Postings arrive months late and must still count, and the
 by accounts and periods rather than by rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.consolidation import statements
@@ -15,12 +17,13 @@ from tallymill.ledger.postings import MONEY, posting_side
 from tallymill.operators.measures import conditional_sums, sums
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import Warehouse
-from tallymill.sales.lines import is_new
+from tallymill.sales.lines import created_recently, is_new
 from tallymill.sources.tables import SOURCE
 from tallymill.streaming.live_table import LiveTable, upsert
 
 # Each live table, and the input table whose arriving rows it follows.
 FOLLOWED_TABLES = {"new_orders": "doc_headers", "ledger_activity": "journal_lines", "income_statement": "cube_facts"}
+ENTITY_BUCKETS = 16
 
 _ORDER = (SOURCE, "order_num")
 _ACCOUNT_PERIOD = (SOURCE, "gl_acct_ptr", "year_period")
@@ -35,31 +38,36 @@ def new_order_feed(spark: SparkSession, location: str) -> LiveTable:
 
 
 def follow_new_orders(
-    headers: DataFrame, warehouse: Warehouse, feed: LiveTable, every: str | None = None
+    headers: DataFrame, current: Callable[[], Warehouse], feed: LiveTable, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving order headers to the feed, valued against the warehouse's lines and masters.
+    """Add arriving order headers to the feed, valued against the lines and masters of the `current` warehouse.
 
-    Each batch is joined as a batch query, where Spark can adapt the joins to its size and skew.
-    The 24 hours end at the warehouse's `now`. Once the feed is restarted with a later one, a
-    source's older orders drop out when its next order comes in.
+    That is asked for at each batch, so it can move its `now` and see newly landed lines. The 24
+    hours end at its `now`, and a source's older orders drop out when its next order comes in.
+
+    A batch reads only the lines in the range of each source's new order numbers, and nothing if it
+    has no new order. It is joined as a batch query, where Spark can adapt to its size and skew.
     """
 
     def orders(batch: DataFrame) -> DataFrame:
-        return _per_order(derive(warehouse.new_order_lines(batch), line_count="bigint(1)"))
+        warehouse = current()
+        ranges = created_recently(batch, warehouse.now).groupBy(SOURCE).agg(F.min("doc_num"), F.max("doc_num"))
+        in_range = " OR ".join(f"doc_num BETWEEN {first} AND {last}" for _, first, last in ranges.collect())
+        return _per_order(derive(warehouse.new_order_lines(batch.where(in_range or "false")), line_count="bigint(1)"))
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _per_order(stored.where(is_new(warehouse.now)).unionByName(arrived))
+        return _per_order(stored.where(is_new(current().now)).unionByName(arrived))
 
     return feed.follow(headers.where("doc_type = 'ORDER'"), add, changes=orders, every=every)
 
 
 def ledger_activity(spark: SparkSession, location: str) -> LiveTable:
-    """Debits and credits per account and period. Lines without a period are in `fiscal_year` 0."""
+    """Debits and credits per account and period. The `slice` is the period, or 0 for lines without one."""
     schema = f"""
         {SOURCE} string, gl_acct_ptr string, year_period int, line_count bigint,
         unsigned_count bigint, debit {MONEY}, credit {MONEY}, net {MONEY},
-        last_created_at timestamp_ntz, fiscal_year int"""
-    return LiveTable(spark, location, schema, partition="fiscal_year")
+        last_created_at timestamp_ntz, slice int"""
+    return LiveTable(spark, location, schema, partition="slice")
 
 
 def follow_ledger_activity(
@@ -85,18 +93,18 @@ def follow_ledger_activity(
             f"cast(credit AS {MONEY}) AS credit",
             f"cast(debit - credit AS {MONEY}) AS net",
             "last_created_at",
-            "ifnull(int(year_period DIV 100), 0) AS fiscal_year",
+            "ifnull(year_period, 0) AS slice",
         )
     )
     return activity.follow(totals, partial(upsert, keys=_ACCOUNT_PERIOD), every=every)
 
 
 def live_income_statement(spark: SparkSession, location: str) -> LiveTable:
-    """The rows of the income statement."""
+    """The rows of the income statement. A `slice` is one year of one of `ENTITY_BUCKETS`."""
     schema = """
         entity_id bigint, account_id bigint, scenario_id bigint, time_period string, period_key int,
-        account_code string, ytd_amount double, amount double, fiscal_year int"""
-    return LiveTable(spark, location, schema, partition="fiscal_year")
+        account_code string, ytd_amount double, amount double, slice string"""
+    return LiveTable(spark, location, schema, partition="slice")
 
 
 def follow_income_statement(
@@ -112,24 +120,25 @@ def follow_income_statement(
     def restate(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return statements.with_period_amount(upsert(stored, changes, statements.LINE_KEYS))
 
-    return statement.follow(derive(to_date, fiscal_year="int(period_key DIV 100)"), restate, every=every)
+    sliced = derive(to_date, slice=f"concat_ws('-', period_key DIV 100, pmod(hash(entity_id), {ENTITY_BUCKETS}))")
+    return statement.follow(sliced, restate, every=every)
 
 
 def follow(
-    name: str, arriving: DataFrame, warehouse: Warehouse, target: Target, every: str | None = None
+    name: str, arriving: DataFrame, current: Callable[[], Warehouse], target: Target, every: str | None = None
 ) -> tuple[LiveTable, StreamingQuery]:
     """Start keeping one of `FOLLOWED_TABLES` current below `target`."""
     spark, location = target.spark, target.live_folder(name)
     match name:
         case "new_orders":
             table = new_order_feed(spark, location)
-            return table, follow_new_orders(arriving, warehouse, table, every)
+            return table, follow_new_orders(arriving, current, table, every)
         case "ledger_activity":
             table = ledger_activity(spark, location)
             return table, follow_ledger_activity(arriving, table, every)
         case "income_statement":
             table = live_income_statement(spark, location)
-            return table, follow_income_statement(arriving, warehouse, table, every)
+            return table, follow_income_statement(arriving, current(), table, every)
     raise ValueError(f"There is no live table {name}")
 
 

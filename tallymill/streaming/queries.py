@@ -28,7 +28,7 @@ def stream_new_orders(
 def stream_ledger_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Debits and credits per account and period, kept current as journal lines arrive."""
     activity = _backfilled("ledger_activity", Warehouse.open(spark, data_dir), Target(spark, target))
-    return activity.drop("fiscal_year")
+    return activity.drop("slice")
 
 
 def stream_income_statement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -40,6 +40,6 @@ def stream_income_statement(spark: SparkSession, data_dir: str, target: str | No
 def _backfilled(name: str, warehouse: Warehouse, target: Target) -> DataFrame:
     followed = feeds.FOLLOWED_TABLES[name]
     arriving = backfill(warehouse.input(followed), followed, f"{target.live_folder(name)}/inbox", BATCHES)
-    table, query = feeds.follow(name, arriving, warehouse, target)
+    table, query = feeds.follow(name, arriving, lambda: warehouse, target)
     query.awaitTermination()
     return table.read()

@@ -1,13 +1,11 @@
 """Payroll facts, accrued from the job records.
 
-The replicated records hold salaries and statuses but no pay slips. These facts are therefore what
-each year cost by the records, for planning and for checking the payroll provider, not what was paid.
+These facts are what each year cost by the salaries and statuses on record, for planning and for
+checking the payroll provider. What was paid is in `register`.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +13,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import derive
 from tallymill.operators.measures import conditional_sums
 from tallymill.operators.selection import latest_per_key
-from tallymill.workforce.employees import ACTIVE, ON_LEAVE, ON_STAFF, live_records
+from tallymill.policy import Plan
+from tallymill.workforce.employees import ACTIVE, ON_LEAVE, live_records
 
+# A salary accrues even where nobody has entered its pay group.
+_ON_PAYROLL = "employee_deleted IS NOT TRUE AND pay_group IS DISTINCT FROM 'RETIRE'"
 _PERIODS_OF = {
     "worked": f"status_code = '{ACTIVE}'",
     "leave": f"status_code = '{ON_LEAVE}'",
@@ -24,16 +25,6 @@ _PERIODS_OF = {
 }
 
 
-@dataclass(frozen=True)
-class Plan:
-    """A deduction from pay, or a benefit that the employer adds, as a fraction of base pay."""
-
-    code: str
-    fact_type: Literal["DEDUCTION", "BENEFIT"]
-    rate: float
-    full_time_only: bool = False
-
-
 def job_spells(employments: DataFrame, as_of: date) -> DataFrame:
     """Dated staff records with `last_day`: the eve of the next one, termination or `as_of`.
 
@@ -43,7 +34,7 @@ def job_spells(employments: DataFrame, as_of: date) -> DataFrame:
     records = latest_per_key(dated, ["date_in_job", "employee_id"], ["employment_id"])
     following = F.lead("date_in_job").over(Window.partitionBy("employee_id").orderBy("date_in_job"))
     spells = derive(records, last_day=F.least(F.date_sub(following, 1), "termination_date", F.lit(as_of)))
-    return spells.where(f"last_day >= date_in_job AND {ON_STAFF}")
+    return spells.where(f"last_day >= date_in_job AND {_ON_PAYROLL}")
 
 
 def payroll_facts(employments: DataFrame, as_of: date, plans: Sequence[Plan] = ()) -> DataFrame:

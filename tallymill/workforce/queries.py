@@ -1,12 +1,11 @@
 """Named queries on staff."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
-from tallymill.workforce import employees, payroll
+from tallymill.workforce import employees
 
 
 def domestic_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +23,14 @@ def current_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees.current_pay(Warehouse.open(spark, data_dir).input("employments"))
 
 
-def payroll_and_benefit_facts(
-    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, plans: Sequence[payroll.Plan] = ()
-) -> DataFrame:
-    """Accrued base pay and leave per employee and year, and the deductions and benefits of `plans`."""
-    return payroll.payroll_facts(Warehouse.open(spark, data_dir).input("employments"), now.date(), plans)
+def payroll_and_benefit_facts(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Payroll totals, earnings, deductions and benefit cover per employee and year, from the payroll register."""
+    return Warehouse.open(spark, data_dir, now).payroll_facts
+
+
+def accrued_pay(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Base pay and leave per employee and year as the job records accrue them, to hold the register against."""
+    return Warehouse.open(spark, data_dir, now).accrued_pay
 
 
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:

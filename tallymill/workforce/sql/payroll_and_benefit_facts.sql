@@ -1,21 +1,24 @@
--- Looks up the record in force on every single day.
-WITH records AS (
-    FROM employments
-    WHERE NOT coalesce(deleted, false) AND date_in_job IS NOT NULL
-    QUALIFY employment_id = max(employment_id) OVER (PARTITION BY employee_id, date_in_job)
+-- Counts benefit cover by listing every single covered day.
+WITH records AS (FROM payroll_records WHERE NOT coalesce(deleted, false)),
+pays AS (FROM records WHERE record_type = 'PAY' AND NOT coalesce(voided, false) AND pay_date <= '2026-08-14'),
+items AS (
+    SELECT employee_id, pay_date, 'PAYROLL' AS fact_type, unnest(['GROSS', 'TAX', 'NET']) AS code, NULL AS hours,
+        unnest([gross_pay, tax_amount, net_pay]) AS amount, NULL AS employer_amount
+    FROM pays
+    UNION ALL
+    SELECT p.employee_id, p.pay_date, upper(l.line_type), upper(l.code), l.hours, l.amount, l.employer_amount
+    FROM records l JOIN pays p ON p.record_id = l.pay_id
+    WHERE l.record_type = 'LINE' AND upper(l.line_type) IN ('EARNING', 'DEDUCTION')
 ),
-calendar AS (
-    SELECT employee_id, DATE '2026-08-14' - unnest(range(DATE '2026-08-15' - first_day))::INT AS day
-    FROM (SELECT employee_id, min(date_in_job) AS first_day FROM records GROUP BY ALL)
+covered AS (
+    SELECT employee_id, upper(plan_code) AS code, dependent_id,
+        start_date + unnest(range(least(stop_date, DATE '2026-08-14') - start_date + 1))::INT AS day
+    FROM records WHERE record_type = 'ELECTION'
 )
-SELECT
-    c.employee_id,
-    year(day)::INT AS pay_year,
-    IF(status_code = 'A', 'EARNING', 'BENEFIT') AS fact_type,
-    IF(status_code = 'A', 'BASE_PAY', 'LEAVE') AS code,
-    count(*) AS days,
-    sum(annual_salary / dayofyear(make_date(year(day), 12, 31))) AS amount
-FROM calendar c ASOF JOIN records r ON r.employee_id = c.employee_id AND day >= date_in_job
-WHERE status_code IN ('A', 'L') AND day <= coalesce(termination_date, day)
-    AND NOT coalesce(employee_deleted, false) AND pay_group != 'RETIRE'
-GROUP BY ALL
+SELECT employee_id, year(pay_date)::INT AS pay_year, fact_type, code, count(*) AS item_count, sum(hours) AS hours,
+    sum(amount) AS amount, sum(employer_amount) AS employer_amount, NULL AS covered_days
+FROM items GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT employee_id, year(day)::INT, 'BENEFIT', code, count(DISTINCT [dependent_id]), NULL, NULL, NULL,
+    count(DISTINCT (dependent_id, day))
+FROM covered GROUP BY 1, 2, 4

@@ -1,15 +1,17 @@
 """What jobs leave behind when they fail or run twice, and the command line that starts them."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill import cli
+from tallymill.ingest.lists import load_lists
 from tallymill.plans import jobs
-from tallymill.plans.queries import stage_all_erp_tables
 from tallymill.plans.reports import GROUPS, tables_read
 from tallymill.plans.storage import Target, WarehouseBuild
 from tallymill.plans.warehouse import REPORTING_TIME
@@ -89,9 +91,10 @@ def test_a_build_from_loaded_files_stores_personal_data_apart(spark, data, landi
 
 
 @pytest.mark.parametrize(
-    "command", ["load-erp", "load-cube", "load-hr", "load-lists", "stage-erp --tables ARCASH", "merge-cube"]
+    "command", ["load-erp", "load-cube", "load-hr", "load-lists", "stage-erp --tables ARCASH --data {}", "merge-cube"]
 )
-def test_load_commands_report_the_rows_they_stored(spark, landing, tmp_path, command):
+def test_load_commands_report_the_rows_they_stored(spark, data, landing, tmp_path, command):
+    command = command.format(data)
     audit = cli.run(spark, cli.parse_arguments(f"{command} --landing {landing} --target {tmp_path}".split()))
     assert audit.agg(F.sum("row_count")).first()[0] > 0
 
@@ -110,14 +113,40 @@ def test_the_query_command_passes_on_the_reporting_time(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/2040").isEmpty()
 
 
-def test_staging_all_tables_keeps_every_row_and_column(spark, data):
-    exported = f"""
-        SELECT
-            lower(table_name),
-            lower(regexp_replace(unnest(list_distinct(flatten(list(map_keys(field))))), '[-@]', '_', 'g')),
-            count(*)
-        FROM ({definition("erp_records")})
-        GROUP BY table_name"""
-    profile = stage_all_erp_tables(spark, data).select("table_name", "column_name", "row_count")
-    lineage = ("source_database", "source_file_path", "ingestion_ts")
-    assert_same_rows(profile.where(f"column_name NOT IN {lineage}").collect(), run_sql(exported, data)[1])
+def test_an_audit_is_stored_whole(spark, data, tmp_path):
+    header = "|".join(f"Spare-{n}" for n in range(cli.PREVIEW_ROWS))
+    land(spark, tmp_path, {"erp/US/COUNTRY/2026/08/14/08/a.csv": f"{header}\nx"})
+    cli.main(f"stage-erp --landing {tmp_path} --data {data} --target {tmp_path} --single-line".split())
+    audit = Target(spark, str(tmp_path)).area("audits").read("stage-erp")
+    assert dict(audit.groupBy("is_declared").count().collect()) == {True: 6, False: cli.PREVIEW_ROWS}
+
+
+def test_a_policy_file_sets_pay_plans_and_payroll_is_stored_apart(spark, data, tmp_path):
+    policy = tmp_path / "policy.toml"
+    policy.write_text('sources = ["US"]\npay_plans = [{code = "PENSION", fact_type = "DEDUCTION", rate = 0.1}]')
+    assert Policy.from_file(str(policy)).sources == ("US",)
+    cli.main(f"build-payroll --data {data} --target {tmp_path} --policy {policy} --now 2026-08-14".split())
+    assert {path.name for path in tmp_path.glob("restricted/workforce/*")} == {"payroll_facts", "accrued_pay"}
+    assert not Target(spark, str(tmp_path)).area("workforce").read("accrued_pay").where("code = 'PENSION'").isEmpty()
+
+
+def test_an_edited_rate_file_changes_the_next_builds_revenue(spark, data, tmp_path):
+    inputs, target, revenues = InputTables(spark, data), Target(spark, str(tmp_path / "warehouse")), []
+    for rate in (1, 2):
+        series = "".join(f"\n{period},{rate}" for period in range(202601, 202609))
+        load_lists(land(spark, tmp_path, {"lists/exch_rate_eur.csv": f"PERIOD,RATE{series}"}), target.area("lists"))
+        jobs.build_marts(inputs, inputs, target, REPORTING_TIME, Policy(), names=["invoiced_lines"])
+        in_euros = target.area("sales").read("invoiced_lines").where("source_database = 'EU' AND currency = 'EUR'")
+        assert in_euros.where("year_period < 202601 AND revenue IS NOT NULL").isEmpty()
+        revenues.append(in_euros.agg(F.sum("revenue")).first()[0])
+    assert revenues[0] == pytest.approx(2 * revenues[1])
+
+
+def test_each_file_of_the_sales_fact_holds_its_own_periods(spark, data, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    WarehouseBuild.open(spark, data, target=Target(spark, str(tmp_path))).build(["constant_currency"])
+    for name in ("sales_and_orders", "constant_currency"):
+        files = files_below(tmp_path / "sales" / name)
+        periods = [pq.ParquetFile(file).read()["year_period"].to_pylist() for file in files]
+        assert len(files) > 4
+        assert all(max(earlier) < min(later) for earlier, later in pairwise(periods))

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tallymill.functions.columns import derive
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.plans.warehouse import REPORTING_TIME, TABLES, Warehouse
+from tallymill.sources.archive import open_archive
 from tallymill.sources.tables import InputTables, OverlaidTables
 from tests.comparison import plan_of
 
@@ -72,6 +74,25 @@ def test_order_audit_reads_only_the_weeks_headers(warehouse):
     assert "GreaterThanOrEqual(created_date,2026-08-07)" in scan
 
 
+def test_new_orders_bound_the_scans_of_headers_and_lines(warehouse):
+    scan = scan_of(plan_of(warehouse.new_orders), "doc_headers")
+    assert "GreaterThanOrEqual(created_date_time,2026081315)" in scan
+    batch = warehouse.input("doc_headers").where("doc_num BETWEEN 5 AND 7 OR doc_num BETWEEN 70 AND 90")
+    assert "LessThanOrEqual(doc_num,90)" in scan_of(plan_of(warehouse.new_order_lines(batch)), "trade_lines")
+
+
+def test_an_archive_is_listed_from_its_paths_alone(spark, data_root, warehouse):
+    scan = scan_of(plan_of(open_archive(spark, f"{data_root}/sf0.001").only("erp/*/ARCASH").paths()), "export_records")
+    assert "StringStartsWith(file_path,erp/)" in scan and "_text" not in scan
+    assert "StringStartsWith(file_path,hr/)" in scan_of(plan_of(warehouse.international_employees), "export_records")
+
+
+def test_a_dimension_of_few_but_long_rows_is_not_broadcast(spark, warehouse):
+    names = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
+    plans = [plan_of(spark.range(99).join(broadcast_if_small(names, max_bytes=n), "id")) for n in (20_000, 5_000)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
 @pytest.mark.parametrize(
     ("name", "table", "key"),
     [

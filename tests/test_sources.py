@@ -8,17 +8,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.ingest import erp
+from tallymill.ingest.raw import current_files
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.sources import lookups as lookups_module
 from tallymill.sources.archive import LandingArchive
-from tallymill.sources.landing import Export, LoadRefused
+from tallymill.sources.landing import Export, LandingFolder, LoadRefused
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.reports import ReportFolder
 from tallymill.sources.scratch import shared_folder
 from tallymill.sources.store import TableStore
-from tallymill.sources.tables import CatalogTables
-from tests.building import BASIC_LOOKUPS, assert_rows, table
+from tallymill.sources.tables import CatalogTables, InputTables, OverlaidTables
+from tests.building import BASIC_LOOKUPS, assert_rows, land, table
 from tests.comparison import assert_same_rows, plan_of
 
 DAY = date(2026, 8, 14)
@@ -154,3 +156,40 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv"])
+def test_an_export_is_read_whatever_its_name(spark, tmp_path, name):
+    landing = land(spark, tmp_path, {f"erp/US/T/2026/08/14/08/{name}": "A\n1\n2\n"})
+    assert_rows(erp.read_table(landing, "T"), "a", [("1",), ("2",)])
+
+
+def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    land(spark, tmp_path, {"erp/US/T/2026/08/14/08/a.csv": "A\n" + "".join(f"{n}\n" for n in range(2000))})
+    rows = erp.read_table(LandingFolder(spark, str(tmp_path), multiline=False), "T")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(rows, "a", [(str(n),) for n in range(2000)])
+
+
+def test_stale_snapshots_never_reach_the_listing(spark):
+    history = [(f"erp/US/T/2026/07/{day:02}/08/a.csv", "A", "old") for day in range(1, 30)]
+    newest = [("erp/us/T/2026/08/01/08/a.csv", "A", "new"), ("erp/EU/T/2026/08/01/08/", None, None)]
+    archive = archive_of(spark, [*history, ("erp/EU/T/2026/07/01/08/a.csv", "A", "old"), *newest])
+    assert_rows(current_files(archive, "erp").files(), "file_path", [(path,) for path, _, _ in newest])
+    with_previous = current_files(archive, "erp", with_previous=True)
+    assert with_previous.files().count() == 3
+    assert erp.previous_snapshot(with_previous, erp.find_snapshots(with_previous, "T")[1]).path == history[-1][0]
+
+
+def test_long_rule_lists_change_no_result(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    names = "source unit sales_division sales_class segment_rule category_type stock_category center_fallback"
+    unused = spark.range(2500).selectExpr(
+        f"explode(split('{names}', ' ')) AS list_name", "'unused' || id AS code", "'unused' || id AS source_database"
+    )
+    inputs = InputTables(spark, data)
+    longer = OverlaidTables({"lookups": inputs.read("lookups").unionByName(unused, allowMissingColumns=True)}, inputs)
+    for name in ("sales_and_orders", "inventory_valuation", "ledger_accounts"):
+        results = [Warehouse(tables, tables, REPORTING_TIME).table(name).collect() for tables in (longer, inputs)]
+        assert_same_rows(*results)

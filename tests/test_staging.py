@@ -3,18 +3,22 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallymill.ingest.cube import load_tables as load_cube
 from tallymill.ingest.raw import LandedTables
 from tallymill.plans import jobs
-from tallymill.plans.storage import RawTables, Target
-from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
+from tallymill.plans.storage import Target
+from tallymill.plans.warehouse import REPORTING_TIME
 from tallymill.policy import Policy
+from tallymill.sources.landing import LoadRefused
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.tables import OverlaidTables
 from tallymill.staging import cube, erp
-from tests.building import BASIC_LOOKUPS, MemoryTables, assert_rows, entry, land
+from tallymill.staging.conform import conformed_cube
+from tests.building import BASIC_LOOKUPS, MemoryTables, assert_rows, entry, land, table
 
 JULY = "2026-07-01 00:00:00.0000000"
 
@@ -23,50 +27,51 @@ def raw(spark, **values):
     return literal_frame(spark, [tuple(values.values())], ", ".join(f"{name} string" for name in values))
 
 
-def test_every_erp_table_has_a_specification():
-    assert len(erp.SPECS) == 34
-
-
-def test_unlisted_columns_are_typed_by_their_names(spark):
-    cases = {
-        "cust_key": ("0042", 42),
-        "open_amtcv": (" 1.50 ", "1.50"),
-        "price_um": ("LB", "LB"),
-        "item_cost": ("1.23456", Decimal("1.2346")),
-        "exchange_rate": ("?", None),
-        "date_on_hold": (JULY, date(2026, 7, 1)),
-        "update_date_time": (JULY, datetime(2026, 7, 1)),
-        "on_hold": ("Y", None),
-        "posted_to_gl": ("true", True),
-        "never_seen_before": ("  ", None),
-    }
-    staged = erp.stage("BATCH_HDR", raw(spark, **{name: text for name, (text, _) in cases.items()}))
-    assert staged.first().asDict() == {name: value for name, (_, value) in cases.items()}
-
-
-def test_the_audit_tells_rejected_values_from_blank_ones(spark, tmp_path):
+@pytest.fixture(scope="module")
+def erp_columns(data_root):
+    return pq.read_table(f"{data_root}/sf0.001/erp_columns.parquet").to_pylist()
+
+
+@pytest.mark.parametrize(
+    ("name", "header", "column", "text", "value"),
+    [
+        ("INVOICE_HDR", "Posted-to-GL-Time", "posted_to_gl_time", "14:05:00", "14:05:00"),
+        ("ORDER_HDR", "Net-Days-to-Age-Due-Date", "net_days_to_age_due_date", "30", 30),
+        ("ORDER_TRL", "Quantity-Out-of-Range", "is_quantity_out_of_range", "YES", True),
+        ("INV_TRANSACT", "Update-Cost", "update_cost", "TRUE", True),
+        ("GL_ACCTS", "Active", "active", "y", False),
+        ("LOT", "Local-Review-Date", "local_review_date", " next week ", "next week"),
+        ("ARCASH", "Payment-date", "payment_date", JULY, date(2026, 7, 1)),
+        ("AUDIT_ORDER", "Update-Date-Time", "update_date_time", "2026070108:00:00", datetime(2026, 7, 1, 8)),
+        ("CUST_PROD_PRICE", "Breaks-Price@2", "breaks_price_2", "1.23455", Decimal("1.2346")),
+        ("GL_DATA", "GL-Year", "fiscal_year", "2026", 2026),
+    ],
+)
+def test_declarations_decide_types_whatever_a_header_suggests(
+    spark, tmp_path, erp_columns, name, header, column, text, value
+):
+    landing = land(spark, tmp_path, {f"erp/US/{name}/2026/08/14/08/a.csv": f"{header}\n{text}"})
+    staged = erp.StagedErp(LandedTables(landing), table(spark, "erp_columns", erp_columns))
+    assert_rows(staged.stage(name), column, [(value,)])
+
+
+def test_the_audit_tells_rejected_values_from_blank_ones(spark, tmp_path, erp_columns):
     export = {"erp/US/AROPEN/2026/08/14/08/AROPEN.csv": "Ref-Num|Amount\na|1\nb| \nc|1,5\n"}
-    landed = LandedTables(land(spark, tmp_path, export))
-    audit = jobs.stage_erp_tables(["AROPEN"], landed, Target(spark, str(tmp_path / "warehouse")))
+    staged = erp.StagedErp(LandedTables(land(spark, tmp_path, export)), table(spark, "erp_columns", erp_columns))
+    audit = jobs.stage_erp_tables(["AROPEN"], staged, Target(spark, str(tmp_path / "warehouse")))
     assert_rows(
-        audit.where("null_count > 0"),
+        audit.where("column_name IN ('ref_num', 'amount', 'open_amt')"),
         "column_name row_count null_count rejected_count",
-        [("amount", 3, 2, 1), ("open_amt", 3, 3, 0)],
+        [("ref_num", 3, 0, 0), ("amount", 3, 2, 1), ("open_amt", 3, 3, 0)],
     )
 
 
-def test_tables_differ_in_their_times_and_flags(spark):
-    row = raw(spark, active="y", created_date_time="2026070108:00:00")
-    assert_rows(erp.stage("ORDER_TRL", row), "active created_date_time", [(True, datetime(2026, 7, 1, 8))])
-    assert_rows(erp.stage("GL_ACCTS", row), "active created_date_time", [(False, None)])
-
-
 def test_a_change_without_a_valid_time_keeps_its_date(spark):
     changes = erp.order_changes(raw(spark, old_value="123456789", update_date_time="2026070125:00:00"))
     assert_rows(changes, "old_value update_ts update_date", [(None, None, date(2026, 7, 1))])
 
 
-@pytest.mark.parametrize(("year", "rows"), [("2022", 1), ("2021", 0), ("2022.4", 0), ("FY25", 0)])
+@pytest.mark.parametrize(("year", "rows"), [("2022", 1), ("2021", 0), ("2022.4", 0), ("2021.99999", 0), ("FY25", 0)])
 def test_period_balances_count_bad_and_absent_sides_as_zero(spark, year, rows):
     balances = erp.period_balances(raw(spark, gl_year=year, debit_fwd="1.005", debits_1="?", credits_1="2"))
     assert_rows(balances, "per_0 per_1 per_13", [(Decimal("1.01"), Decimal(-2), Decimal(0))] * rows)
@@ -78,19 +83,26 @@ def test_a_malformed_cube_value_fails(spark, column):
         cube.stage_facts(raw(spark, **{column: "1,5"})).collect()
 
 
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "inf", "12d", "7F", "0x1p3", "1e999"])
+def test_a_cube_amount_or_rate_must_be_a_finite_decimal_number(spark, text):
+    for stage in (cube.stage_facts, cube.stage_rates):
+        with pytest.raises((PySparkException, Py4JJavaError), match="Malformed"):
+            stage(raw(spark, amount=text, rate=text, ingested_at="now")).collect()
+
+
 def test_cube_facts_read_exponents_and_drop_the_word_none(spark):
     assert_rows(cube.stage_facts(raw(spark, amount="1.5E-3", ic=" None ")), "amount ic", [(0.0015, None)])
 
 
 EXPORTS = {
-    "CUST": "Cust-key|Cust-code|Cust-name|Cust-division|Country|Default-sales-agent-2\n7|C7| Ostra |DIRECT|XA|",
+    "CUST": "Cust-key|Cust-code|Cust-name|Cust-division|Country|Default-sales-agent-2\n7|C7| Ostra |DIRECT|XA|Ivo",
     "SUPPNAME": "Supplier-key|Supplier-code|Supplier-name\n7|S7|Velm",
     "PRODUCT": "Product-key|Product-code|Product-name|Product-class|UM-conversion-percentage\n3|P3|Gum|FIN|50",
     "FREE_FIELD_DATA": "Program-ID|Sequence-1|Data-Key|Data-Value\nProdfmnt|10|0003|PAPER\nCustfmnt|3|07|KEY",
     "PACKAGING": "Packaging-code|Measure|Unit-of-meas\nBAG|50|LB",
     "COUNTRY": "Country-code|Country-name\nXA|Xanadu",
-    "PAYMENT_TERMS": "Internal-terms-key|Description\nT1|Net 30",
-    "GL_ACCTS": "GL-Acct-Ptr|GL-Acct|BS-Account-Type|Full-description\n1|112233334444|AS|Cash",
+    "PAYMENT_TERMS": "Terms-code|Description\nT1|Net 30",
+    "GL_ACCTS": "GL-Acct-Ptr|GL-Acct|Account-Type|Description\n1|112233334444|AS|Cash",
     "ORDER_HDR": f"Order-num|Cust-key|Order-date|Ship-date|Order-currency|FOB-remark\n5|7|{JULY}|{JULY}|USD|",
     "ORDER_TRL": "Order-num|Product-key|Packaging-code|Prod-pkg-code|Ship-from-warehouse|Quantity-open|Qty-UM"
     "|Gross-price|Price-UM|Order-status|Cancelled|Closed\n5|3|BAG|P3-BAG|W|1|E|4|KG|Open|N|0",
@@ -103,20 +115,22 @@ EXPORTS = {
     f"|Ent-Currency-Conversion-Rate\n9|IN|{JULY}|7|200|1|202607|USD|1",
     "APINVHDR": "Voucher-number|Voucher-type|Supplier-key|Invoice-date|Open-amount|AP-GL-Acct-Ptr|Closed"
     f"|Inv-status|Entered-Currency|Ent-Currency-Conversion-Rate\n4|DM|7|{JULY}|30|1|FALSE|OPEN|USD|1",
-    "GL_ENTRY_HEADER": f"Origin|Journal-number|Posting-year|Posting-period|Transaction-date\nI/N|11|2026|7|{JULY}",
+    "GL_ENTRY_HEADER": "Origin|Journal-number|Posting-year|Posting-period|Remark\nI/N|11|2026|7|July",
     "GL_ENTRY_TRAILER": "Origin|Journal-number|GL-Acct-Ptr|Posting-year-period|Credit-debit|Amount"
-    "\nI/N|11|1|202607|CR|200",
+    f"|Created-Date-Time\nI/N|11|1|202607|CR|200|{JULY}",
     "PROD_PKG": "Product-key|Prod-pkg-code|Average-cost\n3|P3-BAG|1",
     "WHS_PROD_PKG": "Product-key|Prod-pkg-code|Facility|Average-cost|Standard-cost|Active\n3|P3-BAG|W|2|1|yes",
-    "PROD_PKG_WHS_LOT": "Product-key|Packaging-key|Prod-pkg-code|Facility|Lot-code|Inv-amount@1|Unit-of-meas"
+    "PROD_PKG_WHS_LOT": "Product-key|Packaging-code|Prod-pkg-code|Facility|Lot-code|Inv-amount@1|Unit-of-meas"
     "|Weight|Weight-UM\n3|1|P3-BAG|W|L1|10|KG||",
-    "LOT": "Lot-code|Product-key|Packaging-key|Average-cost|Supplier-ID|Created-date|Internal-key"
+    "LOT": "Lot-code|Product-key|Packaging-code|Average-cost|Supplier-ID|Created-date|Internal-key"
     f"\nL1|3|1|3|S7|{JULY}|88",
     "REMARKS": "Remark-type|Remark-key|Remark-data\nLot|88|damp\nLOT|88|sampled",
     "INV_TRANSACT": "Product-key|Module-ID|Amount|Unit-of-meas|Measure|Cost-UM|Inv-mult@1|Year-Period"
     "\n3|O/E|2|E|50|LB|-1|202607",
     "ARCASH": "Cust-key|Discount-amt|Year-Period\n7|4|202607",
-    **dict.fromkeys(["CUST_PROD_PRICE", "GL_DATA", "AUDIT_ORDER"], "System-ID"),
+    "CUST_PROD_PRICE": "Cust-ID",
+    "GL_DATA": "GL-Year",
+    "AUDIT_ORDER": "Table-Name",
     "BATCH_REC_HDR": "Product-code|Quantity-manufactured|Qty-manufactured-UM|Posted-journal-number"
     "|Posting-year|Posting-period\nP3|6|KG|12|2026|7",
 }
@@ -129,59 +143,97 @@ CUBE_EXPORTS = {
 
 
 @pytest.fixture
-def landing(spark, tmp_path):
-    files = {f"erp/US/{name}/2026/08/14/08/{name}.csv": text for name, text in EXPORTS.items()}
-    return land(spark, tmp_path / "landing", files | CUBE_EXPORTS)
+def files(erp_columns):
+    """The exports with all their declared headers, and every record in two systems."""
+
+    def whole(name, text):
+        header, *records = text.split("\n")
+        given = f"System-ID|{header}".lower().split("|")
+        declared = [column["header_name"] for column in erp_columns if column["table_name"] == name]
+        assert set(given[1:]) <= {other.lower() for other in declared}
+        names = ["System-ID", header, *(other for other in declared if other.lower() not in given)]
+        return "\n".join(["|".join(names), *(f"{system}|{record}" for system in ("S1", "S2") for record in records)])
+
+    return {f"erp/US/{name}/2026/08/14/08/a.csv": whole(name, text) for name, text in EXPORTS.items()} | CUBE_EXPORTS
 
 
 @pytest.fixture
-def curated(spark):
+def curated(spark, erp_columns):
     scope = [entry("sales_division", "DIRECT"), entry("sales_class", "FIN")]
-    return MemoryTables(spark, lookups=[*BASIC_LOOKUPS, *scope, entry("product_map", "P3", "US", label="U3")])
+    lookups = [*BASIC_LOOKUPS, *scope, entry("product_map", "P3", "US", label="U3")]
+    return MemoryTables(spark, lookups=lookups, erp_columns=erp_columns)
 
 
-def test_erp_exports_reach_the_marts(spark, tmp_path, landing, curated):
-    landed = LandedTables(landing)
-    inputs = jobs.conform_inputs(landed, curated, Target(spark, str(tmp_path / "warehouse")))
-    warehouse = Warehouse(inputs, landed, REPORTING_TIME)
+@pytest.fixture
+def target(spark, tmp_path):
+    return Target(spark, str(tmp_path / "warehouse"))
 
-    assert_rows(
+
+def in_each_system(frame, columns, expected):
+    assert_rows(frame, f"system_id {columns}", [(system, *row) for system in ("S1", "S2") for row in expected])
+
+
+def test_erp_exports_reach_the_marts_without_mixing_systems(spark, tmp_path, files, curated, target):
+    landed = LandedTables(land(spark, tmp_path / "landing", files))
+    inputs = OverlaidTables(conformed_cube(landed, curated.read("lookups")), curated)
+    warehouse = jobs.start_build(inputs, landed, target, REPORTING_TIME, Policy(), conform=True)
+
+    in_each_system(
         warehouse.sales_and_orders,
         "kind cust_name product_segment unified_code kg revenue profit",
         [("SALES", "Ostra", "PAPER", "U3", 50.0, 200.0, 50.0), ("ORDER", "Ostra", "PAPER", "U3", 25.0, 100.0, 50.0)],
     )
-    assert_rows(warehouse.customer_master.where("cust_key = 7"), "cust_segment", [("KEY",)])
-    assert_rows(warehouse.open_receivables, "party_name days_overdue open_usd", [("Ostra", 44, 200.0)])
-    assert_rows(warehouse.open_payables, "party_name open_usd", [("Velm", -30.0)])
-    assert_rows(
+    in_each_system(warehouse.customer_master.where("cust_key = 7"), "cust_segment", [("KEY",)])
+    in_each_system(warehouse.open_receivables, "party_name days_overdue open_usd", [("Ostra", 44, 200.0)])
+    in_each_system(warehouse.open_payables, "party_name open_usd", [("Velm", -30.0)])
+    in_each_system(
         warehouse.general_ledger,
         "account_num posting_period amount_usd party_name",
         [("11-22-3333-4444", 202607, -200.0, "Ostra")],
     )
-    assert_rows(
+    in_each_system(
         warehouse.inventory_valuation,
         "supplier_name days_old dry_kg pack_value pool_value lot_value",
         [("Velm", 44, 5.0, 10.0, 20.0, 30.0)],
     )
-    assert_rows(warehouse.inventory_movement, "sales_kg", [(-50.0,)])
-    receipts = inputs.read("stock_records").where("record_type = 'RECEIPT'")
-    assert_rows(receipts, "product_key journal_number year_period", [(3, 12, 202607)])
+    in_each_system(warehouse.inventory_movement, "sales_kg", [(-50.0,)])
+    receipts = target.area("conformed").read("stock_records").where("record_type = 'RECEIPT'")
+    in_each_system(receipts, "product_key journal_number year_period", [(3, 12, 202607)])
+    in_each_system(warehouse.open_receivables, "sales_rep", [("Ivo",)])
+    in_each_system(warehouse.inventory_valuation, "lot_remark", [("damp",)])
+    in_each_system(
+        warehouse.general_ledger,
+        "account_description journal_remark created_at",
+        [("Cash", "July", datetime(2026, 7, 1))],
+    )
+    in_each_system(
+        warehouse.sales_and_orders, "week quarter group_product cust_product", [(27, "Q3", "OstraP3", "OstraGum")] * 2
+    )
     assert_rows(warehouse.cube_facts_usd, "amount_usd", [(12.5,)])
     assert_rows(warehouse.entity_dimension, "entity_code is_leaf", [("Group", True)])
 
 
-def test_a_refresh_goes_from_erp_exports_to_reports(spark, tmp_path, landing, curated):
-    target = Target(spark, str(tmp_path / "warehouse"))
-    load_cube(landing, RawTables(target).open)
+def test_a_header_that_no_source_exports_is_refused_by_name(spark, tmp_path, files, curated, target):
+    renamed = {path: text.replace("Account-Type", "Kind") for path, text in files.items()}
+    landed = LandedTables(land(spark, tmp_path / "landing", renamed))
+    with pytest.raises(LoadRefused, match="GL_ACCTS: no source exports Account-Type"):
+        jobs.start_build(curated, landed, target, REPORTING_TIME, Policy(), conform=True)
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_refresh_goes_from_erp_exports_and_an_edited_list_to_reports(spark, tmp_path, files, curated, target):
+    # The list file makes a pound a fifth of a kilogram, so a bag of 50 pounds weighs 10 instead of 25.
+    units = {"lists/weight_conversion.csv": "WEIGHT,CONVERSION\nKG,1\ne,1\nlb,5\nLB,4"}
+    landing = land(spark, tmp_path / "landing", files | units)
     audit = jobs.refresh("weekly", curated, landing, target, REPORTING_TIME, Policy(), conform=True)
     assert_rows(
         audit.where("row_count > 0"),
         "report row_count control_total",
         [
-            ("volume_matrix", 4, 4 * 50.0),
-            ("open_volume_matrix", 4, 4 * 25.0),
-            ("volume_summary", 2, 75.0),
-            ("discount_matrix", 2, 2 * 4.0),
-            ("discount_detail", 1, 4.0),
+            ("volume_matrix", 4, 4 * 40.0),
+            ("open_volume_matrix", 4, 4 * 20.0),
+            ("volume_summary", 2, 60.0),
+            ("discount_matrix", 2, 2 * 8.0),
+            ("discount_detail", 2, 8.0),
         ],
     )

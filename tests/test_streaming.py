@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.functions.columns import derive
 from tallymill.plans.warehouse import Warehouse
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.tables import InputTables, OverlaidTables
 from tallymill.sql_definitions import definition
 from tallymill.streaming import feeds, live_table
 from tallymill.streaming.inbox import read_inbox
@@ -42,12 +44,12 @@ def test_a_late_month_corrects_the_one_after_it(spark, tmp_path, arrive):
 
     take_in(fact(11, "2025M12", 5), fact(11, "2026M1", 10), fact(11, "2026M4", 100))
     assert_rows(statement.read(), "time_period amount", [("2025M12", 5.0), ("2026M1", 10.0), ("2026M4", 90.0)])
-    last_years_files = sorted(tmp_path.rglob("fiscal_year=2025/*"))
+    last_years_files = sorted(tmp_path.rglob("slice=2025-*/*"))
 
     take_in(fact(11, "2026M3", 60), fact(11, "2026M1", 10))
     expected = [("2025M12", 5.0), ("2026M1", 20.0), ("2026M3", 40.0), ("2026M4", 40.0)]
     assert_rows(statement.read(), "time_period amount", expected)
-    assert last_years_files == sorted(tmp_path.rglob("fiscal_year=2025/*")) != []
+    assert last_years_files == sorted(tmp_path.rglob("slice=2025-*/*")) != []
 
 
 def test_a_stream_stopped_halfway_through_a_swap_resumes(spark, tmp_path, arrive, monkeypatch):
@@ -98,5 +100,27 @@ def test_a_feed_restarted_later_lets_go_of_old_orders(spark, data_root, tmp_path
     for day in (14, 20):
         headers = arrive("doc_headers", [order | {"created_date_time": f"202608{day}09:00:00"}])
         warehouse = Warehouse.open(spark, data, datetime(2026, 8, day, 15))
-        feeds.follow_new_orders(headers, warehouse, feed).awaitTermination()
+        feeds.follow_new_orders(headers, lambda: warehouse, feed).awaitTermination()
         assert_rows(feed.read(), "created_ts", [(datetime(2026, 8, day, 9),)])
+
+
+def test_a_running_feed_sees_new_lines_and_moves_its_day(spark, data_root, tmp_path, arrive):
+    sample = Warehouse.open(spark, f"{data_root}/sf0.001")
+    with_open_lines = sample.open_order_lines.selectExpr("source_database", "doc_num", "'ORDER' AS doc_type")
+    order = sample.input("doc_headers").join(with_open_lines, with_open_lines.columns).first().asDict()
+    arrive("doc_headers", [order | {"created_date_time": "2026081409:00:00"}])
+    headers = arrive("doc_headers", [order | {"doc_num": -order["doc_num"], "created_date_time": " 2026082009:00:00"}])
+    landed = {"trade_lines": derive(sample.input("trade_lines"), doc_num="-doc_num")}
+    inputs = OverlaidTables(landed, InputTables(spark, f"{data_root}/sf0.001"))
+    later = Warehouse(inputs, inputs, datetime(2026, 8, 20, 15))
+    feed = feeds.new_order_feed(spark, str(tmp_path / "feed"))
+    feeds.follow_new_orders(headers, lambda: sample if feed.read().isEmpty() else later, feed).awaitTermination()
+    assert_rows(feed.read(), "order_num created_ts", [(-order["doc_num"], datetime(2026, 8, 20, 9))])
+
+
+def test_a_batch_leaves_the_files_of_other_periods_alone(spark, tmp_path, arrive):
+    activity, files = feeds.ledger_activity(spark, str(tmp_path / "activity")), []
+    for batch in ([posting(202601, "DR", 5), posting(202602, "DR", 1)], [posting(202602, "CR", 1)]):
+        feeds.follow_ledger_activity(arrive("journal_lines", batch), activity).awaitTermination()
+        files.append(set(tmp_path.glob("activity/rows/*/*.parquet")))
+    assert {file.parent.name for file in files[0] ^ files[1]} == {"slice=202602"}

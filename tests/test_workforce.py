@@ -2,8 +2,9 @@
 
 from datetime import date
 
+from tallymill.policy import Plan
 from tallymill.workforce.employees import current_pay, domestic_employees, reporting_chains
-from tallymill.workforce.payroll import Plan, payroll_facts
+from tallymill.workforce.payroll import payroll_facts
 from tests.building import assert_rows, entry, table, warehouse_of
 
 
