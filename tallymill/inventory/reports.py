@@ -14,7 +14,6 @@ from tallymill.functions.columns import derive, expressions, one_of
 from tallymill.functions.numbers import NEGLIGIBLE, ratio
 from tallymill.functions.text import clean_text
 from tallymill.inventory.stock import VALUES
-from tallymill.operators.measures import sums
 from tallymill.operators.outline import Outline, with_overall
 from tallymill.sources.tables import SOURCE
 
@@ -85,7 +84,7 @@ def _valued(
     def value(suffix: str) -> str:
         return f"array({', '.join(f'{basis}_{suffix}' for basis in basis_by_level)})[level]"
 
-    nodes = outline.subtotals(lots, *sums([*weights, *VALUES]))
+    nodes = outline.rolled_up(lots, [*weights, *VALUES])
     return derive(nodes, value_local=value("value"), value_usd=value("value_usd"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column
 from tallymill.operators.joins import attach
+from tallymill.operators.measures import sums
 from tallymill.operators.ranking import POSITION, number_rows
 from tallymill.sources.scratch import checkpoint
 
@@ -37,6 +38,17 @@ class Outline:
             F.expr(f"CASE grouping_id() {levels} END AS level"), *map(as_column, measures)
         )
 
+    def rolled_up(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """The `subtotals` of plain sums, where the finest level has nearly a node per row.
+
+        That level is summed once, and only its parents' totals are expanded to the levels above.
+        """
+        *upper, _ = self._added.values()
+        above = Outline(*upper)
+        leaves = checkpoint(rows.groupBy(*self.keys).agg(F.lit(len(upper)).alias("level"), *sums(amounts)))
+        parents = leaves.groupBy(*above.keys).agg(*sums(amounts))
+        return leaves.unionByName(above.subtotals(parents, *sums(amounts)), allowMissingColumns=True)
+
     def number_siblings(self, nodes: DataFrame, *order: Column) -> DataFrame:
         """Add `position`, which numbers each parent's children in `order` and then by their keys."""
         inherited = [

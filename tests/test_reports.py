@@ -3,9 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+from tallymill.aging.reports import rates_used
+from tallymill.consolidation.statements import segment_statement
 from tallymill.ledger.postings import trial_balance
 from tallymill.policy import Policy
 from tallymill.production.spend import cost_statement, production_opex
+from tallymill.sales import backlog
 from tallymill.sales.prices import price_book
 from tallymill.sources.literals import literal_frame
 from tests.building import assert_rows, entry, warehouse_of
@@ -54,3 +57,43 @@ def test_the_price_book_converts_units_and_drops_ended_prices(spark):
     book = price_book(prices, warehouse.customer_master, warehouse.product_master, warehouse.lookups, TODAY, policy)
     expected = [("LB", Decimal(6), 12.0, 24.0), ("E", Decimal(6), 1.5, 1.5), ("?", Decimal(6), None, None)]
     assert_rows(book, "sale_um price price_per_kg price_per_kg_usd", expected)
+
+
+def test_segments_total_their_leaf_entities_only(spark):
+    def amounts(rows, label):
+        frame = literal_frame(spark, rows, f"entity_id int, {label} string, amount double")
+        return frame.selectExpr("*", "1 AS scenario_id", "'2026M7' AS time_period")
+
+    balances = amounts([(1, "Assets", 5.0), (1, "Liab_and_Equity", 4.0), (9, "Assets", 99.0)], "bs_section")
+    income = amounts([(1, "4000", 10.0), (2, "4100", 2.0), (2, "5000", -7.0), (9, "4000", 99.0)], "account_code")
+    members = [(1, "INKS", True), (2, "INKS", True), (9, "INKS", False)]
+    segments = literal_frame(spark, members, "entity_id int, segment string, is_leaf boolean")
+    assert_rows(
+        segment_statement(balances, income, segments),
+        "segment assets liabilities_equity revenue net_income entity_count",
+        [("INKS", 5.0, 4.0, 12.0, 5.0, 2)],
+    )
+
+
+def test_the_backlog_summary_is_in_thousands_with_pinned_segments(spark):
+    rows = [("NEW BUSINESS", 0.0, 1000.0), ("ADHESIVES", 500.0, 0.0), ("COATINGS", 1500.0, 3000.0), ("PAPER", 0.0, 0.0)]
+    lines = literal_frame(spark, rows, "segment string, cy_year double, bgt_year double")
+    others = [f"0D AS {name}" for name in (*backlog.AMOUNTS, *backlog.TRENDS) if name not in lines.columns]
+    lines = lines.selectExpr("*", "'Ivo' AS sales_rep", "'INKS' AS product_division", *others)
+    summary = backlog.summary(lines, TODAY, Policy()).where("dimension = 'segment'")
+    assert_rows(
+        summary,
+        "member position var_bgt_year budget_left",
+        [
+            (None, None, -2.0, 0.5), ("COATINGS", 1, -1.5, 0.5), ("ADHESIVES", 2, 0.5, None), ("PAPER", 3, 0.0, None),
+            ("NEW BUSINESS", 4, -1.0, 1.0),
+        ],
+    )
+    assert summary.first().year_left == 140 / 365
+
+
+def test_the_rate_shown_is_that_of_the_most_overdue_item(spark):
+    rows = [("AR", "EUR", 0.9, 5), ("AR", "EUR", 0.12345678, 40), ("AR", "EUR", 0.1, None), ("AP", "XXX", 1.0, 9)]
+    items = literal_frame(spark, rows, "ledger string, currency string, rate double, days_overdue int")
+    expected = [("AR", "EUR", 0.123457), ("AR", "USD", 1.0), ("AP", "USD", 1.0)]
+    assert_rows(rates_used(items, Policy()), "ledger currency rate", expected)
