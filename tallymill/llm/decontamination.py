@@ -96,7 +96,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     starts = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).withColumn(
         "start", F.explode(F.expr("sequence(0, size(words) - length)"))
     )
-    windows = starts.groupBy(_window().alias("window"), "length", _window_hash(window_words).alias("hash"))
+    windows = starts.groupBy(_window().alias("window"), "length", _window_hash().alias("hash"))
     return windows.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
@@ -104,8 +104,8 @@ def _scan(docs: DataFrame, hashes: DataFrame, lengths: Sequence[int]) -> DataFra
     """The windows of `docs`, of any of `lengths`, whose hash is in the set."""
     worded = _with_words(docs.select(document_key().alias(KEY), "text"))
     starts = worded.withColumn("start", F.explode(F.expr("sequence(0, size(words))")))
-    probes = F.array(*(F.struct(F.lit(n).alias("length"), _window_hash(n).alias("hash")) for n in lengths))
-    windows = starts.select(KEY, "words", "start", F.inline(probes)).where("start + length <= size(words)")
+    spans = starts.withColumn("length", F.explode(F.lit(list(lengths)))).where("start + length <= size(words)")
+    windows = spans.select(KEY, "words", "start", "length", _window_hash().alias("hash"))
     return windows.join(F.broadcast(hashes), "hash", "left_semi").select(
         KEY, F.size("words").cast("bigint").alias("n_words"), "start", "length", _window().alias("window")
     )
@@ -121,9 +121,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", _words()).withColumn("hashes", hashes)
 
 
-def _window_hash(length: int) -> Column:
-    """The hash of the words from `start` on: `length` of them, or as many as there are."""
-    return F.xxhash64(*(F.get("hashes", F.col("start") + n) for n in range(length)))
+def _window_hash() -> Column:
+    return F.expr("xxhash64(slice(hashes, start + 1, length))")
 
 
 def _window() -> Column:
