@@ -5,7 +5,7 @@ release, and must give it before slot ceil((j + 1) / w), its deadline. Filling e
 released block whose deadline is earliest meets every deadline (Baruah and others, "Proportionate
 Progress", 1996), so after any number of slots every source is less than one block off its share.
 
-The schedule repeats after one cycle. Only that cycle is worked out slot by slot; each document
+The schedule repeats after one cycle. Only that cycle is worked out block by block; each document
 then finds its slot from its place in its source.
 """
 
@@ -103,9 +103,8 @@ def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     slotted = derive(
         blocks,
         weight="quota / cycle",
-        release="block * cycle DIV quota",
-        deadline="((block + 1) * cycle + quota - 1) DIV quota",
         slot="block DIV quota * cycle + cycle_slot",
+        **_time_limits("block"),
     )
     return derive(slotted, selected="coalesce(slot < mix_end, slot IS NOT NULL)")
 
@@ -135,39 +134,35 @@ def _streams(weights: DataFrame, max_cycle: int) -> DataFrame:
 
 def _turns(quotas: DataFrame, mix: Mix) -> DataFrame:
     """One row per slot of a cycle: the stream that fills it, with which `turn` of its quota, and the `mix_end`."""
-    listed = F.sort_array(F.collect_list(F.struct("stream", "quota")))
-    cycle = quotas.agg(listed.alias("streams"), F.sum("quota").alias("cycle"))
-    picks = cycle.select("cycle", F.posexplode(_earliest_deadline_first()).alias("cycle_slot", "stream"))
-    turns = derive(picks.join(quotas, "stream"), turn="row_number() OVER (PARTITION BY stream ORDER BY cycle_slot) - 1")
+    numbered = derive(quotas, cycle="sum(quota) OVER ()").withColumn("turn", F.expr("explode(sequence(0, quota - 1))"))
+    blocks = derive(numbered, **_time_limits("turn"))
+    by_deadline = blocks.agg(F.expr("sort_array(collect_list(struct(deadline, stream, turn, release))) AS blocks"))
+    placed = by_deadline.select(F.inline(F.arrays_zip("blocks", _earliest_free_slots().alias("cycle_slot"))))
+    turns = numbered.join(placed.select("blocks.stream", "blocks.turn", "cycle_slot"), ["stream", "turn"])
     n_blocks = f"((supply * {mix.epochs} + {mix.block_size - 1}) DIV {mix.block_size})"
     runs_out = f"IF(stream <> {_POOL} AND turn = {n_blocks} % quota, {n_blocks} DIV quota * cycle + cycle_slot, NULL)"
     return checkpoint(derive(turns, mix_end=f"min({runs_out}) OVER ()"))
 
 
-def _earliest_deadline_first() -> Column:
-    """For each slot of a `cycle`, which of `streams` fills it. Picks gather as text, which is cheaper to extend."""
+def _time_limits(block: str) -> dict[str, str]:
+    return {"release": f"{block} * cycle DIV quota", "deadline": f"(({block} + 1) * cycle + quota - 1) DIV quota"}
 
-    def block(of: Column, number: Column) -> Column:
-        return F.struct(
-            F.ceil((number + 1) * F.col("cycle") / of["quota"]).alias("deadline"),
-            of["stream"].alias("stream"),
-            F.floor(number * F.col("cycle") / of["quota"]).alias("release"),
-            of["quota"].alias("quota"),
-            number.alias("number"),
-        )
 
-    def fill(state: Column, slot: Column) -> Column:
-        def after(pick: Column) -> Column:
-            others = F.filter(state["waiting"], lambda other: other["stream"] != pick["stream"])
-            waiting = F.concat(others, F.array(block(pick, pick["number"] + 1)))
-            return F.struct(waiting.alias("waiting"), F.concat_ws(" ", state["picks"], pick["stream"]).alias("picks"))
+def _earliest_free_slots() -> Column:
+    """Earliest deadline first: in that order, each of a cycle's `blocks` takes the first free slot from its release.
 
-        return bind(F.array_min(F.filter(state["waiting"], lambda waiting: waiting["release"] <= slot)), after)
+    The free slots and the taken ones are kept as texts, which are cheaper to change than arrays.
+    """
+
+    def place(state: Column, block: Column) -> Column:
+        def take(found: Column) -> Column:
+            free = F.overlay(state["free"], F.lit("x"), found)
+            return F.struct(free.alias("free"), F.concat_ws(" ", state["taken"], found - 1).alias("taken"))
+
+        return bind(F.position(F.lit("."), state["free"], block["release"] + 1), take)
 
-    firsts = F.transform("streams", lambda stream: block(stream, F.lit(0)))
-    start = F.struct(firsts.alias("waiting"), F.lit("").alias("picks"))
-    end = F.aggregate(F.expr("sequence(0, cycle - 1)"), start, fill)
-    return F.split(F.trim(end["picks"]), " ").cast("array<int>")
+    start = F.struct(F.repeat(F.lit("."), F.size("blocks")).alias("free"), F.lit("").alias("taken"))
+    return F.regexp_extract_all(F.aggregate("blocks", start, place)["taken"], F.lit(r"\d+"), 0).cast("array<int>")
 
 
 def _with_offset(rows: DataFrame, slices: DataFrame) -> DataFrame:
