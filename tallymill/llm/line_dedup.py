@@ -2,7 +2,9 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,12 +15,14 @@ from tallymill.functions.columns import ColumnLike, as_column
 from tallymill.llm.corpus import KEY, document_key, per_row, with_finding
 from tallymill.operators.selection import first_per_key
 
+# A unit's normalised words, and its start and end in the original text.
+Unit = tuple[list[str], int, int]
+
 # What ends a unit of each kind.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 
 _SENTENCE_END = re.compile(r"[.!?] +|(?=\n)")
 _WORD = re.compile(r"\w+")
-_UNITS = "array<struct<digest: binary, start: int, end: int>>"
 _RESULT = "struct<text: string, n_removed: bigint, removed_chars: bigint, removed: array<struct<start: int, end: int>>>"
 
 
@@ -28,53 +32,100 @@ def remove_repeated_units(
     unit: str = "line",
     min_words: int = 5,
     sentence_words: int | None = 8,
+    passage_words: int = 20,
     rank: Sequence[ColumnLike] = (),
 ) -> DataFrame:
     """Keep only the first occurrence in the corpus of every line or paragraph of at least `min_words` words.
 
     Units are equal if their words are, whatever their case, Unicode form, spacing and punctuation.
-    Shorter ones, such as headings and closing braces, always stay. So that a passage is also found
-    where it was pasted into a line, each sentence of at least `sentence_words` words is a unit of
-    its own as well; None turns that off. First means the smallest `rank`, then the smallest id,
-    nulls last, and then the earliest in its text.
+    Shorter ones, such as headings and closing braces, never go on their own. First means the
+    smallest `rank`, then the smallest id, nulls last, and then the earliest in its text.
+
+    So that a passage is also found where it was pasted into a line, each sentence of at least
+    `sentence_words` words is a unit as well. A shorter sentence forms one with the sentences before
+    it, and one with those after it, as many as make `passage_words` words: it goes only where its
+    surroundings repeat too. With None for `sentence_words`, only lines or paragraphs are units.
 
     Every row is returned, with `text` cut and with `removed`, the spans of the original text that
-    went, each with its separator; `n_removed` and `removed_chars` total them. A null text stays
-    null. Rows that are equal in id and text are one document and get the same result.
+    went, which never overlap; `n_removed` and `removed_chars` total them. A null text stays null.
+    Rows that are equal in id and text are one document and get the same result.
 
     A unit that very many documents share is reduced to one row per task before the shuffle. Only
     the winners go back to their documents, so nothing is ever joined on such a unit.
     """
     separator = SEPARATORS[unit]
 
-    def units_of(text: str) -> Iterator[tuple[list[str], int, int]]:
-        """The words and span of each unit; one that contains others comes before them."""
+    def units_of(text: str) -> Iterator[Unit]:
+        all_sentences = []
         for start, end in _spans(text, separator, 0, len(text)):
-            sentences = [(_words(text[a:b]), a, b) for a, b in _spans(text, _SENTENCE_END, start, end)]
-            words = [word for sentence in sentences for word in sentence[0]]
+            spans = _spans(text, _SENTENCE_END, start, end)
+            sentences = [(found, a, b) for a, b in spans if (found := _words(text[a:b]))]
+            words = _words_of(sentences)
             if len(words) >= min_words:
                 yield words, start, end
             if sentence_words:
                 yield from (sentence for sentence in sentences if sentence_words <= len(sentence[0]) < len(words))
-
-    def digests(text: str | None) -> list[tuple[bytes, int, int]]:
-        return [(xxh3_128_digest(" ".join(words).encode()), start, end) for words, start, end in units_of(text or "")]
-
-    def cut(text: str | None, firsts: list[list[int]] | None) -> tuple[Any, ...]:
-        stays, pieces, removed, done = set(map(tuple, firsts or ())), [], [], 0
-        for _, start, end in units_of(text or ""):
-            if start >= done and (start, end) not in stays:
-                pieces.append(text[done:start])
-                removed.append((start, end))
-                done = end
-        return text and "".join([*pieces, text[done:]]), len(removed), sum(b - a for a, b in removed), removed
+                all_sentences += sentences
+        if sentence_words:
+            yield from _passages(all_sentences, sentence_words, passage_words)
+
+    def in_text_order(text: str | None) -> list[tuple[str, int, int]]:
+        """Of units with the same words at the same place, as when a passage is a whole line, only the widest."""
+        units, ends = [], {}
+        for words, start, end in sorted(units_of(text or ""), key=lambda found: (found[1], -found[2])):
+            if end > ends.get(joined := " ".join(words), 0):
+                units.append((joined, start, end))
+                ends[joined] = end
+        return units
+
+    def digests(text: str | None) -> list[bytes]:
+        return [xxh3_128_digest(joined.encode()) for joined, _, _ in in_text_order(text)]
+
+    def cut(text: str | None, firsts: list[int] | None) -> tuple[Any, ...]:
+        stays = set(firsts or ())
+        repeats = (found[1:] for place, found in enumerate(in_text_order(text)) if place not in stays)
+        removed = [(start, _end_of_cut(text, start, end)) for start, end in _merged(repeats)]
+        bounds = [0, *chain.from_iterable(removed), None]
+        shorter = text and "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+        return shorter, len(removed), sum(end - start for start, end in removed), removed
 
     ranks = {f"rank_{n}": as_column(value) for n, value in enumerate([*rank, "doc_id"])}
     ranked = docs.select(document_key().alias(KEY), *(value.alias(name) for name, value in ranks.items()), "text")
-    units = ranked.select(KEY, *ranks, F.inline(per_row(digests, _UNITS)("text")))
-    winners = first_per_key(units, ["digest"], [*ranks, KEY, "start"])
-    findings = winners.groupBy(KEY).agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    return with_finding(docs, findings, lambda finding: per_row(cut, _RESULT)("text", finding["spans"]))
+    units = ranked.select(KEY, *ranks, F.posexplode(per_row(digests, "array<binary>")("text")).alias("place", "digest"))
+    winners = first_per_key(units, ["digest"], [*ranks, KEY, "place"])
+    findings = winners.groupBy(KEY).agg(F.collect_list("place").alias("places"))
+    return with_finding(docs, findings, lambda finding: per_row(cut, _RESULT)("text", finding["places"]))
+
+
+def _passages(sentences: Sequence[Unit], sentence_words: int, passage_words: int) -> Iterator[Unit]:
+    """The shortest runs of `passage_words` words that start or end with a sentence of under `sentence_words`."""
+    before = [0, *accumulate(len(words) for words, _, _ in sentences)]
+    runs = set()
+    for n, (words, _, _) in enumerate(sentences):
+        if len(words) < sentence_words:
+            runs.add((n, bisect_left(before, before[n] + passage_words)))
+            runs.add((bisect_right(before, before[n + 1] - passage_words) - 1, n + 1))
+    for first, stop in runs:
+        if 0 <= first < stop <= len(sentences):
+            yield _words_of(sentences[first:stop]), sentences[first][1], sentences[stop - 1][2]
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Spans in the order of their starts, with those that touch or overlap made one."""
+    merged: list[list[int]] = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
+def _end_of_cut(text: str, start: int, end: int) -> int:
+    """Whole lines go with their line break, whereas a line whose beginning stays keeps one."""
+    if start == 0 or text[start - 1] == "\n":
+        return end + (text[end - 1] != "\n" and text.startswith("\n", end))
+    return start + len(text[start:end].rstrip("\n"))
 
 
 def _spans(text: str, separator: re.Pattern[str], start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -88,3 +139,7 @@ def _spans(text: str, separator: re.Pattern[str], start: int, end: int) -> Itera
 
 def _words(unit: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", unit).casefold())
+
+
+def _words_of(sentences: Iterable[Unit]) -> list[str]:
+    return list(chain.from_iterable(words for words, _, _ in sentences))

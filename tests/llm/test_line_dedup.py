@@ -37,6 +37,39 @@ def test_a_passage_pasted_into_a_line_goes_sentence_by_sentence(spark):
     assert [row.text for row in by_id(remove_repeated_units(corpus(spark, texts), sentence_words=None))] == texts
 
 
+def test_short_sentences_go_with_their_passage_but_not_alone(spark):
+    passage = f"Yes. {prose(1, 20)} Not so.\nA heading\n{prose(2, 30)} Why? The end."
+    texts = [f"{prose(n + 3, 20)} {passage} {prose(n + 10, 20)}" for n in range(2)]
+    alone = f"Yes. {prose(20, 20)} Not so.\nA heading\n{prose(21, 30)} Why? The end."
+    result = by_id(remove_repeated_units(corpus(spark, [*texts, alone])))
+    assert [row.text for row in result] == [texts[0], texts[1].replace(f"{passage} ", ""), alone]
+    assert [texts[1][start:end] for start, end in result[1].removed] == [f"{passage} "]
+
+
+def test_a_cut_neither_joins_lines_nor_leaves_an_empty_one(spark):
+    passage = f"Well.\n{prose(1, 30)}\nThe end"
+    texts = [passage, f"Before\n{passage}\nAfter", f"{prose(2, 10)} Well.\n{prose(1, 30)}\nAfter"]
+    result = by_id(remove_repeated_units(corpus(spark, texts)))
+    assert [row.text for row in result] == [passage, "Before\nAfter", f"{prose(2, 10)} \nAfter"]
+
+
+def test_every_sentence_survives_once_and_the_spans_restore_the_texts(spark):
+    rng = random.Random(2)
+    sentences = [f"{prose(n, rng.randint(1, 9))[:-1]} s{n}." for n in range(200)]
+    starts = [rng.randrange(200) for _ in range(60)]
+    texts = ["".join(sentence + rng.choice("  \n") for sentence in sentences[n : n + 12] * 2) for n in starts]
+    result = by_id(remove_repeated_units(corpus(spark, texts)))
+    for row, text in zip(result, texts):
+        restored = row.text
+        for start, end in row.removed:
+            restored = restored[:start] + text[start:end] + restored[start:]
+        assert restored == text
+    for sentence in sentences:
+        holders = [row for row, text in zip(result, texts) if sentence in text]
+        assert not holders or sentence in holders[0].text
+    assert sum(len(row.text) for row in result) < 1.2 * sum(len(sentence) + 1 for sentence in sentences)
+
+
 def test_paragraphs_and_ranks(spark):
     shared = "one two three\nfour five six"
     docs = corpus(spark, [f"{shared}\n \nIntro", f"{shared}\nand more", f"Title\n\n{shared}"])
