@@ -1,6 +1,6 @@
 """Computing a value per document and putting it on the document's row, whatever other columns that has."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 import pyarrow as pa
@@ -50,9 +50,14 @@ def with_finding(docs: DataFrame, findings: DataFrame, fields: Callable[[Column]
 
 def per_row(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """`function` as a column function. Rows travel in Arrow batches and become Python objects one at a time."""
+    return per_batch(lambda *columns: map(function, *columns), result_type)
+
+
+def per_batch(function: Callable[..., Iterable[Any]], result_type: str) -> Callable[..., Column]:
+    """Like `per_row`, for a `function` that takes an iterator over each column of a batch and gives a value per row."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        return pa.array(list(function(*((value.as_py() for value in column) for column in columns))), arrow_type)
 
     return F.arrow_udf(apply, result_type)

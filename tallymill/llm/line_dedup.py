@@ -1,28 +1,18 @@
 """Removing lines or paragraphs that the corpus already has."""
 
-import re
-import unicodedata
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain
+from collections.abc import Iterable, Sequence
+from itertools import chain
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tallymill.functions.columns import ColumnLike, as_column
-from tallymill.llm.corpus import KEY, document_key, per_row, with_finding
+from tallymill.llm.corpus import KEY, document_key, per_batch, with_finding
+from tallymill.llm.text_units import SEPARATORS, TextUnits, UnitCutter
 from tallymill.operators.selection import first_per_key
 
-# A unit's normalised words, and its start and end in the original text.
-Unit = tuple[list[str], int, int]
-
-# What ends a unit of each kind.
-SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
-
-_SENTENCE_END = re.compile(r"[.!?] +|(?=\n)")
-_WORD = re.compile(r"\w+")
 _RESULT = "struct<text: string, n_removed: bigint, removed_chars: bigint, removed: array<struct<start: int, end: int>>>"
 
 
@@ -53,61 +43,25 @@ def remove_repeated_units(
     A unit that very many documents share is reduced to one row per task before the shuffle. Only
     the winners go back to their documents, so nothing is ever joined on such a unit.
     """
-    separator = SEPARATORS[unit]
-
-    def units_of(text: str) -> Iterator[Unit]:
-        all_sentences = []
-        for start, end in _spans(text, separator, 0, len(text)):
-            spans = _spans(text, _SENTENCE_END, start, end)
-            sentences = [(found, a, b) for a, b in spans if (found := _words(text[a:b]))]
-            words = _words_of(sentences)
-            if len(words) >= min_words:
-                yield words, start, end
-            if sentence_words:
-                yield from (sentence for sentence in sentences if sentence_words <= len(sentence[0]) < len(words))
-                all_sentences += sentences
-        if sentence_words:
-            yield from _passages(all_sentences, sentence_words, passage_words)
-
-    def in_text_order(text: str | None) -> list[tuple[str, int, int]]:
-        """Of units with the same words at the same place, as when a passage is a whole line, only the widest."""
-        units, ends = [], {}
-        for words, start, end in sorted(units_of(text or ""), key=lambda found: (found[1], -found[2])):
-            if end > ends.get(joined := " ".join(words), 0):
-                units.append((joined, start, end))
-                ends[joined] = end
-        return units
-
-    def digests(text: str | None) -> list[bytes]:
-        return [xxh3_128_digest(joined.encode()) for joined, _, _ in in_text_order(text)]
-
-    def cut(text: str | None, firsts: list[int] | None) -> tuple[Any, ...]:
-        stays = set(firsts or ())
-        repeats = (found[1:] for place, found in enumerate(in_text_order(text)) if place not in stays)
-        removed = [(start, _end_of_cut(text, start, end)) for start, end in _merged(repeats)]
-        bounds = [0, *chain.from_iterable(removed), None]
-        shorter = text and "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-        return shorter, len(removed), sum(end - start for start, end in removed), removed
+    cutter = UnitCutter(SEPARATORS[unit], min_words, sentence_words, passage_words)
+    digests = per_batch(lambda texts: (units.digests() for units in cutter.cut(texts)), "array<binary>")
+    shorten = per_batch(lambda texts, firsts: map(_without_repeats, cutter.cut(texts), firsts), _RESULT)
 
     ranks = {f"rank_{n}": as_column(value) for n, value in enumerate([*rank, "doc_id"])}
     ranked = docs.select(document_key().alias(KEY), *(value.alias(name) for name, value in ranks.items()), "text")
-    units = ranked.select(KEY, *ranks, F.posexplode(per_row(digests, "array<binary>")("text")).alias("place", "digest"))
+    units = ranked.select(KEY, *ranks, F.posexplode(digests("text")).alias("place", "digest"))
     winners = first_per_key(units, ["digest"], [*ranks, KEY, "place"])
     findings = winners.groupBy(KEY).agg(F.collect_list("place").alias("places"))
-    return with_finding(docs, findings, lambda finding: per_row(cut, _RESULT)("text", finding["places"]))
+    return with_finding(docs, findings, lambda finding: shorten("text", finding["places"]))
 
 
-def _passages(sentences: Sequence[Unit], sentence_words: int, passage_words: int) -> Iterator[Unit]:
-    """The shortest runs of `passage_words` words that start or end with a sentence of under `sentence_words`."""
-    before = [0, *accumulate(len(words) for words, _, _ in sentences)]
-    runs = set()
-    for n, (words, _, _) in enumerate(sentences):
-        if len(words) < sentence_words:
-            runs.add((n, bisect_left(before, before[n] + passage_words)))
-            runs.add((bisect_right(before, before[n + 1] - passage_words) - 1, n + 1))
-    for first, stop in runs:
-        if 0 <= first < stop <= len(sentences):
-            yield _words_of(sentences[first:stop]), sentences[first][1], sentences[stop - 1][2]
+def _without_repeats(units: TextUnits, firsts: list[int] | None) -> tuple[Any, ...]:
+    """A row of the result, given the numbers of the text's units that are first in the corpus."""
+    text, repeats = units.text, np.delete(units.spans, firsts or [], axis=0)
+    removed = [(start, _end_of_cut(text, start, end)) for start, end in _merged(sorted(zip(*repeats.T.tolist())))]
+    bounds = [0, *chain.from_iterable(removed), None]
+    shorter = text and "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return shorter, len(removed), sum(end - start for start, end in removed), removed
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -126,20 +80,3 @@ def _end_of_cut(text: str, start: int, end: int) -> int:
     if start == 0 or text[start - 1] == "\n":
         return end + (text[end - 1] != "\n" and text.startswith("\n", end))
     return start + len(text[start:end].rstrip("\n"))
-
-
-def _spans(text: str, separator: re.Pattern[str], start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Cut a span of `text` after each separator."""
-    for match in separator.finditer(text, start, end):
-        yield start, match.end()
-        start = match.end()
-    if start < end:
-        yield start, end
-
-
-def _words(unit: str) -> list[str]:
-    return _WORD.findall(unicodedata.normalize("NFKC", unit).casefold())
-
-
-def _words_of(sentences: Iterable[Unit]) -> list[str]:
-    return list(chain.from_iterable(words for words, _, _ in sentences))

@@ -1,6 +1,10 @@
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tallymill.llm.line_dedup import remove_repeated_units
+from tallymill.llm.text_units import SEPARATORS, UnitCutter
 from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
@@ -82,3 +86,12 @@ def test_texts_without_repeats_are_untouched(spark):
     assert [(row.text, row.n_removed) for row in by_id(remove_repeated_units(corpus(spark, texts)))] == [
         (text, 0) for text in texts
     ]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aBﬁé½😀 .!\n\0", max_size=40)), st.sampled_from(list(SEPARATORS)))
+def test_units_do_not_depend_on_neighbouring_texts(texts, unit):
+    def units_of(batch):
+        return [(units.spans.tolist(), units.digests()) for units in UnitCutter(SEPARATORS[unit], 2, 3, 5).cut(batch)]
+
+    assert units_of(texts) == [units_of([text])[0] for text in texts]
