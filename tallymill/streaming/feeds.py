@@ -58,7 +58,8 @@ def follow_new_orders(
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return _per_order(stored.where(is_new(current().now)).unionByName(arrived))
 
-    return feed.follow(headers.where("doc_type = 'ORDER'"), add, changes=orders, every=every)
+    # An order without a number can have no lines, and would give its source no range.
+    return feed.follow(headers.where("doc_type = 'ORDER' AND doc_num IS NOT NULL"), add, changes=orders, every=every)
 
 
 def ledger_activity(spark: SparkSession, location: str) -> LiveTable:

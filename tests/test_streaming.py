@@ -118,6 +118,13 @@ def test_a_running_feed_sees_new_lines_and_moves_its_day(spark, data_root, tmp_p
     assert_rows(feed.read(), "order_num created_ts", [(-order["doc_num"], datetime(2026, 8, 20, 9))])
 
 
+def test_a_new_order_without_a_number_does_not_stop_the_feed(spark, tmp_path, arrive):
+    unnumbered = {"source_database": "US", "doc_type": "ORDER", "created_date_time": "2026081409:00:00"}
+    warehouse, feed = warehouse_of(spark), feeds.new_order_feed(spark, str(tmp_path / "feed"))
+    feeds.follow_new_orders(arrive("doc_headers", [unnumbered]), lambda: warehouse, feed).awaitTermination()
+    assert feed.read().isEmpty()
+
+
 def test_a_batch_leaves_the_files_of_other_periods_alone(spark, tmp_path, arrive):
     activity, files = feeds.ledger_activity(spark, str(tmp_path / "activity")), []
     for batch in ([posting(202601, "DR", 5), posting(202602, "DR", 1)], [posting(202602, "CR", 1)]):
