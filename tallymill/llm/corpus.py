@@ -12,9 +12,17 @@ from pyspark.sql.types import DataType
 KEY = "document"
 
 
-def document_key() -> Column:
-    """16 bytes that tell documents apart even where ids are null or repeat. Equal in id and text is one document."""
-    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+def text_hash() -> Column:
+    return F.xxhash64("text")
+
+
+def document_key(hashed_text: Column | None = None) -> Column:
+    """16 bytes that tell documents apart even where ids are null or repeat. Equal in id and text is one document.
+
+    Rows that carry a `text_hash` instead of their text give it as `hashed_text`.
+    """
+    of_text = text_hash() if hashed_text is None else hashed_text
+    return F.struct(F.xxhash64("doc_id").alias("id"), of_text.alias("text"))
 
 
 def unused_name(docs: DataFrame, name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column
-from tallymill.llm.corpus import KEY, document_key, per_batch, with_finding
+from tallymill.llm.corpus import KEY, document_key, per_batch, text_hash, with_finding
 from tallymill.llm.text_units import SEPARATORS, TextUnits, UnitCutter
 from tallymill.operators.selection import first_per_key
 
@@ -23,6 +23,7 @@ def remove_repeated_units(
     min_words: int = 5,
     sentence_words: int | None = 8,
     passage_words: int = 20,
+    run_words: int = 50,
     rank: Sequence[ColumnLike] = (),
 ) -> DataFrame:
     """Keep only the first occurrence in the corpus of every line or paragraph of at least `min_words` words.
@@ -34,7 +35,10 @@ def remove_repeated_units(
     So that a passage is also found where it was pasted into a line, each sentence of at least
     `sentence_words` words is a unit as well. A shorter sentence forms one with the sentences before
     it, and one with those after it, as many as make `passage_words` words: it goes only where its
-    surroundings repeat too. With None for `sentence_words`, only lines or paragraphs are units.
+    surroundings repeat too. Last, every run of `run_words` words has a window of over three quarters
+    of them as a unit, chosen by its words alone. So no repeated passage of that length is missed,
+    wherever it starts and however it is punctuated: by default at most 11 words stay at either end.
+    With None for `sentence_words`, only lines or paragraphs are units.
 
     Every row is returned, with `text` cut and with `removed`, the spans of the original text that
     went, which never overlap; `n_removed` and `removed_chars` total them. A null text stays null.
@@ -43,15 +47,17 @@ def remove_repeated_units(
     A unit that very many documents share is reduced to one row per task before the shuffle. Only
     the winners go back to their documents, so nothing is ever joined on such a unit.
     """
-    cutter = UnitCutter(SEPARATORS[unit], min_words, sentence_words, passage_words)
+    cutter = UnitCutter(SEPARATORS[unit], min_words, sentence_words, passage_words, run_words)
     digests = per_batch(lambda texts: (units.digests() for units in cutter.cut(texts)), "array<binary>")
     shorten = per_batch(lambda texts, firsts: map(_without_repeats, cutter.cut(texts), firsts), _RESULT)
 
-    ranks = {f"rank_{n}": as_column(value) for n, value in enumerate([*rank, "doc_id"])}
-    ranked = docs.select(document_key().alias(KEY), *(value.alias(name) for name, value in ranks.items()), "text")
-    units = ranked.select(KEY, *ranks, F.posexplode(digests("text")).alias("place", "digest"))
-    winners = first_per_key(units, ["digest"], [*ranks, KEY, "place"])
-    findings = winners.groupBy(KEY).agg(F.collect_list("place").alias("places"))
+    ranks = {f"rank_{n}": as_column(value) for n, value in enumerate(rank)}
+    ranks |= {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    ranked = docs.select(*(value.alias(name) for name, value in ranks.items()), "text")
+    units = ranked.select(*ranks, F.posexplode(digests("text")).alias("place", "digest"))
+    winners = first_per_key(units, ["digest"], [*ranks, "place"])
+    places = winners.groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("places"))
+    findings = places.select(document_key(F.col("text_hash")).alias(KEY), "places")
     return with_finding(docs, findings, lambda finding: shorten("text", finding["places"]))
 
 

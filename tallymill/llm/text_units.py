@@ -1,4 +1,4 @@
-"""Cutting texts into normalised lines, paragraphs and sentences that keep their original offsets."""
+"""Cutting texts into normalised lines, paragraphs, sentences and windows that keep their original offsets."""
 
 import re
 import unicodedata
@@ -9,11 +9,15 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_128_digest
 
+from tallymill.llm.word_windows import chosen_windows, window_words
+
 # What ends a unit of each kind.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 
 _SENTENCE_END = re.compile(r"[.!?] +")
 _CHARACTERS_AT_ONCE = 1 << 16
+# Among a trillion different units, the chance that any two share 96 bits is under one in 100,000.
+_DIGEST_BYTES = 12
 
 
 class TextUnits(NamedTuple):
@@ -25,7 +29,7 @@ class TextUnits(NamedTuple):
     words: bytes
 
     def digests(self) -> list[bytes]:
-        return [xxh3_128_digest(self.words[start:end]) for start, end in zip(*self.ranges.T.tolist())]
+        return [xxh3_128_digest(self.words[start:end])[:_DIGEST_BYTES] for start, end in zip(*self.ranges.T.tolist())]
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,11 @@ class UnitCutter:
     min_words: int
     sentence_words: int | None
     passage_words: int
+    run_words: int
+
+    def __post_init__(self) -> None:
+        if self.run_words < 3:
+            raise ValueError("run_words must be at least 3")
 
     def cut(self, texts: Iterable[str | None]) -> Iterator[TextUnits]:
         """The units of each text. Short texts are worked on together, as one array of characters."""
@@ -60,11 +69,17 @@ class UnitCutter:
             bounds = np.concatenate([bounds, _ends(_SENTENCE_END, joined), _ends(SEPARATORS["line"], joined) - 1])
             found += self._of_sentences(_between(bounds, words_before, 1), words_before, text_bounds)
 
-        # Where the same words are a line and also a sentence or passage, the line stands for them.
         spans = np.concatenate(found)
-        spans = spans[np.unique(words_before[spans] @ [word_bounds.size, 1], return_index=True)[1]]
-        ranges = word_bounds[words_before[spans]]
-        firsts = np.searchsorted(words_before[spans[:, 0]], words_before[text_bounds]).tolist()
+        hashed = words_before[spans]
+        if self.sentence_words:
+            windows = chosen_windows(words, word_bounds, words_before[text_bounds], self.run_words)
+            spans = np.concatenate([spans, _spans_of(windows, words_before, text_bounds)])
+            hashed = np.concatenate([hashed, windows[:, :1] + [0, window_words(self.run_words)]])
+
+        # Where the same words are a line and also a smaller kind of unit, the line stands for them.
+        distinct = np.unique(hashed @ [word_bounds.size, 1], return_index=True)[1]
+        spans, ranges = spans[distinct], word_bounds[hashed[distinct]]
+        firsts = np.searchsorted(hashed[distinct, 0], words_before[text_bounds]).tolist()
         for text, offset, first, stop in zip(texts, text_bounds, firsts, firsts[1:]):
             yield TextUnits(text, np.minimum(spans[first:stop] - offset, len(text or "")), ranges[first:stop], words)
 
@@ -91,6 +106,12 @@ def _between(bounds: np.ndarray, words_before: np.ndarray, min_words: int) -> np
     return np.column_stack([bounds[:-1], bounds[1:]])[np.diff(words_before[bounds]) >= max(min_words, 1)]
 
 
+def _spans_of(windows: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The span of each window: from its first word to the next word after it, or to the end of its text."""
+    spans = np.searchsorted(words_before, windows, side="right") - 1
+    return np.minimum(spans, text_bounds[np.searchsorted(text_bounds, spans[:, :1], side="right")])
+
+
 def _normalise(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The folded words, each followed by a space; their bounds; and how many start before each place of `text`."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)

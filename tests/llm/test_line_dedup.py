@@ -74,6 +74,33 @@ def test_every_sentence_survives_once_and_the_spans_restore_the_texts(spark):
     assert sum(len(row.text) for row in result) < 1.2 * sum(len(sentence) + 1 for sentence in sentences)
 
 
+def test_no_long_run_is_missed_wherever_it_starts(spark):
+    rng = random.Random(3)
+    shared, cuts = [f"w{n}" for n in range(300)], []
+    for _ in range(150):
+        start = rng.randrange(200)
+        cuts.append(shared[start : start + rng.choice([50, 51, 60, 100])])
+    own = [[f"own{n}x{k}" for k in range(rng.randrange(80))] for n in range(len(cuts))]
+    texts = [" ".join([*words[::2], *cut, *words[1::2]]) for words, cut in zip(own, cuts)]
+    first, *others = by_id(remove_repeated_units(corpus(spark, [", ".join(shared).upper(), *texts])))
+    assert first.n_removed == 0
+    for row, words, cut in zip(others, own, cuts):
+        left = row.text.split()
+        gone = [n for n, word in enumerate(cut) if word not in left]
+        assert gone == list(range(gone[0], gone[-1] + 1))
+        assert gone[0] <= 11 and gone[-1] >= len(cut) - 12 and len(gone) >= 39
+        assert set(words) <= set(left)
+
+
+def test_a_word_repeated_at_length_stays_in_its_first_document_only(spark):
+    texts = [f"{prose(n, 10)} {'la ' * length}{prose(n + 5, 10)}" for n, length in enumerate([70, 200, 55])]
+    first, *others = by_id(remove_repeated_units(corpus(spark, texts)))
+    assert first.text == texts[0]
+    for row, text in zip(others, texts[1:]):
+        assert row.text.replace("la ", "") == text.replace("la ", "")
+        assert row.text.count("la ") <= min(2 * 11, text.count("la ") - 39)
+
+
 def test_paragraphs_and_ranks(spark):
     shared = "one two three\nfour five six"
     docs = corpus(spark, [f"{shared}\n \nIntro", f"{shared}\nand more", f"Title\n\n{shared}"])
@@ -92,6 +119,7 @@ def test_texts_without_repeats_are_untouched(spark):
 @given(st.lists(st.none() | st.text("aBﬁé½😀 .!\n\0", max_size=40)), st.sampled_from(list(SEPARATORS)))
 def test_units_do_not_depend_on_neighbouring_texts(texts, unit):
     def units_of(batch):
-        return [(units.spans.tolist(), units.digests()) for units in UnitCutter(SEPARATORS[unit], 2, 3, 5).cut(batch)]
+        cutter = UnitCutter(SEPARATORS[unit], min_words=2, sentence_words=3, passage_words=5, run_words=4)
+        return [(units.spans.tolist(), units.digests()) for units in cutter.cut(batch)]
 
     assert units_of(texts) == [units_of([text])[0] for text in texts]
