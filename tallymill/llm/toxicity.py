@@ -1,10 +1,11 @@
 """Scoring toxicity by logistic regression over hashed word n-grams and skip-grams, fitted with FTRL-proximal.
 
 The optimiser is that of McMahan and others, "Ad Click Prediction: a View from the Trenches" (2013).
+Features are scaled by their log-count ratios, as in Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,10 @@ from tallymill.sources.scratch import checkpoint
 THRESHOLD = 0.5
 # How far apart the words of a pair are: 1 is a bigram, and the others skip words.
 PAIR_DISTANCES = (1, 2, 3)
-# A word's start counts as a word too, so that its inflections and compounds share a weight.
-STEM_LETTERS = 5
+# A word's starts of these lengths are features too, so that its inflections and compounds share weights.
+STEM_LETTERS = range(3, 8)
+# Each feature is counted as if it were also in this many texts that favour neither class.
+NEUTRAL_TEXTS = 10
 
 _WORD = re.compile(r"\w+")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,21 +38,23 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 2.0
     l2: float = 0.01
     epochs: int = 5
     min_updates: int = 20_000
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int) -> np.ndarray:
-        """The weights for `examples`, each being the distinct numbers of the features that it has."""
-        pulls, squares = np.zeros(n_features), np.zeros(n_features)
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int, values: np.ndarray | float = 1.0
+    ) -> np.ndarray:
+        """The weights for `examples`: the distinct numbers of the features that have their `values` and not zero."""
+        pulls, squares, values = np.zeros(n_features), np.zeros(n_features), np.broadcast_to(values, n_features)
         random = np.random.default_rng(0)
         for _ in range(max(self.epochs, self.min_updates // len(examples))):
             for n in random.permutation(len(examples)):
                 present = examples[n]
-                pull, square = pulls[present], squares[present]
+                pull, square, value = pulls[present], squares[present], values[present]
                 weights = self._weights(pull, square)
-                gradient = _logistic(weights.sum()) - labels[n]
+                gradient = (_logistic((weights * value).sum()) - labels[n]) * value
                 slowdown = (np.sqrt(square + gradient**2) - np.sqrt(square)) / self.alpha
                 pulls[present] = pull + gradient - slowdown * weights
                 squares[present] = square + gradient**2
@@ -89,7 +94,9 @@ def train_toxicity_model(
     # A feature of a single text could only memorise that text. The last feature number is the intercept.
     features = _distinct(seen[1:][seen[1:] == seen[:-1]])
     examples = [np.append(_places(hashes, features), features.size).astype(np.int32) for hashes in examples]
-    weights = optimiser.fit(examples, [label for _, label in sample], features.size + 1)
+    classes = [label for _, label in sample]
+    values = np.append(_telling_power(examples, classes, features.size + 1)[:-1], 1.0)
+    weights = optimiser.fit(examples, classes, values.size, values) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], weights[used], float(weights[-1]))
 
@@ -114,9 +121,29 @@ def hashed_features(text: str | None) -> np.ndarray:
     """The sorted, distinct 32-bit hashes of a text's words, stems and pairs of words, in any case."""
     words = _WORD.findall((text or "").casefold())
     singles = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64)
-    stems = np.fromiter((xxh3_64_intdigest(word[:STEM_LETTERS].encode()) for word in words), np.uint64)
     pairs = [((singles[:-gap] + np.uint64(gap)) * _MIXER ^ singles[gap:]) * _MIXER for gap in PAIR_DISTANCES]
-    return _distinct(np.sort((np.concatenate([singles, stems, *pairs]) >> 32).astype(np.uint32)))
+    return _distinct(np.sort((np.concatenate([singles, *_stems(words), *pairs]) >> 32).astype(np.uint32)))
+
+
+def _stems(words: list[str]) -> Iterator[np.ndarray]:
+    """For each of `STEM_LETTERS`, the hashes of the starts of the words that are at least that long."""
+    longest = max(STEM_LETTERS)
+    letters = np.array(words, f"U{longest}").view(np.uint32).reshape(-1, longest)
+    hashes = np.zeros(len(words), np.uint64)
+    for length, letter in enumerate(letters.T, start=1):
+        hashes = (hashes ^ letter) * _MIXER
+        if length in STEM_LETTERS:
+            yield hashes[letter > 0]
+
+
+def _telling_power(examples: Sequence[np.ndarray], classes: Sequence[int], n_features: int) -> np.ndarray:
+    """How one-sided each feature is. As its value, this lets a rare insult outweigh the common words around it."""
+    counts = np.zeros((2, n_features))
+    for present, label in zip(examples, classes):
+        counts[label, present] += 1
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    harmless, toxic = np.log(counts / shares + NEUTRAL_TEXTS)
+    return np.abs(toxic - harmless)
 
 
 def _distinct(ordered: np.ndarray) -> np.ndarray:

@@ -41,6 +41,16 @@ def test_skip_grams_learn_what_single_words_cannot(spark):
     assert model.features.size < 20
 
 
+def test_unseen_inflections_of_a_short_insult_are_toxic(spark):
+    # The made-up insults all start with "zug", and no two texts spell one alike.
+    insults = [f"zug{first}{second}" for first in "abcdefghijklmnopqrst" for second in "aeio"]
+    texts = [f"{prose(n, 30)} {insults[n // 2] if n % 2 else ''} {prose(n + 500, 30)}" for n in range(160)]
+    docs = corpus(spark, texts)
+    model = toxicity.train_toxicity_model(docs, docs.where("doc_id < 120").selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    unseen = by_id(toxicity.score_toxicity(docs.where("doc_id >= 120"), model))
+    assert [row.predicted for row in unseen] == [0, 1] * 20
+
+
 def test_ftrl_follows_the_published_update():
     optimiser = toxicity.Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, epochs=3, min_updates=0)
     pull = squares = weight = 0.0
