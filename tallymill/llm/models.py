@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from tallymill.llm.byte_network import ByteNetwork
 from tallymill.llm.language import LanguageModel
-from tallymill.llm.toxicity import ToxicityModel
+from tallymill.llm.toxicity import ToxicityModel, hashed_features
 from tallymill.sources.literals import literal_frame
 
 _SCHEMA = "kind string, arrays binary"
+# This text's features are stored with a toxicity model, to show how its texts were hashed.
+_PROBE = "Weights only suit the features they were fitted to"
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, location: str) -> None:
@@ -31,11 +33,14 @@ def load_language_model(spark: SparkSession, location: str) -> LanguageModel:
 
 def save_toxicity_model(spark: SparkSession, model: ToxicityModel, location: str) -> None:
     """Write `model` to a folder that does not exist yet."""
-    _save(spark, location, "toxicity", **vars(model))
+    _save(spark, location, "toxicity", probe=hashed_features(_PROBE), **vars(model))
 
 
 def load_toxicity_model(spark: SparkSession, location: str) -> ToxicityModel:
+    """Read a model back. One that was trained on other features is refused, since it would miss toxic texts."""
     arrays = _load(spark, location, "toxicity")
+    if not np.array_equal(arrays.get("probe"), hashed_features(_PROBE)):
+        raise ValueError(f"The model in {location} was trained on other features; train it again")
     return ToxicityModel(arrays["features"], arrays["weights"], float(arrays["intercept"]))
 
 

@@ -1,9 +1,10 @@
 """The corpus commands, from file to file. All texts, chat turns, insults and credentials are made up."""
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallymill.llm import cli, language, models, token_shards
+from tallymill.llm import cli, language, models, token_shards, toxicity
 from tallymill.llm.tables import SCHEMAS
 from tallymill.sources.literals import literal_frame
 from tests.llm.corpora import SYLLABLES, by_id, prose
@@ -60,6 +61,14 @@ def test_a_model_without_languages_can_be_stored(spark, tmp_path):
     assert models.load_language_model(spark, f"{tmp_path}/model") == language.LanguageModel([], None)
 
 
+def test_a_toxicity_model_of_other_features_is_refused(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(toxicity, "STEM_LETTERS", [5])
+        models.save_toxicity_model(spark, toxicity.ToxicityModel(np.arange(2), np.ones(2), 0.0), f"{tmp_path}/model")
+    with pytest.raises(ValueError, match="other features"):
+        models.load_toxicity_model(spark, f"{tmp_path}/model")
+
+
 def test_an_existing_output_is_left_alone(spark, store, run):
     docs = store("documents", [(1, "password=made-up-value", None, None, 0)])
     scanned = run("scan-secrets", docs)
