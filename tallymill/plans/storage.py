@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.concurrency import for_each
 from tallymill.consolidation.fact_table import CubeFactTable
 from tallymill.ingest import hr
+from tallymill.operators.layout import cluster
 from tallymill.plans.warehouse import TABLES, Table, Warehouse
 from tallymill.policy import Policy
 from tallymill.sources.reports import ReportFolder
@@ -91,7 +92,7 @@ class WarehouseBuild(Warehouse):
                 try:
                     rows = self.compute(table)
                     if table.cluster_by:
-                        rows = rows.repartitionByRange(table.cluster_by)
+                        rows = cluster(rows, table.cluster_by)
                     self._provided[table.name] = self._target.area(table.area).replace(table.name, rows)
                 except Exception as failure:
                     log.error("%s was not replaced", table.name)

@@ -223,11 +223,11 @@ class Warehouse:
     def balance_sheet(self) -> DataFrame:
         return statements.balance_sheet(self.cube_facts_usd, self.statement_accounts)
 
-    @mart("finance")
+    @mart("finance", cluster_by="time_period")
     def income_detail(self) -> DataFrame:
         return statements.income_detail(self.cube_facts_usd, self.statement_accounts)
 
-    @mart("finance")
+    @mart("finance", cluster_by="period_key")
     def income_statement(self) -> DataFrame:
         return statements.income_statement(self.income_detail)
 
@@ -259,7 +259,7 @@ class Warehouse:
             self.policy,
         )
 
-    @mart("finance")
+    @mart("finance", cluster_by="posting_period")
     def general_ledger(self) -> DataFrame:
         return self.ledger_from(period_at(self.as_of, -LEDGER_MONTHS))
 

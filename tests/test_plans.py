@@ -6,6 +6,7 @@ import pytest
 
 from tallymill.functions.columns import derive
 from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.layout import cluster
 from tallymill.plans.warehouse import REPORTING_TIME, TABLES, Warehouse
 from tallymill.sources.archive import open_archive
 from tallymill.sources.tables import InputTables, OverlaidTables
@@ -87,6 +88,16 @@ def test_an_archive_is_listed_from_its_paths_alone(spark, data_root, warehouse):
     assert "StringStartsWith(file_path,hr/)" in scan_of(plan_of(warehouse.international_employees), "export_records")
 
 
+def test_a_hot_period_is_stored_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(6000).selectExpr("id", "IF(id < 3000, 7, nullif(id % 40, 0)) AS period", "id / 3 AS amount")
+    tasks = cluster(rows, "period", rows_per_piece=100).rdd.glom().collect()
+    assert sorted(row for task in tasks for row in task) == rows.collect()
+    assert max(map(len, tasks)) < 1500
+    periods = [row.period or 0 for task in tasks for row in task]
+    assert periods == sorted(periods)
+
+
 def test_a_dimension_of_few_but_long_rows_is_not_broadcast(spark, warehouse):
     names = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
     plans = [plan_of(spark.range(99).join(broadcast_if_small(names, max_bytes=n), "id")) for n in (20_000, 5_000)]
