@@ -88,13 +88,12 @@ def train_toxicity_model(
     if not sample:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), intercept=-1e-6)
 
-    examples = [hashed_features(text) for text, _ in sample]
-    seen = np.concatenate(examples)
-    seen.sort()
+    examples, classes = [hashed_features(text) for text, _ in sample], [label for _, label in sample]
+    del sample
     # A feature of a single text could only memorise that text. The last feature number is the intercept.
-    features = _distinct(seen[1:][seen[1:] == seen[:-1]])
-    examples = [np.append(_places(hashes, features), features.size).astype(np.int32) for hashes in examples]
-    classes = [label for _, label in sample]
+    features = _recurring(examples)
+    for n, hashes in enumerate(examples):
+        examples[n] = np.append(_places(hashes, features), features.size).astype(np.int32)
     values = np.append(_telling_power(examples, classes, features.size + 1)[:-1], 1.0)
     weights = optimiser.fit(examples, classes, values.size, values) * values
     used = np.flatnonzero(weights[:-1])
@@ -136,6 +135,17 @@ def _stems(words: list[str]) -> Iterator[np.ndarray]:
             yield hashes[letter > 0]
 
 
+def _recurring(examples: Sequence[np.ndarray], n_ranges: int = 16) -> np.ndarray:
+    """The sorted hashes that several examples have. Only one range of hashes is copied at a time."""
+    bounds = (np.arange(1, n_ranges) * (2**32 // n_ranges)).astype(np.uint32)
+    cuts = [[0, *np.searchsorted(hashes, bounds).tolist(), hashes.size] for hashes in examples]
+    found = []
+    for n in range(n_ranges):
+        seen = np.sort(np.concatenate([hashes[cut[n] : cut[n + 1]] for hashes, cut in zip(examples, cuts)]))
+        found.append(_distinct(seen[1:][seen[1:] == seen[:-1]]))
+    return np.concatenate(found)
+
+
 def _telling_power(examples: Sequence[np.ndarray], classes: Sequence[int], n_features: int) -> np.ndarray:
     """How one-sided each feature is. As its value, this lets a rare insult outweigh the common words around it."""
     counts = np.zeros((2, n_features))
