@@ -95,7 +95,7 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
             return (decontamination.remove_hit_words if args.cut else decontamination.drop_contaminated)(rows, overlaps)
         case "mix":
             weights = spark.read.parquet(args.weights) if args.weights else mixing.tempered_weights(rows)
-            return mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed)).where("selected")
+            return mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed), selected_only=True)
     raise ValueError(f"Unknown command {args.command}")
 
 

@@ -5,8 +5,8 @@ release, and must give it before slot ceil((j + 1) / w), its deadline. Filling e
 released block whose deadline is earliest meets every deadline (Baruah and others, "Proportionate
 Progress", 1996), so after any number of slots every source is less than one block off its share.
 
-The schedule repeats after one cycle. Only that cycle is worked out block by block; each document
-then finds its slot from its place in its source.
+The schedule repeats after a cycle of as many slots as the whole-number weights total. At most that
+cycle is worked out block by block; each document then finds its slot from its place in its source.
 """
 
 from collections.abc import Container
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column, derive
-from tallymill.llm.corpus import bind
+from tallymill.llm.deadlines import fill_slots
 from tallymill.operators.joins import attach, broadcast_if_small
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
 
-_POOL, _UNLISTED = 0, -1
+_UNLISTED = -1
+_DOUBLE_DIGITS = 15
+_SLOT = "try_add(try_multiply(block DIV quota, cycle), cycle_slot)"
 _ADDED = ["weight", "epoch", "offset", "block", "release", "deadline", "slot", "selected"]
 
 
@@ -28,14 +30,14 @@ _ADDED = ["weight", "epoch", "offset", "block", "release", "deadline", "slot", "
 class Mix:
     """How sources are cut up: shuffled by `seed`, offered `epochs` times, in blocks of `block_size`.
 
-    `size` is what a document counts: 1, or say its tokens, where null counts 0. `max_cycle` bounds
-    the slots of a cycle, and with them the table of turns that is broadcast.
+    `size` is what a document counts: 1, or say its tokens, where null counts 0. `range_slots` is
+    how many slots are filled together, which changes the plan but not the result.
     """
 
     size: ColumnLike = "1"
     block_size: int = 1
     epochs: int = 1
-    max_cycle: int = 10_000
+    range_slots: int = 4096
     seed: int = 0
 
 
@@ -51,30 +53,33 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, mix: Mix = Mix()) -
     return sizes.select("source", F.least("size", softened).alias("weight"))
 
 
-def schedule_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def schedule_sources(
+    docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), *, selected_only: bool = False
+) -> DataFrame:
     """Give every row of `docs`, once per `epoch`, its `slot` in the mix that `weights` (`source`, `weight`) ask for.
 
     A document belongs to the `block` in which its `offset` in its source lies. The block's
     `release` and `deadline`, and the `weight` in force, are added too. The mix ends where the first
-    source runs out, and the rows in it are `selected`.
+    source runs out, and the rows in it are `selected`. The others get the slots they would have if
+    no source ran out. For a large source of tiny weight those lie far ahead, and `selected_only`
+    saves working them out.
 
-    Whole weights that total at most `max_cycle` are met exactly, and others are rounded down to
-    multiples of 1 / `max_cycle`. Sources lighter than that share one pooled stream, which leaves
-    its slots empty rather than end the mix. Equal deadlines go to the source first by name.
+    Every source keeps its own weight. Whole weights are met exactly, and others to the 15 digits
+    that a double holds of their total. Equal deadlines go to the source first by name.
 
     Null is a source like any other, repeated weights add up, and repeated rows all count. A source
     without a positive weight gets no slots. Every source is spread over all tasks.
     """
-    return _schedule(docs, weights, mix).select(*_own_columns(docs, without=_ADDED), *_ADDED)
+    return _schedule(docs, weights, mix, selected_only).select(*_own_columns(docs, without=_ADDED), *_ADDED)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and sorted as they are to be trained on."""
-    return _schedule(docs, weights, mix).where("selected").orderBy("slot", "offset").select(*_own_columns(docs))
+    return _schedule(docs, weights, mix, selected_only=True).orderBy("slot", "offset").select(*_own_columns(docs))
 
 
-def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    streams = _streams(weights, mix.max_cycle)
+def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix, selected_only: bool) -> DataFrame:
+    streams = _streams(weights)
     draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
     own = (f"own_{n}" for n in range(len(docs.columns)))
     drawn = docs.select("*", "source", _size(mix), draw).toDF(*own, "source", "size", "draw")
@@ -87,26 +92,26 @@ def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     )
     slices = checkpoint(rows.groupBy("stream", "slice").agg(F.sum("size").alias("size")))
     supplies = slices.groupBy("stream").agg(F.sum("size").alias("supply"))
-    quotas = streams.select("stream", "quota").distinct().join(supplies, "stream", "left").fillna(0)
-    turns = _turns(quotas, mix)
+    quotas = streams.drop("source").join(supplies, "stream", "left").fillna(0)
+    per_stream = derive(quotas, n_blocks=f"(supply * {mix.epochs} + {mix.block_size - 1}) DIV {mix.block_size}")
+    turns = _turns(per_stream, mix.range_slots, selected_only)
+    # Spark underestimates generated rows. The hints keep it from broadcasting turns that were not measured as few.
+    missing = derive(per_stream, block="n_blocks", turn="n_blocks % quota").hint("merge")
+    mix_end = missing.join(turns, ["stream", "turn"]).agg(F.min(F.expr(_SLOT))).first()[0]
 
-    per_stream = turns.where("turn = 0").drop("turn", "cycle_slot")
     blocks = (
         _with_offset(rows, slices)
-        .join(F.broadcast(per_stream), "stream", "left")
+        .join(broadcast_if_small(per_stream.drop("n_blocks")), "stream", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.epochs - 1))))
         .withColumn("offset", F.expr("offset + epoch * supply"))
         .withColumn("block", F.expr(f"offset DIV {mix.block_size}"))
         .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(turns.select("stream", "turn", "cycle_slot")), ["stream", "turn"], "left")
+        .hint("merge")
+        .join(turns, ["stream", "turn"], "left")
     )
-    slotted = derive(
-        blocks,
-        weight="quota / cycle",
-        slot="block DIV quota * cycle + cycle_slot",
-        **_time_limits("block"),
-    )
-    return derive(slotted, selected="coalesce(slot < mix_end, slot IS NOT NULL)")
+    slotted = derive(blocks, weight="quota / cycle", slot=_SLOT, **_time_limits("block"))
+    scheduled = derive(slotted, selected=f"coalesce(slot < {mix_end or 0}, false)")
+    return scheduled.where("selected") if selected_only else scheduled
 
 
 def _own_columns(docs: DataFrame, without: Container[str] = ()) -> list[Column]:
@@ -118,51 +123,46 @@ def _size(mix: Mix) -> Column:
     return F.greatest(as_column(mix.size).cast("bigint"), F.lit(0))
 
 
-def _streams(weights: DataFrame, max_cycle: int) -> DataFrame:
-    """Each source's `stream`, of which there are at most `max_cycle` + 1, and its `quota` of slots per cycle."""
+def _streams(weights: DataFrame) -> DataFrame:
+    """Each source's `stream`, numbered by name, and its weight as a whole `quota` of the slots of a `cycle`."""
     totals = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     positive = checkpoint(totals.where("weight > 0 AND weight < double('inf')"))
-    is_exact = f"every(weight = rint(weight)) AND sum(weight) <= {max_cycle}"
-    scale = positive.agg(F.expr(f"IF({is_exact}, 1, {max_cycle} / sum(weight))")).scalar()
-    scaled = positive.select("source", F.round(F.col("weight") * scale, 9).alias("slots"))
-    stream = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    own = scaled.where("slots >= 1").select("source", stream.alias("stream"), F.floor("slots").alias("quota"))
-    light = scaled.where("slots < 1")
-    pool_quota = light.agg(F.greatest(F.ceil(F.round(F.sum("slots"), 3)), F.lit(1))).scalar()
-    return checkpoint(own.union(light.select("source", F.lit(_POOL), pool_quota)))
-
-
-def _turns(quotas: DataFrame, mix: Mix) -> DataFrame:
-    """One row per slot of a cycle: the stream that fills it, with which `turn` of its quota, and the `mix_end`."""
-    numbered = derive(quotas, cycle="sum(quota) OVER ()").withColumn("turn", F.expr("explode(sequence(0, quota - 1))"))
-    blocks = derive(numbered, **_time_limits("turn"))
-    by_deadline = blocks.agg(F.expr("sort_array(collect_list(struct(deadline, stream, turn, release))) AS blocks"))
-    placed = by_deadline.select(F.inline(F.arrays_zip("blocks", _earliest_free_slots().alias("cycle_slot"))))
-    turns = numbered.join(placed.select("blocks.stream", "blocks.turn", "cycle_slot"), ["stream", "turn"])
-    n_blocks = f"((supply * {mix.epochs} + {mix.block_size - 1}) DIV {mix.block_size})"
-    runs_out = f"IF(stream <> {_POOL} AND turn = {n_blocks} % quota, {n_blocks} DIV quota * cycle + cycle_slot, NULL)"
-    return checkpoint(derive(turns, mix_end=f"min({runs_out}) OVER ()"))
+    is_whole = f"every(weight = rint(weight)) AND sum(weight) < {2**61}"
+    scale = positive.agg(F.expr(f"IF({is_whole}, 1, pow(10, {_DOUBLE_DIGITS} - ceil(log10(sum(weight)))))")).scalar()
+    quota = F.greatest(F.rint(F.col("weight") * scale).cast("bigint"), F.lit(1))
+    stream = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).cast("bigint")
+    numbered = positive.select("source", stream.alias("stream"), quota.alias("quota"))
+    return checkpoint(derive(numbered, cycle="sum(quota) OVER ()"))
+
+
+def _turns(streams: DataFrame, range_slots: int, selected_only: bool) -> DataFrame:
+    """The `cycle_slot` of each `turn` of a stream's quota, until the first stream or else the last has run out."""
+    runs_out = f"least({_time_limits('least(n_blocks, quota)')['deadline']}, cycle)"
+    reach = derive(streams, horizon=f"{'min' if selected_only else 'max'}({runs_out}) OVER ()")
+    released, total = checkpoint_and_measure(
+        derive(reach, n_turns=f"({_product('horizon', 'quota')} + cycle - 1) DIV cycle"),
+        n_turns="coalesce(sum(n_turns), 0)",
+        horizon="coalesce(max(horizon), 0)",
+    )
+    pieces = derive(released, piece=f"explode(sequence(0, n_turns - 1, {range_slots}))")
+    n_tasks = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = derive(
+        pieces.repartition(n_tasks, "stream", "piece"),
+        turn=f"explode(sequence(piece, least(piece + {range_slots}, n_turns) - 1))",
+    )
+    blocks = derive(turns, **_time_limits("turn")).select("stream", "turn", "release", "deadline")
+    slots = fill_slots(blocks, total["n_turns"], range_slots).where(F.col("slot") < total["horizon"])
+    return broadcast_if_small(slots.withColumnRenamed("slot", "cycle_slot"))
 
 
 def _time_limits(block: str) -> dict[str, str]:
-    return {"release": f"{block} * cycle DIV quota", "deadline": f"(({block} + 1) * cycle + quota - 1) DIV quota"}
-
-
-def _earliest_free_slots() -> Column:
-    """Earliest deadline first: in that order, each of a cycle's `blocks` takes the first free slot from its release.
-
-    The free slots and the taken ones are kept as texts, which are cheaper to change than arrays.
-    """
-
-    def place(state: Column, block: Column) -> Column:
-        def take(found: Column) -> Column:
-            free = F.overlay(state["free"], F.lit("x"), found)
-            return F.struct(free.alias("free"), F.concat_ws(" ", state["taken"], found - 1).alias("taken"))
+    scaled = _product(block, "cycle")
+    return {"release": f"{scaled} DIV quota", "deadline": f"({scaled} + cycle + quota - 1) DIV quota"}
 
-        return bind(F.position(F.lit("."), state["free"], block["release"] + 1), take)
 
-    start = F.struct(F.repeat(F.lit("."), F.size("blocks")).alias("free"), F.lit("").alias("taken"))
-    return F.regexp_extract_all(F.aggregate("blocks", start, place)["taken"], F.lit(r"\d+"), 0).cast("array<int>")
+def _product(left: str, right: str) -> str:
+    """The exact product of two bigints, which need not fit one."""
+    return f"CAST({left} AS decimal(19, 0)) * {right}"
 
 
 def _with_offset(rows: DataFrame, slices: DataFrame) -> DataFrame:

@@ -56,12 +56,39 @@ def test_blocks_by_size_and_further_epochs(spark):
     assert set(Counter(row.doc_id for row in rows if row.source == "a").values()) == {2}
 
 
-def test_tempering_thins_only_the_large_source_and_pools_the_tiny_ones(spark, configure):
+def test_tempering_thins_only_the_large_source_and_keeps_the_tiny_ones(spark, configure):
     sizes = {"hot": 2000, None: 30, **{f"tiny{n}": 1 for n in range(40)}}
     docs = sources(spark, sizes)
     weights = tempered_weights(docs)
     assert dict(weights.collect()) == sizes | {"hot": math.ceil(math.sqrt(2000 * 2070 / 42))}
-    rows = mix_sources(docs, weights, Mix(max_cycle=192)).collect()
+    rows = mix_sources(docs, weights, Mix(range_slots=192)).collect()
     assert Counter(row.source for row in rows) == pytest.approx(dict(weights.collect()), rel=0.05)
+    assert Counter(row.source for row in rows if row.source != "hot") == {n: sizes[n] for n in sizes if n != "hot"}
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert mix_sources(docs, weights, Mix(max_cycle=192)).collect() == rows
+    assert mix_sources(docs, weights, Mix(range_slots=192)).collect() == rows
+
+
+def test_many_unequal_sources_keep_their_weights_and_all_their_documents(spark):
+    sizes = {f"s{n:03}": math.ceil(9000 / n**1.5) for n in range(1, 501)}
+    total = sum(sizes.values())
+    docs = weighted(spark, sizes).selectExpr("source", "explode(sequence(1, int(weight))) AS doc_id", "source AS text")
+    rows = sorted(schedule_sources(docs, weighted(spark, sizes)).collect(), key=lambda row: row.slot)
+    assert total > 20_000
+    assert [row.slot for row in rows if row.selected] == list(range(total))
+    served = Counter()
+    for row in rows:
+        share = Fraction(sizes[row.source], total)
+        assert row.weight == float(share)
+        # A source is furthest behind just before it is served, and furthest ahead just after.
+        assert row.slot * share - served[row.source] < 1
+        served[row.source] += 1
+        assert served[row.source] - (row.slot + 1) * share < 1
+
+
+@pytest.mark.parametrize(("range_slots", "divisor"), [(7, 1), (100, 1000)])
+def test_ranges_give_the_slot_by_slot_schedule(spark, range_slots, divisor):
+    weights = {f"s{n * 7 % 30:02}": 211 // n**2 + n % 4 + 1 for n in range(1, 31)}
+    sizes = {name: 2 * weight for name, weight in weights.items()}
+    asked = weighted(spark, {name: weight / divisor for name, weight in weights.items()})
+    rows = mix_sources(sources(spark, sizes), asked, Mix(range_slots=range_slots)).collect()
+    assert [row.source for row in rows] == plain_schedule(sizes, weights)
