@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import derive
 from tallymill.llm.corpus import bind
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.ranking import number_rows
@@ -42,6 +43,7 @@ def expand_replies(
     No row holds more than `turns_per_part` turns. A longer conversation is spread over tasks as
     several parts, and the earlier ones are stored once rather than in every example: what comes
     before a row's text is the text of the rows marked `ends_part` whose `part` is smaller.
+    `join_parts` reads such rows as whole examples.
     """
     rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(TURN_END))
@@ -65,6 +67,32 @@ def expand_replies(
     )
 
 
+def join_parts(examples: DataFrame) -> DataFrame:
+    """The rows of `expand_replies` as if every conversation were one part, so that each has all its earlier turns.
+
+    The loss span moves with the text. Rows that only stored a part for later examples are dropped.
+    `examples` is read several times.
+    """
+    last_parts = examples.where("part > 0").groupBy("conv_id").agg(F.max("part").alias("last_part"))
+    rows = attach(examples, broadcast_if_small(last_parts), ["conv_id"]).fillna(0, ["last_part"])
+    pieces = rows.where("ends_part AND part < last_part").selectExpr(
+        "conv_id", "struct(part, text) AS piece", "explode(sequence(part + 1, last_part)) AS later_part"
+    )
+    contexts = pieces.groupBy("conv_id", F.col("later_part").alias("part")).agg(
+        F.expr("array_join(sort_array(collect_list(piece)).text, '') AS context")
+    )
+    wanted = attach(rows.where("trainable OR part = last_part"), contexts.hint("merge"), ["conv_id", "part"])
+    whole = derive(
+        wanted.fillna("", ["context"]),
+        part="0L",
+        text="concat(context, text)",
+        loss_start="length(context) + loss_start",
+        loss_end="length(context) + loss_end",
+        ends_part="ends_part AND part = last_part",
+    )
+    return whole.drop("context", "last_part")
+
+
 def parse_turns(text: Column) -> Column:
     """The original turns of a formatted text, as structs of `role` and `text`."""
 

@@ -81,7 +81,7 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "scan-secrets":
             return scan_secrets(rows)
         case "format-chats":
-            return chat.expand_replies(rows)
+            return chat.join_parts(chat.expand_replies(rows))
         case "identify-language":
             return language.identify_language(rows, models.load_language_model(spark, args.model))
         case "score-toxicity":

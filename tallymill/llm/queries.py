@@ -97,18 +97,28 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text of each as read back from its examples.
 
-    A digest needs its whole conversation in one row, which the examples themselves never do.
+    A digest needs its whole conversation in one row, which the stored examples never do.
+    `formatted_chars` is the length of the whole examples, as `chat.join_parts` gives them.
     """
 
-    def joined(order: str, text: Column, where: str) -> Column:
-        pieces = F.collect_list(F.when(F.col(where), F.struct(order, text.alias("text"))))
+    def joined(order: str, text: Column, where: str = "true") -> Column:
+        pieces = F.collect_list(F.when(F.expr(where), F.struct(order, text.alias("text"))))
         return F.array_join(F.sort_array(pieces)["text"], "")
 
-    read_back = chat.expand_replies(turns).groupBy("conv_id").agg(
-        chat.parse_turns(joined("part", F.col("text"), where="ends_part")).alias("turns"),
+    parts = chat.expand_replies(turns).groupBy("conv_id", "part").agg(
+        joined("n_turns", F.col("text"), where="ends_part").alias("text"),
         joined("n_turns", chat.loss_text(), where="trainable").alias("loss"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count_if("trainable").alias("n_examples"),
+        F.expr("sum(IF(trainable, length(text), 0)) AS own_chars"),
+        F.count_if("trainable").alias("n_replies"),
+        F.every("trainable").alias("ends_in_reply"),
+    )
+    earlier_chars = F.expr("sum(length(text)) OVER (PARTITION BY conv_id ORDER BY part) - length(text)")
+    unanswered_chars = F.expr("IF(max_by(ends_in_reply, part), 0, sum(length(text)))")
+    read_back = parts.withColumn("earlier_chars", earlier_chars).groupBy("conv_id").agg(
+        chat.parse_turns(joined("part", F.col("text"))).alias("turns"),
+        joined("part", F.col("loss")).alias("loss"),
+        (F.expr("sum(own_chars + n_replies * earlier_chars)") + unanswered_chars).alias("formatted_chars"),
+        F.sum("n_replies").alias("n_examples"),
     )
     plain = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read_back.select(

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,18 @@ def test_a_long_conversation_is_cut_into_parts_that_give_the_same_examples(spark
     }
 
 
+def test_examples_and_their_length_hold_the_turns_of_earlier_parts(spark):
+    # Made-up conversations that end with a reply, after one, and with the end of a part.
+    lengths = {None: 1025, 1: 1100, 2: 1024, 3: 5}
+    rows = [(c, n, "user" if n % 64 else "assistant", f"é😀{n}") for c, length in lengths.items() for n in range(length)]
+    turns = turns_of(spark, rows)
+    whole = chat.expand_replies(turns, turns_per_part=2000).collect()
+    assert {row.conv_id: row.formatted_chars for row in chat_digests(turns).collect()} == {
+        conv_id: sum(len(row.text) for row in whole if row.conv_id == conv_id) for conv_id in lengths
+    }
+    assert Counter(chat.join_parts(chat.expand_replies(turns, turns_per_part=65)).collect()) == Counter(whole)
+
+
 def test_digests_survive_nulls_ties_repeats_and_extra_columns(spark):
     rows = [(1, 0, "assistant", "b"), (1, 0, "assistant", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(1, None, "assistant", None), (2, 0, "user", "alone")]

@@ -80,3 +80,10 @@ def test_an_existing_output_is_left_alone(spark, store, run):
 def test_chats_become_examples(spark, store, run):
     turns = store("conversations", [(1, n, role, "hi") for n, role in enumerate(["user", "assistant"] * 2)])
     assert sorted(row.n_turns for row in spark.read.parquet(run("format-chats", turns)).collect()) == [2, 4]
+
+
+def test_a_late_reply_is_written_with_all_earlier_turns(spark, store, run):
+    turns = store("conversations", [(1, n, role, "hi") for n, role in enumerate(["user"] * 512 + ["assistant"])])
+    (example,) = spark.read.parquet(run("format-chats", turns)).where("trainable").collect()
+    assert example.text.count("<|im_start|>") == 513
+    assert example.text[example.loss_start :] == "hi<|im_end|>\n"
