@@ -20,17 +20,31 @@ SHAPES = {
 
 
 class CharacterClass(NamedTuple):
-    """A run of `characters` is a secret where a `window` of it has over `bits` of entropy."""
+    """A run of `characters` is a secret where a `window` of it has over `bits` of entropy.
+
+    A shorter run of at least `shortest` characters is judged whole, and needs the same share of the
+    most entropy that its length allows.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    shortest: int | None = None
+
+    def stretches(self, run: str) -> list[list[int]]:
+        if len(run) >= self.window:
+            return random_stretches(run, self.window, self.bits)
+        return random_stretches(run, len(run), self.bits * math.log(len(run), self.window))
 
 
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, bits=3.0),
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", window=24, bits=4.0),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, bits=3.0, shortest=16),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", window=24, bits=4.0, shortest=16),
+    # Smaller alphabets repeat characters more often. About 199 of 200 random windows are over these thresholds.
+    CharacterClass("entropy_base36", "a-z0-9", window=24, bits=3.5, shortest=16),
+    # With all ten digits, so that it also takes the extended-hex and Crockford alphabets.
+    CharacterClass("entropy_base32", "A-Z0-9", window=24, bits=3.45, shortest=16),
 )
 
 # Strings that look random but are not secret. Each must match a whole candidate.
@@ -52,21 +66,26 @@ def scan_secrets(
     Matches of the `SHAPES` are leftmost and do not overlap within a kind; of an assignment, the
     span is the value. Beside them, every run of one character class is a candidate, and its
     stretches of high entropy are findings unless the `allow_list` matches it. The allow-list never
-    hides a known shape. Each row is scanned whole and on its own; a null text has no findings.
+    hides a known shape. A class does not report what earlier classes have wholly found or allowed.
+    Each row is scanned whole and on its own; a null text has no findings.
     """
     shapes = {kind: (re.compile(pattern), least) for kind, (pattern, least) in SHAPES.items()}
-    candidates = {rule: re.compile(f"[{rule.characters}]{{{rule.window},}}") for rule in classes}
+    candidates = {rule: re.compile(f"[{rule.characters}]{{{rule.shortest or rule.window},}}") for rule in classes}
     allowed = [re.compile(pattern) for pattern in allow_list]
 
     def findings(text: str) -> Iterator[Span]:
         for kind, (pattern, least) in shapes.items():
             spans = (match.span(pattern.groups) for match in pattern.finditer(text))
             yield from ((kind, start, end) for start, end in spans if end - start >= least)
+        settled = bytearray(len(text))
         for rule, pattern in candidates.items():
             for match in pattern.finditer(text):
-                if not any(harmless.fullmatch(match[0]) for harmless in allowed):
-                    stretches = random_stretches(match[0], rule.window, rule.bits)
-                    yield from ((rule.kind, match.start() + start, match.start() + end) for start, end in stretches)
+                is_allowed = any(harmless.fullmatch(match[0]) for harmless in allowed)
+                for stretch in [[0, len(match[0])]] if is_allowed else rule.stretches(match[0]):
+                    start, end = (match.start() + place for place in stretch)
+                    if not is_allowed and 0 in settled[start:end]:
+                        yield rule.kind, start, end
+                    settled[start:end] = b"\1" * (end - start)
 
     def scan(text: str | None) -> list[Span]:
         return sorted(findings(text or ""), key=lambda span: span[1])

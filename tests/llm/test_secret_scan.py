@@ -53,6 +53,25 @@ def test_random_strings_are_found_whole_even_inside_long_runs(spark):
     assert keys[0] in buried and len(buried) < 60
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "least_found"),
+    [
+        (string.ascii_lowercase + string.digits, {16: 0.95, 24: 0.98, 32: 0.99}),
+        (string.ascii_uppercase + "234567", {16: 0.9, 26: 0.98, 32: 0.99}),
+        (string.ascii_letters + string.digits + "+/", {16: 0.9, 22: 0.9}),
+    ],
+)
+def test_short_keys_and_small_alphabets_are_found_once(spark, alphabet, least_found):
+    keys = [made_up(n, size, alphabet) for size in least_found for n in range(1000)]
+    hits = Counter(len(key) for key, spans in zip(keys, found(spark, keys)) if [text for _, text in spans] == [key])
+    assert all(hits[size] >= 1000 * share for size, share in least_found.items()), hits
+
+
+def test_short_words_and_pieces_of_allowed_strings_are_no_findings(spark):
+    digest = made_up(1, 52, string.ascii_lowercase + string.digits)
+    assert not any(found(spark, ["uncopyrightables", "QuickBrownFoxJumps", "a1b2" * 5, f"sha256-{digest}"]))
+
+
 def test_the_allow_list_hides_only_entropy_findings(spark):
     harmless = [
         "AbstractQuickBrownFoxJumpingFactory", "/usr/share/doc/python-xyz/v2/changelog", f"sha512-{made_up(1, 60)}",
