@@ -38,7 +38,9 @@ def remove_repeated_units(
     surroundings repeat too. Last, every run of `run_words` words has a window of over three quarters
     of them as a unit, chosen by its words alone. So no repeated passage of that length is missed,
     wherever it starts and however it is punctuated: by default at most 11 words stay at either end.
-    With None for `sentence_words`, only lines or paragraphs are units.
+    With None for `sentence_words`, sentences and windows are not units.
+
+    A text that has words but no other unit is one as a whole, so its copies go however short it is.
 
     Every row is returned, with `text` cut and with `removed`, the spans of the original text that
     went, which never overlap; `n_removed` and `removed_chars` total them. A null text stays null.

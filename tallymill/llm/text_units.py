@@ -76,6 +76,9 @@ class UnitCutter:
             spans = np.concatenate([spans, _spans_of(windows, words_before, text_bounds)])
             hashed = np.concatenate([hashed, windows[:, :1] + [0, window_words(self.run_words)]])
 
+        wholes = _texts_without(spans, words_before, text_bounds)
+        spans, hashed = np.concatenate([spans, wholes]), np.concatenate([hashed, words_before[wholes]])
+
         # Where the same words are a line and also a smaller kind of unit, the line stands for them.
         distinct = np.unique(hashed @ [word_bounds.size, 1], return_index=True)[1]
         spans, ranges = spans[distinct], word_bounds[hashed[distinct]]
@@ -106,6 +109,13 @@ def _between(bounds: np.ndarray, words_before: np.ndarray, min_words: int) -> np
     return np.column_stack([bounds[:-1], bounds[1:]])[np.diff(words_before[bounds]) >= max(min_words, 1)]
 
 
+def _texts_without(spans: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The whole span of each text that has a word but none of `spans`."""
+    texts = _between(text_bounds, words_before, 1)
+    owners = np.searchsorted(texts[:, 0], spans[:, 0], side="right") - 1
+    return np.delete(texts, owners, axis=0)
+
+
 def _spans_of(windows: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The span of each window: from its first word to the next word after it, or to the end of its text."""
     spans = np.searchsorted(words_before, windows, side="right") - 1

@@ -50,6 +50,15 @@ def test_short_sentences_go_with_their_passage_but_not_alone(spark):
     assert [texts[1][start:end] for start, end in result[1].removed] == [f"{passage} "]
 
 
+def test_copies_of_a_text_of_short_lines_go_whole(spark):
+    short = "Opening hours\nNine to five\nClosed on Sundays\n"
+    kept = [short, "Hello", "Opening hours\nNine to six", f"Hello\n{prose(1, 10)}", "?!", "?!", None]
+    copies = [short, short.upper().replace("\n", "!\n"), " hello."]
+    result = by_id(remove_repeated_units(corpus(spark, [*kept, *copies])))
+    assert [row.text for row in result] == [*kept, "", "", ""]
+    assert [row.removed for row in result[len(kept) :]] == [[(0, len(text))] for text in copies]
+
+
 def test_a_cut_neither_joins_lines_nor_leaves_an_empty_one(spark):
     passage = f"Well.\n{prose(1, 30)}\nThe end"
     texts = [passage, f"Before\n{passage}\nAfter", f"{prose(2, 10)} Well.\n{prose(1, 30)}\nAfter"]
