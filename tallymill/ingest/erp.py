@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tallymill.concurrency import for_each
 from tallymill.functions.columns import derive, mapped
-from tallymill.sources.landing import FILE_PATH, Export, Landing, LoadRefused
+from tallymill.operators.measures import conditional_sums
+from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, LoadRefused
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.records import count_fields
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import SOURCE
 
@@ -185,6 +187,32 @@ def schema_drift(landing: Landing) -> DataFrame:
     )
 
 
+def record_audit(landing: LandingFolder) -> DataFrame:
+    """How well formed each snapshot is that a load would take, which the loaded table no longer shows.
+
+    A load fills a short record with nulls and ignores what a long one has too much, and a quote
+    that never closes swallows all later records.
+    """
+    snapshots = {table: find_snapshots(landing, table) for table in landed_tables(landing)}
+    paths = [snapshot.path for found in snapshots.values() for snapshot in found if snapshot.status == LOADED]
+    if not paths:
+        raise LoadRefused("There are no ERP snapshots to audit")
+    shapes = landing.records(paths, SEPARATOR).groupBy(
+        F.col("export").alias("file_path"), count_fields(F.col("record"), SEPARATOR).alias("n_fields"),
+        "n_lines", "is_unclosed",
+    )
+    files = _snapshot_frame(landing.spark, snapshots).where(f"status = '{LOADED}'")
+    kinds = {
+        "record_count": "true",
+        "multiline_count": "n_lines > 1",
+        "short_count": "n_fields < size(header)",
+        "long_count": "n_fields > size(header)",
+        "unclosed_count": "is_unclosed",
+    }
+    per_file = files.join(shapes.count(), "file_path", "left").groupBy("table_name", SOURCE, "file_path")
+    return per_file.agg(*conditional_sums("count", kinds))
+
+
 def _is_csv(name: str) -> bool:
     return name.lower().endswith(".csv")
 

@@ -71,3 +71,8 @@ def lookup_files_load(spark: SparkSession, data_dir: str, target: str | None = N
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each source's newest export has or lacks compared with the others."""
     return erp.schema_drift(current_files(open_archive(spark, data_dir), erp.FOLDER))
+
+
+def export_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each newest ERP snapshot, and how many span lines, are short or long, or never close a quote."""
+    return erp.record_audit(restore_archive(spark, data_dir, erp.FOLDER))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import expressions, first_match, one_of
 from tallymill.sources.files import Folder
-from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, LoadRefused, text_schema
+from tallymill.sources.landing import FILE_PATH, Export, Landing, LandingFolder, LoadRefused, parse_fields
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.tables import InputTables
 
@@ -74,10 +74,7 @@ class LandingArchive(Landing):
         layouts = defaultdict(list)
         for export in exports:
             layouts[export.columns].append(export.path)
-        width = max(1, *map(len, layouts))
-        positional = text_schema([f"_{n}" for n in range(width)]).simpleString()
-        # Through a generator each record is parsed once, however many filters read its fields.
-        fields = F.inline(F.array(F.from_csv("record_text", positional, {"sep": separator})))
+        fields = parse_fields("record_text", max(map(len, layouts)), separator)
         layout = first_match((one_of("file_path", paths), n) for n, paths in enumerate(layouts.values()))
         records = (
             self._records.where(one_of("file_path", (export.path for export in exports)))

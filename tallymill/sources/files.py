@@ -31,6 +31,10 @@ class Folder:
         """The bytes stored at and below `path`."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def largest_file(self, path: str) -> int:
+        """The bytes of the file `path`, or of the largest file directly below it."""
+        return max((entry.getLen() for entry in self._system.listStatus(self._path(path)) if entry.isFile()), default=0)
+
     def children(self, path: str = "") -> dict[str, bool]:
         """The names directly below `path`, each with whether it is a folder."""
         if not self.exists(path):

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.sources.files import HIDDEN_PREFIXES, Folder
+from tallymill.sources.records import read_records
 from tallymill.sources.scratch import scratch_folder
 
 FILE_PATH = "_file_path"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A file up to this size is read by one task, as one split of a larger file is.
+WHOLE_FILE_BYTES = 128 << 20
 # Spark reads a path as a pattern, so these must be escaped in a file's name.
 _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}]")
 
@@ -63,18 +66,31 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def parse_fields(record: str, width: int, separator: str) -> Column:
+    """A record's first `width` fields, as the columns `_0`, `_1` and so on.
+
+    Through a generator each record is parsed once, however many filters read its fields.
+    """
+    positional = text_schema([f"_{n}" for n in range(max(width, 1))]).simpleString()
+    return F.inline(F.array(F.from_csv(record, positional, {"sep": separator})))
+
+
 class LandingFolder(Landing):
     """A landing zone on a file system.
 
-    Quoted fields may hold line breaks, so a CSV file cannot be split among tasks. A large export
-    may therefore land as a folder of the file's name whose parts each repeat the header. Where no
-    field holds a line break, `multiline=False` lets Spark split single files too.
+    An export is a file, or a folder of the file's name whose parts each repeat the header. Quoted
+    fields may hold line breaks, so Spark's own reader gives a whole file to one task. A file above
+    `whole_file_bytes` is therefore cut into records by `read_records`, with the same result. Where
+    no field holds a line break, `multiline=False` saves that work.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, multiline: bool = True):
+    def __init__(
+        self, spark: SparkSession, location: str, *, multiline: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._multiline = multiline
+        self._whole_file_bytes = whole_file_bytes
 
     def children(self, folder: str) -> dict[str, bool]:
         return self._folder.children(folder)
@@ -87,15 +103,20 @@ class LandingFolder(Landing):
         return self._folder.first_line(f"{path}/{parts[0]}") if parts else ""
 
     def read(self, exports: Sequence[Export], separator: str) -> DataFrame:
-        frames = [
-            self.spark.read.schema(text_schema(export.columns))
-            .options(header=True, sep=separator, multiLine=self._multiline)
-            .csv(self._readable(export.path))
-            .withColumn(FILE_PATH, F.lit(export.path))
-            for export in exports
-        ]
+        frames = [self._fields(export, separator).withColumn(FILE_PATH, F.lit(export.path)) for export in exports]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
+    def records(self, paths: Sequence[str], separator: str) -> DataFrame:
+        """The unparsed records of some exports, as `read_records` gives them."""
+        return read_records(self.spark, {path: self._readable(path) for path in paths}, separator)
+
+    def _fields(self, export: Export, separator: str) -> DataFrame:
+        if self._multiline and self._folder.largest_file(export.path) > self._whole_file_bytes:
+            fields = parse_fields("record", len(export.columns), separator)
+            return self.records([export.path], separator).select(fields).toDF(*export.columns)
+        reader = self.spark.read.schema(text_schema(export.columns))
+        return reader.options(header=True, sep=separator, multiLine=self._multiline).csv(self._readable(export.path))
+
     def _readable(self, path: str) -> str:
         """Where Spark can read an export. One that it would pass over as hidden is first copied under another name."""
         if not path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):

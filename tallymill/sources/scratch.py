@@ -34,6 +34,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: smaller, and later passes read only the columns that they need."""
+    location = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, and the values of some SQL aggregates over the rows, from the same pass."""
     observation = Observation()
