@@ -10,7 +10,7 @@ from tallymill.operators.outline import Outline
 from tallymill.operators.ranking import rank_rows
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_site, site
 
 _CUSTOMER = [SOURCE, "cust_name"]
 _BY_MONTH = Outline(["year_period"], _CUSTOMER)
@@ -18,18 +18,18 @@ _BY_MONTH = Outline(["year_period"], _CUSTOMER)
 
 def payment_discounts(cash_receipts: DataFrame, parties: DataFrame, lookups: Lookups) -> DataFrame:
     """Receipts with a discount, beside the payment terms that the customer has by default."""
-    terms = lookups.table("terms", SOURCE, "code AS default_terms", "label AS terms")
+    terms = lookups.table("terms", *lookups.site, "code AS default_terms", "label AS terms")
     payers = (
         customers(parties)
-        .join(terms, in_source("default_terms"), "left")
-        .selectExpr(SOURCE, "party_key AS cust_key", "cust_code", "cust_name", "terms")
+        .join(terms, in_site(terms, "default_terms"), "left")
+        .selectExpr(*site(parties), "party_key AS cust_key", "cust_code", "cust_name", "terms")
     )
     receipt = ["year_period", "ref_num", "ref_type", "payment_method", "payment_date", "discount_amt"]
     return (
         cash_receipts.where("discount_amt != 0")
-        .selectExpr(SOURCE, "cust_key", *receipt)
-        .join(payers, in_source("cust_key"), "left")
-        .selectExpr(SOURCE, "cust_code", "cust_name", "terms", *receipt)
+        .selectExpr(*site(payers), "cust_key", *receipt)
+        .join(payers, in_site(payers, "cust_key"), "left")
+        .selectExpr(*site(payers), "cust_code", "cust_name", "terms", *receipt)
     )
 
 

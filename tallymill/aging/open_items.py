@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import band, derive, mapped, one_of
 from tallymill.functions.numbers import negated_for
-from tallymill.ledger.accounts import ACCOUNT_KEYS, real_accounts
+from tallymill.ledger.accounts import real_accounts
 from tallymill.operators.currency import SPOT, with_latest_rate
 from tallymill.policy import USD, Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_site, in_source, site
 
 # The last day overdue of each bucket. A receivable due today is late; a payable is not.
 RECEIVABLE_BUCKETS = {"DUE_LATER": -31, "DUE_SOON": -1, "LATE_30": 30, "LATE_60": 60, "LATE_90": 90}
@@ -20,7 +20,7 @@ PAYABLE_BUCKETS = RECEIVABLE_BUCKETS | {"DUE_SOON": 0}
 OLDEST_BUCKET = "LATE_OVER_90"
 
 COLUMNS = [
-    "source_database", "doc_num", "ref_type", "party_code", "party_name", "currency", "due_date",
+    "doc_num", "ref_type", "party_code", "party_name", "currency", "due_date",
     "days_overdue", "bucket", "open_signed", "open_local", "rate", "amount_usd", "open_usd",
 ]
 # Where an item is booked and who follows it up. A source may keep several companies, named by an
@@ -33,14 +33,14 @@ def open_receivables(
 ) -> DataFrame:
     """Open customer items. They fall due with their invoice; without one they have no bucket."""
     invoices = doc_headers.where("doc_type = 'INVOICE'").selectExpr(
-        SOURCE, "doc_num AS invoice_num", "ref_type", "due_date"
+        *site(doc_headers), "doc_num AS invoice_num", "ref_type", "due_date"
     )
     items = doc_headers.where(
         f"doc_type = 'RECEIVABLE' AND year_period >= {policy.first_receivable_year * 100}"
     ).drop("due_date")
     return _aged(
         _with_party(items, parties, "CUSTOMER", lookups).join(
-            invoices, in_source("invoice_num", "ref_type"), "left"
+            invoices, in_site(invoices, "invoice_num", "ref_type"), "left"
         ),
         lookups,
         as_of,
@@ -75,13 +75,13 @@ def _with_party(items: DataFrame, parties: DataFrame, party_type: str, lookups:
     excluded = lookups.table(f"excluded_{party_type.lower()}", SOURCE, "code AS party_code")
     outside_parties = (
         parties.where(f"party_type = '{party_type}'")
-        .selectExpr(SOURCE, "party_key", "party_code", "party_name", "sales_rep")
+        .selectExpr(*site(parties), "party_key", "party_code", "party_name", "sales_rep")
         .join(excluded, in_source("party_code"), "left_anti")
     )
     return (
         items.where("open_amount != 0")
-        .join(lookups.joinable(real_accounts(lookups)), ACCOUNT_KEYS)
-        .join(outside_parties, in_source("party_key"))
+        .join(lookups.joinable(real_accounts(lookups)), ["gl_acct_ptr", *lookups.site])
+        .join(outside_parties, in_site(parties, "party_key"))
     )
 
 
@@ -109,4 +109,4 @@ def _aged(
         amount_usd="try_divide(double(amount_signed), rate)",
         open_usd="try_divide(double(open_signed), rate)",
         company="left(number, 2)",
-    ).selectExpr(*COLUMNS, *BOOKING_COLUMNS)
+    ).selectExpr(*site(items), *COLUMNS, *BOOKING_COLUMNS)

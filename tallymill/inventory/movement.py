@@ -9,14 +9,14 @@ from tallymill.functions.columns import derive, pinned
 from tallymill.functions.periods import period_at
 from tallymill.functions.text import clean_text
 from tallymill.functions.units import dry_share
-from tallymill.inventory.stock import PACKAGE, weighed_stock
+from tallymill.inventory.stock import package_keys, weighed_stock
 from tallymill.operators.joins import attach
 from tallymill.operators.measures import conditional_sums, sums
 from tallymill.operators.outline import Outline
 from tallymill.operators.selection import first_per_key
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, site
 
 # The ERP module that books each kind of movement.
 MODULES = {"production_kg": "M/G", "purchase_kg": "P/O", "sales_kg": "O/E", "transfer_kg": "I/C"}
@@ -46,13 +46,14 @@ def inventory_movement(
     )
     kinds = {name: f"module = '{module}'" for name, module in MODULES.items()}
     kinds |= {"other_kg": f"module NOT IN {tuple(MODULES.values())}", "net_kg": "true"}
-    totals = moves.groupBy(*PACKAGE, "product_key").agg(*conditional_sums("weight", kinds))
+    package = package_keys(moves)
+    totals = moves.groupBy(*package, "product_key").agg(*conditional_sums("weight", kinds))
 
-    product, labels = [SOURCE, "product_key"], ["product_class", "product_name"]
+    product, labels = [*site(products), "product_key"], ["product_class", "product_name"]
     masters = products.selectExpr(*product, *labels, "dry_pct")
     described = attach(totals, first_per_key(masters, product, [*labels, "dry_pct"]), product)
     dry_kg = F.col("production_kg") * dry_share("ifnull(dry_pct, 0)")
-    return derive(described, production_dry_kg=dry_kg).groupBy(*PACKAGE, *labels).agg(*sums(WEIGHTS))
+    return derive(described, production_dry_kg=dry_kg).groupBy(*package, *labels).agg(*sums(WEIGHTS))
 
 
 def movement_report(movement: DataFrame, policy: Policy) -> DataFrame:

@@ -14,9 +14,8 @@ from tallymill.operators.joins import allocate, attach
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import in_site, site
 
-PACKAGE = [SOURCE, "prod_pkg_code"]
 # The ERP averages cost per lot, per package at a facility (pool) and per package (pack).
 COST_BASES = ("lot", "pool", "pack")
 AGE_BANDS = {"0-30": 30, "31-90": 90, "91-180": 180}
@@ -26,6 +25,11 @@ VELOCITY_SPAN = timedelta(days=365)
 VALUES = [f"{basis}_{value}" for basis in COST_BASES for value in ("value", "value_usd")]
 
 
+def package_keys(rows: DataFrame) -> list[str]:
+    """The columns that identify a package: a product in one packaging."""
+    return [*site(rows), "prod_pkg_code"]
+
+
 def weighed_stock(records: DataFrame, lookups: Lookups, package_measure: str = "pack_measure") -> DataFrame:
     """Add `kg` and `units_per_kg`. Stock must not vanish, so an unknown unit counts as kilograms."""
     kg = to_kg(
@@ -47,28 +51,27 @@ def inventory_valuation(
     policy: Policy,
 ) -> DataFrame:
     """Every lot in an active pool, on all three cost bases, in home currency and in dollars."""
-    packs = stock_records.where("record_type = 'PACK'").selectExpr(
-        *PACKAGE, "average_cost AS pack_cost"
-    )
+    package = package_keys(stock_records)
+    packs = stock_records.where("record_type = 'PACK'").selectExpr(*package, "average_cost AS pack_cost")
     pools = stock_records.where("record_type = 'POOL' AND active").selectExpr(
-        *PACKAGE, "facility", "average_cost AS pool_cost"
+        *package, "facility", "average_cost AS pool_cost"
     )
-    described = products.selectExpr(SOURCE, "product_key", "product_name", "product_class", "dry_pct")
+    described = products.selectExpr(*site(products), "product_key", "product_name", "product_class", "dry_pct")
     supplier_names = (
         suppliers(parties)
         .where("supplier_code IS NOT NULL")
-        .groupBy(*in_source("supplier_code"))
+        .groupBy(*in_site(parties, "supplier_code"))
         .agg(F.expr("min(supplier_name) AS supplier_name"))
     )
     lots = (
         stock_records.where("record_type = 'LOT'")
         .where(F.col("facility") != policy.placeholder_facility)
         .withColumnRenamed("average_cost", "lot_cost")
-        .join(pools.join(packs, in_source("prod_pkg_code")), in_source("prod_pkg_code", "facility"))
-        .join(described, in_source("product_key"))
+        .join(pools.join(packs, in_site(packs, "prod_pkg_code")), in_site(pools, "prod_pkg_code", "facility"))
+        .join(described, in_site(described, "product_key"))
     )
     lots = with_period_rate(
-        lookups.with_source(attach(lots, supplier_names, [SOURCE, "supplier_code"])),
+        lookups.with_source(attach(lots, supplier_names, [*site(parties), "supplier_code"])),
         lookups,
         AVERAGE,
         currency="local_currency",
@@ -82,7 +85,7 @@ def inventory_valuation(
     )
     age_band = F.ifnull(band("days_old", AGE_BANDS, OLDEST_BAND), F.lit(OLDEST_BAND))
     return derive(lots, age_band=age_band).selectExpr(
-        *PACKAGE,
+        *package,
         "facility", "lot_code", "product_name", "product_class", "category", "supplier_name", "active",
         "days_old", "age_band", "kg",
         "kg * dry_share AS dry_kg",
@@ -94,7 +97,7 @@ def inventory_valuation(
 def lots_on_hand(valuation: DataFrame) -> DataFrame:
     """The active lots that hold something, which are what the reports show."""
     return valuation.where("active AND kg > 0").selectExpr(
-        *PACKAGE, "facility", "lot_code", "product_class", "category", "kg", "dry_kg", *VALUES
+        *package_keys(valuation), "facility", "lot_code", "product_class", "category", "kg", "dry_kg", *VALUES
     )
 
 
@@ -104,13 +107,14 @@ def inventory_velocity(valuation: DataFrame, sales: DataFrame, as_of: date) -> D
     Sales name a package but no lot. Spreading them over the lots by weight makes `sold_kg` add up
     correctly under any grouping. Open orders that are past their ship date count as sold.
     """
+    package = package_keys(valuation)
     sold = (
         sales.where(f"invoice_date >= DATE '{as_of - VELOCITY_SPAN}' AND invoice_date < DATE '{as_of}'")
-        .groupBy(*PACKAGE)
+        .groupBy(*package)
         .agg(F.expr("round(sum(kg), 6) AS package_sold_kg"))
     )
     lots = checkpoint(lots_on_hand(valuation))
-    shares = allocate(lots, sold, PACKAGE, amount="package_sold_kg", weight="kg", name="sold_kg")
+    shares = allocate(lots, sold, package, amount="package_sold_kg", weight="kg", name="sold_kg")
     return derive(shares, months_on_hand="IF(sold_kg > 0, kg / (sold_kg / 12), NULL)")
 
 

@@ -9,7 +9,6 @@ from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import SOURCE, in_source
 
-ACCOUNT_KEYS = [SOURCE, "gl_acct_ptr"]
 MISSING_CENTER = "CC_MISSING"
 SEGMENTS = ("seg_1", "seg_2", "seg_3", "seg_4")
 
@@ -17,7 +16,7 @@ SEGMENTS = ("seg_1", "seg_2", "seg_3", "seg_4")
 def real_accounts(lookups: Lookups) -> DataFrame:
     """Accounts that can be posted to. A number starting with % is a template for others."""
     accounts = lookups.entries(
-        "account", SOURCE, "code AS gl_acct_ptr", "category AS account_type", "trim(label) AS number",
+        "account", *lookups.site, "code AS gl_acct_ptr", "category AS account_type", "trim(label) AS number",
         "detail AS account_description",
     )
     return accounts.where("number != '' AND NOT startswith(number, '%')")
@@ -43,7 +42,8 @@ def ledger_accounts(lookups: Lookups, policy: Policy) -> DataFrame:
         .join(sections, "group_account", "left")
         .join(functions, "cost_center", "left")
         .selectExpr(
-            *ACCOUNT_KEYS,
+            *lookups.site,
+            "gl_acct_ptr",
             "account_type",
             *SEGMENTS,
             "account_num", "group_account", "cost_center", "section", "statement", "center_function",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, first_match
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import in_site, site
 
 # The remarks that the ERP's modules write, in the order tried: a phrase that marks the kind of
 # remark, in any case, and the pattern that finds the name in it.
@@ -24,7 +24,7 @@ KINDS = {
     "Payment Dt": "Vendor",
 }
 BILLING, PAYABLES = "I/N", "A/P"
-JOURNAL_KEYS = (SOURCE, "origin", "journal_number")
+JOURNAL_KEYS = ("origin", "journal_number")
 
 
 def journals(doc_headers: DataFrame) -> DataFrame:
@@ -45,7 +45,9 @@ def journals(doc_headers: DataFrame) -> DataFrame:
             for phrase, pattern in NAME_PATTERNS.items()
         ),
         counterparty_type=first_match((mentions(phrase), kind) for phrase, kind in KINDS.items()),
-    ).selectExpr(*JOURNAL_KEYS, "year_period", "counterparty", "counterparty_type", "remark AS journal_remark")
+    ).selectExpr(
+        *site(headers), *JOURNAL_KEYS, "year_period", "counterparty", "counterparty_type", "remark AS journal_remark"
+    )
 
 
 def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
@@ -55,14 +57,14 @@ def journal_parties(doc_headers: DataFrame, parties: DataFrame) -> DataFrame:
     """
     posted = doc_headers.where("doc_type IN ('INVOICE', 'VOUCHER') AND journal_number IS NOT NULL")
     documents = posted.selectExpr(
-        SOURCE,
+        *site(posted),
         "journal_number",
         "party_key",
         "IF(doc_type = 'INVOICE', 'CUSTOMER', 'SUPPLIER') AS party_type",
         f"IF(doc_type = 'INVOICE', '{BILLING}', '{PAYABLES}') AS origin",
     )
     return (
-        documents.join(parties, in_source("party_key", "party_type"))
-        .groupBy(*in_source("journal_number", "origin"))
+        documents.join(parties, in_site(parties, "party_key", "party_type"))
+        .groupBy(*in_site(documents, "journal_number", "origin"))
         .agg(F.expr("min(party_name) AS party_name"))
     )

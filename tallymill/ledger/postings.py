@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions, one_of
 from tallymill.functions.periods import period_start, year_of
-from tallymill.ledger.accounts import ACCOUNT_KEYS
 from tallymill.ledger.counterparties import JOURNAL_KEYS
 from tallymill.operators.currency import AVERAGE, SPOT, with_period_rate
 from tallymill.operators.joins import attach
 from tallymill.policy import USD, Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_site, site
 
 # Assets, liabilities and equity convert at the closing rate. Statistical accounts hold no money.
 BALANCE_TYPES = ("AS", "LI", "EQ")
@@ -19,7 +18,7 @@ STATISTICAL = "ST"
 MONEY = "decimal(38,2)"
 
 LEDGER_COLUMNS = [
-    "source_database", "origin", "journal_number", "seq_number", "gl_acct_ptr", "year_period",
+    "origin", "journal_number", "seq_number", "gl_acct_ptr", "year_period",
     "posting_period", "period_start", "period_end", "quarter", "half", "account_num", "account_type",
     "group_account", "cost_center", "section", "center_function", "signed_amount", "amount_usd",
     "counterparty", "party_name",
@@ -61,8 +60,8 @@ def valued_postings(
         fiscal_year=year_of("year_period"),
     ).withColumnRenamed("year_period", "posting_period")
     # Accounts are joined after the shuffle, which their labels would make three times as large.
-    with_headers = lines.join(headers, in_source("journal_number", "origin", "fiscal_year"), "left")
-    postings = lookups.with_source(with_headers.join(money_accounts, ACCOUNT_KEYS))
+    with_headers = lines.join(headers, in_site(headers, "journal_number", "origin", "fiscal_year"), "left")
+    postings = lookups.with_source(with_headers.join(money_accounts, in_site(accounts, "gl_acct_ptr")))
 
     currency = F.when(one_of(SOURCE, policy.dollar_sources), USD).otherwise(F.col("local_currency"))
     for rate in (SPOT, AVERAGE):
@@ -87,7 +86,7 @@ def general_ledger(
     policy: Policy,
 ) -> DataFrame:
     """`valued_postings` with calendar attributes and counterparties, for slicing and audit."""
-    named = attach(journals, journal_parties, JOURNAL_KEYS)
+    named = attach(journals, journal_parties, [*site(journals), *JOURNAL_KEYS])
     postings = derive(
         valued_postings(journal_lines, named, accounts, lookups, first_period, policy),
         period_start=period_start("posting_period"),
@@ -97,7 +96,7 @@ def general_ledger(
         period_end="last_day(period_start)",
         quarter="concat('Q', (posting_period % 100 + 2) DIV 3)",
         half="concat('H', (posting_period % 100 + 5) DIV 6)",
-    ).selectExpr(*LEDGER_COLUMNS, *AUDIT_COLUMNS)
+    ).selectExpr(*site(postings), *LEDGER_COLUMNS, *AUDIT_COLUMNS)
 
 
 def trial_balance(postings: DataFrame, year: int) -> DataFrame:

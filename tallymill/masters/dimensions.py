@@ -9,7 +9,7 @@ from tallymill.operators.selection import first_per_key
 from tallymill.policy import CATCH_ALL, CustomField, Policy
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, site
 
 # What reports show for a missing attribute, in the order that decides between rows of one code.
 CUSTOMER_DEFAULTS = {"cust_name": "UNKNOWN", "cust_group": CATCH_ALL, "sales_rep": CATCH_ALL}
@@ -49,7 +49,7 @@ def custom_value(field: CustomField) -> Column:
 def customer_master(parties: DataFrame, policy: Policy) -> DataFrame:
     """Customers with group and segment, plus the placeholder that budget rows may name."""
     real = derive(customers(parties), cust_segment=custom_value(policy.customer_segment)).selectExpr(
-        SOURCE,
+        *site(parties),
         "party_key AS cust_key",
         "cust_code",
         "cust_name",

@@ -16,7 +16,6 @@ from tallymill.ingest.raw import LandedTables
 from tallymill.operators.profile import column_profile, null_counts, row_counts, stack, totals_by_value
 from tallymill.plans.reports import GROUPS, Marts, Report, control_totals, sheet_counts, tables_read
 from tallymill.plans.storage import RawTables, StoredMarts, Target, WarehouseBuild
-from tallymill.plans.systems import ERP_LISTS, SystemsBuild
 from tallymill.plans.warehouse import MARTS
 from tallymill.policy import Policy
 from tallymill.sources.landing import Landing
@@ -24,7 +23,16 @@ from tallymill.sources.literals import literal_frame
 from tallymill.sources.reports import SHEET
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import SOURCE, SYSTEM, OverlaidTables, Tables
-from tallymill.staging.conform import ALL, ERP_TABLES_READ, FEEDS, KIND_COLUMNS, ConformedErp, conformed_cube
+from tallymill.staging.conform import (
+    ALL,
+    ERP_LISTS,
+    ERP_TABLES_READ,
+    FEEDS,
+    KIND_COLUMNS,
+    ConformedErp,
+    conformed_cube,
+    erp_inputs,
+)
 from tallymill.staging.erp import StagedErp
 from tallymill.staging.spec import TEXT
 from tallymill.staging.tables import ERP_TABLES, STAGED, staged
@@ -136,10 +144,9 @@ def start_build(
     if list_files:
         lookups = target.area("conformed").replace("lookups", lists.with_lists(inputs.read("lookups"), list_files))
         inputs = OverlaidTables({"lookups": lookups}, inputs)
-    if not conform:
-        return WarehouseBuild(inputs, raw, now, policy, target=target)
-    conformed = conform_erp(StagedErp(raw, inputs.read("erp_columns")), target)
-    return SystemsBuild(conformed, inputs, raw, now, policy, target=target)
+    if conform:
+        inputs = erp_inputs(conform_erp(StagedErp(raw, inputs.read("erp_columns")), target), inputs)
+    return WarehouseBuild(inputs, raw, now, policy, target=target)
 
 
 def build_marts(

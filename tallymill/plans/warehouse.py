@@ -25,6 +25,7 @@ from tallymill.production import output, spend, windows
 from tallymill.sales import backlog, budget, facts, lines, prices, scorecards
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import InputTables, Tables
+from tallymill.staging.erp import cash_receipts
 from tallymill.staging.tables import staged
 from tallymill.workforce import employees, payroll, register
 
@@ -94,7 +95,7 @@ class Warehouse:
 
     @step("staging")
     def stage_cash_receipts(self) -> DataFrame:
-        return staged("stage_cash_receipts", self.raw)
+        return cash_receipts(self.raw.read("arcash"), self.lookups.site)
 
     @step("staging")
     def stage_customer_prices(self) -> DataFrame:

@@ -16,12 +16,9 @@ from tallymill.policy import Policy
 from tallymill.production.windows import COMPARED, MONTHLY, WITH_VARIANCES, production_windows
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_site, site
 
-JOURNAL = [SOURCE, "journal_number"]
-PRODUCT_KEYS = [
-    SOURCE, "process", "product_code", "product_name", "product_segment", "packaging_code", "prod_pkg_code",
-]
+PRODUCT_KEYS = ["process", "product_code", "product_name", "product_segment", "packaging_code", "prod_pkg_code"]
 
 _TOTALS = ("kg", "dry_kg", "variance_usd")
 # Each unit cost as a ratio of two sums. Receipts without a cost still count in the weight.
@@ -34,10 +31,24 @@ _RATIOS = {
 VOLUME = Outline([SOURCE, "measure"], ["process"])
 
 
+def journal_keys(rows: DataFrame) -> list[str]:
+    """The columns by which a batch receipt names its journal."""
+    return [*site(rows), "journal_number"]
+
+
+def batch_receipts(stock_records: DataFrame, lookups: Lookups) -> DataFrame:
+    """The finished batches, with the `pack_measure` and `measure_um` of their packaging."""
+    packagings = lookups.table(
+        "packaging", *lookups.site, "code AS packaging_code", "factor AS pack_measure", "label AS measure_um"
+    )
+    receipts = stock_records.where("record_type = 'RECEIPT'").drop("pack_measure", "measure_um")
+    return receipts.join(packagings, in_site(packagings, "packaging_code"), "left")
+
+
 def absorption_by_journal(postings: DataFrame, lookups: Lookups) -> DataFrame:
     """Each journal's dollars on absorption accounts, and the process that those accounts name."""
     listed = lookups.table("absorption_account", "code AS account_num", "label AS process")
-    return postings.join(listed, "account_num").groupBy(*JOURNAL).agg(
+    return postings.join(listed, "account_num").groupBy(*journal_keys(postings)).agg(
         *expressions("max(process) AS process", "sum(amount_usd) AS variance_usd", "count(*) AS line_count")
     )
 
@@ -57,26 +68,22 @@ def production_volume_cost(
     receipt carries its journal's whole variance. With `share_variance`, the receipts of one journal
     split it by weight instead, so that it adds up to the ledger.
     """
-    packagings = lookups.table(
-        "packaging", SOURCE, "code AS packaging_code", "factor AS pack_measure", "label AS measure_um"
-    )
+    journal, product = journal_keys(absorption), [*site(stock_records), *PRODUCT_KEYS]
     receipts = (
-        attach(stock_records.where("record_type = 'RECEIPT'"), absorption, JOURNAL)
+        attach(batch_receipts(stock_records, lookups), absorption, journal)
         .where("process IS NOT NULL")
-        .drop("pack_measure", "measure_um")
-        .join(packagings, in_source("packaging_code"), "left")
-        .join(product_master, in_source("product_key"), "left")
+        .join(product_master, in_site(product_master, "product_key"), "left")
     )
     weighed = derive(weighed_stock(receipts, lookups), dry_share=dry_share("dry_pct")).selectExpr(
-        *PRODUCT_KEYS,
+        *product,
         "journal_number", "year_period", "variance_usd", "kg",
         "kg * dry_share AS dry_kg",
         "kg * average_cost AS at_average",
         "kg * standard_cost AS at_standard",
     )
     if share_variance:
-        whole = absorption.selectExpr(*JOURNAL, "variance_usd AS whole")
-        shared = allocate(checkpoint(weighed), whole, JOURNAL, amount="whole", weight="kg", name="share")
+        whole = absorption.selectExpr(*journal, "variance_usd AS whole")
+        shared = allocate(checkpoint(weighed), whole, journal, amount="whole", weight="kg", name="share")
         weighed = derive(shared, variance_usd="IF(variance_usd IS NULL, NULL, share)")
 
     windows = production_windows(as_of)
@@ -88,8 +95,8 @@ def production_volume_cost(
     for name, (amount, weight) in _RATIOS.items():
         measures[name] = [f"IF(abs({weight}_{w}) > {NEGLIGIBLE}, {amount}_{w} / {weight}_{w}, NULL)" for w in windows]
     rows = ", ".join(f"'{name.upper()}', {', '.join(values)}" for name, values in measures.items())
-    return weighed.groupBy(*PRODUCT_KEYS).agg(*aggregates).selectExpr(
-        *PRODUCT_KEYS, f"stack({len(measures)}, {rows}) AS (measure, {', '.join(windows)})"
+    return weighed.groupBy(*product).agg(*aggregates).selectExpr(
+        *product, f"stack({len(measures)}, {rows}) AS (measure, {', '.join(windows)})"
     )
 
 

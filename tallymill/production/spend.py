@@ -9,7 +9,6 @@ from tallymill.functions.columns import derive, mapped, one_of
 from tallymill.functions.numbers import cents
 from tallymill.functions.periods import whole_year
 from tallymill.functions.text import undashed
-from tallymill.ledger.accounts import ACCOUNT_KEYS
 from tallymill.operators.measures import period_sums, sums
 from tallymill.operators.outline import Outline
 from tallymill.policy import Policy
@@ -21,7 +20,7 @@ from tallymill.production.windows import (
     production_windows,
 )
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, in_site, site
 
 # The section of the cost statement that each cost category belongs to.
 SECTIONS = {
@@ -37,19 +36,19 @@ def production_lines(journal_lines: DataFrame, accounts: DataFrame, lookups: Loo
     """The journal lines on accounts that production tables read, so that no others are shuffled."""
     listed = lookups.entries("process_account", "code").union(lookups.entries("absorption_account", "code"))
     read = accounts.join(lookups.joinable(listed), undashed("account_num") == undashed("code"), "left_semi")
-    return journal_lines.join(lookups.joinable(read), ACCOUNT_KEYS, "left_semi")
+    return journal_lines.join(lookups.joinable(read), in_site(read, "gl_acct_ptr"), "left_semi")
 
 
 def production_opex(postings: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     """Dollars spent per process and account in each window; null where nothing was posted.
 
-    `postings` must reach back to January of last year. The result has at most one row per source
+    `postings` must reach back to January of last year. The result has at most one row per site
     and listed account, however long the ledger, which also bounds the window for `process_ytd`.
     """
     columns = ("code", "label AS process", "category", "detail AS cost_type")
     listed = derive(lookups.table("process_account", *columns), _digits=undashed("code"))
     two_years = f"posting_period BETWEEN {first_period(as_of)} AND {whole_year(as_of.year)[1]}"
-    process = [SOURCE, "category", "process"]
+    process = [*site(postings), "category", "process"]
     accounts = (
         derive(postings.where(two_years), _digits=undashed("account_num"))
         .join(listed, "_digits")

@@ -14,7 +14,7 @@ from tallymill.operators.measures import period_sums
 from tallymill.policy import Policy
 from tallymill.sales.lines import DESCRIPTION, VALUATION
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_source, site
 
 HISTORY_YEARS = 5
 
@@ -27,7 +27,7 @@ def sales_and_orders(
     An open line counts as if invoiced on its ship date. `period_date` is the invoice date moved
     into the posting month, so that reports by date and by period agree.
     """
-    shared = [*DESCRIPTION, *VALUATION]
+    shared = [*site(invoiced), *DESCRIPTION, *VALUATION]
     sales = invoiced.selectExpr("'SALES' AS kind", *shared, "invoice_date", "shipped_kg")
     orders = open_orders.selectExpr(
         "'ORDER' AS kind", *shared, "ship_date AS invoice_date", "kg AS shipped_kg"

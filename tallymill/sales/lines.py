@@ -15,7 +15,7 @@ from tallymill.operators.currency import AVERAGE, with_latest_rate, with_period_
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
-from tallymill.sources.tables import SOURCE, in_source
+from tallymill.sources.tables import SOURCE, in_site, in_source, site
 
 OPEN_STATUSES = ("OPEN", "PARTIALLY SHIPPED")
 UNSEGMENTED_INVOICE = "OTHER"
@@ -24,7 +24,7 @@ AUDIT_SPAN = timedelta(days=7)
 
 # What describes a line, and what it is worth, whether it is invoiced or still open.
 DESCRIPTION = [
-    "source_database", "division", "doc_num", "seq_num", "order_num", "order_date", "year_period",
+    "division", "doc_num", "seq_num", "order_num", "order_date", "year_period",
     "cust_code", "cust_name", "cust_group", "sales_rep", "country_name", "product_code", "product_name",
     "prod_pkg_code", "segment", "product_segment", "unified_code", "category",
 ]
@@ -42,14 +42,14 @@ def weighed_lines(trade_lines: DataFrame, lookups: Lookups) -> DataFrame:
     """
     packagings = lookups.entries(
         "packaging",
-        SOURCE,
+        *lookups.site,
         "code AS packaging_code",
         "double(factor) AS package_measure",
         "label AS package_um",
     )
     packagings = lookups.joinable(lookups.with_factors(packagings, package_factor="package_um"))
     lines = lookups.with_factors(
-        trade_lines.join(packagings, in_source("packaging_code")),
+        trade_lines.join(packagings, in_site(packagings, "packaging_code")),
         price_factor="price_um",
         quantity_factor="IF(doc_type = 'INVOICE', qty_um, price_um)",
     )
@@ -68,7 +68,7 @@ class SalesScope:
     """The weighed lines, customers and products that sales reporting covers.
 
     Headers are passed to each method, so that the same scope serves a table of headers and each
-    batch of a stream of them. Every match is an inner join within the source: a line without its
+    batch of a stream of them. Every match is an inner join within the site: a line without its
     header, customer, product or country drops, and repeated keys repeat it.
     """
 
@@ -78,7 +78,7 @@ class SalesScope:
         self._lines = weighed_lines(trade_lines, lookups)
         self._lookups = lookups
         self._customers = lookups.listed(customers(parties), "sales_division", "upper(cust_division)").selectExpr(
-            SOURCE,
+            *site(parties),
             "party_key",
             "cust_code",
             "cust_name",
@@ -89,13 +89,13 @@ class SalesScope:
         )
         products = derive(product_master, product_class="upper(product_class)")
         self._products = lookups.listed(products, "sales_class", "product_class")
-        self._countries = lookups.table("country", SOURCE, "code", "label AS country_name")
+        self._countries = lookups.table("country", *lookups.site, "code", "label AS country_name")
         self._rules = _segment_rules(products, lookups)
 
     def order_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the ORDER `headers`, in the customer's country."""
         orders = headers.where("doc_type = 'ORDER'").selectExpr(
-            SOURCE, "doc_num", "party_key", "ship_date", "currency", "remark",
+            *site(headers), "doc_num", "party_key", "ship_date", "currency", "remark",
             "created_by", "created_date", "created_date_time",
             "doc_num AS order_num",
             "doc_date AS order_date",
@@ -105,27 +105,27 @@ class SalesScope:
     def invoice_lines(self, headers: DataFrame) -> DataFrame:
         """The lines of the INVOICE `headers` whose order is known, in the country shipped to."""
         orders = headers.where("doc_type = 'ORDER'").selectExpr(
-            SOURCE, "doc_num AS order_num", "doc_date AS order_date"
+            *site(headers), "doc_num AS order_num", "doc_date AS order_date"
         )
         invoices = headers.where("doc_type = 'INVOICE'").selectExpr(
-            SOURCE, "doc_num", "party_key", "order_num", "ref_type", "year_period",
+            *site(headers), "doc_num", "party_key", "order_num", "ref_type", "year_period",
             "currency", "currency_rate", "cogs_rate", "shipto_country",
             "doc_date AS invoice_date",
             "cancelled AS invoice_cancelled",
         )
-        lines = self._match("INVOICE", invoices.join(orders, in_source("order_num")), "shipto_country")
+        lines = self._match("INVOICE", invoices.join(orders, in_site(orders, "order_num")), "shipto_country")
         return derive(lines, segment=f"ifnull(segment, '{UNSEGMENTED_INVOICE}')")
 
     def _match(self, doc_type: str, documents: DataFrame, country: str) -> DataFrame:
         """Headers meet their customer before they meet their lines, which are far more rows."""
-        described = documents.join(self._customers, in_source("party_key")).join(
-            self._countries.withColumnRenamed("code", country), in_source(country)
+        described = documents.join(self._customers, in_site(self._customers, "party_key")).join(
+            self._countries.withColumnRenamed("code", country), in_site(self._countries, country)
         )
         general_rules = self._rules.where("industry IS NULL").selectExpr(*_CLASS, "rule AS general_rule")
         lines = (
             self._lines.where(f"doc_type = '{doc_type}'")
-            .join(described, in_source("doc_num"))
-            .join(self._products, in_source("product_key"))
+            .join(described, in_site(described, "doc_num"))
+            .join(self._products, in_site(self._products, "product_key"))
             .join(general_rules, _CLASS, "left")
             .join(self._rules, [*_CLASS, "industry"], "left")
         )
@@ -175,7 +175,7 @@ def invoiced_lines(invoice_lines: DataFrame, lookups: Lookups, policy: Policy) -
         ),
     )
     own = ["invoice_date", "ref_type", "shipped_kg", "dry_kg", "usd_rate", "local_profit_per_kg"]
-    return lines.selectExpr(*DESCRIPTION, *VALUATION, *own)
+    return lines.selectExpr(*site(lines), *DESCRIPTION, *VALUATION, *own)
 
 
 def live_order_lines(
@@ -187,11 +187,11 @@ def live_order_lines(
     warehouse carries, and fall in the fiscal month in which they are to ship.
     """
     pools = stock_records.where("record_type = 'POOL'").selectExpr(
-        SOURCE, "prod_pkg_code", "facility", "standard_cost", "average_cost"
+        *site(stock_records), "prod_pkg_code", "facility", "standard_cost", "average_cost"
     )
     lines = order_lines.where(
         f"NOT cancelled AND NOT closed AND order_date >= DATE '{policy.first_trade_year}-01-01'"
-    ).join(pools, in_source("prod_pkg_code", "facility"))
+    ).join(pools, in_site(pools, "prod_pkg_code", "facility"))
     for name, currency in (("order_rate", "upper(currency)"), ("home_rate", "local_currency")):
         lines = with_latest_rate(lines, lookups, AVERAGE, currency=currency, name=name)
     fiscal_month = F.when(~one_of(SOURCE, policy.calendar_month_sources), F.expr("fiscal_month"))
@@ -210,7 +210,7 @@ def live_order_lines(
         usd_cost_per_kg="try_divide(cost_per_kg, home_rate)",
     )
     own = ["ship_date", "order_status", "created_by", "created_date", "created_date_time", "remark"]
-    return _extend(lines).selectExpr(*DESCRIPTION, *VALUATION, *own)
+    return _extend(lines).selectExpr(*site(lines), *DESCRIPTION, *VALUATION, *own)
 
 
 def open_order_lines(live_lines: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def is_new(now: datetime) -> Column:
 def order_audit(live_lines: DataFrame, as_of: date) -> DataFrame:
     """Who entered which live order lines in the last seven days."""
     return live_lines.where(f"created_date >= DATE '{as_of - AUDIT_SPAN}'").selectExpr(
-        SOURCE, "created_by", "created_date", "cust_name", "order_num", "seq_num", "revenue", "kg"
+        *site(live_lines), "created_by", "created_date", "cust_name", "order_num", "seq_num", "revenue", "kg"
     )
 
 

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column, derive
 from tallymill.sources.files import Folder
-from tallymill.sources.tables import SOURCE
+from tallymill.sources.tables import SOURCE, site
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 class Lookups:
-    """The lists of a `lookups` table, which has one row per list and key. All are joined, however long."""
+    """The lists of a `lookups` table, which has one row per list and key. All are joined, however long.
+
+    The lists that the ERP keeps itself (countries, packagings, terms and accounts) are keyed by `site`.
+    """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries
+        self.site = site(entries)
 
     def entries(self, list_name: str, *columns: str) -> DataFrame:
         """The given SQL expressions over one list."""

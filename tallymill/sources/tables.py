@@ -1,7 +1,8 @@
 """The conformed input tables that marts are built from.
 
 Keys, numbers and codes recur across ERP databases, so they match only within one
-`source_database`. Keys may repeat and references may dangle; no job assumes otherwise.
+`source_database`, and within one `system_id` in tables that have that column. Keys may repeat and
+references may dangle; no job assumes otherwise.
 """
 
 from collections.abc import Mapping
@@ -102,6 +103,16 @@ def in_source(*keys: str) -> list[str]:
     return [*keys, SOURCE]
 
 
+def site(rows: DataFrame) -> list[str]:
+    """The columns that say where a row's keys hold: its source and, if the table has one, its system."""
+    return [SOURCE, SYSTEM] if SYSTEM in rows.columns else [SOURCE]
+
+
+def in_site(rows: DataFrame, *keys: str) -> list[str]:
+    """Join keys that match within the `site` of `rows`, ordered as `in_source` orders them."""
+    return [*keys, *reversed(site(rows))]
+
+
 class Tables(Protocol):
     """Anything that gives tables by name."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, NumericType, StructType
 
-from tallymill.functions.columns import derive
+from tallymill.functions.columns import derive, one_of
 from tallymill.functions.parsing import parse_decimal, parse_exact_whole
 from tallymill.functions.periods import cube_period_key
 from tallymill.ingest import cube as cube_files
@@ -23,7 +23,8 @@ from tallymill.operators.profile import stack
 from tallymill.operators.selection import first_per_key
 from tallymill.policy import USD
 from tallymill.sources.landing import LoadRefused
-from tallymill.sources.tables import SCHEMAS, SOURCE, SYSTEM, Tables
+from tallymill.sources.lookups import Lookups
+from tallymill.sources.tables import SCHEMAS, SOURCE, SYSTEM, OverlaidTables, Tables, in_source
 from tallymill.staging import cube
 from tallymill.staging.erp import Declared, StagedErp, typed
 
@@ -117,6 +118,7 @@ FEEDS = {
         ),
     },
 }
+ERP_LISTS = "erp_lists"
 LIST_FEEDS = {
     "country": _feed("COUNTRY", code="Country-code", label="Country-name"),
     "packaging": _feed("PACKAGING", code="Packaging-code", factor="Measure", label="Unit-of-Meas"),
@@ -221,6 +223,19 @@ class ConformedErp:
         return raw.select(SOURCE, *(typed(raw, column) for column in columns))
 
 
+def erp_inputs(conformed: Mapping[str, DataFrame], curated: Tables) -> Tables:
+    """The input tables of a build, from the stored `FEEDS` and `ERP_LISTS` and the hand-kept tables.
+
+    Marts match on `system_id` wherever their inputs have it, so one plan serves any number of
+    systems. The hand-kept list `product_map` gives a product's unified code and category.
+    """
+    shared = curated.read("lookups").where(~one_of("list_name", LIST_FEEDS))
+    mapping = Lookups(shared).table("product_map", SOURCE, "code AS product_code", "label AS unified_code", "category")
+    products = conformed["products"].drop("unified_code", "category").join(mapping, in_source("product_code"), "left")
+    lookups = shared.unionByName(conformed[ERP_LISTS], allowMissingColumns=True)
+    return OverlaidTables({**conformed, "products": products, "lookups": lookups}, curated)
+
+
 def conformed_cube(raw: Tables, lookups: DataFrame) -> dict[str, DataFrame]:
     """The input tables that derive from the raw cube tables; its rates replace the forecast rates of `lookups`."""
 

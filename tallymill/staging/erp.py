@@ -5,7 +5,7 @@ The four tables that reports read directly also have a fixed schema here.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -134,9 +134,9 @@ _FIXED_COLUMNS: Mapping[str, Mapping[str, Parser]] = {
 }
 
 
-def cash_receipts(raw: DataFrame) -> DataFrame:
-    """Payments received from customers."""
-    return _listed_columns("ARCASH", raw)
+def cash_receipts(raw: DataFrame, site: Sequence[str] = (SOURCE,)) -> DataFrame:
+    """Payments received from customers, with the `site` columns within which their customer keys hold."""
+    return _listed_columns("ARCASH", raw, site)
 
 
 def customer_prices(raw: DataFrame) -> DataFrame:
@@ -165,6 +165,6 @@ def period_balances(raw: DataFrame, first_year: int = FIRST_BALANCE_YEAR) -> Dat
     return kept.selectExpr(SOURCE, "system_id", "gl_acct_ptr", "gl_year AS fiscal_year", *balances)
 
 
-def _listed_columns(table: str, raw: DataFrame) -> DataFrame:
-    """Only the source and the table's own listed columns: a schema that no export can change."""
-    return TableSpec({SOURCE: UNTOUCHED, **_FIXED_COLUMNS[table]}).apply(raw, listed_only=True)
+def _listed_columns(table: str, raw: DataFrame, site: Sequence[str] = (SOURCE,)) -> DataFrame:
+    """Only the site and the table's own listed columns: a schema that no export can change."""
+    return TableSpec({**dict.fromkeys(site, TEXT), **_FIXED_COLUMNS[table]}).apply(raw, listed_only=True)

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tallymill.functions.columns import derive
+from tallymill.functions.columns import derive, one_of
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.layout import cluster
 from tallymill.plans.warehouse import REPORTING_TIME, TABLES, Warehouse
 from tallymill.sources.archive import open_archive
 from tallymill.sources.tables import InputTables, OverlaidTables
+from tallymill.staging.conform import ERP_LISTS, FEEDS, LIST_FEEDS, erp_inputs
 from tests.comparison import plan_of
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -70,6 +71,20 @@ def test_production_drops_other_accounts_before_any_shuffle(warehouse, name, lis
         assert list_name in side or "journal_lines" not in tables_scanned(side)
 
 
+def test_one_plan_serves_two_systems_or_two_hundred(spark, data_root):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    tables = {name: inputs.read(name) for name in FEEDS}
+    tables[ERP_LISTS] = inputs.read("lookups").where(one_of("list_name", LIST_FEEDS))
+    alone, scans = Warehouse(inputs, inputs, REPORTING_TIME).invoiced_lines.count(), set()
+    for n_systems in (2, 200):
+        systems = f"explode(CAST(sequence(1, {n_systems}) AS array<string>))"
+        copies = {name: derive(rows, system_id=systems) for name, rows in tables.items()}
+        lines = Warehouse(erp_inputs(copies, inputs), inputs, REPORTING_TIME).invoiced_lines
+        assert [count for _, count in lines.groupBy("system_id").count().collect()] == [alone] * n_systems
+        scans.add(plan_of(lines).count("Scan"))
+    assert len(scans) == 1
+
+
 def test_order_audit_reads_only_the_weeks_headers(warehouse):
     scan = scan_of(plan_of(warehouse.order_audit), "doc_headers")
     assert "GreaterThanOrEqual(created_date,2026-08-07)" in scan
