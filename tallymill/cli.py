@@ -13,19 +13,21 @@ from tallymill.catalog import named_queries
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.operators.profile import row_counts
 from tallymill.plans import jobs
+from tallymill.plans.publishing import Schemas, publish_sales
 from tallymill.plans.reports import GROUPS
 from tallymill.plans.storage import RawTables, Target
 from tallymill.plans.warehouse import Warehouse
 from tallymill.policy import Policy
 from tallymill.session import session_builder
 from tallymill.sources.landing import LandingFolder
-from tallymill.sources.tables import InputTables
+from tallymill.sources.tables import CatalogTables, InputTables, Tables
 from tallymill.staging.erp import StagedErp
 from tallymill.streaming import feeds
 from tallymill.streaming.inbox import read_inbox
 
 SOURCE_TIME_ZONE = "America/New_York"
 PREVIEW_ROWS = 200
+CATALOG_PREFIX = "catalog:"
 
 _ARGUMENTS = {
     "group": {"choices": list(GROUPS), "help": "the report group"},
@@ -35,8 +37,17 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "default": 1000, "help": "how many files a batch takes in at most"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute' (default: stop when current)"},
     "--landing": {"required": True, "help": "the folder that holds erp/, cube/, hr/ and lists/"},
-    "--data": {"required": True, "help": "the folder that holds the input tables"},
+    "--data": {"required": True, "help": f"the folder that holds the input tables, or {CATALOG_PREFIX}SCHEMA"},
     "--target": {"required": True, "help": "the folder of the warehouse"},
+    "--publish": {
+        "nargs": "+",
+        "default": [],
+        "type": lambda text: text.split("=", 1),
+        "metavar": "AREA=SCHEMA",
+        "help": "also name an area's tables in a schema of Spark's catalog, such as sales=gold_sales",
+    },
+    "--schemas": {"nargs": 3, "default": [], "metavar": ("INPUTS", "LOOKUPS", "MARTS"), "help": "the schemas' names"},
+    "--buckets": {"type": int, "help": "the buckets of each input table (default: the shuffle partitions)"},
     "--now": {
         "type": datetime.fromisoformat,
         "help": f"the reporting time, such as 2026-08-14T15:00 (default: now in {SOURCE_TIME_ZONE})",
@@ -44,7 +55,7 @@ _ARGUMENTS = {
     "--policy": {"help": "a TOML file that sets fields of the policy, such as budget_rates"},
     "--single-line": {
         "action": "store_true",
-        "help": "no field holds a line break, so one large file can be read by many tasks",
+        "help": "no field holds a line break, which saves looking for the ends of records",
     },
     "--tables": {"nargs": "+", "help": "ERP tables (default: all that have landed)"},
     "--min-sources": {"type": int, "default": 1, "help": "refuse a table with fewer sources"},
@@ -55,8 +66,8 @@ _ARGUMENTS = {
     },
     "--output": {"help": "a new folder to write the result to as Parquet, instead of printing it"},
 }
-_LOAD = "--landing --single-line --target"
-_BUILD = "--data --target --now --policy"
+_LOAD = "--landing --single-line --target --publish"
+_BUILD = "--data --target --publish --now --policy"
 _COMMANDS = {
     "load-erp": ("Load ERP snapshots into raw tables", f"{_LOAD} --tables --min-sources --policy"),
     "load-cube": ("Load the cube's facts, trees and rates", _LOAD),
@@ -69,6 +80,7 @@ _COMMANDS = {
     "build-payroll": ("Build the payroll facts and the accrued pay", _BUILD),
     "refresh": ("Load, build and report", f"group --landing --single-line {_BUILD} --format --conform"),
     "refresh-marts": ("Load ERP exports and lists, and build the ERP's marts", f"--landing --single-line {_BUILD}"),
+    "publish-sales": ("Publish the bucketed sales tables by name and audit them", f"{_BUILD} --schemas --buckets"),
     "report": ("Write a group's reports from the stored marts", "group --target --now --policy --format"),
     "follow": ("Keep a live table current", f"live_table --inbox {_BUILD} --every --files-per-batch"),
     "query": ("Run a named query", "name --data --now --output"),
@@ -91,7 +103,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         query = named_queries()[args.name]
         dated = "now" in inspect.signature(query).parameters
         return query(spark, args.data, now=_now(args)) if dated else query(spark, args.data)
-    target = Target(spark, args.target)
+    target = Target(spark, args.target, dict(getattr(args, "publish", ())))
     name = "-".join(vars(args)[part] for part in ("command", "group", "live_table") if part in args)
     return target.area("audits").replace(name, _run_job(spark, args, target))
 
@@ -100,12 +112,18 @@ def _now(args: argparse.Namespace) -> datetime:
     return getattr(args, "now", None) or datetime.now(ZoneInfo(SOURCE_TIME_ZONE)).replace(tzinfo=None)
 
 
+def _inputs(spark: SparkSession, data: str) -> Tables:
+    if data.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, data.removeprefix(CATALOG_PREFIX))
+    return InputTables(spark, data)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> DataFrame:
     now = _now(args)
     policy = Policy.from_file(args.policy) if getattr(args, "policy", None) else Policy()
     raw = RawTables(target)
     landing = LandingFolder(spark, args.landing, multiline=not args.single_line) if "landing" in args else None
-    inputs = InputTables(spark, args.data) if "data" in args else None
+    inputs = _inputs(spark, args.data) if "data" in args else None
     match args.command:
         case "load-erp":
             tables = args.tables or erp.landed_tables(landing)
@@ -137,6 +155,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
             return jobs.refresh(
                 args.group, inputs, landing, target, now, policy, args.format, conform=args.conform
             )
+        case "publish-sales":
+            return publish_sales(inputs, target, Schemas(*args.schemas), now, policy, args.buckets)
         case "report":
             return jobs.rerun_reports(GROUPS[args.group], target, now, policy, args.format)
         case "follow":

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.ingest.raw import ArchivedTables, LandedTables, current_files, restore_archive, restore_current
 from tallymill.plans import jobs
+from tallymill.plans.publishing import Schemas, publish_sales
 from tallymill.plans.reports import GROUPS, tables_read
 from tallymill.plans.storage import Target, WarehouseBuild
 from tallymill.plans.warehouse import REPORTING_TIME
@@ -56,6 +57,13 @@ def mart_descriptions(
     return jobs.describe_marts(WarehouseBuild.open(spark, data_dir, now, target=Target(spark, target)))
 
 
+def sales_catalog_audit(
+    spark: SparkSession, data_dir: str, target: str | None = None, schemas: Schemas = Schemas()
+) -> DataFrame:
+    """Publish the sales inputs and the invoiced mart by name, and say what became of each invoice's lines."""
+    return publish_sales(InputTables(spark, data_dir), Target(spark, target), schemas, REPORTING_TIME, Policy())
+
+
 def warehouse_build(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, target: str | None = None
 ) -> DataFrame:

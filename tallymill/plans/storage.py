@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tallymill.ingest import hr
 from tallymill.operators.layout import cluster
 from tallymill.plans.warehouse import TABLES, Table, Warehouse
 from tallymill.policy import Policy
+from tallymill.sources.catalog import CatalogStore
 from tallymill.sources.reports import ReportFolder
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.store import TableStore
@@ -27,15 +28,22 @@ log = logging.getLogger(__name__)
 class Target:
     """The folder that jobs write to: a store per subject area, and the reports."""
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        """Without a `location`, a new scratch folder is used."""
+    def __init__(self, spark: SparkSession, location: str | None = None, schemas: Mapping[str, str] | None = None):
+        """Without a `location`, a new scratch folder is used. `schemas` publishes areas in the catalog."""
         self.spark = spark
         self.location = location or scratch_folder(spark, "warehouse")
+        self._schemas = schemas or {}
 
     def area(self, name: str) -> TableStore:
         parent = f"{self.location}/restricted" if name in RESTRICTED_AREAS else self.location
+        if name in self._schemas:
+            return CatalogStore(self.spark, f"{parent}/{name}", self._schemas[name])
         return TableStore(self.spark, f"{parent}/{name}")
 
+    def schema(self, name: str) -> CatalogStore:
+        """A schema of the catalog with a folder of its own."""
+        return CatalogStore(self.spark, f"{self.location}/schemas/{name}", name)
+
     def cube_facts(self) -> CubeFactTable:
         """The facts that periods are merged into, placed so that `inputs` can serve as input folder."""
         return CubeFactTable(self.spark, f"{self.location}/inputs/cube_facts.parquet")

@@ -24,6 +24,10 @@ class Folder:
         """The full location of `path`, for Spark's readers and writers."""
         return f"{self.location}/{path}" if path else self.location
 
+    def uri(self, path: str = "") -> str:
+        """The absolute location with its file system. A catalog would look for a relative one in its own folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str = "") -> bool:
         return self._system.exists(self._path(path))
 

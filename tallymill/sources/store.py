@@ -1,6 +1,8 @@
 """Parquet tables that a job replaces as a whole or partition by partition."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,13 +11,16 @@ from tallymill.sources.files import Folder
 _STATE, _CURRENT = "table_state", "current"
 
 
-def overwrite_partitions(rows: DataFrame, location: str, column: str) -> None:
-    """Replace the partitions that `rows` has values for, and leave all others untouched.
+def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that replaces the partitions that `rows` has values for, and leaves all others untouched.
 
     Spark writes to a staging folder and swaps partitions in only when every task has succeeded.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(location)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+
+
+def overwrite_partitions(rows: DataFrame, location: str, column: str) -> None:
+    partition_writer(rows, column).parquet(location)
 
 
 class TableStore:
@@ -41,15 +46,17 @@ class TableStore:
         A plain overwrite would clear the table before computing its new rows. Writing them as
         the table's only partition instead keeps the old rows if the job fails.
         """
-        path = self._rows_path(name)
-        files_before = self._folder.data_files(path)
-        tagged = rows.withColumn(_STATE, F.lit(_CURRENT))
-        overwrite_partitions(tagged, self._folder.locate(name), _STATE)
-        if self._folder.data_files(path) == files_before:
+        if not self._swap_in(name, rows, overwrite_partitions):
             # Without rows there is no partition to swap in, so the empty table is written itself.
-            rows.limit(0).write.mode("overwrite").parquet(self._folder.locate(path))
+            rows.limit(0).write.mode("overwrite").parquet(self._folder.locate(self._rows_path(name)))
         return self.read(name, rows.schema)
 
+    def _swap_in(self, name: str, rows: DataFrame, overwrite: Callable[[DataFrame, str, str], None]) -> bool:
+        """Write `rows` as the table's partition, and tell whether there were any."""
+        files_before = self._folder.data_files(self._rows_path(name))
+        overwrite(rows.withColumn(_STATE, F.lit(_CURRENT)), self._folder.uri(name), _STATE)
+        return self._folder.data_files(self._rows_path(name)) != files_before
+
     @staticmethod
     def _rows_path(name: str) -> str:
         return f"{name}/{_STATE}={_CURRENT}"
