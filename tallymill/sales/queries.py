@@ -11,12 +11,13 @@ from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.policy import Policy
-from tallymill.sales import budget, facts, lines, order_book, reach, volume
+from tallymill.sales import budget, facts, invoice_rates, lines, order_book, reach, volume
 from tallymill.sales.backlog import Order, Top
 from tallymill.sources.archive import open_archive
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import InputTables
 from tallymill.staging.erp import StagedErp
+from tallymill.staging.tables import staged_from_archive
 
 LAST_DECEMBER = date(REPORTING_TIME.year - 1, 12, 15)
 REGION = Policy().region_sources
@@ -231,3 +232,9 @@ def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_current(archive, folder_pattern(order_book.TABLE), with_previous=True)
     staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
     return order_book.line_changes(*order_book.last_two_snapshots(landing, staged.declared(order_book.TABLE)))
+
+
+def invoice_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported invoice with the ERP's exchange rate that was in force on its date."""
+    tables = (invoice_rates.INVOICE_TABLE, invoice_rates.RATE_TABLE)
+    return invoice_rates.invoice_rates(*staged_from_archive(spark, data_dir, *tables))

@@ -1,7 +1,8 @@
 """What the named queries return, stated in DuckDB SQL and independently of their Spark code.
 
 Each `<package>/sql/<name>.sql` is one SELECT over the input tables and over the other files that
-its `-- Uses:` line names. The tests compare every query with its definition.
+its `-- Uses:` line names. A line `-- Reads: a as b` gives those the input table a where they read
+b. The tests compare every query with its definition.
 """
 
 import re
@@ -9,6 +10,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- Uses: (.*)$", re.MULTILINE)
+_READS = re.compile(r"^-- Reads: (\w+) as (\w+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
@@ -22,6 +24,7 @@ def definition(name: str) -> str:
     def include(part: str) -> None:
         if part not in parts:
             text = _FILES[part].read_text(encoding="utf-8")
+            parts.update({alias: f"FROM main.{table}\n" for table, alias in _READS.findall(text)})
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     include(used)

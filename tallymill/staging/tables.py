@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube as cube_files
 from tallymill.ingest import hr as hr_file
-from tallymill.sources.tables import Tables
+from tallymill.ingest.erp import folder_pattern
+from tallymill.ingest.raw import LandedTables, restore_current
+from tallymill.sources.archive import open_archive
+from tallymill.sources.tables import InputTables, Tables
 from tallymill.staging import cube, erp, hr
 
 STAGED: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
@@ -23,3 +26,10 @@ ERP_TABLES = ("ARCASH", "CUST_PROD_PRICE", "GL_DATA", "AUDIT_ORDER")
 def staged(name: str, raw: Tables) -> DataFrame:
     raw_table, stage = STAGED[name]
     return stage(raw.read(raw_table))
+
+
+def staged_from_archive(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Restore some ERP tables of the archive `erp_records` to files, and type those as they are declared."""
+    landing = restore_current(open_archive(spark, data_dir, "erp_records"), *map(folder_pattern, tables))
+    declared = erp.StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
+    return [declared.stage(table) for table in tables]

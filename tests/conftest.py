@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.operators import scan
 from tallymill.session import session_builder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -44,3 +45,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a group of a few dozen rows a hot one, which is cut into slices."""
+    monkeypatch.setattr(scan, "SLICE_ROWS", 40)
