@@ -54,7 +54,7 @@ def mart(area: str, cluster_by: str = "") -> Callable[[Callable], Table]:
 
 
 def step(area: str) -> Callable[[Callable], Table]:
-    """Declare a table that a build stores only because other tables or reports read it."""
+    """Declare a table that a build stores only where it is asked for, or other tables or reports read it."""
     return lambda compute: Table(area, compute, is_mart=False)
 
 
@@ -129,8 +129,8 @@ class Warehouse:
 
     def live_order_lines(self, headers: DataFrame) -> DataFrame:
         """The valued, uncancelled and unclosed lines of the orders among `headers`."""
-        order_lines = self.sales_scope.order_lines(headers)
-        return lines.live_order_lines(order_lines, self.input("stock_records"), self.lookups, self.policy)
+        order_lines, months = self.sales_scope.order_lines(headers), lines.fiscal_months(headers, self.lookups)
+        return lines.live_order_lines(order_lines, months, self.input("stock_records"), self.lookups, self.policy)
 
     def new_order_lines(self, headers: DataFrame) -> DataFrame:
         """The open lines of those orders among `headers` that were created in the last 24 hours."""
@@ -194,6 +194,10 @@ class Warehouse:
             self.policy,
         )
 
+    @step("sales")
+    def contract_price_check(self) -> DataFrame:
+        return prices.contract_price_check(*self.tables("invoiced_lines", "stage_customer_prices"), self.lookups)
+
     # Finance: the cube
 
     @step("finance")

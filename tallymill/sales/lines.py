@@ -12,6 +12,7 @@ from tallymill.functions.periods import month_of
 from tallymill.functions.units import is_each, per_kg, to_kg
 from tallymill.masters.dimensions import customers
 from tallymill.operators.currency import AVERAGE, with_latest_rate, with_period_rate
+from tallymill.operators.intervals import interval_summary
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
@@ -178,13 +179,20 @@ def invoiced_lines(invoice_lines: DataFrame, lookups: Lookups, policy: Policy) -
     return lines.selectExpr(*site(lines), *DESCRIPTION, *VALUATION, *own)
 
 
+def fiscal_months(headers: DataFrame, lookups: Lookups) -> DataFrame:
+    """For each `ship_date` of the ORDER `headers`, the earliest `fiscal_month` that holds it, if any does."""
+    calendar = lookups.table("calendar", "year_period", "begin_date", "end_date").dropna()
+    orders, earliest = headers.where("doc_type = 'ORDER'"), "min(year_period) AS fiscal_month"
+    return interval_summary(orders, calendar, [], earliest, at="ship_date", first="begin_date", last="end_date")
+
+
 def live_order_lines(
-    order_lines: DataFrame, stock_records: DataFrame, lookups: Lookups, policy: Policy
+    order_lines: DataFrame, months: DataFrame, stock_records: DataFrame, lookups: Lookups, policy: Policy
 ) -> DataFrame:
     """Order lines that are neither cancelled nor closed, whatever their status.
 
     Nothing is booked yet, so they are valued at the latest rates and at the cost that the shipping
-    warehouse carries, and fall in the fiscal month in which they are to ship.
+    warehouse carries, and fall in that of the `fiscal_months` in which they are to ship.
     """
     pools = stock_records.where("record_type = 'POOL'").selectExpr(
         *site(stock_records), "prod_pkg_code", "facility", "standard_cost", "average_cost"
@@ -196,7 +204,7 @@ def live_order_lines(
         lines = with_latest_rate(lines, lookups, AVERAGE, currency=currency, name=name)
     fiscal_month = F.when(~one_of(SOURCE, policy.calendar_month_sources), F.expr("fiscal_month"))
     lines = derive(
-        _with_fiscal_month(lines, lookups),
+        lines.join(months, "ship_date", "left"),
         year_period=F.ifnull(fiscal_month, month_of("ship_date")),
         usd_price_per_kg="try_divide(price_per_kg, order_rate)",
         cost_per_kg=F.when(
@@ -268,17 +276,3 @@ def _segment_rules(products: DataFrame, lookups: Lookups) -> DataFrame:
     classes = products.select(*_CLASS).distinct().selectExpr("*", f"explode(array({ways})) AS conditions")
     firsts = classes.join(rules, "conditions").groupBy(*_CLASS, "industry").agg(F.min("rule").alias("rule"))
     return broadcast_if_small(firsts)
-
-
-def _with_fiscal_month(lines: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the earliest fiscal month that holds the ship date, if any does.
-
-    Spelling the calendar out day by day turns a range join into a hash join.
-    """
-    days = (
-        lookups.entries("calendar", "year_period", "begin_date", "end_date")
-        .where("begin_date <= end_date")
-        .selectExpr("year_period", "explode(sequence(begin_date, end_date)) AS ship_date")
-    )
-    calendar = days.groupBy("ship_date").agg(F.expr("min(year_period) AS fiscal_month"))
-    return lines.join(broadcast_if_small(calendar), "ship_date", "left")

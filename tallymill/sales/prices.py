@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, mapped
 from tallymill.functions.units import is_each, per_kg
+from tallymill.operators.intervals import interval_summary
+from tallymill.operators.joins import attach
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
+from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import SOURCE, in_source
 
 COLUMNS = [
@@ -31,15 +34,8 @@ def price_book(
     compare with the budget; a currency without one passes through.
     """
     current = derive(
-        lookups.with_factors(prices.where(f"to_date IS NULL OR to_date >= DATE '{as_of}'"), factor="sale_um"),
+        _with_price_per_kg(prices.where(f"to_date IS NULL OR to_date >= DATE '{as_of}'"), lookups),
         price="breaks_price_1",
-        price_per_kg=per_kg(
-            "breaks_price_1",
-            factor="factor",
-            per_package=is_each("sale_um"),
-            package_measure="sale_measure",
-            package_factor="factor",
-        ),
         budget_rate=F.ifnull(mapped("upper(currency)", policy.budget_rates, "double"), F.lit(1.0)),
     )
     customers = customer_master.selectExpr(SOURCE, "cust_code AS cust_id", "cust_name")
@@ -50,3 +46,53 @@ def price_book(
         .join(products, in_source("product_code"), "left")
     )
     return named.selectExpr(*COLUMNS)
+
+
+def contract_price_check(invoiced: DataFrame, prices: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each invoiced line beside the prices agreed for its customer, package and currency that held on its date.
+
+    `status` tells whether there were NONE, a SINGLE one or an OVERLAP. The one that started last
+    applies, and of those the cheapest. `billed_over` is what the line charged beyond that price, in
+    the invoice's currency. A missing date leaves a price open at that end, and flags do not matter.
+    """
+    terms = [SOURCE, "_currency", "cust_code", "prod_pkg_code"]
+    billed = [
+        SOURCE, "doc_num", "seq_num", "invoice_date", "cust_code", "prod_pkg_code", "currency", "shipped_kg",
+        "price_per_kg",
+    ]
+    lines = checkpoint(invoiced.selectExpr(*billed, "upper(currency) AS _currency"))
+    spans = (
+        derive(_with_price_per_kg(prices, lookups), cust_code="cust_id", _currency="upper(currency)")
+        .groupBy(*terms, "from_date", "to_date")
+        .agg(F.count("*").alias("n_prices"), F.min("price_per_kg").alias("cheapest"))
+    )
+    valid = interval_summary(
+        lines,
+        checkpoint(spans),
+        terms,
+        "sum(n_prices) AS n_prices",
+        "max(struct(from_date, -cheapest AS preference, cheapest)) AS applies",
+        at="invoice_date",
+        first="from_date",
+        last="to_date",
+    )
+    return attach(lines, valid, [*terms, "invoice_date"]).selectExpr(
+        *billed,
+        "ifnull(n_prices, 0) AS price_count",
+        "CASE WHEN n_prices > 1 THEN 'OVERLAP' WHEN n_prices = 1 THEN 'SINGLE' ELSE 'NONE' END AS status",
+        "applies.from_date AS price_from_date",
+        "applies.cheapest AS contract_price_per_kg",
+        "(price_per_kg - applies.cheapest) * shipped_kg AS billed_over",
+    )
+
+
+def _with_price_per_kg(prices: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the first price break per kilogram."""
+    price_per_kg = per_kg(
+        "breaks_price_1",
+        factor="factor",
+        per_package=is_each("sale_um"),
+        package_measure="sale_measure",
+        package_factor="factor",
+    )
+    return derive(lookups.with_factors(prices, factor="sale_um"), price_per_kg=price_per_kg)

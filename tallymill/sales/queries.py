@@ -238,3 +238,8 @@ def invoice_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported invoice with the ERP's exchange rate that was in force on its date."""
     tables = (invoice_rates.INVOICE_TABLE, invoice_rates.RATE_TABLE)
     return invoice_rates.invoice_rates(*staged_from_archive(spark, data_dir, *tables))
+
+
+def contract_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoiced line against the customer prices valid on its date, with overlaps and the amount billed over."""
+    return Warehouse.open(spark, data_dir).contract_price_check
