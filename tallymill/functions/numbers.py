@@ -11,6 +11,8 @@ from tallymill.functions.columns import ColumnLike, as_column, one_of
 NEGLIGIBLE = 1e-6
 HALF_CENT = 0.005
 
+_WHOLE = "decimal(38,0)"
+
 
 def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """One sum divided by another; null if the denominator is zero or a mere residue."""
@@ -30,3 +32,19 @@ def negated_for(amount: ColumnLike, kind: ColumnLike, kinds: Iterable[str]) -> C
     """`amount`, with its sign reversed where `kind` is one of `kinds`."""
     amount = as_column(amount)
     return F.when(one_of(kind, kinds), F.negative(amount)).otherwise(amount)
+
+
+def in_units(amount: ColumnLike, places: int) -> Column:
+    """A decimal as a whole number of its last of `places` digits. Spark never rounds a product of those."""
+    return (as_column(amount) * 10**places).cast(_WHOLE)
+
+
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """One whole decimal divided by another, toward zero and beyond the range of DIV; null for a zero denominator."""
+    return F.try_divide(numerator - F.try_mod(numerator, denominator), denominator).cast(_WHOLE)
+
+
+def rounded_quotient(numerator: Column, denominator: Column) -> Column:
+    """The `whole_quotient`, but rounded half away from zero."""
+    half = F.when(numerator < 0, -F.abs(denominator)).otherwise(F.abs(denominator))
+    return whole_quotient(2 * numerator + half, 2 * denominator)

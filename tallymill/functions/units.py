@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column
+from tallymill.functions.numbers import in_units, rounded_quotient
 
 EACH = "E"
+EXACT_KG = "decimal(38,3)"
 
 
 def is_each(unit: ColumnLike) -> Column:
@@ -31,6 +33,12 @@ def to_kg(
     return F.when(in_packages, packed).otherwise(F.try_divide(quantity, as_column(factor)))
 
 
+def to_exact_kg(quantity: ColumnLike, *, measure: ColumnLike, factor: ColumnLike) -> Column:
+    """Quantity times measure, of four decimals each, by a factor of eight, rounded to the gram half away from zero."""
+    grams = rounded_quotient(in_units(quantity, 4) * in_units(measure, 4) * 1000, in_units(factor, 8))
+    return (grams / 1000).cast(EXACT_KG)
+
+
 def per_kg(
     price: ColumnLike,
     *,

@@ -67,3 +67,8 @@ def movement_report(
 def class_movement(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The watched class's movement across sources, with source subtotals and a grand total."""
     return reports.CLASS_MOVEMENT.rows(Warehouse.open(spark, data_dir, now))
+
+
+def fifo_stock_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each package's issues matched to its receipts first in, first out, by period, with what is left or short."""
+    return Warehouse.open(spark, data_dir).fifo_stock_matching

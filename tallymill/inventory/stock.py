@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import band, derive
 from tallymill.functions.periods import period_at
-from tallymill.functions.units import dry_share, is_each, to_kg
+from tallymill.functions.units import dry_share, is_each, to_exact_kg, to_kg
 from tallymill.masters.dimensions import suppliers
 from tallymill.operators.currency import AVERAGE, with_period_rate
 from tallymill.operators.joins import allocate, attach
@@ -42,6 +42,20 @@ def weighed_stock(records: DataFrame, lookups: Lookups, package_measure: str = "
     return derive(lookups.with_factors(records, 1.0, units_per_kg="qty_um", package_factor="measure_um"), kg=kg)
 
 
+def weighed_to_the_gram(
+    records: DataFrame, lookups: Lookups, package_measure: str = "pack_measure", multiplier: str = "1"
+) -> DataFrame:
+    """Add the `kg` of `weighed_stock`, times `multiplier`, as a decimal whose sums are exact."""
+    units = lookups.table("unit", "code AS _unit", "factor AS _factor")
+    measured = derive(
+        records,
+        _unit=F.upper(F.when(is_each("qty_um"), F.col("measure_um")).otherwise(F.col("qty_um"))),
+        _measure=F.when(is_each("qty_um"), F.expr(package_measure)).otherwise(1),
+    )
+    kg = to_exact_kg(f"quantity * {multiplier}", measure="_measure", factor="ifnull(_factor, 1)")
+    return derive(measured.join(units, "_unit", "left"), kg=kg).drop("_unit", "_measure", "_factor")
+
+
 def inventory_valuation(
     stock_records: DataFrame,
     products: DataFrame,

@@ -17,7 +17,7 @@ from tallymill.consolidation import dimensions as trees
 from tallymill.consolidation import statements
 from tallymill.functions.periods import period_at
 from tallymill.ingest.raw import ArchivedTables
-from tallymill.inventory import movement, stock
+from tallymill.inventory import fifo, movement, stock
 from tallymill.ledger import accounts, counterparties, postings
 from tallymill.masters import dimensions as masters
 from tallymill.policy import Policy
@@ -307,6 +307,10 @@ class Warehouse:
             self.input("stock_records"), self.product_master, self.lookups, self.as_of
         )
 
+    @step("supply_chain")
+    def fifo_stock_matching(self) -> DataFrame:
+        return fifo.fifo_stock_matching(self.input("stock_records"), self.lookups)
+
     # Production
 
     @cached_property
