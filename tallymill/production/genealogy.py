@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import attach
+from tallymill.functions.columns import derive
+from tallymill.operators.blending import origin_shares
+from tallymill.operators.joins import attach, group_totals
+from tallymill.operators.profile import stack
 from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
 from tallymill.sources.tables import SOURCE, SYSTEM
 
-USED_TABLE, MADE_TABLE = "BATCH_REC_TRL_WHS_LOT_LOC", "BATCH_REC_OUTPUT"
+# The lots that each batch receipt used, and those that it made.
+TABLES = ("BATCH_REC_TRL_WHS_LOT_LOC", "BATCH_REC_OUTPUT")
 
 _SITE = [SYSTEM, SOURCE]
 
@@ -17,29 +21,54 @@ def lot_genealogy(used: DataFrame, made: DataFrame) -> DataFrame:
 
     Rework can form cycles, but no lot is its own ancestor. An ancestor that no receipt made
     `is_origin`. Each pass extends only the longest chains, by all known ones, which doubles the
-    distance covered.
+    distance covered, and stores only the pairs that are new.
     """
     inputs, outputs = _receipt_lots(used), checkpoint(_receipt_lots(made))
     feeds = outputs.join(inputs.withColumnRenamed("lot_code", "ancestor_lot"), ["receipt_num", *_SITE])
-    chains, longest = _shortest(feeds.withColumn("distance", F.lit(1)))
-    covered = 1
+    newest, longest = _new_pairs(feeds.withColumn("distance", F.lit(1)))
+    chains, covered = newest, 1
     while longest == covered:
-        ends = chains.where(F.col("distance") == covered).selectExpr(*_SITE, "lot_code", "ancestor_lot AS via")
-        extended = ends.join(chains.withColumnRenamed("lot_code", "via"), ["via", *_SITE]).drop("via")
-        chains, longest = _shortest(chains.unionByName(extended.withColumn("distance", F.col("distance") + covered)))
-        covered *= 2
+        ends = newest.where(F.col("distance") == covered).selectExpr(*_SITE, "lot_code", "ancestor_lot AS via")
+        extended = ends.join(chains.withColumnRenamed("lot_code", "via"), ["via", *_SITE])
+        newest, longest = _new_pairs(derive(extended, distance=f"distance + {covered}"), known=chains)
+        chains, covered = stack([chains, newest]), 2 * covered
     produced = outputs.selectExpr(*_SITE, "lot_code AS ancestor_lot", "true AS was_made").distinct()
     return attach(chains, produced, [SOURCE, SYSTEM, "ancestor_lot"]).selectExpr(
         SOURCE, SYSTEM, "lot_code", "ancestor_lot", "distance", "was_made IS NULL AS is_origin"
     )
 
 
+def lot_origin_shares(used: DataFrame, made: DataFrame) -> DataFrame:
+    """The `share` of every made lot that came from each `origin_lot`, a lot that no receipt made.
+
+    A receipt blends its used lots by quantity, and a lot blends the receipts that made it by
+    quantity, through rework cycles too. Rows without a positive quantity are ignored. What a
+    receipt without used lots made has no origin, so a lot's shares can add up to less than 1.
+    """
+    receipt = [SOURCE, SYSTEM, "receipt_num"]
+    inputs = checkpoint(_quantities(used))
+    mixes = attach(inputs, group_totals(inputs, receipt, "quantity", "total"), receipt).selectExpr(
+        *receipt, "lot_code AS input", "quantity / total AS fraction"
+    )
+    recipes = _quantities(made).join(mixes, receipt[::-1], "left").selectExpr(
+        SOURCE, SYSTEM, "lot_code AS node", "input", "quantity * ifnull(fraction, 1) AS weight"
+    )
+    return origin_shares(recipes, [SOURCE, SYSTEM]).withColumnsRenamed({"node": "lot_code", "origin": "origin_lot"})
+
+
+def _quantities(staged: DataFrame) -> DataFrame:
+    lots = staged.where("quantity > 0").select("receipt_num", "lot_code", *_SITE, "quantity").dropna()
+    return lots.groupBy("receipt_num", "lot_code", *_SITE).agg(F.expr("sum(double(quantity)) AS quantity"))
+
+
 def _receipt_lots(staged: DataFrame) -> DataFrame:
     return staged.select("receipt_num", "lot_code", *_SITE).dropna().distinct()
 
 
-def _shortest(chains: DataFrame) -> tuple[DataFrame, int]:
-    """The shortest chain between each two different lots, and the longest distance among those."""
-    pairs = chains.where("lot_code != ancestor_lot").groupBy("lot_code", "ancestor_lot", *_SITE)
-    stored, measured = checkpoint_and_measure(pairs.agg(F.min("distance").alias("distance")), longest="max(distance)")
+def _new_pairs(chains: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """The shortest chain between each two different lots that are not `known`, and the longest distance among those."""
+    pair = ["lot_code", "ancestor_lot", *_SITE]
+    shortest = chains.where("lot_code != ancestor_lot").groupBy(*pair).agg(F.min("distance").alias("distance"))
+    unknown = shortest if known is None else shortest.join(known, pair, "left_anti")
+    stored, measured = checkpoint_and_measure(unknown, longest="max(distance)")
     return stored, measured["longest"] or 0

@@ -4,14 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.ingest.erp import folder_pattern
-from tallymill.ingest.raw import LandedTables, current_files
 from tallymill.plans import reports
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.production import genealogy
-from tallymill.sources.archive import open_archive
-from tallymill.sources.tables import InputTables
-from tallymill.staging.erp import StagedErp
+from tallymill.staging.tables import staged_from_archive
 
 
 def absorption_by_journal(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
@@ -45,7 +41,9 @@ def production_volume_report(
 
 def lot_genealogy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every produced lot with all the lots that went into it, however many batches back."""
-    tables = (genealogy.USED_TABLE, genealogy.MADE_TABLE)
-    landing = current_files(open_archive(spark, data_dir, "erp_records"), *map(folder_pattern, tables))
-    staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
-    return genealogy.lot_genealogy(*map(staged.stage, tables))
+    return genealogy.lot_genealogy(*staged_from_archive(spark, data_dir, *genealogy.TABLES))
+
+
+def lot_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraction of every produced lot that came from each origin lot, through blends and rework cycles."""
+    return genealogy.lot_origin_shares(*staged_from_archive(spark, data_dir, *genealogy.TABLES))

@@ -13,11 +13,11 @@ import pytest
 
 from tallymill.plans import queries
 from tallymill.plans.storage import Target
-from tallymill.production.queries import lot_genealogy
+from tallymill.production.queries import lot_genealogy, lot_origin_shares
 from tallymill.sales.queries import order_book_changes
 from tallymill.sql_definitions import definition
 from tallymill.staging.conform import FEEDS, LIST_FEEDS
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, solved_shares
 
 FLAGS = {
     "flag_true_false": {"TRUE": True, "FALSE": False},
@@ -157,6 +157,19 @@ def test_genealogy_matches_a_search_from_every_lot(spark, data, snapshots):
     assert_same_rows(lot_genealogy(spark, data).collect(), expected)
 
 
+def test_origin_shares_solve_the_equations_of_lots_and_receipts(spark, data, snapshots):
+    def edges(table):
+        keys = ("source_database", "system_id", "receipt_num", "lot_code", "quantity")
+        rows = [values for row in newest(snapshots, table) if None not in (values := tuple(map(row.get, keys)))]
+        return [((*site, number, "receipt"), (*site, lot), float(size)) for *site, number, lot, size in rows if size > 0]
+
+    used, made = edges("BATCH_REC_TRL_WHS_LOT_LOC"), edges("BATCH_REC_OUTPUT")
+    with_inputs = {receipt for receipt, _, _ in used}
+    recipes = [*used, *((lot, receipt if receipt in with_inputs else None, size) for receipt, lot, size in made)]
+    expected = [(*node, origin[-1], share) for (node, origin), share in solved_shares(recipes).items() if len(node) == 3]
+    assert_same_rows(lot_origin_shares(spark, data).collect(), expected)
+
+
 def test_order_changes_match_a_comparison_of_the_two_files(spark, data, snapshots):
     expected = []
     for source, files in snapshots["ORDER_TRL"].items():
