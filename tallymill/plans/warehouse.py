@@ -158,6 +158,12 @@ class Warehouse:
     def monthly_budget(self) -> DataFrame:
         return budget.monthly_budget(self.input("budget_lines"), self.policy)
 
+    @step("sales")
+    def budget_code_suggestions(self) -> DataFrame:
+        planned, *by_code = self.tables("monthly_budget", "customers_by_code", "products_by_code")
+        orphans = budget.budget_orphans(planned, *by_code, self.as_of)
+        return budget.code_suggestions(orphans, masters.masters_by_code(*by_code), self.policy.max_typing_errors)
+
     @step("sales")
     def backlog_lines(self) -> DataFrame:
         reads = self.tables("sales_and_orders", "monthly_budget", "customers_by_code", "products_by_code")

@@ -94,6 +94,9 @@ class Policy:
     site_process: str = "SITE"
     site_material_sources: tuple[str, ...] = ("US", "EU")
 
+    # How many typing errors may separate a budget code from a master that is suggested for it.
+    max_typing_errors: int = 1
+
     leading_segments: tuple[str, ...] = ("COATINGS",)
     region_sources: tuple[str, ...] = ("CN", "HK")
 

@@ -9,7 +9,10 @@ from tallymill.functions.columns import derive, expressions, mapped
 from tallymill.functions.text import clean_text, global_id
 from tallymill.masters.dimensions import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS
 from tallymill.operators.joins import attach
+from tallymill.operators.ranking import number_rows
+from tallymill.operators.similarity import edit_distance_join
 from tallymill.policy import Policy
+from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import MONTHS, SOURCE
 
 # The grain at which the budget is planned, and so at which it can be compared with sales.
@@ -65,3 +68,30 @@ def budget_orphans(
         .where("no_customer OR no_product")
         .selectExpr(*PLANNING_KEYS, "no_customer", "no_product", "orphan_revenue", "row_count")
     )
+
+
+def code_suggestions(orphans: DataFrame, masters_by_code: DataFrame, max_distance: int) -> DataFrame:
+    """For each code of the `budget_orphans` that has no master, the masters that it may be a typing error for.
+
+    Those are all of its kind and source within `max_distance` edits, in any case, numbered by
+    `position` from the nearest. A code without any keeps one row.
+    """
+    orphan = ["kind", SOURCE, "orphan_code"]
+    kinds = "stack(2, 'CUSTOMER', IF(no_customer, cust_code, NULL), 'PRODUCT', IF(no_product, product_code, NULL))"
+    codes = checkpoint(
+        orphans.selectExpr(SOURCE, "orphan_revenue", f"{kinds} AS (kind, orphan_code)")
+        .where("orphan_code IS NOT NULL")
+        .groupBy(*orphan)
+        .agg(F.sum("orphan_revenue").alias("orphan_revenue"))
+    )
+    near = edit_distance_join(
+        codes.selectExpr(*orphan, "upper(orphan_code) AS typed"),
+        masters_by_code.selectExpr("kind", SOURCE, "code AS master_code", "name AS master_name", "upper(code) AS known"),
+        ["kind", SOURCE],
+        texts=("typed", "known"),
+        max_distance=max_distance,
+    )
+    ranked = number_rows(near, orphan, [F.col("distance"), F.col("master_code")])
+    return codes.join(ranked, orphan[::-1], "left").selectExpr(
+        *orphan, "master_code", "master_name", "distance", "int(position) AS position", "orphan_revenue"
+    )

@@ -243,3 +243,10 @@ def invoice_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoiced line against the customer prices valid on its date, with overlaps and the amount billed over."""
     return Warehouse.open(spark, data_dir).contract_price_check
+
+
+def budget_code_suggestions(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, max_distance: int = 1
+) -> DataFrame:
+    """For each budget code without a master, all customer or product codes within `max_distance` typing errors."""
+    return Warehouse.open(spark, data_dir, now, policy=Policy(max_typing_errors=max_distance)).budget_code_suggestions
