@@ -31,3 +31,25 @@ def as_of_join(
     merged = with_earlier(events, keys, [at, "_version IS NULL"], lasts={"_found": "_version"})
     found = merged.where("_version IS NULL AND _found IS NOT NULL").select(*keys, at, "_found.*")
     return attach(rows, broadcast_if_small(found), [*keys, at])
+
+
+def validity_intervals(changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut each key's time line at its `changes`, which have one row per key and `time`.
+
+    Each change ends a `version` that holds from `valid_from`, null for the first, to just before
+    `valid_to`, and gives it its other columns. One more version, which `is_current`, has no end
+    and nulls for those columns. So every instant lies in exactly one version of each key.
+    """
+    described, changes = changes.drop(*keys, time).columns, checkpoint(changes)
+    ends = changes.unionByName(changes.select(*keys).distinct(), allowMissingColumns=True)
+    versions = with_earlier(ends, keys, [F.asc_nulls_last(time)], sums={"version": "1"}, lasts={"valid_from": time})
+    return derive(versions, version="int(version + 1)", valid_to=time, is_current=F.isnull(time)).select(
+        *keys, "version", "valid_from", "valid_to", *described, "is_current"
+    )
+
+
+def valid_at(versions: DataFrame, instant: ColumnLike) -> DataFrame:
+    """Of `validity_intervals`, each key's version at one instant."""
+    instant = as_column(instant)
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= instant)
+    return versions.where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > instant)))

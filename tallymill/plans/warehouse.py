@@ -22,7 +22,7 @@ from tallymill.ledger import accounts, counterparties, postings
 from tallymill.masters import dimensions as masters
 from tallymill.policy import Policy
 from tallymill.production import output, spend, windows
-from tallymill.sales import backlog, budget, facts, lines, prices, scorecards
+from tallymill.sales import backlog, budget, facts, lines, order_history, prices, scorecards
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import InputTables, Tables
 from tallymill.staging.erp import cash_receipts
@@ -204,6 +204,10 @@ class Warehouse:
     def contract_price_check(self) -> DataFrame:
         return prices.contract_price_check(*self.tables("invoiced_lines", "stage_customer_prices"), self.lookups)
 
+    @step("sales")
+    def order_field_history(self) -> DataFrame:
+        return order_history.field_history(staged("stage_order_changes", self.raw))
+
     # Finance: the cube
 
     @step("finance")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest.erp import folder_pattern
 from tallymill.ingest.raw import LandedTables, restore_current
+from tallymill.operators.temporal import valid_at
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
@@ -250,3 +251,9 @@ def budget_code_suggestions(
 ) -> DataFrame:
     """For each budget code without a master, all customer or product codes within `max_distance` typing errors."""
     return Warehouse.open(spark, data_dir, now, policy=Policy(max_typing_errors=max_distance)).budget_code_suggestions
+
+
+def order_field_history(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
+    """The order change log as intervals in which each field held a value; given `at`, only those of that time."""
+    history = Warehouse.open(spark, data_dir).order_field_history
+    return history if at is None else valid_at(history, f"TIMESTAMP_NTZ '{at}'")

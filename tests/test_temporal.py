@@ -1,13 +1,14 @@
 """Joins and histories over time, against plain searches and replays."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tallymill.operators.temporal import as_of_join
+from tallymill.operators.temporal import as_of_join, valid_at
 from tallymill.sales.invoice_rates import invoice_rates
+from tallymill.sales.order_history import field_history
 from tallymill.sources.literals import literal_frame
 from tests.building import assert_rows
 
@@ -70,3 +71,41 @@ def test_an_invoice_takes_the_last_usable_rate_of_its_own_system(spark):
         "invoice_num status rate rate_age",
         [(1, "FOUND", Decimal("0.8"), 1), (2, "NO_RATE", None, None), (3, "NO_RATE", None, None), (4, "USD", 1, None)],
     )
+
+
+def change_log(spark, changes):
+    schema = "field_name string, update_ts timestamp_ntz, update_date date, old_value int, update_by string"
+    keys = ("'US' AS source_database", "'ORDER_HDR' AS table_name", "'7' AS unique_string")
+    return literal_frame(spark, changes, schema).selectExpr("*", *keys)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_the_history_gives_what_undoing_the_changes_gives(spark):
+    chance = random.Random(8)
+    times = [datetime(2026, 3, day, hour) for day in range(1, 20) for hour in range(0, 24, 3)]
+    changes = [(name, chance.choice(times), None, chance.randrange(9), None) for name in ["hot"] * 300 + ["rare"] * 3]
+    history = field_history(change_log(spark, changes)).cache()
+    for instant in [datetime(2000, 1, 1), changes[0][1], datetime(2026, 3, 8, 2, 30), datetime(2030, 1, 1)]:
+        values = {"hot": None, "rare": None}
+        for name, _, _, old_value, _ in sorted((one for one in changes if one[1] > instant), reverse=True):
+            values[name] = old_value
+        assert_rows(valid_at(history, f"TIMESTAMP_NTZ '{instant}'"), "field_name value", values.items())
+    n_instants = len({time for name, time, *_ in changes if name == "hot"})
+    assert_rows(history.unpersist().where("field_name = 'hot' AND is_current"), "version", [(n_instants + 1,)])
+
+
+def test_changes_of_one_instant_merge_and_a_date_stands_in_for_a_time(spark):
+    day, midnight, noon = date(2026, 7, 1), datetime(2026, 7, 1), datetime(2026, 7, 1, 12)
+    changes = [
+        ("f", None, day, None, "Ann"), ("f", midnight, day, 5, None), ("f", midnight, day, 5, "Bo"),
+        ("f", noon, day, 5, "Cy"), ("f", None, None, 1, "Di"), (None, noon, day, 1, "Ed"),
+    ]
+    assert_rows(
+        field_history(change_log(spark, changes)),
+        "version valid_from valid_to value ended_by change_count is_current",
+        [
+            (1, None, midnight, 5, "Bo", 3, False),
+            (2, midnight, noon, 5, "Cy", 1, False),
+            (3, noon, None, None, None, 0, True),
+        ],
+    )
