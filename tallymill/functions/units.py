@@ -34,8 +34,8 @@ def to_kg(
 
 
 def to_exact_kg(quantity: ColumnLike, *, measure: ColumnLike, factor: ColumnLike) -> Column:
-    """Quantity times measure, of four decimals each, by a factor of eight, rounded to the gram half away from zero."""
-    grams = rounded_quotient(in_units(quantity, 4) * in_units(measure, 4) * 1000, in_units(factor, 8))
+    """Quantity (four decimals) times measure by factor (eight each), rounded to the gram half away from zero."""
+    grams = rounded_quotient(in_units(quantity, 4) * in_units(measure, 8), in_units(factor, 8) * 10)
     return (grams / 1000).cast(EXACT_KG)
 
 

@@ -21,7 +21,7 @@ from tallymill.inventory import fifo, movement, stock
 from tallymill.ledger import accounts, counterparties, postings
 from tallymill.masters import dimensions as masters
 from tallymill.policy import Policy
-from tallymill.production import output, spend, windows
+from tallymill.production import output, spend, variances, windows
 from tallymill.sales import backlog, budget, facts, lines, order_history, prices, scorecards
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import InputTables, Tables
@@ -346,6 +346,10 @@ class Warehouse:
     def production_opex(self) -> DataFrame:
         return spend.production_opex(self.production_postings, self.lookups, self.as_of)
 
+    @step("production")
+    def variance_allocation(self) -> DataFrame:
+        return variances.variance_allocation(self.production_postings, self.input("stock_records"), self.lookups)
+
     # Workforce
 
     @step("workforce")

@@ -47,3 +47,8 @@ def lot_genealogy(spark: SparkSession, data_dir: str) -> DataFrame:
 def lot_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraction of every produced lot that came from each origin lot, through blends and rework cycles."""
     return genealogy.lot_origin_shares(*staged_from_archive(spark, data_dir, *genealogy.TABLES))
+
+
+def variance_allocation(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Each journal's absorption variance spread over its packages by weight, in shares that add up to the cent."""
+    return Warehouse.open(spark, data_dir, now).variance_allocation
