@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import derive, expressions
 from tallymill.operators.joins import attach
 from tallymill.operators.profile import stack
-from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
+from tallymill.sources.scratch import checkpoint, store_and_measure
 
 # Along a long chain a product would reach zero, and a node with nothing else would have no total.
 _LEAST_WEIGHT = 1e-300
@@ -32,7 +32,7 @@ def origin_shares(recipes: DataFrame, within: Sequence[str], tolerance: float =
     terms = derive(attach(recipes, nodes, [*within, "input"]), is_node="is_node IS NOT NULL", known="0d")
     settled: list[DataFrame] = []
     while True:
-        blends, progress = checkpoint_and_measure(
+        blends, progress = store_and_measure(
             _blended(terms, within),
             is_open="any(is_node)",
             has_grown=f"any(NOT is_node AND input IS NOT NULL AND weight > known * (1 + {tolerance}))",

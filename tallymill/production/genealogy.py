@@ -7,7 +7,7 @@ from tallymill.functions.columns import derive
 from tallymill.operators.blending import origin_shares
 from tallymill.operators.joins import attach, group_totals
 from tallymill.operators.profile import stack
-from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
+from tallymill.sources.scratch import checkpoint, store_and_measure
 from tallymill.sources.tables import SOURCE, SYSTEM
 
 # The lots that each batch receipt used, and those that it made.
@@ -70,5 +70,5 @@ def _new_pairs(chains: DataFrame, known: DataFrame | None = None) -> tuple[DataF
     pair = ["lot_code", "ancestor_lot", *_SITE]
     shortest = chains.where("lot_code != ancestor_lot").groupBy(*pair).agg(F.min("distance").alias("distance"))
     unknown = shortest if known is None else shortest.join(known, pair, "left_anti")
-    stored, measured = checkpoint_and_measure(unknown, longest="max(distance)")
+    stored, measured = store_and_measure(unknown, longest="max(distance)")
     return stored, measured["longest"] or 0

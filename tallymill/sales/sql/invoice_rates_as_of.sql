@@ -15,11 +15,11 @@ rates AS (
     SELECT
         source_database,
         texts['System-ID'] AS system_id,
-        upper(texts['To-Currency']) AS currency,
-        dates['Date-Effective'] AS rate_date,
-        texts['Effective-Time'] AS entered,
-        try_cast(numbers['Exchange-Rate'] AS DECIMAL(18, 8)) AS quoted
-    FROM erp_records WHERE table_name = 'GL_EXCH_RATE' AND upper(texts['From-Currency']) = 'USD' AND quoted > 0
+        upper(texts['TO-CURRENCY']) AS currency,
+        dates['DATE-EFFECTIVE'] AS rate_date,
+        texts['EFFECTIVE-TIME'] AS entered,
+        try_cast(numbers['EXCHANGE-RATE'] AS DECIMAL(18, 8)) AS quoted
+    FROM erp_records WHERE table_name = 'GL_EXCH_RATE' AND upper(texts['FROM-CURRENCY']) = 'USD' AND quoted > 0
 )
 SELECT
     i.* EXCLUDE (invoice),

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,7 +36,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table: smaller, and later passes read only the columns that they need."""
+    """Like `checkpoint`, but as a Parquet table: smaller, and later passes read only the columns that they need.
+
+    Spark also knows its true size. A checkpoint keeps its plan's estimate, which the joins of a
+    loop multiply until the planner spends its time on the digits.
+    """
     location = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
@@ -43,6 +48,17 @@ def stored(frame: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, and the values of some SQL aggregates over the rows, from the same pass."""
+    return _measured(checkpoint, frame, aggregates)
+
+
+def store_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`stored`, and the values of some SQL aggregates over the rows, from the same pass."""
+    return _measured(stored, frame, aggregates)
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregates: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     columns = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(frame.observe(observation, *columns)), observation.get
+    return keep(frame.observe(observation, *columns)), observation.get

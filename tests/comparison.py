@@ -1,12 +1,11 @@
 """Looking at results: as bags of rows, against DuckDB, and as plans."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
-import numpy as np
 from pyspark.sql import DataFrame
 
 Rows = Sequence[Sequence[object]]
@@ -51,22 +50,18 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 
 
 def solved_shares(recipes: Rows) -> dict[tuple, float]:
-    """Each origin's share in each node that it reaches, by solving the equations of (node, input, weight) rows."""
-    totals = Counter()
-    for node, _, weight in recipes:
-        totals[node] += weight
-    reached = {source: {source} for _, source, _ in recipes if source is not None and source not in totals}
-    origins = list(reached)
-    while steps := [row for row in recipes if reached.get(row[1], set()) - reached.get(row[0], set())]:
-        for node, source, _ in steps:
-            reached.setdefault(node, set()).update(reached[source])
-    place = {name: n for n, name in enumerate(reached)}
-    equations = np.eye(len(place))
+    """Each origin's share in each node that it reaches, by Gauss-Jordan elimination on (node, input, weight) rows."""
+    weights = defaultdict(Counter)
     for node, source, weight in recipes:
-        if source in place:
-            equations[place[node], place[source]] -= weight / totals[node]
-    shares = np.linalg.solve(equations, np.eye(len(place), len(origins)))
-    return {(node, origin): shares[place[node], place[origin]] for node in totals for origin in reached.get(node, ())}
+        weights[node][source] += weight
+    equations = {node: {name: part / row.total() for name, part in row.items()} for node, row in weights.items()}
+    for pivot, terms in equations.items():
+        own = terms.pop(pivot, 0)
+        terms.update({name: part / (1 - own) for name, part in terms.items()})
+        for other in equations.values():
+            if factor := other.pop(pivot, 0):
+                other.update({name: other.get(name, 0) + factor * part for name, part in terms.items()})
+    return {(node, name): part for node, terms in equations.items() for name, part in terms.items() if name is not None}
 
 
 def plan_of(frame: DataFrame) -> str:
