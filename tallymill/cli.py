@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import named_queries
+from tallymill.functions.columns import one_of
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.operators.profile import row_counts
 from tallymill.plans import jobs
@@ -80,6 +81,7 @@ _COMMANDS = {
     "build-payroll": ("Build the payroll facts and the accrued pay", _BUILD),
     "refresh": ("Load, build and report", f"group --landing --single-line {_BUILD} --format --conform"),
     "refresh-marts": ("Load ERP exports and lists, and build the ERP's marts", f"--landing --single-line {_BUILD}"),
+    "refresh-lists": ("Load the lists, and rebuild the marts that they reach", f"--landing --single-line {_BUILD}"),
     "publish-sales": ("Publish the bucketed sales tables by name and audit them", f"{_BUILD} --schemas --buckets"),
     "report": ("Write a group's reports from the stored marts", "group --target --now --policy --format"),
     "follow": ("Keep a live table current", f"live_table --inbox {_BUILD} --every --files-per-batch"),
@@ -136,7 +138,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
         case "load-hr":
             return row_counts({hr.TABLE: hr.load_table(landing, raw.restricted)}, "table_name")
         case "load-lists":
-            return row_counts(lists.load_lists(landing, target.area("lists")), "table_name")
+            loaded = lists.load_lists(landing, target.area("lists"))
+            is_read = one_of("table_name", filter(lists.list_file, loaded))
+            return row_counts(loaded, "table_name").withColumn("is_read_by_marts", is_read)
         case "stage":
             return jobs.build_staging(landing, target, policy)
         case "stage-erp":
@@ -155,6 +159,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
             return jobs.refresh(
                 args.group, inputs, landing, target, now, policy, args.format, conform=args.conform
             )
+        case "refresh-lists":
+            return jobs.refresh_lists(inputs, landing, target, now, policy)
         case "publish-sales":
             return publish_sales(inputs, target, Schemas(*args.schemas), now, policy, args.buckets)
         case "report":

@@ -11,13 +11,14 @@ from tallymill.functions.columns import ColumnLike, as_column
 
 Parser = Callable[[Column], Column]
 
-# Time layouts of the ERP, cube and HR exports.
+# Time layouts of the ERP, cube and HR exports, and of the hand-kept lists.
 ERP_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSSS"
 ERP_PACKED_TIME = "yyyyMMddHH:mm:ss"
 ERP_PACKED_DATE = "yyyyMMdd"
 CUBE_TIME = "M/d/yyyy h:mm:ss a"
 HR_DATE = "MM/dd/yyyy"
 HR_TIME = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+LIST_DATE = "yyyy-MM-dd"
 
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
 FLOAT_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"

@@ -1,31 +1,88 @@
 """Lookup files that people keep by hand, each loaded into a table of its own."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.concurrency import for_each
-from tallymill.functions.parsing import Parser, strictly
+from tallymill.functions.parsing import LIST_DATE, Parser, parse_date, strictly
 from tallymill.operators.currency import AVERAGE, SPOT
-from tallymill.sources.landing import FILE_PATH, Export, Landing
+from tallymill.operators.selection import latest_per_key
+from tallymill.sources.landing import FILE_PATH, Export, Landing, LoadRefused
 from tallymill.sources.store import TableStore
+from tallymill.sources.tables import SOURCE
 from tallymill.staging.spec import BIGINT, INT, RATE, UNTOUCHED, TableSpec
 
 FOLDER = "lists"
 
-# Columns that are numbers in whichever list they occur. Types are declared, since inferring them
-# would strip the leading zeros of codes.
-NUMERIC_COLUMNS = {
+# Columns that are numbers or dates in whichever list they occur. Types are declared, since
+# inferring them would strip the leading zeros of codes.
+TYPED_COLUMNS = {
     "period": INT,
     "month_number": INT,
     "invoice_num": BIGINT,
     "rate": RATE,
     "conversion": RATE,
+    **dict.fromkeys(["period_begin_date", "period_end_date"], partial(parse_date, layout=LIST_DATE)),
 }
-# The files that marts use: the start of a rate file's name before its currency, and the file of units.
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ListFile:
+    """A file that replaces a list of `lookups`, or only its `series` of one code.
+
+    `keys` and `values` name the file's column for each column of the list, and `spelling` puts a
+    code in the case in which marts look it up.
+    """
+
+    list_name: str
+    keys: Mapping[str, str]
+    values: Mapping[str, str] = field(default_factory=dict)
+    spelling: Callable[[str], Column] | None = None
+    series: str | None = None
+
+    def replace_in(self, lookups: DataFrame, records: DataFrame) -> DataFrame:
+        """Records without their key are ignored, and of several for one key the greatest counts."""
+        entries = records.select(*(F.col(header).alias(name) for name, header in {**self.keys, **self.values}.items()))
+        if self.spelling:
+            entries = entries.withColumn("code", self.spelling("code"))
+        entries = latest_per_key(entries.dropna(subset=[*self.keys]), [*self.keys], [*self.values, *self.keys])
+        scope = {"list_name": F.lit(self.list_name)} | ({"code": F.lit(self.series)} if self.series else {})
+        others = lookups.where(F.array(*scope) != F.array(*scope.values()))
+        return others.unionByName(entries.withColumns(scope), allowMissingColumns=True)
+
+
+# The files that marts read, by their names without the extension.
+LIST_FILES = {
+    "weight_conversion": ListFile("unit", {"code": "weight"}, {"factor": "conversion"}, F.upper),
+    "fiscal_calendar": ListFile(
+        "calendar", {"year_period": "period"}, {"begin_date": "period_begin_date", "end_date": "period_end_date"}
+    ),
+    "undelivered_invoices": ListFile("undelivered", {SOURCE: "database", "doc_num": "invoice_num"}),
+    "product_category": ListFile("category_type", {"code": "product_categories"}, {"label": "category_type"}, F.lower),
+    "production_process_accounts": ListFile(
+        "process_account", {"code": "account_num"}, {"label": "process", "category": "category", "detail": "type"}
+    ),
+    "product_map": ListFile(
+        "product_map", {SOURCE: "database", "code": "product_code"}, {"label": "unified_code", "category": "category"}
+    ),
+}
+# A rate file's name is one of these, followed by its currency.
 RATE_FILES = {"exch_rate": AVERAGE, "exch_spot_rate": SPOT}
-UNIT_FILE = "weight_conversion"
+
+
+def list_file(name: str) -> ListFile | None:
+    """How marts read the file of this name; None if none does."""
+    kind, _, currency = name.rpartition("_")
+    if kind in RATE_FILES and currency:
+        return ListFile(RATE_FILES[kind], {"year_period": "period"}, {"factor": "rate"}, series=currency.upper())
+    return LIST_FILES.get(name)
 
 
 def landed_lists(landing: Landing) -> list[str]:
@@ -34,12 +91,18 @@ def landed_lists(landing: Landing) -> list[str]:
     return sorted(name.removesuffix(".csv") for name in files if name.endswith(".csv"))
 
 
-def read_list(
-    landing: Landing, name: str, types: Mapping[str, Parser] = NUMERIC_COLUMNS
-) -> DataFrame:
-    """One lookup file with lower-case column names. A mistyped number fails the job."""
-    path = f"{FOLDER}/{name}.csv"
+def read_list(landing: Landing, name: str, types: Mapping[str, Parser] = TYPED_COLUMNS) -> DataFrame:
+    """One lookup file with lower-case column names.
+
+    A mistyped number or date fails the job, as does the lack of a column that marts read. A file
+    that no mart reads is reported, since a misspelt name would otherwise leave its list stale.
+    """
+    path, use = f"{FOLDER}/{name}.csv", list_file(name)
     columns = tuple(column.lower() for column in landing.header(path, ","))
+    if use is None:
+        log.warning("No mart reads %s", path)
+    elif missing := sorted({*use.keys.values(), *use.values.values()}.difference(columns)):
+        raise LoadRefused(f"{path} lacks {', '.join(missing).upper()}")
     typed = {column: strictly(types[column], f"{column} in {path}") for column in columns if column in types}
     records = landing.read([Export(path, columns)], ",").drop(FILE_PATH)
     return TableSpec(typed, default=UNTOUCHED).apply(records)
@@ -55,22 +118,8 @@ def load_lists(landing: Landing, store: TableStore) -> dict[str, DataFrame]:
 
 
 def with_lists(lookups: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
-    """`lookups` in which each loaded file replaces its whole rate series, or the whole list of units.
-
-    So a period that a file lacks has no rate. Of several records for one key, the greatest counts.
-    """
+    """`lookups` in which each loaded file replaces its whole list or rate series. What a file lacks is gone."""
     for name, records in lists.items():
-        kind, _, currency = name.rpartition("_")
-        if name == UNIT_FILE:
-            replaced = F.col("list_name") == "unit"
-            entries = records.selectExpr("'unit' AS list_name", "upper(weight) AS code", "conversion AS factor")
-        elif kind in RATE_FILES:
-            series = {"list_name": F.lit(RATE_FILES[kind]), "code": F.lit(currency.upper())}
-            replaced = (F.col("list_name") == series["list_name"]) & F.col("code").eqNullSafe(series["code"])
-            entries = records.selectExpr("period AS year_period", "rate AS factor").withColumns(series)
-        else:
-            continue
-        keys = entries.drop("factor").columns
-        greatest = entries.dropna(subset=keys).groupBy(*keys).agg(F.max("factor").alias("factor"))
-        lookups = lookups.where(~replaced).unionByName(greatest, allowMissingColumns=True)
+        if use := list_file(name):
+            lookups = use.replace_in(lookups, records)
     return lookups

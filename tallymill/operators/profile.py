@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _AS_NUMBER = {
@@ -64,3 +64,9 @@ def totals_by_value(rows: DataFrame, columns: Sequence[str], by: str, amount: st
     texts = rows.selectExpr(by, f"abs({amount}) AS size", *(f"string({name}) AS {name}" for name in columns))
     values = texts.unpivot([by, "size"], list(columns), "column_name", "value").groupBy("column_name", by, "value")
     return values.agg(F.expr("count(*) AS row_count"), F.expr("ifnull(sum(size), 0) AS abs_total"))
+
+
+def totals_per_group(rows: DataFrame, amount: str, **groups: Column) -> DataFrame:
+    """Per value of the named `groups`, the `row_count` and the `control_total` of `amount`, 0 without a value."""
+    grouped = rows.groupBy(*(value.alias(name) for name, value in groups.items()))
+    return grouped.agg(F.expr("count(*) AS row_count"), F.expr(f"ifnull(double(sum({amount})), 0) AS control_total"))

@@ -13,7 +13,14 @@ from tallymill.concurrency import for_each, side_by_side
 from tallymill.functions.columns import derive, one_of
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.ingest.raw import LandedTables
-from tallymill.operators.profile import column_profile, null_counts, row_counts, stack, totals_by_value
+from tallymill.operators.profile import (
+    column_profile,
+    null_counts,
+    row_counts,
+    stack,
+    totals_by_value,
+    totals_per_group,
+)
 from tallymill.plans.reports import GROUPS, Marts, Report, control_totals, sheet_counts, tables_read
 from tallymill.plans.storage import RawTables, StoredMarts, Target, WarehouseBuild
 from tallymill.plans.warehouse import MARTS
@@ -22,7 +29,7 @@ from tallymill.sources.landing import Landing
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.reports import SHEET
 from tallymill.sources.scratch import checkpoint
-from tallymill.sources.tables import SOURCE, SYSTEM, OverlaidTables, Tables
+from tallymill.sources.tables import SOURCE, SYSTEM, OverlaidTables, Tables, site
 from tallymill.staging.conform import (
     ALL,
     ERP_LISTS,
@@ -47,6 +54,14 @@ CONTROL_AMOUNTS = {
     "production_opex": "cy_ytd",
     "production_volume_cost": "IF(measure = 'KG', cy_ytd, NULL)",
 }
+# The marts that the calendar, undelivered, category and process-account files reach, with the column that each
+# file decides and the amount to total by it.
+LISTED_COLUMNS = {
+    "open_order_lines": ("year_period", "revenue"),
+    "constant_currency": ("is_delivered", "revenue"),
+    "sales_and_orders": ("category_type", "revenue"),
+    "production_opex": ("category", "cy_ytd"),
+}
 DESCRIPTIVE_COLUMNS = {
     "open_receivables": ["sales_rep"],
     "general_ledger": ["account_description", "journal_remark"],
@@ -182,13 +197,27 @@ def refresh_marts(curated: Tables, landing: Landing, target: Target, now: dateti
     for_each(target.spark, tables, lambda table: _store_staged(table, staged_erp, target))
     marts = start_build(curated, raw, target, now, policy, conform=True, list_files=list_files).build(CONTROL_AMOUNTS)
     return stack(
-        rows.groupBy(F.lit(name).alias("mart"), SOURCE, SYSTEM).agg(
-            F.expr("count(*) AS row_count"), F.expr(f"ifnull(sum({CONTROL_AMOUNTS[name]}), 0) AS control_total")
-        )
+        totals_per_group(rows, CONTROL_AMOUNTS[name], mart=F.lit(name), **{key: F.col(key) for key in site(rows)})
         for name, rows in marts.items()
     )
 
 
+def refresh_lists(inputs: Tables, landing: Landing, target: Target, now: datetime, policy: Policy) -> DataFrame:
+    """Load the list files and, if all loaded, replace the marts of `LISTED_COLUMNS`.
+
+    Returns each mart's rows and control total per source and `value` of its listed column, so that
+    the audits of two runs show what an edit changed.
+    """
+    list_files = lists.load_lists(landing, target.area("lists"))
+    marts = start_build(inputs, RawTables(target), target, now, policy, list_files=list_files).build(LISTED_COLUMNS)
+    return stack(
+        totals_per_group(
+            marts[name], amount, mart=F.lit(name), source_database=F.col(SOURCE), value=F.col(column).cast("string")
+        )
+        for name, (column, amount) in LISTED_COLUMNS.items()
+    )
+
+
 def describe_marts(build: WarehouseBuild) -> DataFrame:
     """Store the marts that have `DESCRIPTIVE_COLUMNS`, and total each by every value of those columns."""
     return stack(

@@ -143,3 +143,10 @@ def test_lists_type_their_numbers_and_keep_their_codes(spark, tmp_path, store):
     with pytest.raises((PySparkException, Py4JJavaError), match="Malformed rate in lists/rates.csv"):
         lists.load_lists(land(spark, tmp_path, {"lists/rates.csv": "RATE\nO.76\n"}), store)
     assert store.read("rates").count() == 1
+
+
+def test_a_list_file_is_reported_if_unread_and_refused_without_its_columns(spark, tmp_path, store, caplog):
+    lists.load_lists(land(spark, tmp_path, {"lists/fiscal_calender.csv": "PERIOD\n202601\n"}), store)
+    assert "No mart reads lists/fiscal_calender.csv" in caplog.text
+    with pytest.raises(LoadRefused, match="lacks PERIOD_BEGIN_DATE, PERIOD_END_DATE"):
+        lists.load_lists(land(spark, tmp_path, {"lists/fiscal_calendar.csv": "PERIOD\n202601\n"}), store)

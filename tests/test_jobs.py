@@ -20,7 +20,7 @@ from tallymill.sources.archive import open_archive
 from tallymill.sources.landing import LoadRefused
 from tallymill.sources.tables import InputTables, OverlaidTables
 from tallymill.sql_definitions import definition
-from tests.building import land
+from tests.building import assert_rows, land
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -142,6 +142,38 @@ def test_an_edited_rate_file_changes_the_next_builds_revenue(spark, data, tmp_pa
     assert revenues[0] == pytest.approx(2 * revenues[1])
 
 
+def test_each_edited_list_file_changes_its_mart_unless_one_is_malformed(spark, data, tmp_path):
+    inputs = InputTables(spark, data)
+    accounts = [row.code for row in inputs.read("lookups").where("list_name = 'process_account'").collect()]
+    sold = f"SELECT doc_num, category FROM ({definition('sales_and_orders')}) WHERE kind = 'SALES'"
+    ((invoice, category),) = run_sql(f"{sold} AND source_database = 'US' AND category NOT NULL LIMIT 1", data)[1]
+    files = {
+        "fiscal_calendar": "PERIOD,PERIOD_BEGIN_DATE,PERIOD_END_DATE\n203001,2000-01-01,9999-12-31",
+        "undelivered_invoices": f"DATABASE,INVOICE_NUM\nUS,{invoice}\nUS,{invoice}",
+        "product_category": f"PRODUCT_CATEGORIES,CATEGORY_TYPE\n{category.upper()},Edited",
+        "production_process_accounts": "process,category,type,account_num\nP,EDITED,T," + "\nP,EDITED,T,".join(accounts),
+    }
+    land(spark, tmp_path, {f"lists/{name}.csv": text for name, text in files.items()})
+    command = f"refresh-lists --landing {tmp_path} --data {data} --target {tmp_path} --now 2026-08-14".split()
+    audit = cli.run(spark, cli.parse_arguments(command))
+    assert_rows(
+        audit.where("source_database = 'US'"),
+        "mart value",
+        [
+            ("open_order_lines", "203001"), ("constant_currency", "true"), ("constant_currency", "false"),
+            ("sales_and_orders", "Edited"), ("sales_and_orders", None), ("production_opex", "EDITED"),
+        ],
+    )
+    undelivered = run_sql(f"{sold} AND source_database = 'US' AND doc_num = {invoice}", data)[1]
+    assert_rows(audit.where("value = 'false'"), "row_count", [(len(undelivered),)])
+
+    before = files_below(tmp_path / "sales")
+    land(spark, tmp_path, {"lists/fiscal_calendar.csv": files["fiscal_calendar"].replace("12-31", "13-31")})
+    with pytest.raises((PySparkException, Py4JJavaError), match="Malformed period_end_date"):
+        cli.run(spark, cli.parse_arguments(command))
+    assert files_below(tmp_path / "sales") == before
+
+
 def test_each_file_of_the_sales_fact_holds_its_own_periods(spark, data, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     WarehouseBuild.open(spark, data, target=Target(spark, str(tmp_path))).build(["constant_currency"])
