@@ -81,6 +81,7 @@ _COMMANDS = {
     "build-payroll": ("Build the payroll facts and the accrued pay", _BUILD),
     "refresh": ("Load, build and report", f"group --landing --single-line {_BUILD} --format --conform"),
     "refresh-marts": ("Load ERP exports and lists, and build the ERP's marts", f"--landing --single-line {_BUILD}"),
+    "refresh-cube": ("Load and stage the cube's files, and rebuild its dimensions and statements", _LOAD),
     "refresh-lists": ("Load the lists, and rebuild the marts that they reach", f"--landing --single-line {_BUILD}"),
     "publish-sales": ("Publish the bucketed sales tables by name and audit them", f"{_BUILD} --schemas --buckets"),
     "report": ("Write a group's reports from the stored marts", "group --target --now --policy --format"),
@@ -159,6 +160,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
             return jobs.refresh(
                 args.group, inputs, landing, target, now, policy, args.format, conform=args.conform
             )
+        case "refresh-cube":
+            return jobs.refresh_cube(landing, target)
         case "refresh-lists":
             return jobs.refresh_lists(inputs, landing, target, now, policy)
         case "publish-sales":

@@ -23,7 +23,7 @@ from tallymill.operators.profile import (
 )
 from tallymill.plans.reports import GROUPS, Marts, Report, control_totals, sheet_counts, tables_read
 from tallymill.plans.storage import RawTables, StoredMarts, Target, WarehouseBuild
-from tallymill.plans.warehouse import MARTS
+from tallymill.plans.warehouse import MARTS, REPORTING_TIME
 from tallymill.policy import Policy
 from tallymill.sources.landing import Landing
 from tallymill.sources.literals import literal_frame
@@ -38,8 +38,10 @@ from tallymill.staging.conform import (
     KIND_COLUMNS,
     ConformedErp,
     conformed_cube,
+    cube_inputs,
     erp_inputs,
 )
+from tallymill.staging.cube import stage_tables
 from tallymill.staging.erp import StagedErp
 from tallymill.staging.spec import TEXT
 from tallymill.staging.tables import ERP_TABLES, STAGED, staged
@@ -62,6 +64,18 @@ LISTED_COLUMNS = {
     "sales_and_orders": ("category_type", "revenue"),
     "production_opex": ("category", "cy_ytd"),
 }
+# What the cube's refresh stores, each table with the column that its audit is sliced by and the amount to total.
+CUBE_STAGED = {
+    "facts": (cube.FACTS, "time_period", "amount"),
+    "edges": (cube.HIERARCHY, "dimension_type", "sibling_sort_order"),
+    "rates": (cube.RATES, "time_period", "rate"),
+}
+CUBE_MARTS = {
+    "account_dimension": ("statement_type", "depth"),
+    "entity_dimension": ("consolidation_view", "depth"),
+    "cube_facts_usd": ("time_period", "amount_usd"),
+    **dict.fromkeys(["balance_sheet", "income_statement"], ("time_period", "amount")),
+}
 DESCRIPTIVE_COLUMNS = {
     "open_receivables": ["sales_rep"],
     "general_ledger": ["account_description", "journal_remark"],
@@ -114,6 +128,26 @@ def merge_cube_periods(landing: Landing, target: Target) -> DataFrame:
     return target.cube_facts().merge(staged("stage_cube_facts", LandedTables(landing)))
 
 
+def refresh_cube(landing: Landing, target: Target) -> DataFrame:
+    """Go from the cube's fact, hierarchy and rate files to raw and staged tables, and on to the `CUBE_MARTS`.
+
+    The marts read nothing else, and none is touched if a file is absent or a number or time is
+    malformed. Returns each stored table's rows and control total per `slice`.
+    """
+    raw, store = RawTables(target), target.area("staging")
+    cube.load_tables(landing, raw.open)
+    typed = stage_tables(raw)
+    stored = for_each(target.spark, typed, lambda name: store.replace(name, typed[name]))
+    # No table of the cube depends on the reporting time.
+    build = WarehouseBuild(OverlaidTables(cube_inputs(stored), raw), raw, REPORTING_TIME, target=target)
+    audited = {name: (rows, *CUBE_MARTS[name]) for name, rows in build.build(CUBE_MARTS).items()}
+    audited |= {name: (stored[table], *columns) for name, (table, *columns) in CUBE_STAGED.items()}
+    return stack(
+        totals_per_group(rows, amount, table_name=F.lit(name), slice=F.col(by))
+        for name, (rows, by, amount) in audited.items()
+    )
+
+
 def conform_erp(staged_erp: StagedErp, target: Target) -> dict[str, DataFrame]:
     """Replace the conformed ERP tables and lists, and return them. Nothing is written if a mapped header is missing.
 

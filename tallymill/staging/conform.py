@@ -236,28 +236,30 @@ def erp_inputs(conformed: Mapping[str, DataFrame], curated: Tables) -> Tables:
     return OverlaidTables({**conformed, "products": products, "lookups": lookups}, curated)
 
 
-def conformed_cube(raw: Tables, lookups: DataFrame) -> dict[str, DataFrame]:
-    """The input tables that derive from the raw cube tables; its rates replace the forecast rates of `lookups`."""
+def cube_inputs(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """All that the cube's marts read, from its staged tables. The `lookups` hold only the rates, with every digit."""
 
     def shaped(name: str, rows: DataFrame) -> DataFrame:
         return _shaped(rows, StructType.fromDDL(SCHEMAS[name]))
 
-    rates = derive(
-        cube.stage_rates(raw.read(cube_files.RATES)).where(
-            f"rate_type = '{STATEMENT_RATE_TYPE}' AND destination_currency = '{USD}'"
-        ),
-        list_name=F.lit(FORECAST),
-        code="source_currency",
-        year_period=cube_period_key("time_period"),
-        factor="rate",
+    to_dollars = staged[cube_files.RATES].where(
+        f"rate_type = '{STATEMENT_RATE_TYPE}' AND destination_currency = '{USD}'"
     )
+    rates = derive(to_dollars, list_name=F.lit(FORECAST), year_period=cube_period_key("time_period"))
     return {
-        "cube_facts": shaped("cube_facts", cube.stage_facts(raw.read(cube_files.FACTS))),
-        "hierarchy_edges": shaped("hierarchy_edges", cube.stage_hierarchy(raw.read(cube_files.HIERARCHY))),
-        "lookups": lookups.where(F.col("list_name") != FORECAST).unionByName(shaped("lookups", rates).distinct()),
+        "cube_facts": shaped("cube_facts", staged[cube_files.FACTS]),
+        "hierarchy_edges": shaped("hierarchy_edges", staged[cube_files.HIERARCHY]),
+        "lookups": rates.selectExpr("list_name", "source_currency AS code", "year_period", "rate AS factor").distinct(),
     }
 
 
+def conformed_cube(raw: Tables, lookups: DataFrame) -> dict[str, DataFrame]:
+    """The input tables that derive from the raw cube tables; its rates replace the forecast rates of `lookups`."""
+    tables = cube_inputs(cube.stage_tables(raw))
+    rates = _shaped(tables["lookups"], StructType.fromDDL(SCHEMAS["lookups"]))
+    return tables | {"lookups": lookups.where(F.col("list_name") != FORECAST).unionByName(rates)}
+
+
 def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(_converted(rows, field.name, field.dataType).alias(field.name) for field in schema))
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import CUBE_TIME, Parser, parse_float, parse_time, strictly
 from tallymill.functions.text import clean_text
+from tallymill.ingest import cube as files
 from tallymill.operators.selection import latest_load
+from tallymill.sources.tables import Tables
 from tallymill.staging.spec import TEXT, UNTOUCHED, TableSpec
 
 
@@ -54,9 +56,9 @@ HIERARCHY = TableSpec(
 RATES = TableSpec({"rate": strictly(parse_float, "rate")}, conventions=_UPDATE_TIME, default=UNTOUCHED)
 
 
-def stage_facts(raw: DataFrame) -> DataFrame:
-    """Typed facts of every period, with the file that each came from."""
-    return FACTS.apply(raw, listed_only=True)
+def stage_facts(raw: DataFrame, *lineage: str) -> DataFrame:
+    """Typed facts of every period, with the file that each came from and any further `lineage` columns."""
+    return TableSpec({**FACTS.columns, **dict.fromkeys(lineage, UNTOUCHED)}).apply(raw, listed_only=True)
 
 
 def stage_hierarchy(raw: DataFrame) -> DataFrame:
@@ -67,3 +69,12 @@ def stage_hierarchy(raw: DataFrame) -> DataFrame:
 def stage_rates(raw: DataFrame) -> DataFrame:
     """The typed rates of the newest load. Each load holds all periods."""
     return RATES.apply(latest_load(raw, "ingested_at"))
+
+
+def stage_tables(raw: Tables) -> dict[str, DataFrame]:
+    """The three staged tables under their raw tables' names, each with its file and load time."""
+    return {
+        files.FACTS: stage_facts(raw.read(files.FACTS), "ingested_at"),
+        files.HIERARCHY: stage_hierarchy(raw.read(files.HIERARCHY)),
+        files.RATES: stage_rates(raw.read(files.RATES)),
+    }

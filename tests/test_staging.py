@@ -237,3 +237,29 @@ def test_a_refresh_goes_from_erp_exports_and_an_edited_list_to_reports(spark, tm
             ("discount_detail", 2, 8.0),
         ],
     )
+
+
+def test_only_the_newest_load_of_edges_and_of_rates_is_staged(spark):
+    loads = [("1", "not even a number", datetime(2026, 7, 1)), ("2", "1.5", datetime(2026, 8, 1))]
+    rows = literal_frame(spark, loads, "child_id string, rate string, ingested_at timestamp_ntz")
+    assert_rows(cube.stage_hierarchy(rows), "child_id", [(2,)])
+    assert_rows(cube.stage_rates(rows), "rate", [(1.5,)])
+
+
+def test_the_cube_refresh_stages_its_files_and_keeps_its_marts_if_one_is_malformed(spark, tmp_path, target):
+    tree = "DimensionType,DimID,ParentID,ParentName,ChildID,ChildName,ChildDescription,UpdateTime"
+    files = CUBE_EXPORTS | {"cube/hierarchy.csv": f"{tree}\nEntity,4,-2, Root ,1,Group, All ,8/3/2026 9:05:41 PM"}
+    files["cube/fxrates.csv"] = files["cube/fxrates.csv"].replace("1.25", "0.000000001")
+    audit = jobs.refresh_cube(land(spark, tmp_path, files), target).where("table_name = 'cube_facts_usd'")
+    assert audit.collect() == [("cube_facts_usd", "2026M7", 1, pytest.approx(1e-8, abs=0))]
+    assert_rows(
+        target.area("staging").read("cube_hierarchy"),
+        "dim_id parent_name child_description update_time source_file",
+        [(4, "Root", "All", datetime(2026, 8, 3, 21, 5, 41), "cube/hierarchy.csv")],
+    )
+
+    before = sorted(tmp_path.glob("warehouse/finance/**/*.parquet"))
+    broken = {"cube/hierarchy.csv": files["cube/hierarchy.csv"].replace("8/3", "18/3")}
+    with pytest.raises((PySparkException, Py4JJavaError), match="Malformed update_time"):
+        jobs.refresh_cube(land(spark, tmp_path, broken), target)
+    assert sorted(tmp_path.glob("warehouse/finance/**/*.parquet")) == before
