@@ -102,15 +102,17 @@ def build_staging(landing: Landing, target: Target, policy: Policy) -> DataFrame
     return null_counts(for_each(target.spark, STAGED, store))
 
 
-def stage_erp_tables(tables: Sequence[str], staged_erp: StagedErp, target: Target) -> DataFrame:
-    """Store raw ERP tables with every one of their columns typed.
+def stage_erp_tables(
+    tables: Sequence[str], staged_erp: StagedErp, target: Target, *, declared_only: bool = False
+) -> DataFrame:
+    """Store raw ERP tables with every one of their columns typed, or only the declared ones.
 
     Returns each column's profile, whether it `is_declared`, and as `rejected_count` how many of
     its nulls held text that did not fit the type.
     """
 
     def store_and_profile(table: str) -> DataFrame:
-        stored = _store_staged(table, staged_erp, target).drop(SOURCE, *erp.LINEAGE)
+        stored = _store_staged(table, staged_erp, target, declared_only).drop(SOURCE, *erp.LINEAGE)
         blanks = null_counts({table: staged_erp.stage(table, TEXT)}).selectExpr("column_name", "null_count AS blanks")
         profile = column_profile(stored, stored.columns).join(blanks, "column_name")
         return profile.select(
@@ -324,5 +326,5 @@ def _load(
     return tables, list_files
 
 
-def _store_staged(table: str, staged_erp: StagedErp, target: Target) -> DataFrame:
-    return target.area("staging").replace(table.lower(), staged_erp.stage(table))
+def _store_staged(table: str, staged_erp: StagedErp, target: Target, declared_only: bool = False) -> DataFrame:
+    return target.area("staging").replace(table.lower(), staged_erp.stage(table, declared_only=declared_only))

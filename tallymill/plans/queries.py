@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ingest import cube, erp, hr, lists
-from tallymill.ingest.raw import ArchivedTables, LandedTables, current_files, restore_archive, restore_current
+from tallymill.ingest.raw import ArchivedTables, LandedTables, restore_archive, restore_current
 from tallymill.plans import jobs
 from tallymill.plans.publishing import Schemas, publish_sales
 from tallymill.plans.reports import GROUPS, tables_read
-from tallymill.plans.storage import Target, WarehouseBuild
+from tallymill.plans.storage import RawTables, Target, WarehouseBuild
 from tallymill.plans.warehouse import REPORTING_TIME
 from tallymill.policy import Policy
 from tallymill.sources.archive import open_archive
@@ -29,10 +29,15 @@ def staging_build(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def stage_all_erp_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type every column of every ERP table that has landed as it is declared, and profile the columns."""
-    landing = current_files(open_archive(spark, data_dir, "export_records", "erp_records"), erp.FOLDER)
-    staged = StagedErp(LandedTables(landing), InputTables(spark, data_dir).read("erp_columns"))
-    return jobs.stage_erp_tables(erp.landed_tables(landing), staged, Target(spark, target))
+    """Load every declared ERP table, store its declared columns with their types, and profile those."""
+    destination = Target(spark, target)
+    raw = RawTables(destination)
+    staged = StagedErp(raw, InputTables(spark, data_dir).read("erp_columns"))
+    landing = restore_current(open_archive(spark, data_dir, "export_records", "erp_records"), erp.FOLDER)
+    erp.load_tables(staged.tables(), landing, raw.open)
+    return jobs.stage_erp_tables(staged.tables(), staged, destination, declared_only=True).select(
+        "table_name", "column_name", "row_count", "null_count", "rejected_count", "checksum"
+    )
 
 
 def conform_erp_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

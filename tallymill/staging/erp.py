@@ -72,20 +72,23 @@ class StagedErp:
         for table, *column in sorted(erp_columns.select("table_name", *Declared._fields).collect()):
             self._declared.setdefault(table.upper(), []).append(Declared(*column))
 
+    def tables(self) -> list[str]:
+        return list(self._declared)
+
     def declared(self, table: str) -> list[Declared]:
         return self._declared.get(table.upper(), [])
 
     def raw(self, table: str) -> DataFrame:
         return self._read(table.lower())
 
-    def stage(self, table: str, parser: Parser | None = None) -> DataFrame:
-        """Every column of a table, with lineage. Undeclared ones stay trimmed text; `parser` overrides all types."""
+    def stage(self, table: str, parser: Parser | None = None, *, declared_only: bool = False) -> DataFrame:
+        """A table's columns, with lineage. Undeclared ones stay trimmed text, or go; `parser` overrides all types."""
         raw, declared = self.raw(table), self.declared(table)
         known = {SOURCE, *LINEAGE, *(column_name(column.header_name) for column in declared)}
         taken = {column.column_name for column in declared}
-        others = [Declared(name, f"{name}_undeclared" if name in taken else name, "text") for name in raw.columns]
-        columns = [*declared, *(column for column in others if column.header_name not in known)]
-        return raw.select(SOURCE, *(typed(raw, column, parser) for column in columns), *LINEAGE)
+        others = [] if declared_only else [name for name in raw.columns if name not in known]
+        texts = [Declared(name, f"{name}_undeclared" if name in taken else name, "text") for name in others]
+        return raw.select(SOURCE, *(typed(raw, column, parser) for column in declared + texts), *LINEAGE)
 
 
 def typed(raw: DataFrame, column: Declared, parser: Parser | None = None) -> Column:

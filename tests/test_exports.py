@@ -83,7 +83,10 @@ def newest(snapshots, table):
 def test_every_table_is_staged_to_its_declared_values(spark, data, snapshots, tmp_path):
     profile = queries.stage_all_erp_tables(spark, data, str(tmp_path)).collect()
     assert len({row.table_name for row in profile}) == 34
-    assert {row.column_name for row in profile if not row.is_declared} == {"spare_char_1", "local_review_date"}
+    declared = pq.read_table(f"{data}/erp_columns.parquet", columns=["table_name", "column_name"]).to_pylist()
+    assert sorted(row[:2] for row in profile) == sorted(tuple(column.values()) for column in declared)
+    for area, is_kept in (("raw", True), ("staging", False)):
+        assert ("local_review_date" in pq.read_table(tmp_path / area / "lot").column_names) == is_kept
     for table in snapshots:
         expected = newest(snapshots, table)
         stored = pq.read_table(tmp_path / "staging" / table.lower(), columns=list(expected[0])).to_pylist()
