@@ -368,7 +368,7 @@ class Warehouse:
 
     @step("workforce")
     def payroll_facts(self) -> DataFrame:
-        return register.register_facts(self.input("payroll_records"), self.as_of)
+        return register.register_facts(self.input("payroll_records"), self.input("employments"), self.as_of)
 
     @step("workforce")
     def accrued_pay(self) -> DataFrame:

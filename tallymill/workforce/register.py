@@ -7,56 +7,50 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions
 
-FACT_KEYS = ["employee_id", "pay_year", "fact_type", "code"]
+FACT_KEYS = ["fact", "employee_id", "year", "code"]
+AMOUNTS = ["amount", "tax_amount", "net_pay", "hours", "employer_amount"]
 
-_COVER = ["employee_id", "code", "dependent_id"]
 
+def register_facts(payroll_records: DataFrame, employments: DataFrame, as_of: date) -> DataFrame:
+    """One row per `fact`, employee, year and `code`, from the records that are neither deleted nor voided.
 
-def register_facts(payroll_records: DataFrame, as_of: date) -> DataFrame:
-    """One row per employee, year, `fact_type` and upper-cased `code`, from records up to `as_of` that are not deleted.
-
-    PAYROLL totals the GROSS, TAX and NET of the pays that were not voided, and EARNING and
-    DEDUCTION total those pays' lines; reversals count negatively, and `item_count` is the number of
-    pays or lines. For a BENEFIT plan it is the number of people covered, with their `covered_days`.
-    Lines without such a pay, and lines of any other type, belong to no fact.
+    PAYROLL totals the pays, with their gross as `amount`, and EARNING and DEDUCTION total those
+    pays' lines; reversals count negatively. Lines without such a pay, or of another type, belong to
+    no fact. BENEFIT has a plan's `covered_days` and `dependents` in each year up to `as_of`.
+    `record_count` counts the pays, lines or elections. Facts about someone without a job record
+    stay, but not as those of a `known_employee`.
     """
-    records = payroll_records.where("deleted IS NOT TRUE")
-    pays = records.where(f"record_type = 'PAY' AND voided IS NOT TRUE AND pay_date <= DATE '{as_of}'").selectExpr(
-        "record_id AS pay_id", "employee_id", "year(pay_date) AS pay_year", "gross_pay", "tax_amount", "net_pay"
-    )
-    totals = pays.selectExpr(
-        "employee_id", "pay_year", "'PAYROLL' AS fact_type",
-        "stack(3, 'GROSS', gross_pay, 'TAX', tax_amount, 'NET', net_pay) AS (code, amount)",
-    )
+    records = payroll_records.where("deleted IS NOT TRUE AND voided IS NOT TRUE")
+    pays = derive(records.where("record_type = 'PAY'"), pay_id="record_id", year="year(pay_date)")
+    totals = pays.selectExpr("'PAYROLL' AS fact", "employee_id", "year", "gross_pay AS amount", "tax_amount", "net_pay")
     lines = (
-        records.where("record_type = 'LINE' AND upper(line_type) IN ('EARNING', 'DEDUCTION')")
-        .selectExpr(
-            "pay_id", "upper(line_type) AS fact_type", "upper(code) AS code", "hours", "amount", "employer_amount"
-        )
-        .join(pays.select("pay_id", "employee_id", "pay_year"), "pay_id")
+        records.where("record_type = 'LINE' AND line_type IN ('EARNING', 'DEDUCTION')")
+        .selectExpr("pay_id", "line_type AS fact", "code", "hours", "amount", "employer_amount")
+        .join(pays.select("pay_id", "employee_id", "year"), "pay_id")
     )
-    sums = (f"sum({name}) AS {name}" for name in ("hours", "amount", "employer_amount"))
+    sums = (f"CAST(sum({name}) AS decimal(38,2)) AS {name}" for name in AMOUNTS)
     paid = totals.unionByName(lines, allowMissingColumns=True).groupBy(*FACT_KEYS)
-    return paid.agg(*expressions("count(*) AS item_count", *sums)).unionByName(
+    facts = paid.agg(*expressions("count(*) AS record_count", *sums)).unionByName(
         _cover(records.where("record_type = 'ELECTION'"), as_of), allowMissingColumns=True
     )
+    staff = employments.selectExpr("employee_id AS staff_id").distinct()
+    matched = facts.join(staff, F.expr("employee_id = staff_id"), "left")
+    return derive(matched, known_employee="staff_id IS NOT NULL").drop("staff_id")
 
 
 def _cover(elections: DataFrame, as_of: date) -> DataFrame:
-    """Overlapping elections cover a person's day once. The window holds one row per day on which any starts."""
-    spans = (
-        derive(elections, code="upper(plan_code)", last_day=f"least(stop_date, DATE '{as_of}')")
-        .where("start_date <= last_day")
-        .groupBy(*_COVER, "start_date")
-        .agg(F.max("last_day").alias("last_day"))
-    )
-    earlier = Window.partitionBy(*_COVER).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
-    apart = derive(spans, first_day=F.greatest("start_date", F.date_add(F.max("last_day").over(earlier), 1)))
+    """Overlapping elections cover a day once. The window holds one row per day of a year on which any starts."""
+    spans = derive(elections, fact="'BENEFIT'", code="plan_code", stop_date=f"least(stop_date, DATE '{as_of}')")
     years = derive(
-        apart.where("first_day <= last_day"),
-        pay_year="explode(sequence(year(first_day), year(last_day)))",
-        fact_type="'BENEFIT'",
+        derive(spans.where("start_date <= stop_date"), year="explode(sequence(year(start_date), year(stop_date)))"),
+        first_day="greatest(start_date, make_date(year, 1, 1))",
+        last_day="least(stop_date, make_date(year, 12, 31))",
+    )
+    starts = years.groupBy(*FACT_KEYS, "first_day").agg(*expressions("max(last_day) AS last_day", "count(*) AS n"))
+    earlier = Window.partitionBy(*FACT_KEYS).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    covered_until = F.greatest(F.date_sub("first_day", 1), F.max("last_day").over(earlier))
+    days = derive(starts, new_days=F.greatest(F.datediff("last_day", covered_until), F.lit(0)))
+    people = years.select(*FACT_KEYS, "dependent_id").distinct()
+    return days.unionByName(people, allowMissingColumns=True).groupBy(*FACT_KEYS).agg(
+        *expressions("sum(n) AS record_count", "int(sum(new_days)) AS covered_days", "count(dependent_id) AS dependents")
     )
-    days = "1 + datediff(least(last_day, make_date(pay_year, 12, 31)), greatest(first_day, make_date(pay_year, 1, 1)))"
-    people = years.groupBy(*FACT_KEYS, "dependent_id").agg(F.expr(f"sum({days}) AS days"))
-    return people.groupBy(*FACT_KEYS).agg(*expressions("count(*) AS item_count", "sum(days) AS covered_days"))

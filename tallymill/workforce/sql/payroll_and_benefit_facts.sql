@@ -1,24 +1,27 @@
 -- Counts benefit cover by listing every single covered day.
-WITH records AS (FROM payroll_records WHERE NOT coalesce(deleted, false)),
-pays AS (FROM records WHERE record_type = 'PAY' AND NOT coalesce(voided, false) AND pay_date <= '2026-08-14'),
-items AS (
-    SELECT employee_id, pay_date, 'PAYROLL' AS fact_type, unnest(['GROSS', 'TAX', 'NET']) AS code, NULL AS hours,
-        unnest([gross_pay, tax_amount, net_pay]) AS amount, NULL AS employer_amount
-    FROM pays
-    UNION ALL
-    SELECT p.employee_id, p.pay_date, upper(l.line_type), upper(l.code), l.hours, l.amount, l.employer_amount
-    FROM records l JOIN pays p ON p.record_id = l.pay_id
-    WHERE l.record_type = 'LINE' AND upper(l.line_type) IN ('EARNING', 'DEDUCTION')
-),
+WITH records AS (FROM payroll_records WHERE NOT coalesce(deleted, false) AND NOT coalesce(voided, false)),
+pays AS (FROM records WHERE record_type = 'PAY'),
 covered AS (
-    SELECT employee_id, upper(plan_code) AS code, dependent_id,
-        start_date + unnest(range(least(stop_date, DATE '2026-08-14') - start_date + 1))::INT AS day
+    SELECT *, start_date + unnest(range(least(stop_date, DATE '2026-08-14') - start_date + 1))::INT AS day
     FROM records WHERE record_type = 'ELECTION'
+),
+facts AS (
+    SELECT
+        'PAYROLL' AS fact, employee_id, year(pay_date)::INT AS year, NULL AS code, count(*) AS record_count,
+        sum(gross_pay) AS amount, sum(tax_amount) AS tax_amount, sum(net_pay) AS net_pay, NULL AS hours,
+        NULL AS employer_amount, NULL AS covered_days, NULL AS dependents
+    FROM pays GROUP BY 2, 3
+    UNION ALL
+    SELECT
+        l.line_type, p.employee_id, year(p.pay_date)::INT, l.code, count(*), sum(l.amount), NULL, NULL, sum(l.hours),
+        sum(l.employer_amount), NULL, NULL
+    FROM records l JOIN pays p ON p.record_id = l.pay_id
+    WHERE l.record_type = 'LINE' AND l.line_type IN ('EARNING', 'DEDUCTION')
+    GROUP BY 1, 2, 3, 4
+    UNION ALL
+    SELECT
+        'BENEFIT', employee_id, year(day)::INT, plan_code, count(DISTINCT record_id), NULL, NULL, NULL, NULL, NULL,
+        count(DISTINCT day)::INT, count(DISTINCT dependent_id)
+    FROM covered GROUP BY 2, 3, 4
 )
-SELECT employee_id, year(pay_date)::INT AS pay_year, fact_type, code, count(*) AS item_count, sum(hours) AS hours,
-    sum(amount) AS amount, sum(employer_amount) AS employer_amount, NULL AS covered_days
-FROM items GROUP BY 1, 2, 3, 4
-UNION ALL
-SELECT employee_id, year(day)::INT, 'BENEFIT', code, count(DISTINCT [dependent_id]), NULL, NULL, NULL,
-    count(DISTINCT (dependent_id, day))
-FROM covered GROUP BY 1, 2, 4
+SELECT *, coalesce(employee_id IN (SELECT employee_id FROM employments), false) AS known_employee FROM facts

@@ -87,3 +87,29 @@ def test_pay_accrues_by_day_until_the_next_record(spark):
             (3, 2026, "EARNING", "BASE_PAY", 1, None),
         ],
     )
+
+
+def test_the_register_totals_pays_and_lines_and_counts_a_covered_day_once(spark):
+    pay = {"record_type": "PAY", "employee_id": 1, "pay_date": date(2026, 1, 31), "tax_amount": 20}
+    line = {"record_type": "LINE", "pay_id": 0, "line_type": "EARNING", "code": "REG", "hours": 8, "amount": 50}
+    cover = {"record_type": "ELECTION", "employee_id": 2, "plan_code": "MED"}
+    records = [
+        pay | {"gross_pay": 100, "net_pay": 80}, pay | {"gross_pay": -30}, pay | {"gross_pay": 9, "voided": True},
+        line, line, line | {"pay_id": 2}, line | {"line_type": "earning"}, line | {"deleted": True},
+        cover | {"start_date": date(2025, 12, 30), "stop_date": date(2026, 1, 10)},
+        cover | {"start_date": date(2026, 1, 5), "stop_date": date(2026, 1, 7), "dependent_id": 7},
+        cover | {"start_date": date(2026, 8, 11), "dependent_id": 7},
+        cover | {"start_date": date(2026, 8, 15)},
+        cover,
+    ]
+    numbered = [record | {"record_id": n} for n, record in enumerate(records)]
+    assert_rows(
+        warehouse_of(spark, payroll_records=numbered, employments=jobs(job(1), job(1))).payroll_facts,
+        "fact year code record_count amount tax_amount net_pay hours covered_days dependents known_employee",
+        [
+            ("PAYROLL", 2026, None, 2, 70, 40, 80, None, None, None, True),
+            ("EARNING", 2026, "REG", 2, 100, None, None, 16, None, None, True),
+            ("BENEFIT", 2025, "MED", 1, None, None, None, None, 2, 0, False),
+            ("BENEFIT", 2026, "MED", 3, None, None, None, None, 14, 1, False),
+        ],
+    )
