@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach, broadcast_if_small
+from tallymill.sources.scratch import stored
 
 ROWS_PER_PIECE = 1_000_000
 
 
 def cluster(rows: DataFrame, column: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """`rows` in tasks that each hold one sorted range of `column`. They are read more than once.
+    """`rows` in tasks that each hold one sorted range of `column`. They are computed once, and stored meanwhile.
 
     A value with more than `rows_per_piece` rows is cut into pieces of about that size, which can go
-    to different tasks. Floating-point columns have no say in a row's piece: a sum of them may come
-    out differently when a lost task is run again.
+    to different tasks.
     """
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
     pieces = rows.groupBy(column).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-    exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
     sized = attach(rows, broadcast_if_small(pieces), [column])
-    ranges = sized.repartitionByRange(column, F.pmod(F.xxhash64(*exact), "_pieces"))
-    return ranges.drop("_pieces").sortWithinPartitions(column)
+    ranges = sized.repartitionByRange(column, F.pmod(F.xxhash64("_row"), "_pieces"))
+    return ranges.drop("_row", "_pieces").sortWithinPartitions(column)

@@ -5,7 +5,8 @@ by accounts and periods rather than by rows.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,9 @@ def follow_new_orders(
     def orders(batch: DataFrame) -> DataFrame:
         warehouse = current()
         ranges = created_recently(batch, warehouse.now).groupBy(SOURCE).agg(F.min("doc_num"), F.max("doc_num"))
-        in_range = " OR ".join(f"doc_num BETWEEN {first} AND {last}" for _, first, last in ranges.collect())
-        return _per_order(derive(warehouse.new_order_lines(batch.where(in_range or "false")), line_count="bigint(1)"))
+        spans = [(F.col(SOURCE) == source) & F.col("doc_num").between(*ends) for source, *ends in ranges.collect()]
+        in_range = batch.where(reduce(or_, spans, F.lit(False)))
+        return _per_order(derive(warehouse.new_order_lines(in_range), line_count="bigint(1)"))
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return _per_order(stored.where(is_new(current().now)).unionByName(arrived))
