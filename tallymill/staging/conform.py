@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, NumericType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, IntegralType, LongType, NumericType, StructType
 
 from tallymill.functions.columns import derive, one_of
 from tallymill.functions.parsing import parse_decimal, parse_exact_whole
@@ -265,10 +265,10 @@ def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _converted(rows: DataFrame, name: str, data_type: DataType) -> Column:
-    """A column at another type, or null if there is none. Numbers are plain decimal text, rounded half up."""
+    """A column at another type, or null if there is none. Exact numbers are plain decimal text, rounded half up."""
     if name not in rows.columns:
         return F.lit(None).cast(data_type)
-    if not isinstance(data_type, NumericType):
+    if not isinstance(data_type, DecimalType | IntegralType):
         return F.col(name).try_cast(data_type)
     exact = data_type if isinstance(data_type, DecimalType) else DecimalType(19, 0)
     if isinstance(rows.schema[name].dataType, NumericType):

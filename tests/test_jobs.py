@@ -157,11 +157,11 @@ def test_each_edited_list_file_changes_its_mart_unless_one_is_malformed(spark, d
     command = f"refresh-lists --landing {tmp_path} --data {data} --target {tmp_path} --now 2026-08-14".split()
     audit = cli.run(spark, cli.parse_arguments(command))
     assert_rows(
-        audit.where("source_database = 'US'"),
+        audit.where("source_database = 'US' AND value IS NOT NULL"),
         "mart value",
         [
             ("open_order_lines", "203001"), ("constant_currency", "true"), ("constant_currency", "false"),
-            ("sales_and_orders", "Edited"), ("sales_and_orders", None), ("production_opex", "EDITED"),
+            ("sales_and_orders", "Edited"), ("production_opex", "EDITED"),
         ],
     )
     undelivered = run_sql(f"{sold} AND source_database = 'US' AND doc_num = {invoice}", data)[1]

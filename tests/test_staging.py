@@ -135,7 +135,7 @@ EXPORTS = {
     "|Posting-year|Posting-period\nP3|6|KG|12|2026|7",
 }
 CUBE_EXPORTS = {
-    "cube/facts_2026M7.csv": "EntityID,Currency,TimePeriod,Amount\n1,EUR,2026M7,10",
+    "cube/facts_2026M7.csv": "EntityID,Currency,TimePeriod,Amount\n1,EUR,2026M7,10.4",
     "cube/hierarchy.csv": "DimensionType,ParentID,ChildID,ChildName\nEntity,-2,1,Group",
     "cube/fxrates.csv": "TimePeriod,RateType,SourceCurrency,DestinationCurrency,Rate"
     "\n2026M7,AverageRate_Fcst,EUR,USD,1.25\n2026M7,BudgetRate,EUR,USD,9",
@@ -209,7 +209,7 @@ def test_erp_exports_reach_the_marts_without_mixing_systems(spark, tmp_path, fil
     in_each_system(
         warehouse.sales_and_orders, "week quarter group_product cust_product", [(27, "Q3", "OstraP3", "OstraGum")] * 2
     )
-    assert_rows(warehouse.cube_facts_usd, "amount_usd", [(12.5,)])
+    assert_rows(warehouse.cube_facts_usd, "amount_usd", [(13.0,)])
     assert_rows(warehouse.entity_dimension, "entity_code is_leaf", [("Group", True)])
 
 
@@ -251,7 +251,7 @@ def test_the_cube_refresh_stages_its_files_and_keeps_its_marts_if_one_is_malform
     files = CUBE_EXPORTS | {"cube/hierarchy.csv": f"{tree}\nEntity,4,-2, Root ,1,Group, All ,8/3/2026 9:05:41 PM"}
     files["cube/fxrates.csv"] = files["cube/fxrates.csv"].replace("1.25", "0.000000001")
     audit = jobs.refresh_cube(land(spark, tmp_path, files), target).where("table_name = 'cube_facts_usd'")
-    assert audit.collect() == [("cube_facts_usd", "2026M7", 1, pytest.approx(1e-8, abs=0))]
+    assert audit.collect() == [("cube_facts_usd", "2026M7", 1, pytest.approx(1.04e-8, rel=1e-9, abs=0))]
     assert_rows(
         target.area("staging").read("cube_hierarchy"),
         "dim_id parent_name child_description update_time source_file",
