@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.llm import chat, decontamination, language, mixing, models, simhash, token_shards, toxicity
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
+from tallymill.llm.search import TOP_K, search
 from tallymill.llm.secret_scan import scan_secrets
 from tallymill.llm.text_units import SEPARATORS
 from tallymill.session import session_builder
@@ -48,6 +49,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option("--benchmark", required=True, help="a Parquet table of item_id and text")
     option("--cut", action="store_true", help="keep every document, and cut out the overlapping words")
 
+    option = command("search", "Rank the documents for each item by the terms that they share").add_argument
+    option("--items", required=True, help="a Parquet table of item_id and text")
+    option("--top", type=int, default=TOP_K, help="how many documents to list per item")
+
     option = command("mix", "Select documents to target weights, and add their slot in the training order").add_argument
     option("--weights", help="a Parquet table of source and weight (default: tempered source sizes)")
     option("--seed", type=int, default=0, help="decides the order within each source")
@@ -93,6 +98,8 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "decontaminate":
             overlaps = decontamination.find_overlaps(rows, spark.read.parquet(args.benchmark))
             return (decontamination.remove_hit_words if args.cut else decontamination.drop_contaminated)(rows, overlaps)
+        case "search":
+            return search(rows, spark.read.parquet(args.items), top_k=args.top)
         case "mix":
             weights = spark.read.parquet(args.weights) if args.weights else mixing.tempered_weights(rows)
             return mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed), selected_only=True)

@@ -9,6 +9,7 @@ from tallymill.functions.columns import ColumnLike
 from tallymill.llm import chat, decontamination, language, mixing, secret_scan, simhash, token_shards, toxicity
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
+from tallymill.llm.search import search
 from tallymill.llm.tables import read_table
 from tallymill.sources.scratch import scratch_folder
 
@@ -94,6 +95,11 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best, with their ranks and scores."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text of each as read back from its examples.
 
