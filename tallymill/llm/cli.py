@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.llm import chat, decontamination, language, mixing, models, simhash, token_shards, toxicity
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
+from tallymill.llm.repair import repair_conversations, repaired_turns
 from tallymill.llm.search import TOP_K, search
 from tallymill.llm.secret_scan import scan_secrets
 from tallymill.llm.text_units import SEPARATORS
@@ -30,6 +31,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command("format-chats", "Turn conversation rows into one example per reply")
     command("train-language", "Learn a language model from the column lang")
 
+    option = command("repair-chats", "Make conversations alternate, without blank or repeated turns").add_argument
+    option("--edits", action="store_true", help="write the edits with their faults and costs instead of the turns")
+
     option = command("identify-language", "Add each text's language and its probability").add_argument
     option("--model", required=True, help="the output of train-language")
 
@@ -87,6 +91,9 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
             return scan_secrets(rows)
         case "format-chats":
             return chat.join_parts(chat.expand_replies(rows))
+        case "repair-chats":
+            edits = repair_conversations(rows)
+            return edits if args.edits else repaired_turns(edits)
         case "identify-language":
             return language.identify_language(rows, models.load_language_model(spark, args.model))
         case "score-toxicity":
