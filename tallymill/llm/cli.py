@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import chat, decontamination, language, mixing, models, simhash, token_shards, toxicity
+from tallymill.llm.jaccard import Similarity, jaccard_groups
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
 from tallymill.llm.repair import repair_conversations, repaired_turns
@@ -49,6 +50,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option = command("dedup-near", "Keep one document of each group of near duplicates").add_argument
     option("--max-distance", type=int, default=simhash.MAX_DISTANCE, help="the bits in which fingerprints may differ")
 
+    option = command("group-copies", "Name each document's group of near copies by Jaccard similarity").add_argument
+    option("--words", type=int, default=Similarity.shingle_words, help="the words of a shingle")
+    option("--percent", type=int, default=Similarity.min_percent, help="the similarity from which documents link")
+
     option = command("decontaminate", "Drop the documents that overlap with test items").add_argument
     option("--benchmark", required=True, help="a Parquet table of item_id and text")
     option("--cut", action="store_true", help="keep every document, and cut out the overlapping words")
@@ -102,6 +107,8 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
             return remove_repeated_units(rows, unit=args.unit)
         case "dedup-near":
             return simhash.drop_near_duplicates(rows, max_distance=args.max_distance)
+        case "group-copies":
+            return jaccard_groups(rows, Similarity(args.words, args.percent))
         case "decontaminate":
             overlaps = decontamination.find_overlaps(rows, spark.read.parquet(args.benchmark))
             return (decontamination.remove_hit_words if args.cut else decontamination.drop_contaminated)(rows, overlaps)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike
 from tallymill.llm import chat, decontamination, language, mixing, secret_scan, simhash, token_shards, toxicity
+from tallymill.llm.jaccard import Similarity, jaccard_groups
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
 from tallymill.llm.search import search
@@ -15,6 +16,7 @@ from tallymill.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+NEAR_COPIES = Similarity(shingle_words=4, min_percent=85)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct four-word shingles, and the smallest id among its `NEAR_COPIES`."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from test items, a digest of those items, and the verdict."""
     docs = read_table(spark, data_dir, "documents")
