@@ -137,7 +137,7 @@ def _choose(cells: DataFrame, last_part: int, fan_in: int) -> DataFrame:
 def _edits(parts: DataFrame) -> DataFrame:
     steps = per_batch(_steps, "array<struct<edit: string, row: int, initial: string>>")("terminals", "wanted")
     edits = parts.select(*_PART, "rows", F.posexplode(steps).alias("step", "chosen")).selectExpr(
-        *_PART, "step", "chosen.edit", "chosen.initial", "rows[chosen.row] AS row"
+        *_PART, "step", "chosen.edit", "chosen.initial", "get(rows, chosen.row) AS row"
     )
     truncation = F.expr(f"IF(edit != 'D' AND row.fault = 'truncated', {TRUNCATED_COST}, 0)")
     return edits.select(

@@ -64,15 +64,15 @@ def test_reports_match_a_plain_repair_however_conversations_are_cut(spark, optio
 
 
 def test_edits_name_their_faults_and_give_the_repaired_turns(spark):
-    said = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (4, "user", "Hello"), (5, "user", "So?")]
+    said = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (4, "user", "Hello")]
+    said += [(5, "user", "So?"), (6, "assistant", "Yes."), (7, "user", "Why?")]
     edits = repair_conversations(turns_of(spark, [(7, *row) for row in said]))
-    assert edits.orderBy("step").select("edit", "fault", "gap", "cost").collect() == [
-        ("K", None, 0, 0), ("K", None, 0, 0), ("D", "duplicate", 0, 3), ("R", "truncated", 2, 3), ("K", None, 0, 0),
-        ("I", None, 0, 2),
-    ]
-    assert [row[1:] for row in repaired_turns(edits).orderBy("turn").collect()] == [
-        (0, "system", "Be brief."), (1, "user", "Hi!"), (2, "assistant", "Hello"), (3, "user", "So?"), (4, "assistant", ""),
+    assert edits.where("edit != 'K'").orderBy("step").select("step", "edit", "fault", "gap", "cost").collect() == [
+        (2, "D", "duplicate", 0, 3), (3, "R", "truncated", 2, 3), (7, "I", None, 0, 2),
     ]
+    texts = ["Be brief.", "Hi!", "Hello", "So?", "Yes.", "Why?", ""]
+    expected = zip(range(7), ["system", *["user", "assistant"] * 3], texts)
+    assert [row[1:] for row in repaired_turns(edits).orderBy("turn").collect()] == list(expected)
 
 
 def test_no_rows_give_no_edits(spark):
