@@ -19,12 +19,20 @@ NAVIGATION_LINES = (
     "home", "menu", "search", "log ?in", "sign (?:in|up)", "register", "next", "previous", "read more", "share",
     "back to top", "skip to (?:main )?content", "contact us", "about us", r"page \d+ of \d+",
 )
-# Wording of legal notices and page furniture.
+# How a sentence of a legal notice or of page furniture begins.
 BOILERPLATE_PHRASES = (
-    "all rights reserved", r"(?:copyright|©) (?:\(c\) |© )?\d{4}", "licensed under",
-    "released under the .{1,40}license", "privacy policy", "cookie policy", "uses? cookies",
-    "terms of (?:use|service)", "enable javascript", "subscribe to our newsletter", "lorem ipsum",
+    "all rights reserved",
+    r"(?:copyright|©|\(c\)) (?:\(c\) |© )?\d{4}",
+    r"(?:this \w+ is )?(?:licensed|released|distributed) under (?:(?:the|an?) .{1,60}licen[cs]e|cc[ -]?(?:by|0))",
+    "(?:this|our) (?:web ?)?site uses cookies",
+    "we use cookies to (?:analy[sz]e|enhance|ensure|give you|improve|personali[sz]e|provide)",
+    "by (?:clicking|continuing|using).{1,80} you (?:accept|agree|consent)",
+    r"(?:(?:read|see) )?(?:our )?(?:(?:privacy|cookie) policy|terms of (?:use|service))(?! *\p{L})",
+    "(?:please )?enable javascript",
+    "subscribe to our newsletter",
+    "lorem ipsum dolor",
 )
+_NO_WORD = r"[^\p{L}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,9 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     lines, each under the first rule that it fails, and `lost_words` counts their words.
 
     A document is kept unless it has `base_failed` or loses over `max_lost_percent` of its words.
-    Every row is judged on its own, without a shuffle. A null text counts as empty and stays null.
+    Every row, repeated or not, is judged on its own and whole, however long, without a shuffle. A
+    null text counts as empty and stays null. Added columns replace those of their names, all others
+    stay, and no rows give no rows.
     """
 
     def verdict(words: Column, lines: Column, repeated: Column) -> Column:
@@ -105,7 +115,8 @@ def _judge(line: Column, rules: QualityRules) -> Column:
         def says(pattern: str) -> Column:
             return (n_words <= rules.notice_words) & line.rlike(f"(?i){pattern}")
 
-        is_link = says(rf"\A\W*(?:{_any_of(rules.navigation_lines)})\W*\z")
+        is_link = says(rf"\A{_NO_WORD}*+(?:{_any_of(rules.navigation_lines)}){_NO_WORD}*+\z")
+        is_notice = says(rf"(?:\A{_NO_WORD}*?|[.!?|] ++)(?:{_any_of(rules.boilerplate_phrases)})")
         is_unfinished = F.when(n_words <= rules.fragment_words, ~line.rlike(rf"{SENTENCE_END}\s*\z")).otherwise(
             ~line.rlike(SENTENCE_END)
         )
@@ -113,7 +124,7 @@ def _judge(line: Column, rules: QualityRules) -> Column:
         failed = (
             F.when(n_words == 0, None)
             .when(is_link | exceeds(MENU_SEPARATOR, rules.max_separator_share), "navigation")
-            .when(says(_any_of(rules.boilerplate_phrases)), "boilerplate")
+            .when(is_notice, "boilerplate")
             .when(is_unfinished | is_noisy, "punctuation")
         )
         return F.struct(line.alias("text"), words.alias("words"), n_words.alias("n_words"), failed.alias("failed"))

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from tallymill.llm import quality
 from tallymill.llm.quality import QualityRules, clean_lines
 from tallymill.llm.queries import line_quality
 from tallymill.llm.tables import read_table
@@ -30,6 +31,44 @@ def test_measures_match_a_plain_count(spark, data_root):
     ]
 
 
+def plain_failure(line):
+    n_words = len(re.findall(r"[^ \t-\r]+", line))
+    first = next((n for n, character in enumerate(line) if character.isalnum()), len(line))
+    starts = [*range(first + 1), *(match.end() for match in re.finditer("[.!?|] +", line))]
+    phrases = [re.compile(phrase.replace(r"\p{L}", r"[^\W\d_]"), re.I) for phrase in quality.BOILERPLATE_PHRASES]
+    ends = [match.end() for match in re.finditer(quality.SENTENCE_END.replace(r"\z", r"\Z"), line, re.ASCII)]
+    is_link = any(re.fullmatch(rf"(?i){link}[\W_]*", line[first:]) for link in quality.NAVIGATION_LINES)
+    if is_link or len(re.findall(quality.MENU_SEPARATOR, line)) > 0.2 * n_words:
+        return "navigation"
+    if n_words <= 30 and any(phrase.match(line, start) for phrase in phrases for start in starts):
+        return "boilerplate"
+    is_finished = ends and (n_words > 10 or ends[-1] == len(line.rstrip(" \t\v\f\r")))
+    is_noisy = any(len(re.findall(noise, line)) > 0.3 * n_words for noise in ("[#*$%&|<>]+", "[!?]{2,}"))
+    return "punctuation" if n_words and (is_noisy or not is_finished) else None
+
+
+def test_cleaned_texts_and_verdicts_match_plain_rules(spark, data_root):
+    texts = [doc.text for doc in read_table(spark, f"{data_root}/sf0.01", "documents").collect()] + ODD_TEXTS[1:]
+    for row, text in zip(by_id(clean_lines(corpus(spark, texts))), texts):
+        failures = [plain_failure(line) for line in text.split("\n")]
+        cleaned = "\n".join(line for line, failure in zip(text.split("\n"), failures) if not failure)
+        (n_words, *_, base_failed), n_left = plain_measures(text), plain_measures(cleaned)[0]
+        assert (row.text, row.lost_words) == (cleaned, n_words - n_left)
+        assert row.kept == (not base_failed and 2 * n_left >= n_words)
+        assert [row[f"n_{rule}"] for rule in quality.LINE_RULES] == list(map(failures.count, quality.LINE_RULES))
+
+
+def test_prose_stays_although_it_has_a_word_of_a_menu_or_a_notice(spark):
+    texts = [
+        "Нажмите на кнопку Home, чтобы вернуться на главный экран вашего нового телефона.",
+        "Το menu του εστιατορίου αλλάζει κάθε εβδομάδα ανάλογα με την εποχή.",
+        "She always uses cookies and cream when she bakes this cake for her children.",
+        "Only doctors who are licensed under state law may prescribe this medicine to a patient.",
+        "Privacy policy became a question for the courts after the second of these cases.",
+    ]
+    assert [(row.text, row.kept) for row in by_id(clean_lines(corpus(spark, texts)))] == [(t, True) for t in texts]
+
+
 def test_failing_lines_go_and_are_counted_by_rule(spark):
     good = [prose(1, 50), "", 'She said "stop."', f"{prose(2, 30)} It says all rights reserved and breaks"]
     navigation = ["Home | News | Shop | Help.", "» Read more"]
