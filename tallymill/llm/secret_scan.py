@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,21 +40,23 @@ class CharacterClass(NamedTuple):
 
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, bits=3.0, shortest=16),
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", window=24, bits=4.0, shortest=16),
+    # Without the padding sign, which also parts a name from its value.
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, bits=4.0, shortest=16),
     # Smaller alphabets repeat characters more often. About 199 of 200 random windows are over these thresholds.
     CharacterClass("entropy_base36", "a-z0-9", window=24, bits=3.5, shortest=16),
     # With all ten digits, so that it also takes the extended-hex and Crockford alphabets.
     CharacterClass("entropy_base32", "A-Z0-9", window=24, bits=3.45, shortest=16),
 )
 
-# Strings that look random but are not secret. Each must match a whole candidate.
+# What looks random but is not secret, in the order in which it is cut out of a candidate.
 ALLOW_LIST = (
-    r"[0-9]+",
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     r"sha(?:1|256|384|512)-.*",
-    r"(?i:.*(?:example|placeholder|abcdefgh|01234567).*)",
-    # Words, identifiers and paths.
-    r"(?:[A-Za-z][a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[/_=-]++(?:[a-z]{1,2}+(?![a-zA-Z0-9])|v?[0-9]++)?+)++",
+    r"(?i:examples?|placeholders?)|abcdefgh[a-z]*|ABCDEFGH[A-Z]*|01234567[0-9]*",
+    # Words, identifiers and paths as a whole, and then each word that is set off within one.
+    r"\A(?:[A-Za-z][a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[/_-]++(?:[a-z]{1,2}+(?![a-zA-Z0-9])|v?[0-9]++)?+)++\Z",
+    r"[/_-]?(?<![A-Za-z0-9+])(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+)(?![A-Za-z0-9+])[/_-]*+",
+    r"\A[0-9]+\Z",
 )
 
 
@@ -64,15 +66,29 @@ def scan_secrets(
     """Add `secrets`: the `kind`, `start` and `end` of each finding in `text`, by start and then by kind as declared.
 
     Matches of the `SHAPES` are leftmost and do not overlap within a kind; of an assignment, the
-    span is the value. Beside them, every run of one character class is a candidate, and its
-    stretches of high entropy are findings unless the `allow_list` matches it. The allow-list never
-    hides a known shape. A class does not report what earlier classes have wholly found or allowed.
-    Each row is scanned whole and on its own; a null text has no findings.
+    span is the value. Beside them, every run of one character class is a candidate. What the
+    `allow_list` matches in it is cut out, and the stretches of high entropy in the rest are
+    findings. The allow-list never hides a known shape. A class does not report what earlier classes
+    have wholly found or allowed.
+
+    Each row, repeated or not, is scanned on its own and whole, however long. A null or empty text
+    has no findings. Other columns stay, except one named `secrets`, and no rows give no rows.
     """
+    scan = per_row(scanner(classes, allow_list), "array<struct<kind: string, start: int, end: int>>")
+    return docs.withColumn("secrets", scan("text"))
+
+
+def scanner(classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Callable[[str | None], list[Span]]:
+    """What `scan_secrets` applies to each text."""
     shapes = {kind: (re.compile(pattern), least) for kind, (pattern, least) in SHAPES.items()}
     candidates = {rule: re.compile(f"[{rule.characters}]{{{rule.shortest or rule.window},}}") for rule in classes}
     allowed = [re.compile(pattern) for pattern in allow_list]
 
+    def without_allowed(run: str) -> str:
+        for harmless in allowed:
+            run = " ".join(harmless.sub(lambda match: " " * len(match[0]), rest) for rest in run.split(" "))
+        return run
+
     def findings(text: str) -> Iterator[Span]:
         for kind, (pattern, least) in shapes.items():
             spans = (match.span(pattern.groups) for match in pattern.finditer(text))
@@ -80,17 +96,17 @@ def scan_secrets(
         settled = bytearray(len(text))
         for rule, pattern in candidates.items():
             for match in pattern.finditer(text):
-                is_allowed = any(harmless.fullmatch(match[0]) for harmless in allowed)
-                for stretch in [[0, len(match[0])]] if is_allowed else rule.stretches(match[0]):
-                    start, end = (match.start() + place for place in stretch)
-                    if not is_allowed and 0 in settled[start:end]:
-                        yield rule.kind, start, end
-                    settled[start:end] = b"\1" * (end - start)
-
-    def scan(text: str | None) -> list[Span]:
-        return sorted(findings(text or ""), key=lambda span: span[1])
-
-    return docs.withColumn("secrets", per_row(scan, "array<struct<kind: string, start: int, end: int>>")("text"))
+                rest = without_allowed(match[0])
+                for piece in pattern.finditer(rest):
+                    for stretch in rule.stretches(piece[0]):
+                        start, end = (match.start() + piece.start() + place for place in stretch)
+                        if 0 in settled[start:end]:
+                            yield rule.kind, start, end
+                        settled[start:end] = b"\1" * (end - start)
+                for gap in re.finditer(" +", rest):
+                    settled[match.start() + gap.start() : match.start() + gap.end()] = b"\1" * len(gap[0])
+
+    return lambda text: sorted(findings(text or ""), key=lambda span: span[1])
 
 
 def window_entropies(candidate: str, window: int) -> Iterator[float]:

@@ -82,6 +82,36 @@ def test_the_allow_list_hides_only_entropy_findings(spark):
     assert found(spark, [f"token={made_up(1, 40)}"], allow_list=[".*"]) == [[("assign", made_up(1, 40))]]
 
 
+def test_an_allowed_word_hides_neither_the_key_beside_it_nor_joins_its_span(spark):
+    key = made_up(3, 40)
+    forms = ["PROD_AUTH={}", "EXAMPLE_AUTH={}", "/examples/{}", "hooks/{}/placeholder", "example{}", "{}=="]
+    assert found(spark, [form.format(key) for form in forms]) == [[("entropy_base64", key)]] * len(forms)
+
+
+def plain_entropy_spans(text, rule):
+    for run in re.finditer(f"[{rule.characters}]{{{rule.shortest},}}", text):
+        size, width = len(run[0]), min(len(run[0]), rule.window)
+        covered = ["."] * size
+        for start in range(size - width + 1):
+            shares = [n / width for n in Counter(run[0][start : start + width]).values()]
+            if -sum(share * math.log2(share) for share in shares) > rule.bits * math.log(width, rule.window):
+                covered[start : start + width] = "x" * width
+        marks = re.sub(rf"(?<!\.)\.{{1,{width - 1}}}(?!\.)", lambda rest: "x" * len(rest[0]), "".join(covered))
+        yield from ((rule.kind, run[0][span.start() : span.end()]) for span in re.finditer("x+", marks))
+
+
+@pytest.mark.parametrize("rule", secret_scan.CHARACTER_CLASSES, ids=lambda rule: rule.kind)
+def test_entropy_spans_match_measuring_every_window(spark, rule):
+    # A threshold that no window meets exactly, where rounding would decide.
+    rule, rng = rule._replace(bits=rule.bits + 1e-6), random.Random(5)
+    alphabets = ["ab", "0", " ", string.hexdigits, string.ascii_lowercase, string.ascii_uppercase + string.digits]
+    runs = [made_up(n, rng.randint(1, 45), rng.choice(alphabets)) for n in range(1500)]
+    texts = ["".join(runs[n : n + 10]) for n in range(0, len(runs), 10)]
+    expected = [list(plain_entropy_spans(text, rule)) for text in texts]
+    spans = found(spark, texts, classes=[rule], allow_list=())
+    assert any(expected) and [[span for span in own if span[0] == rule.kind] for own in spans] == expected
+
+
 def test_the_query_lists_base_spans_by_start_and_kind(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = secret_spans(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").collect()
