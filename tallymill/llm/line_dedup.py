@@ -28,9 +28,10 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep only the first occurrence in the corpus of every line or paragraph of at least `min_words` words.
 
-    Units are equal if their words are, whatever their case, Unicode form, spacing and punctuation.
-    Shorter ones, such as headings and closing braces, never go on their own. First means the
-    smallest `rank`, then the smallest id, nulls last, and then the earliest in its text.
+    Units are equal if their words are, whatever their case, Unicode form, spacing, quotes and
+    sentence punctuation. Signs and symbols count, so +5 is no copy of -5. Shorter units, such as
+    headings and closing braces, never go on their own. First means the smallest `rank`, then the
+    smallest id, nulls last, and then the earliest in its text.
 
     So that a passage is also found where it was pasted into a line, each sentence of at least
     `sentence_words` words is a unit as well. A shorter sentence forms one with the sentences before
@@ -44,7 +45,9 @@ def remove_repeated_units(
 
     Every row is returned, with `text` cut and with `removed`, the spans of the original text that
     went, which never overlap; `n_removed` and `removed_chars` total them. A null text stays null.
-    Rows that are equal in id and text are one document and get the same result.
+    Rows that are equal in id and text are one document and get the same result. Added columns
+    replace those of their names, all others stay, and no rows give no rows. A very long text is
+    normalised piece by piece, and needs a few times its own size in memory.
 
     A unit that very many documents share is reduced to one row per task before the shuffle. Only
     the winners go back to their documents, so nothing is ever joined on such a unit.

@@ -15,6 +15,10 @@ from tallymill.llm.word_windows import chosen_windows, window_words
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 
 _SENTENCE_END = re.compile(r"[.!?] +")
+# These marks end a clause only before white space or a closing mark. Elsewhere they are signs, as in != or 1.5.
+_CLAUSE_MARKS = ".,;:!?"
+_CLOSING_MARKS = f"{_CLAUSE_MARKS})"
+_QUOTES = "\"'"
 _CHARACTERS_AT_ONCE = 1 << 16
 # Among a trillion different units, the chance that any two share 96 bits is under one in 100,000.
 _DIGEST_BYTES = 12
@@ -61,34 +65,34 @@ class UnitCutter:
     def _cut_together(self, texts: list[str | None]) -> Iterator[TextUnits]:
         joined = "".join(f"{text or ''}\0" for text in texts)
         text_bounds = np.cumsum([0, *(len(text or "") + 1 for text in texts)])
-        words, word_bounds, words_before = _normalise(joined)
+        words, word_bounds, places = _normalise(joined)
 
         bounds = np.concatenate([text_bounds, _ends(self.separator, joined)])
-        found = [_between(bounds, words_before, self.min_words)]
+        found = [_between(bounds, places, self.min_words)]
         if self.sentence_words:
             bounds = np.concatenate([bounds, _ends(_SENTENCE_END, joined), _ends(SEPARATORS["line"], joined) - 1])
-            found += self._of_sentences(_between(bounds, words_before, 1), words_before, text_bounds)
+            found += self._of_sentences(_between(bounds, places, 1), places, text_bounds)
 
         spans = np.concatenate(found)
-        hashed = words_before[spans]
+        hashed = places.searchsorted(spans)
         if self.sentence_words:
-            windows = chosen_windows(words, word_bounds, words_before[text_bounds], self.run_words)
-            spans = np.concatenate([spans, _spans_of(windows, words_before, text_bounds)])
+            windows = chosen_windows(words, word_bounds, places.searchsorted(text_bounds), self.run_words)
+            spans = np.concatenate([spans, _spans_of(windows, places, text_bounds)])
             hashed = np.concatenate([hashed, windows[:, :1] + [0, window_words(self.run_words)]])
 
-        wholes = _texts_without(spans, words_before, text_bounds)
-        spans, hashed = np.concatenate([spans, wholes]), np.concatenate([hashed, words_before[wholes]])
+        wholes = _texts_without(spans, places, text_bounds)
+        spans, hashed = np.concatenate([spans, wholes]), np.concatenate([hashed, places.searchsorted(wholes)])
 
         # Where the same words are a line and also a smaller kind of unit, the line stands for them.
         distinct = np.unique(hashed @ [word_bounds.size, 1], return_index=True)[1]
         spans, ranges = spans[distinct], word_bounds[hashed[distinct]]
-        firsts = np.searchsorted(hashed[distinct, 0], words_before[text_bounds]).tolist()
+        firsts = np.searchsorted(hashed[distinct, 0], places.searchsorted(text_bounds)).tolist()
         for text, offset, first, stop in zip(texts, text_bounds, firsts, firsts[1:]):
             yield TextUnits(text, np.minimum(spans[first:stop] - offset, len(text or "")), ranges[first:stop], words)
 
-    def _of_sentences(self, spans: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> list[np.ndarray]:
+    def _of_sentences(self, spans: np.ndarray, places: np.ndarray, text_bounds: np.ndarray) -> list[np.ndarray]:
         """The long sentences, and the shortest passages that start and that end with each short one."""
-        firsts, stops = words_before[spans].T
+        firsts, stops = places.searchsorted(spans).T
         is_long = stops - firsts >= self.sentence_words
         short = np.flatnonzero(~is_long)
         ahead = np.searchsorted(stops, firsts[short] + self.passage_words)
@@ -103,46 +107,66 @@ def _ends(pattern: re.Pattern[str], text: str) -> np.ndarray:
     return np.fromiter(map(re.Match.end, pattern.finditer(text)), np.int64)
 
 
-def _between(bounds: np.ndarray, words_before: np.ndarray, min_words: int) -> np.ndarray:
+def _between(bounds: np.ndarray, places: np.ndarray, min_words: int) -> np.ndarray:
     """The spans from each of `bounds` to the next that hold a word, and at least `min_words`."""
     bounds = np.sort(bounds)
-    return np.column_stack([bounds[:-1], bounds[1:]])[np.diff(words_before[bounds]) >= max(min_words, 1)]
+    return np.column_stack([bounds[:-1], bounds[1:]])[np.diff(places.searchsorted(bounds)) >= max(min_words, 1)]
 
 
-def _texts_without(spans: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _texts_without(spans: np.ndarray, places: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The whole span of each text that has a word but none of `spans`."""
-    texts = _between(text_bounds, words_before, 1)
+    texts = _between(text_bounds, places, 1)
     owners = np.searchsorted(texts[:, 0], spans[:, 0], side="right") - 1
     return np.delete(texts, owners, axis=0)
 
 
-def _spans_of(windows: np.ndarray, words_before: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _spans_of(windows: np.ndarray, places: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The span of each window: from its first word to the next word after it, or to the end of its text."""
-    spans = np.searchsorted(words_before, windows, side="right") - 1
+    spans = places[windows]
     return np.minimum(spans, text_bounds[np.searchsorted(text_bounds, spans[:, :1], side="right")])
 
 
 def _normalise(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The folded words, each followed by a space; their bounds; and how many start before each place of `text`."""
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
-    counts = np.bincount(codes)
-    forms = [_fold(chr(code)) for code in np.flatnonzero(counts)]
-    form_sizes = np.zeros_like(counts)
-    form_sizes[counts > 0] = [len(form) for form in forms]
-
-    sizes = form_sizes[codes]
+    """The folded words, each followed by a space; their bounds; and the places in `text` where they start, and its end.
+
+    Arrays with an entry per character exist for one piece of the text at a time.
+    """
+    words, bounds, places, size, was_in_word = [], [[0]], [], 0, False
+    for start in range(0, len(text), 2 * _CHARACTERS_AT_ONCE):
+        stop = start + 2 * _CHARACTERS_AT_ONCE
+        folded, sizes = _fold_all(text[start:stop], text[stop : stop + 1] or " ")
+        in_word = folded != ord(" ")
+        after_word = np.append(was_in_word, in_word[:-1])
+        kept = folded[in_word | after_word]
+        words.append(kept.tobytes())
+        bounds.append(size + 1 + np.flatnonzero(kept == ord(" ")))
+        places.append(np.repeat(np.arange(start, start + sizes.size), sizes)[in_word & ~after_word])
+        size, was_in_word = size + kept.size, in_word[-1]
+    bounds = np.concatenate(bounds)
+    return b"".join(words), bounds, np.concatenate([*places, [len(text)]])
+
+
+def _fold_all(text: str, following: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that `text` folds to, given the character `following` it, and how many each character gives."""
+    codes = np.frombuffer((text + following).encode("utf-32-le"), "<u4").astype(np.intp)
+    present = np.union1d(np.flatnonzero(np.bincount(codes)), ord(" "))
+    forms = {chr(code): _fold(chr(code)) for code in present}
+    form_sizes, is_mark, closes = (np.zeros(present[-1] + 1, kind) for kind in (np.intp, bool, bool))
+    form_sizes[present] = [len(form) for form in forms.values()]
+    is_mark[present] = [character in _CLAUSE_MARKS for character in forms]
+    closes[present] = [form.isspace() or character in _CLOSING_MARKS for character, form in forms.items()]
+
+    marks = np.flatnonzero(is_mark[codes[:-1]])
+    codes[marks[closes[codes[marks + 1]]]] = ord(" ")
+    sizes = form_sizes[codes[:-1]]
     ends = np.cumsum(sizes)
-    sources = np.repeat(np.cumsum(form_sizes)[codes] - ends, sizes) + np.arange(ends[-1])
-    folded = np.frombuffer(b"".join(forms), np.uint8)[sources]
-
-    in_word = folded != ord(" ")
-    after_word = np.append(False, in_word[:-1])
-    words = folded[in_word | after_word]
-    word_bounds = np.append(0, np.flatnonzero(words == ord(" ")) + 1)
-    return words.tobytes(), word_bounds, np.append(0, np.cumsum(in_word & ~after_word)[ends - 1])
+    sources = np.repeat(np.cumsum(form_sizes)[codes[:-1]] - ends, sizes) + np.arange(ends[-1])
+    return np.frombuffer(b"".join(forms.values()), np.uint8)[sources], sizes
 
 
 def _fold(character: str) -> bytes:
-    """A character decomposed and without case. What is no letter, digit, mark or underscore becomes a space."""
-    parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", character).casefold())
-    return "".join(part if part == "_" or unicodedata.category(part)[0] in "LMN" else " " for part in parts).encode()
+    """A character decomposed and without case. Spacing, quotes and other scripts' sentence marks become a space."""
+    kind = unicodedata.category(character)
+    if kind[0] in "ZC" or character in _QUOTES or (kind in ("Po", "Pi", "Pf") and not character.isascii()):
+        return b" "
+    return unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", character).casefold()).encode()

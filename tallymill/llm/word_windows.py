@@ -8,6 +8,7 @@ That depends on the run's own words alone, and neighbouring runs mostly choose t
 import numpy as np
 
 _ANCHOR_WORDS = 3
+_RUNS_AT_ONCE = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
@@ -23,13 +24,17 @@ def chosen_windows(words: bytes, word_bounds: np.ndarray, text_starts: np.ndarra
     Equal windows that follow each other, as in "la la la ...", give one row that reaches over them all.
     """
     width = window_words(run_words)
-    runs = np.arange(word_bounds.size - run_words)
-    text_stops = np.repeat(text_starts[1:], np.diff(text_starts))
-    runs = runs[runs + run_words <= text_stops[runs]]
-    if not runs.size:
+    is_chosen = np.zeros(word_bounds.size, bool)
+    for offset in range(0, word_bounds.size - run_words, _RUNS_AT_ONCE):
+        bounds = word_bounds[offset : offset + _RUNS_AT_ONCE + run_words]
+        ranks = _triple_ranks(words[bounds[0] : bounds[-1]], bounds - bounds[0])
+        runs, local_starts = np.arange(bounds.size - run_words), np.clip(text_starts - offset, 0, bounds.size - 1)
+        runs = runs[runs + run_words <= np.repeat(local_starts[1:], np.diff(local_starts))[runs]]
+        anchors = _least_places(ranks, run_words - _ANCHOR_WORDS + 1)[runs]
+        is_chosen[offset + runs + (anchors - runs) % (run_words - width + 1)] = True
+    firsts = np.flatnonzero(is_chosen)
+    if not firsts.size:
         return np.empty((0, 2), np.int64)
-    anchors = _least_places(_triple_ranks(words, word_bounds), run_words - _ANCHOR_WORDS + 1)[runs]
-    firsts = np.flatnonzero(np.bincount(runs + (anchors - runs) % (run_words - width + 1)))
 
     starts, ends = word_bounds[firsts], word_bounds[firsts + width]
     echoes = (np.diff(ends - starts) == 0) & (np.diff(firsts) < width)

@@ -1,8 +1,12 @@
 import random
+import re
+import tracemalloc
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymill.llm import text_units, word_windows
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.text_units import SEPARATORS, UnitCutter
 from tests.comparison import plan_of
@@ -26,6 +30,68 @@ def test_lines_match_a_sequential_scan(spark):
     assert "Partial" in plan_of(result).partition("WindowGroupLimit")[2]
 
 
+def plain_units(text):
+    """Each unit's words, and the number of its first one, in a text whose only punctuation is full stops."""
+    words = text.lower().replace(".", "").split()
+
+    def pieces(separator):
+        stops = np.cumsum([len(piece.split()) for piece in re.split(separator, text)]).tolist()
+        return [(start, stop) for start, stop in zip([0, *stops], stops) if stop > start]
+
+    sentences = pieces(r"(?<=\.) |\n")
+    spans = {span for span in pieces("\n") if span[1] - span[0] >= 5}
+    for start, stop in sentences:
+        ahead = [(start, end) for _, end in sentences if end - start >= 20][:1]
+        behind = [(first, stop) for first, _ in sentences if stop - first >= 20][-1:]
+        spans.update([(start, stop)] if stop - start >= 8 else ahead + behind)
+    for start in range(len(words) - 49):
+        run = [f"{word} ".encode() for word in words[start : start + 50]]
+        bounds = np.cumsum([0, *map(len, run)])
+        spans.add(tuple(start + word_windows.chosen_windows(b"".join(run), bounds, np.array([0, 50]), 50)[0]))
+    return [(tuple(words[start:stop]), start) for start, stop in sorted(spans)]
+
+
+def test_sentences_and_windows_match_a_sequential_scan(spark):
+    rng = random.Random(4)
+    sentences = [prose(n, rng.randint(1, 10)) for n in range(300)]
+    starts = [[rng.randrange(300) for _ in range(3)] for _ in range(40)]
+    texts = ["".join(one + rng.choice("  \n") for n in own for one in sentences[n : n + 2 + n % 20]) for own in starts]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for words, start in plain_units(text):
+            gone.update(range(start, start + len(words)) if words in seen else ())
+            seen.add(words)
+        expected.append([word for n, word in enumerate(text.split()) if n not in gone])
+    assert [row.text.split() for row in by_id(remove_repeated_units(corpus(spark, texts)))] == expected
+
+
+def test_lines_that_differ_in_a_sign_or_a_symbol_both_stay(spark):
+    texts = [
+        "if (a < b) return x + y;", "if (a > b) return x - y;", "if (a != b) return x + y;", "if (a = b) return x + y;",
+        "The balance changed by +500 today.", "The balance changed by -500 today.", "It rose by 1.5 or so.",
+        "It rose by 1, 5 or so.", "C++", "C#",
+    ]
+    assert [row.text for row in by_id(remove_repeated_units(corpus(spark, texts)))] == texts
+
+
+def test_a_long_text_is_cut_in_pieces_with_the_same_units(monkeypatch):
+    def units_of(text):
+        (units,) = UnitCutter(SEPARATORS["line"], 5, 8, 20, 50).cut([text])
+        return units.spans.tolist(), units.digests()
+
+    text = f"{prose(1, 3000)} 1.5 a!=b “ﬁn?!” " * 3
+    expected, long = units_of(text), text * 60
+    tracemalloc.start()
+    units_of(long)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * len(long)
+    monkeypatch.setattr(text_units, "_CHARACTERS_AT_ONCE", 7)
+    monkeypatch.setattr(word_windows, "_RUNS_AT_ONCE", 30)
+    assert units_of(text) == expected
+
+
 def test_units_are_normalised_and_offsets_are_the_original_ones(spark):
     texts = ["The ﬁrst café opens at nine.", "😀 Hi\n  the FIRST  café, opens at nine\nBye"]
     first, second = by_id(remove_repeated_units(corpus(spark, texts)))
