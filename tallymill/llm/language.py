@@ -60,7 +60,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, which depend on each whole `text` alone.
 
     A text that is null or has no letter gives `und` and 0, as does every text if the model knows
-    no language. Of equally likely languages, the first by name is given.
+    no language. Of equally likely languages, the first by name is given. Each row, repeated or not,
+    is judged on its own, however long. The two columns replace those of their names, all others
+    stay, and no rows give no rows.
     """
     return with_fields(docs, per_row(model.identify, _PREDICTION)("text"))
 

@@ -104,6 +104,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Add each whole text's `score` from 0 to 1, and `predicted`, which is 1 from `threshold` up.
 
     A feature counts once however often it occurs. A null or empty text scores the intercept alone.
+    Each row, repeated or not, is scored on its own, however long. The two columns replace those of
+    their names, all others stay, and no rows give no rows.
+
     The broadcast weights cannot outnumber the features of the training sample.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.intercept))

@@ -1,8 +1,11 @@
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallymill.llm import byte_network, language, queries, toxicity
 from tallymill.llm.sampling import labelled_sample
@@ -51,6 +54,53 @@ def test_unseen_inflections_of_a_short_insult_are_toxic(spark):
     assert [row.predicted for row in unseen] == [0, 1] * 20
 
 
+def plain_features(text):
+    def mixed(number):
+        return number * 0x9E3779B97F4A7C15 % 2**64
+
+    words = re.findall(r"\w+", (text or "").casefold())
+    singles = [xxh3_64_intdigest(word.encode()) for word in words]
+    hashes = {*singles, *(mixed(mixed(a + gap) ^ b) for gap in (1, 2, 3) for a, b in zip(singles, singles[gap:]))}
+    for word in set(words):
+        stem = 0
+        for length, letter in enumerate(word[:7], start=1):
+            stem = mixed(stem ^ ord(letter))
+            hashes.update([stem] if length >= 3 else [])
+    return {number >> 32 for number in hashes}
+
+
+def test_toxicity_scores_match_a_plain_scorer(spark):
+    rng, texts = random.Random(1), [*ODD_TEXTS, *(prose(n, 12, "south") for n in range(20))]
+    weights = {feature: rng.gauss(0, 0.01) for feature in sorted(set().union(*map(plain_features, texts)))[::2]}
+    model = toxicity.ToxicityModel(np.array(list(weights), np.uint32), np.array(list(weights.values())), 0.3)
+    margins = [0.3 + sum(weights.get(feature, 0) for feature in plain_features(text)) for text in texts]
+    scores = [row.score for row in by_id(toxicity.score_toxicity(corpus(spark, texts), model))]
+    assert scores == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+
+def test_languages_match_a_plain_forward_pass(spark):
+    samples = [prose(1, 200, name).encode() for name in SYLLABLES]
+    network = byte_network.train_network(samples, np.array([0, 1]), filters_per_width=2, steps=10)
+
+    def probabilities(window):
+        pooled = []
+        for n, width in enumerate([2, 2, 3, 3, 4, 4]):
+            taps = network.filters[:, n].reshape(4, -1)
+            responses = (sum(taps[k] @ network.embedding[window[at + k]] for k in range(width)) for at in range(64))
+            pooled.append(max(max(responses) + network.filter_bias[n], 0))
+        odds = np.exp(pooled @ network.output + network.output_bias)
+        return odds / odds.sum()
+
+    texts = [prose(n, 1 + 7 * n, name) for n in range(5) for name in SYLLABLES] + ODD_TEXTS[7:11]
+    rows = by_id(language.identify_language(corpus(spark, texts), language.LanguageModel([*SYLLABLES], network)))
+    for row, text in zip(rows, texts, strict=True):
+        data = f" {text.lower()}".encode()
+        windows = [data[start : start + 67].ljust(67) for start in range(0, len(data), 64)]
+        letters = [len(re.findall(rb"[a-z\x80-\xff]", window)) for window in windows]
+        shares = sum(n * probabilities(window) for n, window in zip(letters, windows)) / sum(letters)
+        assert (row.lang_pred, row.score) == ([*SYLLABLES][shares.argmax()], pytest.approx(shares.max(), abs=1e-5))
+
+
 def test_ftrl_follows_the_published_update():
     optimiser = toxicity.Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, epochs=3, min_updates=0)
     pull = squares = weight = 0.0
