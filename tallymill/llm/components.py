@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach
-from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
+from tallymill.sources.scratch import checkpoint, store_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    stored, size = checkpoint_and_measure(ordered.distinct(), links="count(*)")
+    stored, size = store_and_measure(ordered.distinct(), links="count(*)")
     return stored, size["links"]
 
 
