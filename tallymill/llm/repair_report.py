@@ -31,7 +31,7 @@ def repair_report(edits: DataFrame, conversations: DataFrame) -> DataFrame:
     A digest takes one ordered pass. The parts of a long conversation stream through it, so of all
     its turns only the audit is ever held at once.
     """
-    parts = edits.groupBy("conv_id", "part").agg(
+    parts = edits.repartition("conv_id").groupBy("conv_id", "part").agg(
         F.expr("sort_array(collect_list(struct(step, edit, role || ':' || text AS line))) AS steps"),
         *expressions(*(f"{total} AS {name}" for name, total in TOTALS.items())),
     )
@@ -47,7 +47,7 @@ def repair_report(edits: DataFrame, conversations: DataFrame) -> DataFrame:
         while some := list(islice(reports, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    folded = texts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(fold, schema)
+    folded = texts.sortWithinPartitions("conv_id", "part").mapInArrow(fold, schema)
     untouched = {**dict.fromkeys(TOTALS, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
     return attach(conversations.select("conv_id").distinct(), folded, ["conv_id"]).fillna(untouched)
 
