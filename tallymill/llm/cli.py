@@ -63,7 +63,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option("--top", type=int, default=TOP_K, help="how many documents to list per item")
 
     option = command("mix", "Select documents to target weights, and add their slot in the training order").add_argument
-    option("--weights", help="a Parquet table of source and weight (default: tempered source sizes)")
+    option("--weights", help="a Parquet table of source and weight (default: the sources' sizes, up to --max-share)")
+    option("--max-share", type=float, default=mixing.MAX_SHARE, help="the part of the corpus that one source may keep")
+    option("--totals", action="store_true", help="write only how many rows each source would keep and drop")
     option("--seed", type=int, default=0, help="decides the order within each source")
 
     option = command("write-tokens", "Encode the texts and write them as token shards").add_argument
@@ -115,8 +117,9 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "search":
             return search(rows, spark.read.parquet(args.items), top_k=args.top)
         case "mix":
-            weights = spark.read.parquet(args.weights) if args.weights else mixing.tempered_weights(rows)
-            return mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed), selected_only=True)
+            weights = spark.read.parquet(args.weights) if args.weights else mixing.capped_weights(rows, args.max_share)
+            schedule = mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed))
+            return mixing.source_totals(schedule) if args.totals else schedule.where("selected")
     raise ValueError(f"Unknown command {args.command}")
 
 

@@ -4,6 +4,10 @@ This is the tree method of Dekel and Sahni ("Binary Trees and Parallel Schedulin
 A stretch of slots serves the earliest deadlines among the blocks that wait at its start and those
 that it would serve if none waited. The latter are found for single ranges and then for stretches of
 doubling length. From the longest down, each stretch then deals its blocks to its two halves.
+
+A block that is released and due within one stretch is served there whatever else happens. So a
+level carries only the blocks that cross one of its bounds, at most one per stream and bound, and a
+tally of the others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive
 from tallymill.llm.corpus import bind
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import stored
 
 _BLOCK = ["stream", "turn"]
 
@@ -22,41 +26,54 @@ def fill_slots(blocks: DataFrame, n_blocks: int, range_slots: int) -> DataFrame:
     Equal deadlines go to the smaller stream. The blocks must be able to meet their deadlines and
     leave no slot empty. The result does not depend on `range_slots`.
     """
-    lengths = [range_slots << level for level in range((max(n_blocks - 1, 0) // range_slots).bit_length())]
-    if lengths:
-        alone = _fill_ranges(derive(blocks, start=f"release - release % {range_slots}"), range_slots)
-        # Spark underestimates generated rows, and would broadcast them however many they are.
-        tried = blocks.join(alone.hint("merge"), _BLOCK, "left")
-        blocks = _stored(derive(tried, **{f"fits_{range_slots}": "slot IS NOT NULL"}))
+    alone = _fill_ranges(derive(blocks, start=_released_in(range_slots)), range_slots)
+    if n_blocks <= range_slots:
+        return alone
+    # Spark underestimates generated rows, and would broadcast them however many they are.
+    tried = derive(blocks.join(alone.hint("merge"), _BLOCK, "left"), fits="slot IS NOT NULL", size="1L")
+    starts = _stretch_starts(_undecided(tried, range_slots), range_slots, n_blocks)
+    return _fill_ranges(_with_start(blocks, starts, range_slots), range_slots)
+
+
+def _released_in(length: int) -> str:
+    return f"release - release % {length}"
+
+
+def _undecided(blocks: DataFrame, length: int) -> DataFrame:
+    """The blocks that cross a bound between stretches of `length`, and per stretch one of the `size` of all others.
+
+    `fits` tells whether the stretch in which a block is released would serve it if none waited.
+    """
+    start, crosses = _released_in(length), f"release DIV {length} < (deadline - 1) DIV {length}"
+    tally = {"stream": "NULL", "turn": "NULL", "release": start, "deadline": f"{start} + 1", "fits": "true"}
+    merged = derive(blocks, **{name: f"IF({crosses}, {name}, {value})" for name, value in tally.items()})
+    return stored(merged.groupBy(*tally).agg(F.sum("size").alias("size")))
 
-    # `fits_n` tells whether the stretch of n slots in which a block is released would serve it if none waited.
-    for half in lengths[:-1]:
-        stop = f"(release DIV {2 * half} + 1) * {2 * half}"
-        contest = _with_wins(derive(blocks, stop=stop, contends=f"fits_{half} = (release DIV {half} % 2 = 1)"), half)
-        blocks = _stored(derive(contest, **{f"fits_{2 * half}": f"IF(contends, wins, fits_{half})"}))
 
-    blocks = derive(blocks, start="0L")
-    for half in reversed(lengths):
-        contends = f"release < start OR (release < start + {half} AND fits_{half})"
-        contest = _with_wins(derive(blocks, stop=f"start + {half}", contends=contends), half)
-        blocks = _stored(derive(contest, start="IF(wins, start, stop)").drop(f"fits_{half}"))
-    return _fill_ranges(blocks, range_slots)
+def _stretch_starts(blocks: DataFrame, length: int, n_blocks: int) -> DataFrame:
+    """The `start` of the stretch of `length` that serves each of the `_undecided` blocks."""
+    placed = derive(blocks, start=_released_in(2 * length))
+    if 2 * length < n_blocks:
+        for_second = derive(placed, stop=f"start + {2 * length}", contends=f"fits = (release >= start + {length})")
+        longer = _undecided(derive(_with_wins(for_second, length), fits="IF(contends, wins, fits)"), 2 * length)
+        placed = _with_start(blocks, _stretch_starts(longer, 2 * length, n_blocks), 2 * length)
+    contends = f"release < start OR (release < start + {length} AND fits)"
+    for_first = _with_wins(derive(placed, stop=f"start + {length}", contends=contends), length)
+    return stored(for_first.where("stream IS NOT NULL").selectExpr(*_BLOCK, "IF(wins, start, stop) AS start"))
 
 
-def _stored(blocks: DataFrame) -> DataFrame:
-    return checkpoint(blocks.drop("slot", "stop", "contends", "wins").repartition(*_BLOCK))
+def _with_start(blocks: DataFrame, starts: DataFrame, length: int) -> DataFrame:
+    return derive(blocks.join(starts, _BLOCK, "left"), start=f"ifnull(start, {_released_in(length)})")
 
 
 def _with_wins(blocks: DataFrame, n_slots: int) -> DataFrame:
     """Add `wins`: whether a block that `contends` for the `n_slots` slots before `stop` gets one.
 
-    Blocks that are due by then always do and are only counted, so at most one per stream is ranked.
+    A window holds the few blocks per stream that cross the stretch's bounds, and two tallies.
     """
-    undecided = F.expr("contends AND deadline > stop")
-    due = blocks.where("contends AND deadline <= stop").groupBy("stop").count()
-    place = F.row_number().over(Window.partitionBy("stop").orderBy("deadline", *_BLOCK)) + F.zeroifnull("count")
-    ranked = blocks.where(undecided).join(due, "stop", "left").withColumn("wins", place <= n_slots)
-    return blocks.where(~undecided).withColumn("wins", F.col("contends")).unionByName(ranked.drop("count"))
+    by_deadline = Window.partitionBy("stop").orderBy("deadline", *_BLOCK)
+    taken = F.sum(F.expr("IF(contends, size, 0)")).over(by_deadline)
+    return blocks.withColumn("wins", F.col("contends") & (taken <= n_slots))
 
 
 def _fill_ranges(blocks: DataFrame, range_slots: int) -> DataFrame:

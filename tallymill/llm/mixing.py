@@ -9,21 +9,29 @@ The schedule repeats after a cycle of as many slots as the whole-number weights
 cycle is worked out block by block; each document then finds its slot from its place in its source.
 """
 
+import logging
+import math
 from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnLike, as_column, derive
+from tallymill.functions.columns import ColumnLike, as_column, derive, expressions
 from tallymill.llm.deadlines import fill_slots
 from tallymill.operators.joins import attach, broadcast_if_small
-from tallymill.sources.scratch import checkpoint, checkpoint_and_measure
+from tallymill.operators.ranking import POSITION, number_rows
+from tallymill.sources.scratch import checkpoint, checkpoint_and_measure, stored
+
+MAX_SHARE = 0.25
 
 _UNLISTED = -1
 _DOUBLE_DIGITS = 15
 _SLOT = "try_add(try_multiply(block DIV quota, cycle), cycle_slot)"
 _ADDED = ["weight", "epoch", "offset", "block", "release", "deadline", "slot", "selected"]
+_SOURCES_NAMED = 20
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -41,62 +49,88 @@ class Mix:
     seed: int = 0
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, mix: Mix = Mix()) -> DataFrame:
-    """A `weight` per `source` that softens large ones: k times the mean size weighs k ** `exponent` times the mean.
+def capped_weights(docs: DataFrame, max_share: float = MAX_SHARE, mix: Mix = Mix()) -> DataFrame:
+    """A target `weight` per `source` that thins only a source with over `max_share` of the corpus, to that size.
 
-    A source of up to the mean size weighs its own size. So no weight exceeds what its source can
-    supply, and a tiny source cannot cut the mix short.
+    Every other source weighs its own size, and so is kept whole. Thinning is for their benefit, so
+    a large source gives up no more than they hold together. Adding tiny sources therefore costs a
+    source below the cap nothing, and one above it at most their own size.
     """
-    sizes = checkpoint(docs.groupBy("source").agg(F.sum(_size(mix)).alias("size")))
-    mean = sizes.agg(F.avg("size")).scalar()
-    softened = F.ceil(mean * F.pow(F.try_divide("size", mean), exponent))
-    return sizes.select("source", F.least("size", softened).alias("weight"))
+    sizes, corpus = checkpoint_and_measure(
+        docs.groupBy("source").agg(F.sum(_size(mix)).alias("size")), size="coalesce(sum(size), 0)"
+    )
+    cap = math.ceil(max_share * corpus["size"])
+    others = sizes.where(F.col("size") <= cap).agg(F.zeroifnull(F.sum("size"))).scalar()
+    return sizes.select("source", F.least("size", F.greatest(F.lit(cap), F.col("size") - others)).alias("weight"))
 
 
-def schedule_sources(
-    docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), *, selected_only: bool = False
-) -> DataFrame:
+def schedule_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Give every row of `docs`, once per `epoch`, its `slot` in the mix that `weights` (`source`, `weight`) ask for.
 
     A document belongs to the `block` in which its `offset` in its source lies. The block's
     `release` and `deadline`, and the `weight` in force, are added too. The mix ends where the first
-    source runs out, and the rows in it are `selected`. The others get the slots they would have if
-    no source ran out. For a large source of tiny weight those lie far ahead, and `selected_only`
-    saves working them out.
+    source runs out, and the rows in it are `selected`. The others have no slot and no time limits,
+    so the work grows with the documents, whatever the weights.
 
     Every source keeps its own weight. Whole weights are met exactly, and others to the 15 digits
     that a double holds of their total. Equal deadlines go to the source first by name.
 
-    Null is a source like any other, repeated weights add up, and repeated rows all count. A source
-    without a positive weight gets no slots. Every source is spread over all tasks.
+    Null is a source like any other, repeated weights add up, and repeated rows all count. A text
+    only seeds the order, be it null, empty or very long. A source without a positive weight gets
+    no slots. A weight for a source without documents fails by that name, unless there are no
+    documents at all, which give no rows. Added columns replace those of their names, and all others
+    stay. Every source is spread over all tasks.
     """
-    return _schedule(docs, weights, mix, selected_only).select(*_own_columns(docs, without=_ADDED), *_ADDED)
+    return _schedule(_drawn(docs, mix), weights, mix).select(*_own_columns(docs, without=_ADDED), *_ADDED)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows that `schedule_sources` selects, unchanged and sorted as they are to be trained on."""
-    return _schedule(docs, weights, mix, selected_only=True).orderBy("slot", "offset").select(*_own_columns(docs))
+    """The rows that `schedule_sources` selects, unchanged and sorted as they are to be trained on.
 
+    Only their keys are scheduled. The sources that lose the most rows are logged.
+    """
+    drawn = _drawn(docs, mix)
+    others = (f"own_{n}" for n, name in enumerate(docs.columns) if name != "text")
+    keyed = drawn.withColumn("key", F.xxhash64(F.to_json(F.struct(*others))))
+    schedule = stored(_schedule(stored(keyed.select("source", "size", "draw", "key")), weights, mix))
+    for thinned in source_totals(schedule).where("n_dropped > 0").orderBy(F.desc("n_dropped")).take(_SOURCES_NAMED):
+        log.info("The mix keeps %(n_kept)d rows of source %(source)s and drops %(n_dropped)d", thinned.asDict())
+    places = schedule.where("selected").select("draw", "key", "slot", "offset")
+    rows = keyed.dropDuplicates(["draw", "key"]).join(places.hint("merge"), ["draw", "key"])
+    return rows.orderBy("slot", "offset").select(*_own_columns(docs))
 
-def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix, selected_only: bool) -> DataFrame:
-    streams = _streams(weights)
-    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
+
+def source_totals(schedule: DataFrame) -> DataFrame:
+    """Per `source` of a schedule: its `weight`, and how many of its rows are kept and dropped."""
+    counts = expressions("count_if(selected) AS n_kept", "count_if(NOT selected) AS n_dropped")
+    return schedule.groupBy("source", "weight").agg(*counts)
+
+
+def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The columns of `docs` by number, with each row's `source`, `size`, and the `draw` that shuffles its source."""
     own = (f"own_{n}" for n in range(len(docs.columns)))
-    drawn = docs.select("*", "source", _size(mix), draw).toDF(*own, "source", "size", "draw")
+    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
+    return docs.select("*", "source", _size(mix), draw).toDF(*own, "source", "size", "draw")
+
+
+def _schedule(drawn: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    streams = _streams(weights)
     # Slices are ranges of the shuffled order, so their number changes the plan but not the result.
-    slice_bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    slice_bits = (4 * int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = derive(
         attach(drawn, broadcast_if_small(streams.select("source", "stream")), ["source"]),
         stream=f"coalesce(stream, {_UNLISTED})",
         slice=f"shiftright(draw, {64 - slice_bits})",
     )
-    slices = checkpoint(rows.groupBy("stream", "slice").agg(F.sum("size").alias("size")))
-    supplies = slices.groupBy("stream").agg(F.sum("size").alias("supply"))
-    quotas = streams.drop("source").join(supplies, "stream", "left").fillna(0)
-    per_stream = derive(quotas, n_blocks=f"(supply * {mix.epochs} + {mix.block_size - 1}) DIV {mix.block_size}")
-    turns = _turns(per_stream, mix.range_slots, selected_only)
-    # Spark underestimates generated rows. The hints keep it from broadcasting turns that were not measured as few.
-    missing = derive(per_stream, block="n_blocks", turn="n_blocks % quota").hint("merge")
+    sizes = rows.groupBy("stream", "slice").agg(F.sum("size").alias("size"))
+    slices, corpus = checkpoint_and_measure(sizes, has_rows="count(*) > 0")
+    supplies = streams.join(slices.groupBy("stream").agg(F.sum("size").alias("supply")), "stream", "left").fillna(0)
+    if corpus["has_rows"] and (lacking := supplies.where("supply = 0").orderBy("stream").take(_SOURCES_NAMED)):
+        raise ValueError(f"Sources have a weight but no documents: {[row.source for row in lacking]}")
+    n_blocks = f"(supply * {mix.epochs} + {mix.block_size - 1}) DIV {mix.block_size}"
+    per_stream = derive(supplies.drop("source"), n_blocks=n_blocks)
+    turns = _turns(per_stream, mix.range_slots).hint("merge")
+    missing = derive(per_stream, block="n_blocks", turn="n_blocks % quota")
     mix_end = missing.join(turns, ["stream", "turn"]).agg(F.min(F.expr(_SLOT))).first()[0]
 
     blocks = (
@@ -106,16 +140,15 @@ def _schedule(docs: DataFrame, weights: DataFrame, mix: Mix, selected_only: bool
         .withColumn("offset", F.expr("offset + epoch * supply"))
         .withColumn("block", F.expr(f"offset DIV {mix.block_size}"))
         .withColumn("turn", F.expr("block % quota"))
-        .hint("merge")
         .join(turns, ["stream", "turn"], "left")
     )
-    slotted = derive(blocks, weight="quota / cycle", slot=_SLOT, **_time_limits("block"))
-    scheduled = derive(slotted, selected=f"coalesce(slot < {mix_end or 0}, false)")
-    return scheduled.where("selected") if selected_only else scheduled
+    judged = derive(blocks, weight="quota / cycle", selected=f"({_SLOT} < {mix_end or 0}) IS TRUE")
+    times = {"slot": _SLOT, **_time_limits("block")}
+    return derive(judged, **{name: f"IF(selected, {time}, NULL)" for name, time in times.items()})
 
 
 def _own_columns(docs: DataFrame, without: Container[str] = ()) -> list[Column]:
-    """The columns of `docs`, which `_schedule` carries by number so that no name can clash."""
+    """The columns of `docs`, which `_drawn` carries by number so that no name can clash."""
     return [F.col(f"own_{n}").alias(name) for n, name in enumerate(docs.columns) if name.lower() not in without]
 
 
@@ -126,23 +159,24 @@ def _size(mix: Mix) -> Column:
 def _streams(weights: DataFrame) -> DataFrame:
     """Each source's `stream`, numbered by name, and its weight as a whole `quota` of the slots of a `cycle`."""
     totals = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    positive = checkpoint(totals.where("weight > 0 AND weight < double('inf')"))
     is_whole = f"every(weight = rint(weight)) AND sum(weight) < {2**61}"
-    scale = positive.agg(F.expr(f"IF({is_whole}, 1, pow(10, {_DOUBLE_DIGITS} - ceil(log10(sum(weight)))))")).scalar()
-    quota = F.greatest(F.rint(F.col("weight") * scale).cast("bigint"), F.lit(1))
-    stream = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).cast("bigint")
-    numbered = positive.select("source", stream.alias("stream"), quota.alias("quota"))
-    return checkpoint(derive(numbered, cycle="sum(quota) OVER ()"))
+    positive, measured = checkpoint_and_measure(
+        totals.where("weight > 0 AND weight < double('inf')"),
+        scale=f"IF({is_whole}, 1, pow(10, {_DOUBLE_DIGITS} - ceil(log10(sum(weight)))))",
+    )
+    quotas = derive(positive, quota=F.greatest(F.rint(F.col("weight") * measured["scale"]).cast("bigint"), F.lit(1)))
+    in_cycle = quotas.select("source", "quota", quotas.agg(F.sum("quota")).scalar().alias("cycle"))
+    numbered = number_rows(in_cycle, ["cycle"], [F.asc_nulls_last("source")])
+    return checkpoint(numbered.withColumnRenamed(POSITION, "stream"))
 
 
-def _turns(streams: DataFrame, range_slots: int, selected_only: bool) -> DataFrame:
-    """The `cycle_slot` of each `turn` of a stream's quota, until the first stream or else the last has run out."""
+def _turns(streams: DataFrame, range_slots: int) -> DataFrame:
+    """The `cycle_slot` of each `turn` of a stream's quota, until the first stream has run out."""
     runs_out = f"least({_time_limits('least(n_blocks, quota)')['deadline']}, cycle)"
-    reach = derive(streams, horizon=f"{'min' if selected_only else 'max'}({runs_out}) OVER ()")
+    horizon = streams.selectExpr(f"coalesce(min({runs_out}), 0)").first()[0]
     released, total = checkpoint_and_measure(
-        derive(reach, n_turns=f"({_product('horizon', 'quota')} + cycle - 1) DIV cycle"),
+        derive(streams, n_turns=f"({_product(str(horizon), 'quota')} + cycle - 1) DIV cycle"),
         n_turns="coalesce(sum(n_turns), 0)",
-        horizon="coalesce(max(horizon), 0)",
     )
     pieces = derive(released, piece=f"explode(sequence(0, n_turns - 1, {range_slots}))")
     n_tasks = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -151,8 +185,8 @@ def _turns(streams: DataFrame, range_slots: int, selected_only: bool) -> DataFra
         turn=f"explode(sequence(piece, least(piece + {range_slots}, n_turns) - 1))",
     )
     blocks = derive(turns, **_time_limits("turn")).select("stream", "turn", "release", "deadline")
-    slots = fill_slots(blocks, total["n_turns"], range_slots).where(F.col("slot") < total["horizon"])
-    return broadcast_if_small(slots.withColumnRenamed("slot", "cycle_slot"))
+    slots = fill_slots(blocks, total["n_turns"], range_slots).where(F.col("slot") < horizon)
+    return stored(slots.withColumnRenamed("slot", "cycle_slot"))
 
 
 def _time_limits(block: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Named queries that apply each corpus operator, with its defaults, to a whole table of a corpus folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +94,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's slot in a mix that tempers the large sources, and whether the mix reaches it."""
+def source_schedule(
+    spark: SparkSession, data_dir: str, target: Callable[[DataFrame], DataFrame] = mixing.capped_weights
+) -> DataFrame:
+    """Each document's slot in the mix, if that reaches it. `target` gives the weights for the documents.
+
+    The default thins a source that holds over a quarter of them, and keeps all others whole.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return mixing.schedule_sources(docs, mixing.tempered_weights(docs)).select(
+    return mixing.schedule_sources(docs, target(docs)).select(
         "doc_id", "source", "weight", "block", "release", "deadline", "slot", "selected"
     )
 

@@ -1,12 +1,14 @@
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.mixing import Mix, mix_sources, schedule_sources, tempered_weights
+from tallymill.llm.mixing import Mix, capped_weights, mix_sources, schedule_sources, source_totals
 from tallymill.sources.literals import literal_frame
+from tests.comparison import plan_of
 
 
 def sources(spark, sizes):
@@ -33,7 +35,7 @@ def plain_schedule(sizes, weights):
 
 
 @pytest.mark.parametrize(
-    "weights", [{"a": 5, "b": 3, "c": 2}, {"a": 23, **dict.fromkeys("bcdefg", 1)}, {"a": 9, "z": 1}]
+    "weights", [{"a": 5, "b": 3, "c": 2}, {"a": 23, **dict.fromkeys("bcdefg", 1)}, {"a": 9, "g": 1}]
 )
 def test_the_schedule_is_earliest_deadline_first_and_never_a_block_off(spark, weights):
     sizes = {"a": 300, **dict.fromkeys("bcdefg", 50)}
@@ -56,11 +58,38 @@ def test_blocks_by_size_and_further_epochs(spark):
     assert set(Counter(row.doc_id for row in rows if row.source == "a").values()) == {2}
 
 
-def test_tempering_thins_only_the_large_source_and_keeps_the_tiny_ones(spark, configure):
-    sizes = {"hot": 2000, None: 30, **{f"tiny{n}": 1 for n in range(40)}}
+def test_a_weight_for_a_source_without_documents_fails_by_name(spark):
+    docs, weights = sources(spark, {"a": 10, "b": 10}), weighted(spark, {"a": 1, "B": 1})
+    with pytest.raises(ValueError, match=r"no documents: \['B'\]"):
+        schedule_sources(docs, weights)
+    assert schedule_sources(docs.limit(0), weights).collect() == []
+
+
+def test_a_tiny_weight_costs_no_work_and_turns_are_joined_by_merging(spark):
+    schedule = schedule_sources(sources(spark, {"a": 1000, "b": 1000}), weighted(spark, {"a": 0.999999, "b": 0.000001}))
+    assert sorted(source_totals(schedule).collect()) == [("a", 0.999999, 1000, 0), ("b", 0.000001, 0, 1000)]
+    assert Counter(row.slot for row in schedule.collect()) == {None: 1000, **dict.fromkeys(range(1000), 1)}
+    assert re.search(r"SortMergeJoin \[stream#\d+L, turn#", plan_of(schedule))
+
+
+@pytest.mark.parametrize(
+    ("sizes", "thinned"),
+    [
+        ({**{f"s{n}": 1000 for n in range(10)}, **{f"tiny{n}": 1 for n in range(1000)}}, {}),
+        ({"nearly all": 5000, "stray": 1}, {"nearly all": 4999}),
+        ({"one": 600, "other": 400}, {}),
+        ({"hot": 400, **{f"s{n}": 60 for n in range(10)}}, {"hot": 250}),
+    ],
+)
+def test_the_default_target_thins_only_a_source_above_its_cap(spark, sizes, thinned):
+    assert dict(capped_weights(sources(spark, sizes)).collect()) == sizes | thinned
+
+
+def test_the_mix_thins_only_the_large_source_and_keeps_the_tiny_ones(spark, configure):
+    sizes = {"hot": 700, None: 300, **{f"tiny{n}": 1 for n in range(200)}}
     docs = sources(spark, sizes)
-    weights = tempered_weights(docs)
-    assert dict(weights.collect()) == sizes | {"hot": math.ceil(math.sqrt(2000 * 2070 / 42))}
+    weights = capped_weights(docs)
+    assert dict(weights.collect()) == sizes | {"hot": 300}
     rows = mix_sources(docs, weights, Mix(range_slots=192)).collect()
     assert Counter(row.source for row in rows) == pytest.approx(dict(weights.collect()), rel=0.05)
     assert Counter(row.source for row in rows if row.source != "hot") == {n: sizes[n] for n in sizes if n != "hot"}

@@ -38,7 +38,9 @@ OPERATORS = {
     "language": (identified, ["Score"]),
     "simhash": (simhash.near_duplicate_groups, CLASHING_NAMES),
     "contamination": (measured, ["n_words"]),
-    "mixing": (lambda docs: mixing.schedule_sources(docs, mixing.tempered_weights(docs)), ["slot"]),
+    "cutting": (lambda docs: measured(docs, decontamination.remove_hit_words), []),
+    "jaccard": (jaccard_groups, CLASHING_NAMES),
+    "mixing": (lambda docs: mixing.schedule_sources(docs, mixing.capped_weights(docs)), ["slot"]),
 }
 
 
