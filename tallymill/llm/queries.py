@@ -150,7 +150,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def store_and_list_tokens(docs: DataFrame, location: str, order: Sequence[ColumnLike] = ("doc_id",)) -> DataFrame:
+def store_and_list_tokens(
+    docs: DataFrame, location: str, order: Sequence[ColumnLike] | None = ("doc_id",)
+) -> DataFrame:
     """Write token shards to `location`, and read back each document's place, length and checksum."""
     token_shards.write_token_shards(docs, location, token_shards.tokenizer_file(TOKENIZER), END_ID, order=order)
     stored = token_shards.read_token_shards(docs.sparkSession, location)

@@ -20,7 +20,7 @@ from tallymill.llm.corpus import KEY, document_key, per_row, unused_name
 from tallymill.llm.gray_index import GrayIndex
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.selection import first_per_key
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import checkpoint, store_and_measure
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -57,7 +57,9 @@ def near_duplicate_groups(
     """One row per row of `docs`: `doc_id`, `fingerprint`, and `component_id`, the smallest id of its group.
 
     A group is all that can be reached in steps of at most `max_distance` differing bits. Null and
-    empty texts share fingerprint 0. A null id takes part, but names no group.
+    empty texts share fingerprint 0, and a text of any length counts whole. Repeated rows are copies
+    like any other, and a null id takes part but names no group. Other columns are ignored, and no
+    rows give no rows.
     """
     members, groups = _grouped(docs, shingle_words, max_distance)
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -68,12 +70,26 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`: that with the smallest id, nulls last, and of repeats one."""
+    """One row of each of the `near_duplicate_groups`: that with the smallest id, nulls last, and of repeats one.
+
+    The choice is made on keys. Texts are shuffled only if the keys that go are too many to broadcast.
+    """
     members, groups = _grouped(docs, shingle_words, max_distance)
     firsts = first_per_key(members, ["fingerprint"], ["doc_id", KEY]).join(groups, "fingerprint")
+    keepers = first_per_key(firsts, ["component"], ["doc_id", KEY]).select(KEY, F.lit(True).alias("stays"))
+    surplus, found = store_and_measure(
+        members.groupBy(KEY).count().join(keepers, KEY, "left").where("stays IS NULL OR count > 1"),
+        repeated="count(stays)",
+    )
     key = unused_name(docs, "_key")
-    keepers = first_per_key(firsts, ["component"], ["doc_id", KEY]).select(F.col(KEY).alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keepers, key).drop(key)
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return docs.withColumn(key, document_key()).join(broadcast_if_small(keys.select(KEY).toDF(key)), key, how)
+
+    kept = joined(surplus, "left_anti")
+    if found["repeated"]:
+        kept = kept.union(joined(surplus.where("stays"), "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:

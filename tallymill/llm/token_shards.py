@@ -1,8 +1,9 @@
 """A corpus as one stream of token ids, stored in Re-Pair compressed shards that can be read from any place.
 
 A store is a folder of Parquet files with one row per shard, so that Spark commits it whole on any
-file system. Shards are in order by `part`, the task that wrote them, and then by `offset`, the ids
-before them in that part. A shard holds whole documents:
+file system. Shards are in order by `origin`, the piece of a file that their documents were read from
+if that order was kept, by `part`, the task that wrote them, and then by `offset`, the ids before
+them in that origin and part. A shard holds whole documents:
 
     doc_ids, doc_lengths   its documents and their numbers of ids, end id included
     n_terminals            symbols below this are token ids; symbol n_terminals + r stands for rule r
@@ -14,14 +15,15 @@ The last three are one byte that gives a width, and then little-endian numbers o
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
@@ -29,12 +31,12 @@ from tokenizers import Tokenizer
 from tallymill.functions.columns import ColumnLike, as_column
 from tallymill.llm.grammar import Grammar, compress
 from tallymill.llm.tokenizing import encoder_for
-from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.joins import attach, broadcast_if_small
 
 SHARD_BYTES = 768 << 10
 
 _SHARDS = pa.schema({
-    "part": pa.int32(), "offset": pa.int64(), "n_tokens": pa.int64(),
+    "origin": pa.list_(pa.int64()), "part": pa.int32(), "offset": pa.int64(), "n_tokens": pa.int64(),
     "doc_ids": pa.list_(pa.int64()), "doc_lengths": pa.list_(pa.int64()),
     "n_terminals": pa.int32(), "rules": pa.binary(), "lengths": pa.binary(), "sequence": pa.binary(),
 })
@@ -59,14 +61,17 @@ def write_token_shards(
     tokenizer: Path,
     end_id: int,
     *,
-    order: Sequence[ColumnLike] = ("doc_id",),
+    order: Sequence[ColumnLike] | None = ("doc_id",),
     shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every whole `text`, append `end_id`, and write a new store with the documents in `order`.
 
-    Nulls sort last and ties go by a hash of the text. Repeated rows are all written, a null text
-    counts as empty, and other columns are ignored. A shard closes at `shard_bytes` of text, so a
-    task's memory depends on that and on the longest document, not on its share of the corpus.
+    Nulls sort last and ties go by a hash of the text. With None for `order`, nothing is shuffled:
+    documents that are read from the files of one Spark job keep the order in which it wrote them.
+
+    Repeated rows are all written, a null text counts as empty, other columns are ignored, and no
+    rows give an empty store. A shard closes at `shard_bytes` of text, so a task's memory depends on
+    that and on the longest document, not on its share of the corpus.
     """
     definition = tokenizer.read_text(encoding="utf-8")
     n_terminals = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1
@@ -76,19 +81,26 @@ def write_token_shards(
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = encoder_for(shared.value["definition"])
-        offset = 0
-        for doc_ids, texts in _fill_shards(batches, shard_bytes):
-            ids, counts = shared.value["encoder"].encode(texts)
-            ids = np.insert(ids, np.cumsum(counts), end_id)
-            grammar = compress(ids, n_terminals)
-            packed = map(_pack, (grammar.rules, grammar.lengths, grammar.sequence))
-            row = (TaskContext.get().partitionId(), offset, ids.size, doc_ids, counts + 1, n_terminals, *packed)
-            yield pa.record_batch([[value] for value in row], schema=_SHARDS)
-            offset += ids.size
-
-    keys = {f"key_{n}": as_column(key) for n, key in enumerate([*order, F.xxhash64("text")])}
-    rows = docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items()))
-    texts = rows.orderBy(*map(F.asc_nulls_last, keys)).select("doc_id", F.coalesce("text", F.lit("")).cast("binary"))
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        for origin, own in groupby(rows, lambda row: row[0]):
+            offset = 0
+            for doc_ids, texts in _fill_shards(own, shard_bytes):
+                ids, counts = shared.value["encoder"].encode(texts)
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                grammar = compress(ids, n_terminals)
+                packed = map(_pack, (grammar.rules, grammar.lengths, grammar.sequence))
+                place = (origin, TaskContext.get().partitionId(), offset)
+                shard = (*place, ids.size, doc_ids, counts + 1, n_terminals, *packed)
+                yield pa.record_batch([[value] for value in shard], schema=_SHARDS)
+                offset += ids.size
+
+    if order is None:
+        rows = docs.select("doc_id", "text", _origin().alias("origin"))
+    else:
+        keys = {f"key_{n}": as_column(key) for n, key in enumerate([*order, F.xxhash64("text")])}
+        keyed = docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items()))
+        rows = keyed.orderBy(*map(F.asc_nulls_last, keys)).withColumn("origin", F.lit(None).cast("array<bigint>"))
+    texts = rows.select("origin", "doc_id", F.coalesce("text", F.lit("")).cast("binary"))
     texts.mapInArrow(to_shards, from_arrow_schema(_SHARDS)).write.options(**_FILE_OPTIONS).parquet(location)
 
 
@@ -99,9 +111,10 @@ def read_token_shards(spark: SparkSession, location: str, start: int = 0, stop:
     ends are cut to it.
     """
     shards = spark.read.schema(from_arrow_schema(_SHARDS)).parquet(location)
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    starts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    placed = shards.join(broadcast_if_small(starts), "part").withColumn("start", F.expr("part_start + offset"))
+    part = ["origin", "part"]
+    parts = shards.groupBy(*part).agg(F.sum("n_tokens").alias("size"))
+    starts = parts.select(*part, (F.sum("size").over(Window.orderBy(*part)) - F.col("size")).alias("part_start"))
+    placed = attach(shards, broadcast_if_small(starts), part).withColumn("start", F.expr("part_start + offset"))
     wanted = placed.withColumns({
         "first": F.greatest(start - F.col("start"), F.lit(0)),
         "last": F.least(F.lit(stop).cast("bigint") - F.col("start"), "n_tokens"),
@@ -109,16 +122,22 @@ def read_token_shards(spark: SparkSession, location: str, start: int = 0, stop:
     return wanted.where(F.col("first") < F.col("last")).mapInArrow(_to_documents, from_arrow_schema(_DOCUMENTS))
 
 
-def _fill_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[list[Any], list[bytes]]]:
+def _origin() -> Column:
+    """Where a row is stored: the numbers of the task and the file in a name like part-7-<id>-c002, and its split."""
+    numbers = (r"/part-(\d+)[^/]*\z", r"[-.]c(\d+)\.[^/-]*\z")
+    in_name = (F.regexp_extract(F.input_file_name(), number, 1).try_cast("bigint") for number in numbers)
+    return F.array(*in_name, F.input_file_block_start())
+
+
+def _fill_shards(rows: Iterable[list[Any]], shard_bytes: int) -> Iterator[tuple[list[Any], list[bytes]]]:
     doc_ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(*batch.columns):
-            doc_ids.append(doc_id.as_py())
-            texts.append(text.as_py())
-            size += len(texts[-1]) + 1
-            if size >= shard_bytes:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
+    for _, doc_id, text in rows:
+        doc_ids.append(doc_id)
+        texts.append(text)
+        size += len(text) + 1
+        if size >= shard_bytes:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
     if texts:
         yield doc_ids, texts
 

@@ -37,9 +37,9 @@ def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def unruly_corpus(spark: SparkSession) -> DataFrame:
-    """Documents with nulls in every column, repeated rows and ids, and columns named like an operator's own."""
+    """Nulls in every column, repeated rows and ids, a very long text, and columns named like an operator's own."""
     rows = [(n, prose(n, 60, language), language, f"s{n % 3}", 1) for n, language in enumerate([*SYLLABLES] * 8)]
-    rows += [rows[0], rows[0], (1, prose(50, 60), None, "s1", None), (None, prose(51, 60), "north", None, 1)]
+    rows += [rows[0], rows[0], (1, prose(50, 60_000), None, "s1", None), (None, prose(51, 60), "north", None, 1)]
     rows += [(None, prose(52, 60), None, None, None), (30, None, "north", "s0", 0), (31, "", None, "s0", 0)]
     docs = literal_frame(spark, [*rows, (None,) * 5], SCHEMAS["documents"])
     return docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))

@@ -1,11 +1,14 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallymill.llm.tables import SCHEMAS
 from tallymill.sources.literals import literal_frame
 from tests.llm.corpora import SYLLABLES, prose, unruly_corpus
+from tests.llm.test_mixing import plain_schedule
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -21,12 +24,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [row.start + row.n_tokens for row in stream[:-1]] == [row.start for row in stream[1:]]
     order = [rows[row.doc_id][3] for row in stream]
     assert {row.doc_id for row, source in zip(stream, order) if source == "small"} == {*range(10), 99}
-    # The tempered weights are 11 to 67, and the mix runs on until a twelfth small document is due.
-    assert Counter(order) == {"small": 11, "large": 73}
-    assert all(abs(order[:n].count("small") - n * 11 / 78) < 1 for n in range(85))
+    # The large source may give up 11 of its 89 rows, and the mix runs on until a twelfth small document is due.
+    assert order == plain_schedule({"small": 11, "large": 89}, {"small": 11, "large": 78})
+    assert Counter(order) == {"small": 11, "large": 85}
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [21, 20, 24, 23, 24])))
+def test_the_token_stream_follows_the_numbers_of_the_stored_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "8k"})
+    names = ["part-00002-x-c999", "part-00002-x-c1000", "part-10001-x-c000", "part-99999-x-c000", "part-100000-x-c000"]
+    for n, name in enumerate(names):
+        rows = {"doc_id": range(-30 * n, -30 * n - 30, -1), "text": [prose(k, 10 + 40 * n) for k in range(30)]}
+        pq.write_table(pa.table(rows), tmp_path / f"{name}.snappy.parquet", row_group_size=4)
+    stream = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path)), "").orderBy("start").collect()
+    assert [-row.doc_id for row in stream] == list(range(150))
+
+
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [21, 20, 24, 21, 24])))
 def test_stages_take_unruly_and_empty_input(spark, data_root, stage, n_rows):
     docs, folder = unruly_corpus(spark), f"{data_root}/sf0.001"
     result = stage(spark, docs, folder)
