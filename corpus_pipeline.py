@@ -1,9 +1,12 @@
 """From raw documents to token shards: identify, deduplicate, decontaminate, mix, encode.
 
 Each stage takes what its predecessor kept. All but the last return rows of their input unchanged,
-extra columns included, and an empty input gives an empty result.
+with any extra columns, whatever their names. Every stage reads texts of any length whole, and an
+empty input gives an empty result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +17,48 @@ from tallymill.sources.scratch import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language that `docs` is labelled with."""
+    """Drop texts that are null, have no letter, or are not clearly in a language that `docs` is labelled with.
+
+    Each row is judged by its text alone, so repeated rows all stay or all go. A null `lang` teaches nothing.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id, nulls last."""
+    """Keep one row of each group of near duplicates: that with the smallest id, nulls last.
+
+    Of repeated rows one stays. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that take a twentieth of their words, or more, from the folder's benchmark."""
+    """Drop documents that take a twentieth of their words, or more, from the folder's benchmark.
+
+    Repeated rows all stay or all go, and null and empty texts stay.
+    """
     overlaps = decontamination.find_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlaps)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out oversized sources to their tempered weights, and put the rest in training order. Null is a source."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: Callable[[DataFrame], DataFrame] = mixing.capped_weights
+) -> DataFrame:
+    """Keep the rows of the mix whose weights `target` gives, and put them in training order.
+
+    The default thins a source that holds over a quarter of the rows, and keeps all others whole.
+    Null is a source, repeated rows all count, and so do null and empty texts.
+    """
+    return mixing.mix_sources(docs, target(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token shards in the order in which `docs` is stored, and list each row's place in their `store`."""
+    """Write token shards in the order in which `docs` is stored, and list each row's place in their `store`.
+
+    Repeated rows and null ids are all written, and a null or empty text is just the end id.
+    """
     location = scratch_folder(spark, "tokens")
-    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return store_and_list_tokens(docs, location, as_stored).withColumn("store", F.lit(location))
+    return store_and_list_tokens(docs, location, order=None).withColumn("store", F.lit(location))
 
 
 STAGES = [
