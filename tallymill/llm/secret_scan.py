@@ -52,7 +52,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     r"sha(?:1|256|384|512)-.*",
-    r"(?i:examples?|placeholders?)[/_-]*|abcdefgh[a-z]*|ABCDEFGH[A-Z]*|01234567[0-9]*",
+    r"[/_-]?(?i:examples?|placeholders?)[/_-]*|abcdefgh[a-z]*|ABCDEFGH[A-Z]*|01234567[0-9]*",
     # Words, identifiers and paths as a whole, and then each word that is set off within one.
     r"\A(?:[A-Za-z][a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[/_-]++(?:[a-z]{1,2}+(?![a-zA-Z0-9])|v?[0-9]++)?+)++\Z",
     r"[/_-]?(?<![A-Za-z0-9+])(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+)(?![A-Za-z0-9+])[/_-]*+",
