@@ -3,6 +3,9 @@
 A turn is written `<|im_start|>role\\ntext<|im_end|>\\n`. Inside a text, `<` and `|` with nothing
 but backslashes between them get one more backslash, so no text can spell a marker and the
 original can always be recovered. Roles are URL-encoded, which leaves plain names as they are.
+
+The examples of a conversation grow with the square of its length. They are therefore stored as
+`reply_segments`, which hold each turn once, and `whole_examples` spells them out when they are read.
 """
 
 import re
@@ -10,14 +13,16 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import derive
+from tallymill.functions.columns import derive, expressions
 from tallymill.llm.corpus import bind
 from tallymill.operators.joins import attach, broadcast_if_small
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.scan import with_earlier
+from tallymill.sources.scratch import stored
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
-TURNS_PER_PART = 512
+SLICE_BYTES = 64 << 20
+PART_CHARS = 1 << 18
 
 
 def escape(text: Column) -> Column:
@@ -28,69 +33,89 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def expand_replies(
-    turns: DataFrame, *, reply_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Explode rows of `conv_id`, `turn`, `role` and `text` into one `trainable` row per reply.
+def expand_replies(turns: DataFrame, *, reply_role: str = "assistant") -> DataFrame:
+    """Explode rows of `conv_id`, `turn`, `role` and `text` into one `trainable` example per reply.
 
-    The row's `text` is the conversation's first `n_turns` turns, the reply being the last, and
-    only the span from `loss_start` to `loss_end`, the reply's own text, is to be trained on. Turns
-    that no reply follows end a further row that is not `trainable`, so that nothing is lost.
+    The example's `text` is the conversation's first `n_turns` turns, however many, the reply being
+    the last. Only the span from `loss_start` to `loss_end`, the reply's own text, is to be trained
+    on. Turns that no reply follows end a further example that is not `trainable`, so the one that
+    `is_last` always holds the whole conversation.
 
     Turns go by `turn`, nulls last, then by role and text. Repeated rows all count, a null role or
-    text is empty, rows without `conv_id` form one conversation, and other columns are ignored.
+    text is empty, and a text of any length stays whole. Rows without `conv_id` form one
+    conversation, other columns are ignored, and no rows give no examples.
 
-    No row holds more than `turns_per_part` turns. A longer conversation is spread over tasks as
-    several parts, and the earlier ones are stored once rather than in every example: what comes
-    before a row's text is the text of the rows marked `ends_part` whose `part` is smaller.
-    `join_parts` reads such rows as whole examples.
+    The `reply_segments` are written to the shared folder, and the examples are read back from there.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(TURN_END))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text", rendered.alias("shown"))))
-    parts = _with_part(rows, turns_per_part).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-
-    cuts = parts.select("conv_id", "part", "turns.shown", F.posexplode("turns.role").alias("place", "role"))
-    is_reply, is_last = F.col("role") == reply_role, F.expr("place = size(shown) - 1")
-    prefixes = cuts.where(is_reply | is_last).withColumn("text", F.expr("array_join(slice(shown, 1, place + 1), '')"))
-    loss_end = F.length("text") - len(TURN_END)
-    reply_start = F.expr("length(text) - length(shown[place]) + instr(shown[place], '\\n')")
-    return prefixes.select(
-        "conv_id",
-        "part",
-        (F.col("part") * turns_per_part + F.col("place") + 1).alias("n_turns"),
-        "text",
-        is_reply.alias("trainable"),
-        F.when(is_reply, reply_start).otherwise(loss_end).alias("loss_start"),
-        loss_end.alias("loss_end"),
-        is_last.alias("ends_part"),
+    return whole_examples(stored(reply_segments(turns, reply_role=reply_role)))
+
+
+def reply_segments(turns: DataFrame, *, reply_role: str = "assistant", slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """The examples of `expand_replies` as they are stored: instead of a text, each has what it adds to the one before.
+
+    So an example is the `addition`s of its conversation up to its own `n_turns`, and the earlier
+    ones make up its first `context_chars` characters.
+    """
+    rows = derive(
+        turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"]),
+        is_reply=F.col("role") == reply_role,
+    )
+    shown = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(TURN_END))
+    placed = with_earlier(
+        rows,
+        ["conv_id"],
+        [F.asc_nulls_last("turn"), "role", "text"],
+        sums={"place": "1", "offset": F.length(shown), "example": "int(is_reply)"},
+        size="64L + octet_length(text)",
+        slice_size=slice_bytes,
     )
+    loss_end = f"max(offset + length(shown)) - {len(TURN_END)}"
+    segments = placed.withColumn("shown", shown).groupBy("conv_id", "example").agg(
+        *expressions(
+            "max(place) + 1 AS n_turns",
+            "min(offset) AS context_chars",
+            "array_join(sort_array(collect_list(struct(place, shown))).shown, '') AS addition",
+            "any(is_reply) AS trainable",
+            rf"ifnull(max(IF(is_reply, offset + instr(shown, '\n'), NULL)), {loss_end}) AS loss_start",
+            f"{loss_end} AS loss_end",
+        )
+    )
+    return segments.drop("example")
 
 
-def join_parts(examples: DataFrame) -> DataFrame:
-    """The rows of `expand_replies` as if every conversation were one part, so that each has all its earlier turns.
+def whole_examples(segments: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """The examples of `expand_replies`, from their stored `reply_segments`, which are read several times.
 
-    The loss span moves with the text. Rows that only stored a part for later examples are dropped.
-    `examples` is read several times.
+    A task spells out the examples that start within `part_chars` of each other, so those of a long
+    conversation are spread over many tasks.
     """
-    last_parts = examples.where("part > 0").groupBy("conv_id").agg(F.max("part").alias("last_part"))
-    rows = attach(examples, broadcast_if_small(last_parts), ["conv_id"]).fillna(0, ["last_part"])
-    pieces = rows.where("ends_part AND part < last_part").selectExpr(
-        "conv_id", "struct(part, text) AS piece", "explode(sequence(part + 1, last_part)) AS later_part"
+    rows = derive(segments, part=f"context_chars DIV {part_chars}")
+    last_parts = broadcast_if_small(rows.where("part > 0").groupBy("conv_id").agg(F.max("part").alias("last_part")))
+    sized = attach(rows, last_parts, ["conv_id"]).fillna(0, ["last_part"])
+    own = F.expr("sort_array(collect_list(struct(n_turns, trainable, loss_start, loss_end, addition))) AS own")
+    single = sized.where("last_part = 0").groupBy("conv_id", "part", "last_part").agg(own)
+    several = sized.where("last_part > 0").groupBy("conv_id", "part", "last_part").agg(own)
+    handed_on = several.where("part < last_part").selectExpr(
+        "conv_id",
+        "struct(part, array_join(own.addition, '') AS text) AS piece",
+        "explode(sequence(part + 1, last_part)) AS later_part",
     )
-    contexts = pieces.groupBy("conv_id", F.col("later_part").alias("part")).agg(
+    contexts = handed_on.groupBy("conv_id", F.col("later_part").alias("part")).agg(
         F.expr("array_join(sort_array(collect_list(piece)).text, '') AS context")
     )
-    wanted = attach(rows.where("trainable OR part = last_part"), contexts.hint("merge"), ["conv_id", "part"])
-    whole = derive(
-        wanted.fillna("", ["context"]),
-        part="0L",
-        text="concat(context, text)",
-        loss_start="length(context) + loss_start",
-        loss_end="length(context) + loss_end",
-        ends_part="ends_part AND part = last_part",
+    continued = attach(several, contexts.hint("merge"), ["conv_id", "part"])
+    examples = single.unionByName(continued, allowMissingColumns=True).selectExpr(
+        "conv_id", "context", "part = last_part AS ends", "own.addition AS additions", "posexplode(own) AS (n, example)"
+    )
+    return examples.selectExpr(
+        "conv_id",
+        "example.n_turns",
+        "concat_ws('', context, slice(additions, 1, n + 1)) AS text",
+        "example.trainable",
+        "int(example.loss_start) AS loss_start",
+        "int(example.loss_end) AS loss_end",
+        "ends AND n = size(additions) - 1 AS is_last",
     )
-    return whole.drop("context", "last_part")
 
 
 def parse_turns(text: Column) -> Column:
@@ -108,13 +133,3 @@ def parse_turns(text: Column) -> Column:
 def loss_text() -> Column:
     """The original text under the loss mask of a row of `expand_replies`."""
     return unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)"))
-
-
-def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts of each conversation from 0. Only conversations of several parts need sorting for that."""
-    long = broadcast_if_small(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
-    sized = attach(rows, long, ["conv_id"])
-    order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
-    numbered = number_rows(sized.where("count IS NOT NULL"), ["conv_id"], order)
-    cut = numbered.select(*rows.columns, F.expr(f"(position - 1) DIV {turns_per_part}").alias("part"))
-    return sized.where("count IS NULL").select(*rows.columns, F.lit(0).alias("part")).unionByName(cut)

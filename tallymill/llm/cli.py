@@ -29,9 +29,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     command("clean", "Remove failing lines, and drop the documents that are not worth keeping")
     command("scan-secrets", "Add the spans of each text's credentials")
-    command("format-chats", "Turn conversation rows into one example per reply")
     command("train-language", "Learn a language model from the column lang")
 
+    option = command("format-chats", "Turn conversation rows into one example per reply").add_argument
+    option("--segments", action="store_true", help="store each turn once, with every example naming its context")
+
     option = command("repair-chats", "Make conversations alternate, without blank or repeated turns").add_argument
     option("--edits", action="store_true", help="write the edits with their faults and costs instead of the turns")
 
@@ -97,7 +99,7 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "scan-secrets":
             return scan_secrets(rows)
         case "format-chats":
-            return chat.join_parts(chat.expand_replies(rows))
+            return chat.reply_segments(rows) if args.segments else chat.expand_replies(rows)
         case "repair-chats":
             edits = repair_conversations(rows)
             return edits if args.edits else repaired_turns(edits)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike
 from tallymill.llm import chat, decontamination, language, mixing, secret_scan, simhash, token_shards, toxicity
+from tallymill.llm.corpus import bind
 from tallymill.llm.jaccard import Similarity, jaccard_groups
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
@@ -113,38 +114,33 @@ def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text of each as read back from its examples.
+    """Write the conversations' examples, and measure and digest each conversation from its whole examples as read back.
 
-    A digest needs its whole conversation in one row, which the stored examples never do.
-    `formatted_chars` is the length of the whole examples, as `chat.join_parts` gives them.
+    The turns are parsed from the last example where it is made. Only the trained text is gathered, for its digest.
     """
 
-    def joined(order: str, text: Column, where: str = "true") -> Column:
-        pieces = F.collect_list(F.when(F.expr(where), F.struct(order, text.alias("text"))))
-        return F.array_join(F.sort_array(pieces)["text"], "")
+    def digest(said: Column) -> Column:
+        plain = F.transform(said, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        return F.struct(F.size(said).alias("size"), F.sha2(F.array_join(plain, ""), 256).alias("sha256"))
 
-    parts = chat.expand_replies(turns).groupBy("conv_id", "part").agg(
-        joined("n_turns", F.col("text"), where="ends_part").alias("text"),
-        joined("n_turns", chat.loss_text(), where="trainable").alias("loss"),
-        F.expr("sum(IF(trainable, length(text), 0)) AS own_chars"),
-        F.count_if("trainable").alias("n_replies"),
-        F.every("trainable").alias("ends_in_reply"),
+    examples = chat.expand_replies(turns).select(
+        "conv_id",
+        F.length("text").alias("n_chars"),
+        F.when(F.col("is_last"), bind(chat.parse_turns(F.col("text")), digest)).alias("turns"),
+        F.when(F.col("trainable"), F.struct("n_turns", chat.loss_text().alias("text"))).alias("loss"),
     )
-    earlier_chars = F.expr("sum(length(text)) OVER (PARTITION BY conv_id ORDER BY part) - length(text)")
-    unanswered_chars = F.expr("IF(max_by(ends_in_reply, part), 0, sum(length(text)))")
-    read_back = parts.withColumn("earlier_chars", earlier_chars).groupBy("conv_id").agg(
-        chat.parse_turns(joined("part", F.col("text"))).alias("turns"),
-        joined("part", F.col("loss")).alias("loss"),
-        (F.expr("sum(own_chars + n_replies * earlier_chars)") + unanswered_chars).alias("formatted_chars"),
-        F.sum("n_replies").alias("n_examples"),
+    conversations = examples.groupBy("conv_id").agg(
+        F.max("turns").alias("turns"),
+        F.array_join(F.sort_array(F.collect_list("loss"))["text"], "").alias("loss"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count("loss").alias("n_examples"),
     )
-    plain = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    return conversations.selectExpr(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "bigint(turns.size) AS n_turns",
+        "turns.sha256 AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
         "n_examples",
     )

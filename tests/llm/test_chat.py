@@ -1,13 +1,15 @@
 import hashlib
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import chat
 from tallymill.llm.queries import chat_digests
-from tallymill.llm.tables import SCHEMAS
+from tallymill.llm.tables import SCHEMAS, read_table
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.scratch import stored
+from tallymill.sql_definitions import definition
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS
 
 # Made-up turns that try to pass for markers or escapes.
@@ -37,33 +39,43 @@ def test_texts_and_roles_cannot_forge_turns(spark):
         assert row[-1] == (said[row.n_turns - 1][1] if row.trainable else "")
 
 
-@pytest.mark.parametrize("turn_of", [lambda n: n, lambda n: None])
-def test_a_long_conversation_is_cut_into_parts_that_give_the_same_examples(spark, turn_of):
-    rows = [(None, turn_of(n), ["user", "assistant"][n % 3 > 0], f"t{n:03}") for n in range(100)]
-    turns = turns_of(spark, [*rows, (2, 0, "assistant", "short")])
-    whole = chat.expand_replies(turns).where("trainable").collect()
-    cut = chat.expand_replies(turns, turns_per_part=7).orderBy("n_turns").collect()
-
-    def context(row):
-        parts = [other for other in cut if other.conv_id == row.conv_id and other.ends_part]
-        return "".join(part.text for part in parts[: row.part])
-
-    assert max(row.text.count(chat.TURN_START) for row in cut) == 7
-    assert {(row.n_turns, context(row) + row.text) for row in cut if row.trainable} == {
-        (row.n_turns, row.text) for row in whole
-    }
+def plain_examples(conv_id, said):
+    text = ""
+    for n, (role, words) in enumerate(said, start=1):
+        text += f"<|im_start|>{role}\n{words}<|im_end|>\n"
+        is_reply, end = role == "assistant", len(text) - len("<|im_end|>\n")
+        if is_reply or n == len(said):
+            yield conv_id, n, text, is_reply, end - len(words) * is_reply, end, n == len(said)
 
 
-def test_examples_and_their_length_hold_the_turns_of_earlier_parts(spark):
-    # Made-up conversations that end with a reply, after one, and with the end of a part.
-    lengths = {None: 1025, 1: 1100, 2: 1024, 3: 5}
-    rows = [(c, n, "user" if n % 64 else "assistant", f"é😀{n}") for c, length in lengths.items() for n in range(length)]
-    turns = turns_of(spark, rows)
-    whole = chat.expand_replies(turns, turns_per_part=2000).collect()
+@pytest.mark.parametrize("turn_of", [lambda n: n, lambda n: None])
+def test_a_conversation_spread_over_tasks_gives_the_same_examples(spark, turn_of):
+    rows = [(None, turn_of(n), ["user", "assistant"][n % 3 > 0], f"t{n:03}" * (n % 50)) for n in range(100)]
+    segments = stored(chat.reply_segments(turns_of(spark, [*rows, (2, 0, "assistant", "short")]), slice_bytes=1000))
+    said = [row[2:] for row in sorted(rows)]
+    assert segments.selectExpr("sum(regexp_count(addition, 'im_start'))").first()[0] == 101
+    assert_same_rows(
+        chat.whole_examples(segments, part_chars=200).collect(),
+        [*plain_examples(None, said), *plain_examples(2, [("assistant", "short")])],
+    )
+
+
+def test_every_example_of_a_long_conversation_holds_all_earlier_turns(spark):
+    # Made-up conversations that end with a reply, and after one.
+    lengths = {None: 1025, 1: 1100, 3: 5}
+    said = {c: [("user" if n % 2 else "assistant", f"é😀{n}") for n in range(size)] for c, size in lengths.items()}
+    turns = turns_of(spark, [(c, n, *turn) for c in said for n, turn in enumerate(said[c])])
+    expected = [example for conversation in said.items() for example in plain_examples(*conversation)]
+    assert_same_rows(chat.expand_replies(turns).collect(), expected)
     assert {row.conv_id: row.formatted_chars for row in chat_digests(turns).collect()} == {
-        conv_id: sum(len(row.text) for row in whole if row.conv_id == conv_id) for conv_id in lengths
+        conv_id: sum(len(example[2]) for example in expected if example[0] == conv_id) for conv_id in lengths
     }
-    assert Counter(chat.join_parts(chat.expand_replies(turns, turns_per_part=65)).collect()) == Counter(whole)
+
+
+def test_digests_match_their_sql(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    digests = chat_digests(read_table(spark, folder, "conversations"))
+    assert assert_matches_sql(digests, definition("chat_digests"), folder) == 100
 
 
 def test_digests_survive_nulls_ties_repeats_and_extra_columns(spark):
