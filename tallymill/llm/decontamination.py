@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import derive
 from tallymill.llm.corpus import KEY, bind, document_key, unused_name, with_finding
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.sources.scratch import checkpoint
@@ -28,11 +29,13 @@ _WORD = f"[^{_SEPARATORS}]+"
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS, hashes_per_set: int = HASHES_PER_SET
 ) -> DataFrame:
-    """One row per document in which a window of `benchmark` (`item_id`, `text`) occurs, for the functions below.
+    """One row per document with the windows of `benchmark` (`item_id`, `text`) in it, for the functions below.
 
-    `hit_words` holds the sorted numbers, from 0, of the words inside any occurrence, and `item_ids`
-    the sorted items that occur. An item without words has no window, one without an id hits but
-    is not listed, and repeats on either side change nothing.
+    `n_words` counts its words, `hit_words` holds the sorted numbers, from 0, of those inside any
+    occurrence, and `item_ids` the sorted items that occur. Texts of any length are scanned whole,
+    and a null one has no words. An item without words has no window, one without an id hits but is
+    not listed, and repeats and other columns on either side change nothing. An empty benchmark hits
+    nothing, and no documents give no rows.
 
     The corpus is scanned where it lies, against a broadcast set of the windows' hashes. Only the
     matches are shuffled, to be verified word for word.
@@ -43,9 +46,10 @@ def find_overlaps(
     hash_sets = (windows.select("hash").where(F.pmod("hash", n_sets) == n) for n in range(n_sets))
     matches = reduce(DataFrame.union, (checkpoint(_scan(docs, hashes, lengths)) for hashes in hash_sets))
 
-    hits = attach(matches, windows.select("window", "items"), ["window"]).where("items IS NOT NULL")
-    return hits.groupBy(KEY, "n_words").agg(
-        _union(F.expr("sequence(start, start + length - 1)")).alias("hit_words"),
+    verified = attach(matches.where("length > 0"), windows.select("window", "items"), ["window"])
+    hits = derive(verified.where("items IS NOT NULL"), places="sequence(start, start + length - 1)")
+    return hits.unionByName(matches.where("length = 0"), allowMissingColumns=True).groupBy(KEY, "n_words").agg(
+        _union(F.col("places")).alias("hit_words"),
         _union(F.col("items")).alias("item_ids"),
     )
 
@@ -53,25 +57,16 @@ def find_overlaps(
 def measure_contamination(docs: DataFrame, overlaps: DataFrame, max_hit_percent: int = MAX_HIT_PERCENT) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `contaminated`: some words are hit, and `max_hit_percent` or more.
 
-    A null text has no words.
+    These replace columns of their names, and all others stay.
     """
-
-    def verdict(overlap: Column) -> Column:
-        n_hit = F.coalesce(F.array_size(overlap["hit_words"]), F.lit(0)).cast("bigint")
-        return F.struct(
-            n_hit.alias("n_hit"),
-            F.coalesce(overlap["item_ids"], F.array()).alias("item_ids"),
-            ((n_hit > 0) & _is_heavy(n_hit, max_hit_percent)).alias("contaminated"),
-        )
-
-    return with_finding(docs.withColumn("n_words", F.size(_words()).cast("bigint")), overlaps, verdict)
+    verdicts = derive(overlaps, n_hit="bigint(size(hit_words))", contaminated=_is_heavy(max_hit_percent))
+    return with_finding(docs, verdicts.select(KEY, "n_words", "n_hit", "item_ids", "contaminated"), lambda found: found)
 
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame, max_hit_percent: int = MAX_HIT_PERCENT) -> DataFrame:
     """The rows that `measure_contamination` would not call contaminated, unchanged."""
     key = unused_name(docs, "_key")
-    contaminated = overlaps.where(_is_heavy(F.size("hit_words").cast("bigint"), max_hit_percent))
-    keys = broadcast_if_small(contaminated.select(F.col(KEY).alias(key)))
+    keys = broadcast_if_small(overlaps.where(_is_heavy(max_hit_percent)).select(F.col(KEY).alias(key)))
     return docs.join(keys, document_key() == F.col(key), "left_anti")
 
 
@@ -87,7 +82,7 @@ def remove_hit_words(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
         shorter = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), bind(pieces, without_hits))
         return F.struct(F.when(overlap.isNotNull(), shorter).otherwise(F.col("text")).alias("text"))
 
-    return with_finding(docs, overlaps, cut)
+    return with_finding(docs, overlaps.where("size(hit_words) > 0"), cut)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -101,12 +96,16 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, hashes: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The windows of `docs`, of any of `lengths`, whose hash is in the set."""
+    """The windows of `docs`, of any of `lengths`, whose hash is in the set.
+
+    An empty window at each text's end always matches, so that its words are counted by the same pass.
+    """
     worded = _with_words(docs.select(document_key().alias(KEY), "text"))
     starts = worded.withColumn("start", F.explode(F.expr("sequence(0, size(words))")))
-    spans = starts.withColumn("length", F.explode(F.lit(list(lengths)))).where("start + length <= size(words)")
-    windows = spans.select(KEY, "words", "start", "length", _window_hash().alias("hash"))
-    return windows.join(F.broadcast(hashes), "hash", "left_semi").select(
+    spans = derive(derive(starts, length=F.explode(F.lit(list(lengths)))), length="IF(start < size(words), length, 0)")
+    windows = spans.where("start + length <= size(words)").withColumn("hash", _window_hash())
+    wanted = hashes.union(docs.sparkSession.sql("SELECT xxhash64(CAST(array() AS array<bigint>))"))
+    return windows.join(F.broadcast(wanted), "hash", "left_semi").select(
         KEY, F.size("words").cast("bigint").alias("n_words"), "start", "length", _window().alias("window")
     )
 
@@ -134,5 +133,5 @@ def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
 
-def _is_heavy(n_hit: Column, max_hit_percent: int) -> Column:
-    return 100 * n_hit >= max_hit_percent * F.col("n_words")
+def _is_heavy(max_hit_percent: int) -> Column:
+    return F.expr(f"size(hit_words) > 0 AND 100L * size(hit_words) >= {max_hit_percent} * n_words")

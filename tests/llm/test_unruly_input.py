@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallymill.llm import decontamination, language, mixing, simhash, toxicity
+from tallymill.llm.jaccard import jaccard_groups
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
 from tallymill.llm.queries import store_and_list_tokens
@@ -23,9 +24,9 @@ def identified(docs):
     return language.identify_language(docs, language.train_language_model(docs, steps=20))
 
 
-def measured(docs):
+def measured(docs, judge=decontamination.measure_contamination):
     benchmark = docs.where("doc_id < 2").withColumnRenamed("doc_id", "item_id")
-    return decontamination.measure_contamination(docs, decontamination.find_overlaps(docs, benchmark))
+    return judge(docs, decontamination.find_overlaps(docs, benchmark))
 
 
 # Each operator, with the clashing columns that it replaces or does not return.
