@@ -1,16 +1,20 @@
 """Computing a value per document and putting it on the document's row, whatever other columns that has."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, StructType
 
 KEY = "document"
 
+_TEXT_BYTES_AT_ONCE = 2 << 20
+
 
 def text_hash() -> Column:
     return F.xxhash64("text")
@@ -69,3 +73,24 @@ def per_batch(function: Callable[..., Iterable[Any]], result_type: str) -> Calla
         return pa.array(list(function(*((value.as_py() for value in column) for column in columns))), arrow_type)
 
     return F.arrow_udf(apply, result_type)
+
+
+def replace_text(rows: DataFrame, function: Callable[[bytes | None], Any], name: str, result_type: str) -> DataFrame:
+    """Replace `text` by `function` of its bytes. Unlike `per_row`, this holds only a few of the values at a time."""
+    value, others = StructField(name, DataType.fromDDL(result_type)), rows.drop("text").schema
+    arrow_type = to_arrow_type(value.dataType)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            values = pa.array(list(map(function, batch["text"].to_pylist())), arrow_type)
+            yield batch.drop_columns("text").append_column(name, values)
+
+    return rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(apply, StructType([*others, value]))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`batches` cut into slices with about two megabytes of `text`."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        cuts = [0, *np.flatnonzero(np.diff(ends // _TEXT_BYTES_AT_ONCE)) + 1, len(batch)]
+        yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))

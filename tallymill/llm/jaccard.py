@@ -18,7 +18,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallymill.functions.columns import derive, expressions
 from tallymill.llm.components import connected_components
-from tallymill.llm.corpus import KEY, document_key, per_row
+from tallymill.llm.corpus import KEY, document_key, replace_text
 from tallymill.llm.overlap_product import spanning_links
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.sources.scratch import store_and_measure, stored
@@ -38,7 +38,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = re.compile(rb"(?s).{1,1000000}\S*")
 # The screened range of hashes holds this many times a set's slack, so that chance rarely lets a lone set through.
 _SCREEN_MARGIN = 5 / 3
+_PROFILE = "struct<digest: binary, n_shingles: bigint, screened: array<bigint>>"
 _BLOCK = ["pivot", "block"]
+_FEW_SETS = 32
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,10 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Blocking:
-    """About how many sets and shingles a block holds at most. Neither changes the result."""
+    """About how many sets and shingles a block holds at most; it also holds no more than a task's share of the sets.
+
+    None of this changes the result.
+    """
 
     sets: int = 1024
     shingles: int = 1 << 19
@@ -90,13 +95,16 @@ def jaccard_groups(
     an empty set and is linked with nothing. Repeated rows are copies like any other, and a null id
     takes part but names no group. Other columns are ignored, and no rows give no rows.
     """
-    profile = per_row(similarity.profile, "struct<digest: binary, n_shingles: bigint, screened: array<bigint>>")
-    described = docs.select("doc_id", document_key().alias(KEY), profile(F.col("text").cast("binary")).alias("set"))
+    keyed = docs.select("doc_id", document_key().alias(KEY), "text")
+    described = replace_text(keyed, similarity.profile, "set", _PROFILE)
     profiles = stored(described.select("doc_id", KEY, "set.*", F.monotonically_increasing_id().alias("node")))
 
     sets = stored(_screened_sets(profiles, similarity))
-    rows = stored(_incidence(docs, sets, similarity))
-    groups = _components(rows, stored(_prefixes(rows, similarity)), similarity, blocking)
+    texts = keyed.join(broadcast_if_small(sets.select(KEY, "node")), KEY).select("node", "text")
+    rows = stored(replace_text(texts.dropDuplicates(["node"]), similarity.shingles, "shingles", "array<bigint>"))
+    prefixes, found = store_and_measure(_prefixes(rows, similarity), n_sets="approx_count_distinct(node)")
+    per_task = max(found["n_sets"] // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEW_SETS)
+    groups = _components(rows, prefixes, similarity, replace(blocking, sets=min(blocking.sets, per_task)))
 
     members = derive(sets.join(groups, "node", "left"), component="ifnull(component, node)")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -116,13 +124,6 @@ def _screened_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _incidence(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of the matrix: each `node` with all its `shingles`."""
-    keyed = docs.select(document_key().alias(KEY), F.col("text").cast("binary"))
-    texts = keyed.join(broadcast_if_small(sets.select(KEY, "node")), KEY).dropDuplicates(["node"])
-    return texts.select("node", per_row(similarity.shingles, "array<bigint>")("text").alias("shingles"))
-
-
 def _prefixes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per `node` and `shingle` of its prefix that another set holds too.
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive
+from tallymill.llm.corpus import small_batches
 from tallymill.llm.score_tiles import Entries, Hits, best_hits, contenders, item_tiles
 from tallymill.operators.profile import stack
 from tallymill.operators.scan import with_earlier
@@ -34,7 +35,6 @@ K1_TENTHS = 8
 B_PERCENT = 75
 
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
-_TEXT_BYTES_AT_ONCE = 2 << 20
 _BYTES_PER_HIT = 32
 
 
@@ -125,16 +125,13 @@ def _owners(lists: pa.ListArray) -> np.ndarray:
 
 def _postings(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each document's number of terms, and its counts of those that any item has."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        cuts = [0, *np.flatnonzero(np.diff(ends // _TEXT_BYTES_AT_ONCE)) + 1, len(batch)]
-        for piece in (batch[start:stop] for start, stop in zip(cuts, cuts[1:])):
-            terms = _terms(piece["text"].to_pylist())
-            rows, *cells = _term_counts(terms, vocabulary.value)
-            offsets = np.searchsorted(rows, np.arange(len(piece) + 1))
-            lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in cells)
-            columns = [piece["doc_id"], terms.value_lengths().fill_null(0), *lists]
-            yield pa.record_batch(columns, names=["doc_id", "n", "terms", "counts"])
+    for batch in small_batches(batches):
+        terms = _terms(batch["text"].to_pylist())
+        rows, *cells = _term_counts(terms, vocabulary.value)
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+        lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in cells)
+        columns = [batch["doc_id"], terms.value_lengths().fill_null(0), *lists]
+        yield pa.record_batch(columns, names=["doc_id", "n", "terms", "counts"])
 
 
 def _top_hits(
