@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions
 from tallymill.operators.joins import attach
@@ -15,7 +14,7 @@ _LEAST_WEIGHT = 1e-300
 
 
 def origin_shares(recipes: DataFrame, within: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
-    """The `share` of each `origin` in each `node` that it reaches, from rows of `node`, `input` and a positive `weight`.
+    """The `share` of each `origin` in each `node` that it reaches, from `node`, `input` and a positive `weight`.
 
     An origin is an input that is no node. A null input stands for material of unknown origin, as
     does a cycle that nothing enters, so a node's shares can add up to less than 1. They are the

@@ -86,7 +86,9 @@ def code_suggestions(orphans: DataFrame, masters_by_code: DataFrame, max_distanc
     )
     near = edit_distance_join(
         codes.selectExpr(*orphan, "upper(orphan_code) AS typed"),
-        masters_by_code.selectExpr("kind", SOURCE, "code AS master_code", "name AS master_name", "upper(code) AS known"),
+        masters_by_code.selectExpr(
+            "kind", SOURCE, "code AS master_code", "name AS master_name", "upper(code) AS known"
+        ),
         ["kind", SOURCE],
         texts=("typed", "known"),
         max_distance=max_distance,

@@ -48,14 +48,14 @@ def invoice_line_outcomes(
         "CANCELLED": "NOT cancelled",
         "BAD_PERIOD": f"year_period > {policy.first_trade_year * 100}",
     }
-    buyers = customers(parties)
+    buyers, sold = customers(parties), lookups.listed(products, "sales_class", "upper(product_class)")
     orders = doc_headers.where("doc_type = 'ORDER'").selectExpr(*site(doc_headers), "doc_num AS order_num")
     packagings = lookups.entries("packaging", *lookups.site, "code AS packaging_code")
     countries = lookups.entries("country", *lookups.site, "code AS shipto_country")
     matches = [
         _counted(orders, "order_num", "n_orders"),
         _counted(buyers, "party_key", "n_customers", lookups.listed(buyers, "sales_division", "upper(cust_division)")),
-        _counted(products, "product_key", "n_products", lookups.listed(products, "sales_class", "upper(product_class)")),
+        _counted(products, "product_key", "n_products", sold),
         lookups.joinable(_counted(packagings, "packaging_code", "n_packagings")),
         lookups.joinable(_counted(countries, "shipto_country", "n_countries")),
     ]

@@ -38,7 +38,7 @@ class CatalogStore(TableStore):
 
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Replace a table's rows, schema and buckets, and return the table as read by its name."""
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self._schema}` LOCATION :folder", {"folder": self._folder.uri()})
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self._schema}` LOCATION ?", [self._folder.uri()])
         if buckets is None or not self._swap_in(name, rows, lambda *where: self._write_buckets(*where, buckets)):
             super().replace(name, rows if buckets is None else rows.limit(0))
             buckets = None
@@ -46,8 +46,8 @@ class CatalogStore(TableStore):
         self._spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._spark.sql(
             f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {buckets.clause() if buckets else ''} "
-            "LOCATION :folder",
-            {"folder": self._folder.uri(self._rows_path(name))},
+            "LOCATION ?",
+            [self._folder.uri(self._rows_path(name))],
         )
         return self._spark.table(table)
 

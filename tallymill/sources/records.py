@@ -124,7 +124,7 @@ def _pieces(effects: DataFrame) -> DataFrame:
 
 
 def _with_earlier_effect(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add the effect of all earlier steps: start from `base`, or else from the first state, and flip it if `flipped`."""
+    """Add the effect of all earlier steps: take `base`, or else the first state, and flip it if `flipped`."""
     earlier = _up_to_previous(order)
     counted = steps.withColumn("flipped", F.count_if("flips").over(earlier) % 2 == 1)
     return counted.withColumn("base", F.last(F.expr("forces != (flipped != flips)"), ignorenulls=True).over(earlier))

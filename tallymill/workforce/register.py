@@ -52,5 +52,6 @@ def _cover(elections: DataFrame, as_of: date) -> DataFrame:
     days = derive(starts, new_days=F.greatest(F.datediff("last_day", covered_until), F.lit(0)))
     people = years.select(*FACT_KEYS, "dependent_id").distinct()
     return days.unionByName(people, allowMissingColumns=True).groupBy(*FACT_KEYS).agg(
-        *expressions("sum(n) AS record_count", "int(sum(new_days)) AS covered_days", "count(dependent_id) AS dependents")
+        *expressions("sum(n) AS record_count", "int(sum(new_days)) AS covered_days"),
+        F.count("dependent_id").alias("dependents"),
     )

@@ -164,12 +164,13 @@ def test_origin_shares_solve_the_equations_of_lots_and_receipts(spark, data, sna
     def edges(table):
         keys = ("source_database", "system_id", "receipt_num", "lot_code", "quantity")
         rows = [values for row in newest(snapshots, table) if None not in (values := tuple(map(row.get, keys)))]
-        return [((*site, number, "receipt"), (*site, lot), float(size)) for *site, number, lot, size in rows if size > 0]
+        return [((*site, number, "receipt"), (*site, lot), float(kg)) for *site, number, lot, kg in rows if kg > 0]
 
     used, made = edges("BATCH_REC_TRL_WHS_LOT_LOC"), edges("BATCH_REC_OUTPUT")
     with_inputs = {receipt for receipt, _, _ in used}
     recipes = [*used, *((lot, receipt if receipt in with_inputs else None, size) for receipt, lot, size in made)]
-    expected = [(*node, origin[-1], share) for (node, origin), share in solved_shares(recipes).items() if len(node) == 3]
+    solved = solved_shares(recipes)
+    expected = [(*node, origin[-1], share) for (node, origin), share in solved.items() if len(node) == 3]
     assert_same_rows(lot_origin_shares(spark, data).collect(), expected)
 
 

@@ -151,7 +151,7 @@ def test_each_edited_list_file_changes_its_mart_unless_one_is_malformed(spark, d
         "fiscal_calendar": "PERIOD,PERIOD_BEGIN_DATE,PERIOD_END_DATE\n203001,2000-01-01,9999-12-31",
         "undelivered_invoices": f"DATABASE,INVOICE_NUM\nUS,{invoice}\nUS,{invoice}",
         "product_category": f"PRODUCT_CATEGORIES,CATEGORY_TYPE\n{category.upper()},Edited",
-        "production_process_accounts": "process,category,type,account_num\nP,EDITED,T," + "\nP,EDITED,T,".join(accounts),
+        "production_process_accounts": "\nP,EDITED,T,".join(["process,category,type,account_num", *accounts]),
     }
     land(spark, tmp_path, {f"lists/{name}.csv": text for name, text in files.items()})
     command = f"refresh-lists --landing {tmp_path} --data {data} --target {tmp_path} --now 2026-08-14".split()

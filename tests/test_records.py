@@ -12,7 +12,8 @@ from tests.building import assert_rows, land
 from tests.comparison import assert_same_rows, plan_of
 
 FIELDS = [
-    "", "plain", " padded ", "复检", '5" pipe', 'a"b"c', "back\\slash", '""', '"a,b"', '"two\nlines"', '"\n"', '"\n\n,\n"',
+    "", "plain", " padded ", "复检", '5" pipe', 'a"b"c', "back\\slash", '""', '"a,b"', '"two\nlines"',
+    '"\n"', '"\n\n,\n"',
     '"say \\"hi\\""', '"\\"\n\\""', '"ends with \\\\"', '"a\\\nb"', '",\n"', '"x\n1,2,3\ny"', "#no comment",
 ]
 
