@@ -36,7 +36,9 @@ def repair_report(edits: DataFrame, conversations: DataFrame) -> DataFrame:
         *expressions(*(f"{total} AS {name}" for name, total in TOTALS.items())),
     )
     texts = parts.selectExpr(
-        "conv_id", "part", *TOTALS, "array_join(steps.edit, '') AS audit", r"binary(concat_ws('\n', steps.line)) AS lines"
+        "conv_id", "part", *TOTALS,
+        "array_join(steps.edit, '') AS audit",
+        r"binary(concat_ws('\n', steps.line)) AS lines"
     )
     schema = texts.selectExpr("conv_id", *TOTALS, "audit", "audit AS repaired_sha256").schema
     arrow_schema = to_arrow_schema(schema)

@@ -78,7 +78,7 @@ def item_tiles(weights: Entries, n_items: int, tile_items: int, tile_terms: int)
             digits = digits.take(digits.values > 0)
             vocabulary, columns = np.unique(digits.terms, return_inverse=True)
             for start in range(0, vocabulary.size, tile_terms):
-                inside = digits._replace(terms=columns - start).take((columns >= start) & (columns < start + tile_terms))
+                inside = digits._replace(terms=columns - start).take(columns - columns % tile_terms == start)
                 panels.append(Panel(vocabulary[start : start + tile_terms], inside, shift))
         yield ItemTile(first, min(tile_items, n_items - first), panels)
 

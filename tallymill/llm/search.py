@@ -143,8 +143,8 @@ def _top_hits(
         missing = piece["doc_id"].is_null().to_numpy(zero_copy_only=False)
         for tile in tiles.value:
             scores = tile.scores(impacts, len(piece))
-            items, documents = contenders(scores, top_k)
-            found.append(Hits(tile.first_item + items, scores[items, documents], missing[documents], doc_ids[documents]))
+            items, rows = contenders(scores, top_k)
+            found.append(Hits(tile.first_item + items, scores[items, rows], missing[rows], doc_ids[rows]))
         found = [best_hits(found, top_k)]
     for hits in found:
         columns = [hits.items, pa.array(hits.doc_ids, mask=hits.missing), hits.scores]
