@@ -87,3 +87,12 @@ def test_a_late_reply_is_written_with_all_earlier_turns(spark, store, run):
     (example,) = spark.read.parquet(run("format-chats", turns)).where("trainable").collect()
     assert example.text.count("<|im_start|>") == 513
     assert example.text[example.loss_start :] == "hi<|im_end|>\n"
+
+
+def test_chats_are_repaired_and_documents_searched(spark, store, run):
+    turns = store("conversations", [(1, 5, "user", "Hi."), (1, 6, "user", "Hello.")])
+    repaired = spark.read.parquet(run("repair-chats", turns)).orderBy("turn")
+    assert repaired.collect() == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello.")]
+    docs = store("documents", [(n, prose(n, 40), None, None, 0) for n in range(5)])
+    found = run("search", docs, "--items", store("benchmark", [(9, prose(3, 20))]), "--top", 1)
+    assert [row[:3] for row in spark.read.parquet(found).collect()] == [(9, 1, 3)]

@@ -43,7 +43,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, similarity, blocking):
         words = list(rng.choice(drafts))
         for _ in range(rng.randint(0, 3)):
             place = rng.randrange(len(words) + 1)
-            words[place : place + rng.randint(0, 2)] = rng.choices(["x", "Y", f"new{rng.random()}"], k=rng.randint(0, 3))
+            added = rng.choices(["x", "Y", f"new{rng.random()}"], k=rng.randint(0, 3))
+            words[place : place + rng.randint(0, 2)] = added
         drafts.append(words)
     drafts += [rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 7)) for _ in range(150)]
     # 17 of 20 shingles are exactly 85 percent.
@@ -65,8 +66,9 @@ def test_a_large_group_and_a_common_passage_send_each_set_to_one_block(spark, mo
 
 def test_the_product_counts_rare_and_common_elements():
     rng = random.Random(2)
-    left, right = ([{*rng.sample(range(3000), 40), *rng.sample(range(-1500, 0), 700)} for _ in range(n)] for n in (70, 90))
-    counts = overlap_counts(*(pa.array(map(sorted, sets), pa.list_(pa.int64())) for sets in (left, right)))
+    sets = [{*rng.sample(range(3000), 40), *rng.sample(range(-1500, 0), 700)} for _ in range(160)]
+    left, right = sets[:70], sets[70:]
+    counts = overlap_counts(*(pa.array(map(sorted, side), pa.list_(pa.int64())) for side in (left, right)))
     assert counts.tolist() == [[len(one & other) for other in right] for one in left]
 
 
