@@ -1,17 +1,19 @@
-"""Joining dates with the intervals that hold them, as a hash join on bins.
+"""Intervals of days: joining them with the dates that they hold, on bins, and finding their overlaps and gaps.
 
 One width of bin cannot suit a week and a contract that ends in 9999. Each interval therefore takes
 the narrowest of the widths 8, 64, 512, ... days that exceeds its length, and so lies in at most two
 bins. A date looks into one bin of each width in use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column, derive
 from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.scan import with_earlier
+from tallymill.sources.scratch import checkpoint
 
 _BITS_PER_WIDTH = 3
 # An open end, in days from 1970. No date is further away.
@@ -26,11 +28,7 @@ def interval_join(
     A null `first` or `last` leaves that end open, and a reversed interval holds no date. Null keys
     and a null `at` match nothing. `intervals` is read twice.
     """
-    days = derive(
-        intervals,
-        _first=f"ifnull(bigint(unix_date({first})), {-_OPEN})",
-        _last=f"ifnull(bigint(unix_date({last})), {_OPEN})",
-    ).where("_first <= _last")
+    days = _in_days(intervals, first, last)
     sized = derive(days, _bits=f"int(ceil(length(bin(_last - _first)) / {_BITS_PER_WIDTH}) * {_BITS_PER_WIDTH})")
     binned = derive(sized, _bin="explode(sequence(_first >> _bits, _last >> _bits))")
     in_use = points.withColumn("_bits", sized.agg(F.collect_set("_bits")).scalar())
@@ -54,3 +52,39 @@ def interval_summary(
     """
     pairs = interval_join(points.select(*keys, at).distinct(), intervals, keys, at=at, first=first, last=last)
     return broadcast_if_small(pairs.groupBy(*keys, at).agg(*map(as_column, aggregates)))
+
+
+def coverage(
+    intervals: DataFrame, keys: Sequence[str], totals: Mapping[str, ColumnLike], *, first: str, last: str
+) -> DataFrame:
+    """Cut each key's time line wherever one of its intervals starts or ends, and total those that hold each span.
+
+    The spans go from `first` to `last`, both included, and follow each other from the key's
+    earliest start to its latest end. Each of `totals` sums a whole or decimal value, so it is 0 in
+    a gap. A null date is an open end, in the result too. Reversed intervals hold no day, and null
+    keys form a group.
+
+    An interval adds its values on its first day and takes them back after its last, and a running
+    sum does the rest. So n intervals that all overlap make 2 n rows, not their pairs, and those of
+    a hot key are scanned in slices.
+    """
+    edges = "inline(array(struct(_first AS _day, 1 AS _sign), struct(_last + 1 AS _day, -1 AS _sign)))"
+    signed = derive(_in_days(intervals, first, last), **totals).selectExpr(*keys, *totals, edges)
+    steps = signed.groupBy(*keys, "_day").agg(*(F.expr(f"sum(_sign * {name}) AS {name}") for name in totals))
+    running = {name: name for name in totals}
+    spans = with_earlier(checkpoint(steps), keys, ["_day"], sums=running, lasts={"_start": "_day"})
+    return spans.where("_start IS NOT NULL").selectExpr(
+        *keys,
+        f"date_from_unix_date(int(nullif(_start, {-_OPEN}))) AS {first}",
+        f"date_from_unix_date(int(nullif(_day - 1, {_OPEN}))) AS {last}",
+        *totals,
+    )
+
+
+def _in_days(intervals: DataFrame, first: str, last: str) -> DataFrame:
+    """The intervals that hold any day, with their ends as the numbers `_first` and `_last`."""
+    return derive(
+        intervals,
+        _first=f"ifnull(bigint(unix_date({first})), {-_OPEN})",
+        _last=f"ifnull(bigint(unix_date({last})), {_OPEN})",
+    ).where("_first <= _last")

@@ -204,6 +204,10 @@ class Warehouse:
     def contract_price_check(self) -> DataFrame:
         return prices.contract_price_check(*self.tables("invoiced_lines", "stage_customer_prices"), self.lookups)
 
+    @step("sales")
+    def price_coverage(self) -> DataFrame:
+        return prices.price_coverage(self.stage_customer_prices, self.lookups)
+
     @step("sales")
     def order_field_history(self) -> DataFrame:
         return order_history.field_history(staged("stage_order_changes", self.raw))

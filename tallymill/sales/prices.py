@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import derive, mapped
+from tallymill.functions.columns import derive, first_match, mapped
 from tallymill.functions.units import is_each, per_kg
-from tallymill.operators.intervals import interval_summary
+from tallymill.operators.intervals import coverage, interval_summary
 from tallymill.operators.joins import attach
 from tallymill.policy import Policy
 from tallymill.sources.lookups import Lookups
@@ -86,6 +86,25 @@ def contract_price_check(invoiced: DataFrame, prices: DataFrame, lookups: Lookup
     )
 
 
+def price_coverage(prices: DataFrame, lookups: Lookups) -> DataFrame:
+    """The time line of each customer's prices for a package and currency, cut wherever an agreement starts or ends.
+
+    It shows the overlaps and lapses before an invoice falls into one. `agreement_count` agreements
+    hold from `from_date` to `to_date`, and name `price_count` different prices per kilogram, to six
+    decimals; an unknown price is not counted. The `status` is GAP, SINGLE, CONFLICT for different
+    prices, or else REPEATED. A null date is an open end. An agreement without a customer, package
+    or currency, or that ends before it starts, applies to no invoice and is left out.
+    """
+    terms, dates = [SOURCE, "cust_id", "prod_pkg_code", "currency"], {"first": "from_date", "last": "to_date"}
+    priced = derive(_with_price_per_kg(prices, lookups), currency="upper(currency)", price="round(price_per_kg, 6)")
+    # The spans of one price never overlap, so a second sweep that counts spans counts different prices.
+    per_price = coverage(priced.dropna(subset=terms), [*terms, "price"], {"agreement_count": "1"}, **dates)
+    totals = {"agreement_count": "agreement_count", "price_count": "int(price IS NOT NULL)"}
+    spans = coverage(per_price.where("agreement_count > 0"), terms, totals, **dates)
+    rules = [("agreement_count = 0", "GAP"), ("agreement_count = 1", "SINGLE"), ("price_count > 1", "CONFLICT")]
+    return derive(spans, status=first_match(rules, default="REPEATED"))
+
+
 def _with_price_per_kg(prices: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the first price break per kilogram."""
     price_per_kg = per_kg(

@@ -246,6 +246,11 @@ def contract_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).contract_price_check
 
 
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's price agreements per package as a time line, with its gaps, repeats and conflicting prices."""
+    return Warehouse.open(spark, data_dir).price_coverage
+
+
 def budget_code_suggestions(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, max_distance: int = 1
 ) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The binned interval join, against a comparison of all pairs."""
+"""The binned interval join and the coverage of intervals, against comparisons of all pairs."""
 
 import random
 from datetime import date, timedelta
+from itertools import pairwise
 
-from tallymill.operators.intervals import interval_join
-from tallymill.sales.prices import contract_price_check
+import pytest
+
+from tallymill.operators.intervals import coverage, interval_join
+from tallymill.sales.prices import contract_price_check, price_coverage
 from tallymill.sources.literals import literal_frame
 from tests.building import assert_rows, warehouse_of
 from tests.comparison import plan_of
@@ -61,3 +64,55 @@ def test_overlapping_prices_are_counted_and_the_newest_cheapest_counts(spark):
         "price_count status price_from_date billed_over",
         [(1, "SINGLE", None, -130.0), (4, "OVERLAP", june, 10.0), (2, "OVERLAP", june, -10.0), (0, "NONE", None, None)],
     )
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_spans_tile_the_time_line_and_total_the_intervals_of_each_day(spark):
+    chance, days = random.Random(5), [date(1969, 11, 1) + timedelta(n) for n in range(130)]
+
+    def interval(n):
+        start = chance.choice(days[5:-10])
+        ends = [start + timedelta(chance.randint(-2, 6)), None, date(9999, 12, 30)]
+        key = chance.choices(["hot", "a", "b", None], [20, 1, 1, 1])[0]
+        return key, chance.choices([start, None], [40, 1])[0], chance.choices(ends, [40, 1, 1])[0], n
+
+    def holding(rows, key, day):
+        return [row for row in rows if row[0] == key and (row[1] or day) <= day <= (row[2] or day)]
+
+    intervals, totals = [interval(n) for n in range(150)] * 2, {"n": "1", "total": "interval"}
+    frame = literal_frame(spark, intervals, INTERVALS)
+    spans = coverage(frame, ["key"], totals, first="first", last="last").collect()
+    assert any(span.n == 0 for span in spans)
+    for key in ("hot", "a", "b", None):
+        own = sorted((span for span in spans if span.key == key), key=lambda span: span.first or date.min)
+        assert all(one.last + timedelta(1) == other.first for one, other in pairwise(own))
+        for day in days:
+            values = [row[3] for row in holding(intervals, key, day)]
+            assert ([span[3:] for span in holding(own, key, day)] or [(0, 0)]) == [(len(values), sum(values))]
+    assert coverage(frame.limit(0), ["key"], totals, first="first", last="last").collect() == []
+
+
+def test_price_coverage_tells_gaps_repeats_and_conflicts_apart(spark):
+    def may(day):
+        return date(2026, 5, day)
+
+    agreed = [
+        ("C", "usd", None, may(4), 10.0, "KG"), ("C", "USD", may(3), may(9), 5.0, "LB"),
+        ("C", "USD", may(8), may(9), 11.0, "KG"), ("C", "USD", may(20), date.max, 7.0, "unknown"),
+        ("C", "USD", may(15), may(12), 1.0, "KG"), (None, "USD", None, None, 1.0, "KG"),
+        ("C", "EUR", None, None, 9.0, "KG"),
+    ]
+    schema = "cust_id string, currency string, from_date date, to_date date, breaks_price_1 double, sale_um string"
+    prices = literal_frame(spark, agreed, schema).selectExpr(
+        "*", "'US' AS source_database", "'P' AS prod_pkg_code", "0 AS sale_measure"
+    )
+    assert_rows(
+        price_coverage(prices, warehouse_of(spark).lookups),
+        "currency from_date to_date agreement_count price_count status",
+        [
+            ("USD", None, may(2), 1, 1, "SINGLE"), ("USD", may(3), may(4), 2, 1, "REPEATED"),
+            ("USD", may(5), may(7), 1, 1, "SINGLE"), ("USD", may(8), may(9), 2, 2, "CONFLICT"),
+            ("USD", may(10), may(19), 0, 0, "GAP"), ("USD", may(20), date.max, 1, 0, "SINGLE"),
+            ("EUR", None, None, 1, 1, "SINGLE"),
+        ],
+    )
