@@ -5,13 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.aging import discounts
+from tallymill.aging import discounts, revaluation
 from tallymill.aging.open_items import BOOKING_COLUMNS, both_ledgers
 from tallymill.aging.reports import overdue_percentiles
 from tallymill.plans import reports
 from tallymill.plans.storage import Target
 from tallymill.plans.warehouse import REPORTING_TIME, Warehouse
 from tallymill.sources.scratch import checkpoint
+from tallymill.staging.tables import staged_from_archive
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,14 @@ def approx_overdue_percentiles(
     return overdue_percentiles(both_ledgers(warehouse.open_receivables, warehouse.open_payables))
 
 
+def open_item_revaluation(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, max_rate_age: int = revaluation.MAX_RATE_AGE
+) -> DataFrame:
+    """The unrealised exchange gain or loss on every exported open item that is not in dollars."""
+    staged = staged_from_archive(spark, data_dir, *revaluation.TABLES)
+    return revaluation.revalue_open_items(*staged, now.date(), max_rate_age)
+
+
 def payment_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash receipts on which a discount was taken, with the customer's default terms."""
     return Warehouse.open(spark, data_dir).payment_discounts

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnLike, as_column, expressions
+from tallymill.functions.columns import ColumnLike, as_column, derive, expressions
+from tallymill.operators.temporal import as_of_join
 from tallymill.policy import USD
 from tallymill.sources.lookups import Lookups
+from tallymill.sources.tables import SOURCE, SYSTEM
 
 # Currency per dollar: divide by these.
 AVERAGE = "avg_rate"
@@ -40,6 +42,23 @@ def with_latest_rate(
     return _with_rate(rows.join(rates, currency == F.expr("_currency"), "left"), currency, name)
 
 
+def with_dated_rate(rows: DataFrame, staged_rates: DataFrame, *, at: str) -> DataFrame:
+    """Add the `rate` of a row's upper-case `currency` per dollar that its ERP system had in force on the date `at`.
+
+    A rate counts if it is positive and quoted from dollars, and holds from its `rate_date` until the
+    next one. Of one day's rates, that entered last counts. The dollar's rate has no date, and both
+    are null where no rate is that old. `rows` is read twice.
+    """
+    keys, preference = [SOURCE, SYSTEM, "currency"], ["effective_time", "exchange_rate"]
+    rates = derive(
+        staged_rates.where(f"upper(from_currency) = '{USD}' AND upper(to_currency) != '{USD}' AND exchange_rate > 0"),
+        currency="upper(to_currency)",
+        rate_date="date_effective",
+    ).select(*keys, "rate_date", *preference)
+    rated = as_of_join(rows, rates, keys, at=at, since="rate_date", prefer=preference)
+    return derive(rated, rate=f"CAST(IF(currency = '{USD}', 1, exchange_rate) AS decimal(18,8))").drop(*preference)
+
+
 def _rates(lookups: Lookups, rate_list: str) -> DataFrame:
     columns = ("code AS _currency", "year_period AS _period", "double(factor) AS _rate")
     return lookups.entries(rate_list, *columns)

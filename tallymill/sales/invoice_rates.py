@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallymill.functions.columns import derive
-from tallymill.operators.temporal import as_of_join
+from tallymill.operators.currency import with_dated_rate
 from tallymill.policy import USD
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import SOURCE, SYSTEM
@@ -16,30 +16,16 @@ _INVOICE = [SOURCE, SYSTEM, "invoice_num", "invoice_date", "invoice_currency"]
 def invoice_rates(staged_invoices: DataFrame, staged_rates: DataFrame) -> DataFrame:
     """Every invoice with the `rate`, in its currency per dollar, that its system had in force on its date.
 
-    A rate counts if it is positive and quoted from dollars, and stays in force until the next one,
-    which `rate_age` in days lets a reader judge. Of one day's rates, that entered last counts. The
+    A rate stays in force until the next one, which `rate_age` in days lets a reader judge. The
     `status` is FOUND or NO_RATE, or USD for an invoice that needs no rate.
     """
     invoices = derive(
         staged_invoices, invoice_num="try_cast(invoice_num AS bigint)", currency="upper(invoice_currency)"
     ).select(*_INVOICE, "currency")
-    rates = derive(
-        staged_rates.where(f"upper(from_currency) = '{USD}' AND upper(to_currency) != '{USD}' AND exchange_rate > 0"),
-        currency="upper(to_currency)",
-        rate_date="date_effective",
-    ).select(SOURCE, SYSTEM, "currency", "rate_date", "effective_time", "exchange_rate")
-    rated = as_of_join(
-        checkpoint(invoices),
-        rates,
-        [SOURCE, SYSTEM, "currency"],
-        at="invoice_date",
-        since="rate_date",
-        prefer=["effective_time", "exchange_rate"],
-    )
-    return rated.selectExpr(
+    return with_dated_rate(checkpoint(invoices), staged_rates, at="invoice_date").selectExpr(
         *_INVOICE,
         f"CASE WHEN currency = '{USD}' THEN 'USD' WHEN rate_date IS NULL THEN 'NO_RATE' ELSE 'FOUND' END AS status",
-        f"CAST(IF(currency = '{USD}', 1, exchange_rate) AS decimal(18,8)) AS rate",
+        "rate",
         "rate_date",
         "datediff(invoice_date, rate_date) AS rate_age",
     )
