@@ -63,6 +63,14 @@ class Folder:
         finally:
             stream.close()
 
+    def line_end(self, path: str) -> str:
+        """What ends the first line of a UTF-8 file; LF if nothing does."""
+        stream = self._system.open(self._path(path))
+        try:
+            return getattr(self._jvm, "java.util.Scanner")(stream, _UTF8).findWithinHorizon(r"\r\n?|\n", 0) or "\n"
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.sources.files import HIDDEN_PREFIXES, Folder
-from tallymill.sources.records import read_records
+from tallymill.sources.records import MAX_RECORD_BYTES, TextFile, read_records
 from tallymill.sources.scratch import scratch_folder
 
 FILE_PATH = "_file_path"
@@ -80,27 +80,32 @@ class LandingFolder(Landing):
 
     An export is a file, or a folder of the file's name whose parts each repeat the header. Quoted
     fields may hold line breaks, so Spark's own reader gives a whole file to one task. A file above
-    `whole_file_bytes` is therefore cut into records by `read_records`, with the same result. Where
-    no field holds a line break, `multiline=False` saves that work.
+    `whole_file_bytes` is therefore cut into records by `read_records`, with the same result but for
+    the flaws named there. Where no field holds a line break, `multiline=False` saves that work. A
+    record of such a file that exceeds `max_record_bytes` fails the load.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, *, multiline: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+        self,
+        spark: SparkSession,
+        location: str,
+        *,
+        multiline: bool = True,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        max_record_bytes: int = MAX_RECORD_BYTES,
     ):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._multiline = multiline
         self._whole_file_bytes = whole_file_bytes
+        self._max_record_bytes = max_record_bytes
 
     def children(self, folder: str) -> dict[str, bool]:
         return self._folder.children(folder)
 
     def header_line(self, path: str) -> str:
-        parent, _, name = path.rpartition("/")
-        if not self.children(parent)[name]:
-            return self._folder.first_line(path)
-        parts = self._folder.data_files(path)
-        return self._folder.first_line(f"{path}/{parts[0]}") if parts else ""
+        file = self._first_file(path)
+        return self._folder.first_line(file) if file else ""
 
     def read(self, exports: Sequence[Export], separator: str) -> DataFrame:
         frames = [self._fields(export, separator).withColumn(FILE_PATH, F.lit(export.path)) for export in exports]
@@ -108,15 +113,34 @@ class LandingFolder(Landing):
 
     def records(self, paths: Sequence[str], separator: str) -> DataFrame:
         """The unparsed records of some exports, as `read_records` gives them."""
-        return read_records(self.spark, {path: self._readable(path) for path in paths}, separator)
+        files = {path: TextFile(self._readable(path), self._line_end(path)) for path in paths}
+        return read_records(self.spark, files, separator, self._max_record_bytes)
+
+    def _first_file(self, path: str) -> str | None:
+        parent, _, name = path.rpartition("/")
+        if not self.children(parent)[name]:
+            return path
+        return next((f"{path}/{part}" for part in self._folder.data_files(path)), None)
+
+    def _line_end(self, path: str) -> str:
+        file = self._first_file(path)
+        return self._folder.line_end(file) if file else "\n"
 
     def _fields(self, export: Export, separator: str) -> DataFrame:
         if self._multiline and self._folder.largest_file(export.path) > self._whole_file_bytes:
-            fields = parse_fields("record", len(export.columns), separator)
-            return self.records([export.path], separator).select(fields).toDF(*export.columns)
+            return self._split_fields(export, separator)
         reader = self.spark.read.schema(text_schema(export.columns))
         return reader.options(header=True, sep=separator, multiLine=self._multiline).csv(self._readable(export.path))
 
+    def _split_fields(self, export: Export, separator: str) -> DataFrame:
+        """A separator closes each record's last field, whose quotes the parser would read otherwise than in a file."""
+        refusal = f"{export.path} has a record of over {self._max_record_bytes} bytes; a quote may have been left open"
+        ending = F.when(F.col("is_unclosed"), "").otherwise(separator)
+        closed = F.concat(F.coalesce("record", F.raise_error(refusal)), ending)
+        records = self.records([export.path], separator).select(closed.alias("record"))
+        width = len(export.columns)
+        return records.select(parse_fields("record", width + 1, separator)).drop(f"_{width}").toDF(*export.columns)
+
     def _readable(self, path: str) -> str:
         """Where Spark can read an export. One that it would pass over as hidden is first copied under another name."""
         if not path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):

@@ -9,43 +9,63 @@ gives every line its state. Only the effects are shuffled for that, not the text
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions
-from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.profile import stack
-from tallymill.sources.scratch import stored
+from tallymill.sources.scratch import checkpoint, stored
+
+MAX_RECORD_BYTES = 128 << 20
 
 _SPLIT = ["file", "split"]
 
 
-def read_records(spark: SparkSession, locations: Mapping[str, str], separator: str) -> DataFrame:
-    """The records after the header of each named file, or folder of files: `export`, `record` and `n_lines`.
+@dataclass(frozen=True)
+class TextFile:
+    """A file, or a folder of files, and what ends its header: LF, CR LF or CR."""
+
+    location: str
+    line_end: str
+
+
+def read_records(
+    spark: SparkSession, files: Mapping[str, TextFile], separator: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The records after the header of each named file: `export`, `record`, `n_lines` and `is_unclosed`.
+
+    Records are cut as Spark's multi-line reader cuts them. A line ends as the header does, or with
+    LF, and within quotes that end becomes LF. Blank lines are no records, and a backslash escapes a
+    quote. A quote opens a field only at its start, and one that never closes runs to the end of its
+    file's last line. Two flaws make Spark's reader run records together that are kept apart here: a
+    backslash straight after a closing quote, and a bare LF after unquoted text in a file of CR or CR LF.
 
-    Records are cut as Spark's multi-line reader cuts them. Lines end with LF or CR LF, blank ones
-    are no records, and a backslash escapes a quote. A quote opens a field only at its start, and
-    one that never closes runs to the end of its file, which `is_unclosed` marks.
+    Lines are never put together beyond `max_record_bytes`. Such a `record` is null, so that one
+    stray quote cannot draw the rest of a huge file into one task. A part of a folder that has CR
+    where only LF is stated fails the job, since all of it might pass for its header.
     """
-    read = stack(_lines(spark, name, location, separator) for name, location in locations.items())
+    read = stack(_lines(spark, name, file, separator) for name, file in files.items())
     # `split` and `row` order a file's lines, but may differ from one read to the next.
     lines = stored(read.withColumn("row", F.monotonically_increasing_id()))
-    pieces = broadcast_if_small(_pieces(lines.select(*_SPLIT, "row", "forces", "flips")))
-    marked = lines.join(pieces, "row", "left")
-    single = marked.where("first_row IS NULL").selectExpr(
-        "export", "line AS record", "1L AS n_lines", "false AS is_unclosed"
+    pieces = checkpoint(_pieces(lines.drop("line")))
+    sizes = pieces.groupBy("first_row").agg(F.expr(f"sum(n_bytes + 1) - 1 > {max_record_bytes} AS is_oversized"))
+    judged = attach(pieces.drop("n_bytes"), sizes.where("is_oversized"), ["first_row"])
+    marked = lines.join(broadcast_if_small(judged), "row", "left")
+    single = marked.where("first_row IS NULL AND n_bytes > 0").selectExpr(
+        "export", f"IF(n_bytes > {max_record_bytes}, NULL, line) AS record", "1L AS n_lines", "false AS is_unclosed"
     )
+    gathered = "sort_array(collect_list(IF(is_oversized, NULL, struct(split, row, line)))).line"
     joined = marked.where("NOT in_header").groupBy("first_row", "export").agg(
         *expressions(
-            r"array_join(sort_array(collect_list(struct(split, row, line))).line, '\n') AS record",
+            rf"IF(any(is_oversized), NULL, array_join({gathered}, '\n')) AS record",
             "count(*) AS n_lines",
             "every(ends_quoted) AS is_unclosed",
         )
     )
-    record = F.col("record")
-    plain = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r(?=\n|\z)", "")).otherwise(record)
-    return single.unionByName(joined.drop("first_row")).withColumn("record", plain).where("record != ''")
+    return single.unionByName(joined.drop("first_row"))
 
 
 def count_fields(record: Column, separator: str) -> Column:
@@ -61,7 +81,7 @@ def _patterns(separator: str) -> tuple[str, str, str]:
     return remainder, rf'(?:"{remainder}|(?!")[^{sep}]*+)', sep
 
 
-def _lines(spark: SparkSession, name: str, location: str, separator: str) -> DataFrame:
+def _lines(spark: SparkSession, name: str, file: TextFile, separator: str) -> DataFrame:
     """Each line with its effect."""
     remainder, field, sep = _patterns(separator)
     line, has_quote = F.col("value"), F.col("value").contains('"')
@@ -69,11 +89,14 @@ def _lines(spark: SparkSession, name: str, location: str, separator: str) -> Dat
     def ends_quoted(first_field: str) -> Column:
         return ~line.rlike(rf"(?s)\A{first_field}(?:{sep}{field})*+\z")
 
-    read = spark.read.option("lineSep", "\n").text(location).select(
+    # Without a separator, Spark ends a line at CR, LF or both.
+    text = spark.read.text(file.location, lineSep=None if file.line_end == "\r" else "\n")
+    has_return = line.endswith("\r") & F.lit(file.line_end == "\r\n")
+    read = text.select(
         F.lit(name).alias("export"),
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        line.alias("line"),
+        F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         (has_quote & ends_quoted(field)).alias("from_outside"),
         (~has_quote | ends_quoted(remainder)).alias("from_inside"),
     )
@@ -81,6 +104,8 @@ def _lines(spark: SparkSession, name: str, location: str, separator: str) -> Dat
         "export",
         *_SPLIT,
         "line",
+        "octet_length(line) AS n_bytes",
+        r"contains(line, '\r') AS has_other_end",
         "IF(from_outside = from_inside, from_inside, NULL) AS forces",
         "from_outside AND NOT from_inside AS flips",
     )
@@ -117,9 +142,10 @@ def _pieces(effects: DataFrame) -> DataFrame:
         ends_quoted=_after("starts_quoted"),
         first_row=F.coalesce(F.max(F.expr("IF(starts_quoted, NULL, row)")).over(in_split), "open_row"),
     )
-    pieces = placed.withColumn("in_header", F.col("first_row") == F.col("header_row"))
-    return pieces.where("starts_quoted OR ends_quoted OR in_header").select(
-        "row", "first_row", "ends_quoted", "in_header"
+    refusal = "raise_error(export || ' has parts that end their lines in different ways')"
+    in_header = f"IF(row = header_row AND has_other_end, {refusal}, first_row = header_row) AS in_header"
+    return placed.where("starts_quoted OR ends_quoted OR row = header_row").selectExpr(
+        "row", "first_row", "n_bytes", "ends_quoted", in_header
     )
 
 

@@ -4,10 +4,13 @@ import random
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.ingest import erp
 from tallymill.sources.landing import Export, LandingFolder
+from tallymill.sources.store import TableStore
 from tests.building import assert_rows, land
 from tests.comparison import assert_same_rows, plan_of
 
@@ -23,7 +26,7 @@ def read_both_ways(spark, folder, name="a.csv"):
     return [LandingFolder(spark, str(folder), whole_file_bytes=size).read([export], ",") for size in (0, 1 << 30)]
 
 
-@pytest.mark.parametrize(("line_end", "last_end"), [("\n", "\n"), ("\r\n", "\r\n"), ("\n", "")])
+@pytest.mark.parametrize(("line_end", "last_end"), [("\n", "\n"), ("\r\n", "\r\n"), ("\r", "\r"), ("\n", "")])
 def test_many_tasks_read_what_one_task_reads(spark, tmp_path, configure, line_end, last_end):
     configure({"spark.sql.files.maxPartitionBytes": "400"})
     chance = random.Random(len(line_end) + len(last_end))
@@ -38,6 +41,48 @@ def test_many_tasks_read_what_one_task_reads(spark, tmp_path, configure, line_en
     assert not re.search("Python|Arrow|Pandas", plan_of(split))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_any_jumble_of_quotes_and_line_ends_is_read_as_one_task_reads_it(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    signs = ["a", " ", ",", ",", '"', '"', "\r", ",\n", line_end]
+    jumble = "".join(random.Random(line_end).choices(signs, k=20_000))
+    # The last line closes a quote if one is open, and opens none.
+    land(spark, tmp_path, {"a.csv": line_end.join(["x,y,z", f"a{jumble}", 'a"a', ""])})
+    split, whole = (rows.collect() for rows in read_both_ways(spark, tmp_path))
+    assert len(whole) > 1000
+    assert_same_rows(split, whole)
+
+
+@pytest.mark.parametrize("text", ["x,y,z\r\n1,a\n2,b\r\n", "x,y,z\r1,a\n2,b\r", 'x,y,z\n1,"a"\\\n2,b\n'])
+def test_records_that_one_task_would_run_together_stay_apart(spark, tmp_path, text):
+    land(spark, tmp_path, {"a.csv": text})
+    assert_rows(read_both_ways(spark, tmp_path)[0], "x", [("1",), ("2",)])
+
+
+def test_parts_that_end_their_lines_differently_are_refused(spark, tmp_path):
+    land(spark, tmp_path, {"a.csv/1.csv": "x,y,z\n1,2,3\n", "a.csv/2.csv": "x,y,z\r4,5,6\r"})
+    with pytest.raises((PySparkException, Py4JJavaError), match="a.csv has parts that end their lines"):
+        read_both_ways(spark, tmp_path)
+
+
+def test_an_open_quote_never_gathers_more_than_the_bound(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    path, longest = "erp/US/T/2026/08/14/08/a.csv", '"' + "x\n" * 9 + '"'
+    land(spark, tmp_path / "landing", {path: f'A|B\n1|2\n{longest}\n{"y" * 21}\n3|"open\n' + "4|5\n" * 999})
+    landing = LandingFolder(spark, str(tmp_path / "landing"), whole_file_bytes=0, max_record_bytes=len(longest))
+    assert_rows(
+        landing.records([path], erp.SEPARATOR),
+        "record n_lines is_unclosed",
+        [("1\x012", 1, False), (longest, 10, False), (None, 1, False), (None, 1000, True)],
+    )
+
+    store = TableStore(spark, str(tmp_path / "raw"))
+    store.replace("t", spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError), match="a.csv has a record of over 20 bytes"):
+        erp.load_table("T", landing, store)
+    assert store.read("t").count() == 3
+
+
 def test_each_part_has_its_own_header_and_quote_state(spark, tmp_path):
     land(spark, tmp_path, {"a.csv/1.csv": 'x,y,z\n1,"never\ncloses', "a.csv/2.csv": 'x,y,z\n2,"a\r\nb",3\n'})
     for rows in read_both_ways(spark, tmp_path):
