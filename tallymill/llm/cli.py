@@ -55,6 +55,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option = command("group-copies", "Name each document's group of near copies by Jaccard similarity").add_argument
     option("--words", type=int, default=Similarity.shingle_words, help="the words of a shingle")
     option("--percent", type=int, default=Similarity.min_percent, help="the similarity from which documents link")
+    option("--count-links", action="store_true", help="also count the documents that each one links with")
 
     option = command("decontaminate", "Drop the documents that overlap with test items").add_argument
     option("--benchmark", required=True, help="a Parquet table of item_id and text")
@@ -112,7 +113,7 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "dedup-near":
             return simhash.drop_near_duplicates(rows, max_distance=args.max_distance)
         case "group-copies":
-            return jaccard_groups(rows, Similarity(args.words, args.percent))
+            return jaccard_groups(rows, Similarity(args.words, args.percent), count_links=args.count_links)
         case "decontaminate":
             overlaps = decontamination.find_overlaps(rows, spark.read.parquet(args.benchmark))
             return (decontamination.remove_hit_words if args.cut else decontamination.drop_contaminated)(rows, overlaps)

@@ -14,6 +14,10 @@ possible. At a similarity t, a set of n shingles can lack at most (1 - t) n, its
 4. Wherever a prefix shingle is still held by several groups, the sets of the smaller ones are
    multiplied with the blocks of the larger. That finds every link which could still join two groups.
 
+Counting each document's links takes the product of all blocks of a group. Its sets are first
+reduced to where they differ from the group's *core*, the shingles that most of them hold. That
+keeps all distances between them, and leaves a near copy a few shingles long.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -30,7 +34,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tallymill.functions.columns import derive, expressions
 from tallymill.llm.components import connected_components
 from tallymill.llm.corpus import KEY, document_key, replace_text
-from tallymill.llm.overlap_product import spanning_links
+from tallymill.llm.overlap_product import distances, spanning_links
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.sources.scratch import store_and_measure, stored
 
@@ -41,6 +45,7 @@ _SCREEN_MARGIN = 5 / 3
 _PROFILE = "struct<digest: binary, n_shingles: bigint, screened: array<bigint>>"
 _BLOCK = ["pivot", "block"]
 _FEW_SETS = 32
+_RESULT = ["doc_id", "n_shingles", "component_id"]
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,11 @@ class Blocking:
 
 
 def jaccard_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), blocking: Blocking = Blocking()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    blocking: Blocking = Blocking(),
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
@@ -94,6 +103,9 @@ def jaccard_groups(
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has
     an empty set and is linked with nothing. Repeated rows are copies like any other, and a null id
     takes part but names no group. Other columns are ignored, and no rows give no rows.
+
+    `count_links` adds `n_links`, the exact number of other rows that are similar to each. No pair
+    is ever listed, but the work then grows with the square of the different sets in a group.
     """
     keyed = docs.select("doc_id", document_key().alias(KEY), "text")
     described = replace_text(keyed, similarity.profile, "set", _PROFILE)
@@ -109,9 +121,12 @@ def jaccard_groups(
     members = derive(sets.join(groups, "node", "left"), component="ifnull(component, node)")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = broadcast_if_small(attach(members, names, ["component"]).select("digest", "component_id"))
-    return attach(profiles, named, ["digest"]).selectExpr(
-        "doc_id", "n_shingles", "ifnull(component_id, doc_id) AS component_id"
-    )
+    grouped = derive(attach(profiles, named, ["digest"]), component_id="ifnull(component_id, doc_id)")
+    if not count_links:
+        return grouped.select(*_RESULT)
+    copies = profiles.groupBy("digest").agg(F.count("*").alias("n_copies"))
+    counts = _link_counts(stored(members.join(copies, "digest")), rows, similarity, blocking)
+    return attach(grouped, counts, ["digest"]).selectExpr(*_RESULT, "ifnull(n_links, 0) AS n_links")
 
 
 def _screened_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,3 +223,42 @@ def _multiply(sets: pa.Table, min_percent: int) -> pa.Table:
 def _relabelled(members: DataFrame, merged: DataFrame) -> DataFrame:
     joined = attach(members, merged.toDF("component", "merged"), ["component"])
     return derive(joined, component="ifnull(merged, component)").drop("merged")
+
+
+def _link_counts(members: DataFrame, rows: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
+    """The `n_links` of a document of each `digest`: the copies of all similar sets, but for itself."""
+    blocks = stored(_dealt(stored(_differences(members, rows)), ["component"], "block", blocking))
+    in_group = blocks.groupBy("component").agg(F.collect_set("block").alias("partners"))
+    spread = attach(blocks, in_group, ["component"]).repartition("node")
+    sent = derive(spread, partner="explode(partners)").drop("partners")
+    pairs = derive(sent, low="least(block, partner)", high="greatest(block, partner)")
+    found = pairs.groupBy("component", "low", "high").applyInArrow(
+        lambda sets: _count_similar(sets, similarity.min_percent), "node bigint, n_similar bigint"
+    )
+    totals = found.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
+    return members.join(totals, "node", "left").selectExpr("digest", "ifnull(n_similar, n_copies) - 1 AS n_links")
+
+
+def _differences(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each set that is not alone in its group, as its `size` and the `shingles` in which it differs from the core."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_sets"))
+    together = attach(members, sizes, ["component"]).where("n_sets > 1").join(rows.hint("merge"), "node")
+    votes = derive(together, shingle="explode(shingles)").groupBy("component", "n_sets", "shingle").count()
+    cores = votes.where("2 * count > n_sets").groupBy("component").agg(F.collect_list("shingle").alias("core"))
+    differing = "ifnull(array_except(shingles, core) || array_except(core, shingles), shingles)"
+    reduced = attach(together, cores.hint("merge"), ["component"]).selectExpr(
+        "component", "node", "n_copies", "bigint(size(shingles)) AS size", f"{differing} AS shingles"
+    )
+    return derive(reduced, n_shingles="size(shingles)")
+
+
+def _count_similar(sets: pa.Table, min_percent: int) -> pa.Table:
+    """For each set of two blocks, the documents in the other that are similar to it. The two may be the same."""
+    low, high = (sets.filter(pc.equal(sets["block"], sets[side])) for side in ("low", "high"))
+    apart = distances(low["shingles"].combine_chunks(), high["shingles"].combine_chunks())
+    sizes = np.add.outer(low["size"].to_numpy(), high["size"].to_numpy())
+    is_similar = (100 + min_percent) * apart <= (100 - min_percent) * sizes
+    counts = [pa.table({"node": low["node"], "n_similar": is_similar @ high["n_copies"].to_numpy()})]
+    if len(low) < len(sets):
+        counts.append(pa.table({"node": high["node"], "n_similar": is_similar.T @ low["n_copies"].to_numpy()}))
+    return pa.concat_tables(counts)

@@ -16,10 +16,10 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     Row by row, each element adds one to the sets that its column lists (Gustavson, 1978). The few
     columns that most sets hold are multiplied as dense panels instead.
     """
-    _, columns = np.unique(np.concatenate([left.flatten(), right.flatten()]), return_inverse=True)
+    elements, columns = np.unique(np.concatenate([left.flatten(), right.flatten()]), return_inverse=True)
     left_rows, right_rows = (np.repeat(np.arange(len(sets)), sets.value_lengths()) for sets in (left, right))
     left_columns, right_columns = np.split(columns, [left_rows.size])
-    in_left, in_right = (np.bincount(own, minlength=columns.max() + 1) for own in (left_columns, right_columns))
+    in_left, in_right = (np.bincount(own, minlength=elements.size) for own in (left_columns, right_columns))
     counts = np.zeros((len(left), len(right)), np.int64)
     is_full = in_left * in_right * _CELLS_PER_PAIR > counts.size
 
@@ -53,6 +53,11 @@ def spanning_links(left: pa.ListArray, right: pa.ListArray, min_percent: int) ->
     return np.array(links, np.int64).reshape(-1, 2)
 
 
+def distances(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many elements are in only one of the two, for each set of `left` and each set of `right`."""
+    return np.add.outer(left.value_lengths(), right.value_lengths(), dtype=np.int64) - 2 * overlap_counts(left, right)
+
+
 def _panel(n_rows: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     inside = (columns >= 0) & (columns < _PANEL_COLUMNS)
     ones = np.zeros((n_rows, _PANEL_COLUMNS), np.float32)

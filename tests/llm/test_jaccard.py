@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from tallymill.llm import jaccard
 from tallymill.llm.jaccard import Blocking, Similarity, jaccard_groups
-from tallymill.llm.overlap_product import overlap_counts
+from tallymill.llm.overlap_product import distances, overlap_counts
 from tallymill.llm.queries import near_copy_groups
 from tallymill.sql_definitions import definition
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -18,13 +19,14 @@ def plain_groups(texts, similarity):
         words = (text or "").encode().lower().split()
         return set(zip(*(words[n:] for n in range(min(similarity.shingle_words, len(words))))))
 
-    sets, names = list(map(shingles, texts)), list(range(len(texts)))
+    sets, names, n_links = list(map(shingles, texts)), list(range(len(texts))), Counter()
     for (n, one), (m, other) in combinations(enumerate(sets), 2):
         shared = len(one & other)
         if shared and 100 * shared >= similarity.min_percent * (len(one) + len(other) - shared):
+            n_links.update([n, m])
             merged = {names[n], names[m]}
             names = [min(merged) if name in merged else name for name in names]
-    return [(n, len(own), names[n]) for n, own in enumerate(sets)]
+    return [(n, len(own), names[n], n_links[n]) for n, own in enumerate(sets)]
 
 
 def test_the_query_matches_its_sql(spark, data_root):
@@ -50,7 +52,16 @@ def test_groups_match_a_comparison_of_all_pairs(spark, similarity, blocking):
     # 17 of 20 shingles are exactly 85 percent.
     drafts += [[f"{name}{n}" for n in range(size)] for name, size in [("at", 23), ("at", 20), ("off", 23), ("off", 19)]]
     texts = [*ODD_TEXTS, *ODD_TEXTS[:6], f"{ODD_TEXTS[-1]} more", *map(" ".join, drafts)]
-    groups = jaccard_groups(corpus(spark, texts), similarity, blocking)
+    groups = jaccard_groups(corpus(spark, texts), similarity, blocking, count_links=True)
+    assert_same_rows(groups.collect(), plain_groups(texts, similarity))
+
+
+def test_links_are_counted_along_a_chain_without_a_core_and_without_broadcasts(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(jaccard, "broadcast_if_small", lambda rows: rows)
+    chain = [" ".join(f"w{k}" for k in range(n, n + 20)) for n in range(90)]
+    texts, similarity = [*chain, *chain[::7], "alone", "twice", "Twice", None, None], Similarity(1, 80)
+    groups = jaccard_groups(corpus(spark, texts), similarity, Blocking(sets=16), count_links=True)
     assert_same_rows(groups.collect(), plain_groups(texts, similarity))
 
 
@@ -72,9 +83,16 @@ def test_the_product_counts_rare_and_common_elements():
     assert counts.tolist() == [[len(one & other) for other in right] for one in left]
 
 
+@pytest.mark.parametrize(("left", "right"), [([[]], [[]]), ([[]], [[1, 2]]), ([[1, 2], [], [2, 3, 4]], [[], [2, 3]])])
+def test_distances_hold_for_empty_sets_too(left, right):
+    apart = distances(*(pa.array(side, pa.list_(pa.int64())) for side in (left, right)))
+    assert apart.tolist() == [[len({*one} ^ {*other}) for other in right] for one in left]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = unruly_corpus(spark)
     nameless = docs.where("doc_id = 5").withColumn("doc_id", docs.doc_id + None)
     rows = jaccard_groups(docs.unionByName(nameless)).select("doc_id", "component_id").collect()
     assert_same_rows(rows, [*((row.doc_id, row.doc_id) for row in docs.collect()), (None, 5)])
     assert jaccard_groups(docs.limit(0)).collect() == []
+    assert jaccard_groups(docs.limit(0), count_links=True).collect() == []
