@@ -22,6 +22,6 @@ def for_each(
     return {item: run.result() for item, run in runs.items()}
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run jobs that take no argument, as `for_each` does."""
-    for_each(spark, jobs, lambda job: job())
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs that take no argument, as `for_each` does, and give their results in order."""
+    return list(for_each(spark, jobs, lambda job: job()).values())

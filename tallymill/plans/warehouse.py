@@ -13,6 +13,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.aging import discounts, open_items
+from tallymill.concurrency import side_by_side
 from tallymill.consolidation import dimensions as trees
 from tallymill.consolidation import statements
 from tallymill.functions.periods import period_at
@@ -129,7 +130,11 @@ class Warehouse:
 
     def live_order_lines(self, headers: DataFrame) -> DataFrame:
         """The valued, uncancelled and unclosed lines of the orders among `headers`."""
-        order_lines, months = self.sales_scope.order_lines(headers), lines.fiscal_months(headers, self.lookups)
+        order_lines, months = side_by_side(
+            headers.sparkSession,
+            lambda: self.sales_scope.order_lines(headers),
+            lambda: lines.fiscal_months(headers, self.lookups),
+        )
         return lines.live_order_lines(order_lines, months, self.input("stock_records"), self.lookups, self.policy)
 
     def new_order_lines(self, headers: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ class Warehouse:
 
     @mart("sales", cluster_by="year_period")
     def sales_and_orders(self) -> DataFrame:
-        invoiced, on_order = self.tables("invoiced_lines", "open_order_lines")
+        on_order, invoiced = self.tables("open_order_lines", "invoiced_lines")
         return facts.sales_and_orders(invoiced, on_order, self.lookups, self.as_of)
 
     @mart("sales", cluster_by="year_period")
