@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and `query` for any named query."""
+"""The command line: one subcommand per job, `query` for any named query, and `sql` for the stored tables."""
 
 import argparse
 import inspect
@@ -13,7 +13,7 @@ from tallymill.catalog import named_queries
 from tallymill.functions.columns import one_of
 from tallymill.ingest import cube, erp, hr, lists
 from tallymill.operators.profile import row_counts
-from tallymill.plans import jobs
+from tallymill.plans import analysis, jobs
 from tallymill.plans.publishing import Schemas, publish_sales
 from tallymill.plans.reports import GROUPS
 from tallymill.plans.storage import RawTables, Target
@@ -34,6 +34,8 @@ _ARGUMENTS = {
     "group": {"choices": list(GROUPS), "help": "the report group"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "the named query"},
     "live_table": {"choices": list(feeds.FOLLOWED_TABLES), "help": "the table to keep current"},
+    "statement": {"help": "a query in Spark SQL that reads tables as AREA.TABLE"},
+    "--restricted": {"action": "store_true", "help": "also name the tables that hold personal data"},
     "--inbox": {"required": True, "help": "the folder in which new rows arrive as Parquet files"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "how many files a batch takes in at most"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute' (default: stop when current)"},
@@ -87,6 +89,8 @@ _COMMANDS = {
     "report": ("Write a group's reports from the stored marts", "group --target --now --policy --format"),
     "follow": ("Keep a live table current", f"live_table --inbox {_BUILD} --every --files-per-batch"),
     "query": ("Run a named query", "name --data --now --output"),
+    "tables": ("List the stored tables by the names that sql knows them by", "--target --publish --restricted"),
+    "sql": ("Query the stored tables by name", "statement --target --publish --restricted --output"),
 }
 
 
@@ -107,6 +111,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         dated = "now" in inspect.signature(query).parameters
         return query(spark, args.data, now=_now(args)) if dated else query(spark, args.data)
     target = Target(spark, args.target, dict(getattr(args, "publish", ())))
+    if args.command == "tables":
+        return analysis.name_tables(target, restricted=args.restricted)
+    if args.command == "sql":
+        return analysis.select(target, args.statement, restricted=args.restricted)
     name = "-".join(vars(args)[part] for part in ("command", "group", "live_table") if part in args)
     return target.area("audits").replace(name, _run_job(spark, args, target))
 

@@ -14,6 +14,7 @@ from tallymill.operators.layout import cluster
 from tallymill.plans.warehouse import TABLES, Table, Warehouse
 from tallymill.policy import Policy
 from tallymill.sources.catalog import CatalogStore
+from tallymill.sources.files import Folder
 from tallymill.sources.reports import ReportFolder
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.store import TableStore
@@ -44,6 +45,17 @@ class Target:
         """A schema of the catalog with a folder of its own."""
         return CatalogStore(self.spark, f"{self.location}/schemas/{name}", name)
 
+    def named_stores(self, *, restricted: bool = False) -> list[CatalogStore]:
+        """Every area and schema that holds tables, each under its own name or the one that it is published as."""
+        areas = [self.location, f"{self.location}/restricted"] if restricted else [self.location]
+        parents = {**dict.fromkeys(areas, self._schemas), f"{self.location}/schemas": {}}
+        return [
+            CatalogStore(self.spark, f"{parent}/{name}", published.get(name, name))
+            for parent, published in parents.items()
+            for name, is_folder in sorted(Folder(self.spark, parent).children().items())
+            if is_folder and TableStore(self.spark, f"{parent}/{name}").names()
+        ]
+
     def cube_facts(self) -> CubeFactTable:
         """The facts that periods are merged into, placed so that `inputs` can serve as input folder."""
         return CubeFactTable(self.spark, f"{self.location}/inputs/cube_facts.parquet")

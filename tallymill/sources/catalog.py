@@ -3,13 +3,26 @@
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallymill.concurrency import for_each
 from tallymill.sources.store import TableStore, partition_writer
 
+# Dropping a schema deletes its folder, so it gets an empty one beside the tables.
+_SCHEMA_FOLDER = "_schema"
+# The first column's metadata says how a table is bucketed. Being in the files, it is swapped in with the rows.
+_BUCKET_NOTE = "buckets"
+_BUCKET_FILE = re.compile(r"_\d{5,}\.")
+
+
+class NameTaken(Exception):
+    """The catalog has this name for a table that must not be displaced."""
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -23,11 +36,21 @@ class Buckets:
         return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
 
 
+class NamedTable(NamedTuple):
+    """What the catalog is told about a stored table."""
+
+    name: str
+    columns: StructType
+    buckets: Buckets | None
+    location: str
+
+
 class CatalogStore(TableStore):
     """A `TableStore` whose tables any query can read as `<schema>.<name>`.
 
     The catalog only points at the store's files. So a failed write keeps a table's old rows, and
-    dropping a name deletes nothing. Names last as long as the session, unless it has a metastore.
+    dropping a name, or a schema made here, deletes nothing. Names last as long as the session,
+    unless it has a metastore; `name_stored` brings them back in another.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
@@ -37,19 +60,57 @@ class CatalogStore(TableStore):
         self._schema = schema
 
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """Replace a table's rows, schema and buckets, and return the table as read by its name."""
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self._schema}` LOCATION ?", [self._folder.uri()])
+        """Replace a table's rows, schema and buckets, and return the table as read by its name.
+
+        The name of a view or of a managed table is refused, since its content would be lost with it.
+        """
+        self._claim(name, from_elsewhere=True)
+        self._create_schema()
         if buckets is None or not self._swap_in(name, rows, lambda *where: self._write_buckets(*where, buckets)):
             super().replace(name, rows if buckets is None else rows.limit(0))
             buckets = None
+        self._name(name, rows.schema, buckets)
+        return self._spark.table(self._qualified(name))
+
+    def name_stored(self) -> list[NamedTable]:
+        """Name every table that is stored here, with the columns and buckets that its files state. No row is read.
+
+        A name that the catalog has for anything but these files is refused.
+        """
+
+        def name_one(name: str) -> NamedTable:
+            self._claim(name, from_elsewhere=False)
+            columns = self.read(name).schema
+            # A table derived from a bucketed one can inherit the note, but not the buckets' numbers in file names.
+            has_buckets = all(map(_BUCKET_FILE.search, self._folder.data_files(self._rows_path(name))))
+            note = columns[0].metadata.get(_BUCKET_NOTE) if has_buckets else None
+            return self._name(name, columns, Buckets(**note) if note else None)
+
+        self._create_schema()
+        return list(for_each(self._spark, self.names(), name_one).values())
+
+    def _create_schema(self) -> None:
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self._schema}` LOCATION ?", [self._folder.uri(_SCHEMA_FOLDER)])
+
+    def _claim(self, name: str, *, from_elsewhere: bool) -> None:
+        """Fail unless the name is free or only points at files: the table's own, or any if taken `from_elsewhere`."""
         table = self._qualified(name)
+        if not self._spark.catalog.tableExists(table):
+            return
+        details = {row.col_name: row.data_type for row in self._spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        if details["Type"] != "EXTERNAL":
+            raise NameTaken(f"{table} exists with the type {details['Type']}; choose another schema")
+        if not from_elsewhere and details["Location"] != self._folder.uri(self._rows_path(name)):
+            raise NameTaken(f"{table} names the files at {details['Location']}; choose another schema")
+
+    def _name(self, name: str, columns: StructType, buckets: Buckets | None) -> NamedTable:
+        table, location = self._qualified(name), self._folder.uri(self._rows_path(name))
         self._spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._spark.sql(
-            f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {buckets.clause() if buckets else ''} "
-            "LOCATION ?",
-            [self._folder.uri(self._rows_path(name))],
+            f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {buckets.clause() if buckets else ''} LOCATION ?",
+            [location],
         )
-        return self._spark.table(table)
+        return NamedTable(table.replace("`", ""), columns, buckets, location)
 
     def _write_buckets(self, rows: DataFrame, location: str, column: str, buckets: Buckets) -> None:
         """Spark writes buckets only for a table, so the files briefly belong to one of another name.
@@ -57,7 +118,8 @@ class CatalogStore(TableStore):
         Each task gets one bucket, and adaptive execution splits a bucket with a hot key over several.
         """
         table = self._qualified(f"writing_{uuid.uuid4().hex}")
-        dealt = rows.hint("rebalance", buckets.count, *map(F.col, buckets.keys))
+        noted = rows.withMetadata(rows.columns[0], {_BUCKET_NOTE: asdict(buckets)})
+        dealt = noted.hint("rebalance", buckets.count, *map(F.col, buckets.keys))
         writer = partition_writer(dealt, column).bucketBy(buckets.count, *buckets.keys).sortBy(*buckets.keys)
         writer.saveAsTable(table, format="parquet", path=location)
         self._spark.sql(f"DROP TABLE {table}")

@@ -33,8 +33,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._folder.exists(self._rows_path(name))
 
+    def names(self) -> list[str]:
+        return [name for name in sorted(self._folder.children()) if self.exists(name)]
+
     def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in sorted(self._folder.children()) if self.exists(name)}
+        return {name: self.read(name) for name in self.names()}
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self._spark.read if schema is None else self._spark.read.schema(schema)

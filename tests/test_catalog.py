@@ -2,13 +2,14 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 
 from tallymill import cli
-from tallymill.plans import publishing
+from tallymill.plans import analysis, publishing
+from tallymill.plans.storage import Target
 from tallymill.sales import lines
 from tallymill.sales.line_audit import lines_with_headers
-from tallymill.sources.catalog import Buckets, CatalogStore
+from tallymill.sources.catalog import Buckets, CatalogStore, NameTaken
 from tallymill.sql_definitions import definition
 from tests.building import assert_rows
 from tests.comparison import assert_matches_sql, plan_of
@@ -53,3 +54,63 @@ def test_a_build_reads_and_publishes_tables_by_name(spark, data_root, tmp_path):
         replicated.replace(name, spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet"))
     audit = run(spark, f"build-payroll --data catalog:hr --target {tmp_path} --publish workforce=gold_hr")
     assert dict(audit.collect())["payroll_facts"] == spark.table("gold_hr.payroll_facts").count() > 0
+
+
+def test_a_managed_table_or_a_view_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE SCHEMA shared LOCATION ?", [str(tmp_path / "theirs")])
+    spark.range(5).write.saveAsTable("shared.kept")
+    spark.sql("CREATE VIEW shared.seen AS SELECT * FROM shared.kept")
+    store = CatalogStore(spark, str(tmp_path / "ours"), "shared")
+    for name in ("kept", "seen"):
+        with pytest.raises(NameTaken, match=name):
+            store.replace(name, spark.range(3))
+        assert spark.table(f"shared.{name}").count() == 5
+    assert store.names() == []
+
+
+def test_names_and_buckets_come_back_from_the_files_alone(spark, tmp_path, configure):
+    target = Target(spark, str(tmp_path / "it's here"))
+    rows, buckets = spark.range(90).selectExpr("id", "id % 30 AS doc", "'US' AS site"), Buckets(["doc", "site"], 3)
+    target.schema("lasting").replace("lines", rows, buckets)
+    target.schema("lasting").replace("headers", rows.drop("id").distinct(), buckets)
+    target.schema("lasting").replace("none", rows.limit(0), buckets)
+    target.area("derived").replace("a-copy", target.schema("lasting").read("lines"))
+    spark.sql("DROP SCHEMA lasting CASCADE")
+
+    for _ in range(2):
+        listed = analysis.name_tables(target).select("table_name", "column_count", "bucket_keys", "bucket_count")
+        assert sorted(map(tuple, listed.collect())) == [
+            ("derived.a_copy", 3, None, None),
+            ("lasting.headers", 2, ["doc", "site"], 3),
+            ("lasting.lines", 3, ["doc", "site"], 3),
+            ("lasting.none", 3, None, None),
+        ]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = spark.sql("SELECT id FROM lasting.lines JOIN lasting.headers USING (doc, site)")
+    assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
+    assert_rows(joined, "id", [(n,) for n in range(90)])
+    assert spark.sql("SELECT * FROM derived.a_copy JOIN lasting.headers USING (doc, site)").count() == 90
+
+
+def test_sql_reads_stored_tables_in_order_and_changes_none(spark, tmp_path):
+    target = Target(spark, str(tmp_path / "one"))
+    target.area("asked").replace("numbers", spark.range(0, 20, 1, 4))
+    target.area("workforce").replace("people", spark.range(2))
+
+    def sql(statement, *options):
+        return cli.run(spark, cli.parse_arguments(["sql", statement, "--target", target.location, *options]))
+
+    for statement in ("INSERT OVERWRITE asked.numbers VALUES (1)", "DROP TABLE asked.numbers"):
+        with pytest.raises(ParseException):
+            sql(statement)
+    assert [row.id for row in sql("SELECT id FROM asked.numbers ORDER BY id DESC; ").collect()] == [*range(19, -1, -1)]
+    assert_rows(run(spark, f"tables --target {target.location}"), "table_name", [("asked.numbers",)])
+    assert sql("SELECT * FROM staff.people -- all", "--restricted", "--publish", "workforce=staff").count() == 2
+
+    other = Target(spark, str(tmp_path / "other"))
+    with pytest.raises(FileNotFoundError):
+        analysis.name_tables(other)
+    other.area("asked").replace("numbers", spark.range(1))
+    with pytest.raises(NameTaken, match="names the files at"):
+        analysis.name_tables(other)
+    assert spark.table("asked.numbers").count() == 20
