@@ -1,10 +1,12 @@
 """Exchange rates for rows. Rate lists are keyed by currency and period; the dollar's rate is 1."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column, derive, expressions
-from tallymill.operators.temporal import as_of_join
+from tallymill.operators.temporal import Direction, as_of_join
 from tallymill.policy import USD
 from tallymill.sources.lookups import Lookups
 from tallymill.sources.tables import SOURCE, SYSTEM
@@ -42,12 +44,19 @@ def with_latest_rate(
     return _with_rate(rows.join(rates, currency == F.expr("_currency"), "left"), currency, name)
 
 
-def with_dated_rate(rows: DataFrame, staged_rates: DataFrame, *, at: str) -> DataFrame:
+def with_dated_rate(
+    rows: DataFrame,
+    staged_rates: DataFrame,
+    *,
+    at: str,
+    direction: Direction = "backward",
+    max_gap: timedelta | None = None,
+) -> DataFrame:
     """Add the `rate` of a row's upper-case `currency` per dollar that its ERP system had in force on the date `at`.
 
     A rate counts if it is positive and quoted from dollars, and holds from its `rate_date` until the
     next one. Of one day's rates, that entered last counts. The dollar's rate has no date, and both
-    are null where no rate is that old. `rows` is read twice.
+    are null where no rate is found. `direction` and `max_gap` are those of `as_of_join`. `rows` is read twice.
     """
     keys, preference = [SOURCE, SYSTEM, "currency"], ["effective_time", "exchange_rate"]
     rates = derive(
@@ -55,7 +64,9 @@ def with_dated_rate(rows: DataFrame, staged_rates: DataFrame, *, at: str) -> Dat
         currency="upper(to_currency)",
         rate_date="date_effective",
     ).select(*keys, "rate_date", *preference)
-    rated = as_of_join(rows, rates, keys, at=at, since="rate_date", prefer=preference)
+    rated = as_of_join(
+        rows, rates, keys, at=at, since="rate_date", prefer=preference, direction=direction, max_gap=max_gap
+    )
     return derive(rated, rate=f"CAST(IF(currency = '{USD}', 1, exchange_rate) AS decimal(18,8))").drop(*preference)
 
 

@@ -1,35 +1,63 @@
 """Values that change over time: finding the version in force, and turning a change log into intervals."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnLike, as_column, derive
 from tallymill.operators.joins import attach, broadcast_if_small
+from tallymill.operators.profile import stack
 from tallymill.operators.scan import with_earlier
-from tallymill.operators.selection import latest_per_key
+from tallymill.operators.selection import first_per_key, latest_per_key
 from tallymill.sources.scratch import checkpoint
 
+Direction = Literal["backward", "forward", "nearest"]
+
+_SCANS = {"backward": [F.asc], "forward": [F.desc], "nearest": [F.asc, F.desc]}
+
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], *, at: str, since: str, prefer: Sequence[ColumnLike] = ()
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    since: str,
+    prefer: Sequence[ColumnLike] = (),
+    direction: Direction = "backward",
+    max_gap: timedelta | float | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of the version of its `keys` whose `since` is the latest up to its `at`.
 
-    Every row stays exactly once, with nulls if no version is that old. Null keys and times match
+    Looking `forward`, it is the earliest from `at` on, and the `nearest` is the closer of those two,
+    or the older if they tie. A version further than `max_gap` from `at` does not count.
+
+    Every row stays exactly once, with nulls if it finds no version. Null keys and times match
     nothing. Of versions with one time, the greatest in `prefer` counts, nulls last, and then the
     greatest in their columns.
 
     Only the distinct keys and times of `rows` are merged with the versions, and the outcome is
     joined back. So the rows of a hot key are never sorted together. `rows` is read twice.
     """
+    if direction not in _SCANS:
+        raise ValueError(f"direction must be one of {', '.join(_SCANS)}")
     values = versions.drop(*keys).columns
     in_force = latest_per_key(versions.dropna(subset=[*keys, since]), [*keys, since], [*prefer, *values])
     changes = in_force.select(*keys, F.col(since).alias(at), F.struct(*values).alias("_version"))
     events = checkpoint(changes.unionByName(rows.select(*keys, at).dropna().distinct(), allowMissingColumns=True))
-    merged = with_earlier(events, keys, [at, "_version IS NULL"], lasts={"_found": "_version"})
+    merged = stack(
+        with_earlier(events, keys, [ordered(at), "_version IS NULL"], lasts={"_found": "_version"})
+        for ordered in _SCANS[direction]
+    )
     found = merged.where("_version IS NULL AND _found IS NOT NULL").select(*keys, at, "_found.*")
+    gap = F.abs(F.col(at) - F.col(since))
+    if max_gap is not None:
+        found = found.where(gap <= max_gap)
+    if direction == "nearest":
+        found = first_per_key(found, [*keys, at], [gap, since])
     return attach(rows, broadcast_if_small(found), [*keys, at])
 
 

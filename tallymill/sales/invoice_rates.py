@@ -1,14 +1,21 @@
 """The ERP's own dated exchange rates, applied to its invoices."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.functions.columns import derive
+from tallymill.functions.columns import derive, first_match, one_of
 from tallymill.operators.currency import with_dated_rate
-from tallymill.policy import USD
+from tallymill.policy import USD, Policy
+from tallymill.sources.lookups import Lookups
 from tallymill.sources.scratch import checkpoint
 from tallymill.sources.tables import SOURCE, SYSTEM
 
 INVOICE_TABLE, RATE_TABLE = "INVOICE_HDR", "GL_EXCH_RATE"
+# Within a quarter, any date is near a rate that is entered twice a year.
+MAX_RATE_GAP = timedelta(days=92)
+RATE_TOLERANCE = 0.05
 
 _INVOICE = [SOURCE, SYSTEM, "invoice_num", "invoice_date", "invoice_currency"]
 
@@ -29,3 +36,45 @@ def invoice_rates(staged_invoices: DataFrame, staged_rates: DataFrame) -> DataFr
         "rate_date",
         "datediff(invoice_date, rate_date) AS rate_age",
     )
+
+
+def booked_rate_check(
+    staged_invoices: DataFrame,
+    staged_rates: DataFrame,
+    lookups: Lookups,
+    policy: Policy,
+    *,
+    tolerance: float = RATE_TOLERANCE,
+    max_gap: timedelta = MAX_RATE_GAP,
+) -> DataFrame:
+    """The `booked_rate` of every invoice that is not marked as cancelled, against the rates of its ERP system.
+
+    Revenue is converted at the booked rate, so a wrong one passes into every sales figure. The
+    `expected_rate` is the books' currency per invoice currency, or the inverse for a source that
+    quotes so. It is crossed from the two dollar rates nearest to the invoice's date, before or
+    after it, within `max_gap`. `deviation` is the fraction by which the booked rate exceeds it.
+
+    The `status` is the first of: NOT_BOOKED without a positive rate, NO_RATE without an expected
+    one, OK within `tolerance`, INVERTED if it is that close to the inverse, and otherwise OFF.
+    """
+    invoices = derive(
+        lookups.with_source(staged_invoices.where("cancelled IS NOT TRUE")),
+        invoice_num="try_cast(invoice_num AS bigint)",
+        booked_rate="invoice_currency_conversion_rate",
+    ).select(*_INVOICE, "local_currency", "booked_rate")
+    rated = invoices
+    for name, currency in {"billed": "upper(invoice_currency)", "home": "local_currency"}.items():
+        asking = checkpoint(derive(rated, currency=currency))
+        found = with_dated_rate(asking, staged_rates, at="invoice_date", direction="nearest", max_gap=max_gap)
+        rated = found.selectExpr(*rated.columns, f"double(rate) AS {name}")
+
+    is_inverse = one_of(SOURCE, policy.dollar_sources) & ~one_of(SOURCE, policy.direct_quote_sources)
+    quotes = [("upper(invoice_currency) = local_currency", 1.0), (is_inverse, F.expr("billed / home"))]
+    expected = rated.select(*invoices.columns, first_match(quotes, F.expr("home / billed")).alias("expected_rate"))
+    statuses = [
+        ("(booked_rate > 0) IS NOT TRUE", "NOT_BOOKED"),
+        ("expected_rate IS NULL", "NO_RATE"),
+        (F.abs("deviation") <= tolerance, "OK"),
+        (F.expr("abs(booked_rate * expected_rate - 1)") <= tolerance, "INVERTED"),
+    ]
+    return derive(derive(expected, deviation="booked_rate / expected_rate - 1"), status=first_match(statuses, "OFF"))

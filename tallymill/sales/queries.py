@@ -241,6 +241,15 @@ def invoice_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_rates.invoice_rates(*staged_from_archive(spark, data_dir, *tables))
 
 
+def booked_rate_check(
+    spark: SparkSession, data_dir: str, tolerance: float = invoice_rates.RATE_TOLERANCE
+) -> DataFrame:
+    """Every live invoice's own conversion rate against the ERP's nearest rates: missing, inverted, off or right."""
+    warehouse = Warehouse.open(spark, data_dir)
+    staged = staged_from_archive(spark, data_dir, invoice_rates.INVOICE_TABLE, invoice_rates.RATE_TABLE)
+    return invoice_rates.booked_rate_check(*staged, warehouse.lookups, warehouse.policy, tolerance=tolerance)
+
+
 def contract_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoiced line against the customer prices valid on its date, with overlaps and the amount billed over."""
     return Warehouse.open(spark, data_dir).contract_price_check

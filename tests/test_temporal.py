@@ -1,16 +1,18 @@
 """Joins and histories over time, against plain searches and replays."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from tallymill.operators.temporal import as_of_join, valid_at
-from tallymill.sales.invoice_rates import invoice_rates
+from tallymill.policy import Policy
+from tallymill.sales.invoice_rates import booked_rate_check, invoice_rates
 from tallymill.sales.order_history import field_history
 from tallymill.sources.literals import literal_frame
-from tests.building import assert_rows
+from tests.building import assert_rows, warehouse_of
 
 
 @pytest.mark.usefixtures("small_slices")
@@ -36,6 +38,60 @@ def test_the_as_of_join_matches_a_plain_search(spark):
     assert_rows(joined, "n since value", expected)
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("direction", "max_gap"), [("backward", 3), ("forward", None), ("nearest", 4), ("nearest", 0)])
+def test_every_direction_and_gap_matches_pandas(spark, direction, max_gap):
+    chance = random.Random(5)
+    rows = [(key, at) for at in range(120) for key in ("hot", "hot", *chance.sample("abcdef", 1))]
+    versions = [(key, since) for since in range(10, 110) for key in ("hot", "a", "b") if chance.random() < 0.15]
+    expected = pd.merge_asof(
+        pd.DataFrame(rows, columns=["key", "at"]),
+        pd.DataFrame(versions, columns=["key", "since"]),
+        by="key", left_on="at", right_on="since", direction=direction, tolerance=max_gap,
+    )
+    joined = as_of_join(
+        literal_frame(spark, [*rows, ("hot", None), (None, 50)], "key string, at int"),
+        literal_frame(spark, [*versions, ("hot", None), (None, 50)], "key string, since int"),
+        ["key"], at="at", since="since", direction=direction, max_gap=max_gap,
+    )
+    found = [(key, at, None if pd.isna(since) else int(since)) for key, at, since in expected.itertuples(index=False)]
+    assert_rows(joined, "key at since", [*found, ("hot", None, None), (None, 50, None)])
+
+
+def test_booked_rates_are_held_against_the_nearest_cross_rate(spark):
+    day, long_before = date(2026, 6, 25), date(2025, 1, 1)
+    quotes = [("EUR", date(2026, 5, 1), "0.5"), ("EUR", date(2026, 7, 1), "0.8"), ("RMB", date(2026, 6, 1), "8")]
+    cases = [
+        ("CN", "eur", day, "10.4", 10.0, "OK"), ("CN", "EUR", day, "0.1", 10.0, "INVERTED"),
+        ("CN", "EUR", day, "16", 10.0, "OFF"), ("CN", "USD", day, "0", 8.0, "NOT_BOOKED"),
+        ("US", "EUR", day, "1.25", 1.25, "OK"), ("HK", "EUR", day, "0.8", 0.8, "OK"),
+        ("CN", "EUR", long_before, "10", None, "NO_RATE"), ("CN", "RMB", long_before, "1", 1.0, "OK"),
+        ("CN", None, None, "1", None, "NO_RATE"),
+    ]
+    invoices = [
+        (source, "S1", n, dated, currency, Decimal(booked), cancelled)
+        for n, (source, currency, dated, booked, *_) in enumerate(cases)
+        for cancelled in (True, None)
+    ]
+    checked = booked_rate_check(
+        literal_frame(
+            spark,
+            invoices,
+            "source_database string, system_id string, invoice_num int, invoice_date date, invoice_currency string, "
+            "invoice_currency_conversion_rate decimal(18,8), cancelled boolean",
+        ),
+        literal_frame(
+            spark,
+            [(at, "S1", "USD", to, on, None, Decimal(rate)) for at in ("CN", "US", "HK") for to, on, rate in quotes],
+            "source_database string, system_id string, from_currency string, to_currency string, "
+            "date_effective date, effective_time string, exchange_rate decimal(18,8)",
+        ),
+        warehouse_of(spark).lookups,
+        Policy(),
+    )
+    assert_rows(checked, "invoice_num expected_rate status", [(n, *case[-2:]) for n, case in enumerate(cases)])
+
+
 def test_the_rows_of_one_hot_currency_stay_spread_over_tasks(spark):
     rows = spark.range(0, 8000, 1, 8).selectExpr("'EUR' AS currency", "id % 10 AS day")
     rates = spark.range(3).selectExpr("'EUR' AS currency", "id * 4 AS since")
