@@ -22,7 +22,8 @@ from tallymill.policy import Policy
 from tallymill.session import session_builder
 from tallymill.sources.landing import LandingFolder
 from tallymill.sources.tables import CatalogTables, InputTables, Tables
-from tallymill.staging.erp import StagedErp
+from tallymill.staging.erp import StagedErp, declarations
+from tallymill.staging.rejects import find_rejects
 from tallymill.streaming import feeds
 from tallymill.streaming.inbox import read_inbox
 
@@ -78,6 +79,7 @@ _COMMANDS = {
     "load-lists": ("Load the hand-kept lookup files", _LOAD),
     "stage": ("Load the ERP, cube and HR files and store the staged tables", f"{_LOAD} --policy"),
     "stage-erp": ("Load ERP tables and store them with every column typed", f"{_LOAD} --data --tables --policy"),
+    "check-erp": ("List the ERP snapshots' bad values and records by line", "--landing --data --target --tables"),
     "merge-cube": ("Merge landed period files into the stored cube facts", _LOAD),
     "build": ("Build every mart from the input and raw tables", f"{_BUILD} --conform"),
     "build-payroll": ("Build the payroll facts and the accrued pay", _BUILD),
@@ -133,7 +135,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
     now = _now(args)
     policy = Policy.from_file(args.policy) if getattr(args, "policy", None) else Policy()
     raw = RawTables(target)
-    landing = LandingFolder(spark, args.landing, multiline=not args.single_line) if "landing" in args else None
+    multiline = not getattr(args, "single_line", False)
+    landing = LandingFolder(spark, args.landing, multiline=multiline) if "landing" in args else None
     inputs = _inputs(spark, args.data) if "data" in args else None
     match args.command:
         case "load-erp":
@@ -156,6 +159,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, target: Target) -> D
             tables = args.tables or erp.landed_tables(landing)
             erp.load_tables(tables, landing, raw.open, expected=policy.sources)
             return jobs.stage_erp_tables(tables, StagedErp(raw, inputs.read("erp_columns")), target)
+        case "check-erp":
+            tables = args.tables or erp.landed_tables(landing)
+            return find_rejects(landing, tables, declarations(inputs.read("erp_columns")))
         case "merge-cube":
             return jobs.merge_cube_periods(landing, target)
         case "build":

@@ -1,9 +1,12 @@
--- Every CSV record with its unquoted values by position (fields) and by header name (field).
+-- Every CSV record with its first line, and its unquoted values by position (fields) and by header name (field).
 -- Uses: landed_files
 WITH split AS (
     SELECT
         file_path,
         header,
+        2 + coalesce(sum(len(string_split(record_text, chr(10)))) OVER (
+            PARTITION BY file_path ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 0)::BIGINT AS line_number,
         [
             nullif(IF(raw LIKE '"%"', replace(raw[2:-2], '\"', '"'), raw), '')
             FOR raw IN regexp_extract_all(
@@ -17,6 +20,7 @@ WITH split AS (
 )
 SELECT
     file_path,
+    line_number,
     fields,
     map_from_entries(
         [(name, fields[list_position(header, name)]) FOR name IN list_distinct(header)]

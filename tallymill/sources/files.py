@@ -1,5 +1,6 @@
 """File and folder metadata on whichever file system Spark is set up to reach."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ HIDDEN_PREFIXES = ("_", ".")
 _UTF8 = "UTF-8"
 
 
+def as_pattern(location: str) -> str:
+    """A pattern that matches just `location`. Spark's readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Paths are relative to it."""
 
@@ -54,6 +60,11 @@ class Folder:
             if not is_folder and not name.startswith(HIDDEN_PREFIXES)
         )
 
+    def scanned_files(self) -> dict[str | None, str]:
+        """The `_metadata.file_path` of each of the `data_files` by its name, or under None that of this, if a file."""
+        names = self.data_files() if self._system.getFileStatus(self._path("")).isDirectory() else [None]
+        return {name: self._path_class(self.uri(name or "")).toUri().toString() for name in names}
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file; empty for an empty file."""
         stream = self._system.open(self._path(path))

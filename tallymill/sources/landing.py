@@ -1,7 +1,6 @@
 """The landing zone: CSV files that the ERP, the cube and the HR system export."""
 
 import csv
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill.sources.files import HIDDEN_PREFIXES, Folder
+from tallymill.sources.files import HIDDEN_PREFIXES, Folder, as_pattern
 from tallymill.sources.records import MAX_RECORD_BYTES, TextFile, read_records
 from tallymill.sources.scratch import scratch_folder
 
@@ -19,8 +18,6 @@ FILE_PATH = "_file_path"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A file up to this size is read by one task, as one split of a larger file is.
 WHOLE_FILE_BYTES = 128 << 20
-# Spark reads a path as a pattern, so these must be escaped in a file's name.
-_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}]")
 
 
 class LoadRefused(Exception):
@@ -75,6 +72,11 @@ def parse_fields(record: str, width: int, separator: str) -> Column:
     return F.inline(F.array(F.from_csv(record, positional, {"sep": separator})))
 
 
+def closed_record(record: Column, separator: str) -> Column:
+    """A record of `read_records` with one more separator. The parser would misread the quotes of a last field."""
+    return F.concat(record, F.when(F.col("is_unclosed"), "").otherwise(separator))
+
+
 class LandingFolder(Landing):
     """A landing zone on a file system.
 
@@ -111,10 +113,10 @@ class LandingFolder(Landing):
         frames = [self._fields(export, separator).withColumn(FILE_PATH, F.lit(export.path)) for export in exports]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
-    def records(self, paths: Sequence[str], separator: str) -> DataFrame:
+    def records(self, paths: Sequence[str], separator: str, *, numbered: bool = False) -> DataFrame:
         """The unparsed records of some exports, as `read_records` gives them."""
         files = {path: TextFile(self._readable(path), self._line_end(path)) for path in paths}
-        return read_records(self.spark, files, separator, self._max_record_bytes)
+        return read_records(self.spark, files, separator, self._max_record_bytes, numbered=numbered)
 
     def _first_file(self, path: str) -> str | None:
         parent, _, name = path.rpartition("/")
@@ -129,14 +131,12 @@ class LandingFolder(Landing):
     def _fields(self, export: Export, separator: str) -> DataFrame:
         if self._multiline and self._folder.largest_file(export.path) > self._whole_file_bytes:
             return self._split_fields(export, separator)
-        reader = self.spark.read.schema(text_schema(export.columns))
-        return reader.options(header=True, sep=separator, multiLine=self._multiline).csv(self._readable(export.path))
+        reader = self.spark.read.options(header=True, sep=separator, multiLine=self._multiline)
+        return reader.csv(as_pattern(self._readable(export.path)), text_schema(export.columns))
 
     def _split_fields(self, export: Export, separator: str) -> DataFrame:
-        """A separator closes each record's last field, whose quotes the parser would read otherwise than in a file."""
         refusal = f"{export.path} has a record of over {self._max_record_bytes} bytes; a quote may have been left open"
-        ending = F.when(F.col("is_unclosed"), "").otherwise(separator)
-        closed = F.concat(F.coalesce("record", F.raise_error(refusal)), ending)
+        closed = closed_record(F.coalesce("record", F.raise_error(refusal)), separator)
         records = self.records([export.path], separator).select(closed.alias("record"))
         width = len(export.columns)
         return records.select(parse_fields("record", width + 1, separator)).drop(f"_{width}").toDF(*export.columns)
@@ -144,7 +144,7 @@ class LandingFolder(Landing):
     def _readable(self, path: str) -> str:
         """Where Spark can read an export. One that it would pass over as hidden is first copied under another name."""
         if not path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
-            return self._folder.locate(_GLOB_CHARACTERS.sub(r"\\\g<0>", path))
+            return self._folder.locate(path)
         copy = f"{scratch_folder(self.spark, 'export')}/export.csv"
         self._folder.copy_out(path, copy)
         return copy

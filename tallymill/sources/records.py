@@ -8,7 +8,8 @@ gives every line its state. Only the effects are shuffled for that, not the text
 """
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import derive, expressions
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.profile import stack
+from tallymill.sources.files import Folder, as_pattern
+from tallymill.sources.literals import literal_frame
 from tallymill.sources.scratch import checkpoint, stored
 
 MAX_RECORD_BYTES = 128 << 20
 
 _SPLIT = ["file", "split"]
+_RECORD = ["export", "record", "n_lines", "is_unclosed"]
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,12 @@ class TextFile:
 
 
 def read_records(
-    spark: SparkSession, files: Mapping[str, TextFile], separator: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    files: Mapping[str, TextFile],
+    separator: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
     """The records after the header of each named file: `export`, `record`, `n_lines` and `is_unclosed`.
 
@@ -46,26 +55,26 @@ def read_records(
     Lines are never put together beyond `max_record_bytes`. Such a `record` is null, so that one
     stray quote cannot draw the rest of a huge file into one task. A part of a folder that has CR
     where only LF is stated fails the job, since all of it might pass for its header.
+
+    `numbered` adds the `line_number` on which a record starts, the header's being 1, and the name of
+    its `part` if the export is a folder. All files with one kind of line end are read by one scan.
     """
-    read = stack(_lines(spark, name, file, separator) for name, file in files.items())
+    by_line_end = defaultdict(list)
+    for file in files.values():
+        by_line_end[file.line_end].append(file.location)
+    read = stack(_lines(spark, locations, line_end, separator) for line_end, locations in by_line_end.items())
     # `split` and `row` order a file's lines, but may differ from one read to the next.
-    lines = stored(read.withColumn("row", F.monotonically_increasing_id()))
-    pieces = checkpoint(_pieces(lines.drop("line")))
+    named = read.withColumn("row", F.monotonically_increasing_id()).join(_file_names(spark, files), "file", "left")
+    lines = stored(derive(named, export="ifnull(export, raise_error('An export changed while it was read'))"))
+    effects = _with_earlier_effect(lines.drop("line", "part"), _in_split())
+    entries = broadcast_if_small(_split_entries(effects))
+    pieces = checkpoint(_pieces(effects, entries))
     sizes = pieces.groupBy("first_row").agg(F.expr(f"sum(n_bytes + 1) - 1 > {max_record_bytes} AS is_oversized"))
     judged = attach(pieces.drop("n_bytes"), sizes.where("is_oversized"), ["first_row"])
-    marked = lines.join(broadcast_if_small(judged), "row", "left")
-    single = marked.where("first_row IS NULL AND n_bytes > 0").selectExpr(
-        "export", f"IF(n_bytes > {max_record_bytes}, NULL, line) AS record", "1L AS n_lines", "false AS is_unclosed"
-    )
-    gathered = "sort_array(collect_list(IF(is_oversized, NULL, struct(split, row, line)))).line"
-    joined = marked.where("NOT in_header").groupBy("first_row", "export").agg(
-        *expressions(
-            rf"IF(any(is_oversized), NULL, array_join({gathered}, '\n')) AS record",
-            "count(*) AS n_lines",
-            "every(ends_quoted) AS is_unclosed",
-        )
-    )
-    return single.unionByName(joined.drop("first_row"))
+    records = _records(lines.join(broadcast_if_small(judged), "row", "left"), max_record_bytes)
+    if not numbered:
+        return records.select(*_RECORD)
+    return records.join(entries, _SPLIT).selectExpr(*_RECORD, "part", "row - top_row + top_line AS line_number")
 
 
 def count_fields(record: Column, separator: str) -> Column:
@@ -81,7 +90,7 @@ def _patterns(separator: str) -> tuple[str, str, str]:
     return remainder, rf'(?:"{remainder}|(?!")[^{sep}]*+)', sep
 
 
-def _lines(spark: SparkSession, name: str, file: TextFile, separator: str) -> DataFrame:
+def _lines(spark: SparkSession, locations: Sequence[str], line_end: str, separator: str) -> DataFrame:
     """Each line with its effect."""
     remainder, field, sep = _patterns(separator)
     line, has_quote = F.col("value"), F.col("value").contains('"')
@@ -90,10 +99,9 @@ def _lines(spark: SparkSession, name: str, file: TextFile, separator: str) -> Da
         return ~line.rlike(rf"(?s)\A{first_field}(?:{sep}{field})*+\z")
 
     # Without a separator, Spark ends a line at CR, LF or both.
-    text = spark.read.text(file.location, lineSep=None if file.line_end == "\r" else "\n")
-    has_return = line.endswith("\r") & F.lit(file.line_end == "\r\n")
+    text = spark.read.text(list(map(as_pattern, locations)), lineSep=None if line_end == "\r" else "\n")
+    has_return = line.endswith("\r") & F.lit(line_end == "\r\n")
     read = text.select(
-        F.lit(name).alias("export"),
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
@@ -101,7 +109,6 @@ def _lines(spark: SparkSession, name: str, file: TextFile, separator: str) -> Da
         (~has_quote | ends_quoted(remainder)).alias("from_inside"),
     )
     return read.selectExpr(
-        "export",
         *_SPLIT,
         "line",
         "octet_length(line) AS n_bytes",
@@ -111,11 +118,18 @@ def _lines(spark: SparkSession, name: str, file: TextFile, separator: str) -> Da
     )
 
 
-def _pieces(effects: DataFrame) -> DataFrame:
-    """The lines that are no record by themselves, each with the `first_row` of the record or header it is part of."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
-    lines = _with_earlier_effect(effects, in_split)
+def _file_names(spark: SparkSession, files: Mapping[str, TextFile]) -> DataFrame:
+    """The `export` that each `file` belongs to, and its name as a `part` of that."""
+    listing = [
+        (uri, name, part)
+        for name, file in files.items()
+        for part, uri in Folder(spark, file.location).scanned_files().items()
+    ]
+    return derive(literal_frame(spark, listing, "file string, export string, part string"), file="xxhash64(file)")
 
+
+def _split_entries(lines: DataFrame) -> DataFrame:
+    """What precedes each split: whether it `enters_quoted`, the `open_row` of that record, and its `top_line`."""
     # A split does not know its state yet, so it notes its last record start for either.
     splits = lines.groupBy(*_SPLIT).agg(
         *expressions(
@@ -124,23 +138,29 @@ def _pieces(effects: DataFrame) -> DataFrame:
             f"max(IF({_before('false')}, NULL, row)) AS from_outside",
             f"max(IF({_before('true')}, NULL, row)) AS from_inside",
             "min(row) AS top_row",
+            "count(*) AS n_lines",
         )
     )
     in_file = Window.partitionBy("file").orderBy("split")
     entered = derive(_with_earlier_effect(splits, in_file), enters_quoted=_before("false"))
     last_start = F.last(F.expr("IF(enters_quoted, from_inside, from_outside)"), ignorenulls=True)
-    entries = entered.select(
+    return entered.select(
         *_SPLIT,
         "enters_quoted",
+        "top_row",
+        (F.zeroifnull(F.sum("n_lines").over(_up_to_previous(in_file))) + 1).alias("top_line"),
         last_start.over(_up_to_previous(in_file)).alias("open_row"),
         F.first("top_row").over(in_file).alias("header_row"),
     )
 
-    states = derive(lines.join(broadcast_if_small(entries), _SPLIT), starts_quoted=_before("enters_quoted"))
+
+def _pieces(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines that are no record by themselves, each with the `first_row` of the record or header it is part of."""
+    states = derive(lines.join(entries, _SPLIT), starts_quoted=_before("enters_quoted"))
     placed = derive(
         states,
         ends_quoted=_after("starts_quoted"),
-        first_row=F.coalesce(F.max(F.expr("IF(starts_quoted, NULL, row)")).over(in_split), "open_row"),
+        first_row=F.coalesce(F.max(F.expr("IF(starts_quoted, NULL, row)")).over(_in_split()), "open_row"),
     )
     refusal = "raise_error(export || ' has parts that end their lines in different ways')"
     in_header = f"IF(row = header_row AND has_other_end, {refusal}, first_row = header_row) AS in_header"
@@ -149,6 +169,33 @@ def _pieces(effects: DataFrame) -> DataFrame:
     )
 
 
+def _records(marked: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Lines as records, each with the `split` and `row` of its first line. Those marked as pieces are put together."""
+    file = ["export", "part", "file"]
+    single = marked.where("first_row IS NULL AND n_bytes > 0").selectExpr(
+        *file,
+        "split",
+        "row",
+        f"IF(n_bytes > {max_record_bytes}, NULL, line) AS record",
+        "1L AS n_lines",
+        "false AS is_unclosed",
+    )
+    gathered = "sort_array(collect_list(IF(is_oversized, NULL, struct(split, row, line)))).line"
+    joined = marked.where("NOT in_header").groupBy("first_row", *file).agg(
+        *expressions(
+            "min(split) AS split",
+            rf"IF(any(is_oversized), NULL, array_join({gathered}, '\n')) AS record",
+            "count(*) AS n_lines",
+            "every(ends_quoted) AS is_unclosed",
+        )
+    )
+    return single.unionByName(joined.withColumnRenamed("first_row", "row"))
+
+
+def _in_split() -> WindowSpec:
+    return Window.partitionBy(*_SPLIT).orderBy("row")
+
+
 def _with_earlier_effect(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Add the effect of all earlier steps: take `base`, or else the first state, and flip it if `flipped`."""
     earlier = _up_to_previous(order)

@@ -63,14 +63,20 @@ class Declared(NamedTuple):
         return decimal(*map(int, size.groups())) if size else DATA_TYPES.get(self.data_type, TEXT)
 
 
+def declarations(erp_columns: DataFrame) -> dict[str, list[Declared]]:
+    """The declared columns by upper-case table. They are schema, and so are held in Python."""
+    declared: dict[str, list[Declared]] = {}
+    for table, *column in sorted(erp_columns.select("table_name", *Declared._fields).collect()):
+        declared.setdefault(table.upper(), []).append(Declared(*column))
+    return declared
+
+
 class StagedErp:
-    """The raw ERP tables, typed by their declared columns. Declarations are schema, and so are held in Python."""
+    """The raw ERP tables, typed by their declared columns."""
 
     def __init__(self, raw: Tables, erp_columns: DataFrame):
         self._read = cache(raw.read)
-        self._declared: dict[str, list[Declared]] = {}
-        for table, *column in sorted(erp_columns.select("table_name", *Declared._fields).collect()):
-            self._declared.setdefault(table.upper(), []).append(Declared(*column))
+        self._declared = declarations(erp_columns)
 
     def tables(self) -> list[str]:
         return list(self._declared)

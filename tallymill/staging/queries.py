@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.ingest.raw import ArchivedTables
+from tallymill.ingest import erp
+from tallymill.ingest.raw import ArchivedTables, restore_current
+from tallymill.sources.archive import open_archive
+from tallymill.sources.tables import InputTables
+from tallymill.staging.erp import declarations
+from tallymill.staging.rejects import find_rejects
 from tallymill.staging.tables import staged
 
 
@@ -34,3 +39,10 @@ def period_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def international_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed international HR export."""
     return staged("international_employees", ArchivedTables(spark, data_dir))
+
+
+def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad value and malformed record of the ERP's documents, masters and stock, by line of the restored files."""
+    landing = restore_current(open_archive(spark, data_dir, "erp_records"), erp.FOLDER)
+    declared = declarations(InputTables(spark, data_dir).read("erp_columns"))
+    return find_rejects(landing, erp.landed_tables(landing), declared)

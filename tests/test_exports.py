@@ -17,6 +17,7 @@ from tallymill.production.queries import lot_genealogy, lot_origin_shares
 from tallymill.sales.queries import order_book_changes
 from tallymill.sql_definitions import definition
 from tallymill.staging.conform import FEEDS, LIST_FEEDS
+from tallymill.staging.queries import export_rejects
 from tests.comparison import assert_same_rows, run_sql, solved_shares
 
 FLAGS = {
@@ -85,6 +86,10 @@ def test_every_table_is_staged_to_its_declared_values(spark, data, snapshots, tm
     assert len({row.table_name for row in profile}) == 34
     declared = pq.read_table(f"{data}/erp_columns.parquet", columns=["table_name", "column_name"]).to_pylist()
     assert sorted(row[:2] for row in profile) == sorted(tuple(column.values()) for column in declared)
+    rejected = Counter(row.table_name for row in export_rejects(spark, data).where("flaw = 'BAD_VALUE'").collect())
+    assert rejected.total() > 0
+    for table in snapshots:
+        assert rejected[table] == sum(row.rejected_count for row in profile if row.table_name == table)
     for area, is_kept in (("raw", True), ("staging", False)):
         assert ("local_review_date" in pq.read_table(tmp_path / area / "lot").column_names) == is_kept
     for table in snapshots:

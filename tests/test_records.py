@@ -105,3 +105,19 @@ def test_the_audit_counts_what_a_load_would_hide(spark, tmp_path):
         "source_database record_count multiline_count short_count long_count unclosed_count",
         [("US", 5, 2, 1, 1, 1), ("EU", 0, 0, 0, 0, 0), ("CN", 0, 0, 0, 0, 0)],
     )
+
+
+def test_records_know_their_lines_whatever_the_splits_line_ends_and_names(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, files, expected = random.Random(8), {}, []
+    ends = {"a b%20[1].csv": "\n", "复检#.csv": "\r\n", "c.csv": "\r", "d.csv/one +.csv": "\n", "d.csv/two.csv": "\n"}
+    for name, line_end in {**ends, "_hidden.csv": "\n"}.items():
+        export, _, part = name.partition("/")
+        lines = ["x,y,z"]
+        for record in (",".join(chance.choices(FIELDS, k=chance.choice([1, 3]))) for _ in range(120)):
+            expected += [(export, part or None, len(lines) + 1, record)] if record else []
+            lines += record.split("\n")
+        files[name] = line_end.join(lines)
+    landing = land(spark, tmp_path / "in {here}", files)
+    records = landing.records(list(landing.children("")), ",", numbered=True)
+    assert_rows(records, "export part line_number record", expected)
