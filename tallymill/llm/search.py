@@ -5,14 +5,14 @@ Of the N documents that have terms, L in all, let df hold a term. For a document
 holds it tf times:
 
     weight = floor(1000 ln((2 N + 2) / (2 df + 1)))
-    norm   = 100 - b + b n N div L                      with b = 75 percent
-    impact = 1,000,000,000 tf div (1000 tf + k1 norm)   with k1 = 8 tenths
+    norm   = 100 - b + b n N div L                      b in percent, by default 75
+    impact = 1,000,000,000 tf div (1000 tf + k1 norm)   k1 in tenths, by default 8
 
 A score sums weight times impact over the item's terms, repeats included. Being whole numbers,
 scores and their ties do not depend on how the work is divided.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,24 +31,40 @@ from tallymill.operators.scan import with_earlier
 from tallymill.sources.scratch import checkpoint, checkpoint_and_measure, stored
 
 TOP_K = 10
-K1_TENTHS = 8
-B_PERCENT = 75
 
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _BYTES_PER_HIT = 32
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """How slowly a term's repeats stop counting, and how much a document's length weighs against it."""
+
+    k1_tenths: int = 8
+    b_percent: int = 75
+
+    def __post_init__(self) -> None:
+        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
+            raise ValueError("k1_tenths must not be negative, and b_percent must be from 0 to 100")
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """The bytes of the items that are searched for together, and a tile's sides. None of them changes the result."""
+    """The bytes of a block of items and of the vocabulary that one pass over the texts counts, and a tile's sides.
+
+    None of them changes the result.
+    """
 
     block_bytes: int = 8 << 20
+    vocabulary_bytes: int = 8 << 20
     items: int = 64
     terms: int = 2048
     documents: int = 512
 
 
-def search(docs: DataFrame, items: DataFrame, *, top_k: int = TOP_K, tiling: Tiling = Tiling()) -> DataFrame:
+def search(
+    docs: DataFrame, items: DataFrame, *, top_k: int = TOP_K, scoring: Scoring = Scoring(), tiling: Tiling = Tiling()
+) -> DataFrame:
     """Each item's `top_k` documents with a positive score: `item_id`, `rank` from 1, `doc_id` and `score`.
 
     `items` has `item_id` and `text`. Equal scores go by ascending `doc_id`, nulls last. Texts of any
@@ -60,6 +76,7 @@ def search(docs: DataFrame, items: DataFrame, *, top_k: int = TOP_K, tiling: Til
     Only a block of items, of at most `block_bytes` and one more item, is collected and broadcast.
     Every document is scored against it where it lies, by dense products of tiles, and each task
     hands on no more than `top_k` hits per item. No text is shuffled, and no term can be a hot key.
+    Blocks share one pass over the texts until their distinct terms fill `vocabulary_bytes`.
     """
     if top_k < 1:
         raise ValueError("top_k must be at least 1")
@@ -69,39 +86,73 @@ def search(docs: DataFrame, items: DataFrame, *, top_k: int = TOP_K, tiling: Til
     blocks, found = checkpoint_and_measure(
         derive(placed, block=f"offset DIV {tiling.block_bytes}"), numbers="sort_array(collect_set(block))"
     )
-    return stack(_search_block(docs, blocks.where(F.col("block") == n), top_k, tiling) for n in found["numbers"] or [0])
+    item_blocks = [blocks.where(F.col("block") == n) for n in found["numbers"] or [0]]
+    hits = []
+    for vocabulary, sharing in _vocabularies(item_blocks, tiling.vocabulary_bytes):
+        index = _index(docs, vocabulary, scoring)
+        hits += [_search_block(index, block, top_k, tiling) for block in sharing]
+    return stack(hits)
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The `weights` of a `vocabulary`, and the `terms`, `counts` and `damping` of each document that holds any."""
+
+    vocabulary: pa.Array
+    weights: np.ndarray
+    postings: DataFrame
+
+
+def _vocabularies(blocks: Sequence[DataFrame], full_bytes: int) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """Runs of blocks with their distinct terms, which exceed `full_bytes` by those of one block at most."""
+    known, run = [], []
+    for block in blocks:
+        _, terms = _collected(block)
+        vocabulary = pc.unique(pa.concat_arrays([*known, terms.flatten()]))
+        known, run = [vocabulary], [*run, block]
+        if vocabulary.nbytes >= full_bytes or block is blocks[-1]:
+            yield vocabulary, run
+            known, run = [], []
+
 
+def _collected(block: DataFrame) -> tuple[pa.ChunkedArray, pa.ListArray]:
+    """The ids and the terms of a block's items."""
+    items = block.select("item_id", F.col("text").cast("binary")).toArrow()
+    return items["item_id"], _terms(items["text"].to_pylist())
 
-def _search_block(docs: DataFrame, block: DataFrame, top_k: int, tiling: Tiling) -> DataFrame:
-    spark, items = docs.sparkSession, block.select("item_id", F.col("text").cast("binary")).toArrow()
-    item_terms = _terms(items["text"].to_pylist())
-    vocabulary = pc.unique(item_terms.flatten())
-    shared_terms = spark.sparkContext.broadcast(vocabulary)
+
+def _index(docs: DataFrame, vocabulary: pa.Array, scoring: Scoring) -> _Index:
+    shared_terms = docs.sparkSession.sparkContext.broadcast(vocabulary)
     postings = stored(
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
             partial(_postings, vocabulary=shared_terms), "doc_id bigint, n int, terms array<int>, counts array<int>"
         )
     )
+    shared_terms.unpersist()
 
     n_documents, n_terms = postings.selectExpr("count_if(n > 0)", "greatest(sum(n), 1)").first()
     held = postings.select(F.explode("terms").alias("term")).groupBy("term").count()
     known = held.selectExpr("term", f"floor(1000 * ln({2 * n_documents + 2}d / (2 * count + 1))) AS weight").toArrow()
     weights = np.zeros(len(vocabulary), np.int64)
     weights[known["term"].to_numpy()] = known["weight"].to_numpy()
-    asked = _term_counts(item_terms, vocabulary)
-    asked = asked._replace(values=asked.values * weights[asked.terms])
-    shared_tiles = spark.sparkContext.broadcast(list(item_tiles(asked, len(items), tiling.items, tiling.terms)))
+    b = scoring.b_percent
+    damping = f"{scoring.k1_tenths} * ({100 - b} + (CAST(n AS decimal(10, 0)) * {b * n_documents}) DIV {n_terms})"
+    return _Index(vocabulary, weights, derive(postings.where("size(terms) > 0"), damping=damping))
 
-    norm = f"{100 - B_PERCENT} + (CAST(n AS decimal(10, 0)) * {B_PERCENT * n_documents}) DIV {n_terms}"
-    hits = derive(postings.where("size(terms) > 0"), norm=norm).mapInArrow(
+
+def _search_block(index: _Index, block: DataFrame, top_k: int, tiling: Tiling) -> DataFrame:
+    spark, (item_ids, item_terms) = block.sparkSession, _collected(block)
+    asked = _term_counts(item_terms, index.vocabulary)
+    asked = asked._replace(values=asked.values * index.weights[asked.terms])
+    shared_tiles = spark.sparkContext.broadcast(list(item_tiles(asked, len(item_ids), tiling.items, tiling.terms)))
+    hits = index.postings.mapInArrow(
         partial(_top_hits, tiles=shared_tiles, top_k=top_k, tile_documents=tiling.documents),
         "item bigint, doc_id bigint, score bigint",
     )
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    names = spark.createDataFrame(pa.table({"item": np.arange(len(items)), "item_id": items["item_id"]}))
+    names = spark.createDataFrame(pa.table({"item": np.arange(len(item_ids)), "item_id": item_ids}))
     ranked = hits.withColumn("rank", rank).where(F.col("rank") <= top_k).join(F.broadcast(names), "item")
     result = checkpoint(ranked.select("item_id", "rank", "doc_id", "score"))
-    shared_terms.unpersist()
     shared_tiles.unpersist()
     return result
 
@@ -154,5 +205,5 @@ def _top_hits(
 def _impacts(postings: pa.RecordBatch) -> Entries:
     rows, terms = _owners(postings["terms"]), postings["terms"].flatten().to_numpy()
     counts = postings["counts"].flatten().to_numpy().astype(np.int64)
-    impacts = 1_000_000_000 * counts // (1000 * counts + K1_TENTHS * postings["norm"].to_numpy()[rows])
+    impacts = 1_000_000_000 * counts // (1000 * counts + postings["damping"].to_numpy()[rows])
     return Entries(rows, terms.astype(np.int64), impacts).take(np.argsort(terms))

@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallymill.llm import search as searching
 from tallymill.llm.queries import best_documents
 from tallymill.llm.score_tiles import Entries, item_tiles
-from tallymill.llm.search import Tiling, search
+from tallymill.llm.search import Scoring, Tiling, search
 from tallymill.llm.tables import SCHEMAS
 from tallymill.sources.literals import literal_frame
 from tallymill.sql_definitions import definition
@@ -20,16 +21,16 @@ def terms_of(text):
     return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered))
 
 
-def plain_search(docs, items, top_k):
+def plain_search(docs, items, top_k, k1=8, b=75):
     counted = [(doc_id, terms) for doc_id, text in docs if (terms := terms_of(text))]
     n_docs, n_terms = len(counted), sum(terms.total() for _, terms in counted)
     held = Counter(term for _, terms in counted for term in terms)
 
     def score(asked, terms):
-        norm = 25 + 75 * terms.total() * n_docs // n_terms
+        norm = 100 - b + b * terms.total() * n_docs // n_terms
         return sum(
             asked[term] * math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[term] + 1)))
-            * (10**9 * terms[term] // (1000 * terms[term] + 8 * norm))
+            * (10**9 * terms[term] // (1000 * terms[term] + k1 * norm))
             for term in asked.keys() & terms.keys()
         )
 
@@ -59,6 +60,22 @@ def test_ranks_match_a_plain_search_however_the_work_is_tiled(spark, tiling):
     assert_same_rows(found.collect(), list(plain_search(docs, items, 4)))
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "n_passes", "k1", "b"), [(1 << 20, 1, 12, 100), (1, 3, 0, 0)])
+def test_blocks_share_a_pass_over_the_texts_at_any_scoring(spark, monkeypatch, vocabulary_bytes, n_passes, k1, b):
+    passes, index = [], searching._index
+    monkeypatch.setattr(searching, "_index", lambda *arguments: passes.append(arguments) or index(*arguments))
+    docs = [(n, f"{prose(n, 5 + 3 * n)} only{n % 4}") for n in range(40)]
+    items = [(n, f"only{n} {prose(n, 9)}") for n in range(3)]
+    found = search(
+        literal_frame(spark, docs, "doc_id bigint, text string"),
+        literal_frame(spark, items, SCHEMAS["benchmark"]),
+        scoring=Scoring(k1, b),
+        tiling=Tiling(block_bytes=300, vocabulary_bytes=vocabulary_bytes),
+    )
+    assert_same_rows(found.collect(), list(plain_search(docs, items, 10, k1, b)))
+    assert len(passes) == n_passes
+
+
 def test_scores_beyond_the_digits_of_a_double_are_exact():
     terms, weights, impacts = np.arange(300), 2**34 + np.arange(300) * 7 + 1, 999_999 - np.arange(300) * 2
     (tile,) = item_tiles(Entries(np.zeros(300, int), terms, weights), n_items=1, tile_items=8, tile_terms=256)
