@@ -11,7 +11,8 @@ from tallymill.llm.jaccard import Similarity, jaccard_groups
 from tallymill.llm.line_dedup import remove_repeated_units
 from tallymill.llm.quality import clean_lines
 from tallymill.llm.repair import repair_conversations, repaired_turns
-from tallymill.llm.search import TOP_K, search
+from tallymill.llm.repair_grammar import Costs
+from tallymill.llm.search import TOP_K, Scoring, search
 from tallymill.llm.secret_scan import scan_secrets
 from tallymill.llm.text_units import SEPARATORS
 from tallymill.session import session_builder
@@ -36,6 +37,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     option = command("repair-chats", "Make conversations alternate, without blank or repeated turns").add_argument
     option("--edits", action="store_true", help="write the edits with their faults and costs instead of the turns")
+    priced = ("REROLE", "DELETE", "INSERT", "TRUNCATED")
+    option("--costs", type=int, nargs=4, default=[], metavar=priced, help="what the edits cost (default: 2 3 2 1)")
 
     option = command("identify-language", "Add each text's language and its probability").add_argument
     option("--model", required=True, help="the output of train-language")
@@ -64,6 +67,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option = command("search", "Rank the documents for each item by the terms that they share").add_argument
     option("--items", required=True, help="a Parquet table of item_id and text")
     option("--top", type=int, default=TOP_K, help="how many documents to list per item")
+    option("--k1-tenths", type=int, default=Scoring.k1_tenths, help="how slowly a term's repeats stop counting")
+    option("--b-percent", type=int, default=Scoring.b_percent, help="how much a document's length weighs against it")
 
     option = command("mix", "Select documents to target weights, and add their slot in the training order").add_argument
     option("--weights", help="a Parquet table of source and weight (default: the sources' sizes, up to --max-share)")
@@ -102,7 +107,7 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
         case "format-chats":
             return chat.reply_segments(rows) if args.segments else chat.expand_replies(rows)
         case "repair-chats":
-            edits = repair_conversations(rows)
+            edits = repair_conversations(rows, Costs(*args.costs))
             return edits if args.edits else repaired_turns(edits)
         case "identify-language":
             return language.identify_language(rows, models.load_language_model(spark, args.model))
@@ -118,7 +123,8 @@ def _transform(spark: SparkSession, rows: DataFrame, args: argparse.Namespace) -
             overlaps = decontamination.find_overlaps(rows, spark.read.parquet(args.benchmark))
             return (decontamination.remove_hit_words if args.cut else decontamination.drop_contaminated)(rows, overlaps)
         case "search":
-            return search(rows, spark.read.parquet(args.items), top_k=args.top)
+            scoring = Scoring(args.k1_tenths, args.b_percent)
+            return search(rows, spark.read.parquet(args.items), top_k=args.top, scoring=scoring)
         case "mix":
             weights = spark.read.parquet(args.weights) if args.weights else mixing.capped_weights(rows, args.max_share)
             schedule = mixing.schedule_sources(rows, weights, mixing.Mix(seed=args.seed))

@@ -4,6 +4,7 @@ Spark finds each row's faults and applies the edits. The parser sees one letter
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import count
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import derive, expressions, first_match, mapped
 from tallymill.llm.corpus import per_batch, per_row
-from tallymill.llm.repair_grammar import COSTS, DISCARD, END, TRUNCATED_COST, WHOLE, Cell, Parser, joined, role_initials
+from tallymill.llm.repair_grammar import DISCARD, END, WHOLE, Cell, Costs, Parser, joined, role_initials
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.scan import with_earlier
 from tallymill.sources.scratch import checkpoint, checkpoint_and_measure, stored
@@ -25,14 +26,17 @@ _SIZE = "64L + octet_length(role) + octet_length(text)"
 _PARTS_PER_SLICE = 64
 _PART = ["conv_id", "part"]
 _CELL = "array<struct<symbol: string, cost: bigint, audit: string>>"
+_STEPS = "array<struct<edit: string, row: int, initial: string>>"
 _FIRST_RANK = ord("A")
 
 
-def repair_conversations(turns: DataFrame, *, part_bytes: int = PART_BYTES, fan_in: int = FAN_IN) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), *, part_bytes: int = PART_BYTES, fan_in: int = FAN_IN
+) -> DataFrame:
     """The edits that repair rows of `conv_id`, `turn`, `role` and `text`: one row each, in the order of `part`, `step`.
 
     An `edit` Keeps a row, gives it another Role, Deletes it, or Inserts a turn without text. `role`
-    is the repaired one, null if deleted, and `cost` the edit's own. Of the cheapest repairs, that
+    is the repaired one, null if deleted, and `cost` the edit's own by `costs`. Of the cheapest repairs, that
     whose edits come first in the alphabet is chosen. A row also has its `turn`, `old_role` and first
     `fault`: its text is `blank`, a `duplicate` of an earlier one of that role, or `truncated` for not
     ending a sentence. The first two are always deleted. `is_illegal` says that its role may not
@@ -49,12 +53,12 @@ def repair_conversations(turns: DataFrame, *, part_bytes: int = PART_BYTES, fan_
     sizes = rows.groupBy("conv_id").agg(F.expr(f"sum({_SIZE}) AS total"))
     long, found = checkpoint_and_measure(sizes.where(F.col("total") > part_bytes), longest="max(total)")
     if found["longest"] is None:
-        return _edits(_whole_conversations(rows))
+        return _edits(_whole_conversations(rows), costs)
     sized = attach(rows, broadcast_if_small(long), ["conv_id"])
     parts = stored(_parts(sized.where("total IS NOT NULL"), part_bytes))
-    cells = parts.select(*_PART, per_batch(_cells_of_parts, _CELL)("terminals").alias("cell"))
+    cells = parts.select(*_PART, per_batch(partial(_cells_of_parts, costs), _CELL)("terminals").alias("cell"))
     chosen = attach(parts, _choose(cells, found["longest"] // part_bytes, fan_in), _PART)
-    return _edits(_whole_conversations(sized.where("total IS NULL")).unionByName(chosen))
+    return _edits(_whole_conversations(sized.where("total IS NULL")).unionByName(chosen), costs)
 
 
 def repaired_turns(edits: DataFrame) -> DataFrame:
@@ -134,35 +138,37 @@ def _choose(cells: DataFrame, last_part: int, fan_in: int) -> DataFrame:
     return children.selectExpr("conv_id", "child.part", f"child.cell[{rank}].symbol AS wanted")
 
 
-def _edits(parts: DataFrame) -> DataFrame:
-    steps = per_batch(_steps, "array<struct<edit: string, row: int, initial: string>>")("terminals", "wanted")
+def _edits(parts: DataFrame, costs: Costs) -> DataFrame:
+    steps = per_batch(partial(_steps, costs), _STEPS)("terminals", "wanted")
     edits = parts.select(*_PART, "rows", F.posexplode(steps).alias("step", "chosen")).selectExpr(
         *_PART, "step", "chosen.edit", "chosen.initial", "get(rows, chosen.row) AS row"
     )
-    truncation = F.expr(f"IF(edit != 'D' AND row.fault = 'truncated', {TRUNCATED_COST}, 0)")
+    truncation = F.expr(f"IF(edit != 'D' AND row.fault = 'truncated', {costs.truncated}, 0)")
     return edits.select(
         *_PART,
         "step",
         "edit",
         F.when(F.col("edit") == "K", F.col("row.role")).otherwise(mapped("initial", ROLES, "string")).alias("role"),
-        (mapped("edit", COSTS, "int") + truncation).alias("cost"),
+        (mapped("edit", costs.by_edit(), "int") + truncation).alias("cost"),
         *expressions("ifnull(row.text, '') AS text", "row.turn", "row.role AS old_role", "row.fault"),
         *expressions("row.is_illegal IS TRUE AS is_illegal", "ifnull(row.gap, 0) AS gap"),
     )
 
 
-def _steps(spans: Iterable[str], nonterminals: Iterable[str]) -> Iterator[list[tuple[str, int | None, str | None]]]:
+def _steps(
+    costs: Costs, spans: Iterable[str], nonterminals: Iterable[str]
+) -> Iterator[list[tuple[str, int | None, str | None]]]:
     """Each span's edits, each with the number of the row that it takes and the initial of the role that it gives."""
-    parser = Parser()
+    parser = Parser(costs)
     for terminals, wanted in zip(spans, nonterminals):
         _, audit = parser.parse(terminals)[wanted]
         rows, initials = count(), iter(role_initials(wanted, len(audit) - audit.count("D")))
         yield [(edit, None if edit == "I" else next(rows), None if edit == "D" else next(initials)) for edit in audit]
 
 
-def _cells_of_parts(spans: Iterable[str]) -> Iterator[list[tuple[str, int, str]]]:
+def _cells_of_parts(costs: Costs, spans: Iterable[str]) -> Iterator[list[tuple[str, int, str]]]:
     """A part's audits are long, but the levels above need only their order."""
-    parser = Parser()
+    parser = Parser(costs)
     for terminals in spans:
         yield [(symbol, cost, "") for symbol, cost, _ in _by_audit(parser.parse(terminals))]
 

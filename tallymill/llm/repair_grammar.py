@@ -15,12 +15,11 @@ each other, and the least audit of a span is made of the least audits of its par
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import chain, cycle
 
 Cell = dict[str, tuple[int, str]]
 
-COSTS = {"K": 0, "R": 2, "D": 3, "I": 2}
-TRUNCATED_COST = 1
 WHOLE, END, DISCARD = "^$", "$", "d"
 
 _STEPS = ("^s", "^u", "su", "ua", "au", "^$", "a$")
@@ -30,11 +29,31 @@ _CHART_ROWS = 12
 _MAX_CELLS = 20_000
 
 
+@dataclass(frozen=True)
+class Costs:
+    """What each edit costs, and what a `truncated` row adds unless it is deleted. Keeping a row is free.
+
+    An inserted turn has no text. Where training must see none, make `insert` dearer than `delete`.
+    """
+
+    rerole: int = 2
+    delete: int = 3
+    insert: int = 2
+    truncated: int = 1
+
+    def __post_init__(self) -> None:
+        if self.insert < 1 or min(self.rerole, self.delete, self.truncated) < 0:
+            raise ValueError("No cost may be negative, and free insertions would leave no least repair")
+
+    def by_edit(self) -> dict[str, int]:
+        return {"K": 0, "R": self.rerole, "D": self.delete, "I": self.insert}
+
+
 class Parser:
     """A CYK chart whose cells are named by their spans' terminals, so that equal spans are parsed only once."""
 
-    def __init__(self) -> None:
-        self._terminals = {terminal: _closed(_edits_of(terminal)) for terminal in "suaxSUAXd$"}
+    def __init__(self, costs: Costs = Costs()) -> None:
+        self._terminals = {terminal: _closed(_edits_of(terminal, costs), costs) for terminal in "suaxSUAXd$"}
         self._chart = dict(self._terminals)
 
     def parse(self, terminals: str) -> Cell:
@@ -72,20 +91,20 @@ def role_initials(nonterminal: str, n_turns: int) -> str:
     return f"s{initials[1:]}" if before == "^" and initials.startswith("a") else initials
 
 
-def _edits_of(terminal: str) -> Cell:
+def _edits_of(terminal: str, costs: Costs) -> Cell:
     if terminal == END:
         return {step: (0, "") for step in _STEPS if step[1] == END}
-    edits = [(state * 2, (COSTS["D"], "D")) for state in "^sua"]
+    edits = [(state * 2, (costs.delete, "D")) for state in "^sua"]
     if terminal != DISCARD:
-        extra = TRUNCATED_COST * terminal.isupper()
-        edits += [(step, (COSTS["K"] + extra, "K")) for step in _STEPS if step[1] == terminal.lower()]
-        edits += [(step, (COSTS["R"] + extra, "R")) for step in _STEPS if step[1] in "ua"]
+        extra = costs.truncated * terminal.isupper()
+        edits += [(step, (extra, "K")) for step in _STEPS if step[1] == terminal.lower()]
+        edits += [(step, (costs.rerole + extra, "R")) for step in _STEPS if step[1] in "ua"]
     return _least(edits)
 
 
-def _closed(cell: Cell) -> Cell:
+def _closed(cell: Cell, costs: Costs) -> Cell:
     """`cell` with all that insertions before its span can make of it."""
-    insertion = {step: (COSTS["I"], "I") for step in _STEPS if step[1] in "ua"}
+    insertion = {step: (costs.insert, "I") for step in _STEPS if step[1] in "ua"}
     while (wider := _least(chain(cell.items(), _combined(insertion, cell)))) != cell:
         cell = wider
     return cell

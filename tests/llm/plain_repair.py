@@ -16,7 +16,7 @@ def faults_of(rows):
         seen.add((role, text))
 
 
-def cheapest_repair(rows, faults):
+def cheapest_repair(rows, faults, rerole=2, delete=3, insert=2, truncated=1):
     """The cost, audit and lines of the best repair, by keeping the best repair of each suffix from each last role."""
 
     def with_insertions(best):
@@ -24,29 +24,30 @@ def cheapest_repair(rows, faults):
             for last, initial in [("", "u"), ("s", "u"), ("u", "a"), ("a", "u")]:
                 if initial in best:
                     cost, audit, lines = best[initial]
-                    inserted = (cost + 2, f"I{audit}", (f"{NAMES[initial]}:", *lines))
+                    inserted = (cost + insert, f"I{audit}", (f"{NAMES[initial]}:", *lines))
                     best[last] = min(best.get(last, inserted), inserted)
         return best
 
     best = with_insertions(dict.fromkeys(["", "a"], (0, "", ())))
     for (_, role, text), fault in reversed(list(zip(rows, faults))):
-        options = {last: [(3 + cost, f"D{audit}", lines)] for last, (cost, audit, lines) in best.items()}
-        edits = [] if fault in ("blank", "duplicate") else [("K", 0, role), ("R", 2, "user"), ("R", 2, "assistant")]
+        options = {last: [(delete + cost, f"D{audit}", lines)] for last, (cost, audit, lines) in best.items()}
+        reroles = [("R", rerole, name) for name in NAMES.values()]
+        edits = [] if fault in ("blank", "duplicate") else [("K", 0, role), *reroles]
         for last, choices in options.items():
             for edit, price, name in edits:
                 if name and name[0] in NEXT[last]:
                     cost, audit, lines = best[name[0]]
-                    choices.append((cost + price + bool(fault), edit + audit, (f"{name}:{text}", *lines)))
+                    choices.append((cost + price + truncated * bool(fault), edit + audit, (f"{name}:{text}", *lines)))
         best = with_insertions({last: min(choices) for last, choices in options.items()})
     return best[""]
 
 
-def plain_report(conv_id, turns):
+def plain_report(conv_id, turns, costs=()):
     """The report of one conversation, from its (turn, role, text) rows in any order."""
     filled = ((turn, role or "", text or "") for turn, role, text in turns)
     rows = sorted(filled, key=lambda row: (row[0] is not None, row))
     faults, numbers = list(faults_of(rows)), {turn for turn, _, _ in rows} - {None}
-    cost, audit, lines = cheapest_repair(rows, faults)
+    cost, audit, lines = cheapest_repair(rows, faults, *costs)
     assert re.fullmatch("(s?(ua)+)?", "".join(line[0] for line in lines))
     return (
         conv_id,

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.repair import repair_conversations, repaired_turns
-from tallymill.llm.repair_grammar import WHOLE, Parser
+from tallymill.llm.repair_grammar import WHOLE, Costs, Parser
 from tallymill.llm.repair_report import repair_report
 from tallymill.llm.tables import SCHEMAS
 from tallymill.sources.literals import literal_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS
-from tests.llm.plain_repair import plain_report
+from tests.llm.plain_repair import cheapest_repair, plain_report
 
 
 def turns_of(spark, rows):
@@ -42,8 +42,24 @@ def test_the_parser_finds_the_least_of_all_repairs():
         assert parser.parse(f"{terminals}$")[WHOLE] == min(every_repair(terminals)), terminals
 
 
-@pytest.mark.parametrize("options", [{}, {"part_bytes": 400, "fan_in": 12}])
-def test_reports_match_a_plain_repair_however_conversations_are_cut(spark, options):
+def test_the_parser_matches_a_plain_repair_at_any_costs():
+    rng = random.Random(4)
+    for costs in product((0, 2, 7), (0, 1, 3), (1, 2, 4), (0, 5)):
+        parser = Parser(Costs(*costs))
+        for size in (*range(1, 9), 30):
+            terminals = "".join(rng.choices("suuaaxSUAd", k=size))
+            faults = ["blank" if one == "d" else "truncated" if one.isupper() else None for one in terminals]
+            cost, audit, _ = cheapest_repair([(0, one.lower(), "") for one in terminals], faults, *costs)
+            assert parser.parse(f"{terminals}$")[WHOLE] == (cost, audit), (costs, terminals)
+            assert "I" not in audit or Costs(*costs).insert <= Costs(*costs).delete, (costs, terminals)
+    with pytest.raises(ValueError, match="free insertions"):
+        Costs(insert=0)
+
+
+@pytest.mark.parametrize(
+    ("options", "costs"), [({}, ()), ({"part_bytes": 400, "fan_in": 12}, ()), ({"part_bytes": 2000}, (5, 1, 3, 2))]
+)
+def test_reports_match_a_plain_repair_however_conversations_are_cut(spark, options, costs):
     rng = random.Random(1)
     roles = ["user", "assistant", "system", "tool", "admin", "", None]
 
@@ -59,8 +75,8 @@ def test_reports_match_a_plain_repair_however_conversations_are_cut(spark, optio
     turns = turns_of(spark, [(conv_id, *row) for conv_id, rows in said.items() for row in rows])
     turns = turns.withColumns({name: F.lit("mine") for name in ("part", "place", "total", "fault", "cost", "_row")})
     conversations = literal_frame(spark, [(conv_id,) for conv_id in said] * 2, "conv_id bigint")
-    report = repair_report(repair_conversations(turns, **options), conversations)
-    assert_same_rows(report.collect(), [plain_report(*conversation) for conversation in said.items()])
+    report = repair_report(repair_conversations(turns, Costs(*costs), **options), conversations)
+    assert_same_rows(report.collect(), [plain_report(*conversation, costs) for conversation in said.items()])
 
 
 def test_edits_name_their_faults_and_give_the_repaired_turns(spark):
