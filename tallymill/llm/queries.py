@@ -47,7 +47,10 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those with a known shape, and all spans as text."""
+    """Each document's secrets: counts and a digest of those with a known shape, and all spans as text.
+
+    The span of a known shape is its whole match, so that of an assignment starts at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -55,7 +58,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.SHAPES),
         F.sha2(listed(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),

@@ -117,7 +117,7 @@ def test_the_query_lists_base_spans_by_start_and_kind(spark, data_root):
     rows = secret_spans(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").collect()
     assignment = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]{6,})"""
     for row in rows:
-        spans = [("assign", *match.span(1)) for match in re.finditer(assignment, row.text, re.ASCII | re.IGNORECASE)]
+        spans = [("assign", *match.span()) for match in re.finditer(assignment, row.text, re.ASCII | re.IGNORECASE)]
         spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]{16,}", row.text)]
         spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", row.text) if len(match[0]) >= 24]
         listed = ["{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1])]
@@ -125,3 +125,17 @@ def test_the_query_lists_base_spans_by_start_and_kind(spark, data_root):
         assert row.n_assign + row.n_access + row.n_hex == len(listed)
         assert set(listed) <= set(row.spans.split(","))
     assert any(row.n_assign and row.n_hex for row in rows)
+
+
+def test_the_query_spans_whole_assignments_but_judges_their_values(spark, tmp_path):
+    listed = {
+        "😀 API_Key' : \"hunter2\" password=short": "assign:2:21",
+        "secret=token=abcdefg": "assign:0:20",
+        "secret=token: abcdefg": "",
+        f"token={'a' * 24} AKIA{'A' * 16}": "assign:0:30,hex:6:30,access:31:51",
+        None: "",
+    }
+    corpus(spark, list(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, spans in zip(by_id(secret_spans(spark, str(tmp_path))), listed.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+        assert [row.n_assign, row.n_access, row.n_hex] == [spans.count(kind) for kind in ("assign", "access", "hex")]
