@@ -113,6 +113,20 @@ def test_a_hot_period_is_stored_by_several_tasks(spark, configure):
     assert periods == sorted(periods)
 
 
+def test_clustering_shuffles_whole_rows_once_and_keeps_no_copy(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    spark.range(500).selectExpr("id", "id % 20 AS period").write.parquet(f"{tmp_path}/facts.parquet")
+    plan = plan_of(cluster(spark.read.parquet(f"{tmp_path}/facts.parquet"), "period"))
+    assert tables_scanned(plan) == {"facts"}
+    assert len(re.findall(r"\bExchange ", plan)) == 1 and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 300])
+def test_clustering_keeps_copies_and_rows_without_a_period(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("int(NULL) AS period", "id % 2 AS kind", "map(1, 2) AS notes")
+    assert sorted(cluster(rows, "period", rows_per_piece=100).collect()) == sorted(rows.collect())
+
+
 def test_a_dimension_of_few_but_long_rows_is_not_broadcast(spark, warehouse):
     names = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
     plans = [plan_of(spark.range(99).join(broadcast_if_small(names, max_bytes=n), "id")) for n in (20_000, 5_000)]
