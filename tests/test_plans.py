@@ -61,6 +61,15 @@ def test_the_ledger_reads_only_its_periods_and_shuffles_its_lines_once(warehouse
     assert len(shuffled) == 1
 
 
+def test_the_wide_scorecard_is_not_shuffled_for_a_few_product_names(warehouse):
+    plan = plan_of(warehouse.customer_product_scorecard)
+    assert re.findall(r"(\w+Join) \[coalesce\(unified_code#", plan) == ["BroadcastHashJoin"]
+
+
+def test_the_ledgers_periods_are_counted_without_its_parties(warehouse):
+    assert "parties" not in tables_scanned(plan_of(warehouse.general_ledger.groupBy("posting_period").count()))
+
+
 @pytest.mark.parametrize(
     ("name", "list_name"), [("absorption_by_journal", "absorption_account"), ("production_opex", "process_account")]
 )
