@@ -32,6 +32,22 @@ def test_number_rows_equals_row_number_when_groups_span_slices(skewed, configure
     assert_same_rows(number_rows(skewed, ["g"], order).collect(), expected.collect())
 
 
+@pytest.mark.parametrize("window_rows", [0, 200])
+def test_number_rows_equals_row_number_whether_all_groups_are_sliced_or_some(skewed, configure, window_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    order = [F.desc_nulls_last("v"), F.col("id")]
+    expected = skewed.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    numbered = number_rows(skewed, ["g"], order, window_rows)
+    assert "_slice" in plan_of(numbered)
+    assert_same_rows(numbered.collect(), expected.collect())
+
+
+def test_small_groups_are_numbered_in_one_shuffle(skewed):
+    numbered = number_rows(skewed, ["g"], [F.col("id")])
+    assert plan_of(numbered).count("Exchange") == 1 and "Join" not in plan_of(numbered)
+    assert numbered.dtypes == [*skewed.dtypes, ("position", "bigint")]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_rank_rows_equals_rank(skewed, descending):
     group = Window.partitionBy("g")
